@@ -1 +1,5 @@
-"""Column expressions: everything here works on one row at a time and stays in the JVM."""
+"""Column expressions: everything here works on one row at a time and stays in the JVM.
+
+Inputs are given as column names or SQL text. Assembling an expression takes many calls into the JVM and a stream
+needs the same ones for every batch, so the larger ones are built once and cached.
+"""

@@ -1,6 +1,7 @@
 """Strict reading and canonical writing of JSON objects."""
 
 from collections.abc import Callable, Iterable
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,14 +19,15 @@ def text_fields(names: Iterable[str]) -> str:
     return "struct<" + ",".join(f"`{name}`:string" for name in names) + ">"
 
 
-def json_object(text: Column, schema: str = "map<string,string>") -> Column:
+@cache
+def json_object(text: str, schema: str = "map<string,string>") -> Column:
     """The members of ``text`` when it is exactly one complete JSON object, otherwise null.
 
     On its own, ``from_json`` ignores whatever follows the first value and salvages parts of a broken one.
     Parsing the text inside an envelope exposes both: the envelope's last member is reached only when all is well.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"found":['), text, F.lit('],"closed":true}')),
+        F.concat(F.lit('{"found":['), F.expr(text), F.lit('],"closed":true}')),
         f"found array<{schema}>, closed boolean, broken string",
         _STRICT,
     )
@@ -34,7 +36,7 @@ def json_object(text: Column, schema: str = "map<string,string>") -> Column:
         found = parsed["found"]
         return F.when(parsed["closed"] & parsed["broken"].isNull() & (F.size(found) == 1), F.get(found, 0))
 
-    return F.when(text.rlike(r"\A\s*\{"), let(envelope, content))
+    return F.when(F.expr(text).rlike(r"\A\s*\{"), let(envelope, content))
 
 
 def is_json_string(value: Column) -> Column:
@@ -42,13 +44,14 @@ def is_json_string(value: Column) -> Column:
     return F.schema_of_variant(value).eqNullSafe("STRING")
 
 
-def nested_objects(text: Column) -> Column:
+@cache
+def nested_objects(text: str) -> Column:
     """The members of a JSON object that are objects themselves, as ``(key, value)`` with the value as JSON text."""
     members = F.map_entries(json_object(text))
     typed = F.coalesce(F.map_values(json_object(text, "map<string,variant>")), F.array())
     unquoted = F.zip_with(members, typed, lambda member, value: F.when(~is_json_string(value), member))
     # Read as text, a string that starts with a brace looks like an object. Only then are the types needed.
-    may_mislead = text.contains('"{') | text.contains('"\\u007')
+    may_mislead = F.expr(text).contains('"{') | F.expr(text).contains('"\\u007')
     return F.filter(F.when(may_mislead, unquoted).otherwise(members), lambda member: member["value"].startswith("{"))
 
 

@@ -1,51 +1,63 @@
 """The parts of one logged request: agent header, time, search parameters and viewed article."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from porchlight.functions.text import lookup, regex_literal
-from porchlight.rules import SEARCH_CODES, SEARCH_PARAMETERS, SEARCH_PREFIX, VIEW_PATTERN
+from porchlight.rules import SEARCH_CODES, SEARCH_PARAMETERS, SEARCH_PREFIX, TAGS, VIEW_PATTERN
 
 _LOG_TIME = r"\A\[[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:[0-9]{2}\]\z"
 _SECONDS_PER_DAY = 86_400
 
 
-def agent_value(agent: Column, key: str) -> Column:
+@cache
+def agent_value(agent: str, key: str) -> Column:
     """The first non-empty value after ``;key=``, failing that after ``key=`` anywhere, failing that ``''``."""
-    pattern = f"{regex_literal(key)}=([^;]+)"
-    delimited = F.regexp_extract(agent, f";{pattern}", 1)
-    return F.when(delimited != "", delimited).otherwise(F.regexp_extract(agent, pattern, 1))
+    return F.regexp_extract(F.expr(agent), rf"(?s)\A(?:.*?;|.*?){regex_literal(key)}=([^;]+)", 1)
 
 
-def log_instant(log_time: Column) -> Column:
+@cache
+def log_instant(log_time: str) -> Column:
     """The instant in a time such as ``[2024-03-01T10:00:00+08:00]``; null for any other layout or an unreal date."""
-    return F.when(log_time.rlike(_LOG_TIME), F.substring(log_time, 2, 25).try_cast("timestamp"))
+    return F.when(F.expr(log_time).rlike(_LOG_TIME), F.expr(f"try_cast(substring({log_time}, 2, 25) AS timestamp)"))
 
 
-def local_day(instant: Column, zone: str) -> Column:
+@cache
+def local_day(instant: str, zone: str) -> Column:
     """The calendar date of an instant in ``zone``, whatever the session's zone is."""
-    wall_clock = F.unix_seconds(F.from_utc_timestamp(instant, zone))
+    wall_clock = F.unix_seconds(F.from_utc_timestamp(F.expr(instant), zone))
     return F.date_from_unix_date(F.floor(wall_clock / _SECONDS_PER_DAY).cast("int"))
 
 
-def is_search(uri: Column) -> Column:
+@cache
+def is_search(uri: str) -> Column:
     """Whether a URI is a list search with a query string."""
-    return uri.startswith(SEARCH_PREFIX) & (uri != SEARCH_PREFIX)
+    return F.expr(uri).startswith(SEARCH_PREFIX) & (F.expr(uri) != SEARCH_PREFIX)
 
 
-def search_value(uri: Column, tag: str) -> Column:
+@cache
+def search_value(uri: str, tag: str) -> Column:
     """What a search asks of one tag: ``''`` for nothing and ``'0'`` for an option that the form does not have.
 
     The last well-formed ``name=value`` counts; nothing is URL-decoded.
     """
-    skipped = rf"(?s)\A.{{{len(SEARCH_PREFIX)}}}(?:.*&)?"
-    value = F.regexp_extract(uri, rf"{skipped}{SEARCH_PARAMETERS[tag]}=([^&=]++)=*+(?:&|\z)", 1)
+    skipped = rf"(?s)\A{regex_literal(SEARCH_PREFIX)}(?:.*&)?"
+    value = F.regexp_extract(F.expr(uri), rf"{skipped}{SEARCH_PARAMETERS[tag]}=([^&=]++)=*+(?:&|\z)", 1)
     if tag not in SEARCH_CODES:
         return value
     return F.coalesce(lookup(value, {"": "", **SEARCH_CODES[tag]}), F.lit("0"))
 
 
-def viewed_article(uri: Column) -> Column:
+@cache
+def search_values(uri: str) -> Column:
+    """A struct of all six values that a search asks for; null for other URIs."""
+    return F.when(is_search(uri), F.struct(*(search_value(uri, tag).alias(tag) for tag in TAGS)))
+
+
+@cache
+def viewed_article(uri: str) -> Column:
     """The article id of a detail-page URI; null for other URIs and for numbers beyond 64 bits."""
-    digits = F.regexp_extract(uri, VIEW_PATTERN, 1)
+    digits = F.regexp_extract(F.expr(uri), VIEW_PATTERN, 1)
     return F.when(digits != "", digits.try_cast("bigint"))

@@ -2,25 +2,32 @@
 
 import re
 from collections.abc import Mapping
+from functools import cache, lru_cache
+from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def as_text(column: str | Column) -> Column:
+def as_text(value: str) -> Column:
     """The value as text, with ``''`` for null."""
-    value = F.col(column) if isinstance(column, str) else column
-    return F.coalesce(value.cast("string"), F.lit(""))
+    return F.expr(f"coalesce(string({value}), '')")
 
 
-def unsigned(text: Column, max_digits: int = 18) -> Column:
+@cache
+def parsed_if(text: str, pattern: str, kind: str) -> Column:
+    """The text as a value of SQL type ``kind``, when the whole of it matches ``pattern``."""
+    return F.when(F.expr(text).rlike(rf"\A{pattern}\z"), F.expr(f"try_cast({text} AS {kind})"))
+
+
+def unsigned(text: str, max_digits: int = 18) -> Column:
     """The number that 1 to ``max_digits`` ASCII digits spell."""
-    return F.when(text.rlike(rf"\A[0-9]{{1,{max_digits}}}\z"), text.try_cast("bigint"))
+    return parsed_if(text, f"[0-9]{{1,{max_digits}}}", "bigint")
 
 
-def signed(text: Column) -> Column:
+def signed(text: str) -> Column:
     """The 32-bit number that an optional sign and 1 to 9 ASCII digits spell."""
-    return F.when(text.rlike(r"\A[+-]?[0-9]{1,9}\z"), text.try_cast("int"))
+    return parsed_if(text, "[+-]?[0-9]{1,9}", "int")
 
 
 def regex_literal(text: str) -> str:
@@ -35,19 +42,28 @@ def split_at(text: str | Column, separator: str, limit: int = -1) -> Column:
     return F.split(text, regex_literal(separator), limit)
 
 
-def without_trailing(text: Column, character: str) -> Column:
+@cache
+def without_trailing(text: str, character: str) -> Column:
     """The text without any run of ``character`` at its end."""
-    mark = regex_literal(character)
-    return F.when(text.endswith(character), F.regexp_replace(text, rf"(?<!{mark}){mark}++\z", "")).otherwise(text)
+    whole, mark = F.expr(text), regex_literal(character)
+    return F.when(whole.endswith(character), F.regexp_replace(whole, rf"(?<!{mark}){mark}++\z", "")).otherwise(whole)
 
 
-def id_set(text: Column, separator: str) -> Column:
+@cache
+def id_set(text: str, separator: str) -> Column:
     """The distinct ids in a list with a one-character separator; entries other than 1 to 18 digits are skipped."""
     other = f"[^{regex_literal(separator)}]"
-    entries = F.regexp_extract_all(text, F.lit(f"(?<!{other})[0-9]{{1,18}}(?!{other})"), 0)
+    entries = F.regexp_extract_all(F.expr(text), F.lit(f"(?<!{other})[0-9]{{1,18}}(?!{other})"), 0)
     return F.array_distinct(entries.cast("array<bigint>"))
 
 
-def lookup(key: str | Column, values: Mapping[object, object]) -> Column:
+def lookup(key: str | Column, values: Mapping) -> Column:
     """The constant that a small fixed mapping gives for ``key``; null when it has none."""
-    return F.try_element_at(F.create_map(*(F.lit(part) for entry in values.items() for part in entry)), key)
+    if not values:
+        return F.lit(None)
+    return F.try_element_at(_constant_map(*chain(*values.items())), F.expr(key) if isinstance(key, str) else key)
+
+
+@lru_cache(typed=True)
+def _constant_map(*keys_and_values: object) -> Column:
+    return F.create_map(*map(F.lit, keys_and_values))

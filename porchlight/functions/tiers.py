@@ -9,39 +9,39 @@ from porchlight.rules import GRADES, INDEX_PRICE_END, PROFILE_PRICE_END, TIER_ST
 _BOUNDS = dict(enumerate(zip(TIER_STARTS, (*TIER_STARTS[1:], PROFILE_PRICE_END)), start=1))
 
 
-def profile_tier(price: Column) -> Column:
+def _first_tier(price: str, below: str, last_end: int) -> Column:
+    ends = enumerate((*TIER_STARTS[1:], last_end), start=1)
+    cases = " ".join(f"WHEN {price} {below} {end} THEN {tier}" for tier, end in ends)
+    return F.expr(f"CASE WHEN {price} < {TIER_STARTS[0]} THEN NULL {cases} END")
+
+
+def profile_tier(price: str) -> Column:
     """The tier with ``start <= price < end``; null outside all tiers."""
-    tier = F.when(price < TIER_STARTS[0], None)
-    for number, (_, end) in _BOUNDS.items():
-        tier = tier.when(price < end, number)
-    return tier
+    return _first_tier(price, "<", PROFILE_PRICE_END)
 
 
-def index_tier(price: Column) -> Column:
+def index_tier(price: str) -> Column:
     """The tier with ``start < price <= end``, a price of 0 being tier 1; null outside all tiers."""
-    tier = F.when(price < TIER_STARTS[0], None)
-    for number, end in enumerate((*TIER_STARTS[1:], INDEX_PRICE_END), start=1):
-        tier = tier.when(price <= end, number)
-    return tier
+    return _first_tier(price, "<=", INDEX_PRICE_END)
 
 
-def tier_start(tier: Column) -> Column:
+def tier_start(tier: str) -> Column:
     """The lowest price of a profile tier."""
     return lookup(tier, {number: start for number, (start, _) in _BOUNDS.items()}).cast("bigint")
 
 
-def tier_end(tier: Column) -> Column:
+def tier_end(tier: str) -> Column:
     """The first price above a profile tier."""
     return lookup(tier, {number: end for number, (_, end) in _BOUNDS.items()}).cast("bigint")
 
 
-def range_tier(lower: Column, upper: Column) -> Column:
+def range_tier(lower: str, upper: str) -> Column:
     """The profile tier that has exactly these bounds, given as numbers or decimal text; otherwise null."""
-    span = F.concat(lower.cast("string"), F.lit(".."), upper.cast("string"))
-    return lookup(span, {f"{start}..{end}": number for number, (start, end) in _BOUNDS.items()})
+    spans = {f"{start}..{end}": number for number, (start, end) in _BOUNDS.items()}
+    return lookup(f"concat(string({lower}), '..', string({upper}))", spans)
 
 
-def grade_rank(grade: Column) -> Column:
+def grade_rank(grade: str) -> Column:
     """1 for the best grade and so on; anything unknown, null included, ranks after the last."""
     known = lookup(grade, {name: rank for rank, name in enumerate(GRADES, start=1)})
     return F.coalesce(known, F.lit(len(GRADES) + 1))

@@ -5,7 +5,9 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WRITTEN_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
+from porchlight.functions.text import parsed_if
+
+_DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
 def wall_time(moment: datetime) -> Column:
@@ -13,11 +15,16 @@ def wall_time(moment: datetime) -> Column:
     return F.lit(moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
 
 
-def read_wall_time(text: Column) -> Column:
+def read_day(text: str) -> Column:
+    """A date written like ``2024-02-01``; otherwise null."""
+    return parsed_if(text, _DAY, "date")
+
+
+def read_wall_time(text: str) -> Column:
     """A time written like ``2024-02-01 10:00:00``, with an optional fraction; otherwise null."""
-    return F.when(text.rlike(_WRITTEN_TIME), text.try_cast("timestamp_ntz"))
+    return parsed_if(text, _DAY + r" [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?", "timestamp_ntz")
 
 
-def write_wall_time(moment: Column) -> Column:
+def write_wall_time(moment: str) -> Column:
     """A time as stored cells spell it, always with a fraction: ``2024-02-01 10:00:00.0``."""
-    return F.regexp_replace(moment.cast("string"), r"(:[0-9]{2})\z", "$1.0")
+    return F.regexp_replace(F.expr(f"string({moment})"), r"(:[0-9]{2})\z", "$1.0")

@@ -1,6 +1,7 @@
 """Reading the app's session tokens: Base64 of a JSON object encrypted with AES-CBC and no padding."""
 
 from dataclasses import dataclass, field
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,15 +23,18 @@ class TokenCipher:
             raise ValueError("an AES key has 16, 24 or 32 bytes and its initialisation vector 16")
 
 
-def token_bytes(token: Column) -> Column:
+@cache
+def token_bytes(text: str) -> Column:
     """The ciphertext in a token; null unless it is standard Base64 of whole AES blocks."""
+    token = F.expr(text)
     length = F.octet_length(token)
     padding = token.endswith("=").cast("int") + token.endswith("==").cast("int")
     whole_blocks = (length % 4 == 0) & ((F.shiftright(length, 2) * 3 - padding) % _BLOCK == 0)
     return F.when(whole_blocks & token.rlike(r"\A[A-Za-z0-9+/]+={0,2}\z"), F.unbase64(token))
 
 
-def decrypt(ciphertext: Column, cipher: TokenCipher) -> Column:
+@cache
+def decrypt(ciphertext: str, cipher: TokenCipher) -> Column:
     """The plain text of whole AES-CBC blocks, without the NULs and spaces that fill the last one.
 
     Spark decrypts CBC only with PKCS padding. An encrypted empty message is two blocks that decrypt to noise
@@ -38,14 +42,16 @@ def decrypt(ciphertext: Column, cipher: TokenCipher) -> Column:
     """
     key, iv, mode, padding = F.lit(cipher.key), F.lit(cipher.iv), F.lit("CBC"), F.lit("PKCS")
     ending = F.aes_encrypt(F.lit(b""), key, mode, padding, iv)
-    plain = F.aes_decrypt(F.concat(iv, ciphertext, ending), key, mode, padding)
-    return F.regexp_replace(F.substring(plain, 1, F.length(ciphertext)).cast("string"), r"[\x00 ]+\z", "")
+    plain = F.aes_decrypt(F.concat(iv, F.expr(ciphertext), ending), key, mode, padding)
+    filled = F.substring(plain, 1, F.expr(f"length({ciphertext})")).cast("string")
+    return F.regexp_replace(filled, r"[\x00 ]+\z", "")
 
 
-def claim(payload: Column, name: str) -> Column:
+@cache
+def claim(payload: str, name: str) -> Column:
     """A string or integer member of a decrypted token, which may be URL-encoded; ``''`` when there is none."""
 
-    def read(text: Column) -> Column:
+    def read(text: str) -> Column:
         typed = json_object(text, f"struct<`{name}`:variant>")[name]
 
         def accepted(members: Column) -> Column:
@@ -55,4 +61,4 @@ def claim(payload: Column, name: str) -> Column:
 
         return let(json_object(text, text_fields([name])), accepted)
 
-    return F.coalesce(read(payload), let(F.try_url_decode(payload), read), F.lit(""))
+    return F.coalesce(read(payload), read(f"try_url_decode({payload})"), F.lit(""))

@@ -20,7 +20,7 @@ FEEDS = ("listing", "community")
 
 def logged_requests(tables: Tables, cipher: TokenCipher) -> DataFrame:
     """The valid requests in the access log."""
-    return access_log.valid(access_log.parse(tables["access_log"]), cipher)
+    return access_log.valid_requests(tables["access_log"], cipher)
 
 
 def logged_views(tables: Tables, cipher: TokenCipher) -> DataFrame:

@@ -15,7 +15,7 @@ from porchlight.functions.text import lookup
 from porchlight.functions.tokens import TokenCipher
 from porchlight.jobs import cells
 from porchlight.jobs.layout import CITY_DEMANDS, GATES, LAST_DEMANDS, SCORES, SEEN
-from porchlight.jobs.logs import logged_requests, logged_views
+from porchlight.jobs.logs import logged_requests
 from porchlight.operators import access_log, activity, decay, demands, ledger, listings, profile_cells, scoring, seen
 from porchlight.operators.activity import Activity, Memory, tags_of
 from porchlight.operators.frames import union_all
@@ -59,18 +59,30 @@ def _add(work: Transaction, gains: DataFrame) -> None:
     work.upsert(SCORES, scoring.raised(work.read(SCORES), gains))
 
 
+def _unscored_requests(work: Transaction, tables: Tables, cipher: TokenCipher, action: str) -> DataFrame:
+    """The valid requests after the last line that was scored for an action, moving that mark to the log's end."""
+    mark, log = f"last_{action}_line", tables["access_log"]
+    if mark in work.marks:
+        log = log.where(F.col("line_id") > work.marks[mark])
+    (last,) = log.selectExpr("max(line_id)").first()
+    if last is not None:
+        work.marks[mark] = last
+    return access_log.valid_requests(log.where(F.col("line_id") <= last), cipher)
+
+
 def score_searches(tables: Tables, cipher: TokenCipher, store: Store, points: Points = POINTS) -> None:
-    """Add every search in the log to its user's needs and tag scores."""
-    searches = access_log.searches(logged_requests(tables, cipher))
+    """Add each search that was logged since the last run to its user's needs and tag scores."""
     with store.transaction() as work:
+        searches = access_log.searches(_unscored_requests(work, tables, cipher, "search"))
         _add(work, scoring.gains(scoring.search_actions(searches), points))
 
 
 def score_views(tables: Tables, cipher: TokenCipher, store: Store, points: Points = POINTS) -> None:
-    """Add every detail-page view in the log to its user's needs and tag scores."""
-    views = logged_views(tables, cipher).withColumn("action", F.lit("view"))
+    """Add each detail-page view that was logged since the last run to its user's needs and tag scores."""
+    articles = listings.article_listings(tables["article"])
     with store.transaction() as work:
-        _add(work, scoring.gains(scoring.listing_actions(views, tags_of(tables)), points))
+        views = access_log.views(_unscored_requests(work, tables, cipher, "view"), articles)
+        _add(work, scoring.gains(scoring.listing_actions(views.withColumn("action", F.lit("view")), tags_of(tables)), points))
 
 
 def _merge_sets(work: Transaction, current: DataFrame, sources: Sequence[str]) -> DataFrame:
@@ -202,7 +214,7 @@ def replay_log(
         nights = lookup("log_day", {day: night for night, day in enumerate(days)})
         lines = log.where(F.col("log_day").between(days[0], days[-1])).withColumn("night", nights)
         with store.transaction() as work:
-            happened = activity.triggered_by(access_log.valid(access_log.parse(lines), cipher), tables, memory_of(work))
+            happened = activity.triggered_by(access_log.valid_requests(lines, cipher), tables, memory_of(work))
             rescored = partial(activity.applied_to, work.read(SCORES), happened, tables, points, len(days), rates)
             remember(work, happened, lambda: work.replace(SCORES, rescored()))
             work.marks |= dict.fromkeys((_REPLAYED_THROUGH, cells.DECAYED_THROUGH), days[-1].isoformat())

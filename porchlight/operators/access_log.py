@@ -9,10 +9,18 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.functions.requests import agent_value, is_search, local_day, log_instant, search_value, viewed_article
+from porchlight.functions.requests import (
+    agent_value,
+    is_search,
+    local_day,
+    log_instant,
+    search_value,
+    search_values,
+    viewed_article,
+)
 from porchlight.functions.text import as_text, split_at, without_trailing
 from porchlight.functions.tokens import TokenCipher, claim, decrypt, token_bytes
-from porchlight.operators.frames import as_lookup, computed_once
+from porchlight.operators.frames import across_cores, as_lookup, computed_once
 from porchlight.rules import AGENT_KEYS, LOCAL_ZONE, LOG_FIELDS, TAGS
 
 _FIELDS_NEEDED = max(LOG_FIELDS.values()) + 1
@@ -23,16 +31,13 @@ def with_fields(lines: DataFrame) -> DataFrame:
 
     A line is a request when it has all those fields, trailing tabs not counted.
     """
-    split = split_at(without_trailing(F.col("line"), "\t"), "\t", _FIELDS_NEEDED + 1)
-    field = {name: F.get("_fields", position) for name, position in LOG_FIELDS.items()}
-    return computed_once(lines, _fields=split).select(
+    split = split_at(without_trailing("line", "\t"), "\t", _FIELDS_NEEDED + 1)
+    fields = {name: f"get(_fields, {position})" for name, position in LOG_FIELDS.items()}
+    fields["uri"] = f"coalesce(get(split({fields.pop('request')}, ' ', 3), 1), '')"
+    return computed_once(lines, _fields=split).selectExpr(
         *lines.columns,
-        (F.size("_fields") >= _FIELDS_NEEDED).alias("is_request"),
-        field["log_time"].alias("log_time"),
-        field["host"].alias("host"),
-        as_text(F.get(split_at(field["request"], " ", 3), 1)).alias("uri"),
-        field["token"].alias("token"),
-        field["agent"].alias("agent"),
+        f"size(_fields) >= {_FIELDS_NEEDED} AS is_request",
+        *(f"{value} AS {name}" for name, value in fields.items()),
     )
 
 
@@ -43,14 +48,14 @@ def parse(lines: DataFrame) -> DataFrame:
 
 def with_agent_columns(requests: DataFrame, keys: Mapping[str, str] = AGENT_KEYS) -> DataFrame:
     """Add one column for each chosen key of the ``key=value;key=value`` agent header."""
-    return requests.withColumns({name: agent_value(F.col("agent"), key) for name, key in keys.items()})
+    return requests.withColumns({name: agent_value("agent", key) for name, key in keys.items()})
 
 
 def token_users(requests: DataFrame, cipher: TokenCipher) -> DataFrame:
     """The ``user_id`` behind each distinct ``token`` that names one."""
-    tokens = requests.select("token").distinct().withColumn("ciphertext", token_bytes(F.col("token")))
-    opened = tokens.withColumn("payload", decrypt(F.col("ciphertext"), cipher))
-    named = computed_once(opened, user_id=claim(F.col("payload"), "user_id")).where("user_id != ''")
+    tokens = requests.select("token").distinct().withColumn("ciphertext", token_bytes("token"))
+    opened = tokens.withColumn("payload", decrypt("ciphertext", cipher))
+    named = computed_once(opened, user_id=claim("payload", "user_id")).where("user_id != ''")
     return as_lookup(named.select("token", "user_id"))
 
 
@@ -61,36 +66,37 @@ def with_user(requests: DataFrame, cipher: TokenCipher) -> DataFrame:
 
 def with_days(requests: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Add the request's instant, its local day, the snapshot day before it, its file key and whether it came late."""
-    instant, day = F.col("_instant"), F.col("event_day")
-    return (
-        requests.withColumn("_instant", log_instant(F.col("log_time")))
-        .withColumns({"epoch_ms": F.unix_millis(instant), "event_day": local_day(instant, zone)})
-        .withColumns(
-            {
-                "previous_day": F.date_sub(day, 1),
-                "file_key": F.replace(day.cast("string"), F.lit("-")),
-                "is_late": day < F.col("log_day"),
-            }
-        )
-        .drop("_instant")
+    return _with_event_day(requests, zone).selectExpr(
+        *requests.columns,
+        "unix_millis(instant) AS epoch_ms",
+        "event_day",
+        "date_sub(event_day, 1) AS previous_day",
+        "replace(string(event_day), '-') AS file_key",
+        "event_day < log_day AS is_late",
     )
 
 
-def valid(requests: DataFrame, cipher: TokenCipher, zone: str = LOCAL_ZONE) -> DataFrame:
-    """The parsed requests that have a URI, a city and a user, with ``user_id``, ``city_id`` and ``event_day``."""
-    located = computed_once(requests.where("uri != ''"), city_id=agent_value(F.col("agent"), AGENT_KEYS["city_id"]))
-    dated = located.where("city_id != ''").withColumn("event_day", local_day(log_instant(F.col("log_time")), zone))
-    return dated.join(token_users(requests, cipher), "token").drop("log_time", "host", "token", "agent")
+def _with_event_day(requests: DataFrame, zone: str) -> DataFrame:
+    return requests.withColumn("instant", log_instant("log_time")).withColumn("event_day", local_day("instant", zone))
+
+
+def valid_requests(lines: DataFrame, cipher: TokenCipher, zone: str = LOCAL_ZONE) -> DataFrame:
+    """The lines that are requests with a ``uri``, a ``city_id`` and a ``user_id``, with those and ``event_day``."""
+    requests = parse(across_cores(lines))
+    located = computed_once(requests, city_id=agent_value("agent", AGENT_KEYS["city_id"]))
+    identified = located.where("uri != '' AND city_id != ''").join(token_users(requests, cipher), "token")
+    carried = (name for name in lines.columns if name != "line")
+    return _with_event_day(identified, zone).selectExpr(*carried, "user_id", "city_id", "uri", "event_day")
 
 
 def with_outcome(lines: DataFrame, cipher: TokenCipher) -> DataFrame:
     """Add to every line its ``user_id`` and its ``outcome``: ``valid``, or the first reason to reject it."""
-    fields = with_fields(lines).withColumn("token", F.when(F.col("is_request"), F.col("token")))
+    fields = with_fields(lines).withColumn("token", F.expr("if(is_request, token, NULL)"))
     outcome = (
         F.when(~F.col("is_request"), "short")
         .when(F.col("user_id") == "", "no_user")
         .when(F.col("uri") == "", "no_uri")
-        .when(agent_value(F.col("agent"), AGENT_KEYS["city_id"]) == "", "no_city")
+        .when(agent_value("agent", AGENT_KEYS["city_id"]) == "", "no_city")
         .otherwise("valid")
     )
     return with_user(fields, cipher).select(*lines.columns, "user_id", outcome.alias("outcome"))
@@ -106,18 +112,14 @@ def outcome_counts(judged: DataFrame) -> DataFrame:
 
 def searches(requests: DataFrame) -> DataFrame:
     """The list searches among requests, with the six tag values that each asks for."""
-    uri = F.col("uri")
-    return requests.where(is_search(uri)).withColumns({tag: search_value(uri, tag) for tag in TAGS})
+    return requests.where(is_search("uri")).withColumns({tag: search_value("uri", tag) for tag in TAGS})
 
 
 def views(requests: DataFrame, articles: DataFrame) -> DataFrame:
     """The detail-page views among requests, with the listing that ``articles`` gives for each."""
-    pages = requests.withColumn("article_id", viewed_article(F.col("uri"))).where("article_id IS NOT NULL")
-    return pages.join(articles, "article_id")
+    return computed_once(requests, article_id=viewed_article("uri")).join(articles, "article_id")
 
 
 def with_intent(requests: DataFrame) -> DataFrame:
     """Replace ``uri`` by what it asks for: ``search``, a struct of six tag values, or ``article_id``, or neither."""
-    uri = F.col("uri")
-    search = F.when(is_search(uri), F.struct(*(search_value(uri, tag).alias(tag) for tag in TAGS)))
-    return requests.withColumns({"search": search, "article_id": viewed_article(uri)}).drop("uri")
+    return requests.withColumns({"search": search_values("uri"), "article_id": viewed_article("uri")}).drop("uri")

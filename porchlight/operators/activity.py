@@ -73,17 +73,17 @@ def triggered_by(requests: DataFrame, tables: Tables, memory: Memory) -> Activit
         requests = requests.withColumn("night", F.lit(0))
     requests = materialize(access_log.with_intent(requests).drop("log_day"))
     firsts = requests.groupBy("user_id", "city_id", "event_day", "night").agg(F.expr("min(line_id) AS line_id"))
-    firsts = firsts.selectExpr("user_id", "city_id", "event_day", _STEP)
+    firsts = materialize(firsts.selectExpr("user_id", "city_id", "event_day", _STEP))
     gates = opened_gates(firsts, memory.gates, "step")
     like_changes, due_demands, replayed = side_by_side(
         requests.sparkSession,
         lambda: materialize(_like_changes(firsts, tables, memory)),
         lambda: materialize(_due_demands(firsts, tables, memory)),
-        lambda: materialize(_replayed(gates, _snapshots_for(requests, tables), memory)),
+        lambda: materialize(_replayed(gates, firsts, tables, memory)),
     )
     articles = listings.article_listings(tables["article"])
     return Activity(
-        users=requests.select("user_id").distinct(),
+        users=firsts.select("user_id"),
         searches=requests.where("search IS NOT NULL").selectExpr("user_id", "search.*", _STEP),
         views=requests.join(articles, "article_id").selectExpr("user_id", "'view' AS action", *listings.LISTING_KEY, _STEP),
         like_changes=like_changes,
@@ -95,7 +95,7 @@ def triggered_by(requests: DataFrame, tables: Tables, memory: Memory) -> Activit
 
 def _like_changes(firsts: DataFrame, tables: Tables, memory: Memory) -> DataFrame:
     arrivals = as_lookup(firsts.groupBy("user_id").agg(F.expr(_FIRST_STEP)))
-    users = as_lookup(firsts.select("user_id").distinct())
+    users = firsts.select("user_id")
     likes = tables["member_likes"].withColumn("user_id", F.expr("string(user_id)")).join(users, "user_id", "left_semi")
     stored = memory.seen.where(f"source IN {seen.LIKE_SOURCES}").join(users, "user_id", "left_semi")
     current = seen.like_sets(seen.liked_listings(likes, tables["article"]))
@@ -110,17 +110,18 @@ def _due_demands(firsts: DataFrame, tables: Tables, memory: Memory) -> DataFrame
     return due.withColumns({"night": F.col("step.night"), "epoch": epoch})
 
 
-def _snapshots_for(requests: DataFrame, tables: Tables) -> DataFrame:
-    """The snapshots within the span of days that the requests can ask for, so that other partitions are not read."""
-    first, last = requests.selectExpr("unix_date(min(event_day)) - 1", "unix_date(max(event_day)) - 1").first()
+def _snapshots_for(firsts: DataFrame, tables: Tables) -> DataFrame:
+    """The snapshots of these users, within the span of days that they can ask for; other partitions are not read."""
+    first, last = firsts.selectExpr("unix_date(min(event_day)) - 1", "unix_date(max(event_day)) - 1").first()
     span = (F.date_from_unix_date(F.lit(day).cast("int")) for day in (first, last))
-    return tables["user_daily"].where(F.col("p_dt").between(*span)).withColumn("user_id", F.expr("string(user_id)"))
+    recent = tables["user_daily"].where(F.col("p_dt").between(*span)).withColumn("user_id", F.expr("string(user_id)"))
+    return recent.join(firsts, "user_id", "left_semi")
 
 
-def _replayed(gates: DataFrame, snapshots: DataFrame, memory: Memory) -> DataFrame:
+def _replayed(gates: DataFrame, firsts: DataFrame, tables: Tables, memory: Memory) -> DataFrame:
     due = gates.selectExpr(*seen.SET_KEY, "date_sub(event_day, 1) AS p_dt", "step")
-    steps = due.join(seen.daily_lists(snapshots), [*seen.SET_KEY, "p_dt"])
-    stored = memory.seen.join(gates.select(*seen.SET_KEY).distinct(), seen.SET_KEY, "left_semi")
+    steps = due.join(seen.daily_lists(_snapshots_for(firsts, tables)), [*seen.SET_KEY, "p_dt"])
+    stored = memory.seen.where(f"source IN {seen.SNAPSHOT_SOURCES}").join(firsts, "user_id", "left_semi")
     return seen.replay(stored, steps)
 
 
@@ -160,6 +161,6 @@ def applied_to(
         lambda: materialize(demands.full_gains(activity.demands, tables["community"], points, STAMP)),
     )
     gains = scoring.gains(actions, points, STAMP).unionByName(demand_gains)
-    concerned = profile if nights else profile.join(as_lookup(activity.users), "user_id", "left_semi")
+    concerned = profile if nights else profile.join(activity.users, "user_id", "left_semi")
     settled = ledger.settle(concerned, gains, activity.demands.select("user_id", "city", *STAMP), nights, rates)
     return settled.where("touched").drop("touched")

@@ -1,9 +1,7 @@
 """Co-occurrence: how many baskets two members share.
 
 With users as baskets and items as members this is "who viewed this also viewed"; with the roles swapped it is the
-similarity of users. Inputs are distinct ``(basket, member)`` rows and results are ``(member, other, shared)``.
-
-Only :func:`all_pairs` must write out every pair of a large basket, because those pairs are its result.
+similarity of users. Inputs are distinct ``(basket, member)`` rows.
 """
 
 from collections.abc import Sequence
@@ -11,11 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.operators.fanout import MAX_HUBS, TILE, heavy_keys, leading_products, spread_join
+from porchlight.operators.fanout import LANE_ROWS, spread_join
 from porchlight.operators.frames import as_lookup, top_per_group
+from porchlight.operators.sparse import Limits, Product, Rule, multiply
 from porchlight.session import side_by_side
 from porchlight.sources.scratch import materialize
 
+# The approximate search: members above which a basket is popular, and members per block of such a basket.
+POPULAR = 5000
+BLOCK = 1000
+
 # A sketch has 2 ** 16 registers, for a standard error of 0.4%.
 SKETCH_BITS = 16
 # How many distinct pairs a size estimate rests on at least, for a standard error of 0.7%.
@@ -27,108 +30,73 @@ def memberships(rows: DataFrame, basket: str, member: str) -> DataFrame:
     return materialize(rows.selectExpr(f"{basket} AS basket", f"{member} AS member").distinct())
 
 
-def _as_others(members: DataFrame) -> DataFrame:
-    return members.withColumnRenamed("member", "other")
+def neighbours(members: DataFrame, at_least: int = 1, top: int | None = None, limits: Limits = Limits()) -> Product:
+    """For each member, exactly, the others that share ``at_least`` so many baskets with it: all or the ``top`` few.
 
-
-def mirrored(pairs: DataFrame) -> DataFrame:
-    """Both directions of pairs that are listed in one."""
-    rest = [name for name in pairs.columns if name not in ("member", "other")]
-    return pairs.selectExpr("stack(2, member, other, other, member) AS (member, other)", *rest)
+    Only the full matrix forms every pair of a very large basket, because those pairs are then the result.
+    """
+    left = members.selectExpr("member AS source", "basket AS via", "1 AS weight", "member AS skip")
+    right = members.selectExpr("basket AS via", "member AS target", "1 AS value")
+    return multiply(left, right, Rule(at_least=at_least, top=top), limits)
 
 
-def all_pairs(members: DataFrame, tile: int = TILE) -> DataFrame:
-    """Every ordered pair of different members that share a basket. Half is counted and then mirrored."""
-    met = spread_join(members, _as_others(members), ["basket"], tile).where("member < other")
-    return mirrored(met.groupBy("member", "other").agg(F.expr("count(*) AS shared")))
+def paired_members(members: DataFrame) -> DataFrame:
+    """The members that share a basket with anyone."""
+    shared = members.groupBy("basket").count().where("count > 1")
+    return members.join(as_lookup(shared), "basket", "left_semi").select("member").distinct()
 
 
-def added_pairs(new: DataFrame, known: DataFrame, within: Sequence[str] = (), tile: int = TILE) -> DataFrame:
-    """By how much each pair with ``member < other`` grows when ``new`` memberships join the ``known`` ones.
+def added_pairs(new: DataFrame, known: DataFrame, within: Sequence[str] = (), lane_rows: int = LANE_ROWS) -> DataFrame:
+    """``(member, other, shared)``: by how much each pair grows when ``new`` memberships join the ``known`` ones.
 
-    The two frames have no row in common. Columns named in ``within`` keep separate matrices apart.
+    Only pairs with ``member < other`` are listed. The two frames have no row in common, and the columns named in
+    ``within`` keep separate matrices apart.
     """
     basket = [*within, "basket"]
     partners = known.join(new, basket, "left_semi").selectExpr(*basket, "member AS other", "true AS is_known")
     partners = partners.union(new.selectExpr(*basket, "member", "false"))
-    met = spread_join(new, partners, basket, tile).where("is_known OR member < other")
+    met = spread_join(new, partners, basket, lane_rows).where("is_known OR member < other")
     ordered = met.selectExpr(*within, "least(member, other) AS member", "greatest(member, other) AS other")
     return ordered.groupBy(*within, "member", "other").agg(F.expr("count(*) AS shared"))
 
 
-def _strongest(pairs: DataFrame, k: int) -> DataFrame:
-    return top_per_group(pairs, ["member"], [F.desc("shared"), "other"], k).select("member", "rank", "other", "shared")
-
-
-def _leading_pairs(members: DataFrame, k: int, tile: int) -> DataFrame:
-    left = members.selectExpr("basket AS via", "member AS source", "1 AS weight", f"{k + 1} AS depth")
-    right = members.selectExpr("basket AS via", "member AS target", "1 AS value")
-    return leading_products(left, right, tile).toDF("member", "other", "shared").where("member != other")
-
-
-def top_neighbours(members: DataFrame, k: int, tile: int = TILE) -> DataFrame:
-    """Each member's ``k`` strongest neighbours, exactly, without pairing up the members of the largest baskets."""
-    return _strongest(_leading_pairs(members, k, tile), k)
-
-
-def close_members(members: DataFrame, tile: int = TILE) -> DataFrame:
-    """The members that share at least two baskets with some one other member."""
-    return _leading_pairs(members, 1, tile).where("shared > 1").select("member").distinct()
-
-
-def paired_members(members: DataFrame) -> DataFrame:
-    """The members that share a basket with anyone."""
-    shared = members.groupBy("basket").count().where("count > 1")
-    return members.join(as_lookup(shared), "basket", "left_semi").select("member").distinct()
+def mirrored(pairs: DataFrame) -> DataFrame:
+    """Both directions of ``(member, other)`` pairs that are listed in one."""
+    rest = [name for name in pairs.columns if name not in ("member", "other")]
+    return pairs.selectExpr("stack(2, member, other, other, member) AS (member, other)", *rest)
 
 
-def close_pairs(members: DataFrame, tile: int = TILE) -> DataFrame:
-    """Every ordered pair that shares at least two baskets.
+def approximate_neighbours(members: DataFrame, k: int, popular: int = POPULAR, block: int = BLOCK, seed: int = 0) -> DataFrame:
+    """``(source, rank, target, score)``: about the ``k`` best among the members that share two baskets or more.
 
-    Such a pair still meets when each member stays out of its one largest basket, so the largest basket of all is
-    never paired up. Whether the other member is in the skipped basket too is looked up afterwards.
+    Ordinary baskets are paired in full. That leaves the pairs who share only popular baskets, two or more of them.
+    They are sought within random blocks of each popular basket, so the more they share, the more chances they have
+    to meet, and the cost stays linear however many baskets are popular. The scores of all pairs that met are exact.
     """
-    others = _as_others(members)
-    hubs = [key.basket for key in heavy_keys(members, others, ["basket"], tile)[:MAX_HUBS]]
-    if not hubs:
-        met = spread_join(members, others, ["basket"], heavy=[]).where("member < other")
-        return mirrored(met.groupBy("member", "other").agg(F.expr("count(*) AS shared")).where("shared > 1"))
-
-    in_hubs = members.where(F.col("basket").isin(hubs))
-    largest = F.min_by("basket", F.array_position(F.lit(hubs), F.col("basket")))
-    skips = as_lookup(in_hubs.groupBy("member").agg(largest.alias("skipped")))
-    probes = materialize(members.join(skips, "member", "left").where("NOT basket <=> skipped"))
-    met = spread_join(probes, others, ["basket"], tile).where("member < other")
-    also_there = in_hubs.selectExpr("basket AS skipped", "member AS other", "1 AS extra")
-    counted = met.groupBy("member", "other", "skipped").count().join(also_there, ["skipped", "other"], "left")
-    return mirrored(counted.selectExpr("member", "other", "count + coalesce(extra, 0) AS shared").where("shared > 1"))
-
-
-def approximate_neighbours(members: DataFrame, k: int, block: int = TILE, seed: int = 0) -> DataFrame:
-    """About the ``k`` strongest neighbours among those sharing two baskets or more, at a cost linear in the input.
-
-    Baskets of up to ``block`` members are paired in full. That leaves the pairs who share only popular baskets, two
-    or more of them. They are sought within random blocks of each popular basket, so the more they share, the more
-    chances they have to meet. The counts of all pairs that met are exact.
-    """
-    spark = members.sparkSession
-    popular = materialize(members.groupBy("basket").count().where(F.col("count") > block))
-    ordinary = members.join(popular, "basket", "left_anti")
-    if popular.isEmpty():
-        return _strongest(close_pairs(members, block), k)
+    crowds = materialize(members.groupBy("basket").count().where(f"count > {popular}"))
+    if crowds.isEmpty():
+        return neighbours(members, at_least=2, top=k).ranked()
 
-    crowded = materialize(members.join(popular, "basket", "left_semi"))
+    crowded = materialize(members.join(crowds, "basket", "left_semi"))
     reach = materialize(crowded.groupBy("member").agg(F.expr("count(*) AS reach")))
     seekers = crowded.join(reach.where("reach > 1"), "member", "left_semi")
     blocks = as_lookup(seekers.groupBy("basket").agg(F.expr(f"ceil(count(*) / {block}) AS blocks")))
     drawn = seekers.join(blocks, "basket").selectExpr(
-        "basket", f"pmod(xxhash64({seed}, basket, member), blocks) AS block", "member", "0 AS counts"
+        f"concat(pmod(xxhash64({seed}, basket, member), blocks), ' of ', basket)", "member", "0"
     )
-    seated = ordinary.selectExpr("basket", "0L AS block", "member", "1 AS counts").union(drawn)
-    met = spread_join(seated, _as_others(seated), ["basket", "block", "counts"], heavy=[]).where("member < other")
-    pairs = materialize(met.groupBy("member", "other").agg(F.expr("sum(counts) AS shared")))
+    ordinary = members.join(crowds, "basket", "left_anti")
+    seated = materialize(ordinary.selectExpr("concat('all of ', basket) AS via", "member", "1 AS value").union(drawn))
+    left = seated.selectExpr("member AS source", "via", "1 AS weight", "member AS skip")
+    met = multiply(left, seated.withColumnRenamed("member", "target"), Rule(at_least=0)).rows()
+    pairs = materialize(met.where("source < target").toDF("member", "other", "score"))
+
+    totals = pairs.union(_shared_crowds(pairs, crowded, reach)).groupBy("member", "other")
+    close = mirrored(totals.agg(F.expr("sum(score) AS score")).where("score > 1")).toDF("source", "target", "score")
+    return top_per_group(close, ["source"], Rule().order, k).select("source", "rank", "target", "score")
+
 
-    # The one of a pair who is in fewer popular baskets asks, for each of them, whether the other is there too.
+def _shared_crowds(pairs: DataFrame, crowded: DataFrame, reach: DataFrame) -> DataFrame:
+    """A row per pair and popular basket that it shares. Of each pair, the one who is in fewer of them asks."""
     sized = pairs.join(reach, "member").join(reach.toDF("other", "other_reach"), "other")
     asking = sized.selectExpr(
         "member AS low",
@@ -136,9 +104,8 @@ def approximate_neighbours(members: DataFrame, k: int, block: int = TILE, seed:
         "if(reach <= other_reach, member, other) AS member",
         "if(reach <= other_reach, other, member) AS other",
     )
-    confirmed = asking.join(crowded, "member").join(_as_others(crowded), ["basket", "other"], "left_semi")
-    totals = pairs.union(confirmed.selectExpr("low", "high", "1L")).groupBy("member", "other")
-    return _strongest(mirrored(totals.agg(F.expr("sum(shared) AS shared")).where("shared > 1")), k)
+    asked = crowded.withColumnRenamed("member", "other")
+    return asking.join(crowded, "member").join(asked, ["basket", "other"], "left_semi").selectExpr("low", "high", "1L")
 
 
 def estimated_sizes(history: DataFrame, pairs_per_estimate: int = PAIRS_PER_ESTIMATE) -> DataFrame:

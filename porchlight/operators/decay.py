@@ -17,7 +17,7 @@ def row_rate(rates: Rates) -> Column:
     if unknown := set(rates) - set(DECAY_RATES):
         raise ValueError(f"no such tag: {', '.join(sorted(unknown))}")
     checked = {part: checked_rate(rate) for part, rate in {**DECAY_RATES, **rates}.items()}
-    return lookup(F.expr(f"if(kind = 'need', 'need', {TAG_NAME})"), checked)
+    return lookup(f"if(kind = 'need', 'need', {TAG_NAME})", checked)
 
 
 def after_nights(profile: DataFrame, nights: int = 1, rates: Rates = DECAY_RATES) -> DataFrame:

@@ -23,7 +23,7 @@ _NAMED_VALUES = {
 
 def with_price_tier(demands: DataFrame) -> DataFrame:
     """Add the ``price_tier`` whose bounds the demand names exactly, or null."""
-    return demands.withColumn("price_tier", range_tier(F.col("lower_price"), F.col("upper_price")))
+    return demands.withColumn("price_tier", range_tier("lower_price", "upper_price"))
 
 
 def _as_forms(demands: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
-"""Many-to-many joins and sparse matrix products that stay balanced when a few keys hold most of the rows.
+"""Many-to-many joins that stay balanced when a few keys hold most of the rows.
 
 A key with ``l`` rows on one side and ``r`` on the other yields ``l * r`` rows. Adaptive execution judges skew by
-input bytes and so does not see this coming. Here the heavy keys are found by counting, and are then either cut into
-tiles that run as separate tasks or, where only the best results are wanted, not multiplied out at all.
+input bytes and does not see this coming, so the heavy keys are found by counting and cut into lanes.
 """
 
 from collections.abc import Sequence
@@ -12,30 +11,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from porchlight.operators.frames import as_lookup, top_per_group
 from porchlight.session import task_count
-from porchlight.sources.scratch import materialize
 
-# Rows per side of one tile. A key that yields more than one tile's worth of joined rows is heavy.
-TILE = 1000
-# How many of the heaviest keys are tiled. Any other yields under 1 / MAX_HEAVY_KEYS of the join and needs no split.
+# Rows per lane. A key that yields more joined rows than two full lanes do is heavy.
+LANE_ROWS = 1000
+# How many of the heaviest keys are cut. Any other yields under 1 / MAX_HEAVY_KEYS of the join and is joined whole.
 MAX_HEAVY_KEYS = 10_000
-# How many of the heaviest keys are hubs, whose joined rows a best-of search avoids.
-MAX_HUBS = 10
-# The longest best-of list that Spark can cut inside each map task.
-MAX_DEPTH = 1000
 
 
-def heavy_keys(left: DataFrame, right: DataFrame, on: Sequence[str], tile: int = TILE) -> list[Row]:
-    """The heavy keys of a join, heaviest first, each with its ``left_rows`` and ``right_rows``."""
+def key_sizes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Each join key with its ``left_rows``, its ``right_rows`` and the ``joined_rows`` that they yield."""
     sides = left.selectExpr(*on, "true AS is_left").union(right.selectExpr(*on, "false"))
     sizes = sides.groupBy(*on).agg(F.expr("count_if(is_left) AS left_rows"), F.expr("count_if(!is_left) AS right_rows"))
-    joined_rows = F.expr("double(left_rows) * right_rows")
-    return sizes.where(joined_rows > tile * tile).orderBy(joined_rows.desc(), *on).limit(MAX_HEAVY_KEYS).collect()
+    return sizes.selectExpr("*", "double(left_rows) * right_rows AS joined_rows")
+
+
+def heavy_keys(left: DataFrame, right: DataFrame, on: Sequence[str], lane_rows: int = LANE_ROWS) -> list[Row]:
+    """The :func:`key_sizes` of a join's heavy keys, heaviest first."""
+    heavy = key_sizes(left, right, on).where(f"joined_rows > {lane_rows**2}")
+    return heavy.orderBy(F.desc("joined_rows"), *on).limit(MAX_HEAVY_KEYS).collect()
 
 
 def spread_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], tile: int = TILE, heavy: Sequence[Row] | None = None
+    left: DataFrame, right: DataFrame, on: Sequence[str], lane_rows: int = LANE_ROWS, heavy: Sequence[Row] | None = None
 ) -> DataFrame:
     """The inner join of two frames, with each heavy key's share spread over a grid of tasks.
 
@@ -44,12 +42,11 @@ def spread_join(
     """
     spark = left.sparkSession
     tasks = task_count(spark)
-    heavy = heavy_keys(left, right, on, tile) if heavy is None else heavy
-    lanes = ["_left", "_right"] if heavy else []
+    heavy = heavy_keys(left, right, on, lane_rows) if heavy is None else heavy
+    lanes = ["left_rows", "right_rows"] if heavy else []
     if heavy:
         shapes = [
-            {name: key[name] for name in on}
-            | {"_left": min(ceil(key.left_rows / tile), tasks), "_right": min(ceil(key.right_rows / tile), tasks)}
+            {name: key[name] for name in on} | {side: min(ceil(key[side] / lane_rows), tasks) for side in lanes}
             for key in heavy
         ]
         grid = F.broadcast(spark.createDataFrame(pa.Table.from_pylist(shapes)))
@@ -62,49 +59,3 @@ def _in_lanes(rows: DataFrame, grid: DataFrame, on: Sequence[str], own: str, oth
     sized = rows.join(grid, list(on), "left").fillna(1, [own, other])
     placed = sized.withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
     return placed.withColumn(other, F.expr(f"explode(sequence(0L, {other} - 1))"))
-
-
-def heads(rows: DataFrame, group: str, order: Sequence, value: str) -> DataFrame:
-    """Per group, an array ``head`` of ``value`` for its first :data:`MAX_DEPTH` rows."""
-    first = top_per_group(rows, [group], order, MAX_DEPTH)
-    return as_lookup(first.groupBy(group).agg(F.expr(f"sort_array(collect_list(struct(rank, {value}))).{value} AS head")))
-
-
-def _terms(left: DataFrame, right: DataFrame, tile: int, heavy: Sequence[Row] | None = None) -> DataFrame:
-    joined = spread_join(left.select("source", "via", "weight"), right, ["via"], tile, heavy)
-    return joined.selectExpr("source", "target", "bigint(weight) * value AS score")
-
-
-def _summed(terms: DataFrame) -> DataFrame:
-    return terms.groupBy("source", "target").agg(F.expr("sum(score) AS score"))
-
-
-def leading_products(left: DataFrame, right: DataFrame, tile: int = TILE) -> DataFrame:
-    """Enough of the product of two positive sparse matrices to hold each source's ``depth`` best targets.
-
-    ``left`` is ``(source, via, weight, depth)`` and ``right`` is ``(via, target, value)``. The result is
-    ``(source, target, score)``; every score in it is exact, and best means highest score, then lowest target.
-
-    Sources that reach the same hubs with the same weights get the same scores through them, so these are computed
-    once per such class. A target that a source reaches through hubs alone can be among its best only if it is among
-    the best of the class, and all other targets come from the ordinary join.
-    """
-    heavy = heavy_keys(left, right, ["via"], tile)
-    if not heavy:
-        return _summed(_terms(left, right, tile, heavy))
-
-    at_hub = F.col("via").isin([key.via for key in heavy[:MAX_HUBS]])
-    by_class = at_hub & (F.col("depth") <= MAX_DEPTH)
-    links = left.where(by_class).groupBy("source", "depth").agg(F.expr("sort_array(collect_list((via, weight))) AS links"))
-    members = materialize(links.withColumn("class", F.to_json("links")))
-    classes = members.select("class", "links").distinct().selectExpr("class AS source", "inline(links)")
-    shared = materialize(_summed(_terms(classes, right.where(at_hub), tile)).toDF("class", "target", "shared"))
-
-    leaders = members.join(heads(shared, "class", [F.desc("shared"), "target"], "target"), "class")
-    nominated = leaders.selectExpr("source", "explode(slice(head, 1, int(depth))) AS target", "0L AS score")
-    return (
-        _summed(_terms(left.where(~by_class), right, tile).union(nominated))
-        .join(members.select("source", "class"), "source", "left")
-        .join(shared, ["class", "target"], "left")
-        .selectExpr("source", "target", "score + coalesce(shared, 0) AS score")
-    )

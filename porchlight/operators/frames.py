@@ -15,6 +15,12 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def across_cores(scanned: DataFrame) -> DataFrame:
+    """Deal out a scan that has too few splits to keep the cores busy. A large input is not shuffled."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores) if 2 * scanned.rdd.getNumPartitions() < cores else scanned
+
+
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is evaluated once per row.
 

@@ -14,7 +14,7 @@ HAS_IDS = "user_id != '' AND item_id != ''"
 def fields(lines: DataFrame, separator: str = "\t") -> DataFrame:
     """Replace ``line`` by ``user_id`` and ``item_id``, as exact text, and ``cnt``, null when unreadable."""
     split = computed_once(lines, _fields=split_at("line", separator, 4))
-    columns = {"user_id": F.get("_fields", 0), "item_id": F.get("_fields", 1), "cnt": signed(F.get("_fields", 2))}
+    columns = {"user_id": F.get("_fields", 0), "item_id": F.get("_fields", 1), "cnt": signed("get(_fields, 2)")}
     return split.withColumns(columns).drop("line", "_fields")
 
 
@@ -25,7 +25,7 @@ def clean(lines: DataFrame, separator: str = "\t") -> DataFrame:
 
 def clean_numeric(lines: DataFrame, separator: str = "\t") -> DataFrame:
     """The fields of the lines whose ids are digits, with the ids as numbers, so that ``007`` equals ``7``."""
-    numbers = {name: unsigned(F.col(name)) for name in ("user_id", "item_id")}
+    numbers = {name: unsigned(name) for name in ("user_id", "item_id")}
     return fields(lines, separator).withColumns(numbers).where("user_id IS NOT NULL AND item_id IS NOT NULL")
 
 

@@ -34,10 +34,9 @@ def both_kinds(own: DataFrame, marketing: DataFrame, *columns: str) -> DataFrame
 
 def with_price_tiers(listings: DataFrame) -> DataFrame:
     """Add the profile tier of ``price`` with its bounds, and the index tier."""
-    price, tier = F.col("price"), F.col("profile_tier")
-    return listings.withColumn("profile_tier", profile_tier(price)).withColumns(
-        {"lower_price": tier_start(tier), "upper_price": tier_end(tier), "index_tier": index_tier(price)}
-    )
+    bounds = {"lower_price": tier_start("profile_tier"), "upper_price": tier_end("profile_tier")}
+    tiered = listings.withColumn("profile_tier", profile_tier("price"))
+    return tiered.withColumns(bounds | {"index_tier": index_tier("price")})
 
 
 def _homes(house: DataFrame, community: DataFrame) -> DataFrame:
@@ -48,7 +47,7 @@ def _homes(house: DataFrame, community: DataFrame) -> DataFrame:
 def tags(inventory: DataFrame, house: DataFrame, community: DataFrame, marketing: DataFrame) -> DataFrame:
     """The six tag values of every listing as text, ``''`` where unknown. An own listing lies in its community's city."""
     own = inventory.select("id", "house_id", "price").join(_homes(house, community), "house_id", "left")
-    tiered = both_kinds(own, marketing, *_TAG_SOURCES).withColumn("price", profile_tier(F.col("price")))
+    tiered = both_kinds(own, marketing, *_TAG_SOURCES).withColumn("price", profile_tier("price"))
     values = (f"coalesce(string({source}), '') AS {tag}" for tag, source in zip(TAGS, _TAG_SOURCES))
     return tiered.selectExpr(*LISTING_KEY, *values)
 
@@ -70,10 +69,8 @@ def with_listing_exists(rows: DataFrame, inventory: DataFrame, marketing: DataFr
 
 def best_grades(levels: DataFrame) -> DataFrame:
     """Each listing's best grade, as ``inventory_type``, and its sortable rank, as ``inventory_type_id``."""
-    grade = F.col("inventory_type")
-    ranked = F.struct(
-        grade_rank(grade).alias("inventory_type_id"), F.coalesce(grade, F.lit(_NO_GRADE)).alias("inventory_type")
-    )
+    grade = F.expr(f"coalesce(inventory_type, '{_NO_GRADE}') AS inventory_type")
+    ranked = F.struct(grade_rank("inventory_type").alias("inventory_type_id"), grade)
     best = levels.where("inventory_id IS NOT NULL").groupBy("inventory_id").agg(F.min(ranked).alias("best"))
     return best.select("inventory_id", "best.inventory_type", "best.inventory_type_id")
 
@@ -86,7 +83,7 @@ def own_index(inventory: DataFrame, house: DataFrame, community: DataFrame, leve
         .join(_homes(house, community).drop("city_id"), "house_id", "left")
         .join(best_grades(levels), "inventory_id", "left")
         .fillna({"inventory_type": _NO_GRADE, "inventory_type_id": 0})
-        .withColumns({"price_tier": index_tier(F.col("price")), "is_marketing": F.lit(0)})
+        .withColumns({"price_tier": index_tier("price"), "is_marketing": F.lit(0)})
         .selectExpr(*INDEX_COLUMNS)
     )
 
@@ -98,7 +95,7 @@ def marketing_index(marketing: DataFrame, seed: int = 0) -> DataFrame:
     """
     filled = {
         "inventory_id": F.col("id"),
-        "price_tier": index_tier(F.col("price")),
+        "price_tier": index_tier("price"),
         "inventory_type": F.lit(_NO_GRADE),
         "inventory_type_id": F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(len(GRADES) + 1)).cast("int"),
         "is_real": F.lit(1),

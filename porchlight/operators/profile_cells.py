@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from porchlight.functions.json_text import gathered_object, json_object, nested_objects, text_fields
 from porchlight.functions.text import id_set, lookup, unsigned
-from porchlight.functions.times import read_wall_time, write_wall_time
+from porchlight.functions.times import read_day, read_wall_time, write_wall_time
 from porchlight.operators.cells import CellName, as_cells, is_cell
 from porchlight.operators.frames import computed_once
 from porchlight.operators.scoring import PROFILE_KEY, TAG_NAME, TAG_VALUE, total
@@ -29,7 +29,6 @@ from porchlight.rules import (
 from porchlight.session import task_count
 
 _DEMAND_FIELDS = text_fields([*DEMAND_MEMBERS.values(), "updated_at"])
-_DAY = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def read_scores(cells: DataFrame) -> DataFrame:
@@ -40,8 +39,7 @@ def read_scores(cells: DataFrame) -> DataFrame:
     """
     is_needs = is_cell(NEEDS_CELL)
     wanted = cells.where(is_needs | F.expr(f"col_family = '{TAGS_FAMILY}' AND qualifier IN {TAGS}"))
-    text = F.col("cell_value")
-    entries = F.when(is_needs, nested_objects(text)).otherwise(F.map_entries(json_object(text)))
+    entries = F.when(is_needs, nested_objects("cell_value")).otherwise(F.map_entries(json_object("cell_value")))
     members = wanted.repartition(task_count(cells.sparkSession), "row_key").select(
         "row_key", "qualifier", is_needs.alias("is_need"), F.inline(entries)
     )
@@ -52,7 +50,7 @@ def read_scores(cells: DataFrame) -> DataFrame:
         *(f"if(qualifier = '{tag}', key, coalesce(need.{tag}, '')) AS {tag}" for tag in TAGS),
         "if(is_need, need.cnt, value) AS score",
     )
-    return total(rows.withColumn("score", F.coalesce(unsigned(F.col("score"), 15), F.lit(0))))
+    return total(rows.withColumn("score", F.coalesce(unsigned("score", 15), F.lit(0))))
 
 
 def write_scores(profile: DataFrame) -> DataFrame:
@@ -75,9 +73,9 @@ def write_scores(profile: DataFrame) -> DataFrame:
 def _by_source(cells: DataFrame, names: Mapping[str, CellName]) -> DataFrame:
     """The named cells as ``(user_id, source, qualifier, members)``."""
     families, qualifiers = zip(*names.values())
-    source = lookup(F.expr("concat(col_family, ':', qualifier)"), {":".join(cell): name for name, cell in names.items()})
+    source = lookup("concat(col_family, ':', qualifier)", {":".join(cell): name for name, cell in names.items()})
     wanted = cells.where(F.col("col_family").isin(*families) & F.col("qualifier").isin(*qualifiers))
-    parsed = computed_once(wanted, source=source, members=json_object(F.col("cell_value")))
+    parsed = computed_once(wanted, source=source, members=json_object("cell_value"))
     return parsed.selectExpr("row_key AS user_id", "source", "qualifier", "members")
 
 
@@ -92,7 +90,7 @@ def read_seen(cells: DataFrame) -> DataFrame:
         {"text": F.try_element_at("members", "qualifier"), "separator": lookup("source", LIST_SEPARATORS)}
     )
     separators = sorted(set(LIST_SEPARATORS.values()))
-    ids = F.coalesce(*(F.when(F.col("separator") == mark, id_set(F.col("text"), mark)) for mark in separators))
+    ids = F.coalesce(*(F.when(F.col("separator") == mark, id_set("text", mark)) for mark in separators))
     return lists.select("user_id", "source", F.explode(ids).alias("inventory_id"))
 
 
@@ -107,8 +105,7 @@ def write_seen(seen: DataFrame) -> DataFrame:
 def read_gates(cells: DataFrame) -> DataFrame:
     """The days on which visits and links were scored already, as ``(user_id, source, event_day)``."""
     days = _by_source(cells, GATE_CELLS).selectExpr("user_id", "source", "explode(array_distinct(map_keys(members))) AS day")
-    dated = days.where(F.col("day").rlike(_DAY)).selectExpr("user_id", "source", "try_cast(day AS date) AS event_day")
-    return dated.where("event_day IS NOT NULL")
+    return days.withColumn("event_day", read_day("day")).drop("day").where("event_day IS NOT NULL")
 
 
 def write_gates(gates: DataFrame) -> DataFrame:
@@ -121,21 +118,21 @@ def write_gates(gates: DataFrame) -> DataFrame:
 def _saved_demands(forms: DataFrame) -> DataFrame:
     fields = (f"coalesce(form.{member}, '') AS {name}" for name, member in DEMAND_MEMBERS.items())
     saved = forms.selectExpr("row_key AS user_id", *fields, "form.updated_at")
-    return saved.withColumn("updated_at", read_wall_time(F.col("updated_at")))
+    return saved.withColumn("updated_at", read_wall_time("updated_at"))
 
 
 def read_city_demands(cells: DataFrame) -> DataFrame:
     """The demand last scored for each user and city, with its fields as text and its ``updated_at``."""
-    members = cells.where(is_cell(CITY_DEMANDS_CELL)).select("row_key", F.posexplode(json_object(F.col("cell_value"))))
+    members = cells.where(is_cell(CITY_DEMANDS_CELL)).select("row_key", F.posexplode(json_object("cell_value")))
     entries = members.groupBy("row_key", "key").agg(F.expr("max_by(value, pos) AS value"))
-    parsed = computed_once(entries, entry=json_object(F.col("value"), _DEMAND_FIELDS))
+    parsed = computed_once(entries, entry=json_object("value", _DEMAND_FIELDS))
     form = F.coalesce("entry", F.from_json(F.lit("{}"), _DEMAND_FIELDS)).withField(DEMAND_MEMBERS["city_id"], F.col("key"))
     return _saved_demands(parsed.withColumn("form", form))
 
 
 def read_last_demands(cells: DataFrame) -> DataFrame:
     """The demand last scored for each user by the scoring that does not tell cities apart."""
-    forms = computed_once(cells.where(is_cell(LAST_DEMAND_CELL)), form=json_object(F.col("cell_value"), _DEMAND_FIELDS))
+    forms = computed_once(cells.where(is_cell(LAST_DEMAND_CELL)), form=json_object("cell_value", _DEMAND_FIELDS))
     return _saved_demands(forms)
 
 
@@ -146,7 +143,7 @@ def _demand_object(*extra: Column) -> Column:
 
 def write_city_demands(saved: DataFrame) -> DataFrame:
     """The cells that :func:`read_city_demands` reads."""
-    form = _demand_object(write_wall_time(F.col("updated_at")).alias("updated_at"))
+    form = _demand_object(write_wall_time("updated_at").alias("updated_at"))
     forms = saved.groupBy("user_id").agg(gathered_object(F.col("city_id"), form).alias("forms"))
     return as_cells(forms, "user_id", CITY_DEMANDS_CELL, F.col("forms"))
 

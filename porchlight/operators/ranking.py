@@ -35,7 +35,7 @@ def need_rank(field: str, descending: bool = True) -> Column:
     """A need's place among its user's by ``cnt`` or by a tag read as a number, which counts as 1 when it is none."""
     if field not in ("cnt", *TAGS):
         raise ValueError(f"a need has no field {field!r}")
-    value = F.col(field) if field == "cnt" else F.coalesce(unsigned(F.col(field), 9), F.lit(1))
+    value = F.col(field) if field == "cnt" else F.coalesce(unsigned(field, 9), F.lit(1))
     return F.row_number().over(Window.partitionBy("user_id").orderBy(value.desc() if descending else value, *TAGS))
 
 

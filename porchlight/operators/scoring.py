@@ -65,7 +65,7 @@ def listing_actions(events: DataFrame, listing_tags: DataFrame, carried: Sequenc
 def gains(actions: DataFrame, points: Points = POINTS, carried: Sequence[str] = ()) -> DataFrame:
     """What actions add to the profile, not yet summed: 1 to the need and the action's points to each tag."""
     table = {f"{action} {part}": gain for action, tags in points.items() for part, gain in tags.items()}
-    each = F.coalesce(lookup(F.expr("concat(action, ' ', part)"), table), F.expr("if(part = 'need', 1, 0)"))
+    each = F.coalesce(lookup("concat(action, ' ', part)", table), F.expr("if(part = 'need', 1, 0)"))
     rows = touched_rows(actions, "action", "n", *carried)
     return rows.withColumn("score", F.col("n") * each).drop("action", "n", "part")
 

@@ -52,7 +52,7 @@ def daily_lists(snapshots: DataFrame, sources: Sequence[str] = SNAPSHOT_SOURCES)
     texts = snapshots.where("user_id IS NOT NULL").groupBy("user_id", "p_dt")
     texts = texts.agg(*(F.expr(f"max({SNAPSHOT_COLUMNS[source]}) AS {source}") for source in sources))
     lists = texts.unpivot(["user_id", "p_dt"], list(sources), "source", "ids").where("ids != ''")
-    return lists.withColumn("ids", id_set(F.col("ids"), LIST_SEPARATORS["visit"]))
+    return lists.withColumn("ids", id_set("ids", LIST_SEPARATORS["visit"]))
 
 
 def on_day(snapshots: DataFrame, day: date, sources: Sequence[str] = SNAPSHOT_SOURCES) -> DataFrame:

@@ -1,23 +1,25 @@
 """Suggesting items to users from their neighbours, or from the neighbours of their items.
 
-``history`` is ``(user_id, item_id, cnt)``; it may repeat rows, and a null count is 0.
+``history`` is ``(user_id, item_id, cnt)``; it may repeat rows, and a null count is 0. The similarity of two users is
+the number of items they share, and they are *close* when it is at least 2.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.operators import cooccurrence
-from porchlight.operators.fanout import MAX_DEPTH, MAX_HUBS, TILE, heads, heavy_keys, leading_products, spread_join
-from porchlight.operators.frames import as_lookup, top_per_group, union_all
+from porchlight.operators.fanout import heavy_keys
+from porchlight.operators.frames import as_lookup, union_all
 from porchlight.operators.history import HAS_IDS
+from porchlight.operators.sparse import MAX_HUBS, Limits, Product, Rule, multiply
 from porchlight.sources.scratch import materialize
 
-_USER_ITEM = ["user_id", "item_id"]
+CLOSE = 2
 
 
 def holdings_of(history: DataFrame) -> DataFrame:
     """One row per user and item with its highest count, computed once."""
-    return materialize(history.groupBy(*_USER_ITEM).agg(F.expr("max(coalesce(cnt, 0)) AS cnt")))
+    return materialize(history.groupBy("user_id", "item_id").agg(F.expr("max(coalesce(cnt, 0)) AS cnt")))
 
 
 def viewers(holdings: DataFrame) -> DataFrame:
@@ -29,109 +31,70 @@ def _viewed(holdings: DataFrame) -> DataFrame:
     return holdings.selectExpr("user_id AS basket", "item_id AS member")
 
 
-def _credited(offers: DataFrame) -> DataFrame:
-    """One offer per user and item: that of the most similar neighbour, ties to the lowest id."""
-    best = offers.groupBy(*_USER_ITEM).agg(F.expr("min(struct(-similarity AS distance, neighbour_id, cnt)) AS best"))
-    return best.selectExpr("user_id", "best.neighbour_id", "-best.distance AS similarity", "item_id", "best.cnt")
+def own_rows(history: DataFrame, users: DataFrame) -> DataFrame:
+    """The history of the users in a one-column frame, as suggestions by neighbour 0 with similarity 0."""
+    nobody = f"CAST(0 AS {dict(history.dtypes)['user_id']}) AS neighbour_id"
+    theirs = history.join(users.toDF("user_id"), "user_id", "left_semi")
+    return theirs.selectExpr("user_id", nobody, "0L AS similarity", "item_id", "coalesce(cnt, 0) AS cnt")
 
 
-def from_neighbours(history: DataFrame, holdings: DataFrame, close: DataFrame, tile: int = TILE) -> DataFrame:
-    """For each user who has a neighbour: their own rows, under neighbour 0, and every item of their close neighbours.
+def offers(similar: Product, holdings: DataFrame, unseen: int | None = None, limits: Limits = Limits()) -> Product:
+    """The items of each user's close neighbours, each credited to the most similar neighbour who has it.
 
-    ``close`` holds the user pairs that share at least two items. The result is
-    ``(user_id, neighbour_id, similarity, item_id, cnt)``.
+    With ``unseen``, only so many that the user does not have are kept: by similarity, then count, then item.
     """
-    sociable = cooccurrence.paired_members(viewers(holdings)).toDF("user_id")
-    nobody = f"CAST(0 AS {history.schema['user_id'].dataType.simpleString()}) AS neighbour_id"
-    own = history.join(as_lookup(sociable), "user_id", "left_semi").selectExpr(
-        "user_id", nobody, "0L AS similarity", "item_id", "coalesce(cnt, 0) AS cnt"
-    )
-    offered = holdings.withColumnRenamed("user_id", "neighbour_id")
-    offers = spread_join(close.toDF("user_id", "neighbour_id", "similarity"), offered, ["neighbour_id"], tile)
-    return own.union(_credited(offers))
+    close = similar.rows().where(f"score >= {CLOSE}").selectExpr("source", "target AS via", "score AS weight")
+    own = holdings.selectExpr("user_id AS source", "item_id AS skip")
+    left = close.unionByName(own if unseen else own.limit(0), allowMissingColumns=True)
+    right = holdings.selectExpr("user_id AS via", "item_id AS target", "cnt AS value")
+    return multiply(left, right, Rule(strongest=True, top=unseen), limits)
 
 
-def all_from_neighbours(history: DataFrame, tile: int = TILE) -> DataFrame:
-    """:func:`from_neighbours` straight from the history."""
-    holdings = holdings_of(history)
-    return from_neighbours(history, holdings, materialize(cooccurrence.close_pairs(viewers(holdings), tile)), tile)
+def _offers_from(holdings: DataFrame, unseen: int | None, limits: Limits) -> Product:
+    close = cooccurrence.neighbours(viewers(holdings), CLOSE, limits=limits).materialized()
+    return offers(close, holdings, unseen, limits)
 
 
-def unseen_from_neighbours(history: DataFrame, k: int, tile: int = TILE) -> DataFrame:
-    """Each user's ``k`` best unseen items from close neighbours: by similarity, then count, then item."""
+def from_neighbours(history: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """For each user who has any neighbour: their own rows, and every item of their close neighbours."""
     holdings = holdings_of(history)
-    offered = holdings.withColumnRenamed("user_id", "neighbour_id")
-    close = _neighbours_that_matter(holdings, k, tile)
-    heavy = heavy_keys(close, offered, ["neighbour_id"], tile)
-    if heavy:
-        offers = _offers_around_hubs(close, offered, [key.neighbour_id for key in heavy[:MAX_HUBS]], k, tile)
-    else:
-        offers = spread_join(close, offered, ["neighbour_id"], heavy=heavy)
-    unseen = _credited(offers).join(holdings, _USER_ITEM, "left_anti")
-    best = top_per_group(unseen, ["user_id"], [F.desc("similarity"), F.desc("cnt"), "item_id"], k)
-    return best.select("user_id", "rank", "item_id", "neighbour_id", "similarity", "cnt")
-
-
-def _neighbours_that_matter(holdings: DataFrame, k: int, tile: int) -> DataFrame:
-    """Close neighbours, with the number of unseen items each has on offer, down to the best who has ``k`` of them."""
-    sizes = as_lookup(holdings.groupBy(F.col("user_id").alias("other")).count())
-    close = cooccurrence.close_pairs(viewers(holdings), tile).join(sizes, "other").where("count > shared")
-    close = materialize(
-        close.selectExpr("member AS user_id", "other AS neighbour_id", "shared AS similarity", "count - shared AS stock")
-    )
-    enough = as_lookup(close.where(F.col("stock") >= k).groupBy("user_id").agg(F.expr("max(similarity) AS enough")))
-    return close.join(enough, "user_id", "left").where("similarity >= coalesce(enough, 0)").drop("enough")
+    own = own_rows(history, as_lookup(cooccurrence.paired_members(viewers(holdings))))
+    return own.union(_offers_from(holdings, None, limits).rows().selectExpr("source", "via", "score", "target", "value"))
 
 
-def _offers_around_hubs(close: DataFrame, offered: DataFrame, hubs: list, k: int, tile: int) -> DataFrame:
-    """The offers that can decide a top ``k``, without handing a hub's whole list to each of its neighbours.
+def unseen_from_neighbours(history: DataFrame, k: int, limits: Limits = Limits()) -> DataFrame:
+    """Each user's ``k`` best unseen items from close neighbours."""
+    best = _offers_from(holdings_of(history), k, limits).ranked()
+    return best.selectExpr(
+        "source AS user_id", "rank", "target AS item_id", "via AS neighbour_id", "score AS similarity", "value AS cnt"
+    )
 
-    Of a hub's list in count order, an item loses its place only when the user has seen it or an equally similar
-    neighbour takes the credit. So nothing matters beyond ``k`` plus the shared items plus those neighbours' stock.
-    """
-    level = ["user_id", "similarity"]
-    rivals = as_lookup(close.groupBy(*level).agg(F.expr("sum(stock) AS level_stock")))
-    depth = f"{k} + similarity + level_stock - stock AS depth"
-    close = materialize(close.join(rivals, level).selectExpr(*level, "neighbour_id", depth))
-    is_hub = F.col("neighbour_id").isin(hubs)
-    shortened = is_hub & (F.col("depth") <= MAX_DEPTH)
-
-    in_full = materialize(spread_join(close.where(~shortened), offered, ["neighbour_id"], tile).drop("depth"))
-    favourites = heads(offered.where(is_hub), "neighbour_id", [F.desc("cnt"), "item_id"], "item_id")
-    nominated = close.where(shortened).join(favourites, "neighbour_id")
-    nominated = nominated.selectExpr(*level, "explode(slice(head, 1, int(depth))) AS item_id")
-    contested = nominated.union(in_full.select(*level, "item_id")).distinct().join(close.where(shortened), level)
-    return in_full.unionByName(contested.join(offered.where(is_hub), ["neighbour_id", "item_id"]).drop("depth"))
-
-
-def unseen_from_items(history: DataFrame, k: int, tile: int = TILE) -> DataFrame:
+
+def unseen_from_items(history: DataFrame, k: int, limits: Limits = Limits()) -> DataFrame:
     """Each user's ``k`` unseen items with the highest total co-occurrence with the items they viewed.
 
-    A hub user who viewed much of the catalogue would make the item matrix dense, so hubs stay out of it. A hub adds
-    to each of its items the number of items it shares with the user, and that enters as one more term of the product.
+    A crawler who viewed much of the catalogue would make the item matrix dense, so crawlers stay out of it. To each
+    of its items a crawler adds the number of items it shares with the user, which is one more term of the product.
     """
     holdings = holdings_of(history)
     viewed = _viewed(holdings)
-    hubs = [key.basket for key in heavy_keys(viewed, viewed, ["basket"], tile)[:MAX_HUBS]]
-    left = holdings.selectExpr("user_id AS source", "item_id AS via", "1L AS weight")
-    right = cooccurrence.all_pairs(viewed.where(~F.col("basket").isin(hubs)), tile).toDF("via", "target", "value")
-    if hubs:
-        of_hubs = viewed.where(F.col("basket").isin(hubs))
-        of_hubs = of_hubs.selectExpr("concat('user ', basket) AS via", "member AS item_id", "1L AS value")
-        overlaps = holdings.join(of_hubs, "item_id").groupBy("user_id", "via").count()
+    crawlers = [key.basket for key in heavy_keys(viewed, viewed, ["basket"], limits.lane_rows)[:MAX_HUBS]]
+    is_crawler = F.col("basket").isin(crawlers)
+    left = holdings.selectExpr("user_id AS source", "item_id AS via", "1L AS weight", "item_id AS skip")
+    matrix = cooccurrence.neighbours(viewed.where(~is_crawler), limits=limits).materialized()
+    right = matrix.rows().toDF("via", "target", "value")
+    if crawlers:
+        crawled = viewed.where(is_crawler).selectExpr("concat('user ', basket) AS via", "member AS item_id", "1L AS value")
+        overlaps = materialize(holdings.join(crawled, "item_id").groupBy("user_id", "via").count())
         as_item = F.expr("concat('item ', via)")
-        left = materialize(left.withColumn("via", as_item).union(overlaps))
-        right = right.withColumn("via", as_item).union(of_hubs)
-    depths = holdings.groupBy(F.col("user_id").alias("source")).agg(F.expr(f"count(*) + {k} AS depth"))
-    scores = leading_products(left.join(as_lookup(depths), "source"), materialize(right), tile)
-    unseen = scores.toDF(*_USER_ITEM, "score").join(holdings, _USER_ITEM, "left_anti")
-    best = top_per_group(unseen, ["user_id"], [F.desc("score"), "item_id"], k)
-    return best.select("user_id", "rank", "item_id", "score")
+        left = left.withColumn("via", as_item).union(overlaps.selectExpr("*", "NULL"))
+        right = right.withColumn("via", as_item).union(crawled)
+    return multiply(left, right, Rule(top=k), limits).ranked().toDF("user_id", "rank", "item_id", "score")
 
 
-def coverage(fields: DataFrame, tile: int = TILE) -> DataFrame:
+def coverage(fields: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """One row of exact counts that say how far the suggestions reach, from the split but uncleaned history lines."""
-    lines = materialize(fields.groupBy(*_USER_ITEM).count())
+    lines = materialize(fields.groupBy("user_id", "item_id").count())
     holdings = lines.where(HAS_IDS)
     weighted = {"n_lines": lines, "n_rejected": lines.where(f"({HAS_IDS}) IS NOT TRUE")}
     counted = {
@@ -139,7 +102,7 @@ def coverage(fields: DataFrame, tile: int = TILE) -> DataFrame:
         "n_items": holdings.select("item_id").distinct(),
         "items_with_neighbours": cooccurrence.paired_members(_viewed(holdings)),
         "users_with_neighbours": cooccurrence.paired_members(viewers(holdings)),
-        "users_with_suggestions": cooccurrence.close_members(viewers(holdings), tile),
+        "users_with_suggestions": cooccurrence.neighbours(viewers(holdings), CLOSE, 1, limits).rows(),
     }
     tallies = union_all(
         *(rows.selectExpr(f"'{name}' AS measure", "count") for name, rows in weighted.items()),

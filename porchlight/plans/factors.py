@@ -62,7 +62,7 @@ def closest_to_item(spark: SparkSession, folder: str, k: int = TOP, item_id: int
 def nearest_items(spark: SparkSession, folder: str, k: int = SIMILAR_LISTINGS) -> DataFrame:
     """Exactly the nearest items by cosine for every item, itself included."""
     vectors = nearest.usable(_vectors(spark, folder))
-    return nearest.best_matches(vectors, vectors, k).toDF("item_id", "rank", "other_id", "cosine")
+    return nearest.as_rows(nearest.best_matches(vectors, vectors, k)).toDF("item_id", "rank", "other_id", "cosine")
 
 
 def approximate_nearest_items(spark: SparkSession, folder: str, k: int = TOP, seed: int = 0) -> DataFrame:

@@ -32,17 +32,18 @@ def clean_history(spark: SparkSession, folder: str, separator: str = "\t") -> Da
 
 def listing_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """For every two listings, how many users viewed both."""
-    return cooccurrence.all_pairs(_listings_by_user(spark, folder)).toDF("item_id", "other_id", "co_count")
+    return cooccurrence.neighbours(_listings_by_user(spark, folder)).rows().toDF("item_id", "other_id", "co_count")
 
 
 def listing_neighbours(spark: SparkSession, folder: str, k: int = TOP) -> DataFrame:
     """The listings most often viewed together with each listing."""
-    return cooccurrence.top_neighbours(_listings_by_user(spark, folder), k).toDF("item_id", "rank", "other_id", "co_count")
+    best = cooccurrence.neighbours(_listings_by_user(spark, folder), top=k)
+    return best.ranked().toDF("item_id", "rank", "other_id", "co_count")
 
 
 def user_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """For every two users, how many listings they share."""
-    return cooccurrence.all_pairs(_users_by_listing(spark, folder)).toDF("user_id", "other_id", "similarity")
+    return cooccurrence.neighbours(_users_by_listing(spark, folder)).rows().toDF("user_id", "other_id", "similarity")
 
 
 def approximate_user_neighbours(spark: SparkSession, folder: str, k: int = TOP, seed: int = 0) -> DataFrame:
@@ -58,7 +59,7 @@ def viewed_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 def neighbour_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's own listings and all those of their close neighbours, with the neighbour who accounts for each."""
-    return suggestions.all_from_neighbours(_listing_history(spark, folder))
+    return suggestions.from_neighbours(_listing_history(spark, folder))
 
 
 def unseen_suggestions(spark: SparkSession, folder: str, k: int = TOP) -> DataFrame:

@@ -8,7 +8,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from porchlight.session import is_local
-from porchlight.sources.files import Folder
+from porchlight.sources.files import NO_SUCCESS_FILE, Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -58,5 +58,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     so that it broadcasts them only when they are small.
     """
     path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    rows.write.save(path, "parquet", **NO_SUCCESS_FILE)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

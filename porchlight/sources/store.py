@@ -22,11 +22,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from porchlight.sources.files import Folder
+from porchlight.sources.files import NO_SUCCESS_FILE, Folder
 from porchlight.sources.scratch import scratch_scope
 
 COMMITS = "_commits"
 SEGMENTS_PER_MERGE = 8
+SMALL_CHANGES_BYTES = 1 << 20
 RETENTION_SECONDS = 6 * 3600
 
 
@@ -66,29 +67,28 @@ class Snapshot:
     def read(self, table: Table) -> DataFrame:
         """The table's current rows; none when it was never written."""
         segments = self.segments.get(table.name, [])
-        if not table.key:
-            return self._scan(table, segments).select(*table.types)
-        rows = self._scan(table, segments[:1])
-        if changes := segments[1:]:
-            # The first and largest segment is only filtered, so it needs no shuffle while the changes are small.
-            untouched = rows.join(self._scan(table, changes), list(table.key), "left_anti")
-            rows = untouched.drop("segment").unionByName(self._latest(table, changes))
-        return rows.where("NOT deleted").select(*table.types)
+        changes = segments[1:]
+        if table.key and changes and sum(segment.size for segment in changes) <= SMALL_CHANGES_BYTES:
+            # The first and largest segment is only filtered, not shuffled.
+            changed = F.broadcast(self._scan(table, changes).selectExpr(*table.key))
+            untouched = self._latest(table, segments[:1]).join(changed, list(table.key), "left_anti")
+            return _visible(table, untouched.unionByName(self._latest(table, changes)))
+        return _visible(table, self._latest(table, segments))
 
     def _scan(self, table: Table, segments: Sequence[Segment]) -> DataFrame:
         schema = f"{table.schema}{', deleted boolean' if table.key else ''}, segment string"
-        if not segments:
+        paths = [self._folder / segment.folder for segment in segments if segment.size]
+        if not paths:
             return self.spark.range(1).selectExpr(f"inline(CAST(array() AS array<struct<{schema}>>))").limit(0)
-        paths = [self._folder / segment.folder for segment in segments]
         return self.spark.read.load(paths, table.format, schema, basePath=self._folder / table.name, lineSep="\n")
 
     def _latest(self, table: Table, segments: Sequence[Segment]) -> DataFrame:
         rows = self._scan(table, segments)
-        if len(segments) == 1 or not table.key:
+        if len(segments) <= 1 or not table.key:
             return rows.drop("segment")
-        version = F.substring_index("segment", "-", 1).cast("bigint")
         values = [name for name in (*table.types, "deleted") if name not in table.key]
-        return rows.groupBy(*table.key).agg(*(F.max_by(name, version).alias(name) for name in values))
+        versions = rows.selectExpr("*", "bigint(left(segment, 12)) AS _version").groupBy(*table.key)
+        return versions.agg(*(F.expr(f"max_by({name}, _version) AS {name}") for name in values))
 
 
 class Transaction(Snapshot):
@@ -136,15 +136,14 @@ class Transaction(Snapshot):
         if len(recent) >= SEGMENTS_PER_MERGE:
             segments[-len(recent) :] = [self._write(table, self._latest(table, recent))]
         self.changed[table.name] = segments
-        stored = self._scan(table, [added])
-        return (stored.where("NOT deleted") if table.key else stored).select(*table.types)
+        return _visible(table, self._scan(table, [added]))
 
     def _write(self, table: Table, rows: DataFrame) -> Segment:
         name = self._folder.new_name(f"{table.name}/segment={self.version + 1:012d}-")
         self.written.append(name)
         columns = [f"CAST({column} AS {kind}) AS {column}" for column, kind in table.types.items()]
         typed = rows.selectExpr(*columns, *(["deleted"] if table.key else []))
-        typed.write.save(self._folder / name, table.format, partitionBy=list(table.partition_by))
+        typed.write.save(self._folder / name, table.format, partitionBy=table.partition_by or None, **NO_SUCCESS_FILE)
         return Segment(name, self._folder.size(name))
 
 
@@ -217,6 +216,10 @@ class Store:
         return known
 
 
+def _visible(table: Table, rows: DataFrame) -> DataFrame:
+    return (rows.where("NOT deleted") if table.key else rows).selectExpr(*table.types)
+
+
 def _commit_name(version: int) -> str:
     return f"{COMMITS}/{version:012d}"
 

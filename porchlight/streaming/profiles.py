@@ -37,7 +37,7 @@ def start_profile_stream(
     """
 
     def apply(batch: DataFrame, work: Transaction) -> None:
-        requests = access_log.valid(access_log.parse(source.lines(batch)), cipher)
+        requests = access_log.valid_requests(source.lines(batch), cipher)
         happened = activity.triggered_by(requests, tables, memory_of(work))
 
         def rescore() -> None:
@@ -76,7 +76,7 @@ def start_gate_stream(
     """
 
     def apply(batch: DataFrame, work: Transaction) -> None:
-        requests = access_log.valid(access_log.parse(source.lines(batch)), cipher)
+        requests = access_log.valid_requests(source.lines(batch), cipher)
         work.append(GATES, activity.opened_gates(requests, work.read(GATES), "line_id"))
 
     return commit_each_batch(source.stream, store, apply, checkpoint, interval)

@@ -14,7 +14,7 @@ from porchlight.sources.text import FEED_OF_FILE
 from porchlight.streaming.topics import Topic
 
 # The lower bits of a line id tell the place in a daily text file, which may hold up to 16 TiB.
-_PLACE_BITS = 44
+_PLACE_BITS = 45
 
 
 @dataclass(frozen=True)
@@ -66,9 +66,10 @@ def log_files(spark: SparkSession, folder: str, files_per_batch: int | None = No
 def _with_line_ids(batch: DataFrame) -> DataFrame:
     """Ids that rise through a file and from day to day, with each block of a file numbered on its own.
 
-    A line takes at least a byte, so counting on from a block's first byte never reaches the next block's numbers.
+    A block yields at most one line more than it has bytes, so counting on from twice its first byte's offset never
+    reaches the next block's numbers.
     """
     place = "block_start * 2 + row_number() OVER (PARTITION BY log_day, block_start ORDER BY reading_order)"
-    line_id = f"shiftleft(bigint(unix_date(log_day)), {_PLACE_BITS + 1}) + {place} AS line_id"
+    line_id = f"shiftleft(bigint(unix_date(log_day)), {_PLACE_BITS}) + {place} AS line_id"
     ordered = batch.withColumn("reading_order", F.monotonically_increasing_id())
     return materialize(ordered.selectExpr(line_id, "log_day", "line"))

@@ -1,4 +1,4 @@
-"""One local Spark session, and the sample tables that ``TEST_DATA_DIR`` names."""
+"""One local Spark session, the sample tables under ``TEST_DATA_DIR``, and small odd tables made for the tests."""
 
 import os
 
@@ -7,6 +7,7 @@ import pytest
 from porchlight.session import start_session
 from porchlight.sources.store import Store
 from tests.helpers import Sample
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +15,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        # The tests run many short jobs, which finish before the optimising compiler could pay off.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.log.level": "ERROR",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
@@ -28,6 +31,16 @@ def sample(spark):
     return Sample(spark, os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_SCALE", "sf0.01")))
 
 
+@pytest.fixture(scope="session")
+def odd(spark, tmp_path_factory):
+    return Sample(spark, write_odd_tables(spark, tmp_path_factory.mktemp("odd"), int(os.environ.get("TEST_SEED", "0"))))
+
+
+@pytest.fixture(params=["sample", "odd"])
+def data(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, tmp_path / "store")

@@ -1,6 +1,7 @@
 """Building small frames and comparing results."""
 
 from collections import Counter
+from contextlib import contextmanager
 from functools import cached_property
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from porchlight.plans.sql import statement
-from porchlight.sources.tables import SCHEMAS
+from porchlight.sources.tables import SCHEMAS, folder_tables
 from tests.model import World
 
 _SPARK_TYPES = {"int64": "bigint", "int32": "int", "bool": "boolean", "date32[day]": "date", "timestamp[us]": "timestamp_ntz"}
@@ -48,11 +49,27 @@ def assert_rows(actual, expected) -> None:
     assert not differences, f"{len(surplus)} surplus, such as {surplus[:3]}; {len(missing)} missing, such as {missing[:3]}"
 
 
+def assert_cases(spark, expression, cases: dict, kind: str = "string") -> None:
+    """An expression over the column ``given`` turns each key of ``cases`` into its value."""
+    assert_rows(frame(spark, f"given {kind}", zip(cases)).select("given", expression).collect(), cases.items())
+
+
+@contextmanager
+def session_zone(spark, zone: str):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
 class Sample:
     """A folder of input tables, as DuckDB and the step-by-step model see it."""
 
     def __init__(self, spark, folder):
         self.spark, self.folder = spark, str(folder)
+        self.tables = folder_tables(spark, self.folder)
         self.database = duckdb.connect()
         for name in SCHEMAS:
             if (path := Path(folder, f"{name}.parquet")).exists():

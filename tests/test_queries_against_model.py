@@ -89,5 +89,5 @@ EXPECTED = {
 
 
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_query_matches_the_model(spark, sample, query):
-    assert_rows(query(spark, sample.folder), EXPECTED[query](sample.world))
+def test_query_matches_the_model(spark, data, query):
+    assert_rows(query(spark, data.folder), EXPECTED[query](data.world))
