@@ -172,14 +172,15 @@ def decay_cells(spark: SparkSession, options: Options) -> None:
 @_command("logs", "topic", "checkpoint", "run-length", "interval", "once")
 def ship_log(spark: SparkSession, options: Options) -> None:
     """Follow the daily log files and publish their lines to a topic."""
-    source = sources.log_files(spark, options.logs)
-    start_shipper(source, _topic(options), options.checkpoint, options.run_length, _interval(options)).awaitTermination()
+    source, topic = sources.log_files(spark, options.logs), _topic(options)
+    start_shipper(source, topic, options.checkpoint, options.run_length, _interval(options)).awaitTermination()
 
 
 @_command("topic", "tables", "store", "checkpoint", "interval", "once")
 def stream_profiles(spark: SparkSession, options: Options) -> None:
     """Keep a profile store current from a topic of log lines."""
-    source, tables, store = sources.log_topic(spark, _topic(options)), _tables(spark, options), Store(spark, options.store)
+    source = sources.log_topic(spark, _topic(options))
+    tables, store = _tables(spark, options), Store(spark, options.store)
     start_profile_stream(source, tables, _cipher(), store, options.checkpoint, _interval(options)).awaitTermination()
 
 
@@ -193,8 +194,9 @@ def stream_cooccurrence(spark: SparkSession, options: Options) -> None:
 @_command("changes", "tables", "store", "checkpoint", "interval", "once")
 def stream_index(spark: SparkSession, options: Options) -> None:
     """Keep the index of own listings current from listing versions."""
-    versions, store = sources.table_stream(spark, options.changes, "inventory"), Store(spark, options.store)
-    start_index_stream(versions, _tables(spark, options), store, options.checkpoint, _interval(options)).awaitTermination()
+    versions = sources.table_stream(spark, options.changes, "inventory")
+    tables, store = _tables(spark, options), Store(spark, options.store)
+    start_index_stream(versions, tables, store, options.checkpoint, _interval(options)).awaitTermination()
 
 
 @_command("logs", "topic", "tables", "store", "checkpoint", "interval", "rate")

@@ -45,14 +45,16 @@ def is_json_string(value: Column) -> Column:
 
 
 @cache
-def nested_objects(text: str) -> Column:
-    """The members of a JSON object that are objects themselves, as ``(key, value)`` with the value as JSON text."""
-    members = F.map_entries(json_object(text))
-    typed = F.coalesce(F.map_values(json_object(text, "map<string,variant>")), F.array())
-    unquoted = F.zip_with(members, typed, lambda member, value: F.when(~is_json_string(value), member))
-    # Read as text, a string that starts with a brace looks like an object. Only then are the types needed.
-    may_mislead = F.expr(text).contains('"{') | F.expr(text).contains('"\\u007')
-    return F.filter(F.when(may_mislead, unquoted).otherwise(members), lambda member: member["value"].startswith("{"))
+def nested_objects(text: str, schema: str) -> Column:
+    """An array of the members of a JSON object, each read by ``schema``; null for a member that is no object."""
+    all_at_once = F.map_values(json_object(text, f"map<string,{schema}>"))
+    # One member of another type fails that reading. Then each is read from its text, unless it was a string.
+    texts, typed = (F.map_values(json_object(text, f"map<string,{kind}>")) for kind in ("string", "variant"))
+
+    def read(member: Column, value: Column) -> Column:
+        return F.when(member.startswith("{") & ~is_json_string(value), F.from_json(member, schema))
+
+    return F.coalesce(all_at_once, F.zip_with(texts, F.coalesce(typed, F.array()), read))
 
 
 def gathered_object(name: Column, value: Column) -> Column:

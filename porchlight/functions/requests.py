@@ -15,7 +15,9 @@ _SECONDS_PER_DAY = 86_400
 @cache
 def agent_value(agent: str, key: str) -> Column:
     """The first non-empty value after ``;key=``, failing that after ``key=`` anywhere, failing that ``''``."""
-    return F.regexp_extract(F.expr(agent), rf"(?s)\A(?:.*?;|.*?){regex_literal(key)}=([^;]+)", 1)
+    header, pattern = F.expr(agent), f"{regex_literal(key)}=([^;]+)"
+    delimited = F.regexp_extract(header, f";{pattern}", 1)
+    return F.when(delimited != "", delimited).otherwise(F.regexp_extract(header, pattern, 1))
 
 
 @cache

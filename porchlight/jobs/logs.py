@@ -10,7 +10,7 @@ from porchlight.jobs.layout import QUARANTINE
 from porchlight.operators import access_log, history, listings
 from porchlight.operators.activity import tags_of
 from porchlight.session import side_by_side
-from porchlight.sources.scratch import materialize, scratch_scope
+from porchlight.sources.scratch import materialize
 from porchlight.sources.store import Store
 from porchlight.sources.tables import Tables
 from porchlight.sources.text import TextFolder
@@ -37,13 +37,13 @@ def audit(lines: DataFrame, cipher: TokenCipher, quarantine: Store) -> DataFrame
     return access_log.outcome_counts(judged)
 
 
-def export_history(tables: Tables, cipher: TokenCipher, folder: str) -> None:
-    """Write the viewing history in the log to ``<folder>/listing`` and ``<folder>/community``, replacing both."""
-    with scratch_scope():
-        counts = materialize(history.from_views(logged_views(tables, cipher), tags_of(tables)))
-        spark = counts.sparkSession
+def export_history(tables: Tables, cipher: TokenCipher, folder: str) -> DataFrame:
+    """Replace ``<folder>/listing`` and ``<folder>/community`` by the history in the log, and return its rows."""
+    counts = materialize(history.from_views(logged_views(tables, cipher), tags_of(tables)))
+    spark = counts.sparkSession
 
-        def export(feed: str) -> None:
-            TextFolder(spark, f"{folder}/{feed}").overwrite(history.as_lines(counts.where(F.col("feed") == feed)))
+    def export(feed: str) -> None:
+        TextFolder(spark, f"{folder}/{feed}").overwrite(history.as_lines(counts.where(F.col("feed") == feed)))
 
-        side_by_side(spark, *(partial(export, feed) for feed in FEEDS))
+    side_by_side(spark, *(partial(export, feed) for feed in FEEDS))
+    return counts

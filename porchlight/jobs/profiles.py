@@ -33,7 +33,7 @@ _CELL_FORMS = {
     SEEN: (profile_cells.read_seen, profile_cells.write_seen),
     CITY_DEMANDS: (profile_cells.read_city_demands, profile_cells.write_city_demands),
     LAST_DEMANDS: (profile_cells.read_last_demands, profile_cells.write_last_demands),
-    GATES: (lambda stored: profile_cells.read_gates(stored).withColumn("line_id", F.lit(None)), profile_cells.write_gates),
+    GATES: (profile_cells.read_gates, profile_cells.write_gates),
 }
 ALL_PARTS = tuple(_CELL_FORMS)
 
@@ -82,7 +82,8 @@ def score_views(tables: Tables, cipher: TokenCipher, store: Store, points: Point
     articles = listings.article_listings(tables["article"])
     with store.transaction() as work:
         views = access_log.views(_unscored_requests(work, tables, cipher, "view"), articles)
-        _add(work, scoring.gains(scoring.listing_actions(views.withColumn("action", F.lit("view")), tags_of(tables)), points))
+        actions = scoring.listing_actions(views.withColumn("action", F.lit("view")), tags_of(tables))
+        _add(work, scoring.gains(actions, points))
 
 
 def _merge_sets(work: Transaction, current: DataFrame, sources: Sequence[str]) -> DataFrame:
@@ -127,13 +128,14 @@ def score_demands(tables: Tables, store: Store, points: Points = POINTS) -> None
     """For each new or changed demand, a user's in city order: wipe the interest in that city, then score the demand."""
     with store.transaction() as work:
         due = demands.changed(demands.per_city(tables["member_demand"]), work.read(CITY_DEMANDS))
-        due = materialize(due.selectExpr("*", "0 AS night", "row_number() OVER (PARTITION BY user_id ORDER BY city_id) AS epoch"))
+        in_city_order = "row_number() OVER (PARTITION BY user_id ORDER BY city_id)"
+        due = materialize(due.selectExpr("*", "0 AS night", f"{in_city_order} AS epoch"))
         resets = due.selectExpr("string(user_id) AS user_id", "city", *ledger.STAMP)
 
         def rescore() -> None:
             gains = materialize(demands.full_gains(due, tables["community"], points, ledger.STAMP))
             concerned = work.read(SCORES).join(resets, "user_id", "left_semi")
-            work.upsert(SCORES, ledger.settle(concerned, gains, resets).where("touched"))
+            work.upsert(SCORES, ledger.settle(concerned, gains, resets))
 
         side_by_side(store.spark, rescore, lambda: work.upsert(CITY_DEMANDS, demands.as_saved(due)))
 
@@ -151,7 +153,10 @@ def score_demand_differences(tables: Tables, store: Store, points: Points = POIN
 
 
 def backfill(tables: Tables, cipher: TokenCipher, store: Store, points: Points = POINTS) -> None:
-    """Replace all scores by those that every search, view, like, visit and link on record adds up to."""
+    """Replace all scores by those that every search, view, like, visit and link on record adds up to.
+
+    The memory of what was scored stays as it is, so on a store that is up to date the stream can simply go on.
+    """
     with store.transaction() as work:
         requests = access_log.with_intent(logged_requests(tables, cipher))
         requests = materialize(requests.select("user_id", "search", "article_id"))

@@ -1,4 +1,7 @@
-"""One tile of a sparse matrix product, by expanding its terms, sorting them and combining the runs."""
+"""One tile of a sparse matrix product, by expanding its terms, sorting them and combining the runs.
+
+Ids are replaced by their positions in sorted arrays, so comparing two codes compares the ids.
+"""
 
 from collections.abc import Sequence
 
@@ -6,16 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_TERMS_AT_ONCE = 1 << 16
-
-
-def _codes(values: pa.ChunkedArray, names: pa.Array) -> np.ndarray:
-    """Each value's position among ``names``, or -1."""
-    return pc.index_in(values.cast(names.type), names).fill_null(-1).to_numpy().astype(np.int64)
+Columns = dict[str, np.ndarray]
 
-
-def _run_starts(ordered: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.diff(ordered, prepend=-1))
+_TERMS_AT_ONCE = 1 << 16
 
 
 def multiply_tile(
@@ -24,43 +20,90 @@ def multiply_tile(
     """``(source, entries)`` from ``links(source, via, weight, skip)`` and ``lists(owner, entries(target, value))``."""
     lists = lists.sort_by("owner")
     listed = pc.list_flatten(lists["entries"]).combine_chunks()
-    sources, vias, targets = links["source"].unique(), lists["owner"].combine_chunks(), listed.field("target").unique().sort()
-    columns, values = _codes(listed.field("target"), targets), listed.field("value").to_numpy()
-    bounds = np.concatenate(([0], np.cumsum(pc.list_value_length(lists["entries"]).to_numpy(), dtype=np.int64)))
-
-    rows, through, skips = _codes(links["source"], sources), _codes(links["via"], vias), _codes(links["skip"], targets)
-    weights = links["weight"].fill_null(0).to_numpy().astype(np.int64)
-    lengths = np.where(through < 0, 0, bounds[through + 1] - bounds[through])
-
-    def entries_of(chunk: np.ndarray) -> dict[str, np.ndarray]:
-        counts = lengths[chunk]
-        link = np.repeat(chunk, counts)
-        item = np.arange(len(link)) + np.repeat(bounds[through[chunk]] - np.cumsum(counts) + counts, counts)
-        pairs = rows[link] * len(targets) + columns[item]
-        order = np.argsort(pairs)
-        runs = _run_starts(pairs[order])
-        term = np.minimum.reduceat(order, runs) if strongest else order[runs]
-        score = weights[link[term]] if strongest else np.add.reduceat((weights[link] * values[item])[order], runs)
-        unwanted = np.sort((rows[chunk] * len(targets) + skips[chunk])[skips[chunk] >= 0])
-        kept = (score >= at_least) & (np.append(unwanted, -1)[np.searchsorted(unwanted, pairs[term])] != pairs[term])
-        link, item = link[term[kept]], item[term[kept]]
-        found = {"row": rows[link], "target": columns[item], "score": score[kept], "via": through[link], "value": values[item]}
-        ranking = np.lexsort((*(-found[name] for name in reversed(merits)), found["row"]))
-        if top is not None:
-            ranking = ranking[np.arange(len(ranking)) - np.searchsorted(found["row"], found["row"]) < top]
-        return {name: column[ranking] for name, column in found.items()}
-
-    # With each source's links strongest first, the earliest term of an entry is its strongest.
-    ordered = np.lexsort((through, -weights, rows))
-    firsts = _run_starts(rows[ordered])
-    terms_before = (np.cumsum(lengths[ordered]) - lengths[ordered])[firsts]
-    parts = [entries_of(chunk) for chunk in np.split(ordered, firsts[_run_starts(terms_before // _TERMS_AT_ONCE)])]
+    sources = links["source"].unique()
+    vias = lists["owner"].combine_chunks()
+    targets = listed.field("target").unique().sort()
+
+    # The appended 0 is the length of the list with code -1, which a link without a known via points at.
+    lengths = np.append(pc.list_value_length(lists["entries"]).to_numpy(), 0)
+    via = _codes(links["via"], vias)
+    left = {
+        "row": _codes(links["source"], sources),
+        "via": via,
+        "weight": links["weight"].fill_null(0).to_numpy().astype(np.int64),
+        "skip": _codes(links["skip"], targets),
+        "first": (np.cumsum(lengths) - lengths)[via],
+        "length": lengths[via],
+    }
+    right = {"target": _codes(listed.field("target"), targets), "value": listed.field("value").to_numpy()}
+
+    parts = [_ranked(_entries(chunk, right, strongest, at_least), merits, top) for chunk in _chunks(left)]
     found = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
 
     fields = {"target": targets.take(found["target"]), "score": found["score"]}
     if strongest:
         fields |= {"via": vias.take(found["via"]), "value": found["value"]}
-    starts = _run_starts(found["row"])
     entries = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    starts = _run_starts(found["row"])
     packed = pa.ListArray.from_arrays(np.append(starts, len(entries)).astype(np.int32), entries)
     return pa.table({"source": sources.take(found["row"][starts]), "entries": packed})
+
+
+def _chunks(left: Columns) -> list[Columns]:
+    """The links of whole sources, each source's strongest first, in chunks whose terms fit in the processor's cache."""
+    order = np.lexsort((left["via"], -left["weight"], left["row"]))
+    lengths = left["length"][order]
+    source_starts = _run_starts(left["row"][order])
+    terms_before = (np.cumsum(lengths) - lengths)[source_starts]
+    cuts = source_starts[_run_starts(terms_before // _TERMS_AT_ONCE)]
+    return [_take(left, chunk) for chunk in np.split(order, cuts[1:])]
+
+
+def _entries(left: Columns, right: Columns, strongest: bool, at_least: int) -> Columns:
+    """One entry per source and target that is kept, ordered by both."""
+    lengths = left["length"]
+    link = np.repeat(np.arange(len(lengths)), lengths)
+    item = np.arange(len(link)) + (left["first"] - (np.cumsum(lengths) - lengths))[link]
+    pairs = _pair_codes(left["row"][link], right["target"][item])
+
+    order = np.argsort(pairs)
+    runs = _run_starts(pairs[order])
+    if strongest:
+        term = np.minimum.reduceat(order, runs)
+        score = left["weight"][link[term]]
+    else:
+        term = order[runs]
+        score = np.add.reduceat((left["weight"][link] * right["value"][item])[order], runs)
+
+    skipped = np.sort(_pair_codes(left["row"], left["skip"]))
+    is_skipped = np.append(skipped, -1)[np.searchsorted(skipped, pairs[term])] == pairs[term]
+    kept = (score >= at_least) & ~is_skipped
+    link, item = link[term[kept]], item[term[kept]]
+    return {"row": left["row"][link], "via": left["via"][link], "score": score[kept], **_take(right, item)}
+
+
+def _ranked(entries: Columns, merits: Sequence[str], top: int | None) -> Columns:
+    """Each source's entries, best first. The sort is stable, so ties stay in target order."""
+    rows = entries["row"]
+    order = np.lexsort((*(-entries[name] for name in reversed(merits)), rows))
+    if top is not None:
+        order = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < top]
+    return _take(entries, order)
+
+
+def _codes(ids: pa.Array | pa.ChunkedArray, known: pa.Array) -> np.ndarray:
+    """Each id's position among the ``known`` ones, or -1."""
+    return pc.index_in(ids.cast(known.type), known).fill_null(-1).to_numpy().astype(np.int64)
+
+
+def _pair_codes(rows: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """One sortable number per source and target; -1 where the target is unknown."""
+    return rows << 32 | targets
+
+
+def _run_starts(ordered: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(ordered, prepend=-1))
+
+
+def _take(columns: Columns, positions: np.ndarray) -> Columns:
+    return {name: values[positions] for name, values in columns.items()}

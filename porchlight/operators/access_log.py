@@ -82,9 +82,8 @@ def _with_event_day(requests: DataFrame, zone: str) -> DataFrame:
 
 def valid_requests(lines: DataFrame, cipher: TokenCipher, zone: str = LOCAL_ZONE) -> DataFrame:
     """The lines that are requests with a ``uri``, a ``city_id`` and a ``user_id``, with those and ``event_day``."""
-    requests = parse(across_cores(lines))
-    located = computed_once(requests, city_id=agent_value("agent", AGENT_KEYS["city_id"]))
-    identified = located.where("uri != '' AND city_id != ''").join(token_users(requests, cipher), "token")
+    located = computed_once(parse(across_cores(lines)), city_id=agent_value("agent", AGENT_KEYS["city_id"]))
+    identified = located.where("uri != '' AND city_id != ''").join(token_users(parse(lines), cipher), "token")
     carried = (name for name in lines.columns if name != "line")
     return _with_event_day(identified, zone).selectExpr(*carried, "user_id", "city_id", "uri", "event_day")
 

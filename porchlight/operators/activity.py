@@ -81,11 +81,11 @@ def triggered_by(requests: DataFrame, tables: Tables, memory: Memory) -> Activit
         lambda: materialize(_due_demands(firsts, tables, memory)),
         lambda: materialize(_replayed(gates, firsts, tables, memory)),
     )
-    articles = listings.article_listings(tables["article"])
+    views = requests.join(listings.article_listings(tables["article"]), "article_id")
     return Activity(
         users=firsts.select("user_id"),
         searches=requests.where("search IS NOT NULL").selectExpr("user_id", "search.*", _STEP),
-        views=requests.join(articles, "article_id").selectExpr("user_id", "'view' AS action", *listings.LISTING_KEY, _STEP),
+        views=views.selectExpr("user_id", "'view' AS action", *listings.LISTING_KEY, _STEP),
         like_changes=like_changes,
         demands=due_demands,
         gates=gates,
@@ -130,7 +130,9 @@ def changed_users(activity: Activity) -> DataFrame:
     causes = (activity.searches, activity.views, activity.new_items, activity.demands)
     firing = union_all(*(rows.select("user_id", "step.city_id", "step.line_id") for rows in causes)).distinct()
     return firing.groupBy("user_id", "city_id").agg(
-        F.expr("count(*) AS n_requests"), F.expr("min(line_id) AS first_line_id"), F.expr("max(line_id) AS last_line_id")
+        F.expr("count(*) AS n_requests"),
+        F.expr("min(line_id) AS first_line_id"),
+        F.expr("max(line_id) AS last_line_id"),
     )
 
 
@@ -162,5 +164,4 @@ def applied_to(
     )
     gains = scoring.gains(actions, points, STAMP).unionByName(demand_gains)
     concerned = profile if nights else profile.join(activity.users, "user_id", "left_semi")
-    settled = ledger.settle(concerned, gains, activity.demands.select("user_id", "city", *STAMP), nights, rates)
-    return settled.where("touched").drop("touched")
+    return ledger.settle(concerned, gains, activity.demands.selectExpr("user_id", "city", *STAMP), nights, rates)

@@ -82,7 +82,8 @@ def scan(cells: DataFrame) -> DataFrame:
     """One record per row: its cells as a sorted list of ``(name, content)``, with the key under ``rowKey``."""
     entry = "struct(concat(col_family, ':', qualifier) AS name, cell_value AS content)"
     key_entry = "struct('rowKey' AS name, row_key AS content)"
-    return cells.groupBy("row_key").agg(F.expr(f"sort_array(concat(collect_list({entry}), array({key_entry}))) AS cells"))
+    listed = F.expr(f"sort_array(concat(collect_list({entry}), array({key_entry}))) AS cells")
+    return cells.groupBy("row_key").agg(listed)
 
 
 def scan_where(

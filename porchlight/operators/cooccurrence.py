@@ -66,7 +66,9 @@ def mirrored(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("stack(2, member, other, other, member) AS (member, other)", *rest)
 
 
-def approximate_neighbours(members: DataFrame, k: int, popular: int = POPULAR, block: int = BLOCK, seed: int = 0) -> DataFrame:
+def approximate_neighbours(
+    members: DataFrame, k: int, popular: int = POPULAR, block: int = BLOCK, seed: int = 0
+) -> DataFrame:
     """``(source, rank, target, score)``: about the ``k`` best among the members that share two baskets or more.
 
     Ordinary baskets are paired in full. That leaves the pairs who share only popular baskets, two or more of them.
@@ -135,8 +137,5 @@ def estimated_sizes(history: DataFrame, pairs_per_estimate: int = PAIRS_PER_ESTI
     right = hashed.selectExpr("feed", "user_id", "pmod(xxhash64(2, item_id), span) AS slot", "item_id AS other_id")
     met = spread_join(left, right, ["feed", "user_id", "slot"], heavy=[]).where("item_id != other_id")
     picked = met.groupBy("feed").agg(F.expr(f"{distinct('item_id', 'other_id')} AS picked"))
-    return (
-        feeds.join(items, "feed")
-        .join(picked, "feed", "left")
-        .selectExpr("feed", "n_rows", "n_users", "n_items", "n_user_items", "coalesce(picked, 0) * span AS n_item_pairs")
-    )
+    sizes = feeds.join(items, "feed").join(picked, "feed", "left").fillna(0, ["picked"])
+    return sizes.selectExpr("feed", "n_rows", "n_users", "n_items", "n_user_items", "picked * span AS n_item_pairs")

@@ -26,9 +26,10 @@ def after_nights(profile: DataFrame, nights: int = 1, rates: Rates = DECAY_RATES
         raise ValueError("the number of nights must not be negative")
     rated = profile.withColumn("_rate", row_rate(rates))
     score, rate = F.col("score"), F.col("_rate")
-    steps = [decayed(score, rate)] * nights if nights <= _UNROLLED_STEPS else [decayed_repeatedly(score, rate, F.lit(nights))]
-    for step in steps:
-        rated = rated.withColumn("score", step)
+    if nights > _UNROLLED_STEPS:
+        return rated.withColumn("score", decayed_repeatedly(score, rate, F.lit(nights))).drop("_rate")
+    for _ in range(nights):
+        rated = rated.withColumn("score", decayed(score, rate))
     return rated.drop("_rate")
 
 

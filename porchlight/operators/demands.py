@@ -112,7 +112,9 @@ def _gains(needs: DataFrame, values: DataFrame, points: Points, carried: Sequenc
     return counts.union(as_tag_rows(scored, *carried, "score"))
 
 
-def full_gains(forms: DataFrame, community: DataFrame, points: Points = POINTS, carried: Sequence[str] = ()) -> DataFrame:
+def full_gains(
+    forms: DataFrame, community: DataFrame, points: Points = POINTS, carried: Sequence[str] = ()
+) -> DataFrame:
     """What forms add to a profile: their expanded needs, and points once for each distinct value they ask for."""
     needs = expanded_needs(forms, community, carried)
     per_form = ["demand_id", *carried]
@@ -124,4 +126,5 @@ def full_gains(forms: DataFrame, community: DataFrame, points: Points = POINTS,
 def gains_over_previous(forms: DataFrame, previous: DataFrame, points: Points = POINTS) -> DataFrame:
     """What forms add when only novelty counts: their paired needs, and points for values the previous form lacked."""
     tags = list(_NAMED_VALUES)
-    return _gains(paired_needs(forms), _named_values(forms, tags).subtract(_named_values(_as_forms(previous), tags)), points)
+    novel = _named_values(forms, tags).subtract(_named_values(_as_forms(previous), tags))
+    return _gains(paired_needs(forms), novel, points)

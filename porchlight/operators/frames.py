@@ -3,11 +3,15 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from porchlight.session import task_count
+
 # A 64-bit id is cut into three digits of about 21 bits; these are the widths of the lower two.
 _DIGIT_BITS = (20, 22)
+# Tiled work takes at most this many tasks per core; beyond that, a task does several tiles one after another.
+_TILE_WAVES = 16
 
 
 def union_all(*frames: DataFrame) -> DataFrame:
@@ -39,6 +43,12 @@ def as_lookup(totals: DataFrame) -> DataFrame:
     return totals.hint("rebalance")
 
 
+def in_tiles(rows: DataFrame, tiles: int) -> GroupedData:
+    """Group rows by their number ``tile``. Tiles are dealt to tasks in turn, where hashing would load them unevenly."""
+    partitions = min(max(tiles, 1), _TILE_WAVES * task_count(rows.sparkSession))
+    return rows.repartitionById(partitions, "tile").groupBy("tile")
+
+
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], k: int) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in a column ``rank``.
 

@@ -10,10 +10,10 @@ Gains with equal stamps are summed map-side. A row's score then follows from its
 it, so even a user with a third of all requests leaves only one small entry per row, reset and night.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.functions.decay import decayed_repeatedly
+from porchlight.functions.decay import decayed
 from porchlight.operators.decay import row_rate
 from porchlight.operators.scoring import PROFILE_KEY, touched_rows
 from porchlight.rules import DECAY_RATES, Rates
@@ -21,39 +21,33 @@ from porchlight.rules import DECAY_RATES, Rates
 STAMP = ("night", "epoch")
 
 
-def settle(profile: DataFrame, gains: DataFrame, resets: DataFrame, nights: int = 0, rates: Rates = DECAY_RATES) -> DataFrame:
-    """The profile after stamped gains and resets, with a column ``touched`` for the rows that they concern.
+def settle(
+    profile: DataFrame, gains: DataFrame, resets: DataFrame, nights: int = 0, rates: Rates = DECAY_RATES
+) -> DataFrame:
+    """The profile rows that stamped gains and resets change or create; after any ``nights``, that is all of them.
 
     ``resets`` is ``(user_id, city, night, epoch)``, where ``epoch`` is the one that the reset opens. It zeroes every
     need that the user has in that city by then, and the tag rows of those needs' values, creating them if missing.
     """
-    columns = [*PROFILE_KEY, *STAMP, "score"]
-    entries = gains.selectExpr(*columns, "true AS touched").union(profile.selectExpr(*PROFILE_KEY, "0", "0", "score", "false"))
-    needs = entries.where("kind = 'need'").drop("night").withColumnRenamed("epoch", "since")
+    opening = profile.selectExpr(*PROFILE_KEY, "0 AS night", "0 AS epoch", "score", "false AS touched")
+    entries = opening.union(gains.selectExpr(*PROFILE_KEY, *STAMP, "score", "true"))
+    needs = entries.where("kind = 'need'").selectExpr(*PROFILE_KEY, "epoch AS since")
     zeroed = touched_rows(needs.join(resets, ["user_id", "city"]).where("since < epoch"), *STAMP)
 
-    sums = (
+    standing = (
         entries.selectExpr("*", "0 AS reset_in")
         .union(zeroed.selectExpr(*PROFILE_KEY, *STAMP, "0L", "true", "epoch"))
         .groupBy(*PROFILE_KEY, *STAMP)
         .agg(F.expr("sum(score) AS score"), F.expr("any(touched) AS touched"), F.expr("max(reset_in) AS reset_in"))
+        .selectExpr("*", f"max(reset_in) OVER (PARTITION BY {', '.join(PROFILE_KEY)}) AS last_reset")
+        .where("epoch >= last_reset")
+        .groupBy(*PROFILE_KEY)
     )
-    last_reset = F.max("reset_in").over(Window.partitionBy(*PROFILE_KEY))
-    standing = sums.withColumn("last_reset", last_reset).where("epoch >= last_reset").groupBy(*PROFILE_KEY)
     if not nights:
-        return standing.agg(F.expr("sum(score) AS score"), F.expr("any(touched) AS touched"))
-    dated = standing.agg(F.expr("sort_array(collect_list(struct(night, score))) AS entries"))
-    return _through_nights(dated, nights, rates)
+        totals = standing.agg(F.expr("sum(score) AS score"), F.expr("any(touched) AS touched"))
+        return totals.where("touched").drop("touched")
 
-
-def _through_nights(dated: DataFrame, nights: int, rates: Rates) -> DataFrame:
-    rate = F.col("rate")
-
-    def advance(balance, entry):
-        faded = decayed_repeatedly(balance["score"], rate, entry["night"] - balance["night"])
-        return F.struct(entry["night"].alias("night"), (faded + entry["score"]).alias("score"))
-
-    until_end = F.expr(f"entries || array(named_struct('night', {nights}, 'score', 0L))")
-    closing = F.aggregate(until_end, F.expr("named_struct('night', 0, 'score', 0L)"), advance)
-    rated = dated.withColumn("rate", row_rate(rates))
-    return rated.select(*PROFILE_KEY, closing["score"].alias("score"), F.lit(True).alias("touched"))
+    per_day = ", ".join(f"sum(if(night = {night}, score, 0))" for night in range(nights))
+    daily = standing.agg(F.expr(f"array({per_day}) AS gained")).withColumn("rate", row_rate(rates))
+    closing = F.aggregate("gained", F.expr("0L"), lambda score, gain: decayed(score + gain, F.col("rate")))
+    return daily.withColumn("score", closing).drop("gained", "rate")

@@ -45,7 +45,7 @@ def _homes(house: DataFrame, community: DataFrame) -> DataFrame:
 
 
 def tags(inventory: DataFrame, house: DataFrame, community: DataFrame, marketing: DataFrame) -> DataFrame:
-    """The six tag values of every listing as text, ``''`` where unknown. An own listing lies in its community's city."""
+    """Every listing's six tag values as text, ``''`` where unknown. An own listing lies in its community's city."""
     own = inventory.select("id", "house_id", "price").join(_homes(house, community), "house_id", "left")
     tiered = both_kinds(own, marketing, *_TAG_SOURCES).withColumn("price", profile_tier("price"))
     values = (f"coalesce(string({source}), '') AS {tag}" for tag, source in zip(TAGS, _TAG_SOURCES))

@@ -38,17 +38,16 @@ def read_scores(cells: DataFrame) -> DataFrame:
     later step per user needs another shuffle.
     """
     is_needs = is_cell(NEEDS_CELL)
-    wanted = cells.where(is_needs | F.expr(f"col_family = '{TAGS_FAMILY}' AND qualifier IN {TAGS}"))
-    entries = F.when(is_needs, nested_objects("cell_value")).otherwise(F.map_entries(json_object("cell_value")))
-    members = wanted.repartition(task_count(cells.sparkSession), "row_key").select(
-        "row_key", "qualifier", is_needs.alias("is_need"), F.inline(entries)
-    )
-    need = F.when(F.col("is_need"), F.from_json("value", text_fields([*TAGS, "cnt"])))
-    rows = computed_once(members.where(f"is_need OR key NOT IN {BLANK_VALUES}"), need=need).selectExpr(
+    is_tags = F.expr(f"col_family = '{TAGS_FAMILY}' AND qualifier IN {TAGS}")
+    needs = F.when(is_needs, nested_objects("cell_value", text_fields([*TAGS, "cnt"]))).otherwise(F.array())
+    tags = F.when(is_tags, F.map_entries(json_object("cell_value"))).otherwise(F.array())
+    by_user = cells.where(is_needs | is_tags).repartition(task_count(cells.sparkSession), "row_key")
+    members = by_user.select("row_key", "qualifier", F.inline(F.arrays_zip(needs, tags)).alias("need", "tag"))
+    rows = members.where(f"need IS NOT NULL OR tag.key NOT IN {BLANK_VALUES}").selectExpr(
         "row_key AS user_id",
-        "if(is_need, 'need', 'tag') AS kind",
-        *(f"if(qualifier = '{tag}', key, coalesce(need.{tag}, '')) AS {tag}" for tag in TAGS),
-        "if(is_need, need.cnt, value) AS score",
+        "if(need IS NULL, 'tag', 'need') AS kind",
+        *(f"if(qualifier = '{tag}', tag.key, coalesce(need.{tag}, '')) AS {tag}" for tag in TAGS),
+        "coalesce(need.cnt, tag.value) AS score",
     )
     return total(rows.withColumn("score", F.coalesce(unsigned("score", 15), F.lit(0))))
 
@@ -98,14 +97,18 @@ def write_seen(seen: DataFrame) -> DataFrame:
     """The cells that :func:`read_seen` reads."""
     sets = seen.groupBy("user_id", "source").agg(F.expr("sort_array(collect_list(inventory_id)) AS ids"))
     cell = _cell_of_source(SEEN_CELLS)
-    text = F.replace(F.expr("array_join(CAST(ids AS array<string>), ' ')"), F.lit(" "), lookup("source", LIST_SEPARATORS))
+    text = F.call_function("concat_ws", lookup("source", LIST_SEPARATORS), F.expr("CAST(ids AS array<string>)"))
     return as_cells(sets, "user_id", cell, F.to_json(F.create_map(cell[1], text)))
 
 
 def read_gates(cells: DataFrame) -> DataFrame:
-    """The days on which visits and links were scored already, as ``(user_id, source, event_day)``."""
-    days = _by_source(cells, GATE_CELLS).selectExpr("user_id", "source", "explode(array_distinct(map_keys(members))) AS day")
-    return days.withColumn("event_day", read_day("day")).drop("day").where("event_day IS NOT NULL")
+    """The days on which visits and links were scored already, as ``(user_id, source, event_day, line_id)``.
+
+    Cells do not say which request opened a day, so ``line_id`` is null.
+    """
+    names = "explode(array_distinct(map_keys(members))) AS name"
+    days = _by_source(cells, GATE_CELLS).selectExpr("*", names).withColumn("event_day", read_day("name"))
+    return days.where("event_day IS NOT NULL").selectExpr("user_id", "source", "event_day", "bigint(NULL) AS line_id")
 
 
 def write_gates(gates: DataFrame) -> DataFrame:
@@ -115,25 +118,24 @@ def write_gates(gates: DataFrame) -> DataFrame:
     return as_cells(records, "user_id", _cell_of_source(GATE_CELLS), F.col("record"))
 
 
-def _saved_demands(forms: DataFrame) -> DataFrame:
-    fields = (f"coalesce(form.{member}, '') AS {name}" for name, member in DEMAND_MEMBERS.items())
-    saved = forms.selectExpr("row_key AS user_id", *fields, "form.updated_at")
-    return saved.withColumn("updated_at", read_wall_time("updated_at"))
+def _saved_demands(forms: DataFrame, **overrides: str) -> DataFrame:
+    fields = {name: f"coalesce(form.{member}, '')" for name, member in DEMAND_MEMBERS.items()} | overrides
+    columns = (f"{value} AS {name}" for name, value in fields.items())
+    dated = forms.withColumn("updated_at", read_wall_time("form.updated_at"))
+    return dated.selectExpr("row_key AS user_id", *columns, "updated_at")
 
 
 def read_city_demands(cells: DataFrame) -> DataFrame:
     """The demand last scored for each user and city, with its fields as text and its ``updated_at``."""
     members = cells.where(is_cell(CITY_DEMANDS_CELL)).select("row_key", F.posexplode(json_object("cell_value")))
     entries = members.groupBy("row_key", "key").agg(F.expr("max_by(value, pos) AS value"))
-    parsed = computed_once(entries, entry=json_object("value", _DEMAND_FIELDS))
-    form = F.coalesce("entry", F.from_json(F.lit("{}"), _DEMAND_FIELDS)).withField(DEMAND_MEMBERS["city_id"], F.col("key"))
-    return _saved_demands(parsed.withColumn("form", form))
+    return _saved_demands(computed_once(entries, form=json_object("value", _DEMAND_FIELDS)), city_id="key")
 
 
 def read_last_demands(cells: DataFrame) -> DataFrame:
     """The demand last scored for each user by the scoring that does not tell cities apart."""
     forms = computed_once(cells.where(is_cell(LAST_DEMAND_CELL)), form=json_object("cell_value", _DEMAND_FIELDS))
-    return _saved_demands(forms)
+    return _saved_demands(forms.where("form IS NOT NULL"))
 
 
 def _demand_object(*extra: Column) -> Column:

@@ -5,12 +5,11 @@ A profile is a table of ``(user_id, kind, city, district, block, community, bedr
 other five columns. An action is a row of ``(user_id, action, <six values>, n)``, where ``n`` counts its repeats.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.functions.text import lookup
 from porchlight.operators.frames import union_all
 from porchlight.operators.listings import LISTING_KEY
 from porchlight.rules import BLANK_VALUES, POINTS, TAGS, Points
@@ -31,18 +30,19 @@ def as_tag_rows(values: DataFrame, *carried: str) -> DataFrame:
 
 def tag_scores(profile: DataFrame) -> DataFrame:
     """A profile's tag rows as ``(user_id, tag, tag_value, score)``."""
-    return profile.where("kind = 'tag'").selectExpr("user_id", f"{TAG_NAME} AS tag", f"{TAG_VALUE} AS tag_value", "score")
+    tags = profile.where("kind = 'tag'")
+    return tags.selectExpr("user_id", f"{TAG_NAME} AS tag", f"{TAG_VALUE} AS tag_value", "score")
 
 
 def touched_rows(combinations: DataFrame, *carried: str) -> DataFrame:
     """The profile keys that each combination of six values touches: its need, and a tag for each value it has.
 
-    The column ``part`` is ``need`` or the tag's name.
+    The column ``part`` is 0 for the need and otherwise the tag's place among the six, from 1.
     """
-    parts = combinations.selectExpr("user_id", *TAGS, *carried, f"explode(array{('need', *TAGS)}) AS part")
-    columns = (f"if(part IN ('need', '{tag}'), {tag}, '') AS {tag}" for tag in TAGS)
-    rows = parts.selectExpr("user_id", "if(part = 'need', 'need', 'tag') AS kind", *columns, *carried, "part")
-    return rows.where(f"part = 'need' OR {TAG_VALUE} NOT IN {BLANK_VALUES}")
+    parts = combinations.selectExpr("user_id", *TAGS, *carried, f"explode(sequence(0, {len(TAGS)})) AS part")
+    filled = parts.where(f"elt(part + 1, 'need', {', '.join(TAGS)}) NOT IN {BLANK_VALUES}")
+    columns = (f"if(part = 0 OR part = {place}, {tag}, '') AS {tag}" for place, tag in enumerate(TAGS, start=1))
+    return filled.selectExpr("user_id", "if(part = 0, 'need', 'tag') AS kind", *columns, *carried, "part")
 
 
 def search_actions(searches: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
@@ -64,10 +64,13 @@ def listing_actions(events: DataFrame, listing_tags: DataFrame, carried: Sequenc
 
 def gains(actions: DataFrame, points: Points = POINTS, carried: Sequence[str] = ()) -> DataFrame:
     """What actions add to the profile, not yet summed: 1 to the need and the action's points to each tag."""
-    table = {f"{action} {part}": gain for action, tags in points.items() for part, gain in tags.items()}
-    each = F.coalesce(lookup("concat(action, ' ', part)", table), F.expr("if(part = 'need', 1, 0)"))
-    rows = touched_rows(actions, "action", "n", *carried)
-    return rows.withColumn("score", F.col("n") * each).drop("action", "n", "part")
+
+    def by_part(tag_points: Mapping[str, int]) -> str:
+        return f"array{(1, *(int(tag_points.get(tag, 0)) for tag in TAGS))}"
+
+    cases = " ".join(f"WHEN '{action}' THEN {by_part(points.get(action, {}))}" for action in POINTS)
+    rows = touched_rows(actions.selectExpr("*", f"CASE action {cases} END AS amounts"), "amounts", "n", *carried)
+    return rows.selectExpr(*PROFILE_KEY, *carried, "n * amounts[part] AS score")
 
 
 def flat_gains(actions: DataFrame, score: int | Column) -> DataFrame:

@@ -87,26 +87,17 @@ def replay(stored: DataFrame, steps: DataFrame) -> DataFrame:
     ids ``added`` to and ``dropped`` from the stored set by the end. A step is one day's list and a stored set is an
     earlier one, so a group holds no more than one list per day.
     """
-    nothing = "CAST(array() AS array<bigint>)"
     held = stored.groupBy(*SET_KEY).agg(F.expr("collect_list(inventory_id) AS start"))
     ordered = steps.groupBy(*SET_KEY).agg(F.expr("sort_array(collect_list(struct(step, ids))) AS steps"))
-    walk = f"""
-        aggregate(
-            steps,
-            named_struct('held', coalesce(start, {nothing}), 'finds', slice(steps, 1, 0)),
-            (state, today) -> if(
-                size(array_except(today.ids, state.held)) = 0,
-                state,
-                named_struct(
-                    'held', today.ids,
-                    'finds', state.finds || array(named_struct('step', today.step, 'ids', array_except(today.ids, state.held)))
-                )
-            )
-        )
-    """
-    walked = ordered.join(held, SET_KEY, "left").selectExpr(*SET_KEY, f"coalesce(start, {nothing}) AS start", f"{walk} AS end")
-    return walked.selectExpr(
-        *SET_KEY, "end.finds", "array_except(end.held, start) AS added", "array_except(start, end.held) AS dropped"
+    new = "array_except(today.ids, state.held)"
+    after_a_find = f"struct(today.ids AS held, state.finds || array(struct(today.step AS step, {new} AS ids)) AS finds)"
+    advance = f"(state, today) -> if(size({new}) = 0, state, {after_a_find})"
+    walk = f"aggregate(steps, struct(start AS held, slice(steps, 1, 0) AS finds), {advance})"
+    return (
+        ordered.join(held, SET_KEY, "left")
+        .withColumn("start", F.expr("coalesce(start, array())"))
+        .selectExpr(*SET_KEY, "start", f"inline(array({walk}))")
+        .selectExpr(*SET_KEY, "finds", "array_except(held, start) AS added", "array_except(start, held) AS dropped")
     )
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from porchlight.kernels import sparse as kernel
 from porchlight.operators.fanout import LANE_ROWS, heavy_keys, key_sizes, spread_join
-from porchlight.operators.frames import as_lookup, top_per_group
+from porchlight.operators.frames import as_lookup, in_tiles, top_per_group
 from porchlight.session import task_count
 from porchlight.sources.scratch import materialize
 
@@ -73,7 +73,7 @@ class Rule:
 
 @dataclass(frozen=True)
 class Product:
-    """A product in two parts: ``packed`` has a sorted array ``entries`` per source, ``loose`` the wide sources' rows."""
+    """A product in two parts: ``packed`` has each source's sorted ``entries``, ``loose`` the rows of wide sources."""
 
     rule: Rule
     packed: DataFrame
@@ -140,8 +140,8 @@ def _by_tiles(left: DataFrame, right: DataFrame, rule: Rule, tiles: int) -> Data
     def multiply_tile(tile_links: pa.Table, tile_lists: pa.Table) -> pa.Table:
         return kernel.multiply_tile(tile_links, tile_lists, **options)
 
-    links, delivered = (rows.repartitionById(min(tiles, 16 * tasks), "tile").groupBy("tile") for rows in (links, delivered))
-    return links.cogroup(delivered).applyInArrow(multiply_tile, f"source {types['source']}, entries array<struct<{entry}>>")
+    tiled = in_tiles(links, tiles).cogroup(in_tiles(delivered, tiles))
+    return tiled.applyInArrow(multiply_tile, f"source {types['source']}, entries array<struct<{entry}>>")
 
 
 def _terms(joined: DataFrame, rule: Rule) -> DataFrame:

@@ -59,7 +59,8 @@ def from_neighbours(history: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """For each user who has any neighbour: their own rows, and every item of their close neighbours."""
     holdings = holdings_of(history)
     own = own_rows(history, as_lookup(cooccurrence.paired_members(viewers(holdings))))
-    return own.union(_offers_from(holdings, None, limits).rows().selectExpr("source", "via", "score", "target", "value"))
+    offered = _offers_from(holdings, None, limits).rows()
+    return own.union(offered.selectExpr("source", "via", "score", "target", "value"))
 
 
 def unseen_from_neighbours(history: DataFrame, k: int, limits: Limits = Limits()) -> DataFrame:
@@ -84,7 +85,7 @@ def unseen_from_items(history: DataFrame, k: int, limits: Limits = Limits()) ->
     matrix = cooccurrence.neighbours(viewed.where(~is_crawler), limits=limits).materialized()
     right = matrix.rows().toDF("via", "target", "value")
     if crawlers:
-        crawled = viewed.where(is_crawler).selectExpr("concat('user ', basket) AS via", "member AS item_id", "1L AS value")
+        crawled = viewed.where(is_crawler).selectExpr("concat('user ', basket) AS via", "member AS item_id", "1L")
         overlaps = materialize(holdings.join(crawled, "item_id").groupBy("user_id", "via").count())
         as_item = F.expr("concat('item ', via)")
         left = left.withColumn("via", as_item).union(overlaps.selectExpr("*", "NULL"))

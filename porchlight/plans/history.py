@@ -30,6 +30,17 @@ def clean_history(spark: SparkSession, folder: str, separator: str = "\t") -> Da
     return history.clean(folder_tables(spark, folder)["history_lines"], separator)
 
 
+def numeric_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The listing history whose ids are numbers, as the stricter jobs read it."""
+    return history.clean_numeric(listing_lines(spark, folder))
+
+
+def community_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """For every two communities, how many users viewed both."""
+    viewed = cooccurrence.memberships(clean_history(spark, folder).where("feed = 'community'"), "user_id", "item_id")
+    return cooccurrence.neighbours(viewed).rows().toDF("item_id", "other_id", "co_count")
+
+
 def listing_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """For every two listings, how many users viewed both."""
     return cooccurrence.neighbours(_listings_by_user(spark, folder)).rows().toDF("item_id", "other_id", "co_count")

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from porchlight.functions.tokens import TokenCipher
 from porchlight.jobs import logs
 from porchlight.operators import access_log
-from porchlight.operators.frames import union_all
 from porchlight.operators.listings import LISTING_KEY
 from porchlight.plans.defaults import SAMPLE_CIPHER, new_store
 from porchlight.rules import AGENT_KEYS, TAGS
 from porchlight.sources.scratch import scratch_path
 from porchlight.sources.tables import folder_tables
-from porchlight.sources.text import DAILY_LINES, TextFolder, read_lines
+from porchlight.sources.text import DAILY_LINES, TextFolder
 
 
 def parsed_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,12 +61,8 @@ def views(spark: SparkSession, folder: str, cipher: TokenCipher = SAMPLE_CIPHER)
 
 
 def exported_history(spark: SparkSession, folder: str, cipher: TokenCipher = SAMPLE_CIPHER) -> DataFrame:
-    """Write the listing and community history files from the log, and read them back."""
-    target = scratch_path(spark, "history")
-    logs.export_history(folder_tables(spark, folder), cipher, target)
-    lines = union_all(*(read_lines(spark, f"{target}/{feed}").withColumn("feed", F.lit(feed)) for feed in logs.FEEDS))
-    fields = lines.select("feed", F.split("line", "\t").alias("field"))
-    return fields.selectExpr("feed", "field[0] AS user_id", "field[1] AS item_id", "bigint(field[2]) AS cnt")
+    """Write the listing and community history files from the log, and return their rows."""
+    return logs.export_history(folder_tables(spark, folder), cipher, scratch_path(spark, "history"))
 
 
 def archived_lines(spark: SparkSession, folder: str, append_from: date = date(2024, 3, 4)) -> DataFrame:

@@ -39,6 +39,13 @@ def canonical_cells(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(CELLS).drop("written_at")
 
 
+def memory_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the seen sets and scored days of a profile store as JSON cells, and read the cells back."""
+    target = new_store(spark, "cells")
+    profiles.export_cells(imported_store(spark, folder, SEEN, GATES), target, [SEEN, GATES])
+    return target.read(CELLS).drop("written_at")
+
+
 def after_searches(spark: SparkSession, folder: str, cipher: TokenCipher = SAMPLE_CIPHER) -> DataFrame:
     """The profiles after every search in the log is scored."""
     store = imported_store(spark, folder, SCORES)

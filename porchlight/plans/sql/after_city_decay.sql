@@ -2,9 +2,11 @@
 -- uses: stored_profile
 WITH needs AS (
     SELECT * EXCLUDE (score) FROM stored_profile p
-    WHERE kind = 'need' AND EXISTS (FROM member_demand d WHERE d.user_id::VARCHAR = p.user_id AND d.city_id::VARCHAR = p.city)
+    WHERE kind = 'need'
+      AND EXISTS (FROM member_demand d WHERE d.user_id::VARCHAR = p.user_id AND d.city_id::VARCHAR = p.city)
 ), counted AS (
-    SELECT user_id, kind, city, district, block, community, bedrooms, price, sum(score)::BIGINT AS start, sum(hit)::BIGINT AS hits
+    SELECT user_id, kind, city, district, block, community, bedrooms, price, sum(score)::BIGINT AS start,
+           sum(hit)::BIGINT AS hits
     FROM (
         SELECT *, 0 AS hit FROM stored_profile
         UNION ALL

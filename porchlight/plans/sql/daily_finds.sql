@@ -1,7 +1,8 @@
 -- The days on which each visit and link is new.
 -- uses: daily_sets, stored_sets
 WITH RECURSIVE lists AS (
-    SELECT user_id, source, p_dt, list(inventory_id) AS ids, row_number() OVER (PARTITION BY user_id, source ORDER BY p_dt) AS n
+    SELECT user_id, source, p_dt, list(inventory_id) AS ids,
+           row_number() OVER (PARTITION BY user_id, source ORDER BY p_dt) AS n
     FROM daily_sets GROUP BY user_id, source, p_dt
 ), walk AS (
     SELECT l.user_id, l.source, 0::BIGINT AS n, coalesce(s.ids, []) AS held

@@ -11,7 +11,8 @@ WITH strongest AS (
     FROM marketing_inventory JOIN price_tiers ON inventory_id = id AND is_marketing = 1
     WHERE created_at IS NOT NULL AND updated_at IS NOT NULL
 )
-SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY updated_at DESC, is_marketing, inventory_id))::INT AS rank,
+SELECT user_id,
+       (row_number() OVER (PARTITION BY user_id ORDER BY updated_at DESC, is_marketing, inventory_id))::INT AS rank,
        inventory_id, is_marketing
 FROM strongest n JOIN on_sale l ON n.city = l.city_id::VARCHAR
 WHERE n.district IN ('', '0', l.district_id::VARCHAR) AND n.block IN ('', '0', l.block_id::VARCHAR)

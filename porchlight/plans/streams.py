@@ -64,7 +64,8 @@ def opened_gates(
 ) -> DataFrame:
     """For each user, source and day not scored before, the request that lets visit and link scoring run."""
     store = imported_store(spark, folder, GATES)
-    profiles.start_gate_stream(_log(spark, folder, files_per_batch), cipher, store, **_one_run(spark)).awaitTermination()
+    source = _log(spark, folder, files_per_batch)
+    profiles.start_gate_stream(source, cipher, store, **_one_run(spark)).awaitTermination()
     return store.read(GATES).where("line_id IS NOT NULL")
 
 

@@ -9,7 +9,9 @@ from porchlight.sources.store import Store, Transaction
 from porchlight.streaming.batches import DEFAULT_INTERVAL, Interval, commit_each_batch
 
 
-def start_cooccurrence(lines: DataFrame, store: Store, checkpoint: str, interval: Interval = DEFAULT_INTERVAL) -> StreamingQuery:
+def start_cooccurrence(
+    lines: DataFrame, store: Store, checkpoint: str, interval: Interval = DEFAULT_INTERVAL
+) -> StreamingQuery:
     """From a stream of ``(feed, line)``, upsert the pairs that each batch changes into one matrix per feed.
 
     Only a user's first view of an item forms pairs, so over all batches the work is that of one full run.

@@ -41,7 +41,9 @@ def start_shipper(
     return for_each_batch(source.stream, ship, checkpoint, interval)
 
 
-def start_line_splitter(stream: DataFrame, target: str, checkpoint: str, interval: Interval = DEFAULT_INTERVAL) -> StreamingQuery:
+def start_line_splitter(
+    stream: DataFrame, target: str, checkpoint: str, interval: Interval = DEFAULT_INTERVAL
+) -> StreamingQuery:
     """Append the non-empty lines of a stream of messages to a Parquet folder as ``(log_day, line, is_request)``."""
     lines = access_log.with_fields(messages.unpack(stream).where("line != ''"))
     return writer(lines.select("log_day", "line", "is_request"), checkpoint, interval).start(str(target), "parquet")
@@ -53,7 +55,9 @@ def save_position(store: Store, position: LogPosition) -> None:
         work.marks |= {"start_day": position.day.isoformat(), "start_line": position.line_no}
 
 
-def start_ingest(source: LogSource, store: Store, checkpoint: str, interval: Interval = DEFAULT_INTERVAL) -> StreamingQuery:
+def start_ingest(
+    source: LogSource, store: Store, checkpoint: str, interval: Interval = DEFAULT_INTERVAL
+) -> StreamingQuery:
     """Append the log, from the saved position on, to a raw table in which each line has its place in its file.
 
     The store counts the lines of each file that have passed, so a file may arrive over several batches.

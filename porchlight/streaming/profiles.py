@@ -46,7 +46,8 @@ def start_profile_stream(
 
         def report() -> None:
             if report_changes:
-                work.append(CHANGED_USERS, activity.changed_users(happened).withColumn("version", F.lit(work.version + 1)))
+                changed = activity.changed_users(happened)
+                work.append(CHANGED_USERS, changed.withColumn("version", F.lit(work.version + 1)))
 
         remember(work, happened, rescore, report)
 

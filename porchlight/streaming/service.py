@@ -2,6 +2,7 @@
 
 import time
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 
@@ -39,29 +40,25 @@ class ProfileService:
     _queries: list[StreamingQuery] = field(default_factory=list, init=False, repr=False)
 
     def __enter__(self) -> "ProfileService":
-        shipped = log_topic(self.store.spark, self.topic)
-        try:
-            self._queries.append(start_shipper(self.source, self.topic, f"{self.checkpoints}/shipper", interval=self.interval))
-            self._queries.append(
-                start_profile_stream(
-                    shipped,
-                    self.tables,
-                    self.cipher,
-                    self.store,
-                    f"{self.checkpoints}/profiles",
-                    self.interval,
-                    self.points,
-                    report_changes=True,
-                )
-            )
-        except Exception:
-            self.stop()
-            raise
+        with ExitStack() as on_failure:
+            on_failure.callback(self.stop)
+            self._queries.append(self._start_shipper())
+            self._queries.append(self._start_scoring())
+            on_failure.pop_all()
         return self
 
     def __exit__(self, *_: object) -> None:
         self.stop()
 
+    def _start_shipper(self) -> StreamingQuery:
+        return start_shipper(self.source, self.topic, f"{self.checkpoints}/shipper", interval=self.interval)
+
+    def _start_scoring(self) -> StreamingQuery:
+        shipped, checkpoint = log_topic(self.store.spark, self.topic), f"{self.checkpoints}/profiles"
+        return start_profile_stream(
+            shipped, self.tables, self.cipher, self.store, checkpoint, self.interval, self.points, report_changes=True
+        )
+
     def stop(self) -> None:
         """Stop both streams. A batch that is cut off is done again at the next start."""
         while self._queries:

@@ -15,13 +15,17 @@ from porchlight.plans.sql import statement
 from porchlight.sources.tables import SCHEMAS, folder_tables
 from tests.model import World
 
-_SPARK_TYPES = {"int64": "bigint", "int32": "int", "bool": "boolean", "date32[day]": "date", "timestamp[us]": "timestamp_ntz"}
+_SPARK_TYPES = {
+    "int64": "bigint", "int32": "int", "bool": "boolean", "date32[day]": "date", "timestamp[us]": "timestamp_ntz"
+}
 
 
 def arrow_table(schema: str, rows) -> pa.Table:
     """Tuples, or dicts that leave out their nulls, under a DDL schema or the name of an input table."""
     fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields
+    )
 
 
 def frame(spark, schema: str, rows=()) -> DataFrame:
@@ -46,7 +50,7 @@ def assert_rows(actual, expected) -> None:
     found, wanted = rows_of(actual), rows_of(expected)
     surplus, missing = list((found - wanted).elements()), list((wanted - found).elements())
     differences = len(surplus) + len(missing)
-    assert not differences, f"{len(surplus)} surplus, such as {surplus[:3]}; {len(missing)} missing, such as {missing[:3]}"
+    assert not differences, f"{len(surplus)} surplus: {surplus[:3]} ...; {len(missing)} missing: {missing[:3]} ..."
 
 
 def assert_cases(spark, expression, cases: dict, kind: str = "string") -> None:

@@ -217,7 +217,9 @@ class Profiles:
         for request in requests:
             user, day = request.user, request.day
             fired = [self.search(request), self.view(world, request)]
-            fired += [self.compare_set(world, user, kind, world.likes[user, kind]) for kind in ("like", "marketing_like")]
+            fired += [
+                self.compare_set(world, user, kind, world.likes[user, kind]) for kind in ("like", "marketing_like")
+            ]
             fired.append(self.demand(world, user, request.city))
             for source in ("visit", "link"):
                 if day and (user, source, day.isoformat()) not in self.gates:

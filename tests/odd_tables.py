@@ -52,7 +52,9 @@ class _Maker:
     def token(self) -> str:
         user = self.pick(*USERS)
         plain = json.dumps({"user_id": user})
-        odd = self.pick('{"user_id":"007"}', '{"user_id":"访客"}', '{"user_id":7.0}', '{"user_id":true}', '{"a":{"user_id":1}}')
+        odd = self.pick(
+            '{"user_id":"007"}', '{"user_id":"访客"}', '{"user_id":7.0}', '{"user_id":true}', '{"a":{"user_id":1}}'
+        )
         token = sealed(self.encrypt, self.pick(*[plain] * 5, quote_plus(plain), odd), self.pick(b"\0", b" "))
         return self.pick(*[token] * 20, "", "-", token[:-4])
 
@@ -83,7 +85,9 @@ class _Maker:
 
     def demand_fields(self) -> tuple:
         low, high = self.pick((3_000_000, 4_000_000), (0, 1_500_000), (0, 7), (None, 1_500_000))
-        lists = (self.joined(";", 1, 1, 2, 0, "", " 1"), self.joined(";", 0, 0, 11, 21, ""), self.joined(";", 2, 3, 0, ""))
+        lists = (
+            self.joined(";", 1, 1, 2, 0, "", " 1"), self.joined(";", 0, 0, 11, 21, ""), self.joined(";", 2, 3, 0, "")
+        )
         return self.maybe(1, 2, 0), *map(self.maybe, lists), low, high
 
     def cells_of_user(self):
@@ -92,7 +96,8 @@ class _Maker:
 
         def need():
             names = ("city", "district", "block", "community", "bedrooms", "price")
-            return {name: self.maybe("1", "2", 2, "0", "11", "2;3") for name in names if self.maybe(1)} | {"cnt": score()}
+            values = {name: self.maybe("1", "2", 2, "0", "11", "2;3") for name in names if self.maybe(1)}
+            return values | {"cnt": score()}
 
         for tag in ("city", "block", "bedrooms", "price", "orientation"):
             yield "tags", tag, {self.pick("1", "2", "5", "10", "11", "0", "", '}南"\t{'): score() for _ in range(4)}
@@ -101,7 +106,9 @@ class _Maker:
             yield "dimension", f"{name}Inventorys", {f"{name}Inventorys": self.joined(mark, 1, 2, 3, "04", " 5", "x")}
         names = ("cityId", "districtId", "blockId", "bedrooms", "lowerPrice", "upperPrice")
         yield "dimension", "userDemand", dict(zip(names, self.demand_fields()))
-        entries = ({"updated_at": "2024-02-01 00:00:00.0"}, {"updated_at": "2024-03-01 00:00:00"}, {"updated_at": "x"}, {})
+        entries = (
+            {"updated_at": "2024-02-01 00:00:00.0"}, {"updated_at": "2024-03-01 00:00:00"}, {"updated_at": "x"}, {}
+        )
         yield "dimension", "memberDemand", {self.pick("1", "2"): self.pick(*entries)}
         for name in ("visitItem", "link"):
             yield "modelState", f"{name}InventorysRecord", {self.pick(*map(str, DAYS), "2024-3-9"): {"status": "1"}}
@@ -110,16 +117,21 @@ class _Maker:
         for user in ("7", "1", "2", "90", "97", "007", "5000000000", "stranger"):
             for written_at in (datetime(2024, 2, 1), datetime(2024, 2, 19)):
                 for family, qualifier, content in self.cells_of_user():
-                    text = self.maybe(json.dumps(content, ensure_ascii=self.pick(True, False))) or self.pick(*BROKEN_CELLS)
+                    whole = json.dumps(content, ensure_ascii=self.pick(True, False))
+                    text = self.maybe(whole) or self.pick(*BROKEN_CELLS)
                     if self.maybe(1):
                         yield user, family, qualifier, text, written_at
 
     def _listing(self, listing: int) -> dict:
         dates = {"created_at": self.maybe(*TIMES[:3]), "updated_at": self.maybe(*TIMES)}
-        return {"id": listing, "city_id": self.maybe(1, 2), "price": self.maybe(*PRICES), "area": self.maybe(88.5), **dates}
+        return {
+            "id": listing, "city_id": self.maybe(1, 2), "price": self.maybe(*PRICES), "area": self.maybe(88.5), **dates
+        }
 
     def inventory(self):
-        return [self._listing(i) | {"house_id": self.maybe(*range(7)), "status": self.maybe(2, 2, 1)} for i in LISTINGS[1:]]
+        return [
+            self._listing(i) | {"house_id": self.maybe(*range(7)), "status": self.maybe(2, 2, 1)} for i in LISTINGS[1:]
+        ]
 
     def marketing_inventory(self):
         names = ("district_id", "block_id", "community_id", "bedrooms")
@@ -129,7 +141,9 @@ class _Maker:
         return [{"id": i, "community_id": self.maybe(*range(8)), "bedrooms": self.maybe(0, 2, 3)} for i in range(1, 7)]
 
     def community(self):
-        return [(1, 1, 1, 11), (2, 1, 1, 11), (3, 2, 1, 12), (4, 2, 2, 21), (5, None, 2, 22), (6, 1, 2, 0), (9, 1, None, 5)]
+        return [
+            (1, 1, 1, 11), (2, 1, 1, 11), (3, 2, 1, 12), (4, 2, 2, 21), (5, None, 2, 22), (6, 1, 2, 0), (9, 1, None, 5)
+        ]
 
     def inventory_level(self):
         return [(self.maybe(*LISTINGS), self.maybe("A", "B", "D", "a", "", " A", "Ａ")) for _ in range(14)]

@@ -8,7 +8,7 @@ from porchlight.functions.requests import agent_value, search_values, viewed_art
 from porchlight.functions.tokens import TokenCipher
 from porchlight.jobs import logs
 from porchlight.jobs.layout import QUARANTINE
-from porchlight.operators import access_log
+from porchlight.operators import access_log, history
 from porchlight.plans.defaults import SAMPLE_CIPHER
 from porchlight.sources.text import read_lines
 from tests.helpers import assert_cases, assert_rows, frame, rows_of, session_zone
@@ -29,7 +29,9 @@ def test_trailing_tabs_do_not_make_a_line_long_enough(spark):
 
 
 def test_agent_keys(spark):
-    cases = {"app=demo;p=android": "android", "app=demo;av=1": "demo", "x=1;p=;p=ios;p=web": "ios", "P=1;p=": "", "": ""}
+    cases = {
+        "app=demo;p=android": "android", "app=demo;av=1": "demo", "x=1;p=;p=ios;p=web": "ios", "P=1;p=": "", "": ""
+    }
     assert_cases(spark, agent_value("given", "p"), cases)
 
 
@@ -46,7 +48,9 @@ def test_search_parameters(spark):
 
 
 def test_detail_pages(spark):
-    cases = {"inventories/7/0055": 55, "inventory/detail/7/55": 55, "inventories/7/55?x": None, "inventories/7/55/": None}
+    cases = {
+        "inventories/7/0055": 55, "inventory/detail/7/55": 55, "inventories/7/55?x": None, "inventories/7/55/": None
+    }
     cases |= {"inventories/55": None, "inventories/7/" + "9" * 19: None, "inventories/7/５": None}
     assert_cases(spark, viewed_article("given"), {f"/mobile/member/{path}": article for path, article in cases.items()})
 
@@ -97,7 +101,8 @@ def test_rejected_lines_are_quarantined_once(odd, store):
 
 
 def test_exporting_history_again_replaces_it(spark, odd, tmp_path):
-    logs.export_history(odd.tables, SAMPLE_CIPHER, tmp_path)
-    assert rows_of(read_lines(spark, tmp_path / "listing"))
+    counts = logs.export_history(odd.tables, SAMPLE_CIPHER, tmp_path).collect()
+    for feed in logs.FEEDS:
+        assert_rows(history.clean(read_lines(spark, tmp_path / feed)), [row[1:] for row in counts if row.feed == feed])
     logs.export_history({**odd.tables, "access_log": _lines(spark)}, SAMPLE_CIPHER, tmp_path)
     assert not rows_of(read_lines(spark, tmp_path / "listing"))

@@ -21,13 +21,17 @@ def _cells(spark, *rows):
 
 
 def test_only_one_complete_object_is_read(spark):
-    broken = ("", "null", '[{"a":1}]', '{"a":1', '{"a":1}}', '{"a":1},{"a":1}', '{"a":1}]}', "{'a':1}", '{"b":NaN,"a":1}')
+    broken = (
+        "", "null", '[{"a":1}]', '{"a":1', '{"a":1}}', '{"a":1},{"a":1}', '{"a":1}]}', "{'a':1}", '{"b":NaN,"a":1}'
+    )
     assert_cases(spark, json_object("given")["a"], {' { "a" : 1 } ': "1", '{"a":"1"}': "1"} | dict.fromkeys(broken))
 
 
 def test_needs_are_merged_and_written_in_order(spark):
     text = '{"a":{"price":5,"city":"1","cnt":1},"b":{"city":"1","price":"5","cnt":"1"},"c":{"cnt":"x"},"d":"{}","e":7}'
-    stored = _cells(spark, ("u", "needs", "actionNeeds", text), ("u", "tags", "block", '{"9":0,"10":"5","0":"1","é\\n":1}'))
+    stored = _cells(
+        spark, ("u", "needs", "actionNeeds", text), ("u", "tags", "block", '{"9":0,"10":"5","0":"1","é\\n":1}')
+    )
     assert_rows(
         profile_cells.write_scores(profile_cells.read_scores(stored)).select("cell_value"),
         [('{"0":{"cnt":"0"},"1":{"city":"1","price":"5","cnt":"2"}}',), ('{"10":"5","9":"0","é\\n":"1"}',)],

@@ -55,7 +55,9 @@ def test_profiles_are_imported_exported_and_decayed(spark, odd, tmp_path):
     run("import-profiles", tables=odd.folder, store=tmp_path / "profiles")
     run("export-profiles", store=tmp_path / "profiles", target=tmp_path / "cells")
     run("decay-cells", store=tmp_path / "cells", night="2024-03-10", rate="need=0.1")
-    assert_rows(profile_cells.read_scores(Store(spark, tmp_path / "cells").read(CELLS)), odd.rows("after_nightly_decay"))
+    assert_rows(
+        profile_cells.read_scores(Store(spark, tmp_path / "cells").read(CELLS)), odd.rows("after_nightly_decay")
+    )
 
 
 def test_the_first_refresh_builds_the_whole_index(odd, store):

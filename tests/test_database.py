@@ -15,7 +15,9 @@ from tests.helpers import assert_rows, frame, session_zone
 
 SCHEMA = "id bigint, price bigint, updated_at timestamp_ntz"
 COLUMNS = ["id", "price", "updated_at"]
-ROWS = [(-(2**62), 2**63 - 1, datetime(2024, 3, 10, 2, 30, 0, 123456)), (None, 1, None), (5, None, None), (2**62, 0, None)]
+ROWS = [
+    (-(2**62), 2**63 - 1, datetime(2024, 3, 10, 2, 30, 0, 123456)), (None, 1, None), (5, None, None), (2**62, 0, None)
+]
 
 
 @pytest.fixture
@@ -55,7 +57,8 @@ def test_the_index_is_published_to_a_database(spark, odd, store, database):
 
 def test_catalog_tables_take_the_declared_schema(spark):
     spark.sql("CREATE DATABASE estate")
-    frame(spark, "extra int, inventory_type string, inventory_id int", [(0, "A", 1)]).write.saveAsTable("estate.inventory_level")
+    stored = frame(spark, "extra int, inventory_type string, inventory_id int", [(0, "A", 1)])
+    stored.write.saveAsTable("estate.inventory_level")
     levels = catalog_tables(spark, "estate")["inventory_level"]
     assert levels.dtypes == [("inventory_id", "bigint"), ("inventory_type", "string")]
     assert_rows(levels, [(1, "A")])

@@ -25,14 +25,18 @@ def test_the_two_tier_rules_differ_at_the_edges(spark):
 
 def test_numbering_holds_for_ids_of_any_size(spark):
     draw = random.Random(0)
-    ids = sorted({draw.randrange(-(2**bits), 2**bits) for bits in (4, 21, 43, 63) for _ in range(100)} | {-(2**63), 2**63 - 1})
+    ids = sorted(
+        {draw.randrange(-(2**bits), 2**bits) for bits in (4, 21, 43, 63) for _ in range(100)} | {-(2**63), 2**63 - 1}
+    )
     expected = [(group, value, place) for group in (1, 2) for place, value in enumerate(ids[::group])]
     rows = frame(spark, "kind int, id bigint", draw.sample(expected, len(expected)))
     assert_rows(numbered(rows, ["kind"], "id", "place"), expected)
 
 
 def test_marketing_ranks_are_even_and_repeatable(spark):
-    rows = frame(spark, "marketing_inventory", [{"id": 5 * n, "created_at": MARK, "updated_at": MARK} for n in range(2000)])
+    rows = frame(
+        spark, "marketing_inventory", [{"id": 5 * n, "created_at": MARK, "updated_at": MARK} for n in range(2000)]
+    )
 
     def ranks(source, seed):
         return dict(listings.marketing_index(source, seed).select("inventory_id", "inventory_type_id").collect())
@@ -52,7 +56,11 @@ def test_marketing_index(spark, data):
 def test_a_refresh_stopped_before_the_mark_is_repeated(spark, odd, store, tmp_path, monkeypatch):
     def tables(*versions):
         own = [{"id": i, "price": price, "created_at": MARK, "updated_at": at} for i, price, at in versions]
-        return {**odd.tables, "inventory": frame(spark, "inventory", own), "marketing_inventory": frame(spark, "marketing_inventory")}
+        return {
+            **odd.tables,
+            "inventory": frame(spark, "inventory", own),
+            "marketing_inventory": frame(spark, "marketing_inventory"),
+        }
 
     marks, later = Store(spark, tmp_path / "marks"), datetime(2024, 3, 2)
     index.refresh(tables((1, 10, MARK), (2, 20, MARK)), store, marks, MARK)

@@ -50,7 +50,9 @@ def test_a_changed_demand_wipes_values_that_other_cities_share(spark, store):
         here = [need("1,3,8,40,2,5", 1), tag("block", "8", 1), tag("bedrooms", "2", 54), tag("price", "5", 9)]
         work.replace(SCORES, frame(spark, SCORES.schema, here + elsewhere))
     demand = (1, 1, 1, "3", "8", "3", 3_000_000, 4_000_000, datetime(2024, 3, 1))
-    profiles.score_demands({"member_demand": frame(spark, "member_demand", [demand]), "community": frame(spark, "community")}, store)
+    profiles.score_demands(
+        {"member_demand": frame(spark, "member_demand", [demand]), "community": frame(spark, "community")}, store
+    )
     wiped = [need("1,3,8,40,2,5", 0), tag("city", "1", 0), tag("district", "3", 0), tag("community", "40", 0)]
     asked = [need("1,3,8,,3,5", 1), tag("block", "8", 20), tag("bedrooms", "3", 20), tag("price", "5", 20)]
     assert_rows(store.read(SCORES), [*elsewhere, *wiped, tag("bedrooms", "2", 0), *asked])
@@ -58,7 +60,9 @@ def test_a_changed_demand_wipes_values_that_other_cities_share(spark, store):
 
 def test_a_listing_is_new_again_only_after_an_addition(spark):
     lists = [[1, 2], [1], [1, 2], [1, 3], [1, 2, 3]]
-    steps = frame(spark, "user_id int, source int, step int, ids array<bigint>", [(1, 1, *day) for day in enumerate(lists)])
+    steps = frame(
+        spark, "user_id int, source int, step int, ids array<bigint>", [(1, 1, *day) for day in enumerate(lists)]
+    )
     finds = seen.replay_finds(seen.replay(frame(spark, "user_id int, source int, inventory_id bigint"), steps))
     assert_rows(finds.select("step", "inventory_id"), [(0, 1), (0, 2), (3, 3), (4, 2)])
 

@@ -30,7 +30,9 @@ def searches(world):
 
 def views(world):
     articles = ((r, world.article_of(r.uri)) for r in world.requests)
-    return [(r.line_id, r.user, r.day, article, *world.articles[article]) for r, article in articles if article is not None]
+    return [
+        (r.line_id, r.user, r.day, article, *world.articles[article]) for r, article in articles if article is not None
+    ]
 
 
 def exported_history(world):
@@ -62,7 +64,8 @@ def rebuilt_profile(world):
     for request in world.requests:
         state.search(request)
         state.view(world, request)
-    for user, source, listing in {(*key[:2], item) for key, items in (world.likes | world.daily).items() for item in items}:
+    sets = world.likes | world.daily
+    for user, source, listing in {(*key[:2], item) for key, items in sets.items() for item in items}:
         state.act_on_listing(world, user, source, listing)
     return state.rows()
 

@@ -28,7 +28,9 @@ def matrices(rule: Rule, seed: int = 0):
     most = 1 if rule.at_least > 1 else 2
     shares = {"hub a": 0.7, "hub b": 0.5} | {f"via {n}": 0.06 for n in range(25)} | {"a first": 0.1}
     sources, targets = [f"s{n}" for n in range(40)], [f"t{n}" for n in range(48)] + ["𝄞", "～"]
-    left = [(s, via, draw.randint(1, most), None) for s in sources for via, share in shares.items() if draw.random() < share]
+    left = [
+        (s, via, draw.randint(1, most), None) for s in sources for via, share in shares.items() if draw.random() < share
+    ]
     left += [(draw.choice(sources), None, None, draw.choice(targets[:15])) for _ in range(60)]
     right = [(via, t, draw.randint(1, most)) for via, share in shares.items() for t in targets if draw.random() < share]
     return [*left, ("alone", "nowhere", 1, "unknown")], right
@@ -46,7 +48,10 @@ def brute_force(left, right, rule: Rule) -> dict[str, list[tuple]]:
         if (source, target) not in skipped and entry[1] >= rule.at_least:
             lists[source].append(entry)
     by_value = rule.strongest and rule.top
-    return {s: sorted(found, key=lambda e: (-e[1], -e[3] if by_value else 0, e[0]))[: rule.top] for s, found in lists.items()}
+    return {
+        s: sorted(found, key=lambda e: (-e[1], -e[3] if by_value else 0, e[0]))[: rule.top]
+        for s, found in lists.items()
+    }
 
 
 @pytest.mark.parametrize("cut", CUTS)

@@ -107,7 +107,9 @@ def test_the_shipper_and_the_splitter_resume(spark, inbox, log, tmp_path):
 
 def test_ingest_goes_on_counting_within_a_file(spark, odd, inbox, log, store):
     logs.save_position(store, logs.LogPosition(date(2024, 2, 27), 21))
-    in_two_runs(inbox, "access_log", log, lambda **run: logs.start_ingest(sources.log_table(spark, inbox.path), store, **run))
+    in_two_runs(
+        inbox, "access_log", log, lambda **run: logs.start_ingest(sources.log_table(spark, inbox.path), store, **run)
+    )
     assert_rows(store.read(RAW_LOG), odd.rows("ingested_lines"))
 
 
@@ -118,7 +120,9 @@ def test_text_files_keep_their_order_across_blocks(spark, inbox, store):
     inbox.text("notes.txt", ["not a log"])
     small_blocks = spark.newSession()
     small_blocks.conf.set("spark.sql.files.maxPartitionBytes", "200")
-    logs.start_ingest(sources.log_files(small_blocks, inbox.path), store, inbox.checkpoint, UNTIL_CAUGHT_UP).awaitTermination()
+    logs.start_ingest(
+        sources.log_files(small_blocks, inbox.path), store, inbox.checkpoint, UNTIL_CAUGHT_UP
+    ).awaitTermination()
     found = [row[1:] for row in store.read(RAW_LOG).orderBy("line_id").collect()]
     assert found == [(day, n, line) for day, lines in days.items() for n, line in enumerate(lines, 1)]
 
@@ -134,7 +138,9 @@ def test_a_redelivered_kafka_record_is_dropped(spark, tmp_path):
 
 
 def test_the_profile_stream_survives_stops_before_and_after_a_commit(spark, odd, inbox, log, monkeypatch):
-    store, source = imported_store(spark, odd.folder, *ALL_PARTS), sources.log_table(spark, inbox.path, files_per_batch=1)
+    store, source = imported_store(spark, odd.folder, *ALL_PARTS), sources.log_table(
+        spark, inbox.path, files_per_batch=1
+    )
 
     def run():
         profiles.start_profile_stream(
@@ -169,7 +175,9 @@ def test_pairs_form_across_batches(spark, odd, inbox, store):
     for part in (lines[:150], lines[100:]):
         for feed in feeds:
             inbox.text(f"{feed}/{{}}.txt", [line for name, line in part if name == feed])
-        start_cooccurrence(sources.history_stream(spark, inbox.path), store, inbox.checkpoint, UNTIL_CAUGHT_UP).awaitTermination()
+        start_cooccurrence(
+            sources.history_stream(spark, inbox.path), store, inbox.checkpoint, UNTIL_CAUGHT_UP
+        ).awaitTermination()
         inbox.forget_last_batch()
     assert_rows(read_matrices(store), [row for row in odd.rows("feed_pairs") if row[0] in feeds])
 

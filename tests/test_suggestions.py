@@ -42,7 +42,9 @@ def test_a_crawler_is_not_multiplied_out(spark):
     """All pairs of the crawler's 60,000 listings would be 3.6 billion rows."""
     rows = spark.range(120_000).selectExpr("if(id < 60000, -1, id DIV 2) AS basket", "id % 60000 AS member")
     best = cooccurrence.neighbours(rows, top=2).ranked()
-    assert_rows(best.where("source IN (0, 59999)"), [(0, 1, 1, 2), (0, 2, 2, 1), (59999, 1, 59998, 2), (59999, 2, 0, 1)])
+    assert_rows(
+        best.where("source IN (0, 59999)"), [(0, 1, 1, 2), (0, 2, 2, 1), (59999, 1, 59998, 2), (59999, 2, 0, 1)]
+    )
 
 
 def test_coverage_of_nothing_is_zero(spark):
@@ -66,7 +68,9 @@ def _recall(found, exact: Counter, k: int = 10) -> float:
 def test_approximate_neighbours_with_several_popular_listings(spark):
     draw = random.Random(0)
     viewers = {item: [user for user in range(400) if draw.random() < 0.5 / item**0.7] for item in range(1, 150)}
-    rows = frame(spark, "basket bigint, member bigint", [(item, user) for item, users in viewers.items() for user in users])
+    rows = frame(
+        spark, "basket bigint, member bigint", [(item, user) for item, users in viewers.items() for user in users]
+    )
     found = cooccurrence.approximate_neighbours(rows, 10, popular=70, block=60).collect()
     assert _recall(found, Counter(pair for users in viewers.values() for pair in permutations(users, 2))) >= 0.9
 
@@ -85,10 +89,14 @@ def test_size_estimates(spark, data):
     for feed, held in rows.items():
         users, items = map(set, zip(*held))
         assert estimates[feed][0] == len(held)
-        assert estimates[feed][1:] == pytest.approx([len(users), len(items), len(set(held)), pairs[feed]], rel=0.05, abs=2)
+        assert estimates[feed][1:] == pytest.approx(
+            [len(users), len(items), len(set(held)), pairs[feed]], rel=0.05, abs=2
+        )
 
 
 def test_size_estimate_with_two_overlapping_crawlers(spark):
-    rows = spark.range(40_000).selectExpr("'f' AS feed", "id DIV 20000 AS user_id", "id - id DIV 20000 * 10000 AS item_id")
+    rows = spark.range(40_000).selectExpr(
+        "'f' AS feed", "id DIV 20000 AS user_id", "id - id DIV 20000 * 10000 AS item_id"
+    )
     exact = 2 * 20_000 * 19_999 - 10_000 * 9_999
     assert cooccurrence.estimated_sizes(rows).first().n_item_pairs == pytest.approx(exact, rel=0.05)

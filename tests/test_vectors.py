@@ -77,7 +77,9 @@ def explicit(spark, sample):
 def test_explicit_factors_reproduce_the_ratings(sample, explicit):
     ratings, learned = sample.rows("ratings"), _features(explicit)
     counts = Counter(key for user, item, _ in ratings for key in (("user", user), ("item", item)))
-    assert_rows([(row[:2], row.n_ratings, len(row.features)) for row in explicit], [(*entry, 50) for entry in counts.items()])
+    assert_rows(
+        [(row[:2], row.n_ratings, len(row.features)) for row in explicit], [(*entry, 50) for entry in counts.items()]
+    )
     errors = [learned["user", user] @ learned["item", item] - rating for user, item, rating in ratings]
     assert np.sqrt(np.mean(np.square(errors))) <= np.std([row[2] for row in ratings]) / 2
 
@@ -95,7 +97,10 @@ def test_predictions_are_dot_products_of_the_same_model(spark, sample, explicit)
         known[user, item].append(rating)
     liked = {row[:2] for row in sample.tables["member_likes"].where("status = 1 AND a_id = 0").collect()}
     found = plans.predicted_ratings(spark, sample.folder).collect()
-    assert_rows([row[:2] for row in found], {(u, i) for u, i in liked | set(known) if {("user", u), ("item", i)} <= learned.keys()})
+    assert_rows(
+        [row[:2] for row in found],
+        {(u, i) for u, i in liked | set(known) if {("user", u), ("item", i)} <= learned.keys()},
+    )
     for user, item, rating, prediction in found:
         assert rating == (pytest.approx(np.mean(known[user, item])) if known[user, item] else None)
         assert prediction == pytest.approx(learned["user", user] @ learned["item", item], abs=1e-2)
