@@ -18,7 +18,7 @@ from porchlight.jobs.layout import CITY_DEMANDS, GATES, LAST_DEMANDS, SCORES, SE
 from porchlight.jobs.logs import logged_requests
 from porchlight.operators import access_log, activity, decay, demands, ledger, listings, profile_cells, scoring, seen
 from porchlight.operators.activity import Activity, Memory, tags_of
-from porchlight.operators.frames import union_all
+from porchlight.operators.frames import lookup_join, union_all
 from porchlight.rules import DECAY_RATES, POINTS, Points, Rates
 from porchlight.session import side_by_side
 from porchlight.sources.scratch import materialize
@@ -160,7 +160,7 @@ def backfill(tables: Tables, cipher: TokenCipher, store: Store, points: Points =
     with store.transaction() as work:
         requests = access_log.with_intent(logged_requests(tables, cipher))
         requests = materialize(requests.select("user_id", "search", "article_id"))
-        views = requests.join(listings.article_listings(tables["article"]), "article_id")
+        views = lookup_join(requests, listings.article_listings(tables["article"]), ["article_id"])
         on_listings = union_all(
             views.selectExpr("user_id", "'view' AS action", *listings.LISTING_KEY),
             seen.as_events(seen.like_sets(seen.liked_listings(tables["member_likes"], tables["article"]))),

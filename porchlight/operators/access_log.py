@@ -1,7 +1,8 @@
 """From raw access-log lines to identified requests, searches and views.
 
 Parsing works row by row. Decrypting a token costs several times as much as all the rest, so it is done once per
-distinct token and joined back. Columns other than ``line`` are carried along.
+distinct token and joined back, with a crawler's token spread over many tasks. Columns other than
+``line`` are carried along.
 """
 
 from collections.abc import Mapping
@@ -18,10 +19,12 @@ from porchlight.functions.requests import (
     search_values,
     viewed_article,
 )
-from porchlight.functions.text import as_text, split_at, without_trailing
+from porchlight.functions.text import split_at, without_trailing
 from porchlight.functions.tokens import TokenCipher, claim, decrypt, token_bytes
-from porchlight.operators.frames import across_cores, as_lookup, computed_once
+from porchlight.operators.fanout import salted_join
+from porchlight.operators.frames import across_cores, computed_once, lookup_join
 from porchlight.rules import AGENT_KEYS, LOCAL_ZONE, LOG_FIELDS, TAGS
+from porchlight.sources.scratch import materialize
 
 _FIELDS_NEEDED = max(LOG_FIELDS.values()) + 1
 
@@ -52,16 +55,15 @@ def with_agent_columns(requests: DataFrame, keys: Mapping[str, str] = AGENT_KEYS
 
 
 def token_users(requests: DataFrame, cipher: TokenCipher) -> DataFrame:
-    """The ``user_id`` behind each distinct ``token`` that names one."""
-    tokens = requests.select("token").distinct().withColumn("ciphertext", token_bytes("token"))
-    opened = tokens.withColumn("payload", decrypt("ciphertext", cipher))
-    named = computed_once(opened, user_id=claim("payload", "user_id")).where("user_id != ''")
-    return as_lookup(named.select("token", "user_id"))
+    """Each distinct ``token`` with its number of requests, ``n_rows``, and its ``user_id``, computed once."""
+    tokens = requests.groupBy("token").agg(F.expr("count(*) AS n_rows")).withColumn("sealed", token_bytes("token"))
+    opened = tokens.withColumn("payload", decrypt("sealed", cipher)).withColumn("user_id", claim("payload", "user_id"))
+    return materialize(opened.drop("sealed", "payload"))
 
 
 def with_user(requests: DataFrame, cipher: TokenCipher) -> DataFrame:
     """Add the ``user_id`` that the token names, or ``''`` when the token cannot be read."""
-    return requests.join(token_users(requests, cipher), "token", "left").withColumn("user_id", as_text("user_id"))
+    return salted_join(requests, token_users(requests, cipher), "token", spread_by="line_id")
 
 
 def with_days(requests: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -83,14 +85,16 @@ def _with_event_day(requests: DataFrame, zone: str) -> DataFrame:
 def valid_requests(lines: DataFrame, cipher: TokenCipher, zone: str = LOCAL_ZONE) -> DataFrame:
     """The lines that are requests with a ``uri``, a ``city_id`` and a ``user_id``, with those and ``event_day``."""
     located = computed_once(parse(across_cores(lines)), city_id=agent_value("agent", AGENT_KEYS["city_id"]))
-    identified = located.where("uri != '' AND city_id != ''").join(token_users(parse(lines), cipher), "token")
+    users = token_users(parse(lines), cipher)
+    identified = salted_join(located.where("uri != '' AND city_id != ''"), users, "token", spread_by="line_id")
+    identified = identified.where("user_id != ''")
     carried = (name for name in lines.columns if name != "line")
     return _with_event_day(identified, zone).selectExpr(*carried, "user_id", "city_id", "uri", "event_day")
 
 
 def with_outcome(lines: DataFrame, cipher: TokenCipher) -> DataFrame:
     """Add to every line its ``user_id`` and its ``outcome``: ``valid``, or the first reason to reject it."""
-    fields = with_fields(lines).withColumn("token", F.expr("if(is_request, token, NULL)"))
+    fields = with_fields(lines).withColumn("token", F.expr("if(is_request, token, '')"))
     outcome = (
         F.when(~F.col("is_request"), "short")
         .when(F.col("user_id") == "", "no_user")
@@ -116,7 +120,7 @@ def searches(requests: DataFrame) -> DataFrame:
 
 def views(requests: DataFrame, articles: DataFrame) -> DataFrame:
     """The detail-page views among requests, with the listing that ``articles`` gives for each."""
-    return computed_once(requests, article_id=viewed_article("uri")).join(articles, "article_id")
+    return lookup_join(computed_once(requests, article_id=viewed_article("uri")), articles, ["article_id"])
 
 
 def with_intent(requests: DataFrame) -> DataFrame:

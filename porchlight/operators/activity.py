@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from porchlight.operators import access_log, demands, ledger, listings, scoring, seen
-from porchlight.operators.frames import as_lookup, union_all
+from porchlight.operators.frames import lookup_join, union_all
 from porchlight.operators.ledger import STAMP
 from porchlight.rules import DECAY_RATES, POINTS, Points, Rates
 from porchlight.session import side_by_side
@@ -81,7 +81,7 @@ def triggered_by(requests: DataFrame, tables: Tables, memory: Memory) -> Activit
         lambda: materialize(_due_demands(firsts, tables, memory)),
         lambda: materialize(_replayed(gates, firsts, tables, memory)),
     )
-    views = requests.join(listings.article_listings(tables["article"]), "article_id")
+    views = lookup_join(requests, listings.article_listings(tables["article"]), ["article_id"])
     return Activity(
         users=firsts.select("user_id"),
         searches=requests.where("search IS NOT NULL").selectExpr("user_id", "search.*", _STEP),
@@ -93,13 +93,16 @@ def triggered_by(requests: DataFrame, tables: Tables, memory: Memory) -> Activit
     )
 
 
+def _of_users(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """The rows of the given users, with ``user_id`` as text."""
+    return lookup_join(rows.withColumn("user_id", F.expr("string(user_id)")), users, ["user_id"], "left_semi")
+
+
 def _like_changes(firsts: DataFrame, tables: Tables, memory: Memory) -> DataFrame:
-    arrivals = as_lookup(firsts.groupBy("user_id").agg(F.expr(_FIRST_STEP)))
-    users = firsts.select("user_id")
-    likes = tables["member_likes"].withColumn("user_id", F.expr("string(user_id)")).join(users, "user_id", "left_semi")
-    stored = memory.seen.where(f"source IN {seen.LIKE_SOURCES}").join(users, "user_id", "left_semi")
-    current = seen.like_sets(seen.liked_listings(likes, tables["article"]))
-    return seen.set_changes(stored, current).join(arrivals, "user_id")
+    stored = _of_users(memory.seen.where(f"source IN {seen.LIKE_SOURCES}"), firsts)
+    current = seen.like_sets(seen.liked_listings(_of_users(tables["member_likes"], firsts), tables["article"]))
+    arrivals = firsts.groupBy("user_id").agg(F.expr(_FIRST_STEP))
+    return lookup_join(seen.set_changes(stored, current), arrivals, ["user_id"])
 
 
 def _due_demands(firsts: DataFrame, tables: Tables, memory: Memory) -> DataFrame:
@@ -114,14 +117,13 @@ def _snapshots_for(firsts: DataFrame, tables: Tables) -> DataFrame:
     """The snapshots of these users, within the span of days that they can ask for; other partitions are not read."""
     first, last = firsts.selectExpr("unix_date(min(event_day)) - 1", "unix_date(max(event_day)) - 1").first()
     span = (F.date_from_unix_date(F.lit(day).cast("int")) for day in (first, last))
-    recent = tables["user_daily"].where(F.col("p_dt").between(*span)).withColumn("user_id", F.expr("string(user_id)"))
-    return recent.join(firsts, "user_id", "left_semi")
+    return _of_users(tables["user_daily"].where(F.col("p_dt").between(*span)), firsts)
 
 
 def _replayed(gates: DataFrame, firsts: DataFrame, tables: Tables, memory: Memory) -> DataFrame:
     due = gates.selectExpr(*seen.SET_KEY, "date_sub(event_day, 1) AS p_dt", "step")
     steps = due.join(seen.daily_lists(_snapshots_for(firsts, tables)), [*seen.SET_KEY, "p_dt"])
-    stored = memory.seen.where(f"source IN {seen.SNAPSHOT_SOURCES}").join(firsts, "user_id", "left_semi")
+    stored = _of_users(memory.seen.where(f"source IN {seen.SNAPSHOT_SOURCES}"), firsts)
     return seen.replay(stored, steps)
 
 
@@ -145,12 +147,13 @@ def applied_to(
     rates: Rates = DECAY_RATES,
 ) -> DataFrame:
     """The profile rows that the activity, and any ``nights`` among and after it, change or create."""
-    resets = as_lookup(activity.demands.groupBy("user_id").agg(F.expr("collect_list(step) AS resets")))
+    # A user has at most one reset per city.
+    resets = activity.demands.groupBy("user_id").agg(F.expr("collect_list(step) AS resets"))
 
     def stamped(events: DataFrame, after_own_demand: str) -> DataFrame:
         earlier = f"filter(resets, reset -> reset < step OR reset = step AND {after_own_demand})"
         stamp = ("step.night", f"if(resets IS NULL, 0, size({earlier})) AS epoch")
-        return events.join(resets, "user_id", "left").selectExpr(*events.columns, *stamp)
+        return lookup_join(events, resets, ["user_id"], "left").selectExpr(*events.columns, *stamp)
 
     on_listings = activity.views.unionByName(seen.as_events(activity.new_items, "step"))
     actions = union_all(
@@ -163,5 +166,5 @@ def applied_to(
         lambda: materialize(demands.full_gains(activity.demands, tables["community"], points, STAMP)),
     )
     gains = scoring.gains(actions, points, STAMP).unionByName(demand_gains)
-    concerned = profile if nights else profile.join(activity.users, "user_id", "left_semi")
+    concerned = profile if nights else _of_users(profile, activity.users)
     return ledger.settle(concerned, gains, activity.demands.selectExpr("user_id", "city", *STAMP), nights, rates)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.operators.fanout import LANE_ROWS, spread_join
-from porchlight.operators.frames import as_lookup, top_per_group
+from porchlight.operators.frames import lookup_join, top_per_group
 from porchlight.operators.sparse import Limits, Product, Rule, multiply
 from porchlight.session import side_by_side
 from porchlight.sources.scratch import materialize
@@ -43,7 +43,7 @@ def neighbours(members: DataFrame, at_least: int = 1, top: int | None = None, li
 def paired_members(members: DataFrame) -> DataFrame:
     """The members that share a basket with anyone."""
     shared = members.groupBy("basket").count().where("count > 1")
-    return members.join(as_lookup(shared), "basket", "left_semi").select("member").distinct()
+    return lookup_join(members, shared, ["basket"], "left_semi").select("member").distinct()
 
 
 def added_pairs(new: DataFrame, known: DataFrame, within: Sequence[str] = (), lane_rows: int = LANE_ROWS) -> DataFrame:
@@ -53,7 +53,8 @@ def added_pairs(new: DataFrame, known: DataFrame, within: Sequence[str] = (), la
     ``within`` keep separate matrices apart.
     """
     basket = [*within, "basket"]
-    partners = known.join(new, basket, "left_semi").selectExpr(*basket, "member AS other", "true AS is_known")
+    reopened = lookup_join(known, new.selectExpr(*basket).distinct(), basket, "left_semi")
+    partners = reopened.selectExpr(*basket, "member AS other", "true AS is_known")
     partners = partners.union(new.selectExpr(*basket, "member", "false"))
     met = spread_join(new, partners, basket, lane_rows).where("is_known OR member < other")
     ordered = met.selectExpr(*within, "least(member, other) AS member", "greatest(member, other) AS other")
@@ -82,8 +83,8 @@ def approximate_neighbours(
     crowded = materialize(members.join(crowds, "basket", "left_semi"))
     reach = materialize(crowded.groupBy("member").agg(F.expr("count(*) AS reach")))
     seekers = crowded.join(reach.where("reach > 1"), "member", "left_semi")
-    blocks = as_lookup(seekers.groupBy("basket").agg(F.expr(f"ceil(count(*) / {block}) AS blocks")))
-    drawn = seekers.join(blocks, "basket").selectExpr(
+    blocks = seekers.groupBy("basket").agg(F.expr(f"ceil(count(*) / {block}) AS blocks"))
+    drawn = lookup_join(seekers, blocks, ["basket"]).selectExpr(
         f"concat(pmod(xxhash64({seed}, basket, member), blocks), ' of ', basket)", "member", "0"
     )
     ordinary = members.join(crowds, "basket", "left_anti")

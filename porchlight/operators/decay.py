@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from porchlight.functions.decay import checked_rate, decayed, decayed_repeatedly
 from porchlight.functions.text import lookup
+from porchlight.operators.frames import lookup_join
 from porchlight.operators.scoring import PROFILE_KEY, TAG_NAME, as_tag_rows, touched_rows
 from porchlight.rules import DECAY_RATES, Rates
 
@@ -51,5 +52,5 @@ def of_cities(profile: DataFrame, targets: DataFrame, rate: float) -> DataFrame:
     Each such need also decays its tag values once, even those that needs in other cities share.
     """
     cities = targets.selectExpr("string(user_id) AS user_id", "string(city_id) AS city").distinct()
-    needs = profile.where("kind = 'need'").join(cities, ["user_id", "city"], "left_semi")
+    needs = lookup_join(profile.where("kind = 'need'"), cities, ["user_id", "city"], "left_semi")
     return _once_per_hit(profile, touched_rows(needs), rate)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from porchlight.session import task_count
 
-# A 64-bit id is cut into three digits of about 21 bits; these are the widths of the lower two.
-_DIGIT_BITS = (20, 22)
+# A 64-bit id is cut into three digits; these are the widths of the lower two.
+_DIGIT_BITS = (18, 23)
 # Tiled work takes at most this many tasks per core; beyond that, a task does several tiles one after another.
 _TILE_WAVES = 16
 
@@ -34,13 +34,15 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(fields)))
 
 
-def as_lookup(totals: DataFrame) -> DataFrame:
-    """Prepare an aggregate for being joined back to the rows that it sums up.
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows that may have hot keys to a table with few rows per key, so that Spark is free to split those keys.
 
-    Spark splits a hot key of a join only when both sides come straight from a shuffle, and an aggregate that is
-    already partitioned by the key gets none.
+    Adaptive execution leaves a skewed join alone when it shares its partitioning with an aggregate before or after
+    it. Joining on the key's hash as well gives the join shuffles of its own. Both sides need the same key types.
     """
-    return totals.hint("rebalance")
+    fingerprint = f"xxhash64({', '.join(on)}) AS _fingerprint"
+    left, right = rows.selectExpr("*", fingerprint), lookup.selectExpr("*", fingerprint)
+    return left.join(right, [*on, "_fingerprint"], how).drop("_fingerprint")
 
 
 def in_tiles(rows: DataFrame, tiles: int) -> GroupedData:

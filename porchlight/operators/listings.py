@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from porchlight.functions.tiers import grade_rank, index_tier, profile_tier, tier_end, tier_start
 from porchlight.functions.times import wall_time
-from porchlight.operators.frames import as_lookup, numbered
+from porchlight.operators.frames import numbered
 from porchlight.rules import GRADES, ON_SALE, OWN_RESOURCE, TAGS
 
 LISTING_KEY = ["inventory_id", "is_marketing"]
@@ -58,7 +58,7 @@ def article_listings(article: DataFrame) -> DataFrame:
         F.expr("count(*) AS copies"), F.expr("max(inventory_id) AS inventory_id"), F.expr("max(resource) AS resource")
     )
     kind = f"if(resource <=> {OWN_RESOURCE}, 0, 1) AS is_marketing"
-    return as_lookup(grouped.where("copies = 1").selectExpr("id AS article_id", "inventory_id", kind))
+    return grouped.where("copies = 1").selectExpr("id AS article_id", "inventory_id", kind)
 
 
 def with_listing_exists(rows: DataFrame, inventory: DataFrame, marketing: DataFrame) -> DataFrame:

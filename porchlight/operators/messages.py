@@ -10,7 +10,7 @@ MESSAGE_SCHEMA = "key string, value string, line_ids array<bigint>"
 RUN_LENGTH = 2000
 
 # Lines are sorted within ranges of this many ids, so a day's file is spread over tasks however large it is.
-_RANGE_BITS = 19
+_RANGE_BITS = 17
 
 
 def pack(lines: DataFrame, run_length: int = RUN_LENGTH) -> DataFrame:

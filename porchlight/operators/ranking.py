@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from porchlight.functions.text import unsigned
-from porchlight.operators.frames import as_lookup, top_per_group
+from porchlight.operators.frames import lookup_join, top_per_group
 from porchlight.operators.listings import LISTING_KEY
 from porchlight.operators.scoring import tag_scores
 from porchlight.rules import BLANK_VALUES, ON_SALE, TAGS
@@ -66,6 +66,8 @@ def fitting_listings(needs: DataFrame, index: DataFrame, k: int) -> DataFrame:
     )
     filed = on_sale.selectExpr("string(city_id) AS city", *masked, *LISTING_KEY, "updated_at")
     freshest = [F.desc("updated_at"), "is_marketing", "inventory_id"]
-    shortlists = top_per_group(filed.join(wanted.select(*TAGS).distinct(), list(TAGS), "left_semi"), TAGS, freshest, k)
-    best = top_per_group(wanted.join(as_lookup(shortlists.drop("rank")), list(TAGS)), ["user_id"], freshest, k)
+    key = f"xxhash64({', '.join(TAGS)}) AS key"
+    asked_for = lookup_join(filed.selectExpr("*", key), wanted.selectExpr(key).distinct(), ["key"], "left_semi")
+    shortlists = top_per_group(asked_for, TAGS, freshest, k).drop("rank")
+    best = top_per_group(lookup_join(wanted, shortlists, TAGS), ["user_id"], freshest, k)
     return best.select("user_id", "rank", *LISTING_KEY)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.functions.text import id_set
-from porchlight.operators.frames import as_lookup
+from porchlight.operators.frames import lookup_join
 from porchlight.rules import LIST_SEPARATORS, MARKETING_RESOURCE, OWN_RESOURCE, SNAPSHOT_COLUMNS
 
 SET_KEY = ["user_id", "source"]
@@ -76,8 +76,8 @@ def set_changes(stored: DataFrame, current: DataFrame) -> DataFrame:
     )
     compared = sides.groupBy(*SEEN_KEY).agg(F.expr("every(is_stored) AS deleted"), F.expr("any(is_stored) AS known"))
     differing = compared.where("deleted OR NOT known").drop("known")
-    grown = as_lookup(differing.where("NOT deleted").select(*SET_KEY).distinct())
-    return differing.join(grown, SET_KEY, "left_semi")
+    grown = differing.where("NOT deleted").selectExpr(*SET_KEY).distinct()
+    return lookup_join(differing, grown, SET_KEY, "left_semi")
 
 
 def replay(stored: DataFrame, steps: DataFrame) -> DataFrame:

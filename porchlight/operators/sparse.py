@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from porchlight.kernels import sparse as kernel
 from porchlight.operators.fanout import LANE_ROWS, heavy_keys, key_sizes, spread_join
-from porchlight.operators.frames import as_lookup, in_tiles, top_per_group
+from porchlight.operators.frames import in_tiles, lookup_join, top_per_group
 from porchlight.session import task_count
 from porchlight.sources.scratch import materialize
 
@@ -118,7 +118,7 @@ def multiply(left: DataFrame, right: DataFrame, rule: Rule = Rule(), limits: Lim
         if wide_terms := wide.selectExpr("sum(double(terms))").first()[0]:
             loose = _by_joins(materialize(left.join(wide, "source", "left_semi")), right, sizes, rule, limits.lane_rows)
             left, terms = left.join(wide, "source", "left_anti"), terms - wide_terms
-            right = right.join(as_lookup(left.select("via").distinct()), "via", "left_semi")
+            right = lookup_join(right, left.select("via").distinct(), ["via"], "left_semi")
     return Product(rule, _by_tiles(left, right, rule, ceil(terms / limits.tile_terms)), loose)
 
 
@@ -211,6 +211,6 @@ def _hub_leaders(
     shared = _combined(_terms(spread_join(classes, right.where(at_hub), ["via"], lane_rows), rule), rule)
     leaders = top_per_group(shared, ["source"], rule.order, MAX_DEPTH).groupBy(F.expr("source AS class"))
     leaders = leaders.agg(F.expr("sort_array(collect_list(struct(rank, target))).target AS leaders"))
-    nominated = members.join(as_lookup(leaders), "class")
+    nominated = lookup_join(members, leaders, ["class"])
     nominated = nominated.selectExpr("source", "explode(slice(leaders, 1, int(depth))) AS target")
     return members.selectExpr("source", "inline(links)"), nominated

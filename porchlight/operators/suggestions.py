@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from porchlight.operators import cooccurrence
 from porchlight.operators.fanout import heavy_keys
-from porchlight.operators.frames import as_lookup, union_all
+from porchlight.operators.frames import lookup_join, union_all
 from porchlight.operators.history import HAS_IDS
 from porchlight.operators.sparse import MAX_HUBS, Limits, Product, Rule, multiply
 from porchlight.sources.scratch import materialize
@@ -34,7 +34,7 @@ def _viewed(holdings: DataFrame) -> DataFrame:
 def own_rows(history: DataFrame, users: DataFrame) -> DataFrame:
     """The history of the users in a one-column frame, as suggestions by neighbour 0 with similarity 0."""
     nobody = f"CAST(0 AS {dict(history.dtypes)['user_id']}) AS neighbour_id"
-    theirs = history.join(users.toDF("user_id"), "user_id", "left_semi")
+    theirs = lookup_join(history, users.toDF("user_id"), ["user_id"], "left_semi")
     return theirs.selectExpr("user_id", nobody, "0L AS similarity", "item_id", "coalesce(cnt, 0) AS cnt")
 
 
@@ -58,7 +58,7 @@ def _offers_from(holdings: DataFrame, unseen: int | None, limits: Limits) -> Pro
 def from_neighbours(history: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """For each user who has any neighbour: their own rows, and every item of their close neighbours."""
     holdings = holdings_of(history)
-    own = own_rows(history, as_lookup(cooccurrence.paired_members(viewers(holdings))))
+    own = own_rows(history, cooccurrence.paired_members(viewers(holdings)))
     offered = _offers_from(holdings, None, limits).rows()
     return own.union(offered.selectExpr("source", "via", "score", "target", "value"))
 

@@ -59,13 +59,20 @@ def assert_cases(spark, expression, cases: dict, kind: str = "string") -> None:
 
 
 @contextmanager
-def session_zone(spark, zone: str):
-    before = spark.conf.get("spark.sql.session.timeZone")
-    spark.conf.set("spark.sql.session.timeZone", zone)
+def settings(spark, changed: dict[str, str]):
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in changed}
     try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set("spark.sql.session.timeZone", before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def session_zone(spark, zone: str):
+    return settings(spark, {"spark.sql.session.timeZone": zone})
 
 
 class Sample:

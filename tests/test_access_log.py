@@ -70,7 +70,8 @@ def test_tokens(spark):
     }
     users = {sealed(encrypt, text, filler): user for text, user in payloads.items() for filler in (b"\0", b" ")}
     users |= dict.fromkeys(("", "-", "====", "AAAA", "A" * 22 + "==", "é" * 12, sealed(encrypt, "{}")[:-2]), "")
-    assert_rows(access_log.with_user(frame(spark, "token string", zip(users)), SAMPLE_CIPHER), users.items())
+    requests = frame(spark, "line_id bigint, token string", enumerate(users))
+    assert_rows(access_log.with_user(requests, SAMPLE_CIPHER).drop("line_id"), users.items())
 
 
 def test_a_cipher_checks_its_lengths_and_hides_its_key():

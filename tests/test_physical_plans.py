@@ -27,8 +27,8 @@ def test_parsing_needs_no_shuffle_and_no_python(spark, odd, capsys, query):
     assert "Python" not in plan
 
 
-def test_a_token_is_decrypted_in_one_place(spark, odd, capsys):
-    assert plan_of(logs.searches(spark, odd.folder), capsys).count("aesDecrypt") == 1
+def test_tokens_are_not_decrypted_line_by_line(spark, odd, capsys):
+    assert "decrypt" not in plan_of(logs.searches(spark, odd.folder), capsys).lower()
 
 
 def test_steps_per_user_reuse_the_shuffle_of_the_import(spark, odd, capsys):

@@ -4,10 +4,8 @@ import random
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from porchlight.operators import sparse
-from porchlight.operators.fanout import spread_join
 from porchlight.operators.sparse import Limits, Rule, multiply
 from tests.helpers import assert_rows, frame
 
@@ -80,11 +78,3 @@ def test_sources_that_need_a_long_ranking_take_the_hubs_in_full(spark, monkeypat
 @pytest.mark.parametrize("left", [[], [("s", "v", 1, "t")]])
 def test_an_empty_side_gives_an_empty_product(spark, left):
     assert multiply(frame(spark, LEFT, left), frame(spark, RIGHT), RULES["top strongest"]).ranked().isEmpty()
-
-
-def test_a_heavy_join_key_is_spread_over_tasks(spark):
-    rows = spark.range(900).selectExpr("if(id < 600, 0, id) AS key", "id")
-    joined = spread_join(rows, rows.toDF("key", "other"), ["key"], lane_rows=50)
-    loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(loads) == joined.distinct().count() == 600 * 600 + 300
-    assert max(loads) <= 3 * sum(loads) / min(spark.sparkContext.defaultParallelism, 8)
