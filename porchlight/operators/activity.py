@@ -8,7 +8,7 @@ the struct ``(night, line_id, city_id)`` of the request that set them off.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.operators import access_log, demands, ledger, listings, scoring, seen
@@ -19,6 +19,9 @@ from porchlight.session import side_by_side
 from porchlight.sources.scratch import materialize
 from porchlight.sources.tables import Tables
 
+# Up to this many 8-byte user fingerprints are broadcast; more are joined by shuffle.
+MAX_BROADCAST_USERS = 5_000_000
+
 _STEP = "struct(night, line_id, city_id) AS step"
 _FIRST_STEP = "min(step) AS step"
 
@@ -32,11 +35,23 @@ class Memory:
     gates: DataFrame
 
 
+@dataclass(frozen=True)
+class Audience:
+    """The users behind a run of requests. It narrows large tables to them before those are shuffled."""
+
+    fingerprints: DataFrame
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """The rows of these users, with ``user_id`` as text. A hash collision lets a harmless extra user through."""
+        keyed = rows.withColumn("user_id", F.expr("string(user_id)"))
+        return keyed.join(self.fingerprints, F.expr("xxhash64(user_id) = fingerprint"), "left_semi")
+
+
 @dataclass(frozen=True)
 class Activity:
     """Everything that requests set off. All frames have ``user_id`` as text, and all but ``replayed`` a ``step``."""
 
-    users: DataFrame
+    audience: Audience
     searches: DataFrame
     views: DataFrame
     like_changes: DataFrame
@@ -74,16 +89,28 @@ def triggered_by(requests: DataFrame, tables: Tables, memory: Memory) -> Activit
     requests = materialize(access_log.with_intent(requests).drop("log_day"))
     firsts = requests.groupBy("user_id", "city_id", "event_day", "night").agg(F.expr("min(line_id) AS line_id"))
     firsts = materialize(firsts.selectExpr("user_id", "city_id", "event_day", _STEP))
-    gates = opened_gates(firsts, memory.gates, "step")
+    arrivals, *days = firsts.selectExpr("count(*)", "string(min(event_day))", "string(max(event_day))").first()
+    users = firsts.selectExpr("xxhash64(user_id) AS fingerprint")
+    audience = Audience(F.broadcast(users) if arrivals <= MAX_BROADCAST_USERS else users)
+
+    def within_days(column: str, offset: int) -> Column:
+        """A constant range of days, by which the scan skips other partitions."""
+        return F.col(column).between(*(F.date_add(F.lit(day).cast("date"), offset) for day in days))
+
+    stored_sets = audience.narrow(memory.seen)
+    liked = seen.liked_listings(audience.narrow(tables["member_likes"]), tables["article"])
+    forms = demands.changed(demands.per_city(audience.narrow(tables["member_demand"])), audience.narrow(memory.demands))
+    gates = opened_gates(firsts, audience.narrow(memory.gates.where(within_days("event_day", 0))), "step")
+    snapshots = audience.narrow(tables["user_daily"].where(within_days("p_dt", -1)))
     like_changes, due_demands, replayed = side_by_side(
         requests.sparkSession,
-        lambda: materialize(_like_changes(firsts, tables, memory)),
-        lambda: materialize(_due_demands(firsts, tables, memory)),
-        lambda: materialize(_replayed(gates, firsts, tables, memory)),
+        lambda: materialize(_like_changes(firsts, liked, stored_sets)),
+        lambda: materialize(_due_demands(firsts, forms)),
+        lambda: materialize(_replayed(gates, snapshots, stored_sets)),
     )
     views = lookup_join(requests, listings.article_listings(tables["article"]), ["article_id"])
     return Activity(
-        users=firsts.select("user_id"),
+        audience=audience,
         searches=requests.where("search IS NOT NULL").selectExpr("user_id", "search.*", _STEP),
         views=views.selectExpr("user_id", "'view' AS action", *listings.LISTING_KEY, _STEP),
         like_changes=like_changes,
@@ -93,38 +120,21 @@ def triggered_by(requests: DataFrame, tables: Tables, memory: Memory) -> Activit
     )
 
 
-def _of_users(rows: DataFrame, users: DataFrame) -> DataFrame:
-    """The rows of the given users, with ``user_id`` as text."""
-    return lookup_join(rows.withColumn("user_id", F.expr("string(user_id)")), users, ["user_id"], "left_semi")
-
-
-def _like_changes(firsts: DataFrame, tables: Tables, memory: Memory) -> DataFrame:
-    stored = _of_users(memory.seen.where(f"source IN {seen.LIKE_SOURCES}"), firsts)
-    current = seen.like_sets(seen.liked_listings(_of_users(tables["member_likes"], firsts), tables["article"]))
-    arrivals = firsts.groupBy("user_id").agg(F.expr(_FIRST_STEP))
-    return lookup_join(seen.set_changes(stored, current), arrivals, ["user_id"])
+def _like_changes(firsts: DataFrame, liked: DataFrame, stored_sets: DataFrame) -> DataFrame:
+    changes = seen.set_changes(stored_sets.where(f"source IN {seen.LIKE_SOURCES}"), seen.like_sets(liked))
+    return lookup_join(changes, firsts.groupBy("user_id").agg(F.expr(_FIRST_STEP)), ["user_id"])
 
 
-def _due_demands(firsts: DataFrame, tables: Tables, memory: Memory) -> DataFrame:
+def _due_demands(firsts: DataFrame, forms: DataFrame) -> DataFrame:
     arrivals = firsts.groupBy("user_id", F.expr("city_id AS city")).agg(F.expr(_FIRST_STEP))
-    forms = demands.changed(demands.per_city(tables["member_demand"]), memory.demands)
-    due = forms.withColumn("user_id", F.expr("string(user_id)")).join(arrivals, ["user_id", "city"])
-    epoch = F.row_number().over(Window.partitionBy("user_id").orderBy("step"))
-    return due.withColumns({"night": F.col("step.night"), "epoch": epoch})
-
-
-def _snapshots_for(firsts: DataFrame, tables: Tables) -> DataFrame:
-    """The snapshots of these users, within the span of days that they can ask for; other partitions are not read."""
-    first, last = firsts.selectExpr("unix_date(min(event_day)) - 1", "unix_date(max(event_day)) - 1").first()
-    span = (F.date_from_unix_date(F.lit(day).cast("int")) for day in (first, last))
-    return _of_users(tables["user_daily"].where(F.col("p_dt").between(*span)), firsts)
+    epoch = "row_number() OVER (PARTITION BY user_id ORDER BY step) AS epoch"
+    return forms.join(arrivals, ["user_id", "city"]).selectExpr("*", "step.night", epoch)
 
 
-def _replayed(gates: DataFrame, firsts: DataFrame, tables: Tables, memory: Memory) -> DataFrame:
+def _replayed(gates: DataFrame, snapshots: DataFrame, stored_sets: DataFrame) -> DataFrame:
     due = gates.selectExpr(*seen.SET_KEY, "date_sub(event_day, 1) AS p_dt", "step")
-    steps = due.join(seen.daily_lists(_snapshots_for(firsts, tables)), [*seen.SET_KEY, "p_dt"])
-    stored = _of_users(memory.seen.where(f"source IN {seen.SNAPSHOT_SOURCES}"), firsts)
-    return seen.replay(stored, steps)
+    steps = due.join(seen.daily_lists(snapshots), [*seen.SET_KEY, "p_dt"])
+    return seen.replay(stored_sets.where(f"source IN {seen.SNAPSHOT_SOURCES}"), steps)
 
 
 def changed_users(activity: Activity) -> DataFrame:
@@ -166,5 +176,5 @@ def applied_to(
         lambda: materialize(demands.full_gains(activity.demands, tables["community"], points, STAMP)),
     )
     gains = scoring.gains(actions, points, STAMP).unionByName(demand_gains)
-    concerned = profile if nights else _of_users(profile, activity.users)
+    concerned = profile if nights else activity.audience.narrow(profile)
     return ledger.settle(concerned, gains, activity.demands.selectExpr("user_id", "city", *STAMP), nights, rates)

@@ -53,8 +53,7 @@ def added_pairs(new: DataFrame, known: DataFrame, within: Sequence[str] = (), la
     ``within`` keep separate matrices apart.
     """
     basket = [*within, "basket"]
-    reopened = lookup_join(known, new.selectExpr(*basket).distinct(), basket, "left_semi")
-    partners = reopened.selectExpr(*basket, "member AS other", "true AS is_known")
+    partners = known.selectExpr(*basket, "member AS other", "true AS is_known")
     partners = partners.union(new.selectExpr(*basket, "member", "false"))
     met = spread_join(new, partners, basket, lane_rows).where("is_known OR member < other")
     ordered = met.selectExpr(*within, "least(member, other) AS member", "greatest(member, other) AS other")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.operators import cooccurrence
-from porchlight.operators.fanout import heavy_keys
-from porchlight.operators.frames import lookup_join, union_all
+from porchlight.operators.fanout import heavy_keys, spread_join
+from porchlight.operators.frames import lookup_join, top_per_group, union_all
 from porchlight.operators.history import HAS_IDS
 from porchlight.operators.sparse import MAX_HUBS, Limits, Product, Rule, multiply
 from porchlight.sources.scratch import materialize
@@ -44,28 +44,53 @@ def offers(similar: Product, holdings: DataFrame, unseen: int | None = None, lim
     With ``unseen``, only so many that the user does not have are kept: by similarity, then count, then item.
     """
     close = similar.rows().where(f"score >= {CLOSE}").selectExpr("source", "target AS via", "score AS weight")
-    own = holdings.selectExpr("user_id AS source", "item_id AS skip")
-    left = close.unionByName(own if unseen else own.limit(0), allowMissingColumns=True)
+    if unseen:
+        left = close.unionByName(holdings.selectExpr("user_id AS source", "item_id AS skip"), allowMissingColumns=True)
+    else:
+        left = close.withColumn("skip", F.lit(None).cast(holdings.schema["item_id"].dataType))
     right = holdings.selectExpr("user_id AS via", "item_id AS target", "cnt AS value")
     return multiply(left, right, Rule(strongest=True, top=unseen), limits)
 
 
-def _offers_from(holdings: DataFrame, unseen: int | None, limits: Limits) -> Product:
+def _offers_from(holdings: DataFrame, unseen: int | None, limits: Limits) -> DataFrame:
+    """The rows of :func:`offers`, without pairing up a crowd of users who all have the same items."""
+    popular = heavy_keys(viewers(holdings), viewers(holdings), ["basket"], limits.lane_rows)
+    copies = _copies(holdings) if len(popular) >= CLOSE else None
+    if copies is not None:
+        holdings = materialize(holdings.join(copies, "user_id", "left_anti"))
     close = cooccurrence.neighbours(viewers(holdings), CLOSE, limits=limits).materialized()
-    return offers(close, holdings, unseen, limits)
+    offered = offers(close, holdings, unseen, limits)
+    rows = offered.ranked() if unseen else offered.rows()
+    if copies is None:
+        return rows
+    rows = materialize(rows)
+    return rows.union(spread_join(copies, rows, ["source"], limits.lane_rows).drop("source"))
+
+
+def _copies(holdings: DataFrame) -> DataFrame:
+    """``(source, user_id)`` for each user who has exactly the items of two users with lower ids.
+
+    The lowest of such a group takes all its credit, so a copy adds nothing as a neighbour and gets the same offers
+    as ``source``, the second. Item sets are told apart by their size and 128 bits of hash.
+    """
+    halves = (f"bit_xor(xxhash64({seed}, item_id))" for seed in (1, 2))
+    fingerprint = F.expr(f"concat_ws(' ', count(*), {', '.join(halves)}) AS items")
+    sets = materialize(holdings.groupBy("user_id").agg(fingerprint))
+    seconds = top_per_group(sets, ["items"], ["user_id"], 2).where("rank = 2").selectExpr("items", "user_id AS source")
+    return materialize(lookup_join(sets, seconds, ["items"]).where("user_id > source").select("source", "user_id"))
 
 
 def from_neighbours(history: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """For each user who has any neighbour: their own rows, and every item of their close neighbours."""
     holdings = holdings_of(history)
     own = own_rows(history, cooccurrence.paired_members(viewers(holdings)))
-    offered = _offers_from(holdings, None, limits).rows()
+    offered = _offers_from(holdings, None, limits)
     return own.union(offered.selectExpr("source", "via", "score", "target", "value"))
 
 
 def unseen_from_neighbours(history: DataFrame, k: int, limits: Limits = Limits()) -> DataFrame:
     """Each user's ``k`` best unseen items from close neighbours."""
-    best = _offers_from(holdings_of(history), k, limits).ranked()
+    best = _offers_from(holdings_of(history), k, limits)
     return best.selectExpr(
         "source AS user_id", "rank", "target AS item_id", "via AS neighbour_id", "score AS similarity", "value AS cnt"
     )

@@ -7,6 +7,7 @@ from porchlight.jobs.index import own_rows
 from porchlight.jobs.layout import OWN_INDEX
 from porchlight.operators import listings
 from porchlight.operators.frames import newest, not_outdated
+from porchlight.sources.scratch import materialize
 from porchlight.sources.store import Store, Transaction
 from porchlight.sources.tables import Tables
 from porchlight.streaming.batches import DEFAULT_INTERVAL, Interval, commit_each_batch
@@ -18,7 +19,8 @@ def start_index_stream(
     """Upsert ``inventory`` rows that may come out of order; a version never replaces a later one."""
 
     def apply(batch: DataFrame, work: Transaction) -> None:
-        rows = own_rows(tables, newest(listings.changed_since(batch, None), ["id"], "updated_at"))
-        work.upsert(OWN_INDEX, not_outdated(rows, work.read(OWN_INDEX), OWN_INDEX.key, "updated_at"))
+        latest = materialize(newest(listings.changed_since(batch, None), ["id"], "updated_at"))
+        stored = work.read(OWN_INDEX).join(latest.selectExpr("id AS inventory_id"), "inventory_id", "left_semi")
+        work.upsert(OWN_INDEX, not_outdated(own_rows(tables, latest), stored, OWN_INDEX.key, "updated_at"))
 
     return commit_each_batch(versions, index, apply, checkpoint, interval)

@@ -55,7 +55,8 @@ class KafkaTopic:
         self._configured(as_records(messages).write).save(topic=self.name)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return from_records(self._configured(spark.readStream).load(subscribe=self.name, includeHeaders=True))
+        reader = self._configured(spark.readStream.option("startingOffsets", "earliest"))
+        return from_records(reader.load(subscribe=self.name, includeHeaders=True))
 
     def _configured(self, reader_or_writer):
         return reader_or_writer.format("kafka").option("kafka.bootstrap.servers", self.servers).options(**self.options)

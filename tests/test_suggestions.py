@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from itertools import permutations
 
 import pytest
+from pyspark.sql import functions as F
 
 from porchlight.operators import cooccurrence, history, suggestions
 from porchlight.operators.sparse import Limits
@@ -47,6 +48,21 @@ def test_a_crawler_is_not_multiplied_out(spark):
     )
 
 
+def test_a_crowd_of_identical_users_is_not_paired_up(spark):
+    """Users 0 to 49,999 all have listings 1 and 2, which would be 2.5 billion close pairs."""
+    crowd = spark.range(100_000).selectExpr("id DIV 2 AS user_id", "id % 2 + 1 AS item_id", "int(id DIV 2) AS cnt")
+    rows = crowd.union(frame(spark, HISTORY, [(60_000, item, 7) for item in (1, 2, 3)]))
+    offered = suggestions.from_neighbours(rows).where("similarity > 0")
+    assert_rows(
+        offered.groupBy("neighbour_id", "similarity", "item_id", "cnt").agg(F.count("*"), F.min("user_id")),
+        [
+            *((0, 2, item, 0, 50_000, 1) for item in (1, 2)),
+            *((1, 2, item, 1, 1, 0) for item in (1, 2)),
+            (60_000, 2, 3, 7, 50_000, 0),
+        ],
+    )
+
+
 def test_coverage_of_nothing_is_zero(spark):
     assert_rows(suggestions.coverage(history.fields(frame(spark, "line string"))), [(0,) * 7])
 
