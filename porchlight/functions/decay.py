@@ -1,4 +1,4 @@
-"""Fading a whole-number score. Each step rounds down, so n steps differ from one multiplication by a power."""
+"""Fading a whole-number score. Each step is floored, so n steps differ from one multiplication by a power."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -1,9 +1,11 @@
 """One tile of a sparse matrix product, by expanding its terms, sorting them and combining the runs.
 
-Ids are replaced by their positions in sorted arrays, so comparing two codes compares the ids.
+Ids are replaced by their positions in sorted arrays, so comparing two codes compares the ids. A term is the position
+of a link on the left and of an item on the right.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +16,17 @@ Columns = dict[str, np.ndarray]
 _TERMS_AT_ONCE = 1 << 16
 
 
-def multiply_tile(
-    links: pa.Table, lists: pa.Table, strongest: bool, merits: Sequence[str], at_least: int, top: int | None
-) -> pa.Table:
+class Options(NamedTuple):
+    """The rule of the product, and the length above which a list is worth cutting short."""
+
+    strongest: bool
+    merits: Sequence[str]
+    at_least: int
+    top: int | None
+    long_list: int
+
+
+def multiply_tile(links: pa.Table, lists: pa.Table, options: Options) -> pa.Table:
     """``(source, entries)`` from ``links(source, via, weight, skip)`` and ``lists(owner, entries(target, value))``."""
     lists = lists.sort_by("owner")
     listed = pc.list_flatten(lists["entries"]).combine_chunks()
@@ -34,14 +44,19 @@ def multiply_tile(
         "skip": _codes(links["skip"], targets),
         "first": (np.cumsum(lengths) - lengths)[via],
         "length": lengths[via],
+        "is_cut": np.zeros(len(via), bool),
     }
-    right = {"target": _codes(listed.field("target"), targets), "value": listed.field("value").to_numpy()}
+    right = {"target": _codes(listed.field("target"), targets), "value": np.array(listed.field("value"))}
 
-    parts = [_ranked(_entries(chunk, right, strongest, at_least), merits, top) for chunk in _chunks(left)]
+    index = None
+    if (options.top or options.at_least > 1) and lengths.max() > options.long_list:
+        index = _sort_long_lists(right, lengths, options.long_list)
+        _cut_longest_links(left, options)
+    parts = [_ranked(_entries(chunk, right, index, options), options) for chunk in _chunks(left)]
     found = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
 
     fields = {"target": targets.take(found["target"]), "score": found["score"]}
-    if strongest:
+    if options.strongest:
         fields |= {"via": vias.take(found["via"]), "value": found["value"]}
     entries = pa.StructArray.from_arrays(list(fields.values()), list(fields))
     starts = _run_starts(found["row"])
@@ -49,6 +64,32 @@ def multiply_tile(
     return pa.table({"source": sources.take(found["row"][starts]), "entries": packed})
 
 
+def _sort_long_lists(right: Columns, lengths: np.ndarray, long_list: int) -> Columns:
+    """Put each long list's best items first, and return an index from ``(via, target)`` codes to those items."""
+    via = np.repeat(np.arange(len(lengths)), lengths)
+    items = np.flatnonzero(lengths[via] > long_list)
+    best_first = items[np.lexsort((right["target"][items], -right["value"][items], via[items]))]
+    for column in right.values():
+        column[items] = column[best_first]
+    codes = _pair_codes(via[items], right["target"][items])
+    return _take({"code": codes, "item": items}, np.argsort(codes))
+
+
+def _cut_longest_links(left: Columns, options: Options) -> None:
+    """Shorten each source's longest list to the head that can yield a kept entry without any other link's help."""
+    rows, lengths, weights = left["row"], left["length"], left["weight"]
+    order = np.lexsort((-lengths, rows))
+    longest = order[_run_starts(rows[order])]
+    depth = np.zeros(len(longest))
+    if options.top:
+        depth += options.top + np.bincount(rows, left["skip"] >= 0)
+        if options.strongest:
+            depth += np.bincount(rows, lengths * (weights == weights[longest][rows])) - lengths[longest]
+    is_cut = lengths[longest] > np.maximum(depth, options.long_list)
+    lengths[longest[is_cut]] = depth[is_cut]
+    left["is_cut"][longest[is_cut]] = True
+
+
 def _chunks(left: Columns) -> list[Columns]:
     """The links of whole sources, each source's strongest first, in chunks whose terms fit in the processor's cache."""
     order = np.lexsort((left["via"], -left["weight"], left["row"]))
@@ -59,35 +100,50 @@ def _chunks(left: Columns) -> list[Columns]:
     return [_take(left, chunk) for chunk in np.split(order, cuts[1:])]
 
 
-def _entries(left: Columns, right: Columns, strongest: bool, at_least: int) -> Columns:
-    """One entry per source and target that is kept, ordered by both."""
+def _terms(left: Columns, right: Columns, index: Columns | None) -> tuple[np.ndarray, np.ndarray]:
+    """All terms of the links. From the tail of a cut list come only those whose target has a term already."""
     lengths = left["length"]
     link = np.repeat(np.arange(len(lengths)), lengths)
     item = np.arange(len(link)) + (left["first"] - (np.cumsum(lengths) - lengths))[link]
-    pairs = _pair_codes(left["row"][link], right["target"][item])
+    if not left["is_cut"].any():
+        return link, item
 
+    cut_links = np.flatnonzero(left["is_cut"])
+    cut_sibling = np.append(cut_links, -1)[_positions(left["row"], left["row"][cut_links])]
+    asked = np.sort(_pair_codes(cut_sibling[link], right["target"][item])[cut_sibling[link] >= 0])
+    tail_link, target = np.divmod(asked[_run_starts(asked)], 1 << 32)
+    place = _positions(_pair_codes(left["via"][tail_link], target), index["code"])
+    tail_item = index["item"][place]
+    in_tail = (place >= 0) & (tail_item >= (left["first"] + lengths)[tail_link])
+    return np.append(link, tail_link[in_tail]), np.append(item, tail_item[in_tail])
+
+
+def _entries(left: Columns, right: Columns, index: Columns | None, options: Options) -> Columns:
+    """One entry per source and target that is kept, ordered by both."""
+    link, item = _terms(left, right, index)
+    pairs = _pair_codes(left["row"][link], right["target"][item])
     order = np.argsort(pairs)
     runs = _run_starts(pairs[order])
-    if strongest:
-        term = np.minimum.reduceat(order, runs)
-        score = left["weight"][link[term]]
+    link, item = link[order], item[order]
+    if options.strongest:
+        link, item = np.divmod(np.minimum.reduceat(_pair_codes(link, item), runs), 1 << 32)
+        score = left["weight"][link]
     else:
-        term = order[runs]
-        score = np.add.reduceat((left["weight"][link] * right["value"][item])[order], runs)
+        score = np.add.reduceat(left["weight"][link] * right["value"][item], runs)
+        link, item = link[runs], item[runs]
 
     skipped = np.sort(_pair_codes(left["row"], left["skip"]))
-    is_skipped = np.append(skipped, -1)[np.searchsorted(skipped, pairs[term])] == pairs[term]
-    kept = (score >= at_least) & ~is_skipped
-    link, item = link[term[kept]], item[term[kept]]
+    kept = (score >= options.at_least) & (_positions(pairs[order[runs]], skipped) < 0)
+    link, item = link[kept], item[kept]
     return {"row": left["row"][link], "via": left["via"][link], "score": score[kept], **_take(right, item)}
 
 
-def _ranked(entries: Columns, merits: Sequence[str], top: int | None) -> Columns:
+def _ranked(entries: Columns, options: Options) -> Columns:
     """Each source's entries, best first. The sort is stable, so ties stay in target order."""
     rows = entries["row"]
-    order = np.lexsort((*(-entries[name] for name in reversed(merits)), rows))
-    if top is not None:
-        order = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < top]
+    order = np.lexsort((*(-entries[name] for name in reversed(options.merits)), rows))
+    if options.top:
+        order = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < options.top]
     return _take(entries, order)
 
 
@@ -96,9 +152,15 @@ def _codes(ids: pa.Array | pa.ChunkedArray, known: pa.Array) -> np.ndarray:
     return pc.index_in(ids.cast(known.type), known).fill_null(-1).to_numpy().astype(np.int64)
 
 
-def _pair_codes(rows: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """One sortable number per source and target; -1 where the target is unknown."""
-    return rows << 32 | targets
+def _pair_codes(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """One sortable number per two codes; negative where either is -1."""
+    return high << 32 | low
+
+
+def _positions(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Where each non-negative value lies in a sorted array, or -1."""
+    places = np.searchsorted(ordered, values)
+    return np.where(ordered.take(places, mode="clip") == values, places, -1)
 
 
 def _run_starts(ordered: np.ndarray) -> np.ndarray:

@@ -22,7 +22,7 @@ PAGE_SIZE = 1000
 _TAG_SOURCES = ("city_id", "district_id", "block_id", "community_id", "bedrooms", "price")
 _DATED = "created_at IS NOT NULL AND updated_at IS NOT NULL"
 _NO_GRADE = "0"
-_SURVEYED = 2
+_INSPECTED = 2
 
 
 def both_kinds(own: DataFrame, marketing: DataFrame, *columns: str) -> DataFrame:
@@ -100,7 +100,7 @@ def marketing_index(marketing: DataFrame, seed: int = 0) -> DataFrame:
         "inventory_type_id": F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(len(GRADES) + 1)).cast("int"),
         "is_real": F.lit(1),
         "status": F.lit(ON_SALE),
-        "survey_status": F.lit(_SURVEYED),
+        "survey_status": F.lit(_INSPECTED),
         "is_marketing": F.lit(1),
     }
     return marketing.where(_DATED).withColumns(filled).selectExpr(*INDEX_COLUMNS)

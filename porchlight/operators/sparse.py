@@ -6,8 +6,10 @@
 
 Terms outnumber the input many times over, so they are not shuffled. Sources are dealt into tiles of bounded work,
 each tile receives the lists of targets that its sources need, and it returns every source's entries finished and
-sorted. Only *wide* sources take another way, through joins that spill and split: those with more terms than fit in
-a tile, and those that pass through a *hub*, a via whose terms need not all be formed.
+sorted. When only the best entries are wanted, a tile does not multiply out a source's longest list.
+
+*Wide* sources take another way, through joins that spill and split: those whose lists do not fit in a tile, and
+those with several *hubs*, the few vias that account for most terms. That way avoids multiplying out hubs too.
 """
 
 from dataclasses import dataclass, replace
@@ -37,6 +39,7 @@ class Limits:
 
     tile_terms: int = 4_000_000
     hub_terms: int = 100_000_000
+    long_list: int = 2000
     lane_rows: int = LANE_ROWS
 
 
@@ -53,6 +56,10 @@ class Rule:
     at_least: int = 1
     top: int | None = None
 
+    def __post_init__(self) -> None:
+        if self.top is not None and self.top < 1:
+            raise ValueError("a top holds at least one entry")
+
     @property
     def fields(self) -> list[str]:
         return ["target", "score", "via", "value"] if self.strongest else ["target", "score"]
@@ -105,27 +112,35 @@ class Product:
 def multiply(left: DataFrame, right: DataFrame, rule: Rule = Rule(), limits: Limits = Limits()) -> Product:
     """The exact product. Both inputs are read several times, so they should be cheap to read."""
     sizes = key_sizes(left, right, ["via"])
-    totals = sizes.selectExpr("sum(joined_rows)", "max(joined_rows)", "sum(right_rows)").first()
-    terms, heaviest, right_rows = (total or 0 for total in totals)
-    hub_terms = limits.hub_terms if rule.is_selective else heaviest
-
+    totals = sizes.selectExpr("sum(joined_rows + left_rows)", "max(joined_rows)", "sum(left_rows + right_rows)").first()
+    work, heaviest, input_rows = (total or 0 for total in totals)
+    hub_terms = max(limits.hub_terms, work / MAX_HUBS) if rule.is_selective else heaviest
+    if heaviest <= hub_terms and input_rows <= limits.tile_terms:
+        return Product(rule, _by_tiles(left, right, rule, work, limits), None)
+
+    sizes = materialize(sizes)
+    is_hub = f"joined_rows > {hub_terms}"
+    loads = left.join(sizes, "via", "left").fillna(0, ["right_rows", "joined_rows"]).groupBy("source")
+    loads = materialize(
+        loads.agg(
+            F.expr(f"sum(1 + if({is_hub}, 0D, right_rows)) AS work"),
+            F.expr(f"sum(1 + right_rows) > {limits.tile_terms} OR count_if({is_hub}) > 1 AS is_wide"),
+        )
+    )
+    work, any_wide = loads.selectExpr("sum(if(is_wide, 0, work))", "any(is_wide)").first()
     loose = None
-    if heaviest > hub_terms or right_rows > limits.tile_terms:
-        sizes = materialize(sizes)
-        reach = left.join(sizes, "via").groupBy("source")
-        reach = reach.agg(F.expr("sum(right_rows) AS terms"), F.expr("max(joined_rows) AS heaviest"))
-        wide = materialize(reach.where(f"terms > {limits.tile_terms} OR heaviest > {hub_terms}"))
-        if wide_terms := wide.selectExpr("sum(double(terms))").first()[0]:
-            loose = _by_joins(materialize(left.join(wide, "source", "left_semi")), right, sizes, rule, limits.lane_rows)
-            left, terms = left.join(wide, "source", "left_anti"), terms - wide_terms
-            right = lookup_join(right, left.select("via").distinct(), ["via"], "left_semi")
-    return Product(rule, _by_tiles(left, right, rule, ceil(terms / limits.tile_terms)), loose)
-
-
-def _by_tiles(left: DataFrame, right: DataFrame, rule: Rule, tiles: int) -> DataFrame:
-    """The packed entries of sources that fit in a tile. No list that they need is longer than a tile either."""
+    if any_wide:
+        wide = materialize(loads.where("is_wide").select("source"))
+        loose = _by_joins(materialize(left.join(wide, "source", "left_semi")), right, sizes, rule, limits.lane_rows)
+        left = left.join(wide, "source", "left_anti")
+    short_enough = right.join(materialize(sizes.where(f"right_rows > {limits.tile_terms}")), "via", "left_anti")
+    return Product(rule, _by_tiles(left, short_enough, rule, work or 0, limits), loose)
+
+
+def _by_tiles(left: DataFrame, right: DataFrame, rule: Rule, work: float, limits: Limits) -> DataFrame:
+    """The packed entries of sources that fit in a tile. No list on the right is longer than a tile either."""
     tasks = task_count(left.sparkSession)
-    tiles = tasks * max(1, ceil(tiles / tasks))
+    tiles = tasks * max(1, ceil(work / limits.tile_terms / tasks))
     links = left.selectExpr(f"int(pmod(xxhash64(source), {tiles})) AS tile", "source", "via", "weight", "skip")
     requests = links.where("via IS NOT NULL").selectExpr("via", "tile", "NULL AS entry")
     lists = requests.union(right.selectExpr("via", "NULL", "struct(target, value)")).groupBy("via")
@@ -135,10 +150,10 @@ def _by_tiles(left: DataFrame, right: DataFrame, rule: Rule, tiles: int) -> Data
 
     types = {**dict(left.dtypes), **dict(right.dtypes), "score": "bigint"}
     entry = ", ".join(f"{name} {types[name]}" for name in rule.fields)
-    options = {"strongest": rule.strongest, "merits": rule.merits, "at_least": rule.at_least, "top": rule.top}
+    options = kernel.Options(rule.strongest, rule.merits, rule.at_least, rule.top, limits.long_list)
 
     def multiply_tile(tile_links: pa.Table, tile_lists: pa.Table) -> pa.Table:
-        return kernel.multiply_tile(tile_links, tile_lists, **options)
+        return kernel.multiply_tile(tile_links, tile_lists, options)
 
     tiled = in_tiles(links, tiles).cogroup(in_tiles(delivered, tiles))
     return tiled.applyInArrow(multiply_tile, f"source {types['source']}, entries array<struct<{entry}>>")

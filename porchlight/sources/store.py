@@ -134,7 +134,10 @@ class Transaction(Snapshot):
         segments = [*kept, added]
         recent = _of_like_size(segments)
         if len(recent) >= SEGMENTS_PER_MERGE:
-            segments[-len(recent) :] = [self._write(table, self._latest(table, recent))]
+            merged = self._latest(table, recent)
+            if table.key and recent == segments:
+                merged = merged.where("NOT deleted")
+            segments[-len(recent) :] = [self._write(table, merged)]
         self.changed[table.name] = segments
         return _visible(table, self._scan(table, [added]))
 

@@ -17,7 +17,11 @@ RULES = {
     "strongest": Rule(strongest=True),
     "top strongest": Rule(strongest=True, top=3),
 }
-CUTS = {"tiles only": Limits(), "tiles and hubs": Limits(tile_terms=40, hub_terms=200, lane_rows=12)}
+CUTS = {
+    "whole lists": Limits(),
+    "cut lists": Limits(long_list=2),
+    "tiles and hubs": Limits(tile_terms=45, hub_terms=200, long_list=10, lane_rows=8),
+}
 
 
 def matrices(rule: Rule, seed: int = 0):
@@ -59,7 +63,7 @@ def test_product_equals_brute_force(spark, name, cut):
     left, right = matrices(rule)
     product = multiply(frame(spark, LEFT, left), frame(spark, RIGHT, right), rule, CUTS[cut]).materialized()
     expected = brute_force(left, right, rule)
-    assert (product.loose is None) == (cut == "tiles only")
+    assert (product.loose is None) == (cut != "tiles and hubs")
     assert_rows(product.lists(), expected.items())
     if rule.top:
         assert_rows(product.ranked(), [(s, n, *e) for s, found in expected.items() for n, e in enumerate(found, 1)])

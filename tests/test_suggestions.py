@@ -14,7 +14,7 @@ from tests.helpers import assert_rows, frame
 
 HISTORY = "user_id bigint, item_id bigint, cnt int"
 EXAMPLE = [(1, 10, 2), (1, 20, 1), (2, 10, 1), (2, 20, 3), (2, 30, 4), (3, 30, 1), (4, 40, 1)]
-TINY = Limits(tile_terms=150, hub_terms=60, lane_rows=7)
+TINY = Limits(tile_terms=60, hub_terms=60, long_list=5, lane_rows=7)
 
 
 def test_worked_example(spark):
