@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from porchlight.jobs.layout import CELLS, DECAYED_USERS
 from porchlight.operators import cells, decay, profile_cells
-from porchlight.operators.frames import not_outdated
+from porchlight.operators.frames import narrowed, not_outdated
 from porchlight.rules import DECAY_RATES, LOCAL_ZONE, Rates
 from porchlight.sources.store import Store
 
@@ -21,7 +21,8 @@ def _written_now(values: DataFrame) -> DataFrame:
 def merge_writes(writes: DataFrame, store: Store) -> None:
     """Merge dated writes, in any order, so that the latest ``written_at`` of each cell wins."""
     with store.transaction() as work:
-        work.upsert(CELLS, not_outdated(cells.current(writes), work.read(CELLS), cells.CELL_KEY, "written_at"))
+        stored = work.read(CELLS, lambda rows: narrowed(rows, writes.select("row_key")))
+        work.upsert(CELLS, not_outdated(cells.current(writes), stored, cells.CELL_KEY, "written_at"))
 
 
 def put(values: DataFrame, store: Store) -> None:

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from functools import partial
 from itertools import batched
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from porchlight.jobs import cells
 from porchlight.jobs.layout import CITY_DEMANDS, GATES, LAST_DEMANDS, SCORES, SEEN
 from porchlight.jobs.logs import logged_requests
 from porchlight.operators import access_log, activity, decay, demands, ledger, listings, profile_cells, scoring, seen
-from porchlight.operators.activity import Activity, Memory, tags_of
+from porchlight.operators.activity import Activity, Audience, Memory, tags_of
 from porchlight.operators.frames import lookup_join, union_all
 from porchlight.rules import DECAY_RATES, POINTS, Points, Rates
 from porchlight.session import side_by_side
@@ -28,12 +29,19 @@ from porchlight.sources.tables import Tables
 DAYS_PER_COMMIT = 31
 
 _REPLAYED_THROUGH = "replayed_through"
+
+
+class _CellForm(NamedTuple):
+    read: Callable[[DataFrame], DataFrame]
+    write: Callable[[DataFrame], DataFrame]
+
+
 _CELL_FORMS = {
-    SCORES: (profile_cells.read_scores, profile_cells.write_scores),
-    SEEN: (profile_cells.read_seen, profile_cells.write_seen),
-    CITY_DEMANDS: (profile_cells.read_city_demands, profile_cells.write_city_demands),
-    LAST_DEMANDS: (profile_cells.read_last_demands, profile_cells.write_last_demands),
-    GATES: (profile_cells.read_gates, profile_cells.write_gates),
+    SCORES: _CellForm(profile_cells.read_scores, profile_cells.write_scores),
+    SEEN: _CellForm(profile_cells.read_seen, profile_cells.write_seen),
+    CITY_DEMANDS: _CellForm(profile_cells.read_city_demands, profile_cells.write_city_demands),
+    LAST_DEMANDS: _CellForm(profile_cells.read_last_demands, profile_cells.write_last_demands),
+    GATES: _CellForm(profile_cells.read_gates, profile_cells.write_gates),
 }
 ALL_PARTS = tuple(_CELL_FORMS)
 
@@ -43,8 +51,7 @@ def import_cells(current_cells: DataFrame, store: Store, parts: Sequence[Table]
     with store.transaction() as work:
 
         def fill(table: Table) -> None:
-            read, _ = _CELL_FORMS[table]
-            work.replace(table, read(current_cells))
+            work.replace(table, _CELL_FORMS[table].read(current_cells))
 
         side_by_side(store.spark, *(partial(fill, table) for table in parts))
 
@@ -52,7 +59,7 @@ def import_cells(current_cells: DataFrame, store: Store, parts: Sequence[Table]
 def export_cells(store: Store, target: Store, parts: Sequence[Table] = ALL_PARTS) -> None:
     """Upsert a profile store, or some of its tables, into a store of JSON cells."""
     stored = store.snapshot()
-    cells.put(union_all(*(_CELL_FORMS[table][1](stored.read(table)) for table in parts)), target)
+    cells.put(union_all(*(_CELL_FORMS[table].write(stored.read(table)) for table in parts)), target)
 
 
 def _add(work: Transaction, gains: DataFrame) -> None:
@@ -99,7 +106,7 @@ def update_seen(current: DataFrame, store: Store) -> DataFrame:
 
 def _score_new(work: Transaction, current: DataFrame, sources: Sequence[str], tables: Tables, points: Points) -> None:
     events = seen.as_events(_merge_sets(work, current, sources))
-    _add(work, scoring.gains(scoring.listing_actions(events, tags_of(tables)), points))
+    _add(work, scoring.gains(scoring.listing_actions(events, tags_of(tables, events)), points))
 
 
 def score_likes(tables: Tables, store: Store, points: Points = POINTS) -> None:
@@ -134,7 +141,7 @@ def score_demands(tables: Tables, store: Store, points: Points = POINTS) -> None
 
         def rescore() -> None:
             gains = materialize(demands.full_gains(due, tables["community"], points, ledger.STAMP))
-            concerned = work.read(SCORES).join(resets, "user_id", "left_semi")
+            concerned = work.read(SCORES, lambda rows: rows.join(resets, "user_id", "left_semi"))
             work.upsert(SCORES, ledger.settle(concerned, gains, resets))
 
         side_by_side(store.spark, rescore, lambda: work.upsert(CITY_DEMANDS, demands.as_saved(due)))
@@ -184,9 +191,13 @@ def decay_through(store: Store, night: date, rates: Rates = DECAY_RATES) -> int:
         return nights
 
 
-def memory_of(stored: Snapshot) -> Memory:
-    """What a profile store remembers having scored."""
-    return Memory(stored.read(SEEN), stored.read(CITY_DEMANDS), stored.read(GATES))
+def activity_in(lines: DataFrame, tables: Tables, cipher: TokenCipher, stored: Snapshot) -> Activity:
+    """What log lines set off, given what a profile store remembers having scored."""
+
+    def recall(audience: Audience) -> Memory:
+        return Memory(*(stored.read(table, audience.narrow) for table in (SEEN, CITY_DEMANDS, GATES)))
+
+    return activity.triggered_by(access_log.valid_requests(lines, cipher), tables, recall)
 
 
 def remember(work: Transaction, happened: Activity, *other_writes: Callable[[], object]) -> None:
@@ -219,7 +230,8 @@ def replay_log(
         nights = lookup("log_day", {day: night for night, day in enumerate(days)})
         lines = log.where(F.col("log_day").between(days[0], days[-1])).withColumn("night", nights)
         with store.transaction() as work:
-            happened = activity.triggered_by(access_log.valid_requests(lines, cipher), tables, memory_of(work))
+            happened = activity_in(lines, tables, cipher, work)
             rescored = partial(activity.applied_to, work.read(SCORES), happened, tables, points, len(days), rates)
             remember(work, happened, lambda: work.replace(SCORES, rescored()))
-            work.marks |= dict.fromkeys((_REPLAYED_THROUGH, cells.DECAYED_THROUGH), days[-1].isoformat())
+            work.marks[_REPLAYED_THROUGH] = through = days[-1].isoformat()
+            work.marks[cells.DECAYED_THROUGH] = max(through, work.marks.get(cells.DECAYED_THROUGH, ""))

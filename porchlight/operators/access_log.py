@@ -1,8 +1,8 @@
 """From raw access-log lines to identified requests, searches and views.
 
 Parsing works row by row. Decrypting a token costs several times as much as all the rest, so it is done once per
-distinct token and joined back, with a crawler's token spread over many tasks. Columns other than
-``line`` are carried along.
+distinct token and joined back, with a crawler's token spread over many tasks. Columns other than ``line`` are
+carried along.
 """
 
 from collections.abc import Mapping

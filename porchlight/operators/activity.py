@@ -6,13 +6,14 @@ on a score, so all of them are found at once with joins, and only their order is
 the struct ``(night, line_id, city_id)`` of the request that set them off.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.operators import access_log, demands, ledger, listings, scoring, seen
-from porchlight.operators.frames import lookup_join, union_all
+from porchlight.operators.frames import lookup_join, narrowed, union_all
 from porchlight.operators.ledger import STAMP
 from porchlight.rules import DECAY_RATES, POINTS, Points, Rates
 from porchlight.session import side_by_side
@@ -70,9 +71,14 @@ class Activity:
         return self.like_changes.drop("step").unionByName(seen.replay_changes(self.replayed))
 
 
-def tags_of(tables: Tables) -> DataFrame:
-    """The tags of all listings in a set of input tables."""
-    return listings.tags(tables["inventory"], tables["house"], tables["community"], tables["marketing_inventory"])
+def tags_of(tables: Tables, wanted: DataFrame | None = None) -> DataFrame:
+    """The tags of all listings in a set of input tables, or at least of each ``inventory_id`` that is ``wanted``."""
+    own, house, marketing = tables["inventory"], tables["house"], tables["marketing_inventory"]
+    if wanted is not None:
+        ids = wanted.selectExpr("inventory_id AS id")
+        own, marketing = narrowed(own, ids), narrowed(marketing, ids)
+        house = narrowed(house, own.selectExpr("house_id AS id"))
+    return listings.tags(own, house, tables["community"], marketing)
 
 
 def opened_gates(requests: DataFrame, known: DataFrame, order: str) -> DataFrame:
@@ -82,8 +88,11 @@ def opened_gates(requests: DataFrame, known: DataFrame, order: str) -> DataFrame
     return both.join(known, [*seen.SET_KEY, "event_day"], "left_anti")
 
 
-def triggered_by(requests: DataFrame, tables: Tables, memory: Memory) -> Activity:
-    """Follow valid requests in order of ``night``, if they have that column, and then of ``line_id``."""
+def triggered_by(requests: DataFrame, tables: Tables, recall: Callable[[Audience], Memory]) -> Activity:
+    """Follow valid requests in order of ``night``, if they have that column, and then of ``line_id``.
+
+    ``recall`` gives the memory of the requests' users, once those are known.
+    """
     if "night" not in requests.columns:
         requests = requests.withColumn("night", F.lit(0))
     requests = materialize(access_log.with_intent(requests).drop("log_day"))
@@ -97,18 +106,19 @@ def triggered_by(requests: DataFrame, tables: Tables, memory: Memory) -> Activit
         """A constant range of days, by which the scan skips other partitions."""
         return F.col(column).between(*(F.date_add(F.lit(day).cast("date"), offset) for day in days))
 
-    stored_sets = audience.narrow(memory.seen)
+    memory = recall(audience)
     liked = seen.liked_listings(audience.narrow(tables["member_likes"]), tables["article"])
-    forms = demands.changed(demands.per_city(audience.narrow(tables["member_demand"])), audience.narrow(memory.demands))
-    gates = opened_gates(firsts, audience.narrow(memory.gates.where(within_days("event_day", 0))), "step")
+    forms = demands.changed(demands.per_city(audience.narrow(tables["member_demand"])), memory.demands)
+    gates = opened_gates(firsts, memory.gates.where(within_days("event_day", 0)), "step")
     snapshots = audience.narrow(tables["user_daily"].where(within_days("p_dt", -1)))
     like_changes, due_demands, replayed = side_by_side(
         requests.sparkSession,
-        lambda: materialize(_like_changes(firsts, liked, stored_sets)),
+        lambda: materialize(_like_changes(firsts, liked, memory.seen)),
         lambda: materialize(_due_demands(firsts, forms)),
-        lambda: materialize(_replayed(gates, snapshots, stored_sets)),
+        lambda: materialize(_replayed(gates, snapshots, memory.seen)),
     )
-    views = lookup_join(requests, listings.article_listings(tables["article"]), ["article_id"])
+    articles = narrowed(tables["article"], requests.selectExpr("article_id AS id"))
+    views = lookup_join(requests, listings.article_listings(articles), ["article_id"])
     return Activity(
         audience=audience,
         searches=requests.where("search IS NOT NULL").selectExpr("user_id", "search.*", _STEP),
@@ -156,7 +166,10 @@ def applied_to(
     nights: int = 0,
     rates: Rates = DECAY_RATES,
 ) -> DataFrame:
-    """The profile rows that the activity, and any ``nights`` among and after it, change or create."""
+    """The profile rows that the activity, and any ``nights`` among and after it, change or create.
+
+    Without nights, ``profile`` need hold only the rows of the activity's audience.
+    """
     # A user has at most one reset per city.
     resets = activity.demands.groupBy("user_id").agg(F.expr("collect_list(step) AS resets"))
 
@@ -166,9 +179,10 @@ def applied_to(
         return lookup_join(events, resets, ["user_id"], "left").selectExpr(*events.columns, *stamp)
 
     on_listings = activity.views.unionByName(seen.as_events(activity.new_items, "step"))
+    tags = tags_of(tables, on_listings)
     actions = union_all(
         scoring.search_actions(stamped(activity.searches, "false"), STAMP),
-        scoring.listing_actions(stamped(on_listings, f"action IN {seen.SNAPSHOT_SOURCES}"), tags_of(tables), STAMP),
+        scoring.listing_actions(stamped(on_listings, f"action IN {seen.SNAPSHOT_SOURCES}"), tags, STAMP),
     )
     actions, demand_gains = side_by_side(
         profile.sparkSession,
@@ -176,5 +190,4 @@ def applied_to(
         lambda: materialize(demands.full_gains(activity.demands, tables["community"], points, STAMP)),
     )
     gains = scoring.gains(actions, points, STAMP).unionByName(demand_gains)
-    concerned = profile if nights else activity.audience.narrow(profile)
-    return ledger.settle(concerned, gains, activity.demands.selectExpr("user_id", "city", *STAMP), nights, rates)
+    return ledger.settle(profile, gains, activity.demands.selectExpr("user_id", "city", *STAMP), nights, rates)

@@ -45,6 +45,18 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return left.join(right, [*on, "_fingerprint"], how).drop("_fingerprint")
 
 
+def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least those rows of a table that match ``keys`` on all of its columns.
+
+    A small batch would otherwise make Spark shuffle every large table that it is left-joined to. A table that is
+    small enough to be broadcast is returned whole.
+    """
+    estimated_bytes = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if estimated_bytes <= table.sparkSession._jconf.autoBroadcastJoinThreshold():
+        return table
+    return lookup_join(table, keys.distinct(), keys.columns, "left_semi").selectExpr(*table.columns)
+
+
 def in_tiles(rows: DataFrame, tiles: int) -> GroupedData:
     """Group rows by their number ``tile``. Tiles are dealt to tasks in turn, where hashing would load them unevenly."""
     partitions = min(max(tiles, 1), _TILE_WAVES * task_count(rows.sparkSession))

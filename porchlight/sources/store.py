@@ -14,7 +14,7 @@ import threading
 import time
 from bisect import bisect_left
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -30,6 +30,12 @@ SEGMENTS_PER_MERGE = 8
 SMALL_CHANGES_BYTES = 1 << 20
 RETENTION_SECONDS = 6 * 3600
 
+KeyFilter = Callable[[DataFrame], DataFrame]
+
+
+def _all_rows(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 class ConcurrentCommitError(RuntimeError):
     """Another writer committed first. Nothing of the failed transaction is visible, so it can be run again."""
@@ -64,16 +70,19 @@ class Snapshot:
         self.marks: dict[str, str | int] = commit.get("marks", {})
         self.segments = {name: [Segment(*s) for s in found] for name, found in commit.get("tables", {}).items()}
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's current rows; none when it was never written."""
+    def read(self, table: Table, narrow: KeyFilter = _all_rows) -> DataFrame:
+        """The table's current rows; none when it was never written.
+
+        ``narrow`` picks rows by their key. It is applied to the scan, before any versions are shuffled to be merged.
+        """
         segments = self.segments.get(table.name, [])
         changes = segments[1:]
         if table.key and changes and sum(segment.size for segment in changes) <= SMALL_CHANGES_BYTES:
             # The first and largest segment is only filtered, not shuffled.
             changed = F.broadcast(self._scan(table, changes).selectExpr(*table.key))
-            untouched = self._latest(table, segments[:1]).join(changed, list(table.key), "left_anti")
-            return _visible(table, untouched.unionByName(self._latest(table, changes)))
-        return _visible(table, self._latest(table, segments))
+            untouched = self._latest(table, segments[:1], narrow).join(changed, list(table.key), "left_anti")
+            return _visible(table, untouched.unionByName(self._latest(table, changes, narrow)))
+        return _visible(table, self._latest(table, segments, narrow))
 
     def _scan(self, table: Table, segments: Sequence[Segment]) -> DataFrame:
         schema = f"{table.schema}{', deleted boolean' if table.key else ''}, segment string"
@@ -82,8 +91,8 @@ class Snapshot:
             return self.spark.range(1).selectExpr(f"inline(CAST(array() AS array<struct<{schema}>>))").limit(0)
         return self.spark.read.load(paths, table.format, schema, basePath=self._folder / table.name, lineSep="\n")
 
-    def _latest(self, table: Table, segments: Sequence[Segment]) -> DataFrame:
-        rows = self._scan(table, segments)
+    def _latest(self, table: Table, segments: Sequence[Segment], narrow: KeyFilter = _all_rows) -> DataFrame:
+        rows = narrow(self._scan(table, segments))
         if len(segments) <= 1 or not table.key:
             return rows.drop("segment")
         values = [name for name in (*table.types, "deleted") if name not in table.key]

@@ -5,12 +5,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from porchlight.jobs.layout import MEMBERSHIPS, PAIRS
 from porchlight.operators import cooccurrence, history
-from porchlight.operators.frames import lookup_join
+from porchlight.operators.frames import narrowed
 from porchlight.sources.store import Store, Transaction
 from porchlight.streaming.batches import DEFAULT_INTERVAL, Interval, commit_each_batch
 
-_BASKET = ["feed", "basket"]
-
 
 def start_cooccurrence(
     lines: DataFrame, store: Store, checkpoint: str, interval: Interval = DEFAULT_INTERVAL
@@ -21,13 +19,12 @@ def start_cooccurrence(
     """
 
     def apply(batch: DataFrame, work: Transaction) -> None:
-        known = work.read(MEMBERSHIPS)
         viewed = history.clean(batch).selectExpr("feed", "user_id AS basket", "item_id AS member").distinct()
+        known = narrowed(work.read(MEMBERSHIPS), viewed.select("feed", "basket"))
         new = work.append(MEMBERSHIPS, viewed.join(known, viewed.columns, "left_anti"))
-        reopened = lookup_join(known, new.select(*_BASKET).distinct(), _BASKET, "left_semi")
-        concerned = new.unionByName(reopened).select("feed", "member").distinct()
-        held = work.read(PAIRS).join(concerned, concerned.columns, "left_semi").withColumnRenamed("shared", "held")
-        grown = cooccurrence.added_pairs(new, reopened, ["feed"]).join(held, list(PAIRS.key), "left")
+        concerned = new.union(known).select("feed", "member")
+        held = work.read(PAIRS, lambda rows: narrowed(rows, concerned)).withColumnRenamed("shared", "held")
+        grown = cooccurrence.added_pairs(new, known, ["feed"]).join(held, list(PAIRS.key), "left")
         work.upsert(PAIRS, grown.selectExpr(*PAIRS.key, "shared + coalesce(held, 0) AS shared"))
 
     return commit_each_batch(lines, store, apply, checkpoint, interval)

@@ -11,9 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from porchlight.functions.tokens import TokenCipher
 from porchlight.jobs.layout import CHANGED_USERS, GATES, SCORES
-from porchlight.jobs.profiles import memory_of, remember
+from porchlight.jobs.profiles import activity_in, remember
 from porchlight.operators import access_log, activity
+from porchlight.operators.frames import narrowed
 from porchlight.rules import POINTS, Points
+from porchlight.sources.scratch import materialize
 from porchlight.sources.store import Store, Transaction
 from porchlight.sources.tables import Tables
 from porchlight.streaming.batches import DEFAULT_INTERVAL, Interval, commit_each_batch
@@ -37,12 +39,12 @@ def start_profile_stream(
     """
 
     def apply(batch: DataFrame, work: Transaction) -> None:
-        requests = access_log.valid_requests(source.lines(batch), cipher)
-        happened = activity.triggered_by(requests, tables, memory_of(work))
+        happened = activity_in(source.lines(batch), tables, cipher, work)
 
         def rescore() -> None:
             if points is not None:
-                work.upsert(SCORES, activity.applied_to(work.read(SCORES), happened, tables, points))
+                profile = work.read(SCORES, happened.audience.narrow)
+                work.upsert(SCORES, activity.applied_to(profile, happened, tables, points))
 
         def report() -> None:
             if report_changes:
@@ -78,6 +80,8 @@ def start_gate_stream(
 
     def apply(batch: DataFrame, work: Transaction) -> None:
         requests = access_log.valid_requests(source.lines(batch), cipher)
-        work.append(GATES, activity.opened_gates(requests, work.read(GATES), "line_id"))
+        firsts = materialize(requests.groupBy("user_id", "event_day").agg(F.expr("min(line_id) AS line_id")))
+        known = work.read(GATES, lambda rows: narrowed(rows, firsts.select("user_id", "event_day")))
+        work.append(GATES, activity.opened_gates(firsts, known, "line_id"))
 
     return commit_each_batch(source.stream, store, apply, checkpoint, interval)

@@ -6,7 +6,7 @@ import pytest
 
 from porchlight.session import start_session
 from porchlight.sources.store import Store
-from tests.helpers import Sample
+from tests.helpers import Sample, settings
 from tests.odd_tables import write_odd_tables
 
 
@@ -41,6 +41,13 @@ def data(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def all_tables_large(spark):
+    """Make Spark and the library treat every table as too large to broadcast."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, tmp_path / "store")

@@ -64,6 +64,7 @@ def test_unknown_tests_are_refused(spark):
         cells.scan_where(_cells(spark), mode="most")
 
 
+@pytest.mark.usefixtures("all_tables_large")
 def test_an_older_write_never_wins_and_deleting_twice_is_harmless(spark, store):
     jobs.merge_writes(_cells(spark, ("a", "f", "q", "new", LATE), ("a", "f", "r", "x"), ("b", "f", "q", "y")), store)
     jobs.merge_writes(_cells(spark, ("a", "f", "q", "old")), store)

@@ -9,10 +9,9 @@ from tests.helpers import settings
 
 
 @pytest.fixture(autouse=True)
-def eight_tasks_and_no_broadcast(spark, monkeypatch):
+def eight_tasks_and_no_broadcast(spark, monkeypatch, all_tables_large):
     monkeypatch.setattr(fanout, "task_count", lambda _: 8)
-    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, changed):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 

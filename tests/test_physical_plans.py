@@ -4,9 +4,13 @@ import re
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from porchlight.jobs.layout import SEEN
 from porchlight.operators import listings, seen
+from porchlight.operators.activity import Audience
 from porchlight.plans import behaviour, cells, history, logs, profiles
+from tests.helpers import frame
 
 
 def plan_of(result, capsys) -> str:
@@ -48,3 +52,13 @@ def test_one_day_of_a_partitioned_snapshot_is_read(spark, odd, tmp_path, capsys)
     odd.tables["user_daily"].write.partitionBy("p_dt").parquet(str(tmp_path / "daily"))
     plan = plan_of(seen.on_day(spark.read.parquet(str(tmp_path / "daily")), date(2024, 3, 9)), capsys)
     assert re.search(r"PartitionFilters: .*= 2024-03-09", plan)
+
+
+def test_a_batch_filters_stored_versions_before_they_are_shuffled(spark, store, monkeypatch, capsys):
+    monkeypatch.setattr("porchlight.sources.store.SMALL_CHANGES_BYTES", 0)
+    for listing in (1, 2):
+        with store.transaction() as work:
+            work.upsert(SEEN, frame(spark, SEEN.schema, [("7", "like", listing)]))
+    store.snapshot().read(SEEN, Audience(F.broadcast(spark.range(3).toDF("fingerprint"))).narrow).explain()
+    top_down = capsys.readouterr().out
+    assert top_down.rindex("Exchange hashpartitioning") < top_down.index("LeftSemi")

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from porchlight.operators import activity
 from porchlight.plans import logs, profiles, streams
 from tests.helpers import assert_rows
 from tests.model import BLANK, Profiles, search_of
@@ -94,3 +95,9 @@ EXPECTED = {
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
 def test_query_matches_the_model(spark, data, query):
     assert_rows(query(spark, data.folder), EXPECTED[query](data.world))
+
+
+@pytest.mark.usefixtures("all_tables_large")
+def test_the_stream_gives_the_same_when_nothing_is_small_enough_to_broadcast(spark, odd, monkeypatch):
+    monkeypatch.setattr(activity, "MAX_BROADCAST_USERS", 0)
+    assert_rows(streams.streamed_profile(spark, odd.folder), served(odd.world).rows())

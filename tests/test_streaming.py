@@ -162,6 +162,7 @@ def test_the_profile_stream_survives_stops_before_and_after_a_commit(spark, odd,
     assert profiles.changes_since(store, store.snapshot().version).isEmpty()
 
 
+@pytest.mark.usefixtures("all_tables_large")
 def test_no_gate_opens_twice(spark, odd, inbox, log):
     store, source = imported_store(spark, odd.folder, GATES), sources.log_table(spark, inbox.path)
     in_two_runs(inbox, "access_log", log, lambda **run: profiles.start_gate_stream(source, SAMPLE_CIPHER, store, **run))
@@ -169,6 +170,7 @@ def test_no_gate_opens_twice(spark, odd, inbox, log):
     assert_rows(store.read(GATES).where("line_id IS NOT NULL"), expected)
 
 
+@pytest.mark.usefixtures("all_tables_large")
 def test_pairs_form_across_batches(spark, odd, inbox, store):
     feeds = ("listing", "community")
     lines = odd.database.sql("FROM history_lines").fetchall()
@@ -182,6 +184,7 @@ def test_pairs_form_across_batches(spark, odd, inbox, store):
     assert_rows(read_matrices(store), [row for row in odd.rows("feed_pairs") if row[0] in feeds])
 
 
+@pytest.mark.usefixtures("all_tables_large")
 def test_a_late_version_does_not_replace_a_newer_one(spark, odd, inbox, store):
     def version(listing: int, day: int, created: datetime | None = datetime(2024, 1, 1)) -> dict:
         return {"id": listing, "price": day, "created_at": created, "updated_at": datetime(2024, 3, day)}
