@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from porchlight.operators.frames import tasks_for
 from porchlight.session import task_count
 
 # Rows per lane. A key that yields more joined rows than two full lanes do is heavy.
@@ -43,8 +44,8 @@ def spread_join(
     rows meet exactly once. Both frames are read twice unless ``heavy`` is given.
     """
     spark = left.sparkSession
-    tasks = task_count(spark)
     heavy = heavy_keys(left, right, on, lane_rows) if heavy is None else heavy
+    tasks = task_count(spark) if heavy else tasks_for(left)
     lanes = ["left_rows", "right_rows"] if heavy else []
     if heavy:
         shapes = [

@@ -6,12 +6,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from porchlight.session import task_count
+from porchlight.session import core_count, task_count
 
 # A 64-bit id is cut into three digits; these are the widths of the lower two.
 _DIGIT_BITS = (18, 23)
-# Tiled work takes at most this many tasks per core; beyond that, a task does several tiles one after another.
+# Tiled work takes at most this many times the usual tasks; beyond that, a task does several tiles in turn.
 _TILE_WAVES = 16
+_BYTES_PER_TASK = 8 << 20
 
 
 def union_all(*frames: DataFrame) -> DataFrame:
@@ -19,9 +20,19 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """Tasks for a step that expands its input: one per core even when the input is small, and more as it grows."""
+    cores, most = core_count(rows.sparkSession), task_count(rows.sparkSession)
+    return cores if cores == most else min(max(cores, _estimated_bytes(rows) // _BYTES_PER_TASK), most)
+
+
 def across_cores(scanned: DataFrame) -> DataFrame:
     """Deal out a scan that has too few splits to keep the cores busy. A large input is not shuffled."""
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    cores = core_count(scanned.sparkSession)
     return scanned.repartition(cores) if 2 * scanned.rdd.getNumPartitions() < cores else scanned
 
 
@@ -51,8 +62,7 @@ def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
     A small batch would otherwise make Spark shuffle every large table that it is left-joined to. A table that is
     small enough to be broadcast is returned whole.
     """
-    estimated_bytes = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if estimated_bytes <= table.sparkSession._jconf.autoBroadcastJoinThreshold():
+    if _estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold():
         return table
     return lookup_join(table, keys.distinct(), keys.columns, "left_semi").selectExpr(*table.columns)
 

@@ -12,7 +12,7 @@ from porchlight.functions.json_text import gathered_object, json_object, nested_
 from porchlight.functions.text import id_set, lookup, unsigned
 from porchlight.functions.times import read_day, read_wall_time, write_wall_time
 from porchlight.operators.cells import CellName, as_cells, is_cell
-from porchlight.operators.frames import computed_once
+from porchlight.operators.frames import computed_once, tasks_for
 from porchlight.operators.scoring import PROFILE_KEY, TAG_NAME, TAG_VALUE, total
 from porchlight.rules import (
     BLANK_VALUES,
@@ -26,7 +26,6 @@ from porchlight.rules import (
     TAGS,
     TAGS_FAMILY,
 )
-from porchlight.session import task_count
 
 _DEMAND_FIELDS = text_fields([*DEMAND_MEMBERS.values(), "updated_at"])
 
@@ -41,7 +40,8 @@ def read_scores(cells: DataFrame) -> DataFrame:
     is_tags = F.expr(f"col_family = '{TAGS_FAMILY}' AND qualifier IN {TAGS}")
     needs = F.when(is_needs, nested_objects("cell_value", text_fields([*TAGS, "cnt"]))).otherwise(F.array())
     tags = F.when(is_tags, F.map_entries(json_object("cell_value"))).otherwise(F.array())
-    by_user = cells.where(is_needs | is_tags).repartition(task_count(cells.sparkSession), "row_key")
+    wanted = cells.where(is_needs | is_tags)
+    by_user = wanted.repartition(tasks_for(wanted), "row_key")
     members = by_user.select("row_key", "qualifier", F.inline(F.arrays_zip(needs, tags)).alias("need", "tag"))
     rows = members.where(f"need IS NOT NULL OR tag.key NOT IN {BLANK_VALUES}").selectExpr(
         "row_key AS user_id",

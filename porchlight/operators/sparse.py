@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from porchlight.kernels import sparse as kernel
 from porchlight.operators.fanout import LANE_ROWS, heavy_keys, key_sizes, spread_join
 from porchlight.operators.frames import in_tiles, lookup_join, top_per_group
-from porchlight.session import task_count
+from porchlight.session import core_count
 from porchlight.sources.scratch import materialize
 
 # How many hubs are avoided; the terms of any further ones are formed in full.
@@ -139,8 +139,8 @@ def multiply(left: DataFrame, right: DataFrame, rule: Rule = Rule(), limits: Lim
 
 def _by_tiles(left: DataFrame, right: DataFrame, rule: Rule, work: float, limits: Limits) -> DataFrame:
     """The packed entries of sources that fit in a tile. No list on the right is longer than a tile either."""
-    tasks = task_count(left.sparkSession)
-    tiles = tasks * max(1, ceil(work / limits.tile_terms / tasks))
+    cores = core_count(left.sparkSession)
+    tiles = cores * max(1, ceil(work / limits.tile_terms / cores))
     links = left.selectExpr(f"int(pmod(xxhash64(source), {tiles})) AS tile", "source", "via", "weight", "skip")
     requests = links.where("via IS NOT NULL").selectExpr("via", "tile", "NULL AS entry")
     lists = requests.union(right.selectExpr("via", "NULL", "struct(target, value)")).groupBy("via")

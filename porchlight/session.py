@@ -27,15 +27,14 @@ def start_session(name: str = "porchlight", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run inside the application's own process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+def core_count(spark: SparkSession) -> int:
+    """How many tasks can run at once."""
+    return spark.sparkContext.defaultParallelism
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a step needs when its cost lies in what it computes, not in the bytes it reads."""
-    cores = spark.sparkContext.defaultParallelism
-    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """How many tasks the session means a large step to have."""
+    return max(core_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:

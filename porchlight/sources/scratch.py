@@ -4,10 +4,11 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from pathlib import Path
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from porchlight.session import is_local
 from porchlight.sources.files import NO_SUCCESS_FILE, Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -16,14 +17,20 @@ _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=N
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
-    """The shared folder that the session names. Only a local session may fall back on a temporary one."""
+    """The shared folder that the session names.
+
+    Where it names none, a session on one machine takes a temporary folder, and a cluster one in its warehouse.
+    """
     context = spark.sparkContext
-    named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if named:
+    if named := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return named
-    if not is_local(spark):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if context.master.startswith("local"):
+        context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="porchlight-")).as_uri())
+    elif urlsplit(warehouse).scheme not in ("", "file"):
+        context.setCheckpointDir(f"{warehouse}/porchlight-scratch")
+    else:
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="porchlight-"))
     return context.getCheckpointDir()
 
 
