@@ -1,6 +1,7 @@
 """One local Spark session, the sample tables under ``TEST_DATA_DIR``, and small odd tables made for the tests."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -41,6 +42,28 @@ def data(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def started(request):
+    """The results of a module's selected ``query`` and ``data`` pairs, computed a few at a time to use the cores."""
+    cases = [item.callspec.params for item in request.session.items if _wants_result(item, request.module)]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (case["query"], data): pool.submit(data.run, case["query"])
+            for case in cases
+            for data in [request.getfixturevalue(case["data"])]
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+def _wants_result(item, module) -> bool:
+    return item.module is module and "result" in item.fixturenames
+
+
+@pytest.fixture
+def result(started, query, data):
+    return started[query, data].result()
+
+
 @pytest.fixture
 def all_tables_large(spark):
     """Make Spark and the library treat every table as too large to broadcast."""

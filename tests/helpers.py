@@ -15,10 +15,6 @@ from porchlight.plans.sql import statement
 from porchlight.sources.tables import SCHEMAS, folder_tables
 from tests.model import World
 
-_SPARK_TYPES = {
-    "int64": "bigint", "int32": "int", "bool": "boolean", "date32[day]": "date", "timestamp[us]": "timestamp_ntz"
-}
-
 
 def arrow_table(schema: str, rows) -> pa.Table:
     """Tuples, or dicts that leave out their nulls, under a DDL schema or the name of an input table."""
@@ -94,10 +90,13 @@ class Sample:
     def world(self) -> World:
         return World(self)
 
-    def assert_matches(self, query, sql: str) -> None:
-        """The query returns the statement's columns, types and rows."""
-        actual, expected = query(self.spark, self.folder), self.database.sql(sql).to_arrow_table()
-        assert actual.columns == expected.column_names
-        for (_, kind), field in zip(actual.dtypes, expected.schema):
-            assert kind.startswith("array") or kind == _SPARK_TYPES.get(str(field.type), str(field.type)), field.name
-        assert_rows(actual, expected.to_pylist())
+    def run(self, query) -> pa.Table:
+        """The whole result of a ready-made query on these tables."""
+        return query(self.spark, self.folder).toArrow()
+
+    def assert_matches(self, actual: pa.Table, sql: str) -> None:
+        """A result has the statement's columns, types and rows."""
+        expected = self.database.sql(sql)
+        assert actual.column_names == expected.columns
+        assert self.database.from_arrow(actual).types == expected.types
+        assert_rows(actual.to_pylist(), expected.fetchall())

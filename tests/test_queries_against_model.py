@@ -93,8 +93,8 @@ EXPECTED = {
 
 
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_query_matches_the_model(spark, data, query):
-    assert_rows(query(spark, data.folder), EXPECTED[query](data.world))
+def test_query_matches_the_model(data, query, result):
+    assert_rows(result.to_pylist(), EXPECTED[query](data.world))
 
 
 @pytest.mark.usefixtures("all_tables_large")
