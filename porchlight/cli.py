@@ -13,6 +13,7 @@ from porchlight.functions.tokens import TokenCipher
 from porchlight.jobs import cells, index, logs, neighbours, profiles
 from porchlight.operators.cells import current
 from porchlight.operators.messages import RUN_LENGTH
+from porchlight.operators.nearest import Search
 from porchlight.session import start_session
 from porchlight.sources.scratch import scratch_scope
 from porchlight.sources.store import Store
@@ -49,6 +50,7 @@ _OPTIONS = {
     "feed": {"choices": logs.FEEDS, "default": "listing", "help": "what the history's items are"},
     "numeric": {"action": "store_true", "help": "accept only ids that are numbers"},
     "separator": {"default": "\t", "help": "the text between a line's fields"},
+    "recall": {"type": float, "help": "search approximately, finding about this share of the true neighbours"},
     "run-length": {"type": int, "default": RUN_LENGTH, "help": "the most lines per message"},
     "interval": {"type": float, "default": DEFAULT_INTERVAL, "help": "seconds between batches"},
     "once": {"action": "store_true", "help": "take what has arrived, then stop"},
@@ -107,10 +109,12 @@ def user_neighbours(spark: SparkSession, options: Options) -> None:
     print(f"{written} rows written")
 
 
-@_command("history", "store")
+@_command("history", "store", "recall")
 def similar_listings(spark: SparkSession, options: Options) -> None:
     """Learn listing factors and publish every listing's most similar ones."""
-    print(f"{neighbours.publish_similar_listings(options.history, Store(spark, options.store))} listings scored")
+    search = Search(options.recall) if options.recall else None
+    scored = neighbours.publish_similar_listings(options.history, Store(spark, options.store), search=search)
+    print(f"{scored} listings scored")
 
 
 @_command("tables", "target")

@@ -67,5 +67,5 @@ def nearest_items(spark: SparkSession, folder: str, k: int = SIMILAR_LISTINGS) -
 
 def approximate_nearest_items(spark: SparkSession, folder: str, k: int = TOP, seed: int = 0) -> DataFrame:
     """About the nearest other items for every item, for catalogues too large to compare all pairs."""
-    neighbours = nearest.approximate_neighbours(nearest.usable(_vectors(spark, folder)), k, seed=seed)
+    neighbours = nearest.approximate_neighbours(nearest.usable(_vectors(spark, folder)), k, nearest.Search(seed=seed))
     return neighbours.toDF("item_id", "rank", "other_id", "cosine")

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from porchlight.jobs.layout import FACTORS
 from porchlight.jobs.neighbours import load_model, train_model
 from porchlight.operators import factors, nearest
 from porchlight.operators.factors import Training
@@ -60,10 +61,22 @@ def test_the_approximate_search_tunes_itself(spark, spread):
     draw = np.random.default_rng(0)
     points = draw.normal(size=(30, 24))[draw.integers(30, size=2000)] + spread * draw.normal(size=(2000, 24))
     vectors = dict(enumerate([*points.tolist(), *[points[0].tolist()] * 100, [1.0, 2.0], [2.0, 1.0], [7.0]]))
-    found = nearest.approximate_neighbours(frame(spark, VECTORS, vectors.items()), 10, cell_size=100).collect()
+    search = nearest.Search(cell_size=100)
+    found = nearest.approximate_neighbours(frame(spark, VECTORS, vectors.items()), 10, search).collect()
     assert _recall(found, vectors) >= 0.85
 
 
+def test_a_model_lists_its_similar_items_approximately(spark):
+    points = [*np.random.default_rng(0).normal(size=(600, 6)).tolist(), [0.0] * 6]
+    model = factors.FactorModel(frame(spark, FACTORS.schema, [("item", n, 1, point) for n, point in enumerate(points)]))
+    exact, rough = (
+        set(nearest.as_rows(model.similar_items(5, search)).select("id", "other_id").collect())
+        for search in (None, nearest.Search(cell_size=50))
+    )
+    assert len(rough) == len(exact)
+    assert len(rough & exact) >= 0.9 * len(exact)
+
+
 def test_approximate_nearest_items(spark, data):
     vectors = {key: vector for key, vector, _ in data.rows("usable_vectors")}
     assert _recall(plans.approximate_nearest_items(spark, data.folder).collect(), vectors) >= 0.8
