@@ -1,11 +1,12 @@
 """Strict reading and canonical writing of JSON objects."""
 
 from collections.abc import Callable, Iterable
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from porchlight.functions.caching import built_once
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
@@ -19,7 +20,7 @@ def text_fields(names: Iterable[str]) -> str:
     return "struct<" + ",".join(f"`{name}`:string" for name in names) + ">"
 
 
-@cache
+@built_once
 def json_object(text: str, schema: str = "map<string,string>") -> Column:
     """The members of ``text`` when it is exactly one complete JSON object, otherwise null.
 
@@ -44,7 +45,7 @@ def is_json_string(value: Column) -> Column:
     return F.schema_of_variant(value).eqNullSafe("STRING")
 
 
-@cache
+@built_once
 def nested_objects(text: str, schema: str) -> Column:
     """An array of the members of a JSON object, each read by ``schema``; null for a member that is no object."""
     all_at_once = F.map_values(json_object(text, f"map<string,{schema}>"))

@@ -1,10 +1,9 @@
 """The parts of one logged request: agent header, time, search parameters and viewed article."""
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from porchlight.functions.caching import built_once
 from porchlight.functions.text import lookup, regex_literal
 from porchlight.rules import SEARCH_CODES, SEARCH_PARAMETERS, SEARCH_PREFIX, TAGS, VIEW_PATTERN
 
@@ -12,7 +11,7 @@ _LOG_TIME = r"\A\[[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]
 _SECONDS_PER_DAY = 86_400
 
 
-@cache
+@built_once
 def agent_value(agent: str, key: str) -> Column:
     """The first non-empty value after ``;key=``, failing that after ``key=`` anywhere, failing that ``''``."""
     header, pattern = F.expr(agent), f"{regex_literal(key)}=([^;]+)"
@@ -20,26 +19,26 @@ def agent_value(agent: str, key: str) -> Column:
     return F.when(delimited != "", delimited).otherwise(F.regexp_extract(header, pattern, 1))
 
 
-@cache
+@built_once
 def log_instant(log_time: str) -> Column:
     """The instant in a time such as ``[2024-03-01T10:00:00+08:00]``; null for any other layout or an unreal date."""
     return F.when(F.expr(log_time).rlike(_LOG_TIME), F.expr(f"try_cast(substring({log_time}, 2, 25) AS timestamp)"))
 
 
-@cache
+@built_once
 def local_day(instant: str, zone: str) -> Column:
     """The calendar date of an instant in ``zone``, whatever the session's zone is."""
     wall_clock = F.unix_seconds(F.from_utc_timestamp(F.expr(instant), zone))
     return F.date_from_unix_date(F.floor(wall_clock / _SECONDS_PER_DAY).cast("int"))
 
 
-@cache
+@built_once
 def is_search(uri: str) -> Column:
     """Whether a URI is a list search with a query string."""
     return F.expr(uri).startswith(SEARCH_PREFIX) & (F.expr(uri) != SEARCH_PREFIX)
 
 
-@cache
+@built_once
 def search_value(uri: str, tag: str) -> Column:
     """What a search asks of one tag: ``''`` for nothing and ``'0'`` for an option that the form does not have.
 
@@ -52,13 +51,13 @@ def search_value(uri: str, tag: str) -> Column:
     return F.coalesce(lookup(value, {"": "", **SEARCH_CODES[tag]}), F.lit("0"))
 
 
-@cache
+@built_once
 def search_values(uri: str) -> Column:
     """A struct of all six values that a search asks for; null for other URIs."""
     return F.when(is_search(uri), F.struct(*(search_value(uri, tag).alias(tag) for tag in TAGS)))
 
 
-@cache
+@built_once
 def viewed_article(uri: str) -> Column:
     """The article id of a detail-page URI; null for other URIs and for numbers beyond 64 bits."""
     digits = F.regexp_extract(F.expr(uri), VIEW_PATTERN, 1)

@@ -2,19 +2,20 @@
 
 import re
 from collections.abc import Mapping
-from functools import cache, lru_cache
 from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from porchlight.functions.caching import built_once
+
 
 def as_text(value: str) -> Column:
     """The value as text, with ``''`` for null."""
     return F.expr(f"coalesce(string({value}), '')")
 
 
-@cache
+@built_once
 def parsed_if(text: str, pattern: str, kind: str) -> Column:
     """The text as a value of SQL type ``kind``, when the whole of it matches ``pattern``."""
     return F.when(F.expr(text).rlike(rf"\A{pattern}\z"), F.expr(f"try_cast({text} AS {kind})"))
@@ -42,14 +43,14 @@ def split_at(text: str | Column, separator: str, limit: int = -1) -> Column:
     return F.split(text, regex_literal(separator), limit)
 
 
-@cache
+@built_once
 def without_trailing(text: str, character: str) -> Column:
     """The text without any run of ``character`` at its end."""
     whole, mark = F.expr(text), regex_literal(character)
     return F.when(whole.endswith(character), F.regexp_replace(whole, rf"(?<!{mark}){mark}++\z", "")).otherwise(whole)
 
 
-@cache
+@built_once
 def id_set(text: str, separator: str) -> Column:
     """The distinct ids in a list with a one-character separator; entries other than 1 to 18 digits are skipped."""
     other = f"[^{regex_literal(separator)}]"
@@ -64,6 +65,6 @@ def lookup(key: str | Column, values: Mapping) -> Column:
     return F.try_element_at(_constant_map(*chain(*values.items())), F.expr(key) if isinstance(key, str) else key)
 
 
-@lru_cache(typed=True)
+@built_once
 def _constant_map(*keys_and_values: object) -> Column:
     return F.create_map(*map(F.lit, keys_and_values))

@@ -1,11 +1,11 @@
 """Reading the app's session tokens: Base64 of a JSON object encrypted with AES-CBC and no padding."""
 
 from dataclasses import dataclass, field
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from porchlight.functions.caching import built_once
 from porchlight.functions.json_text import is_json_string, json_object, let, text_fields
 
 _BLOCK = 16
@@ -23,7 +23,7 @@ class TokenCipher:
             raise ValueError("an AES key has 16, 24 or 32 bytes and its initialisation vector 16")
 
 
-@cache
+@built_once
 def token_bytes(text: str) -> Column:
     """The ciphertext in a token; null unless it is standard Base64 of whole AES blocks."""
     token = F.expr(text)
@@ -33,7 +33,7 @@ def token_bytes(text: str) -> Column:
     return F.when(whole_blocks & token.rlike(r"\A[A-Za-z0-9+/]+={0,2}\z"), F.unbase64(token))
 
 
-@cache
+@built_once
 def decrypt(ciphertext: str, cipher: TokenCipher) -> Column:
     """The plain text of whole AES-CBC blocks, without the NULs and spaces that fill the last one.
 
@@ -47,7 +47,7 @@ def decrypt(ciphertext: str, cipher: TokenCipher) -> Column:
     return F.regexp_replace(filled, r"[\x00 ]+\z", "")
 
 
-@cache
+@built_once
 def claim(payload: str, name: str) -> Column:
     """A string or integer member of a decrypted token, which may be URL-encoded; ``''`` when there is none."""
 
