@@ -35,7 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _all_stars(edges: DataFrame) -> bool:
-    ends = edges.selectExpr("inline(array(named_struct('node', node, 'leaf', true), named_struct('node', root, 'leaf', false)))")
+    ends = edges.selectExpr("stack(2, node, true, root, false) AS (node, leaf)")
     degrees = ends.groupBy("node").agg(F.count("*").alias("degree"), F.bool_or("leaf").alias("leaf"))
     return degrees.where("leaf AND degree > 1").isEmpty()
 
