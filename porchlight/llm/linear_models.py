@@ -22,8 +22,8 @@ def fit_svm(rows: np.ndarray, labels: np.ndarray, cost: float) -> tuple[np.ndarr
 
     def newton_step(weights: np.ndarray) -> np.ndarray:
         support = slack(weights) > 0
-        vectors = rows[support]
-        return np.linalg.solve(vectors.T @ vectors + np.diag(ridge), signs[support].astype(rows.dtype) @ vectors) - weights
+        vectors, targets = rows[support], signs[support].astype(rows.dtype)
+        return np.linalg.solve(vectors.T @ vectors + np.diag(ridge), targets @ vectors) - weights
 
     weights = _descend(loss, newton_step, rows.shape[1])
     return weights[:-1], float(weights[-1])
