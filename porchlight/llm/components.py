@@ -22,10 +22,10 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For links between nodes ``a`` and ``b``: each ``node`` that is not the least of its component, with that ``root``.
+    """For links from ``a`` to ``b``: each ``node`` that is not the least of its component, with that ``root``.
 
     Large-star and small-star steps (Kiveris and others, 2014) alternate until every component is a star. They never
-    add links and take a number of rounds that is about logarithmic in a component's size. A node's neighbours are
+    add links and take a number of steps that is about logarithmic in a component's size. A node's neighbours are
     only ever aggregated, so a huge component needs no more memory than a small one.
     """
     edges = staged(links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())

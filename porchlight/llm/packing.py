@@ -76,7 +76,7 @@ def pack(items: DataFrame, capacity: int = 2048, shard_pieces: int = SHARD_PIECE
 
 
 def best_fit(sizes: list[int], sources: list[int], clusters: list[int], capacity: int) -> tuple[list[int], list[int]]:
-    """Each item's bin and its offset there. Sources and clusters are bit masks; the older of equally tight bins wins."""
+    """Each item's bin and offset. Sources and clusters are bit masks, and the older of equally tight bins wins."""
     open_bins: list[tuple[int, int, int, int]] = []
     bins, offsets, opened = [], [], 0
     for size, source, cluster in zip(sizes, sources, clusters, strict=True):

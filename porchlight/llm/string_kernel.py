@@ -18,7 +18,7 @@ DECAY = 0.75
 # Subsequences that skip more characters than this weigh little and are left out, so the cost is linear in a word.
 MAX_SKIPS = 2
 # The cosine is raised to this power, so that many faint resemblances do not add up to a strong one.
-DEGREE = 2
+DEGREE = 3
 _KEY_BITS = 22
 _SKIP_BITS = MAX_SKIPS.bit_length()
 _WORDS_PER_BLOCK = 1024

@@ -98,7 +98,7 @@ def read_token_documents(
 
 
 def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:
-    """The ids at positions ``start`` up to ``stop`` of the stream, as one ``start`` and ``ids`` for each shard in it."""
+    """The stream's ids from ``start`` up to ``stop``, as one ``start`` and ``ids`` for each shard in that range."""
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _rows(batches):

@@ -41,8 +41,9 @@ MAX_SENTENCE_WORDS = 32
 # The share of the landmarks that goes to harmless words resembling insults, which lets the machine tell them apart.
 _LOOKALIKE_SHARE = 1 / 3
 _VOTES_PER_DOCUMENT = 5
-_ROUNDS = 2
-_COST = 10.0
+_CLOSE_LIFT = 0.7
+_REFITS = 3
+_COST = 30.0
 _MIN_SPELLED_LETTERS = 4
 # Bounds what is collected for training; scoring reads words of any length.
 _MAX_TRAINING_WORD = 40
@@ -53,7 +54,8 @@ WordScorer = Callable[[pa.Array], pa.Array]
 class ToxicityModel(NamedTuple):
     """A sentence's margin is ``bias`` plus, for each of its words, the kernel to the ``landmarks`` times ``weights``.
 
-    A document's log-odds are ``intercept`` plus ``slopes`` times the margins of its two worst sentences.
+    A document's log-odds are ``intercept`` plus ``slopes`` times the margins of its two worst sentences. A margin
+    counts up to 1, where the machine is sure, so that a plain insult weighs no more than a disguised one.
     """
 
     landmarks: list[str]
@@ -68,7 +70,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``label``; 1 is toxic), on at most ``max_per_class`` documents of each class.
 
-    One sentence per document and round is collected. Null labels and labels of unknown documents are ignored, and a
+    One sentence per document and refit is collected. Null labels and labels of unknown documents are ignored, and a
     repeated id counts once. Unless both classes occur, the model gives every text the smoothed share of toxic labels,
     which is under one half when there are none.
     """
@@ -82,13 +84,13 @@ def fit_toxicity(
 
         words, clean = list(cues), set()
         worst = _worst_sentences(sample, lambda: partial(_listed_scores, cues))
-        for round_number in range(_ROUNDS):
+        for refit in range(_REFITS):
             clean |= {tuple(row.sentence) for row in worst if not row.label}
-            if round_number:
+            if refit:
                 words = [*cues, *_lookalikes(worst, cues, landmarks - len(cues))]
             weights, bias = _fit_sentences(Landmarks(words), _toxic_sentences(worst), sorted(clean))
             worst = _worst_sentences(sample, partial(_kernel_scorer, words, weights))
-    margins = np.array([(row.first, row.second) for row in worst]) + bias
+    margins = np.minimum(np.array([(row.first, row.second) for row in worst]) + bias, 1)
     return ToxicityModel(words, weights, bias, *fit_logistic(margins, np.array([row.label for row in worst])))
 
 
@@ -100,7 +102,8 @@ def toxicity_score(spark: SparkSession, text: Column | str, model: ToxicityModel
         words, sentences = _sentences(texts)
         totals = row_sums(scorer()(words.vocabulary).to_numpy()[words.codes], sentences)
         _, first, second = _two_worst(totals, np.searchsorted(sentences, words.bounds))
-        return pa.array(sigmoid((np.column_stack([first, second]) + model.bias) @ model.slopes + model.intercept))
+        margins = np.minimum(np.column_stack([first, second]) + model.bias, 1)
+        return pa.array(sigmoid(margins @ model.slopes + model.intercept))
 
     return map_texts(scores, "double", text)
 
@@ -177,7 +180,8 @@ def _distinct_words(texts: pa.Array) -> pa.Array:
 def _cue_words(sample: DataFrame, toxic_share: float, count: int) -> dict[str, float]:
     """The words that best account for the toxic documents, with how far they raise the share of toxic labels.
 
-    Each toxic document votes for its few most telling words, so that many copies of one cannot fill the list.
+    Each toxic document votes for its few most telling words, so that many copies of one cannot fill the list, and
+    only for those that come close to its best, so that its merely rare words get no vote.
     """
     listed = map_texts(_distinct_words, "array<string>", "text")
     words = sample.select("doc_id", "label", F.explode(listed).alias("word"))
@@ -186,6 +190,7 @@ def _cue_words(sample: DataFrame, toxic_share: float, count: int) -> dict[str, f
     telling = words.groupBy("word").agg(F.expr(lift)).where("lift > 0")
     ballots = lookup_join(words.where("label = 1"), telling, ["word"])
     votes = top_per_group(ballots, ["doc_id"], [F.desc("lift"), "word"], _VOTES_PER_DOCUMENT)
+    votes = votes.selectExpr("*", "max(lift) OVER (PARTITION BY doc_id) AS best").where(f"lift >= {_CLOSE_LIFT} * best")
     ranked = votes.groupBy("word", "lift").count().orderBy(F.desc(F.col("count") * F.col("lift")), "word")
     return {row.word: row.lift for row in ranked.limit(count).collect()}
 
@@ -221,14 +226,16 @@ def _lookalikes(worst: list, cues: dict[str, float], count: int) -> list[str]:
 
 
 def _toxic_sentences(worst: list) -> Iterator[list[str]]:
-    """Each toxic document's worst sentence, and a copy with a letter slipped into its worst word."""
+    """Each toxic document's worst sentence, and a copy with a letter slipped into its worst word.
+
+    The letter tends to the middle of the word, where it breaks the most subsequences.
+    """
     random = Random(0)
     for row in worst:
         if row.label and row.first > 0:
             word, *others = row.sentence
-            place = random.randint(1, len(word))
-            letter = random.choice([word[place - 1], random.choice(ascii_lowercase)])
-            yield from (row.sentence, [word[:place] + letter + word[place:], *others])
+            place = round(random.triangular(0, len(word)))
+            yield from (row.sentence, [word[:place] + random.choice(ascii_lowercase) + word[place:], *others])
 
 
 def _fit_sentences(landmarks: Landmarks, toxic: Iterator[list[str]], clean: list[tuple]) -> tuple[np.ndarray, float]:
