@@ -65,12 +65,12 @@ SEARCH_CODES = {
     "price": {str(tier + 1): str(tier) for tier in range(1, 10)},
 }
 
-# Cells that the app reads from the serving tables, as (family, qualifier).
-LISTING_NEIGHBOURS_CELL = ("recommend", "inventoryRecommend")
-COMMUNITY_NEIGHBOURS_CELL = ("recommend", "communityRecommend")
-USER_SUGGESTIONS_CELL = ("recommend", "userRecommend")
+# Default names of the cells that the app reads from the serving tables, as (family, qualifier).
+LISTING_NEIGHBOURS_CELL = ("suggest", "inventorySuggest")
+COMMUNITY_NEIGHBOURS_CELL = ("suggest", "communitySuggest")
+USER_SUGGESTIONS_CELL = ("suggest", "userSuggest")
 USER_NEIGHBOURS_CELL = ("relation", "userRelation")
-SIMILAR_LISTINGS_CELL = ("inventoryRecommendInventory", "inventoryIds")
+SIMILAR_LISTINGS_CELL = ("inventorySuggestInventory", "inventoryIds")
 
 # Cells of a stored profile, as (family, qualifier); a tag's qualifier is its name.
 TAGS_FAMILY = "tags"
