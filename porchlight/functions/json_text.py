@@ -1,6 +1,7 @@
 """Strict reading and canonical writing of JSON objects."""
 
 from collections.abc import Callable, Iterable
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from porchlight.functions.caching import built_once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+# Member names that no stored text can know.
+_OPENING, _CLOSING = uuid4().hex, uuid4().hex
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -25,17 +28,18 @@ def json_object(text: str, schema: str = "map<string,string>") -> Column:
     """The members of ``text`` when it is exactly one complete JSON object, otherwise null.
 
     On its own, ``from_json`` ignores whatever follows the first value and salvages parts of a broken one.
-    Parsing the text inside an envelope exposes both: the envelope's last member is reached only when all is well.
+    Parsing the text inside an envelope exposes both: the envelope has exactly its own two members only when a single
+    value lies between them. Their names are drawn at random, so the text cannot close or reopen the envelope itself.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"found":['), F.expr(text), F.lit('],"closed":true}')),
-        f"found array<{schema}>, closed boolean, broken string",
+        F.concat(F.lit(f'{{"found":{{"{_OPENING}":'), F.expr(text), F.lit(f',"{_CLOSING}":null}}}}')),
+        f"found map<string,{schema}>, broken string",
         _STRICT,
     )
 
     def content(parsed: Column) -> Column:
-        found = parsed["found"]
-        return F.when(parsed["closed"] & parsed["broken"].isNull() & (F.size(found) == 1), F.get(found, 0))
+        intact = F.map_keys(parsed["found"]) == F.lit([_OPENING, _CLOSING])
+        return F.when(intact & parsed["broken"].isNull(), parsed["found"][_OPENING])
 
     return F.when(F.expr(text).rlike(r"\A\s*\{"), let(envelope, content))
 

@@ -24,6 +24,7 @@ def test_only_one_complete_object_is_read(spark):
     broken = (
         "", "null", '[{"a":1}]', '{"a":1', '{"a":1}}', '{"a":1},{"a":1}', '{"a":1}]}', "{'a':1}", '{"b":NaN,"a":1}'
     )
+    broken += ('{"a":"1"}],"x":[', '{"a":"1"}],"closed":true}', '{"a":1},"x":{}', '{"a":1}},"x":{"y":1', '{"a":1}}}')
     assert_cases(spark, json_object("given")["a"], {' { "a" : 1 } ': "1", '{"a":"1"}': "1"} | dict.fromkeys(broken))
 
 
