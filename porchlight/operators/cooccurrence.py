@@ -5,24 +5,27 @@ similarity of users. Inputs are distinct ``(basket, member)`` rows.
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.operators.fanout import LANE_ROWS, spread_join
-from porchlight.operators.frames import lookup_join, top_per_group
+from porchlight.operators.frames import lookup_join, top_per_group, union_all
 from porchlight.operators.sparse import Limits, Product, Rule, multiply
 from porchlight.session import side_by_side
 from porchlight.sources.scratch import materialize
 
-# The approximate search: members above which a basket is popular, and members per block of such a basket.
-POPULAR = 5000
-BLOCK = 1000
+# The approximate search: the largest group that is paired in full, how many larger ones a member follows into the next
+# level, and how many levels there are.
+CROWD = 64
+BEAM = 256
+LEVELS = 8
 
 # A sketch has 2 ** 16 registers, for a standard error of 0.4%.
 SKETCH_BITS = 16
-# How many distinct pairs a size estimate rests on at least, for a standard error of 0.7%.
-PAIRS_PER_ESTIMATE = 20_000
+# The standard error that sampling may add to an estimated number of pairs.
+PAIRS_ERROR = 0.007
 
 
 def memberships(rows: DataFrame, basket: str, member: str) -> DataFrame:
@@ -30,6 +33,12 @@ def memberships(rows: DataFrame, basket: str, member: str) -> DataFrame:
     return materialize(rows.selectExpr(f"{basket} AS basket", f"{member} AS member").distinct())
 
 
+def matrix(members: DataFrame, lane_rows: int = LANE_ROWS) -> DataFrame:
+    """``(member, other, shared)`` for all who share a basket, by a join that spreads large baskets and can spill."""
+    met = spread_join(members, members.withColumnRenamed("member", "other"), ["basket"], lane_rows)
+    return mirrored(met.where("member < other").groupBy("member", "other").agg(F.expr("count(*) AS shared")))
+
+
 def neighbours(members: DataFrame, at_least: int = 1, top: int | None = None, limits: Limits = Limits()) -> Product:
     """For each member, exactly, the others that share ``at_least`` so many baskets with it: all or the ``top`` few.
 
@@ -67,56 +76,89 @@ def mirrored(pairs: DataFrame) -> DataFrame:
 
 
 def approximate_neighbours(
-    members: DataFrame, k: int, popular: int = POPULAR, block: int = BLOCK, seed: int = 0
+    members: DataFrame, k: int, crowd: int = CROWD, beam: int = BEAM, seed: int = 0
 ) -> DataFrame:
     """``(source, rank, target, score)``: about the ``k`` best among the members that share two baskets or more.
 
-    Ordinary baskets are paired in full. That leaves the pairs who share only popular baskets, two or more of them.
-    They are sought within random blocks of each popular basket, so the more they share, the more chances they have
-    to meet, and the cost stays linear however many baskets are popular. The scores of all pairs that met are exact.
+    A *group* is all who are in some set of baskets, starting with single ones. A group of up to ``crowd`` is paired in
+    full. A larger one is split by one more basket, level by level, so two members either meet in a small group or share
+    nothing beyond a large one, of which any ``k`` others are as good. The work is linear in the members however popular
+    the baskets, and all scores are exact.
+
+    Neighbours can be missed only for a member who is in more than ``beam`` large groups of a level and follows a
+    hashed choice of them, or who shares more than :data:`LEVELS` baskets with a crowd. Crawlers, to whom that applies
+    most, are met in another way: everyone is compared with the most active members of their popular baskets.
     """
-    crowds = materialize(members.groupBy("basket").count().where(f"count > {popular}"))
-    if crowds.isEmpty():
-        return neighbours(members, at_least=2, top=k).ranked()
-
-    crowded = materialize(members.join(crowds, "basket", "left_semi"))
-    reach = materialize(crowded.groupBy("member").agg(F.expr("count(*) AS reach")))
-    seekers = crowded.join(reach.where("reach > 1"), "member", "left_semi")
-    blocks = seekers.groupBy("basket").agg(F.expr(f"ceil(count(*) / {block}) AS blocks"))
-    drawn = lookup_join(seekers, blocks, ["basket"]).selectExpr(
-        f"concat(pmod(xxhash64({seed}, basket, member), blocks), ' of ', basket)", "member", "0"
-    )
-    ordinary = members.join(crowds, "basket", "left_anti")
-    seated = materialize(ordinary.selectExpr("concat('all of ', basket) AS via", "member", "1 AS value").union(drawn))
-    left = seated.selectExpr("member AS source", "via", "1 AS weight", "member AS skip")
-    met = multiply(left, seated.withColumnRenamed("member", "target"), Rule(at_least=0)).rows()
-    pairs = materialize(met.where("source < target").toDF("member", "other", "score"))
-
-    totals = pairs.union(_shared_crowds(pairs, crowded, reach)).groupBy("member", "other")
-    close = mirrored(totals.agg(F.expr("sum(score) AS score")).where("score > 1")).toDF("source", "target", "score")
+    is_crowd = F.col("size") > max(crowd, k)
+    seats = _with_size(members.selectExpr("*", f"xxhash64({seed}, basket) AS group"))
+    crowded = seats.where(is_crowd).select("member", "basket", "group")
+    reach = reach_of(crowded)
+    seekers = lookup_join(crowded, reach.where("reach > 1"), ["member"]).select("member", "reach", "group")
+
+    met = [_paired(seats.where(~is_crowd)).withColumn("score", F.lit(1))]
+    crowds = [seekers.selectExpr("*", "group AS last", "1 AS level")]
+    further = seekers.selectExpr("member", "group AS next")
+    while len(crowds) < LEVELS and not crowds[-1].isEmpty():
+        followed = lookup_join(further, top_per_group(crowds[-1], ["member"], ["group"], beam), ["member"])
+        columns = "member", "reach", "xxhash64(group, next) AS group", "next AS last", "level + 1 AS level"
+        split = _with_size(followed.where("next > last").selectExpr(*columns))
+        met.append(_paired(split.where(~is_crowd)).withColumn("score", F.lit(0)))
+        crowds.append(split.where(is_crowd).drop("size"))
+
+    everyone = union_all(*crowds)
+    leaders = top_per_group(everyone, ["group"], [F.desc("reach"), "member"], k + 1)
+    deepest = top_per_group(everyone, ["member"], [F.desc("level"), "group"], 1)
+    askers = union_all(seekers.select("member", "group"), deepest.select("member", "group"))
+    led = lookup_join(askers, leaders.selectExpr("group", "member AS other"), ["group"]).where("member != other")
+    met.append(led.selectExpr("least(member, other) AS member", "greatest(member, other) AS other", "0 AS score"))
+
+    pairs = materialize(union_all(*met).groupBy("member", "other").agg(F.expr("sum(score) AS score")))
+    close = mirrored(plus_shared(pairs, crowded, reach).where("score > 1")).toDF("source", "target", "score")
     return top_per_group(close, ["source"], Rule().order, k).select("source", "rank", "target", "score")
 
 
-def _shared_crowds(pairs: DataFrame, crowded: DataFrame, reach: DataFrame) -> DataFrame:
-    """A row per pair and popular basket that it shares. Of each pair, the one who is in fewer of them asks."""
-    sized = pairs.join(reach, "member").join(reach.toDF("other", "other_reach"), "other")
+def _with_size(seats: DataFrame) -> DataFrame:
+    return materialize(lookup_join(seats, seats.groupBy("group").agg(F.expr("count(*) AS size")), ["group"]))
+
+
+def _paired(seats: DataFrame) -> DataFrame:
+    seats = seats.where("size > 1").select("group", "member")
+    return seats.join(seats.toDF("group", "other"), "group").where("member < other").drop("group")
+
+
+def reach_of(members: DataFrame) -> DataFrame:
+    """``(member, reach)``: in how many baskets each member is."""
+    return materialize(members.groupBy("member").agg(F.expr("count(*) AS reach")))
+
+
+def plus_shared(pairs: DataFrame, members: DataFrame, reach: DataFrame) -> DataFrame:
+    """``(member, other, score)`` pairs with the number of baskets that they share in ``members`` added to the score.
+
+    Of each pair, the one who is in fewer baskets asks, so a crawler's baskets are not walked for every partner.
+    """
+    sized = lookup_join(lookup_join(pairs, reach, ["member"]), reach.toDF("other", "other_reach"), ["other"])
     asking = sized.selectExpr(
-        "member AS low",
-        "other AS high",
+        "member AS first",
+        "other AS second",
         "if(reach <= other_reach, member, other) AS member",
         "if(reach <= other_reach, other, member) AS other",
     )
-    asked = crowded.withColumnRenamed("member", "other")
-    return asking.join(crowded, "member").join(asked, ["basket", "other"], "left_semi").selectExpr("low", "high", "1L")
+    members = members.select("member", "basket")
+    asked = lookup_join(asking, members, ["member"])
+    shared = lookup_join(asked, members.toDF("other", "basket"), ["other", "basket"], "left_semi")
+    terms = pairs.select("member", "other", "score").union(shared.selectExpr("first", "second", "1L"))
+    return terms.groupBy("member", "other").agg(F.expr("sum(score) AS score"))
 
 
-def estimated_sizes(history: DataFrame, pairs_per_estimate: int = PAIRS_PER_ESTIMATE) -> DataFrame:
+def estimated_sizes(history: DataFrame, error: float = PAIRS_ERROR) -> DataFrame:
     """Per ``feed``: its rows and estimates of its users, items, user-item pairs and co-occurring item pairs.
 
     Every item is hashed twice into the same range, and only the pairs whose hashes agree are formed. That picks
     each distinct pair with a known chance however many users share it (Amossen, Campagna and Pagh, "Better Size
-    Estimation for Sparse Matrix Products"). The range grows with the largest basket, which keeps the work linear.
+    Estimation for Sparse Matrix Products"). The range grows with the largest basket, which keeps the work linear,
+    but only so far that the relative standard error of this sampling stays under ``error``.
     """
+    pairs_per_estimate = ceil(error**-2)
 
     def distinct(*columns: str) -> str:
         return f"hll_sketch_estimate(hll_sketch_agg(xxhash64({', '.join(columns)}), {SKETCH_BITS}))"

@@ -9,7 +9,7 @@ each tile receives the lists of targets that its sources need, and it returns ev
 sorted. When only the best entries are wanted, a tile does not multiply out a source's longest list.
 
 *Wide* sources take another way, through joins that spill and split: those whose lists do not fit in a tile, and
-those with several *hubs*, the few vias that account for most terms. That way avoids multiplying out hubs too.
+those with several *hubs*, the vias that have more terms than a limit. That way avoids multiplying out hubs too.
 """
 
 from dataclasses import dataclass, replace
@@ -20,16 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.kernels import sparse as kernel
-from porchlight.operators.fanout import LANE_ROWS, heavy_keys, key_sizes, spread_join
+from porchlight.operators.fanout import LANE_ROWS, key_sizes, spread_join
 from porchlight.operators.frames import in_tiles, lookup_join, top_per_group
 from porchlight.session import core_count
 from porchlight.sources.scratch import materialize
 
-# How many hubs are avoided; the terms of any further ones are formed in full.
-MAX_HUBS = 10
-# The longest best-of list that Spark can cut inside each map task.
-MAX_DEPTH = 1000
-
 _PAIR = ["source", "target"]
 
 
@@ -114,7 +109,7 @@ def multiply(left: DataFrame, right: DataFrame, rule: Rule = Rule(), limits: Lim
     sizes = key_sizes(left, right, ["via"])
     totals = sizes.selectExpr("sum(joined_rows + left_rows)", "max(joined_rows)", "sum(left_rows + right_rows)").first()
     work, heaviest, input_rows = (total or 0 for total in totals)
-    hub_terms = max(limits.hub_terms, work / MAX_HUBS) if rule.is_selective else heaviest
+    hub_terms = limits.hub_terms if rule.is_selective else heaviest
     if heaviest <= hub_terms and input_rows <= limits.tile_terms:
         return Product(rule, _by_tiles(left, right, rule, work, limits), None)
 
@@ -164,7 +159,8 @@ def _terms(joined: DataFrame, rule: Rule) -> DataFrame:
     return joined.withColumn("score", F.expr(score)).selectExpr("source", *rule.fields)
 
 
-def _combined(terms: DataFrame, rule: Rule) -> DataFrame:
+def combined(terms: DataFrame, rule: Rule) -> DataFrame:
+    """One entry per source and target, from terms that have ``source`` and the rule's fields."""
     if not rule.strongest:
         return terms.groupBy(*_PAIR).agg(F.expr("sum(score) AS score"))
     best = terms.groupBy(*_PAIR).agg(F.expr("min(struct(-score AS distance, via, value)) AS best"))
@@ -179,53 +175,61 @@ def _by_joins(left: DataFrame, right: DataFrame, sizes: DataFrame, rule: Rule, l
     """
     links = left.where("via IS NOT NULL").select("source", "via", "weight")
     skipped = left.where("skip IS NOT NULL").selectExpr("source", "skip AS target").distinct()
-    heavy = heavy_keys(links, right, ["via"], lane_rows)
-    hubs = [key.via for key in heavy[:MAX_HUBS]] if rule.is_selective else []
-    if not hubs:
-        entries = _combined(_terms(spread_join(links, right, ["via"], lane_rows, heavy), rule), rule)
+    hubs = key_sizes(links, right, ["via"]).where(f"joined_rows > {lane_rows**2}").select("via", "joined_rows")
+    if not rule.is_selective or (hubs := materialize(hubs)).isEmpty():
+        entries = combined(_terms(spread_join(links, right, ["via"], lane_rows), rule), rule)
     else:
-        at_hub = F.col("via").isin(hubs)
+        to_hubs = materialize(lookup_join(links, hubs, ["via"]))
+        from_hubs = materialize(lookup_join(right, hubs, ["via"], "left_semi"))
         if rule.top:
-            deferred, nominated = _hub_leaders(links, right, skipped, sizes, at_hub, rule, lane_rows)
+            deferred = to_hubs.select(*links.columns)
+            losses = _losses(links, deferred, skipped, sizes, rule)
+            nominated = _hub_leaders(deferred, from_hubs, losses, rule, lane_rows)
         else:
             # An entry of n terms or more still has one when each source defers n - 1 links.
-            weightiest = F.array_position(F.lit(hubs), F.col("via"))
-            deferred = top_per_group(links.where(at_hub), ["source"], [weightiest], rule.at_least - 1)
-            deferred, nominated = materialize(deferred.drop("rank")), None
+            deferred = top_per_group(to_hubs, ["source"], [F.desc("joined_rows"), "via"], rule.at_least - 1)
+            deferred, nominated = materialize(deferred.select(*links.columns)), None
         direct = spread_join(links.join(deferred, ["source", "via"], "left_anti"), right, ["via"], lane_rows)
-        direct = materialize(_combined(_terms(direct, rule), rule))
+        direct = materialize(combined(_terms(direct, rule), rule))
         candidates = direct.select(*_PAIR) if nominated is None else direct.select(*_PAIR).union(nominated).distinct()
-        through_hubs = candidates.join(deferred, "source").join(right.where(at_hub), ["via", "target"])
-        entries = _combined(direct.union(_terms(through_hubs, rule)), rule)
+        through_hubs = candidates.join(deferred, "source").join(from_hubs, ["via", "target"])
+        entries = combined(direct.union(_terms(through_hubs, rule)), rule)
     entries = entries.where(f"score >= {rule.at_least}").join(skipped, _PAIR, "left_anti")
     return top_per_group(entries, ["source"], rule.order, rule.top) if rule.top else entries
 
 
-def _hub_leaders(
-    links: DataFrame, right: DataFrame, skipped: DataFrame, sizes: DataFrame, at_hub: Column, rule: Rule, lane_rows: int
-) -> tuple[DataFrame, DataFrame]:
-    """The hub links to defer, and for their sources the targets that can reach the top through hubs alone.
+def _losses(links: DataFrame, deferred: DataFrame, skipped: DataFrame, sizes: DataFrame, rule: Rule) -> DataFrame:
+    """How many of its hubs' targets each source may lose.
 
-    Sources with the same hub links form a class and share one ranking of targets. A source needs it only as deep as
-    its top plus the targets that it may lose: those it skips and, where the strongest term decides, those that an
-    equally strong link may claim. A source that would need more than :data:`MAX_DEPTH` defers nothing.
+    Those are the ones that it skips and, where the strongest term decides, those that an equally strong link may claim.
     """
     losses = skipped.selectExpr("source", "1L AS lost")
     if rule.strongest:
-        rivals = links.where(~at_hub).join(links.where(at_hub), ["source", "weight"], "left_semi")
+        rivals = links.join(deferred, ["source", "via"], "left_anti").join(deferred, ["source", "weight"], "left_semi")
         losses = losses.union(rivals.join(sizes, "via").select("source", "right_rows"))
+    return losses.groupBy("source").agg(F.expr("sum(lost) AS lost"))
+
+
+def _hub_leaders(to_hubs: DataFrame, from_hubs: DataFrame, losses: DataFrame, rule: Rule, lane_rows: int) -> DataFrame:
+    """For each source, the targets that can reach its top through hubs alone.
+
+    Sources with the same hub links form a class and share one ranking of targets. A source needs it only as deep as
+    its top plus its losses.
+    """
     members = materialize(
-        links.where(at_hub)
-        .groupBy("source")
+        to_hubs.groupBy("source")
         .agg(F.expr("sort_array(collect_list(struct(via, weight))) AS links"))
-        .join(losses.groupBy("source").agg(F.expr("sum(lost) AS lost")), "source", "left")
-        .selectExpr("source", "links", "to_json(links) AS class", f"{rule.top} + coalesce(lost, 0) AS depth")
-        .where(f"depth <= {MAX_DEPTH}")
+        .join(losses, "source", "left")
+        .selectExpr("source", "links", "sha2(to_json(links), 256) AS class", f"{rule.top} + coalesce(lost, 0) AS depth")
     )
     classes = members.select("class", "links").distinct().selectExpr("class AS source", "inline(links)")
-    shared = _combined(_terms(spread_join(classes, right.where(at_hub), ["via"], lane_rows), rule), rule)
-    leaders = top_per_group(shared, ["source"], rule.order, MAX_DEPTH).groupBy(F.expr("source AS class"))
-    leaders = leaders.agg(F.expr("sort_array(collect_list(struct(rank, target))).target AS leaders"))
-    nominated = lookup_join(members, leaders, ["class"])
-    nominated = nominated.selectExpr("source", "explode(slice(leaders, 1, int(depth))) AS target")
-    return members.selectExpr("source", "inline(links)"), nominated
+    shared = combined(_terms(spread_join(classes, from_hubs, ["via"], lane_rows), rule), rule)
+    return leading_targets(members, shared.withColumnRenamed("source", "class"), rule)
+
+
+def leading_targets(members: DataFrame, entries: DataFrame, rule: Rule) -> DataFrame:
+    """``(source, target)``: for each ``(source, class, depth)``, that many of the first ``entries`` of its class."""
+    (deepest,) = members.selectExpr("coalesce(max(depth), 1)").first()
+    leaders = top_per_group(entries, ["class"], rule.order, deepest).select("class", "rank", "target")
+    asked = members.selectExpr("source", "class", "explode(sequence(1, int(depth))) AS rank")
+    return lookup_join(asked, leaders, ["class", "rank"]).select(*_PAIR)

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.operators import cooccurrence
-from porchlight.operators.fanout import heavy_keys, spread_join
+from porchlight.operators.fanout import spread_join
 from porchlight.operators.frames import lookup_join, top_per_group, union_all
 from porchlight.operators.history import HAS_IDS
-from porchlight.operators.sparse import MAX_HUBS, Limits, Product, Rule, multiply
+from porchlight.operators.sparse import Limits, Product, Rule, combined, leading_targets, multiply
 from porchlight.sources.scratch import materialize
 
 CLOSE = 2
@@ -38,12 +38,13 @@ def own_rows(history: DataFrame, users: DataFrame) -> DataFrame:
     return theirs.selectExpr("user_id", nobody, "0L AS similarity", "item_id", "coalesce(cnt, 0) AS cnt")
 
 
-def offers(similar: Product, holdings: DataFrame, unseen: int | None = None, limits: Limits = Limits()) -> Product:
+def offers(similar: DataFrame, holdings: DataFrame, unseen: int | None = None, limits: Limits = Limits()) -> Product:
     """The items of each user's close neighbours, each credited to the most similar neighbour who has it.
 
-    With ``unseen``, only so many that the user does not have are kept: by similarity, then count, then item.
+    ``similar`` has ``(source, target, score)`` rows. With ``unseen``, only so many items that the user does not have
+    are kept: by similarity, then count, then item.
     """
-    close = similar.rows().where(f"score >= {CLOSE}").selectExpr("source", "target AS via", "score AS weight")
+    close = similar.where(f"score >= {CLOSE}").selectExpr("source", "target AS via", "score AS weight")
     if unseen:
         left = close.unionByName(holdings.selectExpr("user_id AS source", "item_id AS skip"), allowMissingColumns=True)
     else:
@@ -52,32 +53,70 @@ def offers(similar: Product, holdings: DataFrame, unseen: int | None = None, lim
     return multiply(left, right, Rule(strongest=True, top=unseen), limits)
 
 
+def _more_than(holdings: DataFrame, column: str, rows: int) -> DataFrame:
+    """The values of a column that have more than so many rows."""
+    return materialize(holdings.groupBy(column).count().where(F.col("count") > rows).select(column))
+
+
 def _offers_from(holdings: DataFrame, unseen: int | None, limits: Limits) -> DataFrame:
-    """The rows of :func:`offers`, without pairing up a crowd of users who all have the same items."""
-    popular = heavy_keys(viewers(holdings), viewers(holdings), ["basket"], limits.lane_rows)
-    copies = _copies(holdings) if len(popular) >= CLOSE else None
-    if copies is not None:
-        holdings = materialize(holdings.join(copies, "user_id", "left_anti"))
+    """The rows of :func:`offers` for all users, without pairing up those who share nothing but popular items."""
+    popular = _more_than(holdings, "item_id", limits.lane_rows)
+    if popular.count() >= CLOSE:
+        return _offers_in_crowds(holdings, popular, unseen, limits)
     close = cooccurrence.neighbours(viewers(holdings), CLOSE, limits=limits).materialized()
-    offered = offers(close, holdings, unseen, limits)
-    rows = offered.ranked() if unseen else offered.rows()
-    if copies is None:
-        return rows
-    rows = materialize(rows)
-    return rows.union(spread_join(copies, rows, ["source"], limits.lane_rows).drop("source"))
+    offered = offers(close.rows(), holdings, unseen, limits)
+    return offered.ranked() if unseen else offered.rows()
 
 
-def _copies(holdings: DataFrame) -> DataFrame:
-    """``(source, user_id)`` for each user who has exactly the items of two users with lower ids.
+def _offers_in_crowds(holdings: DataFrame, popular: DataFrame, unseen: int | None, limits: Limits) -> DataFrame:
+    """Offers from the pairs who share an ordinary item, merged with those of each user's class.
 
-    The lowest of such a group takes all its credit, so a copy adds nothing as a neighbour and gets the same offers
-    as ``source``, the second. Item sets are told apart by their size and 128 bits of hash.
+    Users with the same popular items form a class. Whoever shares no ordinary item with them is equally similar to
+    all of them, so a class gets those offers once. A user then needs only as many of the class's best as the list
+    is long, plus one for each item that they have or that a direct neighbour may claim.
+    """
+    rule = Rule(strongest=True, top=unseen)
+    crowded = materialize(viewers(lookup_join(holdings, popular, ["item_id"], "left_semi")))
+    ordinary = materialize(viewers(lookup_join(holdings, popular, ["item_id"], "left_anti")))
+    met = materialize(cooccurrence.matrix(ordinary).where("member < other").withColumnRenamed("shared", "score"))
+    close = cooccurrence.plus_shared(met, crowded, cooccurrence.reach_of(crowded)).where(f"score >= {CLOSE}")
+    close = materialize(cooccurrence.mirrored(close).toDF("source", "target", "score"))
+    direct = materialize(offers(close, holdings, None, limits).rows())
+
+    members, shared = _class_offers(holdings, crowded, limits)
+    if not unseen:
+        inherited = spread_join(members, shared, ["class"], limits.lane_rows).where("via != source")
+        return combined(union_all(direct, inherited.drop("class")), rule)
+
+    best = shared.withColumnRenamed("class", "source")
+    best = materialize(combined(best, rule).withColumnRenamed("source", "class"))
+    own, claimed = holdings.selectExpr("user_id AS source", "item_id AS target"), direct.select("source", "target")
+    depths = own.union(claimed).groupBy("source").agg(F.expr(f"{unseen} + count(*) AS depth"))
+    wanted = leading_targets(materialize(members.join(depths, "source")), best, rule).union(claimed)
+    inherited = lookup_join(lookup_join(wanted, members, ["source"]), best, ["class", "target"]).drop("class")
+    entries = combined(union_all(direct, inherited), rule).join(own, own.columns, "left_anti")
+    return top_per_group(entries, ["source"], rule.order, unseen)
+
+
+def _class_offers(holdings: DataFrame, crowded: DataFrame, limits: Limits) -> tuple[DataFrame, DataFrame]:
+    """Each user's ``(source, class)``, and a class's offers by popular items: ``(class, target, score, via, value)``.
+
+    An item keeps its two best neighbours, because the best may be the very user who asks.
     """
-    halves = (f"bit_xor(xxhash64({seed}, item_id))" for seed in (1, 2))
-    fingerprint = F.expr(f"concat_ws(' ', count(*), {', '.join(halves)}) AS items")
-    sets = materialize(holdings.groupBy("user_id").agg(fingerprint))
-    seconds = top_per_group(sets, ["items"], ["user_id"], 2).where("rank = 2").selectExpr("items", "user_id AS source")
-    return materialize(lookup_join(sets, seconds, ["items"]).where("user_id > source").select("source", "user_id"))
+    tastes = crowded.groupBy("member").agg(F.expr("sort_array(collect_list(basket)) AS items"))
+    tastes = tastes.where(f"size(items) >= {CLOSE}").withColumn("class", F.expr("sha2(to_json(items), 256)"))
+    tastes = materialize(tastes)
+    seats = materialize(tastes.select("class", "items").distinct().selectExpr("class", "explode(items) AS via"))
+    left = seats.selectExpr("class AS source", "via", "1 AS weight", "string(NULL) AS skip")
+    right = seats.selectExpr("via", "class AS target", "1 AS value")
+    akin = materialize(multiply(left, right, Rule(at_least=CLOSE), limits).rows().toDF("class", "other", "score"))
+
+    held = lookup_join(holdings, tastes.selectExpr("member AS user_id", "class AS other"), ["user_id"])
+    stock = top_per_group(held, ["other", "item_id"], ["user_id"], 2)
+    stock = materialize(stock.selectExpr("other", "item_id AS target", "user_id AS via", "cnt AS value"))
+    terms = spread_join(akin, stock, ["other"], limits.lane_rows)
+    shared = top_per_group(terms, ["class", "target"], [F.desc("score"), "via"], 2).drop("other", "rank")
+    return tastes.selectExpr("member AS source", "class"), materialize(shared)
 
 
 def from_neighbours(history: DataFrame, limits: Limits = Limits()) -> DataFrame:
@@ -103,14 +142,15 @@ def unseen_from_items(history: DataFrame, k: int, limits: Limits = Limits()) ->
     of its items a crawler adds the number of items it shares with the user, which is one more term of the product.
     """
     holdings = holdings_of(history)
-    viewed = _viewed(holdings)
-    crawlers = [key.basket for key in heavy_keys(viewed, viewed, ["basket"], limits.lane_rows)[:MAX_HUBS]]
-    is_crawler = F.col("basket").isin(crawlers)
+    crawlers = _more_than(holdings, "user_id", limits.lane_rows)
+    any_crawler = not crawlers.isEmpty()
+    others = materialize(lookup_join(holdings, crawlers, ["user_id"], "left_anti")) if any_crawler else holdings
     left = holdings.selectExpr("user_id AS source", "item_id AS via", "1L AS weight", "item_id AS skip")
-    matrix = cooccurrence.neighbours(viewed.where(~is_crawler), limits=limits).materialized()
+    matrix = cooccurrence.neighbours(_viewed(others), limits=limits).materialized()
     right = matrix.rows().toDF("via", "target", "value")
-    if crawlers:
-        crawled = viewed.where(is_crawler).selectExpr("concat('user ', basket) AS via", "member AS item_id", "1L")
+    if any_crawler:
+        crawled = lookup_join(holdings, crawlers, ["user_id"], "left_semi")
+        crawled = materialize(crawled.selectExpr("concat('user ', user_id) AS via", "item_id", "1L AS value"))
         overlaps = materialize(holdings.join(crawled, "item_id").groupBy("user_id", "via").count())
         as_item = F.expr("concat('item ', via)")
         left = left.withColumn("via", as_item).union(overlaps.selectExpr("*", "NULL"))

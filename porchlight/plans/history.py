@@ -38,12 +38,12 @@ def numeric_history(spark: SparkSession, folder: str) -> DataFrame:
 def community_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """For every two communities, how many users viewed both."""
     viewed = cooccurrence.memberships(clean_history(spark, folder).where("feed = 'community'"), "user_id", "item_id")
-    return cooccurrence.neighbours(viewed).rows().toDF("item_id", "other_id", "co_count")
+    return cooccurrence.matrix(viewed).toDF("item_id", "other_id", "co_count")
 
 
 def listing_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """For every two listings, how many users viewed both."""
-    return cooccurrence.neighbours(_listings_by_user(spark, folder)).rows().toDF("item_id", "other_id", "co_count")
+    return cooccurrence.matrix(_listings_by_user(spark, folder)).toDF("item_id", "other_id", "co_count")
 
 
 def listing_neighbours(spark: SparkSession, folder: str, k: int = TOP) -> DataFrame:
@@ -54,7 +54,7 @@ def listing_neighbours(spark: SparkSession, folder: str, k: int = TOP) -> DataFr
 
 def user_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """For every two users, how many listings they share."""
-    return cooccurrence.neighbours(_users_by_listing(spark, folder)).rows().toDF("user_id", "other_id", "similarity")
+    return cooccurrence.matrix(_users_by_listing(spark, folder)).toDF("user_id", "other_id", "similarity")
 
 
 def approximate_user_neighbours(spark: SparkSession, folder: str, k: int = TOP, seed: int = 0) -> DataFrame:
@@ -88,6 +88,6 @@ def coverage(spark: SparkSession, folder: str) -> DataFrame:
     return suggestions.coverage(history.fields(listing_lines(spark, folder)))
 
 
-def estimated_sizes(spark: SparkSession, folder: str) -> DataFrame:
-    """Each feed's users, items and matrix size, cheaply, for planning a full run."""
-    return cooccurrence.estimated_sizes(clean_history(spark, folder))
+def estimated_sizes(spark: SparkSession, folder: str, error: float = cooccurrence.PAIRS_ERROR) -> DataFrame:
+    """Each feed's users, items and matrix size, cheaply and within a standard ``error``, for planning a full run."""
+    return cooccurrence.estimated_sizes(clean_history(spark, folder), error)

@@ -5,7 +5,6 @@ from collections import defaultdict
 
 import pytest
 
-from porchlight.operators import sparse
 from porchlight.operators.sparse import Limits, Rule, multiply
 from tests.helpers import assert_rows, frame
 
@@ -71,10 +70,10 @@ def test_product_equals_brute_force(spark, name, cut):
         assert_rows(product.rows(), [(s, *e) for s, found in expected.items() for e in found])
 
 
-def test_sources_that_need_a_long_ranking_take_the_hubs_in_full(spark, monkeypatch):
-    monkeypatch.setattr(sparse, "MAX_DEPTH", 5)
+def test_sources_that_skip_most_targets_get_a_long_enough_ranking(spark):
     rule = RULES["top strongest"]
     left, right = matrices(rule, seed=1)
+    left += [(f"s{source}", None, None, f"t{target}") for source in range(20) for target in range(40)]
     product = multiply(frame(spark, LEFT, left), frame(spark, RIGHT, right), rule, CUTS["tiles and hubs"])
     assert_rows(product.lists(), brute_force(left, right, rule).items())
 

@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import permutations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,6 +40,27 @@ def test_results_stay_exact_when_users_and_listings_count_as_hubs(spark, odd, st
     assert_rows(operator(history.clean(plans.listing_lines(spark, odd.folder)), 10, TINY), odd.rows(statement))
 
 
+def test_all_offers_stay_exact_when_listings_count_as_popular(spark, odd):
+    rows = history.clean(plans.listing_lines(spark, odd.folder))
+    assert_rows(suggestions.from_neighbours(rows, TINY), odd.rows("neighbour_suggestions"))
+
+
+def test_twenty_crawlers_are_not_multiplied_out(spark):
+    """All pairs of 20 crawlers' 12,000 listings would be 2.9 billion rows."""
+    rows = spark.range(240_000).selectExpr("id DIV 12000 AS basket", "id % 12000 AS member")
+    best = cooccurrence.neighbours(rows, top=2).ranked()
+    assert_rows(best.where("source IN (0, 9)"), [(0, 1, 1, 20), (0, 2, 2, 20), (9, 1, 0, 20), (9, 2, 1, 20)])
+
+
+def test_a_crowd_of_different_users_is_not_paired_up(spark):
+    """50,000 users share listings 1 and 2 and have one more each, which would be 2.5 billion close pairs."""
+    users = spark.range(50_000)
+    rows = users.selectExpr("id AS user_id", "explode(array(1L, 2L, id + 10)) AS item_id", "int(id) AS cnt")
+    best = suggestions.unseen_from_neighbours(rows, 2).groupBy("rank", "item_id", "neighbour_id", "similarity").count()
+    counts = {(1, 49_999): 49_999, (1, 49_998): 1, (2, 49_998): 49_998, (2, 49_997): 2}
+    assert_rows(best, [(rank, other + 10, other, 2, count) for (rank, other), count in counts.items()])
+
+
 def test_a_crawler_is_not_multiplied_out(spark):
     """All pairs of the crawler's 60,000 listings would be 3.6 billion rows."""
     rows = spark.range(120_000).selectExpr("if(id < 60000, -1, id DIV 2) AS basket", "id % 60000 AS member")
@@ -87,10 +109,23 @@ def test_approximate_neighbours_with_several_popular_listings(spark):
     rows = frame(
         spark, "basket bigint, member bigint", [(item, user) for item, users in viewers.items() for user in users]
     )
-    found = cooccurrence.approximate_neighbours(rows, 10, popular=70, block=60).collect()
+    found = cooccurrence.approximate_neighbours(rows, 10, crowd=20, beam=8).collect()
     assert _recall(found, Counter(pair for users in viewers.values() for pair in permutations(users, 2))) >= 0.9
 
 
+@pytest.mark.parametrize(("users", "listings", "crawlers"), [(6000, 40, 0), (16_000, 12, 0), (3000, 60, 20)])
+def test_approximate_neighbours_when_every_listing_is_popular(spark, users, listings, crawlers):
+    """Each user has four listings, so in the second case every listing has over 5,000 viewers."""
+    viewed = np.random.default_rng(0).random((users, listings)).argsort(axis=1) < 4
+    viewed[users - crawlers :] = True
+    rows = frame(spark, "member bigint, basket bigint", np.argwhere(viewed).tolist())
+    found = cooccurrence.approximate_neighbours(rows, 10).where("source < 300").collect()
+    exact = viewed[:300].astype(int) @ viewed.T - listings * np.eye(300, users, dtype=int)
+    assert all(row.score == exact[row.source, row.target] for row in found)
+    tenth_best = np.sort(exact)[:, -10]
+    assert sum(row.score >= tenth_best[row.source] for row in found) >= 0.99 * 3000
+
+
 def test_approximate_user_neighbours(spark, data):
     exact = Counter({(user, other): score for user, other, score in data.rows("user_pairs")})
     assert _recall(plans.approximate_user_neighbours(spark, data.folder).collect(), exact) >= 0.9

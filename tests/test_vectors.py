@@ -61,8 +61,7 @@ def test_the_approximate_search_tunes_itself(spark, spread):
     draw = np.random.default_rng(0)
     points = draw.normal(size=(30, 24))[draw.integers(30, size=2000)] + spread * draw.normal(size=(2000, 24))
     vectors = dict(enumerate([*points.tolist(), *[points[0].tolist()] * 100, [1.0, 2.0], [2.0, 1.0], [7.0]]))
-    search = nearest.Search(cell_size=100)
-    found = nearest.approximate_neighbours(frame(spark, VECTORS, vectors.items()), 10, search).collect()
+    found = nearest.approximate_neighbours(frame(spark, VECTORS, vectors.items()), 10).collect()
     assert _recall(found, vectors) >= 0.85
 
 
@@ -71,7 +70,7 @@ def test_a_model_lists_its_similar_items_approximately(spark):
     model = factors.FactorModel(frame(spark, FACTORS.schema, [("item", n, 1, point) for n, point in enumerate(points)]))
     exact, rough = (
         set(nearest.as_rows(model.similar_items(5, search)).select("id", "other_id").collect())
-        for search in (None, nearest.Search(cell_size=50))
+        for search in (None, nearest.Search(recall=0.95))
     )
     assert len(rough) == len(exact)
     assert len(rough & exact) >= 0.9 * len(exact)
