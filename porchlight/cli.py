@@ -11,10 +11,14 @@ from pyspark.sql import SparkSession
 from porchlight import rules
 from porchlight.functions.tokens import TokenCipher
 from porchlight.jobs import cells, index, logs, neighbours, profiles
-from porchlight.operators.cells import current
+from porchlight.jobs.layout import ALL_TABLES
+from porchlight.operators.cells import CellName, current
+from porchlight.operators.factors import Training
+from porchlight.operators.log_files import NAME_PATTERN
 from porchlight.operators.messages import RUN_LENGTH
 from porchlight.operators.nearest import Search
 from porchlight.session import start_session
+from porchlight.sources.database import ROWS_PER_WRITE, Database
 from porchlight.sources.scratch import scratch_scope
 from porchlight.sources.store import Store
 from porchlight.sources.tables import Tables, catalog_tables, folder_tables
@@ -22,20 +26,27 @@ from porchlight.streaming import sources
 from porchlight.streaming.batches import DEFAULT_INTERVAL, UNTIL_CAUGHT_UP, Interval
 from porchlight.streaming.cooccurrence import start_cooccurrence
 from porchlight.streaming.index import start_index_stream
-from porchlight.streaming.logs import start_shipper
+from porchlight.streaming.logs import LogPosition, save_position, start_ingest, start_relay, start_shipper
 from porchlight.streaming.profiles import start_profile_stream
 from porchlight.streaming.service import ProfileService
-from porchlight.streaming.topics import FolderTopic, KafkaTopic, Topic
+from porchlight.streaming.topics import LATEST, STARTS, FolderTopic, KafkaTopic, Subscription, Topic
 
 Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], None]
 
 KEY_VARIABLES = ("PORCHLIGHT_TOKEN_KEY", "PORCHLIGHT_TOKEN_IV")
+LOGIN_VARIABLES = {"user": "PORCHLIGHT_DATABASE_USER", "password": "PORCHLIGHT_DATABASE_PASSWORD"}
+
+
+def _cell_name(text: str) -> CellName:
+    family, qualifier = text.split(":", 1)
+    return family, qualifier
+
 
 _OPTIONS = {
     "tables": {"required": True, "help": "a folder of <name>.parquet tables, or catalog:<database>"},
     "history": {"required": True, "help": "history text files: a path or a glob"},
-    "logs": {"required": True, "help": "the folder in which finished daily log files appear"},
+    "logs": {"required": True, "help": "the folder in which finished log files appear"},
     "changes": {"required": True, "help": "the folder in which Parquet files of listing versions appear"},
     "topic": {"required": True, "help": "a folder, or kafka://<servers>/<topic>"},
     "store": {"required": True, "help": "the folder of the store that the job works on"},
@@ -43,6 +54,25 @@ _OPTIONS = {
     "checkpoint": {"required": True, "help": "the folder in which the stream saves its position"},
     "night": {"required": True, "type": date.fromisoformat, "help": "the day that has ended, as 2024-03-10"},
     "name": {"required": True, "help": "a function of porchlight.plans, such as history.listing_neighbours"},
+    "model": {"required": True, "help": "the folder of the store that keeps the factor model"},
+    "pairs": {"required": True, "help": "a Parquet table of user_id and item_id"},
+    "database": {"required": True, "help": f"a JDBC URL; the login is read from {', '.join(LOGIN_VARIABLES.values())}"},
+    "table": {"required": True, "help": "the database table to write to"},
+    "users": {"help": "a Parquet table of user_id; by default all users"},
+    "length": {"type": int, "default": neighbours.SUGGESTED_LISTINGS, "help": "suggestions per user"},
+    "implicit": {"action": "store_true", "help": "take counts as signs of preference, not as ratings"},
+    "factors": {"type": int, "default": Training.factors, "help": "the length of a factor vector"},
+    "iterations": {"type": int, "default": Training.iterations, "help": "passes of alternating least squares"},
+    "regularisation": {"type": float, "default": Training.regularisation, "help": "how strongly factors shrink"},
+    "seed": {"type": int, "default": Training.seed, "help": "the same seed gives the same model"},
+    "rows-per-write": {"type": int, "default": ROWS_PER_WRITE, "help": "rows sent to the database at once"},
+    "cell": {"type": _cell_name, "metavar": "FAMILY:QUALIFIER", "help": "another name for the neighbours' cell"},
+    "suggestions-cell": {"type": _cell_name, "default": rules.USER_SUGGESTIONS_CELL, "metavar": "FAMILY:QUALIFIER"},
+    "pattern": {"default": NAME_PATTERN, "help": "log file names, with groups for the day and the file's number"},
+    "from-day": {"type": date.fromisoformat, "help": "pass over the files before this day"},
+    "start": {"choices": STARTS, "default": LATEST, "help": "where in the topic a first start begins"},
+    "batch-size": {"type": int, "help": "the most files, or Kafka messages, in one batch"},
+    "publish-cells": {"action": "store_true", "help": "keep the store's JSON cells current too"},
     "marks": {"help": "the store that keeps the mark; by default the index's own"},
     "output": {"help": "a new Parquet folder for the result; by default its first rows are shown"},
     "user": {"help": "only this user"},
@@ -77,6 +107,14 @@ def _topic(options: Options) -> Topic:
     return FolderTopic(options.topic)
 
 
+def _subscription(options: Options) -> Subscription:
+    return Subscription(options.checkpoint, options.start, options.batch_size)
+
+
+def _log_files(spark: SparkSession, options: Options) -> sources.LogSource:
+    return sources.log_files(spark, options.logs, options.batch_size, options.pattern)
+
+
 def _cipher() -> TokenCipher:
     if not all(name in os.environ for name in KEY_VARIABLES):
         raise SystemExit(f"set {' and '.join(KEY_VARIABLES)} to read the log's tokens")
@@ -91,32 +129,55 @@ def _interval(options: Options) -> Interval:
     return UNTIL_CAUGHT_UP if options.once else options.interval
 
 
-@_command("history", "store", "feed", "numeric", "separator")
+@_command("history", "store", "feed", "cell", "numeric", "separator")
 def item_neighbours(spark: SparkSession, options: Options) -> None:
     """Publish the "also viewed" list of every listing or community."""
     cell = rules.SIMILAR_LISTINGS_CELL if options.numeric else rules.LISTING_NEIGHBOURS_CELL
-    cell = rules.COMMUNITY_NEIGHBOURS_CELL if options.feed == "community" else cell
+    cell = options.cell or (rules.COMMUNITY_NEIGHBOURS_CELL if options.feed == "community" else cell)
     store = Store(spark, options.store)
     written = neighbours.publish_item_neighbours(options.history, store, cell, options.numeric, options.separator)
     print(f"{written} rows written")
 
 
-@_command("history", "store", "numeric", "separator")
+@_command("history", "store", "cell", "suggestions-cell", "numeric", "separator")
 def user_neighbours(spark: SparkSession, options: Options) -> None:
     """Publish every user's similar users and suggested listings."""
-    store = Store(spark, options.store)
-    written = neighbours.publish_user_neighbours(options.history, store, options.numeric, options.separator)
+    store, names = Store(spark, options.store), (options.cell or rules.USER_NEIGHBOURS_CELL, options.suggestions_cell)
+    written = neighbours.publish_user_neighbours(options.history, store, *names, options.numeric, options.separator)
     print(f"{written} rows written")
 
 
-@_command("history", "store", "recall")
+@_command("history", "store", "cell", "recall")
 def similar_listings(spark: SparkSession, options: Options) -> None:
     """Learn listing factors and publish every listing's most similar ones."""
     search = Search(options.recall) if options.recall else None
-    scored = neighbours.publish_similar_listings(options.history, Store(spark, options.store), search=search)
+    cell = options.cell or rules.SIMILAR_LISTINGS_CELL
+    scored = neighbours.publish_similar_listings(options.history, Store(spark, options.store), cell, search=search)
     print(f"{scored} listings scored")
 
 
+@_command("history", "model", "implicit", "factors", "iterations", "regularisation", "seed")
+def train_model(spark: SparkSession, options: Options) -> None:
+    """Learn user and listing factors from history files and keep them."""
+    chosen = Training(options.factors, options.iterations, options.regularisation, options.implicit, seed=options.seed)
+    neighbours.train_from_history(options.history, Store(spark, options.model), chosen)
+
+
+@_command("model", "pairs", "target")
+def predict_ratings(spark: SparkSession, options: Options) -> None:
+    """Predict a rating for each pair of user and listing with a kept model."""
+    model, target = Store(spark, options.model), Store(spark, options.target)
+    print(f"{neighbours.predict_ratings(model, spark.read.parquet(options.pairs), target)} rows written")
+
+
+@_command("model", "target", "users", "length")
+def suggest_listings(spark: SparkSession, options: Options) -> None:
+    """Suggest the listings with the highest predicted ratings with a kept model."""
+    users = spark.read.parquet(options.users) if options.users else None
+    model, target = Store(spark, options.model), Store(spark, options.target)
+    print(f"{neighbours.suggest_listings(model, target, options.length, users)} rows written")
+
+
 @_command("tables", "target")
 def export_history(spark: SparkSession, options: Options) -> None:
     """Write the listing and community history files from the access log."""
@@ -137,6 +198,15 @@ def refresh_index(spark: SparkSession, options: Options) -> None:
     index.refresh(_tables(spark, options), Store(spark, options.store), Store(spark, options.marks or options.store))
 
 
+@_command("tables", "database", "table", "store", "rows-per-write")
+def publish_index(spark: SparkSession, options: Options) -> None:
+    """Insert or replace changed listings in a serving database; the store keeps the mark."""
+    login = {name: os.environ[variable] for name, variable in LOGIN_VARIABLES.items() if variable in os.environ}
+    database = Database(options.database, login, rows_per_write=options.rows_per_write)
+    written = index.publish_changes(_tables(spark, options), database, options.table, Store(spark, options.store))
+    print(f"{written} rows written")
+
+
 @_command("tables", "store")
 def import_profiles(spark: SparkSession, options: Options) -> None:
     """Fill a profile store from the table of JSON cells."""
@@ -173,45 +243,70 @@ def decay_cells(spark: SparkSession, options: Options) -> None:
     cells.decay_profiles(Store(spark, options.store), options.night, _rates(options), options.user)
 
 
-@_command("logs", "topic", "checkpoint", "run-length", "interval", "once")
+@_command("logs", "topic", "checkpoint", "pattern", "run-length", "batch-size", "interval", "once")
 def ship_log(spark: SparkSession, options: Options) -> None:
-    """Follow the daily log files and publish their lines to a topic."""
-    source, topic = sources.log_files(spark, options.logs), _topic(options)
+    """Follow the log files and publish their lines to a topic."""
+    source, topic = _log_files(spark, options), _topic(options)
     start_shipper(source, topic, options.checkpoint, options.run_length, _interval(options)).awaitTermination()
 
 
-@_command("topic", "tables", "store", "checkpoint", "interval", "once")
+@_command("topic", "store", "checkpoint", "start", "batch-size", "interval", "once")
+def relay_log(spark: SparkSession, options: Options) -> None:
+    """Append the lines in a topic to a raw table, each once."""
+    store = Store(spark, options.store)
+    start_relay(_topic(options), store, _subscription(options), _interval(options)).awaitTermination()
+
+
+@_command("logs", "store", "checkpoint", "pattern", "from-day", "batch-size", "interval", "once")
+def ingest_log(spark: SparkSession, options: Options) -> None:
+    """Follow the log files straight into a raw table."""
+    store = Store(spark, options.store)
+    if options.from_day:
+        save_position(store, LogPosition(options.from_day))
+    start_ingest(_log_files(spark, options), store, options.checkpoint, _interval(options)).awaitTermination()
+
+
+@_command("topic", "tables", "store", "checkpoint", "start", "batch-size", "publish-cells", "interval", "once")
 def stream_profiles(spark: SparkSession, options: Options) -> None:
     """Keep a profile store current from a topic of log lines."""
-    source = sources.log_topic(spark, _topic(options))
-    tables, store = _tables(spark, options), Store(spark, options.store)
-    start_profile_stream(source, tables, _cipher(), store, options.checkpoint, _interval(options)).awaitTermination()
+    source = sources.log_topic(spark, _topic(options), _subscription(options))
+    inputs = source, _tables(spark, options), _cipher(), Store(spark, options.store), options.checkpoint
+    start_profile_stream(*inputs, _interval(options), publish_cells=options.publish_cells).awaitTermination()
 
 
-@_command("history", "store", "checkpoint", "interval", "once")
+@_command("history", "store", "checkpoint", "batch-size", "interval", "once")
 def stream_cooccurrence(spark: SparkSession, options: Options) -> None:
     """Keep co-occurrence matrices current from history files that arrive in one subfolder per feed."""
-    lines = sources.history_stream(spark, options.history)
+    lines = sources.history_stream(spark, options.history, options.batch_size)
     start_cooccurrence(lines, Store(spark, options.store), options.checkpoint, _interval(options)).awaitTermination()
 
 
-@_command("changes", "tables", "store", "checkpoint", "interval", "once")
+@_command("changes", "tables", "store", "checkpoint", "batch-size", "interval", "once")
 def stream_index(spark: SparkSession, options: Options) -> None:
     """Keep the index of own listings current from listing versions."""
-    versions = sources.table_stream(spark, options.changes, "inventory")
+    versions = sources.table_stream(spark, options.changes, "inventory", options.batch_size)
     tables, store = _tables(spark, options), Store(spark, options.store)
     start_index_stream(versions, tables, store, options.checkpoint, _interval(options)).awaitTermination()
 
 
-@_command("logs", "topic", "tables", "store", "checkpoint", "interval", "rate")
+@_command("logs", "topic", "tables", "store", "checkpoint", "pattern", "batch-size", "interval", "rate")
 def serve(spark: SparkSession, options: Options) -> None:
     """Run log shipper, profile stream and nightly decay together until one of them fails."""
-    inputs = sources.log_files(spark, options.logs), _topic(options), _tables(spark, options), _cipher()
-    store = Store(spark, options.store)
-    with ProfileService(*inputs, store, options.checkpoint, options.interval, rates=_rates(options)) as service:
+    inputs = _log_files(spark, options), _topic(options), _tables(spark, options), _cipher()
+    settings = {"interval": options.interval, "rates": _rates(options), "batch_size": options.batch_size}
+    with ProfileService(*inputs, Store(spark, options.store), options.checkpoint, **settings) as service:
         service.serve()
 
 
+@_command("store")
+def compact_store(spark: SparkSession, options: Options) -> None:
+    """Merge each table of a store into one segment, and print the folders that are no longer needed."""
+    store = Store(spark, options.store)
+    store.compact(ALL_TABLES)
+    for path in store.unused_folders():
+        print(path)
+
+
 @_command("name", "tables", "output")
 def query(spark: SparkSession, options: Options) -> None:
     """Run a ready-made query over a folder of tables."""

@@ -16,6 +16,6 @@ def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
 
     @wraps(build)
     def cached(*arguments: object, **options: object) -> Column:
-        return in_context(SparkContext._active_spark_context, *arguments, **options)
+        return in_context(SparkContext.getOrCreate(), *arguments, **options)
 
     return cached

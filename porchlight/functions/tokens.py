@@ -2,7 +2,8 @@
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from porchlight.functions.caching import built_once
@@ -33,16 +34,18 @@ def token_bytes(text: str) -> Column:
     return F.when(whole_blocks & token.rlike(r"\A[A-Za-z0-9+/]+={0,2}\z"), F.unbase64(token))
 
 
-@built_once
-def decrypt(ciphertext: str, cipher: TokenCipher) -> Column:
+def decrypt(spark: SparkSession, ciphertext: str, cipher: TokenCipher) -> Column:
     """The plain text of whole AES-CBC blocks, without the NULs and spaces that fill the last one.
 
     Spark decrypts CBC only with PKCS padding. An encrypted empty message is two blocks that decrypt to noise
     and a valid padding whatever precedes them, so it is appended and the noise is cut off afterwards.
+
+    The secrets enter as the one row of a subquery. As constants they would be printed in plans and event logs.
     """
-    key, iv, mode, padding = F.lit(cipher.key), F.lit(cipher.iv), F.lit("CBC"), F.lit("PKCS")
-    ending = F.aes_encrypt(F.lit(b""), key, mode, padding, iv)
-    plain = F.aes_decrypt(F.concat(iv, F.expr(ciphertext), ending), key, mode, padding)
+    secrets = spark.createDataFrame(pa.table({"key": [cipher.key], "iv": [cipher.iv]}))
+    parts = ("key", "iv", "aes_encrypt(X'', key, 'CBC', 'PKCS', iv)")
+    key, iv, ending = (secrets.selectExpr(part).scalar() for part in parts)
+    plain = F.aes_decrypt(F.concat(iv, F.expr(ciphertext), ending), key, F.lit("CBC"), F.lit("PKCS"))
     filled = F.substring(plain, 1, F.expr(f"length({ciphertext})")).cast("string")
     return F.regexp_replace(filled, r"[\x00 ]+\z", "")
 

@@ -7,28 +7,33 @@ from pyspark.sql import functions as F
 
 from porchlight.jobs.layout import CELLS, DECAYED_USERS
 from porchlight.operators import cells, decay, profile_cells
-from porchlight.operators.frames import narrowed, not_outdated
+from porchlight.operators.frames import not_outdated
 from porchlight.rules import DECAY_RATES, LOCAL_ZONE, Rates
+from porchlight.sources.keys import Keys
 from porchlight.sources.store import Store
 
 DECAYED_THROUGH = "decayed_through"
+# Marks a store whose profile cells are written from its typed profile tables.
+PUBLISHES_CELLS = "publishes_cells"
 
 
-def _written_now(values: DataFrame) -> DataFrame:
+def written_now(values: DataFrame) -> DataFrame:
+    """Date cells with the present time on the tables' clock."""
     return values.withColumn("written_at", F.convert_timezone(None, F.lit(LOCAL_ZONE), F.localtimestamp()))
 
 
 def merge_writes(writes: DataFrame, store: Store) -> None:
     """Merge dated writes, in any order, so that the latest ``written_at`` of each cell wins."""
     with store.transaction() as work:
-        stored = work.read(CELLS, lambda rows: narrowed(rows, writes.select("row_key")))
+        stored = work.read(CELLS, Keys(writes.select("row_key")) if work.holds(CELLS) else None)
         work.upsert(CELLS, not_outdated(cells.current(writes), stored, cells.CELL_KEY, "written_at"))
 
 
 def put(values: DataFrame, store: Store) -> None:
-    """Write one value per cell, dated now, over whatever the cell holds."""
+    """Write one value per cell, dated now, over whatever else the cell holds. A cell that has it stays as is."""
     with store.transaction() as work:
-        work.upsert(CELLS, _written_now(values))
+        differing = values.join(work.read(CELLS), [*cells.CELL_KEY, "cell_value"], "left_anti")
+        work.upsert(CELLS, written_now(differing))
 
 
 def delete(requests: DataFrame, store: Store) -> None:
@@ -43,6 +48,8 @@ def decay_profiles(store: Store, night: date, rates: Rates = DECAY_RATES, user_i
     The store remembers the nights that are done, in the same commit, so nobody is decayed twice for one night.
     """
     with store.transaction() as work:
+        if PUBLISHES_CELLS in work.marks:
+            raise ValueError("the profile stream would undo this decay; decay the store's profiles instead")
         if work.marks.get(DECAYED_THROUGH, "") >= night.isoformat():
             return
         done = work.read(DECAYED_USERS).where(F.col("night") >= night)
@@ -53,4 +60,4 @@ def decay_profiles(store: Store, night: date, rates: Rates = DECAY_RATES, user_i
             due = due.where(F.col("row_key") == user_id)
             work.upsert(DECAYED_USERS, due.select("row_key", F.lit(night).alias("night")).distinct())
         faded = decay.after_nights(profile_cells.read_scores(due), 1, rates)
-        work.upsert(CELLS, _written_now(profile_cells.write_scores(faded)))
+        work.upsert(CELLS, written_now(profile_cells.write_scores(faded)))

@@ -2,6 +2,7 @@
 
 from porchlight.operators.cells import CELL_KEY
 from porchlight.operators.listings import INDEX_SCHEMA
+from porchlight.operators.messages import MESSAGE_SCHEMA
 from porchlight.operators.scoring import PROFILE_KEY
 from porchlight.operators.seen import SEEN_KEY
 from porchlight.rules import DEMAND_MEMBERS
@@ -14,16 +15,20 @@ def _texts(*names: str) -> str:
 
 
 # What the app reads: dated profile cells, and the lists that the neighbour jobs publish.
-CELLS = Table("cells", SCHEMAS["profile_cells"], CELL_KEY)
+CELLS = Table("cells", SCHEMAS["profile_cells"], CELL_KEY, "row_key")
 SERVING = Table("serving", _texts(*CELL_KEY, "cell_value"), CELL_KEY)
 
 # A profile store: the scores, and the memory of what has been scored.
-_SAVED_DEMAND = f"{_texts('user_id', *DEMAND_MEMBERS)}, updated_at timestamp_ntz"
-SCORES = Table("scores", f"{_texts(*PROFILE_KEY)}, score bigint", tuple(PROFILE_KEY))
-SEEN = Table("seen", "user_id string, source string, inventory_id bigint", tuple(SEEN_KEY))
-CITY_DEMANDS = Table("city_demands", _SAVED_DEMAND, ("user_id", "city_id"))
-LAST_DEMANDS = Table("last_demands", _SAVED_DEMAND, ("user_id",))
-GATES = Table("gates", "user_id string, source string, event_day date, line_id bigint")
+SCORES = Table("scores", f"{_texts(*PROFILE_KEY)}, score bigint", tuple(PROFILE_KEY), "user_id")
+SEEN = Table("seen", "user_id string, source string, inventory_id bigint", tuple(SEEN_KEY), "user_id")
+CITY_DEMANDS = Table(
+    "city_demands",
+    "user_id string, city_id string, updated_at timestamp_ntz, entry string",
+    ("user_id", "city_id"),
+    "user_id",
+)
+LAST_DEMANDS = Table("last_demands", f"{_texts('user_id', *DEMAND_MEMBERS)}, updated_at timestamp_ntz", ("user_id",))
+GATES = Table("gates", "user_id string, source string, event_day date, line_id bigint", found_by="user_id")
 CHANGED_USERS = Table(
     "changed_users",
     "version bigint, user_id string, city_id string, n_requests bigint, first_line_id bigint, last_line_id bigint",
@@ -31,7 +36,7 @@ CHANGED_USERS = Table(
 DECAYED_USERS = Table("decayed_users", "row_key string, night date", ("row_key",))
 
 # The listing index, one table per kind so that each can be rebuilt alone.
-OWN_INDEX = Table("own_listings", INDEX_SCHEMA, ("inventory_id",))
+OWN_INDEX = Table("own_listings", INDEX_SCHEMA, ("inventory_id",), "inventory_id")
 MARKETING_INDEX = Table("marketing_listings", INDEX_SCHEMA, ("inventory_id",))
 EXTRACTED_LISTINGS = Table(
     "extracted_listings",
@@ -45,8 +50,18 @@ RAW_LOG = Table("raw_log", "line_id bigint, log_day date, line_no bigint, line s
 FILE_LENGTHS = Table("file_lengths", "log_day date, n_lines bigint", ("log_day",))
 QUARANTINE = Table("quarantine", "line_id bigint, log_day date, outcome string, line string", ("line_id",))
 
+# A topic's consumer: the lines that it took, the messages that it has had, and those of incomplete shipments.
+RELAYED_LOG = Table("relayed_log", "log_day date, file_no int, line_no bigint, line string")
+RECEIVED_MESSAGES = Table("received_messages", "first_line_id bigint", found_by="first_line_id")
+WAITING_MESSAGES = Table("waiting_messages", MESSAGE_SCHEMA)
+
 # Running co-occurrence: who has viewed what, and the half of each matrix with member < other.
-MEMBERSHIPS = Table("memberships", _texts("feed", "basket", "member"))
-PAIRS = Table("pairs", f"{_texts('feed', 'member', 'other')}, shared bigint", ("feed", "member", "other"))
+MEMBERSHIPS = Table("memberships", _texts("feed", "basket", "member"), found_by="basket")
+PAIRS = Table("pairs", f"{_texts('feed', 'member', 'other')}, shared bigint", ("feed", "member", "other"), "member")
 
+# A factor model, and what later runs compute from it.
 FACTORS = Table("factors", "side string, id bigint, n_ratings bigint, features array<float>")
+PREDICTIONS = Table("predictions", "user_id bigint, item_id bigint, prediction double")
+SUGGESTIONS = Table("suggestions", "user_id bigint, rank int, item_id bigint, score double")
+
+ALL_TABLES = tuple(value for value in tuple(globals().values()) if isinstance(value, Table))

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.functions.tokens import TokenCipher
@@ -18,14 +18,15 @@ from porchlight.sources.text import TextFolder
 FEEDS = ("listing", "community")
 
 
-def logged_requests(tables: Tables, cipher: TokenCipher) -> DataFrame:
-    """The valid requests in the access log."""
-    return access_log.valid_requests(tables["access_log"], cipher)
+def logged_requests(tables: Tables, cipher: TokenCipher, wanted: Column | None = None) -> DataFrame:
+    """The valid requests in the access log, or those whose ``uri`` is ``wanted``."""
+    return access_log.valid_requests(tables["access_log"], cipher, wanted)
 
 
 def logged_views(tables: Tables, cipher: TokenCipher) -> DataFrame:
     """The detail-page views in the access log, each with its listing."""
-    return access_log.views(logged_requests(tables, cipher), listings.article_listings(tables["article"]))
+    requests = logged_requests(tables, cipher, access_log.is_view())
+    return access_log.views(requests, listings.article_listings(tables["article"]))
 
 
 def audit(lines: DataFrame, cipher: TokenCipher, quarantine: Store) -> DataFrame:

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from porchlight.functions.text import lookup
 from porchlight.functions.tokens import TokenCipher
 from porchlight.jobs import cells
-from porchlight.jobs.layout import CITY_DEMANDS, GATES, LAST_DEMANDS, SCORES, SEEN
-from porchlight.jobs.logs import logged_requests
+from porchlight.jobs.cells import DECAYED_THROUGH, PUBLISHES_CELLS
+from porchlight.jobs.layout import CELLS, CITY_DEMANDS, GATES, LAST_DEMANDS, SCORES, SEEN
 from porchlight.operators import access_log, activity, decay, demands, ledger, listings, profile_cells, scoring, seen
-from porchlight.operators.activity import Activity, Audience, Memory, tags_of
+from porchlight.operators.activity import Activity, Memory, tags_of
 from porchlight.operators.frames import lookup_join, union_all
 from porchlight.rules import DECAY_RATES, POINTS, Points, Rates
 from porchlight.session import side_by_side
+from porchlight.sources.keys import Keys
 from porchlight.sources.scratch import materialize
 from porchlight.sources.store import Snapshot, Store, Table, Transaction
 from porchlight.sources.tables import Tables
@@ -49,38 +50,83 @@ ALL_PARTS = tuple(_CELL_FORMS)
 def import_cells(current_cells: DataFrame, store: Store, parts: Sequence[Table] = ALL_PARTS) -> None:
     """Fill a profile store, or some of its tables, from JSON cells."""
     with store.transaction() as work:
+        _import(work, current_cells, parts)
 
-        def fill(table: Table) -> None:
-            work.replace(table, _CELL_FORMS[table].read(current_cells))
 
-        side_by_side(store.spark, *(partial(fill, table) for table in parts))
+def _import(work: Transaction, current_cells: DataFrame, parts: Sequence[Table]) -> None:
+    def fill(table: Table) -> None:
+        work.replace(table, _CELL_FORMS[table].read(current_cells))
+
+    side_by_side(work.spark, *(partial(fill, table) for table in parts))
+
+
+def _exported(stored: Snapshot, parts: Sequence[Table]) -> DataFrame:
+    return union_all(*(_CELL_FORMS[table].write(stored.read(table)) for table in parts))
 
 
 def export_cells(store: Store, target: Store, parts: Sequence[Table] = ALL_PARTS) -> None:
-    """Upsert a profile store, or some of its tables, into a store of JSON cells."""
-    stored = store.snapshot()
-    cells.put(union_all(*(_CELL_FORMS[table].write(stored.read(table)) for table in parts)), target)
+    """Upsert a profile store, or some of its tables, into a store of JSON cells, which may be the same store."""
+    cells.put(_exported(store.snapshot(), parts), target)
+
+
+def start_publishing(store: Store) -> None:
+    """Make a store hold both the JSON cells that the app reads and the typed tables behind them.
+
+    Whichever side it lacks is derived from the other. From then on, streamed batches and nightly decays change both
+    in one commit.
+    """
+    with store.transaction() as work:
+        if PUBLISHES_CELLS not in work.marks:
+            _import(work, work.read(CELLS), [table for table in ALL_PARTS if not work.holds(table)])
+            if typed := [table for table in ALL_PARTS if work.holds(table)]:
+                work.upsert(CELLS, cells.written_now(_exported(work, typed)))
+            work.marks[PUBLISHES_CELLS] = 1
+
+
+def publish_changes(work: Transaction, happened: Activity) -> None:
+    """Rewrite the cells that an activity changed, and no others, once its typed rows are written."""
+    owners = {
+        SCORES: activity.firing_requests(happened).select("user_id"),
+        SEEN: happened.seen_changes.select(*seen.SET_KEY),
+        CITY_DEMANDS: happened.demands.select("user_id"),
+        GATES: happened.gates.select(*seen.SET_KEY),
+    }
+    after, changed = work.outcome(), []
+    for table, whose in owners.items():
+        rows = after.read(table, happened.audience).join(whose.distinct(), whose.columns, "left_semi")
+        changed.append(_CELL_FORMS[table].write(rows))
+    work.upsert(CELLS, cells.written_now(union_all(*changed)))
 
 
 def _add(work: Transaction, gains: DataFrame) -> None:
     work.upsert(SCORES, scoring.raised(work.read(SCORES), gains))
 
 
-def _unscored_requests(work: Transaction, tables: Tables, cipher: TokenCipher, action: str) -> DataFrame:
-    """The valid requests after the last line that was scored for an action, moving that mark to the log's end."""
-    mark, log = f"last_{action}_line", tables["access_log"]
+def _unscored_lines(work: Transaction, tables: Tables, action: str) -> DataFrame:
+    """The lines after the last one that was scored for an action, moving that mark to the log's end."""
+    mark, log = _line_mark(action), tables["access_log"]
     if mark in work.marks:
         log = log.where(F.col("line_id") > work.marks[mark])
+    return _up_to_the_end(work, log, action)
+
+
+def _up_to_the_end(work: Transaction, log: DataFrame, *actions: str) -> DataFrame:
+    """The lines that the log has now, which are recorded as scored for the actions."""
     (last,) = log.selectExpr("max(line_id)").first()
     if last is not None:
-        work.marks[mark] = last
-    return access_log.valid_requests(log.where(F.col("line_id") <= last), cipher)
+        work.marks |= dict.fromkeys(map(_line_mark, actions), last)
+    return log.where(F.col("line_id") <= last)
+
+
+def _line_mark(action: str) -> str:
+    return f"last_{action}_line"
 
 
 def score_searches(tables: Tables, cipher: TokenCipher, store: Store, points: Points = POINTS) -> None:
     """Add each search that was logged since the last run to its user's needs and tag scores."""
     with store.transaction() as work:
-        searches = access_log.searches(_unscored_requests(work, tables, cipher, "search"))
+        lines = _unscored_lines(work, tables, "search")
+        searches = access_log.searches(access_log.valid_requests(lines, cipher, access_log.is_list_search()))
         _add(work, scoring.gains(scoring.search_actions(searches), points))
 
 
@@ -88,7 +134,8 @@ def score_views(tables: Tables, cipher: TokenCipher, store: Store, points: Point
     """Add each detail-page view that was logged since the last run to its user's needs and tag scores."""
     articles = listings.article_listings(tables["article"])
     with store.transaction() as work:
-        views = access_log.views(_unscored_requests(work, tables, cipher, "view"), articles)
+        lines = _unscored_lines(work, tables, "view")
+        views = access_log.views(access_log.valid_requests(lines, cipher, access_log.is_view()), articles)
         actions = scoring.listing_actions(views.withColumn("action", F.lit("view")), tags_of(tables))
         _add(work, scoring.gains(actions, points))
 
@@ -131,10 +178,20 @@ def score_snapshot(tables: Tables, store: Store, source: str, today: date, point
         )
 
 
+def _changed_demands(stored: Snapshot, tables: Tables) -> DataFrame:
+    return demands.changed(demands.per_city(tables["member_demand"]), stored.read(CITY_DEMANDS))
+
+
+def record_demands(tables: Tables, store: Store) -> None:
+    """Count every new or changed demand as scored, without scoring it."""
+    with store.transaction() as work:
+        work.upsert(CITY_DEMANDS, profile_cells.as_city_demands(_changed_demands(work, tables)))
+
+
 def score_demands(tables: Tables, store: Store, points: Points = POINTS) -> None:
     """For each new or changed demand, a user's in city order: wipe the interest in that city, then score the demand."""
     with store.transaction() as work:
-        due = demands.changed(demands.per_city(tables["member_demand"]), work.read(CITY_DEMANDS))
+        due = _changed_demands(work, tables)
         in_city_order = "row_number() OVER (PARTITION BY user_id ORDER BY city_id)"
         due = materialize(due.selectExpr("*", "0 AS night", f"{in_city_order} AS epoch"))
         resets = due.selectExpr("string(user_id) AS user_id", "city", *ledger.STAMP)
@@ -144,7 +201,7 @@ def score_demands(tables: Tables, store: Store, points: Points = POINTS) -> None
             concerned = work.read(SCORES, lambda rows: rows.join(resets, "user_id", "left_semi"))
             work.upsert(SCORES, ledger.settle(concerned, gains, resets))
 
-        side_by_side(store.spark, rescore, lambda: work.upsert(CITY_DEMANDS, demands.as_saved(due)))
+        side_by_side(store.spark, rescore, lambda: work.upsert(CITY_DEMANDS, profile_cells.as_city_demands(due)))
 
 
 def score_demand_differences(tables: Tables, store: Store, points: Points = POINTS) -> None:
@@ -162,16 +219,21 @@ def score_demand_differences(tables: Tables, store: Store, points: Points = POIN
 def backfill(tables: Tables, cipher: TokenCipher, store: Store, points: Points = POINTS) -> None:
     """Replace all scores by those that every search, view, like, visit and link on record adds up to.
 
-    The memory of what was scored stays as it is, so on a store that is up to date the stream can simply go on.
+    The same commit records those lines and listings as scored, so the other jobs add only what comes later.
     """
     with store.transaction() as work:
-        requests = access_log.with_intent(logged_requests(tables, cipher))
-        requests = materialize(requests.select("user_id", "search", "article_id"))
+        lines = _up_to_the_end(work, tables["access_log"], "search", "view")
+        requests = access_log.valid_requests(lines, cipher, access_log.is_list_search() | access_log.is_view())
+        liked = seen.like_sets(seen.liked_listings(tables["member_likes"], tables["article"]))
+        visited = seen.on_any_day(tables["user_daily"]).withColumn("user_id", F.expr("string(user_id)"))
+        requests, sets = side_by_side(
+            store.spark,
+            partial(materialize, access_log.with_intent(requests).select("user_id", "search", "article_id")),
+            partial(work.replace, SEEN, union_all(liked, visited)),
+        )
         views = lookup_join(requests, listings.article_listings(tables["article"]), ["article_id"])
         on_listings = union_all(
-            views.selectExpr("user_id", "'view' AS action", *listings.LISTING_KEY),
-            seen.as_events(seen.like_sets(seen.liked_listings(tables["member_likes"], tables["article"]))),
-            seen.as_events(seen.on_any_day(tables["user_daily"])),
+            views.selectExpr("user_id", "'view' AS action", *listings.LISTING_KEY), seen.as_events(sets)
         )
         actions = union_all(
             scoring.search_actions(requests.where("search IS NOT NULL").select("user_id", "search.*")),
@@ -180,22 +242,33 @@ def backfill(tables: Tables, cipher: TokenCipher, store: Store, points: Points =
         work.replace(SCORES, scoring.total(scoring.gains(actions, points)))
 
 
+def start_decay_clock(store: Store, night: date) -> None:
+    """Count a store that was never decayed as up to date through ``night``."""
+    with store.transaction() as work:
+        work.marks.setdefault(DECAYED_THROUGH, night.isoformat())
+
+
 def decay_through(store: Store, night: date, rates: Rates = DECAY_RATES) -> int:
-    """Decay all scores once for each night since the last decay, up to ``night``, and return how many that were."""
+    """Decay all scores once for each night since the last decay, up to ``night``, and return how many that were.
+
+    In a store that publishes its cells, they are rewritten in the same commit.
+    """
     with store.transaction() as work:
-        last = work.marks.get(cells.DECAYED_THROUGH)
+        last = work.marks.get(DECAYED_THROUGH)
         nights = max((night - date.fromisoformat(last)).days, 0) if last else 1
         if nights:
-            work.replace(SCORES, decay.after_nights(work.read(SCORES), nights, rates))
-            work.marks[cells.DECAYED_THROUGH] = night.isoformat()
+            faded = work.replace(SCORES, decay.after_nights(work.read(SCORES), nights, rates))
+            if PUBLISHES_CELLS in work.marks:
+                work.upsert(CELLS, cells.written_now(profile_cells.write_scores(faded)))
+            work.marks[DECAYED_THROUGH] = night.isoformat()
         return nights
 
 
 def activity_in(lines: DataFrame, tables: Tables, cipher: TokenCipher, stored: Snapshot) -> Activity:
     """What log lines set off, given what a profile store remembers having scored."""
 
-    def recall(audience: Audience) -> Memory:
-        return Memory(*(stored.read(table, audience.narrow) for table in (SEEN, CITY_DEMANDS, GATES)))
+    def recall(audience: Keys) -> Memory:
+        return Memory(*(stored.read(table, audience) for table in (SEEN, CITY_DEMANDS, GATES)))
 
     return activity.triggered_by(access_log.valid_requests(lines, cipher), tables, recall)
 
@@ -206,7 +279,7 @@ def remember(work: Transaction, happened: Activity, *other_writes: Callable[[],
         work.spark,
         *other_writes,
         lambda: work.merge(SEEN, happened.seen_changes),
-        lambda: work.upsert(CITY_DEMANDS, demands.as_saved(happened.demands)),
+        lambda: work.upsert(CITY_DEMANDS, profile_cells.as_city_demands(happened.demands)),
         lambda: work.append(GATES, happened.gates.withColumn("line_id", F.col("step.line_id"))),
     )
 
@@ -234,4 +307,4 @@ def replay_log(
             rescored = partial(activity.applied_to, work.read(SCORES), happened, tables, points, len(days), rates)
             remember(work, happened, lambda: work.replace(SCORES, rescored()))
             work.marks[_REPLAYED_THROUGH] = through = days[-1].isoformat()
-            work.marks[cells.DECAYED_THROUGH] = max(through, work.marks.get(cells.DECAYED_THROUGH, ""))
+            work.marks[DECAYED_THROUGH] = max(through, work.marks.get(DECAYED_THROUGH, ""))

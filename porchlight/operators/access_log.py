@@ -1,13 +1,12 @@
 """From raw access-log lines to identified requests, searches and views.
 
-Parsing works row by row. Decrypting a token costs several times as much as all the rest, so it is done once per
-distinct token and joined back, with a crawler's token spread over many tasks. Columns other than ``line`` are
-carried along.
+Everything works row by row, so the log is scanned once and never shuffled. Decrypting a token costs several times as
+much as all the rest, so it comes last, after every other test. Columns other than ``line`` are carried along.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.functions.requests import (
@@ -21,10 +20,8 @@ from porchlight.functions.requests import (
 )
 from porchlight.functions.text import split_at, without_trailing
 from porchlight.functions.tokens import TokenCipher, claim, decrypt, token_bytes
-from porchlight.operators.fanout import salted_join
 from porchlight.operators.frames import across_cores, computed_once, lookup_join
 from porchlight.rules import AGENT_KEYS, LOCAL_ZONE, LOG_FIELDS, TAGS
-from porchlight.sources.scratch import materialize
 
 _FIELDS_NEEDED = max(LOG_FIELDS.values()) + 1
 
@@ -54,16 +51,11 @@ def with_agent_columns(requests: DataFrame, keys: Mapping[str, str] = AGENT_KEYS
     return requests.withColumns({name: agent_value("agent", key) for name, key in keys.items()})
 
 
-def token_users(requests: DataFrame, cipher: TokenCipher) -> DataFrame:
-    """Each distinct ``token`` with its number of requests, ``n_rows``, and its ``user_id``, computed once."""
-    tokens = requests.groupBy("token").agg(F.expr("count(*) AS n_rows")).withColumn("sealed", token_bytes("token"))
-    opened = tokens.withColumn("payload", decrypt("sealed", cipher)).withColumn("user_id", claim("payload", "user_id"))
-    return materialize(opened.drop("sealed", "payload"))
-
-
 def with_user(requests: DataFrame, cipher: TokenCipher) -> DataFrame:
     """Add the ``user_id`` that the token names, or ``''`` when the token cannot be read."""
-    return salted_join(requests, token_users(requests, cipher), "token", spread_by="line_id")
+    sealed = requests.withColumn("_sealed", token_bytes("token"))
+    opened = sealed.withColumn("_payload", decrypt(requests.sparkSession, "_sealed", cipher))
+    return computed_once(opened, user_id=claim("_payload", "user_id")).drop("_sealed", "_payload")
 
 
 def with_days(requests: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -82,19 +74,23 @@ def _with_event_day(requests: DataFrame, zone: str) -> DataFrame:
     return requests.withColumn("instant", log_instant("log_time")).withColumn("event_day", local_day("instant", zone))
 
 
-def valid_requests(lines: DataFrame, cipher: TokenCipher, zone: str = LOCAL_ZONE) -> DataFrame:
-    """The lines that are requests with a ``uri``, a ``city_id`` and a ``user_id``, with those and ``event_day``."""
-    located = computed_once(parse(across_cores(lines)), city_id=agent_value("agent", AGENT_KEYS["city_id"]))
-    users = token_users(parse(lines), cipher)
-    identified = salted_join(located.where("uri != '' AND city_id != ''"), users, "token", spread_by="line_id")
-    identified = identified.where("user_id != ''")
+def valid_requests(
+    lines: DataFrame, cipher: TokenCipher, wanted: Column | None = None, zone: str = LOCAL_ZONE
+) -> DataFrame:
+    """The lines that are requests with a ``uri``, a ``city_id`` and a ``user_id``, with those and ``event_day``.
+
+    ``wanted`` is a test of the ``uri``, such as :func:`is_view`; the requests that fail it are not decrypted.
+    """
+    requests = parse(across_cores(lines)).where(F.col("uri") != "" if wanted is None else wanted)
+    located = computed_once(requests, city_id=agent_value("agent", AGENT_KEYS["city_id"])).where("city_id != ''")
+    identified = with_user(located, cipher).where("user_id != ''")
     carried = (name for name in lines.columns if name != "line")
     return _with_event_day(identified, zone).selectExpr(*carried, "user_id", "city_id", "uri", "event_day")
 
 
 def with_outcome(lines: DataFrame, cipher: TokenCipher) -> DataFrame:
     """Add to every line its ``user_id`` and its ``outcome``: ``valid``, or the first reason to reject it."""
-    fields = with_fields(lines).withColumn("token", F.expr("if(is_request, token, '')"))
+    fields = with_fields(across_cores(lines)).withColumn("token", F.expr("if(is_request, token, '')"))
     outcome = (
         F.when(~F.col("is_request"), "short")
         .when(F.col("user_id") == "", "no_user")
@@ -113,6 +109,16 @@ def outcome_counts(judged: DataFrame) -> DataFrame:
     )
 
 
+def is_list_search() -> Column:
+    """Whether a request is one of those that :func:`searches` keeps."""
+    return is_search("uri")
+
+
+def is_view() -> Column:
+    """Whether a request asks for a detail page."""
+    return viewed_article("uri").isNotNull()
+
+
 def searches(requests: DataFrame) -> DataFrame:
     """The list searches among requests, with the six tag values that each asks for."""
     return requests.where(is_search("uri")).withColumns({tag: search_value("uri", tag) for tag in TAGS})

@@ -17,12 +17,10 @@ from porchlight.operators.frames import lookup_join, narrowed, union_all
 from porchlight.operators.ledger import STAMP
 from porchlight.rules import DECAY_RATES, POINTS, Points, Rates
 from porchlight.session import side_by_side
+from porchlight.sources.keys import Keys
 from porchlight.sources.scratch import materialize
 from porchlight.sources.tables import Tables
 
-# Up to this many 8-byte user fingerprints are broadcast; more are joined by shuffle.
-MAX_BROADCAST_USERS = 5_000_000
-
 _STEP = "struct(night, line_id, city_id) AS step"
 _FIRST_STEP = "min(step) AS step"
 
@@ -36,23 +34,11 @@ class Memory:
     gates: DataFrame
 
 
-@dataclass(frozen=True)
-class Audience:
-    """The users behind a run of requests. It narrows large tables to them before those are shuffled."""
-
-    fingerprints: DataFrame
-
-    def narrow(self, rows: DataFrame) -> DataFrame:
-        """The rows of these users, with ``user_id`` as text. A hash collision lets a harmless extra user through."""
-        keyed = rows.withColumn("user_id", F.expr("string(user_id)"))
-        return keyed.join(self.fingerprints, F.expr("xxhash64(user_id) = fingerprint"), "left_semi")
-
-
 @dataclass(frozen=True)
 class Activity:
     """Everything that requests set off. All frames have ``user_id`` as text, and all but ``replayed`` a ``step``."""
 
-    audience: Audience
+    audience: Keys
     searches: DataFrame
     views: DataFrame
     like_changes: DataFrame
@@ -88,7 +74,7 @@ def opened_gates(requests: DataFrame, known: DataFrame, order: str) -> DataFrame
     return both.join(known, [*seen.SET_KEY, "event_day"], "left_anti")
 
 
-def triggered_by(requests: DataFrame, tables: Tables, recall: Callable[[Audience], Memory]) -> Activity:
+def triggered_by(requests: DataFrame, tables: Tables, recall: Callable[[Keys], Memory]) -> Activity:
     """Follow valid requests in order of ``night``, if they have that column, and then of ``line_id``.
 
     ``recall`` gives the memory of the requests' users, once those are known.
@@ -99,18 +85,20 @@ def triggered_by(requests: DataFrame, tables: Tables, recall: Callable[[Audience
     firsts = requests.groupBy("user_id", "city_id", "event_day", "night").agg(F.expr("min(line_id) AS line_id"))
     firsts = materialize(firsts.selectExpr("user_id", "city_id", "event_day", _STEP))
     arrivals, *days = firsts.selectExpr("count(*)", "string(min(event_day))", "string(max(event_day))").first()
-    users = firsts.selectExpr("xxhash64(user_id) AS fingerprint")
-    audience = Audience(F.broadcast(users) if arrivals <= MAX_BROADCAST_USERS else users)
+    audience = Keys(firsts.select("user_id"), arrivals)
+
+    def theirs(rows: DataFrame) -> DataFrame:
+        return audience.narrow(rows, "user_id").withColumn("user_id", F.expr("string(user_id)"))
 
     def within_days(column: str, offset: int) -> Column:
         """A constant range of days, by which the scan skips other partitions."""
         return F.col(column).between(*(F.date_add(F.lit(day).cast("date"), offset) for day in days))
 
     memory = recall(audience)
-    liked = seen.liked_listings(audience.narrow(tables["member_likes"]), tables["article"])
-    forms = demands.changed(demands.per_city(audience.narrow(tables["member_demand"])), memory.demands)
+    liked = seen.liked_listings(theirs(tables["member_likes"]), tables["article"])
+    forms = demands.changed(demands.per_city(theirs(tables["member_demand"])), memory.demands)
     gates = opened_gates(firsts, memory.gates.where(within_days("event_day", 0)), "step")
-    snapshots = audience.narrow(tables["user_daily"].where(within_days("p_dt", -1)))
+    snapshots = theirs(tables["user_daily"].where(within_days("p_dt", -1)))
     like_changes, due_demands, replayed = side_by_side(
         requests.sparkSession,
         lambda: materialize(_like_changes(firsts, liked, memory.seen)),
@@ -147,10 +135,15 @@ def _replayed(gates: DataFrame, snapshots: DataFrame, stored_sets: DataFrame) ->
     return seen.replay(stored_sets.where(f"source IN {seen.SNAPSHOT_SOURCES}"), steps)
 
 
+def firing_requests(activity: Activity) -> DataFrame:
+    """``(user_id, city_id, line_id)`` of the request behind each thing that was set off."""
+    causes = (activity.searches, activity.views, activity.new_items, activity.demands)
+    return union_all(*(rows.select("user_id", "step.city_id", "step.line_id") for rows in causes))
+
+
 def changed_users(activity: Activity) -> DataFrame:
     """Per user and city of the request: how many requests set anything off, and the first and last of them."""
-    causes = (activity.searches, activity.views, activity.new_items, activity.demands)
-    firing = union_all(*(rows.select("user_id", "step.city_id", "step.line_id") for rows in causes)).distinct()
+    firing = firing_requests(activity).distinct()
     return firing.groupBy("user_id", "city_id").agg(
         F.expr("count(*) AS n_requests"),
         F.expr("min(line_id) AS first_line_id"),

@@ -18,8 +18,6 @@ from porchlight.session import task_count
 LANE_ROWS = 1000
 # How many of the heaviest keys are cut. Any other yields under 1 / MAX_HEAVY_KEYS of the join and is joined whole.
 MAX_HEAVY_KEYS = 10_000
-# Rows of a hot key per copy of its lookup row.
-ROWS_PER_SALT = 10_000
 
 
 def key_sizes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -62,24 +60,3 @@ def _in_lanes(rows: DataFrame, grid: DataFrame, on: Sequence[str], own: str, oth
     sized = rows.join(grid, list(on), "left").fillna(1, [own, other])
     placed = sized.withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
     return placed.withColumn(other, F.expr(f"explode(sequence(0L, {other} - 1))"))
-
-
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: str, spread_by: str, rows_per_salt: int = ROWS_PER_SALT
-) -> DataFrame:
-    """The inner join with a lookup that has one row per key and says in ``n_rows`` how many rows will ask for it.
-
-    A hot key's lookup row is copied, and its rows pick a copy by their column ``spread_by``. Only the hashes and
-    copy counts of the :data:`MAX_HEAVY_KEYS` hottest keys are broadcast.
-    """
-    hottest = lookup.where(f"n_rows > {rows_per_salt}").orderBy(F.desc("n_rows"), on).limit(MAX_HEAVY_KEYS)
-    copies = F.expr(f"least(ceil(max(n_rows) / {rows_per_salt}), {4 * task_count(rows.sparkSession)}) AS _copies")
-    hot = F.broadcast(hottest.groupBy(F.expr(f"xxhash64({on}) AS _hot")).agg(copies))
-
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        sized = side.join(hot, F.expr(f"xxhash64({on}) = _hot"), "left")
-        return sized.selectExpr(*side.columns, f"{salt} AS _salt")
-
-    left = salted(rows, f"pmod(xxhash64({spread_by}), coalesce(_copies, 1))")
-    right = salted(lookup.drop("n_rows"), "explode(sequence(0L, coalesce(_copies, 1) - 1))")
-    return left.join(right, [on, "_salt"]).drop("_salt")

@@ -13,6 +13,7 @@ _DIGIT_BITS = (18, 23)
 # Tiled work takes at most this many times the usual tasks; beyond that, a task does several tiles in turn.
 _TILE_WAVES = 16
 _BYTES_PER_TASK = 8 << 20
+_TINY_BYTES = 256 << 10
 
 
 def union_all(*frames: DataFrame) -> DataFrame:
@@ -31,9 +32,10 @@ def tasks_for(rows: DataFrame) -> int:
 
 
 def across_cores(scanned: DataFrame) -> DataFrame:
-    """Deal out a scan that has too few splits to keep the cores busy. A large input is not shuffled."""
+    """Deal out a scan that has too few splits to keep the cores busy. Large and tiny inputs are not shuffled."""
     cores = core_count(scanned.sparkSession)
-    return scanned.repartition(cores) if 2 * scanned.rdd.getNumPartitions() < cores else scanned
+    worthwhile = _TINY_BYTES < _estimated_bytes(scanned) < cores * _BYTES_PER_TASK // 4
+    return scanned.repartition(cores) if worthwhile else scanned
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -1,35 +1,40 @@
 """Packing log lines into topic messages and splitting them again.
 
-A message has the day of its file as ``key``, its lines joined by newlines as ``value``, and their ids in ``line_ids``.
+A message has its lines joined by newlines as ``value`` and their ids in ``line_ids``. Its ``key`` is the day and its
+first line id, which spreads a day over all partitions of a topic. The messages that were sent together name their
+``shipment`` and how many lines it has in all.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MESSAGE_SCHEMA = "key string, value string, line_ids array<bigint>"
+MESSAGE_SCHEMA = "key string, value string, line_ids array<bigint>, shipment string, shipment_lines bigint"
 RUN_LENGTH = 2000
 
 # Lines are sorted within ranges of this many ids, so a day's file is spread over tasks however large it is.
 _RANGE_BITS = 17
 
 
-def pack(lines: DataFrame, run_length: int = RUN_LENGTH) -> DataFrame:
-    """Messages of 1 to ``run_length`` consecutive lines of one daily file. The same lines always pack the same way."""
+def pack(lines: DataFrame, shipment: str, run_length: int = RUN_LENGTH) -> DataFrame:
+    """Messages of 1 to ``run_length`` consecutive lines of one file. The same lines always pack the same way."""
     if run_length < 1:
         raise ValueError("a message holds at least one line")
     ranged = lines.withColumn("id_range", F.shiftright("line_id", _RANGE_BITS))
     run = F.expr(f"(row_number() OVER (PARTITION BY log_day, id_range ORDER BY line_id) - 1) DIV {run_length}")
     runs = ranged.withColumn("run", run).groupBy("log_day", "id_range", "run")
-    return runs.agg(F.expr("sort_array(collect_list(struct(line_id, line))) AS lines")).selectExpr(
-        "string(log_day) AS key", "array_join(lines.line, chr(10)) AS value", "lines.line_id AS line_ids"
+    packed = runs.agg(F.expr("sort_array(collect_list(struct(line_id, line))) AS lines")).selectExpr(
+        "concat(log_day, '/', lines[0].line_id) AS key",
+        "array_join(lines.line, chr(10)) AS value",
+        "lines.line_id AS line_ids",
     )
+    return packed.withColumns({"shipment": F.lit(shipment), "shipment_lines": F.lit(lines.count()).cast("bigint")})
 
 
 def unpack(messages: DataFrame) -> DataFrame:
     """One row per line: ``(line_id, log_day, line, message_id, place)``, where ``place`` counts from 1."""
     lines = messages.selectExpr(
-        "date(key) AS log_day",
-        "concat(key, '/', get(line_ids, 0)) AS message_id",
+        "date(substring_index(key, '/', 1)) AS log_day",
+        "key AS message_id",
         "split(value, chr(10)) AS line",
         "coalesce(line_ids, array()) AS line_id",
     ).selectExpr("log_day", "message_id", "posexplode(arrays_zip(line_id, line))")

@@ -27,7 +27,8 @@ from porchlight.rules import (
     TAGS_FAMILY,
 )
 
-_DEMAND_FIELDS = text_fields([*DEMAND_MEMBERS.values(), "updated_at"])
+_ENTRY_MEMBERS = {"user_id": "userId", **DEMAND_MEMBERS, "updated_at": "updated_at"}
+_DEMAND_FIELDS = text_fields(_ENTRY_MEMBERS.values())
 
 
 def read_scores(cells: DataFrame) -> DataFrame:
@@ -118,38 +119,50 @@ def write_gates(gates: DataFrame) -> DataFrame:
     return as_cells(records, "user_id", _cell_of_source(GATE_CELLS), F.col("record"))
 
 
-def _saved_demands(forms: DataFrame, **overrides: str) -> DataFrame:
-    fields = {name: f"coalesce(form.{member}, '')" for name, member in DEMAND_MEMBERS.items()} | overrides
-    columns = (f"{value} AS {name}" for name, value in fields.items())
-    dated = forms.withColumn("updated_at", read_wall_time("form.updated_at"))
-    return dated.selectExpr("row_key AS user_id", *columns, "updated_at")
+def _as_entry(fields: Mapping[str, str]) -> Column:
+    """A demand as JSON text, from an expression for each member. All are strings, and null is written as ``''``."""
+    members = (f"coalesce(string({value}), '') AS {member}" for member, value in fields.items())
+    return F.expr(f"to_json(struct({', '.join(members)}))")
 
 
 def read_city_demands(cells: DataFrame) -> DataFrame:
-    """The demand last scored for each user and city, with its fields as text and its ``updated_at``."""
-    members = cells.where(is_cell(CITY_DEMANDS_CELL)).select("row_key", F.posexplode(json_object("cell_value")))
-    entries = members.groupBy("row_key", "key").agg(F.expr("max_by(value, pos) AS value"))
-    return _saved_demands(computed_once(entries, form=json_object("value", _DEMAND_FIELDS)), city_id="key")
+    """The demand last scored for each user and city: its ``updated_at`` and the whole ``entry`` in canonical form.
 
-
-def read_last_demands(cells: DataFrame) -> DataFrame:
-    """The demand last scored for each user by the scoring that does not tell cities apart."""
-    forms = computed_once(cells.where(is_cell(LAST_DEMAND_CELL)), form=json_object("cell_value", _DEMAND_FIELDS))
-    return _saved_demands(forms.where("form IS NOT NULL"))
+    A member that is no object has neither.
+    """
+    names, forms = F.map_keys(json_object("cell_value")), nested_objects("cell_value", _DEMAND_FIELDS)
+    listed = cells.where(is_cell(CITY_DEMANDS_CELL)).select("row_key", names.alias("city_id"), forms.alias("form"))
+    members = listed.selectExpr("row_key AS user_id", "posexplode(arrays_zip(city_id, form))")
+    entries = members.groupBy("user_id", "col.city_id").agg(F.expr("max_by(col.form, pos) AS form"))
+    entry = _as_entry({member: f"form.{member}" for member in _ENTRY_MEMBERS.values()})
+    dated = read_wall_time("form.updated_at").alias("updated_at")
+    return entries.select("user_id", "city_id", dated, F.when(F.col("form").isNotNull(), entry).alias("entry"))
 
 
-def _demand_object(*extra: Column) -> Column:
-    fields = (F.expr(f"{name} AS {member}") for name, member in {"user_id": "userId", **DEMAND_MEMBERS}.items())
-    return F.struct(*fields, *extra)
+def as_city_demands(forms: DataFrame) -> DataFrame:
+    """Saved search forms in the columns of :func:`read_city_demands`."""
+    entry = _as_entry({member: name for name, member in _ENTRY_MEMBERS.items()} | {"updated_at": "_written"})
+    entries = forms.withColumn("_written", write_wall_time("updated_at")).withColumn("entry", entry)
+    return entries.selectExpr("string(user_id) AS user_id", "string(city_id) AS city_id", "updated_at", "entry")
 
 
 def write_city_demands(saved: DataFrame) -> DataFrame:
-    """The cells that :func:`read_city_demands` reads."""
-    form = _demand_object(write_wall_time("updated_at").alias("updated_at"))
-    forms = saved.groupBy("user_id").agg(gathered_object(F.col("city_id"), form).alias("forms"))
-    return as_cells(forms, "user_id", CITY_DEMANDS_CELL, F.col("forms"))
+    """The cells that :func:`read_city_demands` reads, with their cities in byte order."""
+    member = "concat(trim(BOTH '[]' FROM to_json(array(city_id))), ':', entry) AS text"
+    members = F.expr(f"sort_array(collect_list(struct(city_id, {member}))).text AS members")
+    forms = saved.where("entry IS NOT NULL").groupBy("user_id").agg(members)
+    return as_cells(forms, "user_id", CITY_DEMANDS_CELL, F.expr("concat('{', array_join(members, ','), '}')"))
+
+
+def read_last_demands(cells: DataFrame) -> DataFrame:
+    """The demand last scored for each user by the scoring that does not tell cities apart."""
+    forms = computed_once(cells.where(is_cell(LAST_DEMAND_CELL)), form=json_object("cell_value", _DEMAND_FIELDS))
+    fields = (f"coalesce(form.{member}, '') AS {name}" for name, member in DEMAND_MEMBERS.items())
+    dated = forms.where("form IS NOT NULL").withColumn("updated_at", read_wall_time("form.updated_at"))
+    return dated.selectExpr("row_key AS user_id", *fields, "updated_at")
 
 
 def write_last_demands(saved: DataFrame) -> DataFrame:
     """The cells that :func:`read_last_demands` reads."""
-    return as_cells(saved, "user_id", LAST_DEMAND_CELL, F.to_json(_demand_object()))
+    entry = _as_entry({member: name for name, member in _ENTRY_MEMBERS.items() if name != "updated_at"})
+    return as_cells(saved, "user_id", LAST_DEMAND_CELL, entry)

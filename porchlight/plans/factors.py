@@ -30,12 +30,16 @@ def implicit_factors(spark: SparkSession, folder: str, seed: int = 0) -> DataFra
     return _model(spark, folder, Training(implicit=True, seed=seed)).factors
 
 
-def predicted_ratings(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
-    """Predictions for every rated or directly liked pair that the model knows, beside the mean of its ratings."""
+def pairs_to_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rated or directly liked pair of user and listing, with the mean of its ratings."""
     liked = folder_tables(spark, folder)["member_likes"].where("status = 1 AND a_id = 0")
     pairs = ratings(spark, folder).union(liked.selectExpr("user_id", "inventory_id", "NULL"))
-    pairs = pairs.groupBy("user_id", "item_id").agg(F.expr("avg(rating) AS known_rating"))
-    return _model(spark, folder, Training(seed=seed)).predict(pairs)
+    return pairs.groupBy("user_id", "item_id").agg(F.expr("avg(rating) AS known_rating"))
+
+
+def predicted_ratings(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
+    """Predictions for all :func:`pairs_to_score` that the model knows."""
+    return _model(spark, folder, Training(seed=seed)).predict(pairs_to_score(spark, folder))
 
 
 def best_predictions(

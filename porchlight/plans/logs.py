@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from porchlight.functions.tokens import TokenCipher
 from porchlight.jobs import logs
 from porchlight.operators import access_log
+from porchlight.operators.frames import across_cores
 from porchlight.operators.listings import LISTING_KEY
 from porchlight.plans.defaults import SAMPLE_CIPHER, new_store
 from porchlight.rules import AGENT_KEYS, TAGS
 from porchlight.sources.scratch import scratch_path
 from porchlight.sources.tables import folder_tables
-from porchlight.sources.text import DAILY_LINES, TextFolder
+from porchlight.sources.text import TextFolder
 
 
 def parsed_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,7 +29,8 @@ def agent_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def line_users(spark: SparkSession, folder: str, cipher: TokenCipher = SAMPLE_CIPHER) -> DataFrame:
     """The user behind every request, ``''`` when its token is unreadable."""
-    return access_log.with_user(_requests(spark, folder), cipher).select("line_id", "user_id")
+    requests = access_log.parse(across_cores(folder_tables(spark, folder)["access_log"]))
+    return access_log.with_user(requests, cipher).select("line_id", "user_id")
 
 
 def line_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +52,7 @@ def line_outcomes(spark: SparkSession, folder: str, cipher: TokenCipher = SAMPLE
 
 def searches(spark: SparkSession, folder: str, cipher: TokenCipher = SAMPLE_CIPHER) -> DataFrame:
     """The place, size and price tier that each list search asks for."""
-    requests = logs.logged_requests(folder_tables(spark, folder), cipher)
+    requests = logs.logged_requests(folder_tables(spark, folder), cipher, access_log.is_list_search())
     return access_log.searches(requests).select("line_id", "user_id", *TAGS)
 
 
@@ -69,7 +71,7 @@ def archived_lines(spark: SparkSession, folder: str, append_from: date = date(20
     """Archive the log as text by day, creating, overwriting and then appending, and count what the archive holds."""
     log = folder_tables(spark, folder)["access_log"]
     is_early = F.col("log_day") < append_from
-    archive = TextFolder(spark, scratch_path(spark, "archive"), DAILY_LINES)
+    archive = TextFolder(spark, scratch_path(spark, "archive"), by_day=True)
     archive.create(log.where(is_early))
     archive.overwrite(log.where(is_early))
     archive.append(log.where(~is_early))

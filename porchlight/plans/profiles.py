@@ -46,6 +46,14 @@ def memory_cells(spark: SparkSession, folder: str) -> DataFrame:
     return target.read(CELLS).drop("written_at")
 
 
+def demand_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Record every new or changed demand as scored, export each user's demands as one JSON cell, and read them back."""
+    store = imported_store(spark, folder, CITY_DEMANDS)
+    profiles.record_demands(folder_tables(spark, folder), store)
+    profiles.export_cells(store, store, [CITY_DEMANDS])
+    return store.read(CELLS).drop("written_at")
+
+
 def after_searches(spark: SparkSession, folder: str, cipher: TokenCipher = SAMPLE_CIPHER) -> DataFrame:
     """The profiles after every search in the log is scored."""
     store = imported_store(spark, folder, SCORES)

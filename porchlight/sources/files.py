@@ -34,6 +34,16 @@ class Folder:
         """Full paths of whatever matches a glob."""
         return [status.getPath().toString() for status in self._files.globStatus(self._at(pattern)) or ()]
 
+    def last_matching(self, pattern: str) -> str | None:
+        """The last name, in order, of whatever matches a glob."""
+        found = self._files.globStatus(self._at(pattern))
+        return found[len(found) - 1].getPath().getName() if found else None
+
+    def visible(self, name: str = "", depth: int = 1) -> list[str]:
+        """What readers see ``depth`` levels below a subfolder, relative to it: no name starts with ``_`` or ``.``."""
+        pattern = "/".join([name, *["[^_.]*"] * depth]).lstrip("/")
+        return ["/".join(path.split("/")[-depth:]) for path in self.matching(pattern)]
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
         try:
@@ -49,12 +59,24 @@ class Folder:
         finally:
             stream.close()
 
+    @staticmethod
+    def unused_name(prefix: str) -> str:
+        return f"{prefix}{uuid4().hex}"
+
     def new_name(self, prefix: str) -> str:
-        """An unused name for a subfolder. Only such subfolders can be discarded later."""
-        name = f"{prefix}{uuid4().hex}"
+        """An unused name for a subfolder. Only such subfolders, and what is moved out of them, can be discarded."""
+        name = self.unused_name(prefix)
         self._made.add(name)
         return name
 
+    def move(self, source: str, name: str) -> None:
+        """Rename a file or subfolder to a name that is not taken."""
+        self._files.mkdirs(self._at(name).getParent())
+        if self.exists(name) or not self._files.rename(self._at(source), self._at(name)):
+            raise OSError(f"could not rename {self / source} to {self / name}")
+        if source.partition("/")[0] in self._made:
+            self._made.add(name)
+
     def discard(self, name: str) -> None:
         """Remove a subfolder that this very object named; any other is refused."""
         if name not in self._made:
@@ -69,4 +91,7 @@ class Folder:
         if not self._files.rename(self._at(draft), self._at(name)) and not self.exists(name):
             raise OSError(f"could not rename {self / draft} to {self / name}")
         # The loser of a race stays where it was or, on some file systems, lands inside the winner.
-        return not (self.exists(draft) or self.exists(f"{name}/{draft.rpartition('/')[2]}"))
+        won = not (self.exists(draft) or self.exists(f"{name}/{draft.rpartition('/')[2]}"))
+        if won and draft in self._made:
+            self._made ^= {draft, name}
+        return won

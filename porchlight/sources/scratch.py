@@ -1,10 +1,8 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they survive the loss of any executor."""
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
-from pathlib import Path
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,18 +17,15 @@ _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=N
 def checkpoint_folder(spark: SparkSession) -> str:
     """The shared folder that the session names.
 
-    Where it names none, a session on one machine takes a temporary folder, and a cluster one in its warehouse.
+    Where it names none, one in its warehouse serves, provided that all executors can reach that.
     """
     context = spark.sparkContext
     if named := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return named
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    if context.master.startswith("local"):
-        context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="porchlight-")).as_uri())
-    elif urlsplit(warehouse).scheme not in ("", "file"):
-        context.setCheckpointDir(f"{warehouse}/porchlight-scratch")
-    else:
+    if not context.master.startswith("local") and urlsplit(warehouse).scheme in ("", "file"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(f"{warehouse}/porchlight-scratch")
     return context.getCheckpointDir()
 
 

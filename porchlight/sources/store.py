@@ -4,18 +4,19 @@ Plain Parquet has no ``MERGE`` and no atomic overwrite. So every write goes to a
 numbered commit file, published last, lists the segments and marks that are current::
 
     <store>/_commits/000000000007/commit.json
-    <store>/<table>/segment=000000000007-<random>/part-*.parquet
+    <store>/<table>/segment=000000000007-<random>/[bucket=<n>/]part-*.parquet
 
-A job that stops midway leaves the last commit readable, and an upsert writes only the rows that changed.
+A job that stops midway leaves the last commit readable, and an upsert writes only the rows that changed. Large segments
+are cut into hash buckets, so that a batch opens only those that hold its keys.
 """
 
 import json
 import threading
 import time
-from bisect import bisect_left
 from collections import deque
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from copy import copy
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -23,18 +24,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from porchlight.sources.files import NO_SUCCESS_FILE, Folder
+from porchlight.sources.keys import MAX_BUCKETS, Keys
 from porchlight.sources.scratch import scratch_scope
 
 COMMITS = "_commits"
+BUCKET_BYTES = 32 << 20
+# A write merges this many segments of like size, unless they are too large not to delay it; see ``Store.compact``.
 SEGMENTS_PER_MERGE = 8
-SMALL_CHANGES_BYTES = 1 << 20
+MAX_MERGE_BYTES = 64 << 20
+# Changed keys are hashed to this many values, which bounds their broadcast.
+CHANGE_SLOTS = 1 << 23
 RETENTION_SECONDS = 6 * 3600
 
-KeyFilter = Callable[[DataFrame], DataFrame]
-
-
-def _all_rows(rows: DataFrame) -> DataFrame:
-    return rows
+_VERSION_OF_FILE = "bigint(left(substring_index(_metadata.file_path, '/segment=', -1), 12))"
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -43,22 +45,28 @@ class ConcurrentCommitError(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. One with a key, whose columns are never null, takes upserts; one without takes appends."""
+    """A stored table. One with a key, whose columns are never null, takes upserts; one without takes appends.
+
+    ``found_by`` names the column by which batches look rows up.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
-    partition_by: tuple[str, ...] = ()
-    format: str = "parquet"
+    found_by: str | None = None
 
     @property
     def types(self) -> dict[str, str]:
         return dict(column.split(" ", 1) for column in self.schema.split(", "))
 
+    def buckets_for(self, size: int) -> int:
+        return min(1 << (size // BUCKET_BYTES).bit_length(), MAX_BUCKETS) if self.found_by else 1
+
 
 class Segment(NamedTuple):
     folder: str
     size: int
+    buckets: int = 1
 
 
 class Snapshot:
@@ -70,34 +78,45 @@ class Snapshot:
         self.marks: dict[str, str | int] = commit.get("marks", {})
         self.segments = {name: [Segment(*s) for s in found] for name, found in commit.get("tables", {}).items()}
 
-    def read(self, table: Table, narrow: KeyFilter = _all_rows) -> DataFrame:
+    def holds(self, table: Table) -> bool:
+        """Whether the table was ever written."""
+        return table.name in self.segments
+
+    def read(self, table: Table, keys: Keys | None = None) -> DataFrame:
         """The table's current rows; none when it was never written.
 
-        ``narrow`` picks rows by their key. It is applied to the scan, before any versions are shuffled to be merged.
+        With ``keys``, only their buckets are opened, and their rows are picked at the scan, before any shuffle.
         """
         segments = self.segments.get(table.name, [])
         changes = segments[1:]
-        if table.key and changes and sum(segment.size for segment in changes) <= SMALL_CHANGES_BYTES:
-            # The first and largest segment is only filtered, not shuffled.
-            changed = F.broadcast(self._scan(table, changes).selectExpr(*table.key))
-            untouched = self._latest(table, segments[:1], narrow).join(changed, list(table.key), "left_anti")
-            return _visible(table, untouched.unionByName(self._latest(table, changes, narrow)))
-        return _visible(table, self._latest(table, segments, narrow))
-
-    def _scan(self, table: Table, segments: Sequence[Segment]) -> DataFrame:
-        schema = f"{table.schema}{', deleted boolean' if table.key else ''}, segment string"
-        paths = [self._folder / segment.folder for segment in segments if segment.size]
+        if keys or not (table.key and changes) or 2 * _size(changes) > segments[0].size:
+            return _visible(table, self._latest(table, segments, keys))
+        # Of the first and largest segment, only the rows that share a slot with a changed key are shuffled.
+        slot = f"pmod(xxhash64({', '.join(table.key)}), {CHANGE_SLOTS})"
+        base, changed = self._scan(table, segments[:1]), self._scan(table, changes)
+        slots, in_slot = F.broadcast(changed.selectExpr(f"{slot} AS _slot").distinct()), F.expr(f"{slot} = _slot")
+        contested = _newest(table, base.join(slots, in_slot, "left_semi").union(changed))
+        return _visible(table, base.join(slots, in_slot, "left_anti")).union(_visible(table, contested))
+
+    def _scan(self, table: Table, segments: Sequence[Segment], keys: Keys | None = None) -> DataFrame:
+        schema = f"{table.schema}{', deleted boolean' if table.key else ''}"
+        paths = [path for segment in segments if segment.size for path in self._paths(segment, keys)]
         if not paths:
-            return self.spark.range(1).selectExpr(f"inline(CAST(array() AS array<struct<{schema}>>))").limit(0)
-        return self.spark.read.load(paths, table.format, schema, basePath=self._folder / table.name, lineSep="\n")
+            nothing = f"inline(CAST(array() AS array<struct<{schema}, _version bigint>>))"
+            return self.spark.range(1).selectExpr(nothing).limit(0)
+        rows = self.spark.read.load(paths, "parquet", schema, recursiveFileLookup=True)
+        rows = rows.selectExpr("*", f"{_VERSION_OF_FILE} AS _version")
+        return keys.narrow(rows, table.found_by) if keys else rows
+
+    def _paths(self, segment: Segment, keys: Keys | None) -> list[str]:
+        if not keys or segment.buckets == 1:
+            return [self._folder / segment.folder]
+        wanted = ",".join(map(str, keys.buckets(segment.buckets)))
+        return self._folder.matching(f"{segment.folder}/bucket={{{wanted}}}")
 
-    def _latest(self, table: Table, segments: Sequence[Segment], narrow: KeyFilter = _all_rows) -> DataFrame:
-        rows = narrow(self._scan(table, segments))
-        if len(segments) <= 1 or not table.key:
-            return rows.drop("segment")
-        values = [name for name in (*table.types, "deleted") if name not in table.key]
-        versions = rows.selectExpr("*", "bigint(left(segment, 12)) AS _version").groupBy(*table.key)
-        return versions.agg(*(F.expr(f"max_by({name}, _version) AS {name}") for name in values))
+    def _latest(self, table: Table, segments: Sequence[Segment], keys: Keys | None = None) -> DataFrame:
+        rows = self._scan(table, segments, keys)
+        return _newest(table, rows) if table.key and len(segments) > 1 else rows
 
 
 class Transaction(Snapshot):
@@ -111,6 +130,12 @@ class Transaction(Snapshot):
         self.changed: dict[str, list[Segment]] = {}
         self.written: list[str] = []
 
+    def outcome(self) -> Snapshot:
+        """The store as it will be with the writes so far."""
+        ahead = copy(self)
+        ahead.segments = self.segments | self.changed
+        return ahead
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content."""
         return self._add(table, rows.withColumn("deleted", F.lit(False)), [])
@@ -139,24 +164,34 @@ class Transaction(Snapshot):
     def _add(self, table: Table, rows: DataFrame, kept: list[Segment]) -> DataFrame:
         if table.name in self.changed:
             raise ValueError(f"{table.name} was already written in this transaction")
-        added = self._write(table, rows)
+        added = self._write(table, rows, 0 if kept else _size(self.segments.get(table.name, [])))
         segments = [*kept, added]
         recent = _of_like_size(segments)
         if len(recent) >= SEGMENTS_PER_MERGE:
             merged = self._latest(table, recent)
             if table.key and recent == segments:
                 merged = merged.where("NOT deleted")
-            segments[-len(recent) :] = [self._write(table, merged)]
+            segments[-len(recent) :] = [self._write(table, merged, _size(recent))]
         self.changed[table.name] = segments
         return _visible(table, self._scan(table, [added]))
 
-    def _write(self, table: Table, rows: DataFrame) -> Segment:
+    def _write(self, table: Table, rows: DataFrame, expected_size: int) -> Segment:
+        """Write a segment. One that was expected to be small but is not is written again, in buckets."""
         name = self._folder.new_name(f"{table.name}/segment={self.version + 1:012d}-")
-        self.written.append(name)
         columns = [f"CAST({column} AS {kind}) AS {column}" for column, kind in table.types.items()]
         typed = rows.selectExpr(*columns, *(["deleted"] if table.key else []))
-        typed.write.save(self._folder / name, table.format, partitionBy=table.partition_by or None, **NO_SUCCESS_FILE)
-        return Segment(name, self._folder.size(name))
+        writer, buckets = typed.write, table.buckets_for(expected_size)
+        if buckets > 1:
+            dealt = typed.withColumn("bucket", F.expr(f"pmod(xxhash64({table.found_by}), {buckets})"))
+            writer = dealt.hint("rebalance", "bucket").write.partitionBy("bucket")
+        writer.save(self._folder / name, "parquet", **NO_SUCCESS_FILE)
+        segment = Segment(name, self._folder.size(name), buckets)
+        if buckets == 1 and table.buckets_for(segment.size) > 2:
+            segment = self._write(table, self._scan(table, [segment]), segment.size)
+            self._folder.discard(name)
+        else:
+            self.written.append(name)
+        return segment
 
 
 class Store:
@@ -167,8 +202,7 @@ class Store:
         self.folder = Folder(spark, path)
         self._retention_seconds = retention_seconds
         self._writing = threading.Lock()
-        self._known_version = 0
-        self._own_segments: set[str] = set()
+        self._own_folders: set[str] = set()
         self._superseded: deque[tuple[float, str]] = deque()
 
     def snapshot(self) -> Snapshot:
@@ -189,49 +223,63 @@ class Store:
             if work.changed or work.marks != marks_before:
                 self._commit(work)
 
-    def unused_segments(self) -> list[str]:
-        """Folders that the latest commit no longer needs. Those of earlier runs are left for their owner to clear."""
+    def compact(self, tables: Sequence[Table]) -> None:
+        """Rewrite each of the tables that has several segments as one. Batches wait for it, so run it at night."""
+        with self.transaction() as work:
+            for table in tables:
+                if len(work.segments.get(table.name, [])) > 1:
+                    work.replace(table, work.read(table))
+
+    def unused_folders(self) -> list[str]:
+        """Segments and commits that the latest commit no longer needs.
+
+        A writer clears its own as it goes. Those of earlier runs are left for the store's owner, who can remove them
+        once no reader of an older commit is running.
+        """
         current = self.snapshot()
         used = tuple(segment.folder for segments in current.segments.values() for segment in segments)
-        pending = f"segment={current.version + 1:012d}"
-        found = self.folder.matching("*/segment=*")
-        return [path for path in found if not path.endswith(used) and path.rpartition("/")[2] < pending]
+        limits = {"*/segment=*": f"segment={current.version + 1:012d}", f"{COMMITS}/[0-9]*": f"{current.version:012d}"}
+        return [
+            path
+            for pattern, limit in limits.items()
+            for path in self.folder.matching(pattern)
+            if not path.endswith(used) and path.rpartition("/")[2] < limit
+        ]
 
     def _commit(self, work: Transaction) -> None:
-        tables = {**work.segments, **work.changed}
+        tables, name = work.outcome().segments, _commit_name(work.version + 1)
         draft = self.folder.new_name(f"{COMMITS}/_draft-")
         self.folder.write_text(f"{draft}/commit.json", json.dumps({"tables": tables, "marks": work.marks}))
-        if not self.folder.publish(draft, _commit_name(work.version + 1)):
+        if self._version() != work.version or not self.folder.publish(draft, name):
             raise ConcurrentCommitError(f"{self.folder.path} changed after version {work.version} was read")
-        self._own_segments.update(work.written)
-        self._retire(self._own_segments - {segment.folder for found in tables.values() for segment in found})
+        self._own_folders.update([name, *work.written])
+        self._retire(self._own_folders - {name, *(segment.folder for found in tables.values() for segment in found)})
 
     def _retire(self, superseded: set[str]) -> None:
-        """Keep a long-running writer from filling the disk with its own old segments, once readers are done."""
+        """Keep a long-running writer from filling the disk with its own old folders, once readers are done."""
         now = time.monotonic()
-        self._own_segments -= superseded
+        self._own_folders -= superseded
         self._superseded.extend((now + self._retention_seconds, name) for name in superseded)
         while self._superseded and self._superseded[0][0] < now:
             self.folder.discard(self._superseded.popleft()[1])
 
     def _version(self) -> int:
-        """The number of the latest commit. Numbers have no gaps, so a few probes replace a long listing."""
-
-        def missing(version: int) -> bool:
-            return not self.folder.exists(_commit_name(version))
-
-        known, reach = self._known_version, 1
-        while not missing(known + reach):
-            known, reach = known + reach, reach * 2
-        known += bisect_left(range(known + 1, known + reach), True, key=missing)
-        self._known_version = known
-        return known
+        return int(self.folder.last_matching(f"{COMMITS}/[0-9]*") or 0)
 
 
 def _visible(table: Table, rows: DataFrame) -> DataFrame:
     return (rows.where("NOT deleted") if table.key else rows).selectExpr(*table.types)
 
 
+def _newest(table: Table, versions: DataFrame) -> DataFrame:
+    values = [name for name in (*table.types, "deleted") if name not in table.key]
+    return versions.groupBy(*table.key).agg(*(F.expr(f"max_by({name}, _version) AS {name}") for name in values))
+
+
+def _size(segments: Sequence[Segment]) -> int:
+    return sum(segment.size for segment in segments)
+
+
 def _commit_name(version: int) -> str:
     return f"{COMMITS}/{version:012d}"
 
@@ -239,7 +287,7 @@ def _commit_name(version: int) -> str:
 def _of_like_size(segments: list[Segment]) -> list[Segment]:
     """The newest segments, back to the first that dwarfs them. Merging only these rewrites large ones rarely."""
     start, size = len(segments) - 1, segments[-1].size
-    while start and segments[start - 1].size <= 2 * size:
+    while start and segments[start - 1].size <= min(2 * size, MAX_MERGE_BYTES - size):
         start -= 1
         size += segments[start].size
     return segments[start:]

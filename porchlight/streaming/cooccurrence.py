@@ -5,7 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from porchlight.jobs.layout import MEMBERSHIPS, PAIRS
 from porchlight.operators import cooccurrence, history
-from porchlight.operators.frames import narrowed
+from porchlight.sources.keys import Keys
+from porchlight.sources.scratch import materialize
 from porchlight.sources.store import Store, Transaction
 from porchlight.streaming.batches import DEFAULT_INTERVAL, Interval, commit_each_batch
 
@@ -19,11 +20,11 @@ def start_cooccurrence(
     """
 
     def apply(batch: DataFrame, work: Transaction) -> None:
-        viewed = history.clean(batch).selectExpr("feed", "user_id AS basket", "item_id AS member").distinct()
-        known = narrowed(work.read(MEMBERSHIPS), viewed.select("feed", "basket"))
+        viewed = history.clean(batch).selectExpr("feed", "user_id AS basket", "item_id AS member")
+        viewed = materialize(viewed.distinct())
+        known = work.read(MEMBERSHIPS, Keys(viewed.select("basket")))
         new = work.append(MEMBERSHIPS, viewed.join(known, viewed.columns, "left_anti"))
-        concerned = new.union(known).select("feed", "member")
-        held = work.read(PAIRS, lambda rows: narrowed(rows, concerned)).withColumnRenamed("shared", "held")
+        held = work.read(PAIRS, Keys(new.union(known).select("member"))).withColumnRenamed("shared", "held")
         grown = cooccurrence.added_pairs(new, known, ["feed"]).join(held, list(PAIRS.key), "left")
         work.upsert(PAIRS, grown.selectExpr(*PAIRS.key, "shared + coalesce(held, 0) AS shared"))
 

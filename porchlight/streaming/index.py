@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 from porchlight.jobs.index import own_rows
 from porchlight.jobs.layout import OWN_INDEX
 from porchlight.operators import listings
-from porchlight.operators.frames import narrowed, newest, not_outdated
+from porchlight.operators.frames import newest, not_outdated
+from porchlight.sources.keys import Keys
 from porchlight.sources.scratch import materialize
 from porchlight.sources.store import Store, Transaction
 from porchlight.sources.tables import Tables
@@ -20,7 +21,7 @@ def start_index_stream(
 
     def apply(batch: DataFrame, work: Transaction) -> None:
         latest = materialize(newest(listings.changed_since(batch, None), ["id"], "updated_at"))
-        stored = work.read(OWN_INDEX, lambda rows: narrowed(rows, latest.selectExpr("id AS inventory_id")))
+        stored = work.read(OWN_INDEX, Keys(latest.select("id")))
         work.upsert(OWN_INDEX, not_outdated(own_rows(tables, latest), stored, OWN_INDEX.key, "updated_at"))
 
     return commit_each_batch(versions, index, apply, checkpoint, interval)

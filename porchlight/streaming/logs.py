@@ -1,4 +1,4 @@
-"""Moving the access log: from daily files to a topic or a raw table, and from a topic back to lines."""
+"""Moving the access log: from its files to a topic or a raw table, and from a topic back to lines."""
 
 from datetime import date
 from typing import NamedTuple
@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from porchlight.jobs.layout import FILE_LENGTHS, RAW_LOG
-from porchlight.operators import access_log, messages
+from porchlight.jobs.layout import FILE_LENGTHS, RAW_LOG, RELAYED_LOG
+from porchlight.operators import access_log, log_files, messages
 from porchlight.operators.frames import numbered
 from porchlight.session import side_by_side
 from porchlight.sources.scratch import scratch_scope
 from porchlight.sources.store import Store, Transaction
 from porchlight.streaming.batches import DEFAULT_INTERVAL, Interval, commit_each_batch, for_each_batch, writer
+from porchlight.streaming.delivery import first_deliveries
 from porchlight.streaming.sources import LogSource
-from porchlight.streaming.topics import Topic
+from porchlight.streaming.topics import Subscription, Topic
 
 
 class LogPosition(NamedTuple):
@@ -32,19 +33,34 @@ def start_shipper(
     run_length: int = messages.RUN_LENGTH,
     interval: Interval = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
-    """Publish every line of each new daily file. The position in ``checkpoint`` moves only after publishing."""
+    """Publish every line of each file as it appears. The position in ``checkpoint`` moves only after publishing."""
 
     def ship(batch: DataFrame, query_id: str, batch_id: int) -> None:
+        shipment = f"{batch_id:012d}-{query_id}"
         with scratch_scope():
-            topic.publish(messages.pack(source.lines(batch), run_length), f"{batch_id:012d}-{query_id}")
+            topic.publish(messages.pack(source.lines(batch), shipment, run_length), shipment)
 
     return for_each_batch(source.stream, ship, checkpoint, interval)
 
 
+def start_relay(
+    topic: Topic, store: Store, subscription: Subscription, interval: Interval = DEFAULT_INTERVAL
+) -> StreamingQuery:
+    """Append the lines of shipped log files to a raw table, each once and with its file and its place there."""
+
+    def append(batch: DataFrame, work: Transaction) -> None:
+        work.append(RELAYED_LOG, log_files.with_file_places(messages.unpack(first_deliveries(batch, work))))
+
+    return commit_each_batch(topic.stream(store.spark, subscription), store, append, subscription.checkpoint, interval)
+
+
 def start_line_splitter(
     stream: DataFrame, target: str, checkpoint: str, interval: Interval = DEFAULT_INTERVAL
 ) -> StreamingQuery:
-    """Append the non-empty lines of a stream of messages to a Parquet folder as ``(log_day, line, is_request)``."""
+    """Append the non-empty lines of a stream of messages to a Parquet folder as ``(log_day, line, is_request)``.
+
+    Restarts repeat nothing, but a message that the topic holds twice is split twice; :func:`start_relay` drops those.
+    """
     lines = access_log.with_fields(messages.unpack(stream).where("line != ''"))
     return writer(lines.select("log_day", "line", "is_request"), checkpoint, interval).start(str(target), "parquet")
 
@@ -65,7 +81,7 @@ def start_ingest(
 
     def ingest(batch: DataFrame, work: Transaction) -> None:
         first_day = F.lit(work.marks.get("start_day", date.min.isoformat())).cast("date")
-        lines = source.lines(batch).where(F.col("log_day") >= first_day)
+        lines = source.received(batch, work).where(F.col("log_day") >= first_day)
         passed = work.read(FILE_LENGTHS)
         placed = numbered(lines, ["log_day"], "line_id", "place").join(passed, "log_day", "left")
         placed = placed.withColumn("line_no", F.expr("coalesce(n_lines, 0) + place + 1"))

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from porchlight.functions.tokens import TokenCipher
+from porchlight.jobs.cells import PUBLISHES_CELLS
 from porchlight.jobs.layout import CHANGED_USERS, GATES, SCORES
-from porchlight.jobs.profiles import activity_in, remember
+from porchlight.jobs.profiles import activity_in, publish_changes, remember, start_publishing
 from porchlight.operators import access_log, activity
-from porchlight.operators.frames import narrowed
 from porchlight.rules import POINTS, Points
+from porchlight.sources.keys import Keys
 from porchlight.sources.scratch import materialize
 from porchlight.sources.store import Store, Transaction
 from porchlight.sources.tables import Tables
@@ -31,19 +32,25 @@ def start_profile_stream(
     interval: Interval = DEFAULT_INTERVAL,
     points: Points | None = POINTS,
     report_changes: bool = False,
+    publish_cells: bool = False,
 ) -> StreamingQuery:
     """Score each batch's searches, views, likes, demands, visits and links, and commit all of it at once.
 
     With ``report_changes``, each commit also lists the users and cities that it changed; see :func:`changes_since`.
     Without ``points``, no scores are kept, which is enough for that report.
+
+    With ``publish_cells``, each commit also rewrites the JSON cells of the users that it changed, in the same store,
+    which may start out with nothing but cells. A store that has published once goes on doing so.
     """
+    if publish_cells:
+        start_publishing(store)
 
     def apply(batch: DataFrame, work: Transaction) -> None:
-        happened = activity_in(source.lines(batch), tables, cipher, work)
+        happened = activity_in(source.received(batch, work), tables, cipher, work)
 
         def rescore() -> None:
             if points is not None:
-                profile = work.read(SCORES, happened.audience.narrow)
+                profile = work.read(SCORES, happened.audience)
                 work.upsert(SCORES, activity.applied_to(profile, happened, tables, points))
 
         def report() -> None:
@@ -52,6 +59,8 @@ def start_profile_stream(
                 work.append(CHANGED_USERS, changed.withColumn("version", F.lit(work.version + 1)))
 
         remember(work, happened, rescore, report)
+        if PUBLISHES_CELLS in work.marks:
+            publish_changes(work, happened)
 
     return commit_each_batch(source.stream, store, apply, checkpoint, interval)
 
@@ -79,9 +88,9 @@ def start_gate_stream(
     """
 
     def apply(batch: DataFrame, work: Transaction) -> None:
-        requests = access_log.valid_requests(source.lines(batch), cipher)
+        requests = access_log.valid_requests(source.received(batch, work), cipher)
         firsts = materialize(requests.groupBy("user_id", "event_day").agg(F.expr("min(line_id) AS line_id")))
-        known = work.read(GATES, lambda rows: narrowed(rows, firsts.select("user_id", "event_day")))
+        known = work.read(GATES, Keys(firsts.select("user_id")))
         work.append(GATES, activity.opened_gates(firsts, known, "line_id"))
 
     return commit_each_batch(source.stream, store, apply, checkpoint, interval)

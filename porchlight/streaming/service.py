@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from porchlight.functions.tokens import TokenCipher
 from porchlight.jobs.index import local_now
-from porchlight.jobs.profiles import decay_through
+from porchlight.jobs.layout import ALL_TABLES
+from porchlight.jobs.profiles import decay_through, start_decay_clock
 from porchlight.rules import DECAY_RATES, POINTS, Points, Rates
 from porchlight.sources.store import Store
 from porchlight.sources.tables import Tables
@@ -18,14 +19,16 @@ from porchlight.streaming.batches import DEFAULT_INTERVAL
 from porchlight.streaming.logs import start_shipper
 from porchlight.streaming.profiles import start_profile_stream
 from porchlight.streaming.sources import LogSource, log_topic
-from porchlight.streaming.topics import Topic
+from porchlight.streaming.topics import EARLIEST, Subscription, Topic
 
 
 @dataclass
 class ProfileService:
     """Both streams run while the ``with`` block lasts. Each batch sees ``tables`` as they are at that moment.
 
-    The decay and the batches take turns at the store, so neither can overwrite what the other did.
+    The decay and the batches take turns at the store, so neither can overwrite what the other did. With
+    ``publish_cells``, both also keep the store's JSON cells current for the app. ``batch_size`` bounds what the profile
+    stream takes from the topic at once.
     """
 
     source: LogSource
@@ -37,6 +40,8 @@ class ProfileService:
     interval: float = DEFAULT_INTERVAL
     points: Points = field(default_factory=lambda: POINTS)
     rates: Rates = field(default_factory=lambda: DECAY_RATES)
+    publish_cells: bool = True
+    batch_size: int | None = None
     _queries: list[StreamingQuery] = field(default_factory=list, init=False, repr=False)
 
     def __enter__(self) -> "ProfileService":
@@ -54,10 +59,10 @@ class ProfileService:
         return start_shipper(self.source, self.topic, f"{self.checkpoints}/shipper", interval=self.interval)
 
     def _start_scoring(self) -> StreamingQuery:
-        shipped, checkpoint = log_topic(self.store.spark, self.topic), f"{self.checkpoints}/profiles"
-        return start_profile_stream(
-            shipped, self.tables, self.cipher, self.store, checkpoint, self.interval, self.points, report_changes=True
-        )
+        checkpoint = f"{self.checkpoints}/profiles"
+        shipped = log_topic(self.store.spark, self.topic, Subscription(checkpoint, EARLIEST, self.batch_size))
+        inputs = shipped, self.tables, self.cipher, self.store, checkpoint, self.interval, self.points
+        return start_profile_stream(*inputs, report_changes=True, publish_cells=self.publish_cells)
 
     def stop(self) -> None:
         """Stop both streams. A batch that is cut off is done again at the next start."""
@@ -74,10 +79,16 @@ class ProfileService:
         return decay_through(self.store, day, self.rates)
 
     def serve(self, today: Callable[[], date] = lambda: local_now().date()) -> None:
-        """Block, decaying whenever the date turns, until a stream stops; raise its error if it failed."""
+        """Block until a stream stops, and raise its error if it failed.
+
+        Whenever the date turns, the profiles are decayed and the store is compacted. A first start decays nobody.
+        """
         queries = list(self._queries)
         while queries and all(query.isActive for query in queries):
-            self.end_day(today() - timedelta(days=1))
+            yesterday = today() - timedelta(days=1)
+            start_decay_clock(self.store, yesterday)
+            if self.end_day(yesterday):
+                self.store.compact(ALL_TABLES)
             time.sleep(self.interval)
         for query in queries:
             if failure := query.exception():

@@ -1,5 +1,6 @@
 """Streams of input files. A file is read once, so it must be complete when it appears."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -7,22 +8,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from porchlight.operators import log_files as files
 from porchlight.operators import messages
 from porchlight.sources.scratch import materialize
+from porchlight.sources.store import Transaction
 from porchlight.sources.tables import SCHEMAS
 from porchlight.sources.text import FEED_OF_FILE
-from porchlight.streaming.topics import Topic
+from porchlight.streaming.delivery import whole_shipments
+from porchlight.streaming.topics import Subscription, Topic
 
-# The lower bits of a line id tell the place in a daily text file, which may hold up to 16 TiB.
-_PLACE_BITS = 45
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class LogSource:
-    """A stream of the access log, and how one of its batches becomes ``(line_id, log_day, line)`` rows."""
+    """A stream of the access log, and how one of its batches becomes ``(line_id, log_day, line)`` rows.
+
+    Where the stream may repeat or reorder its rows, ``admit`` sets that right with the help of the consumer's store.
+    """
 
     stream: DataFrame
     lines: Callable[[DataFrame], DataFrame]
+    admit: Callable[[DataFrame, Transaction], DataFrame] | None = None
+
+    def received(self, batch: DataFrame, work: Transaction) -> DataFrame:
+        """The lines that a batch brings to a store."""
+        return self.lines(self.admit(batch, work) if self.admit else batch)
 
 
 def _reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
@@ -48,28 +59,39 @@ def log_table(spark: SparkSession, path: str, files_per_batch: int | None = None
     return LogSource(table_stream(spark, path, "access_log", files_per_batch), lambda batch: batch)
 
 
-def log_topic(spark: SparkSession, topic: Topic) -> LogSource:
-    """The log from the messages that the shipper publishes."""
-    return LogSource(topic.stream(spark), lambda batch: messages.unpack(batch).select("line_id", "log_day", "line"))
+def log_topic(spark: SparkSession, topic: Topic, subscription: Subscription) -> LogSource:
+    """The log from the messages that the shipper publishes, each shipment whole and once."""
+    return LogSource(
+        topic.stream(spark, subscription),
+        lambda batch: messages.unpack(batch).select("line_id", "log_day", "line"),
+        None if topic.delivers_whole(subscription) else whole_shipments,
+    )
 
 
-def log_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> LogSource:
-    """The log from plain text files, one per day, with the day in the name as in ``access.20240301.log``."""
-    stream = _reader(spark, "value string", files_per_batch).text(str(folder)).selectExpr(
-        "value AS line",
-        "date(try_to_timestamp(regexp_extract(_metadata.file_name, '[0-9]{8}', 0), 'yyyyMMdd')) AS log_day",
-        "_metadata.file_block_start AS block_start",
-    )
-    return LogSource(stream.where("log_day IS NOT NULL"), _with_line_ids)
+def warn_of_file(name: str, lines: int) -> None:
+    log.warning("passed over %s (%d lines): its name does not give a day and a file number", name, lines)
 
 
-def _with_line_ids(batch: DataFrame) -> DataFrame:
-    """Ids that rise through a file and from day to day, with each block of a file numbered on its own.
+def log_files(
+    spark: SparkSession,
+    folder: str,
+    files_per_batch: int | None = None,
+    name_pattern: str = files.NAME_PATTERN,
+    report: Callable[[str, int], None] = warn_of_file,
+) -> LogSource:
+    """The log from plain text files, one or several a day, as in ``access.20240301.log`` or ``access.20240301.07.log``.
 
-    A block yields at most one line more than it has bytes, so counting on from twice its first byte's offset never
-    reaches the next block's numbers.
+    ``name_pattern`` is described at :func:`~porchlight.operators.log_files.blocks_of`. A file that does not fit it is
+    given to ``report`` with its number of lines and stays where it is; under a fitting name it is picked up.
     """
-    place = "block_start * 2 + row_number() OVER (PARTITION BY log_day, block_start ORDER BY reading_order)"
-    line_id = f"shiftleft(bigint(unix_date(log_day)), {_PLACE_BITS}) + {place} AS line_id"
-    ordered = batch.withColumn("reading_order", F.monotonically_increasing_id())
-    return materialize(ordered.selectExpr(line_id, "log_day", "line"))
+    stream = _reader(spark, "value string", files_per_batch).text(str(folder))
+
+    def numbered(batch: DataFrame) -> DataFrame:
+        lines = materialize(batch.withColumn("reading_order", F.monotonically_increasing_id()))
+        blocks = materialize(files.blocks_of(lines, name_pattern))
+        for name, count in files.misnamed(blocks).toLocalIterator():
+            report(name, count)
+        return files.with_line_ids(lines, blocks)
+
+    columns = "value AS line", "_metadata.file_name", "_metadata.file_block_start AS block_start"
+    return LogSource(stream.selectExpr(*columns), numbered)

@@ -9,32 +9,64 @@ from pyspark.sql import DataFrame, SparkSession
 from porchlight.operators.messages import MESSAGE_SCHEMA
 from porchlight.sources.files import Folder
 
-REDELIVERY_WINDOW = "1 day"
+EARLIEST, LATEST = STARTS = ("earliest", "latest")
+
+_HEADER = "lines"
+_HEADER_SCHEMA = "line_ids array<bigint>, shipment string, shipment_lines bigint"
+_START = "topic_start"
+_NUMBER_OF_FILE = "bigint(left(substring_index(_metadata.file_path, '/batch-', -1), 12))"
+
+
+@dataclass(frozen=True)
+class Subscription:
+    """How a consumer reads a topic.
+
+    ``start`` counts only the first time; after that the consumer resumes from its ``checkpoint``. ``batch_size`` is the
+    most that one batch takes: messages from Kafka, files of messages from a folder.
+    """
+
+    checkpoint: str
+    start: str = LATEST
+    batch_size: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.start not in STARTS:
+            raise ValueError(f"a consumer starts at one of {STARTS}, not {self.start!r}")
 
 
 class Topic(Protocol):
-    def publish(self, messages: DataFrame, batch_name: str) -> None:
-        """Send one batch of messages. Sending it again under the same name must not reach consumers twice."""
+    def publish(self, messages: DataFrame, name: str) -> None:
+        """Send one shipment of messages. After a stop it may be sent again, under the same name."""
 
-    def stream(self, spark: SparkSession) -> DataFrame:
+    def stream(self, spark: SparkSession, subscription: Subscription) -> DataFrame:
         """The messages as a stream."""
 
+    def delivers_whole(self, subscription: Subscription) -> bool:
+        """Whether every shipment arrives once and within one batch."""
+
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic as a folder. Each batch appears at once, under its name, so consumers get batches whole and in order."""
+    """A topic as a folder. Shipments are numbered, and each appears at once and only once."""
 
     path: str
 
-    def publish(self, messages: DataFrame, batch_name: str) -> None:
+    def publish(self, messages: DataFrame, name: str) -> None:
         folder = Folder(messages.sparkSession, self.path)
-        if not folder.exists(f"batch-{batch_name}"):
+        if not folder.matching(f"batch-{'?' * 12}-{name}"):
             draft = folder.new_name("_draft-")
             messages.write.parquet(folder / draft)
-            folder.publish(draft, f"batch-{batch_name}")
+            folder.publish(draft, f"batch-{_last_number(folder) + 1:012d}-{name}")
+
+    def stream(self, spark: SparkSession, subscription: Subscription) -> DataFrame:
+        reader = spark.readStream.schema(MESSAGE_SCHEMA)
+        if subscription.batch_size:
+            reader = reader.option("maxFilesPerTrigger", subscription.batch_size)
+        messages, passed = reader.parquet(f"{self.path}/batch-*"), self._passed_over(spark, subscription)
+        return messages.where(f"{_NUMBER_OF_FILE} > {passed}") if passed else messages
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        return spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{self.path}/batch-*")
+    def delivers_whole(self, subscription: Subscription) -> bool:
+        return not subscription.batch_size
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages published so far."""
@@ -42,6 +74,21 @@ class FolderTopic:
             return spark.createDataFrame([], MESSAGE_SCHEMA)
         return spark.read.schema(MESSAGE_SCHEMA).parquet(str(self.path), recursiveFileLookup=True)
 
+    def _passed_over(self, spark: SparkSession, subscription: Subscription) -> int:
+        """How many shipments lie before the consumer's start. Its first call settles that, in its checkpoint."""
+        saved = Folder(spark, subscription.checkpoint)
+        if not saved.exists(_START):
+            draft = saved.new_name("_draft-")
+            passed = _last_number(Folder(spark, self.path)) if subscription.start == LATEST else 0
+            saved.write_text(f"{draft}/number", str(passed))
+            saved.publish(draft, _START)
+        return int(saved.read_text(f"{_START}/number"))
+
+
+def _last_number(topic: Folder) -> int:
+    last = topic.last_matching("batch-*")
+    return int(last.split("-")[1]) if last else 0
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -51,32 +98,32 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def publish(self, messages: DataFrame, batch_name: str) -> None:
-        self._configured(as_records(messages).write).save(topic=self.name)
+    def publish(self, messages: DataFrame, name: str) -> None:
+        as_records(messages).write.format("kafka").options(**self._connection).save(topic=self.name)
+
+    def stream(self, spark: SparkSession, subscription: Subscription) -> DataFrame:
+        return from_records(spark.readStream.format("kafka").options(**self.reader_options(subscription)).load())
+
+    def delivers_whole(self, subscription: Subscription) -> bool:
+        return False
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        reader = self._configured(spark.readStream.option("startingOffsets", "earliest"))
-        return from_records(reader.load(subscribe=self.name, includeHeaders=True))
+    def reader_options(self, subscription: Subscription) -> dict[str, object]:
+        limit = {"maxOffsetsPerTrigger": subscription.batch_size} if subscription.batch_size else {}
+        reading = {"subscribe": self.name, "includeHeaders": True, "startingOffsets": subscription.start}
+        return reading | limit | self._connection
 
-    def _configured(self, reader_or_writer):
-        return reader_or_writer.format("kafka").option("kafka.bootstrap.servers", self.servers).options(**self.options)
+    @property
+    def _connection(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers, **self.options}
 
 
 def as_records(messages: DataFrame) -> DataFrame:
-    """Messages in the columns of a Kafka record, with the line ids in a header."""
-    header = "named_struct('key', 'line_ids', 'value', binary(to_json(line_ids)))"
+    """Messages in the columns of a Kafka record, with their line ids and shipment in a header."""
+    header = f"named_struct('key', '{_HEADER}', 'value', binary(to_json(struct(line_ids, shipment, shipment_lines))))"
     return messages.selectExpr("binary(key) AS key", "binary(value) AS value", f"array({header}) AS headers")
 
 
 def from_records(records: DataFrame) -> DataFrame:
-    """A stream of Kafka records as messages. Kafka delivers at least once, so a message sent again is dropped."""
-    header = "get(filter(headers, header -> header.key = 'line_ids'), 0).value"
-    messages = records.selectExpr(
-        "string(key) AS key",
-        "string(value) AS value",
-        f"from_json(string({header}), 'array<bigint>') AS line_ids",
-        f"coalesce(sha2(key || {header}, 256), concat(partition, '@', offset)) AS identity",
-        "timestamp",
-    )
-    unique = messages.withWatermark("timestamp", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(["identity"])
-    return unique.drop("identity", "timestamp")
+    """Kafka records as messages, however late or often they come. Those of other producers have no ids or shipment."""
+    header = f"from_json(string(get(filter(headers, header -> header.key = '{_HEADER}'), 0).value), '{_HEADER_SCHEMA}')"
+    return records.selectExpr("string(key) AS key", "string(value) AS value", f"inline(array({header}))")

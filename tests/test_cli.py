@@ -1,14 +1,16 @@
 """The command line, and through it the jobs that publish serving cells."""
 
+from datetime import date
+
 import pytest
 
 from porchlight import cli, rules
 from porchlight.jobs.index import read_index
-from porchlight.jobs.layout import CELLS, SERVING
+from porchlight.jobs.layout import CELLS, PREDICTIONS, RELAYED_LOG, SERVING, SUGGESTIONS
 from porchlight.operators import profile_cells, serving
 from porchlight.sources.store import Store
-from porchlight.streaming.topics import FolderTopic
-from tests.helpers import assert_rows
+from porchlight.streaming.cooccurrence import read_matrices
+from tests.helpers import assert_rows, frame
 from tests.model import IV, KEY
 
 
@@ -43,6 +45,42 @@ def test_neighbour_jobs_share_a_table_and_can_be_rerun(store, history, capsys):
     )
 
 
+def test_cells_take_the_names_that_the_caller_gives(store, history):
+    run("item-neighbours", history=history, store=store.folder.path, cell="a:b")
+    run("user-neighbours", history=history, store=store.folder.path, cell="c:d", **{"suggestions-cell": "e:f:g"})
+    names = store.read(SERVING).select("col_family", "qualifier").distinct()
+    assert_rows(names, [("a", "b"), ("c", "d"), ("e", "f:g")])
+
+
+def test_history_that_was_exported_twice_feeds_the_batch_job_and_the_stream(spark, odd, tmp_path, monkeypatch):
+    for name, value in zip(cli.KEY_VARIABLES, (KEY, IV)):
+        monkeypatch.setenv(name, value.decode())
+    exported = tmp_path / "history"
+    for _ in range(2):
+        run("export-history", tables=odd.folder, target=exported)
+    lines = spark.read.text(str(exported / "listing"))
+    assert lines.count() == lines.distinct().count() > 0
+
+    run("item-neighbours", history=exported / "listing/*", store=tmp_path / "cells")
+    run("stream-cooccurrence", history=exported, store=tmp_path / "pairs", checkpoint=tmp_path / "offsets", once=True)
+    pairs = read_matrices(Store(spark, tmp_path / "pairs")).collect()
+    assert {pair.feed for pair in pairs} == {"listing", "community"}
+    entries = Store(spark, tmp_path / "cells").read(SERVING).selectExpr("explode(split(cell_value, ','))")
+    assert_rows(entries, [(f"{item}:{other}:{count}",) for feed, item, other, count in pairs if feed == "listing"])
+
+
+def test_a_kept_model_predicts_and_suggests_in_later_runs(spark, store, history, tmp_path):
+    kept = {"model": tmp_path / "model", "target": store.folder.path}
+    frame(spark, "user_id bigint, item_id bigint", [(2, 11), (2, 11), (2, 404)]).write.parquet(str(tmp_path / "pairs"))
+    with pytest.raises(FileNotFoundError):
+        run("suggest-listings", **kept)
+    run("train-model", history=history, model=kept["model"], factors=4, iterations=5)
+    run("predict-ratings", pairs=tmp_path / "pairs", **kept)
+    run("suggest-listings", users=tmp_path / "pairs", length=1, **kept)
+    assert store.read(PREDICTIONS).collect() == [(2, 11, pytest.approx(4, abs=0.2))]
+    assert store.read(SUGGESTIONS).collect() == [(2, 1, 11, pytest.approx(4, abs=0.2))]
+
+
 def test_every_listing_gets_its_similar_ones(store, history, capsys):
     run("similar-listings", history=history, store=store.folder.path)
     assert capsys.readouterr().out == "4 listings scored\n"
@@ -70,7 +108,10 @@ def test_the_log_is_shipped_once(spark, tmp_path):
     (tmp_path / "logs" / "access.20240301.log").write_text("a\n\nb\n")
     for _ in range(2):
         run("ship-log", logs=tmp_path / "logs", topic=tmp_path / "topic", checkpoint=tmp_path / "position", once=True)
-    assert_rows(FolderTopic(tmp_path / "topic").read(spark).drop("line_ids"), [("2024-03-01", "a\n\nb")])
+    consumer = {"store": tmp_path / "raw", "checkpoint": tmp_path / "offsets", "start": "earliest"}
+    run("relay-log", topic=tmp_path / "topic", once=True, **consumer)
+    expected = [(date(2024, 3, 1), None, place, line) for place, line in enumerate(["a", "", "b"], 1)]
+    assert_rows(Store(spark, tmp_path / "raw").read(RELAYED_LOG), expected)
 
 
 def test_the_token_key_comes_from_the_environment(odd, store, monkeypatch, capsys):

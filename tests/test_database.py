@@ -55,6 +55,16 @@ def test_the_index_is_published_to_a_database(spark, odd, store, database):
     assert_rows(database.select(spark, "SELECT * FROM listing_index", list(OWN_INDEX.types)), index.read_index(store))
 
 
+def test_the_mark_moves_only_after_changes_were_published(spark, odd, store, database):
+    columns = OWN_INDEX.schema.replace("string", "varchar(20)").replace("timestamp_ntz", "timestamp")
+    with pytest.raises(Py4JJavaError):
+        index.publish_changes(odd.tables, database, "listing_index", store)
+    assert index.read_mark(store) is None
+    database.execute(spark, f"CREATE TABLE listing_index ({columns})")
+    written = [index.publish_changes(odd.tables, database, "listing_index", store) for _ in range(2)]
+    assert written == [database.count(spark, "SELECT * FROM listing_index"), 0] != [0, 0]
+
+
 def test_catalog_tables_take_the_declared_schema(spark):
     spark.sql("CREATE DATABASE estate")
     stored = frame(spark, "extra int, inventory_type string, inventory_id int", [(0, "A", 1)])

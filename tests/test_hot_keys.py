@@ -31,14 +31,6 @@ def test_a_heavy_key_of_a_many_to_many_join_is_cut_into_lanes(spark):
     assert max(per_task) < sum(per_task) / 4
 
 
-def test_a_hot_key_of_a_counted_lookup_is_salted(spark):
-    rows = hot_rows(spark, 30_000)
-    counted = rows.groupBy("key").agg(F.expr("count(*) AS n_rows"))
-    per_task = loads(fanout.salted_join(rows, counted, "key", spread_by="id", rows_per_salt=100))
-    assert sum(per_task) == 30_000
-    assert max(per_task) < 30_000 / 4
-
-
 def test_spark_splits_a_lookup_join_between_two_aggregates(spark, capsys):
     low_thresholds = {
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",

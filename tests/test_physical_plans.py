@@ -4,13 +4,13 @@ import re
 from datetime import date, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from porchlight.jobs.layout import SEEN
 from porchlight.operators import listings, seen
-from porchlight.operators.activity import Audience
 from porchlight.plans import behaviour, cells, history, logs, profiles
-from tests.helpers import frame
+from porchlight.plans.defaults import SAMPLE_CIPHER
+from porchlight.sources.keys import Keys
+from tests.helpers import assert_rows, frame
 
 
 def plan_of(result, capsys) -> str:
@@ -31,8 +31,21 @@ def test_parsing_needs_no_shuffle_and_no_python(spark, odd, capsys, query):
     assert "Python" not in plan
 
 
-def test_tokens_are_not_decrypted_line_by_line(spark, odd, capsys):
-    assert "decrypt" not in plan_of(logs.searches(spark, odd.folder), capsys).lower()
+@pytest.mark.usefixtures("all_tables_large")
+def test_the_log_is_scanned_once_and_filtered_before_it_is_decrypted_or_shuffled(spark, odd, capsys):
+    assert shuffles(plan_of(logs.valid_requests(spark, odd.folder), capsys)) == 0
+    bottom_up = plan_of(logs.views(spark, odd.folder), capsys).partition("\n\n")[2]
+    assert bottom_up.count("access_log.parquet") == 1
+    assert bottom_up.index("inventory/detail") < bottom_up.lower().index("decrypt") < bottom_up.index("Exchange")
+
+
+def test_no_plan_shows_the_token_key(spark, odd, capsys):
+    requests = logs.valid_requests(spark, odd.folder)
+    requests.collect()
+    requests.explain("extended")
+    plans = capsys.readouterr().out.lower()
+    assert "decrypt" in plans
+    assert SAMPLE_CIPHER.key.hex() not in plans and SAMPLE_CIPHER.key.decode() not in plans
 
 
 def test_steps_per_user_reuse_the_shuffle_of_the_import(spark, odd, capsys):
@@ -54,11 +67,16 @@ def test_one_day_of_a_partitioned_snapshot_is_read(spark, odd, tmp_path, capsys)
     assert re.search(r"PartitionFilters: .*= 2024-03-09", plan)
 
 
-def test_a_batch_filters_stored_versions_before_they_are_shuffled(spark, store, monkeypatch, capsys):
-    monkeypatch.setattr("porchlight.sources.store.SMALL_CHANGES_BYTES", 0)
-    for listing in (1, 2):
+@pytest.mark.parametrize(("listed", "picked_by"), [(10, "In(user_id, [7,8])"), (0, "LeftSemi")])
+def test_a_batch_opens_only_its_buckets_and_filters_them_first(spark, store, monkeypatch, capsys, listed, picked_by):
+    monkeypatch.setattr("porchlight.sources.store.BUCKET_BYTES", 8000)
+    monkeypatch.setattr("porchlight.sources.keys.MAX_LISTED_KEYS", listed)
+    for rows in (spark.range(20_000).selectExpr("id", "'like'", "1"), frame(spark, SEEN.schema, [("7", "like", 2)])):
         with store.transaction() as work:
-            work.upsert(SEEN, frame(spark, SEEN.schema, [("7", "like", listing)]))
-    store.snapshot().read(SEEN, Audience(F.broadcast(spark.range(3).toDF("fingerprint"))).narrow).explain()
-    top_down = capsys.readouterr().out
-    assert top_down.rindex("Exchange hashpartitioning") < top_down.index("LeftSemi")
+            work.upsert(SEEN, rows.toDF(*SEEN.types))
+    theirs = store.snapshot().read(SEEN, Keys(frame(spark, "user_id string", ["7", "8"])))
+    assert_rows(theirs, [("7", "like", 1), ("7", "like", 2), ("8", "like", 1)])
+    opened, stored = ({*re.findall(r"bucket=\d+", str(rows.inputFiles()))} for rows in (theirs, store.read(SEEN)))
+    assert len(opened) <= 2 and len(stored) >= 8
+    bottom_up = plan_of(theirs.select("*"), capsys).partition("\n\n")[2]
+    assert bottom_up.index(picked_by) < bottom_up.index("hashpartitioning")

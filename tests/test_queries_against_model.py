@@ -4,8 +4,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from porchlight.operators import activity
-from porchlight.plans import logs, profiles, streams
+from porchlight.plans import backtest, logs, profiles, streams
+from porchlight.sources import keys
 from tests.helpers import assert_rows
 from tests.model import BLANK, Profiles, search_of
 
@@ -99,5 +99,26 @@ def test_query_matches_the_model(data, query, result):
 
 @pytest.mark.usefixtures("all_tables_large")
 def test_the_stream_gives_the_same_when_nothing_is_small_enough_to_broadcast(spark, odd, monkeypatch):
-    monkeypatch.setattr(activity, "MAX_BROADCAST_USERS", 0)
+    monkeypatch.setattr(keys, "MAX_LISTED_KEYS", 0)
+    monkeypatch.setattr(keys, "MAX_BROADCAST_KEYS", 0)
     assert_rows(streams.streamed_profile(spark, odd.folder), served(odd.world).rows())
+
+
+def test_backtest_counts_hits_among_new_views(spark, data):
+    known = {(user, item, 0) for feed, user, item, _ in data.rows("clean_history") if feed == "listing"}
+    targets = {(row[1], str(row[4]), row[5]) for row in views(data.world) if row[4] is not None} - known
+    wanted = Counter(user for user, _, _ in targets)
+    methods = {
+        "item": [(*row[:3], 0) for row in data.rows("item_suggestions")],
+        "user": [(*row[:3], 0) for row in data.rows("unseen_suggestions")],
+        "need": data.rows("fitting_listings"),
+    }
+    expected, users = [], len(wanted)
+    for method, rows in methods.items():
+        for k in range(1, 11):
+            made = [(user, str(item), kind) for user, rank, item, kind in rows if rank <= k and user in wanted]
+            hits = Counter(row[0] for row in made if row in targets)
+            counts = users, len({row[0] for row in made}), len(made), hits.total()
+            recall = sum(found / wanted[user] for user, found in hits.items()) / users
+            expected.append((method, k, *counts, len(hits) / users, hits.total() / k / users, recall))
+    assert_rows(backtest.suggestion_hit_rates(spark, data.folder), expected)

@@ -8,8 +8,9 @@ import pytest
 from porchlight.sources import scratch
 from porchlight.sources import store as store_module
 from porchlight.sources.files import Folder
+from porchlight.sources.keys import Keys
 from porchlight.sources.store import ConcurrentCommitError, Store, Table
-from porchlight.sources.text import DAILY_LINES, TextFolder, read_feeds, read_lines
+from porchlight.sources.text import REPLACED, TextFolder, read_feeds, read_lines
 from tests.helpers import assert_rows, frame
 
 KEYED = Table("keyed", "id int, word string", ("id",))
@@ -21,14 +22,21 @@ def _write(store: Store, action: str, table: Table, *rows) -> None:
         getattr(work, action)(table, frame(store.spark, table.schema, rows))
 
 
-@pytest.mark.parametrize("small_changes", [0, store_module.SMALL_CHANGES_BYTES])
-def test_upserts_and_deletes(store, monkeypatch, small_changes):
-    monkeypatch.setattr(store_module, "SMALL_CHANGES_BYTES", small_changes)
+@pytest.mark.parametrize("untouched", [0, 20_000])
+def test_upserts_and_deletes(store, monkeypatch, untouched):
+    monkeypatch.setattr(store_module, "CHANGE_SLOTS", 16)
     assert store.read(KEYED).dtypes == [("id", "int"), ("word", "string")]
-    _write(store, "upsert", KEYED, (1, "a"), (2, "b"), (3, "c"), (4, "d"))
+    others = [(-n, f"{n * 7919:x}") for n in range(untouched)]
+    _write(store, "upsert", KEYED, (1, "a"), (2, "b"), (3, "c"), (4, "d"), *others)
     _write(store, "delete", KEYED, (2, None), (2, None), (3, None), (9, None))
     _write(store, "upsert", KEYED, (1, None), (3, "again"))
-    assert_rows(store.read(KEYED), [(1, None), (3, "again"), (4, "d")])
+    assert_rows(store.read(KEYED), [(1, None), (3, "again"), (4, "d"), *others])
+
+
+def test_keys_match_as_exact_text(spark):
+    keys = Keys(frame(spark, "key string", zip(["7", "008", "-9", "9" * 19, "it's\\", "", None])))
+    assert_rows(keys.narrow(frame(spark, "id bigint", zip([7, 8, -9, None])), "id"), [(7,), (-9,)])
+    assert_rows(keys.narrow(frame(spark, "id string", zip(["8", "it's\\", "", None])), "id"), [("it's\\",), ("",)])
 
 
 def test_a_failed_transaction_changes_nothing(spark, store):
@@ -49,7 +57,7 @@ def test_the_later_of_two_writers_fails(spark, store):
     assert_rows(store.read(KEYED), [(1, "quick")])
 
 
-def test_the_latest_commit_is_found_without_a_listing(spark, store):
+def test_the_latest_commit_is_found_by_a_new_reader(spark, store):
     for version in range(1, 20):
         with store.transaction() as work:
             work.marks["n"] = version
@@ -75,11 +83,23 @@ def test_a_writer_clears_only_its_own_old_segments(spark, store):
         _write(eager, "replace", KEYED, (1, word))
     kept = sorted(Path(store.folder / "keyed").iterdir())
     assert [int(path.name[8:20]) for path in kept] == [1, 3]
-    assert [path.rpartition("/")[2] for path in eager.unused_segments()] == [kept[0].name]
+    assert sorted(int(path.name) for path in Path(store.folder / store_module.COMMITS).iterdir()) == [1, 3]
+    assert [path.rpartition("/")[2] for path in eager.unused_folders()] == [kept[0].name, f"{1:012d}"]
     with pytest.raises(PermissionError):
         eager.folder.discard("keyed")
 
 
+def test_large_merges_wait_for_compaction(store, monkeypatch):
+    monkeypatch.setattr(store_module, "SEGMENTS_PER_MERGE", 2)
+    monkeypatch.setattr(store_module, "MAX_MERGE_BYTES", 100)
+    for n in range(3):
+        _write(store, "upsert", KEYED, (1, f"take {n}"))
+    assert len(store.snapshot().segments[KEYED.name]) == 3
+    store.compact([KEYED, JOURNAL])
+    assert [len(segments) for segments in store.snapshot().segments.values()] == [1]
+    assert_rows(store.read(KEYED), [(1, "take 2")])
+
+
 def test_writes_must_suit_the_table(store):
     for action, table in (("append", KEYED), ("upsert", JOURNAL)):
         with pytest.raises(ValueError):
@@ -89,17 +109,27 @@ def test_writes_must_suit_the_table(store):
 def test_text_survives_creating_overwriting_and_appending(spark, tmp_path):
     early = [(line, date(2024, 3, 1)) for line in ("", "", "a\tb ", '"引", \\N')]
     late = [("later", date(2024, 3, 2))]
-    archive = TextFolder(spark, tmp_path, DAILY_LINES)
-    archive.create(frame(spark, DAILY_LINES.schema, late))
+    schema, archive = "line string, log_day date", TextFolder(spark, tmp_path, by_day=True)
+    archive.create(frame(spark, schema, late + early))
     with pytest.raises(FileExistsError):
-        archive.create(frame(spark, DAILY_LINES.schema, early))
-    archive.overwrite(frame(spark, DAILY_LINES.schema, early))
-    archive.append(frame(spark, DAILY_LINES.schema, late))
+        archive.create(frame(spark, schema, early))
+    archive.overwrite(frame(spark, schema, early))
+    archive.append(frame(spark, schema, late))
     assert_rows(archive.read(), early + late)
-    archive.overwrite(frame(spark, DAILY_LINES.schema))
+    assert_rows(spark.read.text(str(tmp_path)), early + late)
+    assert sum(path.read_text().count("\n") for path in tmp_path.rglob("part-*")) == len(early + late)
+    archive.overwrite(frame(spark, schema))
     assert_rows(archive.read(), [])
 
 
+def test_an_overwrite_hides_but_keeps_files_that_it_did_not_write(spark, tmp_path):
+    (tmp_path / "earlier.txt").write_text("earlier")
+    TextFolder(spark, tmp_path).overwrite(frame(spark, "line string", [("now",)]))
+    for path in (tmp_path, tmp_path / "*"):
+        assert_rows(spark.read.text(str(path)), [("now",)])
+    assert [path.read_text() for path in (tmp_path / REPLACED).rglob("*.txt")] == ["earlier"]
+
+
 def test_lines_are_read_by_glob_and_by_feed(spark, tmp_path):
     for name in ("listing/a.txt", "listing/b.csv", "feed=community/c.txt"):
         (tmp_path / name).parent.mkdir(exist_ok=True)

@@ -9,20 +9,22 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from porchlight.jobs import cells as cell_jobs
 from porchlight.jobs.index import read_index
-from porchlight.jobs.layout import GATES, RAW_LOG, SCORES
-from porchlight.jobs.profiles import ALL_PARTS
+from porchlight.jobs.layout import CELLS, GATES, RAW_LOG, RELAYED_LOG, SCORES
+from porchlight.jobs.profiles import ALL_PARTS, export_cells
 from porchlight.operators import messages
 from porchlight.plans import streams
 from porchlight.plans.defaults import SAMPLE_CIPHER
 from porchlight.plans.profiles import imported_store
 from porchlight.sources.store import Store
 from porchlight.streaming import logs, profiles, sources, topics
-from porchlight.streaming.batches import UNTIL_CAUGHT_UP, writer
+from porchlight.streaming.batches import UNTIL_CAUGHT_UP
 from porchlight.streaming.cooccurrence import read_matrices, start_cooccurrence
+from porchlight.streaming.delivery import whole_shipments
 from porchlight.streaming.index import start_index_stream
 from porchlight.streaming.service import ProfileService
-from porchlight.streaming.topics import FolderTopic
+from porchlight.streaming.topics import EARLIEST, LATEST, FolderTopic, KafkaTopic, Subscription
 from tests.helpers import arrow_table, assert_rows, frame
 
 
@@ -97,7 +99,8 @@ def test_the_shipper_and_the_splitter_resume(spark, inbox, log, tmp_path):
 
     def ship_and_split(**run):
         logs.start_shipper(source, topic, run_length=7, **run).awaitTermination()
-        return logs.start_line_splitter(topic.stream(spark), tmp_path / "lines", tmp_path / "offsets", UNTIL_CAUGHT_UP)
+        stream = topic.stream(spark, Subscription(tmp_path / "offsets", EARLIEST))
+        return logs.start_line_splitter(stream, tmp_path / "lines", tmp_path / "offsets", UNTIL_CAUGHT_UP)
 
     in_two_runs(inbox, "access_log", dense, ship_and_split)
     assert_packed_in_runs(messages.unpack(topic.read(spark)).collect(), dense, 7)
@@ -127,14 +130,46 @@ def test_text_files_keep_their_order_across_blocks(spark, inbox, store):
     assert found == [(day, n, line) for day, lines in days.items() for n, line in enumerate(lines, 1)]
 
 
-def test_a_redelivered_kafka_record_is_dropped(spark, tmp_path):
-    sent = [("2024-03-01", "a\nb", [1, 2]), ("2024-03-01", "a\nb", [3, 4])]
-    records = topics.as_records(frame(spark, messages.MESSAGE_SCHEMA, sent + sent[:1]))
-    records = records.selectExpr("*", "0 AS partition", "monotonically_increasing_id() AS offset", "now() AS timestamp")
-    records.write.parquet(str(tmp_path / "records"))
-    received = topics.from_records(spark.readStream.schema(records.schema).parquet(str(tmp_path / "records")))
-    writer(received, tmp_path / "offsets", UNTIL_CAUGHT_UP).start(str(tmp_path / "messages")).awaitTermination()
-    assert_rows(spark.read.parquet(str(tmp_path / "messages")), sent)
+def test_rolled_files_reach_each_consumer_once_and_misnamed_ones_are_reported(spark, inbox, tmp_path):
+    topic, reported, day = FolderTopic(tmp_path / "topic"), {}, date(2024, 3, 1)
+    source = sources.log_files(spark, inbox.path, None, r"api\.([0-9-]+)\.([0-9]+)\.log", reported.__setitem__)
+    stores = {start: Store(spark, tmp_path / start) for start in (EARLIEST, LATEST)}
+
+    def ship_and_relay(later_start: str | None = None):
+        logs.start_shipper(source, topic, inbox.checkpoint, 2, UNTIL_CAUGHT_UP).awaitTermination()
+        for start, store in stores.items():
+            subscription = Subscription(tmp_path / f"{start}-offsets", later_start or start, batch_size=1)
+            logs.start_relay(topic, store, subscription, UNTIL_CAUGHT_UP).awaitTermination()
+
+    misnamed = {"api.log": 3, "api.2024-02-30.1.log": 3, "api.2024-03-01.9999.log": 3}
+    for name in ("api.2024-03-01.01.log", "api.2024-03-01.00.log", *misnamed):
+        inbox.text(name, ["a", "", "a"])
+    ship_and_relay()
+    inbox.text("api.2024-03-01.02.log", ["a", "", "a"])
+    logs.start_shipper(source, topic, inbox.checkpoint, 2, UNTIL_CAUGHT_UP).awaitTermination()
+    sent = topic.read(spark)
+    assert sent.select("key").distinct().count() == 6
+    topic.publish(sent.where("shipment LIKE '000000000001%'"), "again")
+    ship_and_relay(later_start=EARLIEST)
+
+    expected = [(day, file, place, line) for file in range(3) for place, line in enumerate(["a", "", "a"], 1)]
+    assert_rows(stores[EARLIEST].read(RELAYED_LOG), expected)
+    assert_rows(stores[LATEST].read(RELAYED_LOG), expected[6:])
+    assert reported == misnamed
+
+
+def test_kafka_records_count_once_and_a_shipment_only_when_it_is_whole(spark, store):
+    first, second = ((f"2024-03-01/{n}", "a\nb", [n, n + 1], "morning", 4) for n in (1, 3))
+    foreign = ("2024-03-01", "c", None, None, None)
+    for sent, admitted in (([second, second, foreign], [foreign]), ([second, first], [first, second]), ([first], [])):
+        records = topics.as_records(frame(spark, messages.MESSAGE_SCHEMA, sent))
+        with store.transaction() as work:
+            assert_rows(whole_shipments(topics.from_records(records), work), admitted)
+
+
+def test_kafka_is_told_the_start_and_the_batch_size():
+    options = KafkaTopic("broker:9092", "log").reader_options(Subscription("offsets", batch_size=50))
+    assert (options["startingOffsets"], options["maxOffsetsPerTrigger"]) == (LATEST, 50)
 
 
 def test_the_profile_stream_survives_stops_before_and_after_a_commit(spark, odd, inbox, log, monkeypatch):
@@ -214,3 +249,18 @@ def test_the_service_follows_files_nights_and_changing_likes(spark, odd, inbox,
         expected = world.stored().serve(world, (r for r in world.requests if r.log_day == first)).night()
     expected.serve(world, (r for r in world.requests if r.log_day == second)).night()
     assert_rows(store.read(SCORES), expected.rows())
+
+    exported = Store(spark, tmp_path / "exported")
+    export_cells(store, exported)
+    assert_rows(store.read(CELLS).drop("written_at"), exported.read(CELLS).drop("written_at"))
+    with pytest.raises(ValueError, match="undo"):
+        cell_jobs.decay_profiles(store, date(2024, 3, 9))
+
+
+def test_a_first_start_of_the_service_decays_nobody(spark, odd, inbox, tmp_path):
+    store = imported_store(spark, odd.folder, SCORES)
+    parts = sources.log_files(spark, inbox.path), FolderTopic(tmp_path / "topic"), odd.tables, SAMPLE_CIPHER, store
+    with ProfileService(*parts, inbox.checkpoint, interval=0.2, publish_cells=False) as service:
+        service.serve(today=lambda: service.stop() or date(2024, 3, 9))
+    assert_rows(store.read(SCORES), odd.rows("stored_profile"))
+    assert service.end_day(date(2024, 3, 10)) == 2
