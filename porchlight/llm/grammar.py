@@ -34,11 +34,13 @@ class Grammar(NamedTuple):
         bounds = bounds_of(sizes[self.sequence])
         ids = np.empty(max(min(stop, bounds[-1]) - start, 0), np.uint32)
         first, last = np.searchsorted(bounds, start, "right") - 1, np.searchsorted(bounds[:-1], stop)
-        symbols, places = self.sequence[first:last], (bounds[first:last] - start).astype(np.int32)
+        symbols, places = self.sequence[first:last], bounds[first:last] - start
         while len(symbols):
-            wanted = (places < len(ids)) & (places + sizes[symbols] > 0)
+            if start > bounds[first] or stop < bounds[last]:
+                wanted = np.flatnonzero((places < len(ids)) & (places + sizes[symbols] > 0))
+                symbols, places = symbols[wanted], places[wanted]
             is_rule = symbols >= self.first_rule
-            leaves, inner = np.flatnonzero(wanted & ~is_rule), np.flatnonzero(wanted & is_rule)
+            leaves, inner = np.flatnonzero(~is_rule), np.flatnonzero(is_rule)
             ids[places[leaves]] = symbols[leaves]
             rules, places = symbols[inner] - self.first_rule, places[inner]
             left = self.left[rules]
@@ -64,14 +66,14 @@ def compress(ids: np.ndarray) -> Grammar:
 
 def _chosen_pairs(sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The places to replace in this pass, none overlapping; the new rule at each; and one place of every new rule."""
-    pairs = sequence[:-1].astype(np.uint64) << np.uint64(32) | sequence[1:]
+    pairs = np.ndarray(len(sequence) - 1, np.uint64, sequence, strides=sequence.itemsize).copy()
     # Pairs are counted in a hash table. One that loses its slot to another waits for the next pass and a new hash.
     bits = max(len(pairs).bit_length() - 1, 8)
     mixer = np.uint64(int(MIXER) * (2 * len(pairs) + 1) % (1 << 64))
     slots = (pairs * mixer >> np.uint64(64 - bits)).view(np.int64)
     owners = np.empty(1 << bits, np.uint64)
     owners[slots] = pairs
-    slots[owners[slots] != pairs] = 1 << bits
+    slots = np.maximum(slots, (owners[slots] != pairs).astype(np.int64) << bits)
     counts = np.bincount(slots, minlength=(1 << bits) + 1).astype(np.int32)
     counts[-1] = 0
 
@@ -84,10 +86,12 @@ def _chosen_pairs(sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndar
     places = np.flatnonzero(best)
     slots = slots[places]
 
-    worthwhile = np.bincount(slots, minlength=1) >= MIN_USES
-    rule_of_slot = np.where(worthwhile, np.cumsum(worthwhile, dtype=np.int32) - 1, -1)
+    worthwhile = np.flatnonzero(np.bincount(slots) >= MIN_USES)
+    rule_of_slot = np.full(1 << bits, -1, np.int32)
+    rule_of_slot[worthwhile] = np.arange(len(worthwhile))
     rules = rule_of_slot[slots]
-    places, rules = places[rules >= 0], rules[rules >= 0]
-    examples = np.empty(np.count_nonzero(worthwhile), np.int64)
+    used = np.flatnonzero(rules >= 0)
+    places, rules = places[used], rules[used]
+    examples = np.empty(len(worthwhile), np.int64)
     examples[rules] = places
     return places, rules, examples

@@ -8,22 +8,25 @@ of encoding the whole text. Any other kind of tokenizer is given whole texts.
 import json
 import os
 from collections.abc import Callable
-from itertools import batched
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from porchlight.llm.arrays import bounds_of, ranges, row_sums
-from porchlight.llm.texts import WordCache, Words, as_list, map_texts, per_worker, utf8
+from porchlight.llm.piece_index import PieceIndex
+from porchlight.llm.texts import as_list, map_texts, per_worker, utf8
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+# A worker starts afresh when it may have more distinct pieces than this, at about sixty bytes each.
+CACHED_PIECES = 4_000_000
 # The first UTF-8 bytes of the white-space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-_PIECES_PER_CALL = 256
+_PIECES_PER_STRING = 32
 
 
 def tokenizer_file(name: str = DEFAULT_TOKENIZER) -> str:
@@ -34,38 +37,66 @@ def tokenizer_file(name: str = DEFAULT_TOKENIZER) -> str:
 class Encoder:
     """Encodes chunks of texts without adding special tokens."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cached_pieces: int = CACHED_PIECES):
+        # A task has one core, so the library's own threads would only get in the way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_piece = _splits_before_words(json.loads(definition))
-        self._piece_ids = WordCache(self._encode_pieces)
+        parsed = json.loads(definition)
+        self._token_bytes = _token_bytes(parsed) if _splits_before_words(parsed) else None
+        self._cached_pieces = cached_pieces
+        self._forget(room=0)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their bounds."""
-        pieces, ids = self._pieces(texts)
-        lengths = pc.list_value_length(ids).to_numpy()
-        places = ranges(bounds_of(lengths)[pieces.codes], lengths[pieces.codes])
-        return ids.flatten().to_numpy()[places], bounds_of(row_sums(lengths[pieces.codes], pieces.bounds))
+        if self._token_bytes is None:
+            return self._encode_whole(as_list(texts))
+        starts, lengths, bounds = self._look_up(texts)
+        return self._ids[ranges(starts, lengths)], bounds_of(row_sums(lengths, bounds))
 
     def count(self, texts: pa.Array) -> np.ndarray:
-        pieces, ids = self._pieces(texts)
-        return row_sums(pc.list_value_length(ids).to_numpy().astype(np.int64)[pieces.codes], pieces.bounds)
-
-    def _pieces(self, texts: pa.Array) -> tuple[Words, pa.Array]:
-        if self._by_piece:
-            pieces = _cut_before_words(texts)
-            return pieces, self._piece_ids(pieces.vocabulary)
-        ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in as_list(texts)]
-        return Words(texts, np.arange(len(texts)), np.arange(len(texts) + 1)), pa.array(ids, pa.list_(pa.uint32()))
-
-    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
-        ids, lengths = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
-        for block in batched(as_list(pieces), _PIECES_PER_CALL):
-            encoding = self._tokenizer.encode(block, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
-            lengths.append(np.bincount(encoding.word_ids, minlength=len(block)))
-        return pa.LargeListArray.from_arrays(bounds_of(np.concatenate(lengths)), np.concatenate(ids))
+        if self._token_bytes is None:
+            return np.diff(self.encode(texts)[1])
+        return row_sums(*self._look_up(texts)[1:])
+
+    def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+        return np.fromiter(chain.from_iterable(ids), np.uint32), bounds_of([len(found) for found in ids])
+
+    def _forget(self, room: int) -> None:
+        self._index = PieceIndex(max(self._cached_pieces, room))
+        self._ids, self._bounds = np.zeros(0, np.uint32), np.zeros(self._index.capacity + 1, np.int64)
+
+    def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where the remembered ids of each piece start, how many they are, and the bounds of each text's pieces."""
+        data, text_bounds = utf8(texts)
+        before_word = _spaces_before_words(data, text_bounds)
+        is_cut = before_word.copy()
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        if self._index.size + len(cuts) > self._index.capacity:
+            self._forget(room=len(cuts))
+
+        known = self._index.size
+        numbers = self._index.numbers(data, cuts)
+        new = np.flatnonzero(numbers >= known)
+        examples = np.empty(self._index.size - known, np.int64)
+        examples[numbers[new] - known] = new
+        sizes = cuts[examples + 1] - cuts[examples]
+        self._learn(known, data[ranges(cuts[examples], sizes)].tobytes(), bounds_of(sizes), before_word[cuts[examples]])
+        starts = self._bounds[numbers]
+        return starts, self._bounds[1:][numbers] - starts, np.searchsorted(cuts, text_bounds)
+
+    def _learn(self, known: int, pieces: bytes, bounds: np.ndarray, starts_word: np.ndarray) -> None:
+        """Encode new pieces a few to a string, which is faster, and tell their ids apart by the bytes they cover."""
+        breaks = np.flatnonzero(~starts_word | (np.arange(len(starts_word)) % _PIECES_PER_STRING == 0))
+        ids, _ = self._encode_whole([pieces[a:b].decode() for a, b in pairwise([*bounds[breaks].tolist(), None])])
+        used = self._bounds[known]
+        self._bounds[known : known + len(bounds)] = used + np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
+        if used + len(ids) > len(self._ids):
+            self._ids = np.pad(self._ids, (0, used + len(ids)))
+        self._ids[used : used + len(ids)] = ids
 
 
 def shared_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
@@ -81,27 +112,37 @@ def token_count(spark: SparkSession, text: Column | str, path: str) -> Column:
 
 
 def _splits_before_words(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    added = definition.get("added_tokens") or ()
+    """Whether a tokenizer is a plain byte-level BPE, whose tokens spell out a text and end before each word."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
+        and model.get("type") == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(letter in model["vocab"] for letter in ByteLevel.alphabet())
+        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in _added(definition))
     )
 
 
-def _cut_before_words(texts: pa.Array) -> Words:
-    """Cut texts before each space that is certainly followed by something other than white space."""
-    data, bounds = utf8(texts)
+def _added(definition: dict) -> list[dict]:
+    return definition.get("added_tokens") or []
+
+
+def _token_bytes(definition: dict) -> np.ndarray:
+    """How many bytes of text each id stands for. A byte-level vocabulary spells each byte as one character."""
+    sizes = {number: len(token) for token, number in definition["model"]["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in _added(definition)}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+
+
+def _spaces_before_words(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each position up to the end, whether it has a space that is certainly followed by no white space."""
     starts_word = np.arange(256) > ord(" ")
     starts_word[list(_WIDE_SPACE_LEADS)] = False
+    found = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[:-1] == ord(" "))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[starts_word[data[spaces + 1]]]] = True
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    encoded = pc.dictionary_encode(pieces)
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(cuts, bounds))
+    found[spaces] = starts_word[data[1:][spaces]]
+    found[bounds - 1] = False
+    return found

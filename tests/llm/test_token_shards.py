@@ -31,7 +31,7 @@ def tokenizer():
 
 @pytest.fixture(scope="module")
 def encoder(tokenizer):
-    return Encoder(tokenizer.to_str())
+    return Encoder(tokenizer.to_str(), cached_pieces=200)
 
 
 def stream_of(tokenizer, text) -> bytes:
