@@ -12,6 +12,7 @@ exact repeats are collapsed, and lines that provably have no neighbour emit noth
 
 from collections.abc import Iterator
 from itertools import batched, combinations
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -129,17 +130,41 @@ def _with_text(suspects: DataFrame, texts: DataFrame) -> DataFrame:
 def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     dealt = lines.repartition(tasks_for(lines), *_PLACE)
     variants = dealt.mapInArrow(lambda batches: _variant_batches(batches, max_edits), _VARIANTS)
-    shared = staged(_sharing(variants, "key"))
-    earliest = shared.groupBy("key", F.col("gaps").alias("earlier_gaps")).agg(F.min(F.struct(*_PLACE)).alias("earlier"))
-    matches = lookup_join(shared, earliest, ["key"]).where(
-        (F.col("earlier") < F.struct(*_PLACE)) & (F.size(F.array_union("gaps", "earlier_gaps")) <= max_edits)
-    )
+    points = _meeting_points(staged(_sharing(variants, "key")), max_edits)
+    earliest = points.groupBy("point", F.col("partner").alias("own"), F.col("own").alias("partner"))
+    earliest = earliest.agg(F.min(F.struct(*_PLACE)).alias("earlier"))
+    matches = lookup_join(points, earliest, ["point", "own", "partner"]).where(F.col("earlier") < F.struct(*_PLACE))
     candidates = matches.select(*_PLACE, "earlier").distinct().join(lines, _PLACE)
     others = lines.select(F.struct(*_PLACE).alias("earlier"), F.col("line").alias("other"))
     pairs = lookup_join(candidates, others, ["earlier"])
-    measured = pairs.withColumn("edits", F.levenshtein("line", "other", max_edits))
-    verified = measured.where("edits >= 0").groupBy(*_PLACE).agg(F.min(F.struct("earlier", "edits")).alias("match"))
-    return verified.select(*_PLACE, "match.*")
+
+    def distances(ours: pa.Array, theirs: pa.Array) -> pa.Array:
+        return pa.array([edit_distance(a, b, max_edits) for a, b in zip(as_list(ours), as_list(theirs))], pa.int32())
+
+    measured = pairs.withColumn("edits", F.arrow_udf(distances, "int")("line", "other"))
+    first = F.expr(f"min(struct(earlier, edits)) FILTER (WHERE edits <= {max_edits}) AS match")
+    return measured.groupBy(*_PLACE).agg(first).where("match IS NOT NULL").select(*_PLACE, "match.*")
+
+
+def edit_distance(a: str, b: str, bound: int) -> int:
+    """The Levenshtein distance, or ``bound + 1`` for any greater. Unlike Spark's, it is linear in the length."""
+    if a == b or not bound:
+        return int(a != b)
+    same = len(commonprefix([a, b]))
+    return 1 + min(edit_distance(a[same + i :], b[same + j :], bound - 1) for i, j in ((1, 1), (1, 0), (0, 1)))
+
+
+def _meeting_points(variants: DataFrame, max_edits: int) -> DataFrame:
+    """Hashed keys on which a variant with its ``own`` number of gaps meets those with ``partner`` gaps.
+
+    Their deletions stay within the bound when they have ``own + partner - max_edits`` gaps in common, so a key is the
+    variant with so many of its gaps. Equal keys thus mean close lines, and each needs only its earliest partner.
+    """
+    sized = variants.selectExpr("*", "size(gaps) AS own", f"explode(sequence(0, {max_edits})) AS partner")
+    choices = sized.selectExpr("*", "explode(sequence(0, shiftleft(1, own) - 1)) AS choice")
+    return choices.where(f"bit_count(choice) = greatest(own + partner - {max_edits}, 0)").selectExpr(
+        *_PLACE, "own", "partner", "xxhash64(key, filter(gaps, (gap, i) -> getbit(choice, i) = 1)) AS point"
+    )
 
 
 def _variant_batches(batches: Iterator[pa.RecordBatch], max_edits: int) -> Iterator[pa.RecordBatch]:

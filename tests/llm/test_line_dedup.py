@@ -5,8 +5,8 @@ from random import Random
 import pytest
 
 from porchlight.llm import queries
-from porchlight.llm.line_dedup import dedup_lines, duplicate_lines
-from tests.helpers import assert_rows
+from porchlight.llm.line_dedup import dedup_lines, duplicate_lines, edit_distance
+from tests.helpers import assert_rows, frame
 from tests.llm import brute_force
 from tests.llm.corpora import documents
 
@@ -25,11 +25,25 @@ def test_crowded_neighbourhoods(spark, all_tables_large, edits):
     assert_rows(found, brute_force.without_repeated_lines(texts, edits, min_chars=2).items())
 
 
+def test_bounded_edit_distance_agrees_with_spark(spark):
+    random = Random(0)
+    pairs = [["".join(random.choices("ab😀", k=random.randint(0, 5))) for _ in "ab"] for _ in range(500)]
+    for a, b, distance in frame(spark, "a string, b string", pairs).selectExpr("*", "levenshtein(a, b)").collect():
+        assert edit_distance(a, b, 2) == min(distance, 3)
+
+
 def test_matches_name_an_earlier_line_and_are_judged_on_the_input(spark):
     docs = documents(spark, ["page 10 of the book\nOf.", " page 11 of the book\r\nOn.\npage 21 of the book\nOf.\n\n"])
     assert_rows(duplicate_lines(docs), [(1, 0, (0, 0), 1), (1, 2, (1, 0), 1), (1, 3, (0, 1), 0)])
 
 
+def test_long_runs_of_one_character_are_not_paired_place_by_place(spark):
+    """Each line has 100,000 equal variants, whose pairs would be ten billion rows."""
+    run = "y" * 100_000
+    found = duplicate_lines(documents(spark, [run, run[1:], f"{run[:500]}z{run[501:]}", run[3:]]))
+    assert_rows(found, [(1, 0, (0, 0), 1), (2, 0, (0, 0), 1)])
+
+
 def test_null_and_repeated_ids_and_extra_columns(spark):
     docs = documents(spark, [(1, "a\n\na\nb"), (1, "a\n\na\nb"), (None, "c"), (2, None), (3, "b"), (4, "c")])
     found = dedup_lines(docs)
