@@ -15,7 +15,7 @@ from porchlight.llm.corpus import staged_result
 from porchlight.llm.decontamination import drop_contaminated
 from porchlight.llm.line_dedup import dedup_lines
 from porchlight.llm.packing import pack_documents
-from porchlight.llm.queries import TOXIC_FROM, read_table, training_labels
+from porchlight.llm.queries import TOXIC_FROM, read_documents, read_table, training_labels
 from porchlight.llm.simhash import drop_near_duplicates
 from porchlight.llm.tokenizing import tokenizer_file
 from porchlight.llm.toxicity import drop_toxic, fit_toxicity
@@ -62,8 +62,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each one's result is written as Parquet, and the next one reads it."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = staged_result(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+    """Apply all stages to ``documents``.
+
+    Each one's result is written as Parquet to the shared checkpoint folder, and the next one reads it. Only the last
+    result is left there.
+    """
+
+    def all_stages() -> DataFrame:
+        docs = read_documents(spark, sf_dir)
+        for _, stage in STAGES[:-1]:
+            docs = staged_result(spark, partial(stage, spark, docs, sf_dir))
+        return STAGES[-1][1](spark, docs, sf_dir)
+
+    return staged_result(spark, all_stages)

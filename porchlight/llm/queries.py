@@ -22,6 +22,7 @@ from porchlight.llm.texts import WHITESPACE
 from porchlight.llm.token_shards import read_token_documents, write_token_shards
 from porchlight.llm.tokenizing import tokenizer_file
 from porchlight.llm.toxicity import fit_toxicity, score_toxicity
+from porchlight.operators.frames import across_cores
 from porchlight.plans.sql import statement
 from porchlight.sources.scratch import scratch_path
 from porchlight.sources.tables import table_path
@@ -40,6 +41,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return across_cores(read_table(spark, folder, "documents"))
+
+
 def held_out() -> Column:
     """True for the fifth of all ids that models never learn from, so that their accuracy can be measured."""
     return (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out")
@@ -52,7 +57,7 @@ def training_labels(spark: SparkSession, folder: str, column: str) -> DataFrame:
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat ten words of a benchmark item, and which items those are."""
-    docs, benchmark = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    docs, benchmark = read_documents(spark, folder), read_table(spark, folder, "benchmark")
     return benchmark_overlap(docs, benchmark, window=10).selectExpr(
         "doc_id",
         "n_words",
@@ -65,7 +70,7 @@ def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is to be toxic, as ``labels.toxic`` marks it."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_documents(spark, folder)
     return _decided(score_toxicity(docs, fit_toxicity(docs, training_labels(spark, folder, "toxic"))), TOXIC_FROM)
 
 
@@ -75,52 +80,52 @@ def repeat_report(spark: SparkSession, folder: str) -> DataFrame:
     for blank in WHITESPACE.replace(" ", ""):
         spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
     digest = F.sha2(F.concat_ws(" ", F.array_remove(F.split(spaced, " "), "")), 256)
-    kept = remove_repeats(read_table(spark, folder, "documents"), window=20)
+    kept = remove_repeats(read_documents(spark, folder), window=20)
     return kept.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's main language and its whole mixture, learned from the ``lang`` of those not held out."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_documents(spark, folder)
     found = identify_languages(docs, fit_languages(docs.where(~held_out())))
     return found.select("doc_id", held_out(), F.col("lang").alias("lang_pred"), "score", "languages")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document goes in sequences of 2048 tokens that repeat no source and no text."""
-    return pack_documents(read_table(spark, folder, "documents"), tokenizer_file(), capacity=2048)
+    return pack_documents(read_documents(spark, folder), tokenizer_file(), capacity=2048)
 
 
 def token_index(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as token shards, and return each document's place and checksum as read back from them."""
     target = scratch_path(spark, "tokens")
-    write_token_shards(read_table(spark, folder, "documents"), target, tokenizer_file(), END_OF_DOCUMENT)
+    write_token_shards(read_documents(spark, folder), target, tokenizer_file(), END_OF_DOCUMENT)
     return read_token_documents(spark, target).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is to be good, as ``labels.quality`` marks it."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_documents(spark, folder)
     return _decided(score_quality(docs, fit_quality(docs, training_labels(spark, folder, "quality"))), GOOD_FROM)
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without the lines that come within one edit of an earlier line, and how much it lost."""
-    docs = read_table(spark, folder, "documents").selectExpr("doc_id", "text", "octet_length(text) AS size")
+    docs = read_documents(spark, folder).selectExpr("doc_id", "text", "octet_length(text) AS size")
     kept = dedup_lines(docs, max_edits=1)
     return kept.selectExpr("doc_id", "text", "bigint(coalesce(size - octet_length(text), 0)) AS n_bytes_removed")
 
 
 def exact_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of identical texts, of which the one with the largest id stays."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_documents(spark, folder)
     digests = identified_texts(docs).selectExpr("doc_id", "sha2(text, 256) AS text_sha256")
     return exact_duplicates(docs, keep_last=True).join(digests, "doc_id")
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash of four-word shingles, and its group under links of at most four bits."""
-    groups = near_duplicate_groups(read_table(spark, folder, "documents"), shingle=4, radius=4)
+    groups = near_duplicate_groups(read_documents(spark, folder), shingle=4, radius=4)
     return groups.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id")
 
 

@@ -64,7 +64,7 @@ def write_token_shards(
         ordered.mapInArrow(shards, _SHARDS).write.options(**_PARQUET_OPTIONS).parquet(f"{folder}/shards")
     sizes = _read_shards(spark, folder).groupBy("part").agg(F.sum("n_ids").alias("n_ids"))
     # One row per writing task, so a single running sum serves.
-    start = F.sum("n_ids").over(Window.partitionBy(F.col("part").isNull()).orderBy("part")) - F.col("n_ids")
+    start = F.sum("n_ids").over(Window.orderBy("part")) - F.col("n_ids")
     sizes.select("part", start.alias("part_start")).write.parquet(f"{folder}/parts")
 
 

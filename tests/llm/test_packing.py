@@ -68,3 +68,9 @@ def test_copies_never_share_a_sequence_unless_clusters_are_given(spark):
     docs = documents(spark, [(1, "a"), (1, "a"), (2, "a"), (None, "b")]).selectExpr("*", "string(doc_id) AS source")
     assert_rows(pack_documents(docs, tokenizer_file()).select("doc_id", "bin_id"), [(1, 0), (2, 1)])
     assert_rows(pack_documents(docs, tokenizer_file(), cluster="doc_id").select("doc_id", "bin_id"), [(1, 0), (2, 0)])
+
+
+def test_one_source_shares_sequences_only_when_sources_are_ignored(spark):
+    docs = documents(spark, ["a", None]).selectExpr("*", "'web' AS source")
+    for source, bins in (("source", [0, 1]), (None, [0, 0])):
+        assert_rows(pack_documents(docs, tokenizer_file(), source=source).select("bin_id"), zip(bins))
