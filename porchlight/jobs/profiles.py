@@ -198,7 +198,7 @@ def score_demands(tables: Tables, store: Store, points: Points = POINTS) -> None
 
         def rescore() -> None:
             gains = materialize(demands.full_gains(due, tables["community"], points, ledger.STAMP))
-            concerned = work.read(SCORES, lambda rows: rows.join(resets, "user_id", "left_semi"))
+            concerned = work.read(SCORES, Keys(resets.select("user_id")))
             work.upsert(SCORES, ledger.settle(concerned, gains, resets))
 
         side_by_side(store.spark, rescore, lambda: work.upsert(CITY_DEMANDS, profile_cells.as_city_demands(due)))

@@ -91,6 +91,16 @@ def test_a_backfill_replaces_earlier_scores_under_the_given_points(spark, odd, s
     assert sum(row.score for row in rows if row.kind == "tag") == 3 * located > 0
 
 
+def test_scoring_after_a_backfill_adds_nothing(odd, store):
+    profiles.backfill(odd.tables, SAMPLE_CIPHER, store)
+    rebuilt = store.read(SCORES).collect()
+    profiles.score_searches(odd.tables, SAMPLE_CIPHER, store)
+    profiles.score_views(odd.tables, SAMPLE_CIPHER, store)
+    profiles.score_likes(odd.tables, store)
+    profiles.score_snapshot(odd.tables, store, "visit", TODAY)
+    assert_rows(store.read(SCORES), rebuilt)
+
+
 def test_a_stopped_replay_goes_on_where_it_was(spark, odd, monkeypatch):
     store = imported_store(spark, odd.folder, *profiles.ALL_PARTS)
     remember, calls = profiles.remember, []
