@@ -95,7 +95,8 @@ def triggered_by(requests: DataFrame, tables: Tables, recall: Callable[[Keys], M
         return F.col(column).between(*(F.date_add(F.lit(day).cast("date"), offset) for day in days))
 
     memory = recall(audience)
-    liked = seen.liked_listings(theirs(tables["member_likes"]), tables["article"])
+    likes = theirs(tables["member_likes"])
+    liked = seen.liked_listings(likes, narrowed(tables["article"], likes.selectExpr("a_id AS id")))
     forms = demands.changed(demands.per_city(theirs(tables["member_demand"])), memory.demands)
     gates = opened_gates(firsts, memory.gates.where(within_days("event_day", 0)), "step")
     snapshots = theirs(tables["user_daily"].where(within_days("p_dt", -1)))
@@ -126,7 +127,7 @@ def _like_changes(firsts: DataFrame, liked: DataFrame, stored_sets: DataFrame) -
 def _due_demands(firsts: DataFrame, forms: DataFrame) -> DataFrame:
     arrivals = firsts.groupBy("user_id", F.expr("city_id AS city")).agg(F.expr(_FIRST_STEP))
     epoch = "row_number() OVER (PARTITION BY user_id ORDER BY step) AS epoch"
-    return forms.join(arrivals, ["user_id", "city"]).selectExpr("*", "step.night", epoch)
+    return arrivals.join(forms, ["user_id", "city"]).selectExpr("*", "step.night", epoch)
 
 
 def _replayed(gates: DataFrame, snapshots: DataFrame, stored_sets: DataFrame) -> DataFrame:

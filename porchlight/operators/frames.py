@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from porchlight.session import core_count, task_count
+from porchlight.sources.keys import Keys
 
 # A 64-bit id is cut into three digits; these are the widths of the lower two.
 _DIGIT_BITS = (18, 23)
@@ -59,14 +60,14 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
 
 def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """At least those rows of a table that match ``keys`` on all of its columns.
+    """At least those rows of a table that match ``keys`` on its one column.
 
     A small batch would otherwise make Spark shuffle every large table that it is left-joined to. A table that is
     small enough to be broadcast is returned whole.
     """
     if _estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold():
         return table
-    return lookup_join(table, keys.distinct(), keys.columns, "left_semi").selectExpr(*table.columns)
+    return Keys(keys).narrow(table, *keys.columns)
 
 
 def in_tiles(rows: DataFrame, tiles: int) -> GroupedData:

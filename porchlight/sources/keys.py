@@ -20,8 +20,12 @@ class Keys:
     def __init__(self, values: DataFrame, count: int | None = None):
         self._type = values.dtypes[0][1]
         self._hashed = values.toDF("key").where("key IS NOT NULL").selectExpr("key", "xxhash64(key) AS _key_hash")
-        self._count = values.count() if count is None else count
-        self._listed = dict(self._hashed.collect()) if self._count <= MAX_LISTED_KEYS else None
+        self._count, self._listed = count, None
+        if count is None:
+            found = self._hashed.distinct().limit(MAX_LISTED_KEYS + 1).collect()
+            self._listed = dict(found) if len(found) <= MAX_LISTED_KEYS else None
+        elif count <= MAX_LISTED_KEYS:
+            self._listed = dict(self._hashed.collect())
 
     def buckets(self, count: int) -> set[int]:
         """Which of so many hash buckets hold any of the keys."""
@@ -33,15 +37,19 @@ class Keys:
         The column may hold integers where the keys are their decimal text.
         """
         if self._listed is None:
-            hashes = self._hashed.select("_key_hash")
-            hashes = F.broadcast(hashes) if self._count <= MAX_BROADCAST_KEYS else hashes
-            return rows.join(hashes, F.expr(f"xxhash64(CAST({column} AS {self._type})) = _key_hash"), "left_semi")
+            is_key = F.expr(f"xxhash64(CAST({column} AS {self._type})) = _key_hash")
+            return rows.join(self._hashes, is_key, "left_semi")
         if dict(rows.dtypes)[column] == "string":
             literals = [f"string(X'{str(key).encode().hex()}')" for key in self._listed]
         else:
             literals = [f"{key}L" for key in map(str, self._listed) if _is_bigint(key)]
         return rows.where(f"{column} IN ({', '.join(literals)})" if literals else "false")
 
+    @cached_property
+    def _hashes(self) -> DataFrame:
+        hashes = self._hashed.select("_key_hash")
+        return F.broadcast(hashes) if (self._count or hashes.count()) <= MAX_BROADCAST_KEYS else hashes.distinct()
+
     @cached_property
     def _slots(self) -> set[int]:
         if self._listed is not None:

@@ -214,10 +214,13 @@ class Store:
         return self.snapshot().read(table)
 
     @contextmanager
-    def transaction(self) -> Iterator[Transaction]:
-        """Commit the block's writes and marks together when it ends, or nothing when it raises."""
+    def transaction(self, spark: SparkSession | None = None) -> Iterator[Transaction]:
+        """Commit the block's writes and marks together when it ends, or nothing when it raises.
+
+        ``spark`` is another session to read in, such as a stream's own.
+        """
         with self._writing, scratch_scope():
-            work = Transaction(self.spark, self.folder, self._version())
+            work = Transaction(spark or self.spark, self.folder, self._version())
             marks_before = dict(work.marks)
             yield work
             if work.changed or work.marks != marks_before:

@@ -2,10 +2,12 @@
 
 from collections.abc import Callable
 from concurrent.futures import Future
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from porchlight.session import changed_settings
 from porchlight.sources.store import Store, Transaction
 
 # Seconds between micro-batches. ``UNTIL_CAUGHT_UP`` takes whatever has arrived and then stops the query.
@@ -13,6 +15,9 @@ Interval = float | None
 DEFAULT_INTERVAL: Interval = 5.0
 UNTIL_CAUGHT_UP: Interval = None
 
+SMALL_BATCH_ROWS = 10_000
+_SMALL_BATCH_SETTINGS = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "1"}
+
 
 def writer(stream: DataFrame, checkpoint: str, interval: Interval) -> DataStreamWriter:
     """A writer that saves its offsets in ``checkpoint``, from which a restart goes on."""
@@ -31,6 +36,14 @@ def for_each_batch(
     return query
 
 
+def planned_for(batch: DataFrame) -> AbstractContextManager:
+    """Spare a small batch the planning of each stage, which takes longer than its work.
+
+    Only the stream's own session is changed. The block must narrow every large table to the batch before a shuffle.
+    """
+    return changed_settings(batch.sparkSession, _SMALL_BATCH_SETTINGS if batch.count() <= SMALL_BATCH_ROWS else {})
+
+
 def commit_each_batch(
     stream: DataFrame,
     store: Store,
@@ -42,7 +55,7 @@ def commit_each_batch(
 
     def handle(batch: DataFrame, query_id: str, batch_id: int) -> None:
         mark = f"last_batch:{query_id}"
-        with store.transaction() as work:
+        with store.transaction(batch.sparkSession) as work:
             if work.marks.get(mark, -1) < batch_id:
                 apply(batch, work)
                 work.marks[mark] = batch_id

@@ -19,7 +19,7 @@ from porchlight.sources.keys import Keys
 from porchlight.sources.scratch import materialize
 from porchlight.sources.store import Store, Transaction
 from porchlight.sources.tables import Tables
-from porchlight.streaming.batches import DEFAULT_INTERVAL, Interval, commit_each_batch
+from porchlight.streaming.batches import DEFAULT_INTERVAL, Interval, commit_each_batch, planned_for
 from porchlight.streaming.sources import LogSource
 
 
@@ -46,7 +46,12 @@ def start_profile_stream(
         start_publishing(store)
 
     def apply(batch: DataFrame, work: Transaction) -> None:
-        happened = activity_in(source.received(batch, work), tables, cipher, work)
+        lines = source.received(batch, work)
+        with planned_for(lines):
+            score(lines, work)
+
+    def score(lines: DataFrame, work: Transaction) -> None:
+        happened = activity_in(lines, tables, cipher, work)
 
         def rescore() -> None:
             if points is not None:

@@ -5,9 +5,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from porchlight.session import start_session
+from porchlight.session import changed_settings, start_session
 from porchlight.sources.store import Store
-from tests.helpers import Sample, settings
+from tests.helpers import Sample
 from tests.odd_tables import write_odd_tables
 
 
@@ -69,7 +69,7 @@ def result(started, query, data):
 @pytest.fixture
 def all_tables_large(spark):
     """Make Spark and the library treat every table as too large to broadcast."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 

@@ -1,7 +1,6 @@
 """Building small frames and comparing results."""
 
 from collections import Counter
-from contextlib import contextmanager
 from functools import cached_property
 from pathlib import Path
 
@@ -12,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from porchlight.plans.sql import statement
+from porchlight.session import changed_settings
 from porchlight.sources.tables import SCHEMAS, folder_tables
 from tests.model import World
 
@@ -54,21 +54,8 @@ def assert_cases(spark, expression, cases: dict, kind: str = "string") -> None:
     assert_rows(frame(spark, f"given {kind}", zip(cases)).select("given", expression).collect(), cases.items())
 
 
-@contextmanager
-def settings(spark, changed: dict[str, str]):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in changed}
-    try:
-        for name, value in changed.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def session_zone(spark, zone: str):
-    return settings(spark, {"spark.sql.session.timeZone": zone})
+    return changed_settings(spark, {"spark.sql.session.timeZone": zone})
 
 
 class Sample:

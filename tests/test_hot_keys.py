@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from porchlight.operators import fanout
 from porchlight.operators.frames import lookup_join
-from tests.helpers import settings
+from porchlight.session import changed_settings
 
 
 @pytest.fixture(autouse=True)
 def eight_tasks_and_no_broadcast(spark, monkeypatch, all_tables_large):
     monkeypatch.setattr(fanout, "task_count", lambda _: 8)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 
@@ -39,7 +39,7 @@ def test_spark_splits_a_lookup_join_between_two_aggregates(spark, capsys):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
     rows = hot_rows(spark, 30_000)
-    with settings(spark, low_thresholds):
+    with changed_settings(spark, low_thresholds):
         totals = lookup_join(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").sum("id", "count")
         assert len(totals.collect()) == 10_001
         totals.explain()

@@ -19,7 +19,7 @@ from porchlight.plans.defaults import SAMPLE_CIPHER
 from porchlight.plans.profiles import imported_store
 from porchlight.sources.store import Store
 from porchlight.streaming import logs, profiles, sources, topics
-from porchlight.streaming.batches import UNTIL_CAUGHT_UP
+from porchlight.streaming.batches import UNTIL_CAUGHT_UP, commit_each_batch, planned_for
 from porchlight.streaming.cooccurrence import read_matrices, start_cooccurrence
 from porchlight.streaming.delivery import whole_shipments
 from porchlight.streaming.index import start_index_stream
@@ -172,6 +172,21 @@ def test_kafka_is_told_the_start_and_the_batch_size():
     assert (options["startingOffsets"], options["maxOffsetsPerTrigger"]) == (LATEST, 50)
 
 
+def test_only_small_batches_go_without_adaptive_planning(spark, inbox, log, store, monkeypatch):
+    monkeypatch.setattr("porchlight.streaming.batches.SMALL_BATCH_ROWS", 2)
+    adaptive = []
+
+    def note(batch, work):
+        with planned_for(batch):
+            adaptive.append([session.conf.get("spark.sql.adaptive.enabled") for session in (work.spark, spark)])
+
+    for rows in (log[:2], log[2:5]):
+        inbox.rows("access_log", rows)
+    stream = sources.log_table(spark, inbox.path, files_per_batch=1).stream
+    commit_each_batch(stream, store, note, inbox.checkpoint, UNTIL_CAUGHT_UP).awaitTermination()
+    assert adaptive == [["false", "true"], ["true", "true"]]
+
+
 def test_the_profile_stream_survives_stops_before_and_after_a_commit(spark, odd, inbox, log, monkeypatch):
     store, source = imported_store(spark, odd.folder, *ALL_PARTS), sources.log_table(
         spark, inbox.path, files_per_batch=1
