@@ -1,5 +1,7 @@
 """Small convex fits by Newton's method, for samples of bounded size."""
 
+from collections.abc import Callable
+
 import numpy as np
 
 _MAX_STEPS = 50
@@ -49,7 +51,7 @@ def fit_logistic(rows: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, floa
     return weights[:-1], float(weights[-1])
 
 
-def _descend(loss, newton_step, size: int) -> np.ndarray:
+def _descend(loss: Callable, newton_step: Callable, size: int) -> np.ndarray:
     """Take Newton steps from zero, halving each until it lowers the loss, and stop when none does."""
     weights = np.zeros(size)
     for _ in range(_MAX_STEPS):

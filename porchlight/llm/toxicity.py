@@ -11,6 +11,7 @@ alternates between picking each document's worst sentence, on the executors, and
 sentence each are plain labelled sentences.
 """
 
+import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -29,15 +30,16 @@ from porchlight.llm.arrays import bounds_of, ranges, reduce_rows, row_numbers, r
 from porchlight.llm.corpus import identified, labelled_sample, staged
 from porchlight.llm.linear_models import fit_logistic, fit_svm, sigmoid
 from porchlight.llm.string_kernel import Landmarks
-from porchlight.llm.texts import WordCache, Words, as_list, letters_only, map_texts, per_worker, split_words
+from porchlight.llm.texts import WHITESPACE, WordCache, Words, as_list, letters_only, map_texts, per_worker, split_words
 from porchlight.operators.frames import lookup_join, top_per_group
 from porchlight.session import core_count
 from porchlight.sources.scratch import scratch_scope
 
 MAX_DOCUMENTS_PER_CLASS = 4000
 LANDMARKS = 384
-# Text without punctuation is read in sentences of this many words.
+# Text without punctuation is read in sentences of this many words, and text without spaces in words of this length.
 MAX_SENTENCE_WORDS = 32
+MAX_WORD_LENGTH = 64
 # The share of the landmarks that goes to harmless words resembling insults, which lets the machine tell them apart.
 _LOOKALIKE_SHARE = 1 / 3
 _VOTES_PER_DOCUMENT = 5
@@ -45,8 +47,7 @@ _CLOSE_LIFT = 0.7
 _REFITS = 3
 _COST = 30.0
 _MIN_SPELLED_LETTERS = 4
-# Bounds what is collected for training; scoring reads words of any length.
-_MAX_TRAINING_WORD = 40
+_LONG_WORD = re.compile(f"[^{WHITESPACE}]{{{MAX_WORD_LENGTH + 1},}}")
 
 WordScorer = Callable[[pa.Array], pa.Array]
 
@@ -121,6 +122,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 def _sentences(texts: pa.Array) -> tuple[Words, np.ndarray]:
     """The texts' words as lower-case letters, and the bounds of their sentences."""
     raw = split_words(texts)
+    if pc.max(pc.utf8_length(raw.vocabulary)).as_py() > MAX_WORD_LENGTH:
+        raw = split_words(_with_long_words_cut(texts, raw))
     closes = pc.match_substring_regex(raw.vocabulary, r"[.!?]\PL*$").to_numpy(zero_copy_only=False)
     spellings = letters_only(raw.vocabulary)
     lettered = pc.binary_length(spellings).to_numpy()[raw.codes] > 0
@@ -131,12 +134,24 @@ def _sentences(texts: pa.Array) -> tuple[Words, np.ndarray]:
     return words, np.append(starts, ends[-1])
 
 
+def _with_long_words_cut(texts: pa.Array, words: Words) -> pa.Array:
+    is_long = pc.utf8_length(words.vocabulary).to_numpy() > MAX_WORD_LENGTH
+    concerned = row_sums(is_long[words.codes], words.bounds) > 0
+    cut = [_LONG_WORD.sub(lambda word: " ".join(_pieces(word[0])), text) for text in as_list(texts.filter(concerned))]
+    return pc.replace_with_mask(texts, concerned, pa.array(cut, texts.type))
+
+
+def _pieces(word: str) -> Iterator[str]:
+    return (word[start : start + MAX_WORD_LENGTH] for start in range(0, len(word), MAX_WORD_LENGTH))
+
+
 def _with_spelled_words(words: Words) -> Words:
     """Read a run of single letters as the word that it spells, which takes the place of its first letter."""
     singles = np.flatnonzero(pc.utf8_length(words.vocabulary).to_numpy()[words.codes] == 1)
     begins = (np.diff(singles, prepend=-2) > 1) | np.isin(singles, words.bounds)
     starts, lengths = singles[begins], np.diff(np.append(np.flatnonzero(begins), len(singles)))
-    starts, lengths = starts[lengths >= _MIN_SPELLED_LETTERS], lengths[lengths >= _MIN_SPELLED_LETTERS]
+    is_word = (lengths >= _MIN_SPELLED_LETTERS) & (lengths <= MAX_WORD_LENGTH)
+    starts, lengths = starts[is_word], lengths[is_word]
     if not len(starts):
         return words
     letters = pa.ListArray.from_arrays(bounds_of(lengths), words.vocabulary.take(words.codes[ranges(starts, lengths)]))
@@ -184,8 +199,7 @@ def _cue_words(sample: DataFrame, toxic_share: float, count: int) -> dict[str, f
     only for those that come close to its best, so that its merely rare words get no vote.
     """
     listed = map_texts(_distinct_words, "array<string>", "text")
-    words = sample.select("doc_id", "label", F.explode(listed).alias("word"))
-    words = staged(words.where(F.length("word") <= _MAX_TRAINING_WORD))
+    words = staged(sample.select("doc_id", "label", F.explode(listed).alias("word")))
     lift = f"(sum(label) - {toxic_share}D * count(*)) / (count(*) + 5) AS lift"
     telling = words.groupBy("word").agg(F.expr(lift)).where("lift > 0")
     ballots = lookup_join(words.where("label = 1"), telling, ["word"])
@@ -208,7 +222,7 @@ def _worst_sentences(sample: DataFrame, make_scorer: Callable[[], WordScorer]) -
         sizes[np.diff(words.bounds) > 0] = np.diff(sentences)[leaders]
         places = ranges(sentences[leaders], np.diff(sentences)[leaders])
         places = places[np.lexsort((-scores[places], row_numbers(bounds_of(sizes))))]
-        spellings = pc.utf8_slice_codeunits(words.vocabulary.take(words.codes[places]), 0, _MAX_TRAINING_WORD)
+        spellings = words.vocabulary.take(words.codes[places])
         columns = [first, second, pa.ListArray.from_arrays(bounds_of(sizes), spellings)]
         return pa.StructArray.from_arrays(columns, ["first", "second", "sentence"])
 

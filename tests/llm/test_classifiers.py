@@ -72,6 +72,12 @@ def test_disguised_insults_are_found_anywhere_in_a_long_text(spark, toxicity):
     assert [scores[number] >= 0.5 for number in range(len(texts))] == [True] * len(disguises) + [False, False]
 
 
+def test_a_score_does_not_depend_on_the_other_texts(spark, toxicity):
+    texts = ["kari n i t", "w i t sto", "dunderpate" * 300_000, "nitwit", ""]
+    alone = [score_toxicity(documents(spark, [row]), toxicity).first() for row in enumerate(texts)]
+    assert_rows(score_toxicity(documents(spark, texts).coalesce(1), toxicity), alone)
+
+
 def test_texts_without_words_are_not_toxic(spark, toxicity):
     docs = documents(spark, ODD_ROWS)
     assert_rows(drop_toxic(docs, toxicity), docs)

@@ -5,12 +5,13 @@ import numpy as np
 from porchlight.llm import queries
 from porchlight.llm.arrays import MIXER
 from porchlight.llm.substring_dedup import remove_repeats, rolling_hashes
-from tests.helpers import assert_rows, settings
+from porchlight.session import changed_settings
+from tests.helpers import assert_rows
 from tests.llm.corpora import documents
 
 
 def test_report_matches_its_statement(spark, any_corpus):
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "17"}):
+    with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "17"}):
         any_corpus.assert_matches(any_corpus.run(queries.repeat_report), queries.REPEAT_REPORT_SQL)
 
 
