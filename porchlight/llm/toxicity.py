@@ -6,13 +6,13 @@ a sum of one score per word. Each distinct word is thus scored once, and a docum
 however long it is. The kernel's gaps let ``id1iot``, ``i.d.i.o.t`` and ``i d i o t`` score like the plain word.
 
 Labels are given for documents, so sentence labels are inferred as in multiple-instance learning (Andrews and others,
-2002): every sentence of a clean document is clean, and the worst sentence of a toxic document is toxic. Training
-alternates between picking each document's worst sentence, on the executors, and refitting on those. Documents of one
+2002): every sentence of a clean document is clean, and the worst sentences of a toxic document are toxic. Training
+alternates between picking each document's worst sentences, on the executors, and refitting on those. Documents of one
 sentence each are plain labelled sentences.
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import batched, chain
@@ -23,10 +23,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from porchlight.llm.arrays import bounds_of, ranges, reduce_rows, row_numbers, row_sums
+from porchlight.llm.arrays import bounds_of, ranges, row_numbers, row_sums
 from porchlight.llm.corpus import identified, labelled_sample, staged
 from porchlight.llm.linear_models import fit_logistic, fit_svm, sigmoid
 from porchlight.llm.string_kernel import Landmarks
@@ -42,8 +42,13 @@ MAX_SENTENCE_WORDS = 32
 MAX_WORD_LENGTH = 64
 # The share of the landmarks that goes to harmless words resembling insults, which lets the machine tell them apart.
 _LOOKALIKE_SHARE = 1 / 3
+# Forms of one insult share their evidence through their first so many letters.
+_STEM_LENGTHS = range(4, 8)
+_PRIOR_DOCUMENTS = 5
 _VOTES_PER_DOCUMENT = 5
 _CLOSE_LIFT = 0.7
+_SENTENCES_PER_DOCUMENT = 4
+_SENTENCES_PER_INSULT = 30
 _REFITS = 3
 _COST = 30.0
 _MIN_SPELLED_LETTERS = 4
@@ -71,7 +76,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``label``; 1 is toxic), on at most ``max_per_class`` documents of each class.
 
-    One sentence per document and refit is collected. Null labels and labels of unknown documents are ignored, and a
+    A few sentences per document are collected. Null labels and labels of unknown documents are ignored, and a
     repeated id counts once. Unless both classes occur, the model gives every text the smoothed share of toxic labels,
     which is under one half when there are none.
     """
@@ -83,15 +88,16 @@ def fit_toxicity(
         if not cues:
             return ToxicityModel([], np.zeros(0), 0.0, np.zeros(2), float(np.log((toxic + 0.5) / (total - toxic + 1))))
 
-        words, clean = list(cues), set()
+        words, examples = list(cues), _Examples()
         worst = _worst_sentences(sample, lambda: partial(_listed_scores, cues))
         for refit in range(_REFITS):
-            clean |= {tuple(row.sentence) for row in worst if not row.label}
+            examples.add(worst)
             if refit:
                 words = [*cues, *_lookalikes(worst, cues, landmarks - len(cues))]
-            weights, bias = _fit_sentences(Landmarks(words), _toxic_sentences(worst), sorted(clean))
+            weights, bias = _fit_sentences(Landmarks(words), examples.toxic(), sorted(examples.clean))
             worst = _worst_sentences(sample, partial(_kernel_scorer, words, weights))
-    margins = np.minimum(np.array([(row.first, row.second) for row in worst]) + bias, 1)
+    totals = [row.totals for row in worst]
+    margins = _two_margins(np.concatenate(totals), bounds_of([len(found) for found in totals]), bias)
     return ToxicityModel(words, weights, bias, *fit_logistic(margins, np.array([row.label for row in worst])))
 
 
@@ -102,8 +108,7 @@ def toxicity_score(spark: SparkSession, text: Column | str, model: ToxicityModel
     def scores(texts: pa.Array) -> pa.Array:
         words, sentences = _sentences(texts)
         totals = row_sums(scorer()(words.vocabulary).to_numpy()[words.codes], sentences)
-        _, first, second = _two_worst(totals, np.searchsorted(sentences, words.bounds))
-        margins = np.minimum(np.column_stack([first, second]) + model.bias, 1)
+        margins = _two_margins(totals, np.searchsorted(sentences, words.bounds), model.bias)
         return pa.array(sigmoid(margins @ model.slopes + model.intercept))
 
     return map_texts(scores, "double", text)
@@ -161,15 +166,18 @@ def _with_spelled_words(words: Words) -> Words:
     return words._replace(codes=codes).respelled(pa.concat_arrays([words.vocabulary, spelled]))
 
 
-def _two_worst(totals: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The highest-scoring sentence of each text that has one, and all texts' two highest scores, zero at least."""
-    texts = row_numbers(bounds)
-    first = reduce_rows(np.maximum, totals, bounds)
-    leaders = np.flatnonzero(totals == first[texts])
-    leaders = leaders[np.unique(texts[leaders], return_index=True)[1]]
-    others = totals.copy()
-    others[leaders] = 0
-    return leaders, np.maximum(first, 0), reduce_rows(np.maximum, others, bounds)
+def _highest(totals: np.ndarray, bounds: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Up to ``count`` sentences of each text, highest total first, and how many each text has."""
+    sizes = np.minimum(np.diff(bounds), count)
+    return np.lexsort((-totals, row_numbers(bounds)))[ranges(bounds[:-1], sizes)], sizes
+
+
+def _two_margins(totals: np.ndarray, bounds: np.ndarray, bias: float) -> np.ndarray:
+    """Each text's two highest margins, between that of a sentence without words and 1."""
+    chosen, sizes = _highest(totals, bounds, 2)
+    table = np.zeros((len(sizes), 2))
+    table[np.arange(2) < sizes[:, None]] = np.maximum(totals[chosen], 0)
+    return np.minimum(table + bias, 1)
 
 
 def _kernel_scorer(words: list[str], weights: np.ndarray) -> WordScorer:
@@ -200,59 +208,80 @@ def _cue_words(sample: DataFrame, toxic_share: float, count: int) -> dict[str, f
     """
     listed = map_texts(_distinct_words, "array<string>", "text")
     words = staged(sample.select("doc_id", "label", F.explode(listed).alias("word")))
-    lift = f"(sum(label) - {toxic_share}D * count(*)) / (count(*) + 5) AS lift"
-    telling = words.groupBy("word").agg(F.expr(lift)).where("lift > 0")
-    ballots = lookup_join(words.where("label = 1"), telling, ["word"])
+    stems = ", ".join(f"left(word, {length})" for length in _STEM_LENGTHS)
+    forms = words.withColumn("form", F.expr(f"explode(array_distinct(array(word || ' ', {stems})))"))
+    lift = F.expr(f"(sum(label) - {toxic_share}D * count(*)) / (count(*) + {_PRIOR_DOCUMENTS}) AS lift")
+    telling = forms.select("doc_id", "label", "form").distinct().groupBy("form").agg(lift).where("lift > 0")
+    ballots = lookup_join(forms.where("label = 1"), telling, ["form"])
+    ballots = ballots.groupBy("doc_id", "word").agg(F.max("lift").alias("lift"))
     votes = top_per_group(ballots, ["doc_id"], [F.desc("lift"), "word"], _VOTES_PER_DOCUMENT)
     votes = votes.selectExpr("*", "max(lift) OVER (PARTITION BY doc_id) AS best").where(f"lift >= {_CLOSE_LIFT} * best")
     ranked = votes.groupBy("word", "lift").count().orderBy(F.desc(F.col("count") * F.col("lift")), "word")
     return {row.word: row.lift for row in ranked.limit(count).collect()}
 
 
-def _worst_sentences(sample: DataFrame, make_scorer: Callable[[], WordScorer]) -> list:
-    """For each document: its ``label``, its ``first`` and ``second`` sentence scores, and the words of its worst
-    ``sentence``, worst first."""
+def _worst_sentences(sample: DataFrame, make_scorer: Callable[[], WordScorer]) -> list[Row]:
+    """Each document's ``label`` and its few worst ``sentences`` with their ``totals``. Words too come worst first."""
     scorer = per_worker(sample.sparkSession, make_scorer)
 
     def worst(texts: pa.Array) -> pa.Array:
         words, sentences = _sentences(texts)
         scores = scorer()(words.vocabulary).to_numpy()[words.codes]
-        leaders, first, second = _two_worst(row_sums(scores, sentences), np.searchsorted(sentences, words.bounds))
-        sizes = np.zeros(len(texts), np.int64)
-        sizes[np.diff(words.bounds) > 0] = np.diff(sentences)[leaders]
-        places = ranges(sentences[leaders], np.diff(sentences)[leaders])
-        places = places[np.lexsort((-scores[places], row_numbers(bounds_of(sizes))))]
-        spellings = words.vocabulary.take(words.codes[places])
-        columns = [first, second, pa.ListArray.from_arrays(bounds_of(sizes), spellings)]
-        return pa.StructArray.from_arrays(columns, ["first", "second", "sentence"])
-
-    found = map_texts(worst, "first double, second double, sentence array<string>", "text")
+        totals = row_sums(scores, sentences)
+        chosen, counts = _highest(totals, np.searchsorted(sentences, words.bounds), _SENTENCES_PER_DOCUMENT)
+        sizes = np.diff(sentences)[chosen]
+        places = ranges(sentences[chosen], sizes)
+        places = places[_highest(scores[places], bounds_of(sizes), MAX_SENTENCE_WORDS)[0]]
+        spelled = pa.ListArray.from_arrays(bounds_of(sizes), words.vocabulary.take(words.codes[places]))
+        columns = [pa.ListArray.from_arrays(bounds_of(counts), values) for values in (totals[chosen], spelled)]
+        return pa.StructArray.from_arrays(columns, ["totals", "sentences"])
+
+    found = map_texts(worst, "totals array<double>, sentences array<array<string>>", "text")
     return sorted(sample.select("doc_id", "label", found.alias("worst")).select("doc_id", "label", "worst.*").collect())
 
 
-def _lookalikes(worst: list, cues: dict[str, float], count: int) -> list[str]:
+def _lookalikes(worst: list[Row], cues: dict[str, float], count: int) -> list[str]:
     """The words of clean documents that the machine so far takes most for insults."""
     blame = Counter()
     for row in worst:
-        if not row.label and row.sentence and row.sentence[0] not in cues:
-            blame[row.sentence[0]] += row.first**2
+        if not row.label and row.sentences and row.sentences[0][0] not in cues:
+            blame[row.sentences[0][0]] += row.totals[0] ** 2
     return [word for word, _ in blame.most_common(count)]
 
 
-def _toxic_sentences(worst: list) -> Iterator[list[str]]:
-    """Each toxic document's worst sentence, and a copy with a letter slipped into its worst word.
+class _Examples:
+    """The labelled sentences gathered so far.
 
-    The letter tends to the middle of the word, where it breaks the most subsequences.
+    Toxic ones are kept by their worst word, so many for each, so that the commonest insults do not crowd out the rest.
     """
-    random = Random(0)
-    for row in worst:
-        if row.label and row.first > 0:
-            word, *others = row.sentence
-            place = round(random.triangular(0, len(word)))
-            yield from (row.sentence, [word[:place] + random.choice(ascii_lowercase) + word[place:], *others])
-
 
-def _fit_sentences(landmarks: Landmarks, toxic: Iterator[list[str]], clean: list[tuple]) -> tuple[np.ndarray, float]:
+    def __init__(self):
+        self.clean: set[tuple] = set()
+        self._by_insult: dict[str, set[tuple]] = defaultdict(set)
+
+    def add(self, worst: list[Row]) -> None:
+        for row in worst:
+            if not row.label:
+                self.clean.update(map(tuple, row.sentences[:1]))
+                continue
+            for total, (insult, *others) in zip(row.totals, row.sentences, strict=True):
+                if total > max(row.totals[0] / 3, 0) and len(self._by_insult[insult]) < _SENTENCES_PER_INSULT:
+                    self._by_insult[insult].add(tuple(sorted(others)))
+
+    def toxic(self) -> Iterator[tuple]:
+        """Each toxic sentence, and a copy with a letter slipped into its worst word.
+
+        The letter tends to the middle of the word, where it breaks the most subsequences.
+        """
+        random = Random(0)
+        for insult, contexts in self._by_insult.items():
+            for others in sorted(contexts):
+                place = round(random.triangular(0, len(insult)))
+                yield insult, *others
+                yield insult[:place] + random.choice(ascii_lowercase) + insult[place:], *others
+
+
+def _fit_sentences(landmarks: Landmarks, toxic: Iterator[tuple], clean: list[tuple]) -> tuple[np.ndarray, float]:
     """The machine's weight for each landmark, and its bias."""
     sentences, to_features = [*clean, *toxic], landmarks.nystroem_map()
     features = np.empty((len(sentences), to_features.shape[1]), np.float32)
