@@ -10,6 +10,13 @@ from porchlight.operators.frames import union_all
 from porchlight.session import changed_settings
 from porchlight.sources.scratch import materialize, scratch_path, scratch_scope
 
+_SPARING_SETTINGS = {
+    # Shuffle files are freed when their write ends, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over on its way to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
+
 
 def identified(docs: DataFrame) -> DataFrame:
     """One row per ``doc_id``, as the operators that compare documents with each other need them.
@@ -59,21 +66,21 @@ def total_length(spans: Column | str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
 
 
-def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
-    """Have Spark free the shuffle files of each write in the block when it ends, not at some later collection."""
-    return changed_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+def sparing_resources(spark: SparkSession) -> AbstractContextManager:
+    """Settings for the writes in a block that keep their disk and memory low."""
+    return changed_settings(spark, _SPARING_SETTINGS)
 
 
 def staged(rows: DataFrame) -> DataFrame:
     """Rows written to the shared checkpoint folder and read back; the shuffles that made them are freed."""
-    with releasing_shuffles(rows.sparkSession):
+    with sparing_resources(rows.sparkSession):
         return materialize(rows)
 
 
 def staged_result(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
     """The :func:`staged` result of several steps. The tables that they staged on the way are removed."""
     path = scratch_path(spark, "result")
-    with scratch_scope(), releasing_shuffles(spark):
+    with scratch_scope(), sparing_resources(spark):
         rows = steps()
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

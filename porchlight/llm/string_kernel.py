@@ -10,7 +10,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
-from porchlight.llm.arrays import MIXER, bounds_of, ranges, row_numbers, row_sums, run_bounds
+from porchlight.llm.arrays import MIXER, ranges, row_numbers, row_sums, run_bounds
 from porchlight.llm.texts import padded_code_points
 
 ORDER = 4
@@ -54,7 +54,8 @@ class Landmarks:
         owners, keys, weights = subsequence_vectors(pa.array(words, pa.string()))
         order = np.argsort(keys)
         self._owners, self._weights = owners[order], weights[order]
-        self._bounds = bounds_of(np.bincount(keys, minlength=1 << _KEY_BITS)).astype(np.int32)
+        spans = np.diff(keys[order], prepend=-1, append=1 << _KEY_BITS)
+        self._bounds = np.repeat(np.arange(len(spans), dtype=np.int32), spans)
 
     def kernel_blocks(self, words: pa.Array) -> Iterator[np.ndarray]:
         """The kernel matrix of words by landmarks, a few rows at a time."""

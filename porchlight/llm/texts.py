@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from porchlight.llm.arrays import bounds_of, run_bounds
 
 WHITESPACE = " \t\n\v\f\r"
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 CACHED_WORDS = 2_000_000
 
 
@@ -37,7 +37,11 @@ def map_texts(
     """A column computed from a text column, a chunk at a time."""
 
     def by_chunk(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in chunks(texts, size)])
+        values = pa.concat_arrays([compute(texts[part]) for part in chunks(texts, size)])
+        # Workers outlive their tasks, and would otherwise keep the most memory that any step ever took.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+        return values
 
     return F.arrow_udf(by_chunk, returns)(readable(text))
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from porchlight.llm.arrays import bounds_of, from_planes, to_planes
-from porchlight.llm.corpus import identified_texts, releasing_shuffles
+from porchlight.llm.corpus import identified_texts, sparing_resources
 from porchlight.llm.grammar import Grammar, compress
 from porchlight.llm.texts import chunks, readable
 from porchlight.llm.tokenizing import shared_encoder
@@ -60,7 +60,7 @@ def write_token_shards(
                 written += len(ids)
 
     ordered = identified_texts(docs).orderBy("doc_id").withColumn("text", readable("text"))
-    with releasing_shuffles(spark):
+    with sparing_resources(spark):
         ordered.mapInArrow(shards, _SHARDS).write.options(**_PARQUET_OPTIONS).parquet(f"{folder}/shards")
     sizes = _read_shards(spark, folder).groupBy("part").agg(F.sum("n_ids").alias("n_ids"))
     # One row per writing task, so a single running sum serves.
