@@ -60,10 +60,10 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
                 if rows := list(_parcels(batch[part], window, buckets)):
                     yield pa.RecordBatch.from_pylist(rows)
 
-    later = in_tiles(texts.mapInArrow(parcels, _PARCELS), buckets).applyInArrow(
-        _later_windows, "doc_id bigint, starts array<int>"
-    )
-    starts = later.groupBy("doc_id").agg(F.sort_array(F.flatten(F.collect_list("starts"))).alias("starts"))
+    bucketed = in_tiles(texts.mapInArrow(parcels, _PARCELS), buckets)
+    # A document's windows are scattered over all buckets, so gathering them before the shuffle would gain nothing.
+    later = bucketed.applyInArrow(_later_windows, "doc_id bigint, start int").repartition("doc_id")
+    starts = later.groupBy("doc_id").agg(F.sort_array(F.collect_list("start")).alias("starts"))
     return starts.select("doc_id", covered_spans(F.col("starts"), window).alias("removed"))
 
 
@@ -116,7 +116,7 @@ def _is_later(hashes: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray) -> np
 
 
 def _later_windows(parcels: pa.Table) -> pa.Table:
-    """The starts, by document, of a bucket's windows that occur earlier too."""
+    """The places of a bucket's windows that occur earlier too."""
     hashes = as_list(parcels["hashes"])
     doc_ids = [np.cumsum(from_planes(steps, np.int64)) for steps in as_list(parcels["doc_id_steps"])]
     unsettled = np.repeat([bool(packed) for packed in hashes], [len(ids) for ids in doc_ids])
@@ -125,9 +125,7 @@ def _later_windows(parcels: pa.Table) -> pa.Table:
 
     later = ~unsettled
     later[unsettled] = _is_later(np.frombuffer(b"".join(hashes), np.uint64), doc_ids[unsettled], starts[unsettled])
-    order = np.flatnonzero(later)[np.argsort(doc_ids[later], kind="stable")]
-    bounds = run_bounds(doc_ids[order])
-    return pa.table({"doc_id": doc_ids[order[bounds[:-1]]], "starts": pa.ListArray.from_arrays(bounds, starts[order])})
+    return pa.table({"doc_id": doc_ids[later], "start": starts[later]})
 
 
 def _cut_texts(texts: pa.Array, edges: pa.Array) -> pa.Array:
