@@ -51,7 +51,7 @@ def powers(base: int, count: int) -> np.ndarray:
 
 def to_planes(values: np.ndarray) -> bytes:
     """All first bytes of the values, then all second bytes and so on, which lets Spark's codecs drop unused ones."""
-    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.copy().tobytes()
 
 
 def from_planes(planes: bytes, dtype: DTypeLike) -> np.ndarray:

@@ -13,7 +13,7 @@ from porchlight.llm.arrays import MIXER, bounds_of
 # A rule is stored as three numbers and saves one wherever it is used.
 MIN_USES = 4
 # Passes end when one shortens the sequence by less than this share.
-MIN_GAIN = 0.03
+MIN_GAIN = 0.05
 
 
 class Grammar(NamedTuple):
@@ -67,8 +67,9 @@ def compress(ids: np.ndarray) -> Grammar:
 def _chosen_pairs(sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The places to replace in this pass, none overlapping; the new rule at each; and one place of every new rule."""
     pairs = np.ndarray(len(sequence) - 1, np.uint64, sequence, strides=sequence.itemsize).copy()
-    # Pairs are counted in a hash table. One that loses its slot to another waits for the next pass and a new hash.
-    bits = max(len(pairs).bit_length() - 1, 8)
+    # Pairs are counted in a hash table that fits the processor's cache. A frequent pair nearly always wins its slot,
+    # and one that loses waits for the next pass and a new hash.
+    bits = max(len(pairs).bit_length() - 3, 8)
     mixer = np.uint64(int(MIXER) * (2 * len(pairs) + 1) % (1 << 64))
     slots = (pairs * mixer >> np.uint64(64 - bits)).view(np.int64)
     owners = np.empty(1 << bits, np.uint64)
