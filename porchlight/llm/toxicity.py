@@ -47,8 +47,12 @@ _STEM_LENGTHS = range(4, 8)
 _PRIOR_DOCUMENTS = 5
 _VOTES_PER_DOCUMENT = 5
 _CLOSE_LIFT = 0.7
+# A log-likelihood ratio that chance gives to about one word in a hundred thousand.
+_SURE_LOG_ODDS = 10
 _SENTENCES_PER_DOCUMENT = 4
 _SENTENCES_PER_INSULT = 30
+# A clean document gives its worst sentence, and further ones that score above this.
+_DOUBTFUL_TOTAL = 0.2
 _REFITS = 3
 _COST = 30.0
 _MIN_SPELLED_LETTERS = 4
@@ -84,16 +88,17 @@ def fit_toxicity(
         sample = labelled_sample(identified(docs.select("doc_id", "text")), labels, max_per_class, per_class=True)
         sample = staged(sample.repartition(core_count(docs.sparkSession)))
         total, toxic = sample.selectExpr("count(*)", "count_if(label = 1)").first()
-        cues = _cue_words(sample, toxic / total, round(landmarks * (1 - _LOOKALIKE_SHARE))) if 0 < toxic < total else {}
+        cues = _cue_words(sample, toxic / total, round(landmarks * (1 - _LOOKALIKE_SHARE))) if 0 < toxic < total else []
         if not cues:
             return ToxicityModel([], np.zeros(0), 0.0, np.zeros(2), float(np.log((toxic + 0.5) / (total - toxic + 1))))
 
-        words, examples = list(cues), _Examples()
-        worst = _worst_sentences(sample, lambda: partial(_listed_scores, cues))
+        lifts = {cue.word: cue.lift for cue in cues}
+        words, examples = list(lifts), _Examples({cue.word for cue in cues if cue.odds >= _SURE_LOG_ODDS})
+        worst = _worst_sentences(sample, lambda: partial(_cue_scores, lifts))
         for refit in range(_REFITS):
             examples.add(worst)
             if refit:
-                words = [*cues, *_lookalikes(worst, cues, landmarks - len(cues))]
+                words = [*lifts, *_lookalikes(worst, lifts, landmarks - len(lifts))]
             weights, bias = _fit_sentences(Landmarks(words), examples.toxic(), sorted(examples.clean))
             worst = _worst_sentences(sample, partial(_kernel_scorer, words, weights))
     totals = [row.totals for row in worst]
@@ -189,8 +194,9 @@ def _kernel_scorer(words: list[str], weights: np.ndarray) -> WordScorer:
     return WordCache(scores)
 
 
-def _listed_scores(listed: dict[str, float], vocabulary: pa.Array) -> pa.Array:
-    return pa.array([listed.get(word, 0.0) for word in as_list(vocabulary)], pa.float64())
+def _cue_scores(lifts: dict[str, float], vocabulary: pa.Array) -> pa.Array:
+    """Word scores for before the first fit. The power lets one strong cue outweigh several weak ones."""
+    return pa.array([lifts.get(word, 0.0) ** 4 for word in as_list(vocabulary)], pa.float64())
 
 
 def _distinct_words(texts: pa.Array) -> pa.Array:
@@ -200,8 +206,8 @@ def _distinct_words(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(bounds, words.vocabulary.take(pairs & 0xFFFFFFFF))
 
 
-def _cue_words(sample: DataFrame, toxic_share: float, count: int) -> dict[str, float]:
-    """The words that best account for the toxic documents, with how far they raise the share of toxic labels.
+def _cue_words(sample: DataFrame, toxic_share: float, count: int) -> list[Row]:
+    """The words that best account for toxic documents: their ``lift`` in that share, and its ``odds`` against chance.
 
     Each toxic document votes for its few most telling words, so that many copies of one cannot fill the list, and
     only for those that come close to its best, so that its merely rare words get no vote.
@@ -210,14 +216,20 @@ def _cue_words(sample: DataFrame, toxic_share: float, count: int) -> dict[str, f
     words = staged(sample.select("doc_id", "label", F.explode(listed).alias("word")))
     stems = ", ".join(f"left(word, {length})" for length in _STEM_LENGTHS)
     forms = words.withColumn("form", F.expr(f"explode(array_distinct(array(word || ' ', {stems})))"))
-    lift = F.expr(f"(sum(label) - {toxic_share}D * count(*)) / (count(*) + {_PRIOR_DOCUMENTS}) AS lift")
-    telling = forms.select("doc_id", "label", "form").distinct().groupBy("form").agg(lift).where("lift > 0")
+    counts = forms.select("doc_id", "label", "form").distinct().groupBy("form")
+    counts = counts.agg(F.expr("sum(label) AS toxic"), F.expr("count(*) AS total"))
+    telling = counts.selectExpr("*", f"total * {toxic_share}D AS expected").where("toxic > expected").selectExpr(
+        "form",
+        f"(toxic - expected) / (total + {_PRIOR_DOCUMENTS}) AS lift",
+        "toxic * ln(toxic / expected) + nvl((total - toxic) * ln((total - toxic) / (total - expected)), 0) AS odds",
+    )
     ballots = lookup_join(forms.where("label = 1"), telling, ["form"])
-    ballots = ballots.groupBy("doc_id", "word").agg(F.max("lift").alias("lift"))
-    votes = top_per_group(ballots, ["doc_id"], [F.desc("lift"), "word"], _VOTES_PER_DOCUMENT)
-    votes = votes.selectExpr("*", "max(lift) OVER (PARTITION BY doc_id) AS best").where(f"lift >= {_CLOSE_LIFT} * best")
-    ranked = votes.groupBy("word", "lift").count().orderBy(F.desc(F.col("count") * F.col("lift")), "word")
-    return {row.word: row.lift for row in ranked.limit(count).collect()}
+    ballots = ballots.groupBy("doc_id", "word").agg(F.max(F.struct("lift", "odds")).alias("best"))
+    votes = ballots.select("doc_id", "word", "best.*")
+    votes = top_per_group(votes, ["doc_id"], [F.desc("lift"), "word"], _VOTES_PER_DOCUMENT)
+    votes = votes.selectExpr("*", "max(lift) OVER (PARTITION BY doc_id) AS top").where(f"lift >= {_CLOSE_LIFT} * top")
+    ranked = votes.groupBy("word", "lift", "odds").count().orderBy(F.desc(F.col("count") * F.col("lift")), "word")
+    return ranked.limit(count).collect()
 
 
 def _worst_sentences(sample: DataFrame, make_scorer: Callable[[], WordScorer]) -> list[Row]:
@@ -252,21 +264,24 @@ def _lookalikes(worst: list[Row], cues: dict[str, float], count: int) -> list[st
 class _Examples:
     """The labelled sentences gathered so far.
 
-    Toxic ones are kept by their worst word, so many for each, so that the commonest insults do not crowd out the rest.
+    A toxic document gives its worst sentence, and further ones whose worst word is a ``sure`` insult. They are kept by
+    that word, so many for each, so that the commonest insults do not crowd out the rest.
     """
 
-    def __init__(self):
+    def __init__(self, sure: set[str]):
+        self._sure = sure
         self.clean: set[tuple] = set()
         self._by_insult: dict[str, set[tuple]] = defaultdict(set)
 
     def add(self, worst: list[Row]) -> None:
         for row in worst:
-            if not row.label:
-                self.clean.update(map(tuple, row.sentences[:1]))
-                continue
-            for total, (insult, *others) in zip(row.totals, row.sentences, strict=True):
-                if total > max(row.totals[0] / 3, 0) and len(self._by_insult[insult]) < _SENTENCES_PER_INSULT:
-                    self._by_insult[insult].add(tuple(sorted(others)))
+            for place, (total, (word, *others)) in enumerate(zip(row.totals, row.sentences, strict=True)):
+                if not row.label:
+                    if not place or total > _DOUBTFUL_TOTAL:
+                        self.clean.add((word, *others))
+                elif word in self._sure or (not place and total > 0):
+                    if len(contexts := self._by_insult[word]) < _SENTENCES_PER_INSULT:
+                        contexts.add(tuple(sorted(others)))
 
     def toxic(self) -> Iterator[tuple]:
         """Each toxic sentence, and a copy with a letter slipped into its worst word.
