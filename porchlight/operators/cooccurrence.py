@@ -16,11 +16,10 @@ from porchlight.operators.sparse import Limits, Product, Rule, multiply
 from porchlight.session import side_by_side
 from porchlight.sources.scratch import materialize
 
-# The approximate search: the largest group that is paired in full, how many larger ones a member follows into the next
-# level, and how many levels there are.
+# The search by groups: the largest group that is paired in full, and how many larger ones a member may follow into the
+# next level before the sparse product takes over. They decide how the work is done and never change a score.
 CROWD = 64
 BEAM = 256
-LEVELS = 8
 
 # A sketch has 2 ** 16 registers, for a standard error of 0.4%.
 SKETCH_BITS = 16
@@ -44,9 +43,13 @@ def neighbours(members: DataFrame, at_least: int = 1, top: int | None = None, li
 
     Only the full matrix forms every pair of a very large basket, because those pairs are then the result.
     """
-    left = members.selectExpr("member AS source", "basket AS via", "1 AS weight", "member AS skip")
-    right = members.selectExpr("basket AS via", "member AS target", "1 AS value")
-    return multiply(left, right, Rule(at_least=at_least, top=top), limits)
+    return _compared(members, members, Rule(at_least=at_least, top=top), limits)
+
+
+def _compared(sources: DataFrame, targets: DataFrame, rule: Rule, limits: Limits = Limits()) -> Product:
+    left = sources.selectExpr("member AS source", "basket AS via", "1 AS weight", "member AS skip")
+    right = targets.selectExpr("basket AS via", "member AS target", "1 AS value")
+    return multiply(left, right, rule, limits)
 
 
 def paired_members(members: DataFrame) -> DataFrame:
@@ -78,16 +81,17 @@ def mirrored(pairs: DataFrame) -> DataFrame:
 def approximate_neighbours(
     members: DataFrame, k: int, crowd: int = CROWD, beam: int = BEAM, seed: int = 0
 ) -> DataFrame:
-    """``(source, rank, target, score)``: about the ``k`` best among the members that share two baskets or more.
+    """``(source, rank, target, score)``: the ``k`` best among the members that share two baskets or more.
+
+    Every member gets the scores of an exact search. Only the choice among equally good neighbours may differ from it.
 
     A *group* is all who are in some set of baskets, starting with single ones. A group of up to ``crowd`` is paired in
-    full. A larger one is split by one more basket, level by level, so two members either meet in a small group or share
-    nothing beyond a large one, of which any ``k`` others are as good. The work is linear in the members however popular
-    the baskets, and all scores are exact.
+    full. A larger one is split by one more basket until none is left, so two members either meet in a small group or
+    share nothing beyond a large one, of which any ``k`` others are as good. That work is linear in the members however
+    popular the baskets.
 
-    Neighbours can be missed only for a member who is in more than ``beam`` large groups of a level and follows a
-    hashed choice of them, or who shares more than :data:`LEVELS` baskets with a crowd. Crawlers, to whom that applies
-    most, are met in another way: everyone is compared with the most active members of their popular baskets.
+    A member in more than ``beam`` large groups of one level, such as a broker or a crawler, is *busy*. Splitting their
+    groups would take exponential work, so they are instead compared with everyone in their baskets, in both directions.
     """
     is_crowd = F.col("size") > max(crowd, k)
     seats = _with_size(members.selectExpr("*", f"xxhash64({seed}, basket) AS group"))
@@ -97,26 +101,43 @@ def approximate_neighbours(
 
     met = [_paired(seats.where(~is_crowd)).withColumn("score", F.lit(1))]
     crowds = [seekers.selectExpr("*", "group AS last", "1 AS level")]
+    overflows = [reach.where(f"reach > {beam}")]
     further = seekers.selectExpr("member", "group AS next")
-    while len(crowds) < LEVELS and not crowds[-1].isEmpty():
-        followed = lookup_join(further, top_per_group(crowds[-1], ["member"], ["group"], beam), ["member"])
+    while not crowds[-1].isEmpty():
+        followed = lookup_join(further, _without(crowds[-1], overflows[-1]), ["member"])
         columns = "member", "reach", "xxhash64(group, next) AS group", "next AS last", "level + 1 AS level"
         split = _with_size(followed.where("next > last").selectExpr(*columns))
         met.append(_paired(split.where(~is_crowd)).withColumn("score", F.lit(0)))
         crowds.append(split.where(is_crowd).drop("size"))
+        overflows.append(reach_of(crowds[-1]).where(f"reach > {beam}"))
+    busy = materialize(union_all(*overflows).select("member"))
 
     everyone = union_all(*crowds)
     leaders = top_per_group(everyone, ["group"], [F.desc("reach"), "member"], k + 1)
-    deepest = top_per_group(everyone, ["member"], [F.desc("level"), "group"], 1)
-    askers = union_all(seekers.select("member", "group"), deepest.select("member", "group"))
-    led = lookup_join(askers, leaders.selectExpr("group", "member AS other"), ["group"]).where("member != other")
+    deepest = top_per_group(everyone, ["member"], [F.desc("level"), "group"], 1).select("member", "group")
+    led = lookup_join(deepest, leaders.selectExpr("group", "member AS other"), ["group"]).where("member != other")
     met.append(led.selectExpr("least(member, other) AS member", "greatest(member, other) AS other", "0 AS score"))
 
-    pairs = materialize(union_all(*met).groupBy("member", "other").agg(F.expr("sum(score) AS score")))
+    ordinary = _without(_without(union_all(*met), busy), busy, "other")
+    pairs = materialize(ordinary.groupBy("member", "other").agg(F.expr("sum(score) AS score")))
     close = mirrored(plus_shared(pairs, crowded, reach).where("score > 1")).toDF("source", "target", "score")
+    if not busy.isEmpty():
+        close = union_all(close, _best_with_busy(members, busy, k))
     return top_per_group(close, ["source"], Rule().order, k).select("source", "rank", "target", "score")
 
 
+def _best_with_busy(members: DataFrame, busy: DataFrame, k: int) -> DataFrame:
+    """``(source, target, score)``, exactly: a busy member's ``k`` best of all, and any other's ``k`` best busy ones."""
+    theirs = materialize(lookup_join(members, busy, ["member"], "left_semi"))
+    near = lookup_join(_without(members, busy), theirs.select("basket").distinct(), ["basket"], "left_semi")
+    rule = Rule(at_least=2, top=k)
+    return union_all(_compared(theirs, members, rule).rows(), _compared(materialize(near), theirs, rule).rows())
+
+
+def _without(rows: DataFrame, excluded: DataFrame, column: str = "member") -> DataFrame:
+    return lookup_join(rows, excluded.selectExpr(f"member AS {column}"), [column], "left_anti")
+
+
 def _with_size(seats: DataFrame) -> DataFrame:
     return materialize(lookup_join(seats, seats.groupBy("group").agg(F.expr("count(*) AS size")), ["group"]))
 

@@ -126,6 +126,42 @@ def test_approximate_neighbours_when_every_listing_is_popular(spark, users, list
     assert sum(row.score >= tenth_best[row.source] for row in found) >= 0.99 * 3000
 
 
+def _assert_best_scores(spark, viewed: np.ndarray, **sizes: int) -> None:
+    """Every user of a user-by-listing matrix gets different neighbours that have their ten best scores."""
+    rows = frame(spark, "member bigint, basket bigint", np.argwhere(viewed).tolist())
+    found = cooccurrence.approximate_neighbours(rows, 10, **sizes).collect()
+    users, ranks, others, scores = np.array(found).T
+    exact = viewed.astype(np.float32) @ viewed.T
+    np.fill_diagonal(exact, 0)
+    exact[exact < 2] = 0
+    best = -np.sort(-exact)[:, :10]
+    assert len(set(zip(users, others))) == len(found)
+    assert (scores == exact[users, others]).all()
+    hits, wanted = np.count_nonzero(scores >= best[users, -1]), np.count_nonzero(best)
+    assert hits == wanted
+    assert (scores == best[users, ranks - 1]).all()
+
+
+@pytest.mark.parametrize(
+    ("brokers", "each", "listings", "sizes"),
+    [(60, 50, 200, {"crowd": 20, "beam": 8}), (200, 8, 16, {"crowd": 20, "beam": 12}), (300, 1100, 4000, {})],
+    ids=["many_listings", "many_pairs_of_listings", "hundreds_of_brokers"],
+)
+def test_brokers_find_and_are_found_by_their_best_neighbours(spark, brokers, each, listings, sizes):
+    """Beside 2,000 users with five listings, every broker has a choice of their own of many popular ones."""
+    counts = np.repeat([5, each], [2000, brokers])
+    viewed = np.random.default_rng(0).random((len(counts), listings)).argsort(axis=1) < counts[:, None]
+    _assert_best_scores(spark, viewed, **sizes)
+
+
+def test_a_crowd_that_shares_ten_listings_is_split_to_the_end(spark):
+    """30 users have the same ten listings, and 120 more active ones lack one of those each."""
+    viewed = np.ones((150, 12), bool)
+    viewed[:30, 10:] = False
+    viewed[np.arange(30, 150), np.arange(120) % 10] = False
+    _assert_best_scores(spark, viewed, crowd=20, beam=1000)
+
+
 def test_approximate_user_neighbours(spark, data):
     exact = Counter({(user, other): score for user, other, score in data.rows("user_pairs")})
     assert _recall(plans.approximate_user_neighbours(spark, data.folder).collect(), exact) >= 0.9
