@@ -1,19 +1,18 @@
 """Re-Pair (Larsson and Moffat, 2000) on the token ids of one shard.
 
 Frequent pairs of neighbouring symbols are replaced by new symbols, again and again. Instead of one pair per pass, a
-pass replaces every pair that is more frequent than both pairs it overlaps, so a shard takes a handful of passes.
+pass replaces every pair that is more frequent than both pairs it overlaps, wherever that pays for a rule. Pairs are
+counted exactly, and passes go on until no pair is frequent enough for one.
 """
 
 from typing import NamedTuple
 
 import numpy as np
 
-from porchlight.llm.arrays import MIXER, bounds_of
+from porchlight.llm.arrays import MIXER, bounds_of, ranges, run_bounds
 
 # A rule is stored as three numbers and saves one wherever it is used.
 MIN_USES = 4
-# Passes end when one shortens the sequence by less than this share.
-MIN_GAIN = 0.05
 
 
 class Grammar(NamedTuple):
@@ -49,50 +48,82 @@ class Grammar(NamedTuple):
 
 
 def compress(ids: np.ndarray) -> Grammar:
-    sequence = ids.astype(np.uint32)
-    first_rule = int(sequence.max(initial=0)) + 1
-    left, right, sizes = sequence[:0], sequence[:0], np.ones(first_rule, np.uint32)
-    while len(sequence) >= 2 * MIN_USES:
-        places, rules, examples = _chosen_pairs(sequence)
-        firsts, seconds = sequence[examples], sequence[examples + 1]
-        sequence[places] = len(sizes) + rules
-        left, right = np.concatenate([left, firsts]), np.concatenate([right, seconds])
-        sizes = np.concatenate([sizes, sizes[firsts] + sizes[seconds]])
-        sequence = np.delete(sequence, places + 1)
-        if len(places) < MIN_GAIN * len(sequence):
-            break
-    return Grammar(first_rule, left, right, sizes[first_rule:], sequence)
-
-
-def _chosen_pairs(sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The places to replace in this pass, none overlapping; the new rule at each; and one place of every new rule."""
-    pairs = np.ndarray(len(sequence) - 1, np.uint64, sequence, strides=sequence.itemsize).copy()
-    # Pairs are counted in a hash table that fits the processor's cache. A frequent pair nearly always wins its slot,
-    # and one that loses waits for the next pass and a new hash.
-    bits = max(len(pairs).bit_length() - 3, 8)
-    mixer = np.uint64(int(MIXER) * (2 * len(pairs) + 1) % (1 << 64))
-    slots = (pairs * mixer >> np.uint64(64 - bits)).view(np.int64)
-    owners = np.empty(1 << bits, np.uint64)
-    owners[slots] = pairs
-    slots = np.maximum(slots, (owners[slots] != pairs).astype(np.int64) << bits)
-    counts = np.bincount(slots, minlength=(1 << bits) + 1).astype(np.int32)
-    counts[-1] = 0
-
-    # Ties go to even places, so that a run of one symbol is paired off.
-    rank = 2 * counts[slots]
-    rank[::2] += 1
-    best = rank >= 2 * MIN_USES
-    best[1:] &= rank[1:] > rank[:-1]
-    best[:-1] &= rank[:-1] > rank[1:]
-    places = np.flatnonzero(best)
-    slots = slots[places]
-
-    worthwhile = np.flatnonzero(np.bincount(slots) >= MIN_USES)
-    rule_of_slot = np.full(1 << bits, -1, np.int32)
-    rule_of_slot[worthwhile] = np.arange(len(worthwhile))
-    rules = rule_of_slot[slots]
+    """A grammar for the ids, in whose sequence no pair occurs :data:`MIN_USES` times without overlapping."""
+    symbols = ids.astype(np.uint32)
+    first_rule = int(symbols.max(initial=0)) + 1
+    left, right, sizes = symbols[:0], symbols[:0], np.ones(first_rule, np.uint32)
+    # A symbol stays at the place of its first id. These are both halves of each open pair, and their places.
+    firsts, seconds = symbols[:-1].copy(), symbols[1:].copy()
+    places = np.arange(len(symbols), dtype=np.uint32)
+    heads, tails = places[:-1].copy(), places[1:]
+    is_kept = np.ones(len(symbols), bool)
+    while len(heads) >= MIN_USES:
+        touching = tails[:-1] == heads[1:]
+        pairs = firsts * np.uint64(len(sizes))
+        pairs += seconds
+        chosen, rules, examples, is_open = _chosen_pairs(pairs, touching)
+        rules += len(sizes)
+        symbols[heads[chosen]], is_kept[tails[chosen]] = rules, False
+        left, right = np.concatenate([left, firsts[examples]]), np.concatenate([right, seconds[examples]])
+        sizes = np.concatenate([sizes, sizes[firsts[examples]] + sizes[seconds[examples]]])
+        preceded = np.flatnonzero(np.append(False, touching)[chosen])
+        seconds[chosen[preceded] - 1] = rules[preceded]
+        followed = np.flatnonzero(np.append(touching, False)[chosen])
+        chosen = chosen[followed]
+        firsts[1:][chosen], heads[1:][chosen] = rules[followed], heads[chosen]
+        remaining = np.flatnonzero(is_open)
+        firsts, seconds, heads, tails = (column.take(remaining) for column in (firsts, seconds, heads, tails))
+    return Grammar(first_rule, left, right, sizes[first_rule:], symbols.compress(is_kept))
+
+
+def _chosen_pairs(pairs: np.ndarray, touching: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs to replace now, none overlapping; the new rule of each; one pair of every rule; and which stay open.
+
+    ``touching`` tells whether a pair shares a symbol with the next. A rare pair is closed for good: whatever its
+    symbols become part of, the pair at that seam can only get rarer.
+    """
+    kinds, counts = _counted(pairs)
+    # A run of one symbol is paired off from its start, so every second pair in it does not count.
+    repeats = np.flatnonzero(touching & (pairs[1:] == pairs[:-1])) + 1
+    runs = np.diff(run_bounds(repeats - np.arange(len(repeats))))
+    overlapped = repeats[ranges(np.zeros_like(runs), runs) % 2 == 0]
+    np.subtract.at(counts, kinds[overlapped], 1)
+
+    # Ties go by a hash of the pair, so all copies of a passage are cut alike and the best pair wins at all its places.
+    ties = np.arange(len(counts), dtype=np.uint32) * np.uint32(MIXER >> np.uint64(32))
+    rank = (counts << 32 | ties).take(kinds)
+    is_open = rank >= MIN_USES << 32
+    rank[overlapped] = 0
+    best = rank >= MIN_USES << 32
+    rising = rank[1:] > rank[:-1]
+    best[1:] &= rising | ~touching
+    best[:-1] &= ~(rising & touching)
+    chosen = np.flatnonzero(best)
+    kinds = kinds[chosen]
+
+    worthwhile = np.flatnonzero(np.bincount(kinds) >= MIN_USES)
+    rule_of_kind = np.full(len(counts), -1, np.int32)
+    rule_of_kind[worthwhile] = np.arange(len(worthwhile))
+    rules = rule_of_kind[kinds]
     used = np.flatnonzero(rules >= 0)
-    places, rules = places[used], rules[used]
+    chosen, rules = chosen[used], rules[used]
     examples = np.empty(len(worthwhile), np.int64)
-    examples[rules] = places
-    return places, rules, examples
+    examples[rules] = chosen
+    is_open[chosen] = False
+    return chosen, rules, examples, is_open
+
+
+def _counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each value's number among the distinct ones, and how often each of those occurs."""
+    bits = len(values).bit_length()
+    if int(values.max()).bit_length() + bits > 64:
+        return np.unique(values, return_inverse=True, return_counts=True)[1:]
+    # Sorting values with their places in the low bits is several times faster than sorting places by value.
+    packed = values << np.uint64(bits)
+    packed |= np.arange(len(values), dtype=np.uint64)
+    packed.sort()
+    bounds = run_bounds(packed >> np.uint64(bits))
+    packed &= np.uint64((1 << bits) - 1)
+    kinds, counts = np.empty(len(values), np.uint32), np.diff(bounds)
+    kinds[packed.view(np.int64)] = np.repeat(np.arange(len(counts), dtype=np.uint32), counts)
+    return kinds, counts

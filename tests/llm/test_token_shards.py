@@ -2,6 +2,8 @@
 
 import json
 import zlib
+from collections import Counter
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +15,7 @@ from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from porchlight.llm import queries
-from porchlight.llm.grammar import compress
+from porchlight.llm.grammar import MIN_USES, compress
 from porchlight.llm.token_shards import read_token_documents, read_token_range, write_token_shards
 from porchlight.llm.tokenizing import Encoder, tokenizer_file
 from porchlight.session import changed_settings
@@ -71,6 +73,32 @@ def test_rules_nest_and_know_their_lengths():
         assert len(grammar._replace(sequence=np.array([grammar.first_rule + rule])).extract(0, 10_000)) == length
 
 
+def assert_fully_compressed(ids):
+    grammar = compress(np.array(ids, np.uint32))
+    assert np.array_equal(grammar.extract(0, len(ids)), ids)
+    uses, free_from = Counter(), {}
+    for place, pair in enumerate(pairwise(grammar.sequence.tolist())):
+        if place >= free_from.get(pair, 0):
+            uses[pair] += 1
+            free_from[pair] = place + 2
+    most_uses = max(uses.values(), default=0)
+    assert most_uses < MIN_USES
+
+
+@pytest.mark.parametrize(("vocabulary", "gap"), [(50_000, 5001), (1 << 23, 40_001)])
+def test_a_passage_repeated_among_noise_is_replaced_to_the_end(vocabulary, gap):
+    """In the second case a pair and its place do not fit in 64 bits together."""
+    draw = np.random.default_rng(0)
+    passage = draw.integers(vocabulary, size=300)
+    assert_fully_compressed(np.concatenate([np.append(draw.integers(vocabulary, size=gap), passage) for _ in range(8)]))
+
+
+@given(st.lists(st.sampled_from([0, 1, 1, 1, 2, 70_000]), max_size=200), st.integers(1, 6))
+@settings(deadline=None, database=None, max_examples=200)
+def test_no_frequent_pair_is_left(ids, copies):
+    assert_fully_compressed(ids * copies)
+
+
 def test_index_matches_the_tokenizer(any_corpus, tokenizer):
     expected, start = [], 0
     for doc_id, text in any_corpus.texts.items():
