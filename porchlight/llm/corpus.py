@@ -1,6 +1,6 @@
 """DataFrame steps that the corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,18 +18,24 @@ _SPARING_SETTINGS = {
 }
 
 
-def identified(docs: DataFrame) -> DataFrame:
-    """One row per ``doc_id``, as the operators that compare documents with each other need them.
+def identified(docs: DataFrame, key: str = "doc_id", content: Sequence[str] = ("text",)) -> DataFrame:
+    """One row per ``key``, as the operators that compare documents with each other need them.
 
-    A row without an id is no document and is left out. Rows that repeat an id are one document: the row with the
-    greatest text stands for it. Only ids are shuffled to find out whether any repeats.
+    A row without an id is no document and is left out. Rows that repeat an id with the same ``content`` are one
+    document. An id with two different contents raises ``ValueError``, since any choice between them would lose one
+    unseen. Only ids are shuffled to find out whether any repeats.
     """
-    rows = docs.where("doc_id IS NOT NULL")
-    if rows.groupBy("doc_id").count().where("count > 1").isEmpty():
+    rows = docs.where(F.col(key).isNotNull())
+    if rows.groupBy(key).count().where("count > 1").isEmpty():
         return rows
-    order = F.struct("text", F.to_json(F.struct("*")))
-    packed = rows.select("doc_id", F.struct("*").alias("row"), order.alias("order"))
-    return packed.groupBy("doc_id").agg(F.max_by("row", "order").alias("row")).select("row.*")
+    digest = F.sha2(F.to_json(F.struct(*content)), 256)
+    packed = rows.select(key, F.struct("*"), digest).toDF("id", "row", "digest")
+    merged = packed.groupBy("id").agg(
+        F.expr("max_by(row, to_json(row)) AS row"), F.expr("min(digest) != max(digest) AS conflicts")
+    )
+    if conflict := merged.where("conflicts").select("id").first():
+        raise ValueError(f"rows with {key} {conflict.id} differ in {' or '.join(content)}")
+    return merged.select("row.*")
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:
