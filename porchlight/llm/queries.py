@@ -1,4 +1,4 @@
-"""Ready-made queries on a folder that holds ``documents``, ``labels`` and ``benchmark`` as ``<name>.parquet``.
+"""Ready-made queries on a folder of ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``pages`` as Parquet.
 
 Each applies one operator to the whole table. Where the operator's output is as large as the corpus, the query returns
 counts and digests of it, which are enough to compare two runs.
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from porchlight.llm.corpus import identified_texts
 from porchlight.llm.decontamination import benchmark_overlap
 from porchlight.llm.exact_dedup import exact_duplicates
+from porchlight.llm.filter_audit import lattice_edges, order_steps, text_signals
+from porchlight.llm.hard_negatives import mine_hard_negatives
 from porchlight.llm.language_id import fit_languages, identify_languages
 from porchlight.llm.line_dedup import dedup_lines
 from porchlight.llm.packing import pack_documents
@@ -22,6 +24,7 @@ from porchlight.llm.texts import WHITESPACE
 from porchlight.llm.token_shards import read_token_documents, write_token_shards
 from porchlight.llm.tokenizing import tokenizer_file
 from porchlight.llm.toxicity import fit_toxicity, score_toxicity
+from porchlight.llm.warc import read_records, resolve_revisits, write_archives
 from porchlight.operators.frames import across_cores
 from porchlight.plans.sql import statement
 from porchlight.sources.scratch import scratch_path
@@ -31,10 +34,13 @@ TOXIC_FROM = 0.5
 GOOD_FROM = 0.3
 END_OF_DOCUMENT = 0
 
-# Plain DuckDB statements of what three of the queries return. The tests hold the Spark code to them.
+# Plain DuckDB statements of what six of the queries return. The tests hold the Spark code to them.
 CONTAMINATION_REPORT_SQL = statement("contamination_report", Path(__file__).parent)
 REPEAT_REPORT_SQL = statement("repeat_report", Path(__file__).parent)
 EXACT_DUPLICATE_REPORT_SQL = statement("exact_duplicate_report", Path(__file__).parent)
+TRAINING_TRIPLETS_SQL = statement("training_triplets", Path(__file__).parent)
+ARCHIVED_PAGES_SQL = statement("archived_pages", Path(__file__).parent)
+FILTER_INTERACTIONS_SQL = statement("filter_interactions", Path(__file__).parent)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -129,5 +135,42 @@ def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     return groups.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id")
 
 
+def training_triplets(spark: SparkSession, folder: str) -> DataFrame:
+    """The :func:`triplets_of` the folder's ``embeddings``."""
+    return triplets_of(read_table(spark, folder, "embeddings"))
+
+
+def triplets_of(embeddings: DataFrame) -> DataFrame:
+    """For every hundredth id, its five best positives, each with the ten best negatives at 30 to 90% of its score."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % 100 == 0, positives=5, negatives=10, percent=(30, 90))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write ``pages`` as deduplicated web archives, and return each page's record as read back from them."""
+    target = scratch_path(spark, "archives")
+    write_archives(across_cores(read_table(spark, folder, "pages")), target, min_bytes=0)
+    records = resolve_revisits(read_records(spark, target))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """By language, what five filters remove at each step of all their orders, and which labelled documents that costs.
+
+    The filters reject texts that are (A) short, (B) repetitive, (C) shouting, (D) marked with symbols or (E) copies.
+    """
+    failing = {
+        "A": F.expr("n_words < 200"),
+        "B": F.expr("100 * n_distinct_words < 50 * n_words"),
+        "C": F.expr("100 * n_capitals > 3 * n_chars"),
+        "D": F.col("has_symbol"),
+        "E": F.col("is_copy"),
+    }
+    labels = read_table(spark, folder, "labels").groupBy("doc_id")
+    labels = labels.agg(F.expr("any(quality = 1) AS good"), F.expr("any(toxic = 1) AS toxic"))
+    docs = text_signals(read_documents(spark, folder), ["lang"]).join(labels, "doc_id", "left")
+    edges = lattice_edges(docs, failing, F.col("lang"), {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
+    return order_steps(edges, list(failing))
+
+
 def _decided(scores: DataFrame, threshold: float) -> DataFrame:
     return scores.select("doc_id", held_out(), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))

@@ -1,6 +1,7 @@
 """Small corpora. All their text, insults and benchmark items included, is made up for the tests."""
 
 from functools import cached_property
+from math import inf, nan
 from pathlib import Path
 from random import Random
 
@@ -14,6 +15,8 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
+    "pages": "page_id bigint, url string, html string",
 }
 SYLLABLES = {
     "north": "ka ri sto vel mun ak tir sko".split(),
@@ -23,7 +26,8 @@ SYLLABLES = {
 INSULTS = ["blockhead", "nitwit", "dunderpate", "halfwit"]
 # Names that the operators use for their own columns.
 CLASHING = (
-    "words start length fingerprint score tile name count line_no lines document row order label cluster lost node part"
+    "words start length fingerprint score tile name count line_no lines document row order label cluster lost node "
+    "part id vector windows lot payload original size digest kept failed filter"
 ).split()
 
 
@@ -73,7 +77,17 @@ def write_odd_corpus(folder: Path) -> Path:
     ]
     random.shuffle(rows)
     benchmark = list(enumerate(items, 5))
-    return write_corpus(folder, documents=rows, labels=[*labels, (5000, 1, None)], benchmark=benchmark)
+    pages = [(doc_id, source and f"https://{source}.example/{doc_id}", text) for doc_id, text, _, source, _ in rows]
+    others = {"benchmark": benchmark, "pages": pages, "embeddings": odd_embeddings(random)}
+    return write_corpus(folder, documents=rows, labels=[*labels, (5000, 1, None)], **others)
+
+
+def odd_embeddings(random: Random) -> list[tuple]:
+    """Vectors with many ties and copies, a label that has half of them, and every kind of unusable row."""
+    vectors = [[random.choice([-0.5, -0.001, 0.0, 0.25, 1.0]) for _ in range(4)] for _ in range(300)]
+    vectors += [None, [0.0] * 4, *([0.5, odd, 0.5, 0.5] for odd in (None, nan, inf, -inf))] * 4
+    labels = random.choices([0, 1, 2, 3, None], [10, 4, 4, 1, 1], k=len(vectors))
+    return [(20 * (number - 50), *row) for number, row in enumerate(zip(vectors, labels, strict=True))]
 
 
 class Corpus(Sample):

@@ -20,6 +20,9 @@ QUERIES = [
     queries.deduplicated_lines,
     queries.exact_duplicate_report,
     queries.near_duplicate_report,
+    queries.training_triplets,
+    queries.archived_pages,
+    queries.filter_interactions,
     corpus_pipeline.run,
 ]
 
