@@ -30,11 +30,12 @@ _VARIANTS = "doc_id bigint, line_no int, key bigint, gaps array<bigint>"
 _VARIANTS_PER_BATCH = 1 << 16
 
 
-def dedup_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 16) -> DataFrame:
+def dedup_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 1) -> DataFrame:
     """The documents, with all their columns, whose ``text`` has lost its :func:`duplicate_lines`.
 
     The other lines keep their order and spacing. A document that loses every line stays, with an empty text, and a
-    null text stays null. Null and repeated ids are treated as :func:`identified` says; an empty table gives no rows.
+    null text stays null. A very long text is split whole by one task. Null and repeated ids are treated as
+    :func:`identified` says; an empty table gives no rows.
     """
     docs = identified(docs)
     lost = _duplicate_lines(docs, max_edits, min_chars).groupBy("doc_id").agg(F.collect_list("line_no").alias("lost"))
@@ -45,13 +46,13 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 16) -> Dat
     return marked.select(F.inline(F.array(F.col("document").withField("text", text))))
 
 
-def duplicate_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 16) -> DataFrame:
+def duplicate_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 1) -> DataFrame:
     """Every line that an earlier line of the corpus equals or comes within ``max_edits`` character edits of.
 
     Lines end at line feeds and are compared without the white space around them; equal means the same 128-bit hash.
-    Blank lines are layout and never duplicates. Lines under ``min_chars`` characters, which one edit can turn into
-    something else entirely, match only exactly. Earlier means a smaller ``doc_id``, then a smaller line number, and
-    lines are judged on the input, not on what is left.
+    Blank lines are layout and never duplicates. The bound applies to every other line, however short or long, unless
+    ``min_chars`` asks that shorter ones match only exactly. Earlier means a smaller ``doc_id``, then a smaller line
+    number, and lines are judged on the input, not on what is left.
 
     Returns ``doc_id`` and ``line_no`` (from 0), the ``earlier`` line's two, and the number of ``edits`` between them.
     Null texts have no lines, and ids are treated as :func:`identified` says.

@@ -39,7 +39,7 @@ def within_edits(a: str, b: str, edits: int) -> bool:
     return any(within_edits(a[i:], b[j:], edits - 1) for i, j in ((1, 1), (1, 0), (0, 1)))
 
 
-def without_repeated_lines(texts: dict[int, str | None], edits: int = 1, min_chars: int = 16) -> dict:
+def without_repeated_lines(texts: dict[int, str | None], edits: int = 1, min_chars: int = 1) -> dict:
     earlier, result = defaultdict(set), {}
     for doc_id, text in sorted(texts.items()):
         kept = []
@@ -70,14 +70,43 @@ def best_fit(items: list[tuple], capacity: int) -> list[int]:
     return chosen
 
 
-def subsequence_cosine(a: str, b: str, order: int, max_skips: int, decay: float) -> float:
-    def vector(word: str) -> dict[str, float]:
-        padded, weights = f" {word} ", defaultdict(float)
-        for places in combinations(range(len(padded)), order):
-            if (skips := places[-1] - places[0] + 1 - order) <= max_skips:
-                weights["".join(padded[place] for place in places)] += decay**skips
-        norm = sum(weight**2 for weight in weights.values()) ** 0.5
-        return {key: weight / norm for key, weight in weights.items()}
+def contained_share(word: str, landmark: str, order: int, max_skips: int, decay: float) -> float:
+    padded, weights = f" {word} ", defaultdict(float)
+    for places in combinations(range(len(padded)), order):
+        if (skips := places[-1] - places[0] + 1 - order) <= max_skips:
+            letters = "".join(padded[place] for place in places)
+            weights[letters] = max(weights[letters], decay**skips)
+    unbroken = {landmark[start : start + order] for start in range(len(landmark) - order + 1)}
+    return sum(weights[letters] for letters in unbroken) / len(unbroken)
 
-    other = vector(b)
-    return sum(weight * other.get(key, 0) for key, weight in vector(a).items())
+
+def unrepeated_words(texts: dict[int, str | None], window: int) -> dict[int, tuple[int, list[str]]]:
+    """Each text's number of words, and those that no repeated window covers."""
+    earlier, result = set(), {}
+    for doc_id, text in sorted(texts.items()):
+        words, covered = re.findall(f"[^{BLANKS}]+", text or ""), set()
+        for start in range(len(words) - window + 1):
+            if (passage := " ".join(words[start : start + window])) in earlier:
+                covered.update(range(start, start + window))
+            earlier.add(passage)
+        result[doc_id] = len(words), [word for place, word in enumerate(words) if place not in covered]
+    return result
+
+
+def benchmark_hits(texts: dict[int, str | None], items: list[tuple], window: int) -> dict[int, tuple[int, set]]:
+    """Each text's number of words inside a window of an item, and the ids of those items."""
+
+    def words_of(text: str | None) -> tuple:
+        lowered = (text or "").translate(str.maketrans(ascii_uppercase, ascii_lowercase))
+        return tuple(re.findall("[0-9a-z\x80-\U0010ffff]+", lowered))
+
+    owners, result = defaultdict(set), {}
+    for item_id, words in ((item_id, words_of(text)) for item_id, text in items):
+        for start in range(max(len(words) - window + 1, 1) if words else 0):
+            owners[words[start : start + window]].add(item_id)
+    sizes = set(map(len, owners))
+    for doc_id, words in ((doc_id, words_of(text)) for doc_id, text in texts.items()):
+        spans = [(i, i + size) for size in sizes for i in range(len(words) - size + 1) if words[i : i + size] in owners]
+        hit = {place for span in spans for place in range(*span)}
+        result[doc_id] = len(hit), {item_id for span in spans for item_id in owners[words[slice(*span)]]}
+    return result

@@ -21,8 +21,8 @@ def test_crowded_neighbourhoods(spark, all_tables_large, edits):
     random = Random(edits)
     lines = ["".join(random.choices("abé😀 ", k=random.randint(0, 6 + 3 * edits))) for _ in range(500)]
     texts = {number: "\n".join(lines[number::100]) for number in range(100)}
-    found = dedup_lines(documents(spark, texts.items()), edits, min_chars=2).select("doc_id", "text")
-    assert_rows(found, brute_force.without_repeated_lines(texts, edits, min_chars=2).items())
+    found = dedup_lines(documents(spark, texts.items()), edits).select("doc_id", "text")
+    assert_rows(found, brute_force.without_repeated_lines(texts, edits).items())
 
 
 def test_bounded_edit_distance_agrees_with_spark(spark):
@@ -34,7 +34,9 @@ def test_bounded_edit_distance_agrees_with_spark(spark):
 
 def test_matches_name_an_earlier_line_and_are_judged_on_the_input(spark):
     docs = documents(spark, ["page 10 of the book\nOf.", " page 11 of the book\r\nOn.\npage 21 of the book\nOf.\n\n"])
-    assert_rows(duplicate_lines(docs), [(1, 0, (0, 0), 1), (1, 2, (1, 0), 1), (1, 3, (0, 1), 0)])
+    among_long_lines = [(1, 0, (0, 0), 1), (1, 2, (1, 0), 1), (1, 3, (0, 1), 0)]
+    assert_rows(duplicate_lines(docs), [*among_long_lines, (1, 1, (0, 1), 1)])
+    assert_rows(duplicate_lines(docs, min_chars=16), among_long_lines)
 
 
 def test_long_runs_of_one_character_are_not_paired_place_by_place(spark):
@@ -45,7 +47,7 @@ def test_long_runs_of_one_character_are_not_paired_place_by_place(spark):
 
 
 def test_null_and_repeated_ids_and_extra_columns(spark):
-    docs = documents(spark, [(1, "a\n\na\nb"), (1, "a\n\na\nb"), (None, "c"), (2, None), (3, "b"), (4, "c")])
+    docs = documents(spark, [(1, "a\n\na\nbb"), (1, "a\n\na\nbb"), (None, "cc"), (2, None), (3, "bb"), (4, "cc")])
     found = dedup_lines(docs)
     assert found.columns == docs.columns
-    assert_rows(found, documents(spark, [(1, "a\n\nb"), (2, None), (3, ""), (4, "c")]))
+    assert_rows(found, documents(spark, [(1, "a\n\nbb"), (2, None), (3, ""), (4, "cc")]))
