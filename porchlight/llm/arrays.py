@@ -57,3 +57,24 @@ def to_planes(values: np.ndarray) -> bytes:
 def from_planes(planes: bytes, dtype: DTypeLike) -> np.ndarray:
     columns = np.frombuffer(planes, np.uint8).reshape(np.dtype(dtype).itemsize, -1)
     return np.stack(list(columns), axis=1).reshape(-1).view(dtype)
+
+
+def rows_to_planes(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The bytes of :func:`to_planes` of every row, end to end, at a cost that does not depend on the number of rows."""
+    planes, columns = np.zeros(values.nbytes, np.uint8), values.view(np.uint8).reshape(-1, values.itemsize).T
+    places, steps = _first_plane(bounds, values.itemsize)
+    for plane, column in enumerate(columns):
+        if column.any():
+            planes[places + plane * steps] = column
+    return planes
+
+
+def rows_from_planes(planes: np.ndarray, bounds: np.ndarray, dtype: DTypeLike) -> np.ndarray:
+    places, steps = _first_plane(bounds, width := np.dtype(dtype).itemsize)
+    return np.stack([planes[places + plane * steps] for plane in range(width)], axis=1).reshape(-1).view(dtype)
+
+
+def _first_plane(bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value's first byte lies, and how far apart its further ones do."""
+    lengths = np.diff(bounds)
+    return ranges(width * bounds[:-1], lengths), np.repeat(lengths, lengths)

@@ -30,7 +30,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10, g
     Returns one row per document: ``doc_id``, ``n_words``, ``n_hit``, the ``spans`` of word positions that were hit,
     and the sorted ``item_ids`` that hit them. A null text has no words. An item with a null id hits but is not listed,
     and a repeated id is listed once. Null and repeated document ids are treated as :func:`identified` says. Either
-    table may be empty.
+    table may be empty. A very long text is winnowed whole by one task, and only its fingerprints that may hit go on.
     """
     if not 1 <= gram <= window:
         raise ValueError("gram must lie between 1 and window")

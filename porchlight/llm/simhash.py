@@ -51,7 +51,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, radius: int = 4, ti
 
     Returns one row per document: ``doc_id``, its :func:`simhash` as a signed ``fingerprint``, and ``component_id``, the
     smallest id in its group. Null and empty texts have fingerprint 0 and are linked like any other. Null and repeated
-    ids are treated as :func:`identified` says, and an empty table gives no rows.
+    ids are treated as :func:`identified` says, and an empty table gives no rows. Every shingle of a text counts,
+    however long that is.
     """
     prints = staged(identified_texts(docs).select("doc_id", simhash("text", shingle).alias("fingerprint")))
     return fingerprint_groups(prints, radius, tile_rows)

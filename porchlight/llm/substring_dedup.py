@@ -9,7 +9,6 @@ holds a few million windows, so the chance that a given window is mistaken for a
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -18,9 +17,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.llm.arrays import MIXER, from_planes, powers, ranges, run_bounds, to_planes
+from porchlight.llm.arrays import MIXER, powers, ranges, rows_from_planes, rows_to_planes, run_bounds
 from porchlight.llm.corpus import covered_spans, identified_texts, staged, total_length
-from porchlight.llm.texts import as_bytes, as_list, chunks, split_words
+from porchlight.llm.texts import as_bytes, as_list, chunks, split_words, utf8
 from porchlight.operators.frames import in_tiles
 from porchlight.session import core_count
 
@@ -37,8 +36,8 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
 
     Returns one row per document: ``doc_id``, the remaining ``text`` with its own spacing, ``n_words`` before the cut,
     ``n_removed``, and the ``removed`` maximal ranges of word positions. A null text counts as empty, and a text with
-    fewer words than a window is left alone. Null and repeated ids are treated as
-    :func:`~porchlight.llm.corpus.identified` says, and an empty table gives no rows.
+    fewer words than a window is left alone; a very long one is hashed whole by one task. Null and repeated ids are
+    treated as :func:`~porchlight.llm.corpus.identified` says, and an empty table gives no rows.
     """
     if window < 1:
         raise ValueError("window must be positive")
@@ -57,8 +56,7 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     def parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch["text"]):
-                if rows := list(_parcels(batch[part], window, buckets)):
-                    yield pa.RecordBatch.from_pylist(rows)
+                yield from _parcels(batch[part], window, buckets)
 
     bucketed = in_tiles(texts.mapInArrow(parcels, _PARCELS), buckets)
     # A document's windows are scattered over all buckets, so gathering them before the shuffle would gain nothing.
@@ -74,7 +72,7 @@ def rolling_hashes(values: np.ndarray, window: int) -> np.ndarray:
     return (prefixes[window:] - prefixes[:count]) * powers(pow(int(MIXER), -1, 1 << 64), count)
 
 
-def _parcels(docs: pa.RecordBatch, window: int, buckets: int) -> Iterator[dict]:
+def _parcels(docs: pa.RecordBatch, window: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """A chunk's windows by bucket. Those that repeat within the chunk need no comparing and go without hashes."""
     words = split_words(docs["text"])
     digests = b"".join(map(xxhash.xxh3_128_digest, as_bytes(words.vocabulary)))
@@ -86,21 +84,31 @@ def _parcels(docs: pa.RecordBatch, window: int, buckets: int) -> Iterator[dict]:
     doc_ids = np.repeat(docs["doc_id"].to_numpy(), counts)
     starts = (places - np.repeat(words.bounds[:-1], counts)).astype(np.int32)
 
-    def parcel(tile: int, members: np.ndarray, packed_hashes: bytes) -> dict:
-        return {
-            "tile": np.int32(tile),
-            "hashes": packed_hashes,
-            "doc_id_steps": to_planes(np.diff(doc_ids[members], prepend=0)),
-            "starts": to_planes(starts[members]),
-        }
+    def parcels(members: np.ndarray, tiles: np.ndarray, hash_bytes: int) -> pa.RecordBatch:
+        bounds, ids = run_bounds(tiles), doc_ids[members]
+        steps = np.diff(ids, prepend=0)
+        steps[bounds[:-1]] = ids[bounds[:-1]]
+        return pa.record_batch(
+            {
+                "tile": tiles[bounds[:-1]].astype(np.int32),
+                "hashes": _binary(hashes[members], hash_bytes * bounds),
+                "doc_id_steps": _binary(rows_to_planes(steps, bounds), 8 * bounds),
+                "starts": _binary(rows_to_planes(starts[members], bounds), 4 * bounds),
+            }
+        )
 
     later = _is_later(hashes, doc_ids, starts)
     if later.any():
-        yield parcel(xxhash.xxh3_64_intdigest(doc_ids[:1].tobytes()) % buckets, np.flatnonzero(later), b"")
-    firsts = np.flatnonzero(~later)
-    firsts = firsts[np.argsort(bucket[firsts], kind="stable")]
-    for begin, end in pairwise(run_bounds(bucket[firsts])):
-        yield parcel(bucket[firsts[begin]], firsts[begin:end], hashes[firsts[begin:end]].tobytes())
+        anywhere = xxhash.xxh3_64_intdigest(doc_ids[:1].tobytes()) % buckets
+        yield parcels(np.flatnonzero(later), np.full(later.sum(), anywhere), 0)
+    if len(firsts := np.flatnonzero(~later)):
+        firsts = firsts[np.argsort(bucket[firsts], kind="stable")]
+        yield parcels(firsts, bucket[firsts], 8)
+
+
+def _binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 def _is_later(hashes: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -117,14 +125,16 @@ def _is_later(hashes: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray) -> np
 
 def _later_windows(parcels: pa.Table) -> pa.Table:
     """The places of a bucket's windows that occur earlier too."""
-    hashes = as_list(parcels["hashes"])
-    doc_ids = [np.cumsum(from_planes(steps, np.int64)) for steps in as_list(parcels["doc_id_steps"])]
-    unsettled = np.repeat([bool(packed) for packed in hashes], [len(ids) for ids in doc_ids])
-    doc_ids = np.concatenate(doc_ids)
-    starts = np.concatenate([from_planes(packed, np.int32) for packed in as_list(parcels["starts"])])
+    (hashes, hashed), (steps, sizes), (starts, _) = (
+        utf8(parcels[name].combine_chunks()) for name in ("hashes", "doc_id_steps", "starts")
+    )
+    bounds, counts = sizes // 8, np.diff(sizes) // 8
+    totals = np.cumsum(rows_from_planes(steps, bounds, np.int64))
+    doc_ids = totals - np.repeat(np.append(0, totals)[bounds[:-1]], counts)
+    starts, unsettled = rows_from_planes(starts, bounds, np.int32), np.repeat(np.diff(hashed) > 0, counts)
 
     later = ~unsettled
-    later[unsettled] = _is_later(np.frombuffer(b"".join(hashes), np.uint64), doc_ids[unsettled], starts[unsettled])
+    later[unsettled] = _is_later(hashes.view(np.uint64), doc_ids[unsettled], starts[unsettled])
     return pa.table({"doc_id": doc_ids[later], "start": starts[later]})
 
 

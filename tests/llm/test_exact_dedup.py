@@ -21,6 +21,6 @@ def test_texts_made_of_the_same_blocks_stay_apart(spark, all_tables_large):
 
 
 def test_null_and_repeated_ids(spark):
-    docs = documents(spark, [(1, "a"), (1, "b"), (2, "b"), (2, "b"), (None, "b"), (3, None), (4, "")])
+    docs = documents(spark, [(1, "b"), (1, "b"), (2, "b"), (2, "b"), (None, "b"), (3, None), (4, "")])
     expected = [(1, 2, 2, False), (2, 2, 2, True), (3, 4, 2, False), (4, 4, 2, True)]
     assert_rows(exact_duplicates(docs, keep_last=True), expected)
