@@ -35,18 +35,21 @@ def pack_documents(
     capacity: int = 2048,
     source: str | None = "source",
     cluster: str | None = None,
+    shard_pieces: int = SHARD_PIECES,
 ) -> DataFrame:
     """:func:`pack` documents by their number of tokens, one end token included.
 
     ``source`` names the column of sources; without it, any sources may share a sequence, as a corpus of one or two
     needs. ``cluster`` names a column of duplicate-cluster ids; without it, identical texts form a cluster. A null or
     empty text is the end token alone. Null and repeated ids are treated as :func:`identified` says.
+
+    The tightest bin is sought within a shard of about ``shard_pieces``; a number above all pieces makes one shard.
     """
     sources = F.col(source) if source else F.lit(None).cast("string")
     clusters = F.col(cluster) if cluster else F.md5(F.coalesce("text", F.lit("")))
     rows = identified(docs.select("doc_id", "text", sources.alias("source"), clusters.alias("cluster")))
     sizes = token_count(docs.sparkSession, "text", tokenizer_path) + 1
-    return pack(staged(rows.select("doc_id", sizes.alias("n_tokens"), "source", "cluster")), capacity)
+    return pack(staged(rows.select("doc_id", sizes.alias("n_tokens"), "source", "cluster")), capacity, shard_pieces)
 
 
 def pack(items: DataFrame, capacity: int = 2048, shard_pieces: int = SHARD_PIECES) -> DataFrame:

@@ -40,10 +40,15 @@ def test_successor_search_picks_the_tightest_compatible_bin():
     assert bins == brute_force.best_fit(items, 32)
 
 
-def test_query_places_every_token(any_corpus):
+def test_query_places_every_token_as_trying_every_bin_does(any_corpus):
     tokenizer = Tokenizer.from_file(tokenizer_file())
     sizes = {doc_id: len(tokenizer.encode(text or "")) + 1 for doc_id, text in any_corpus.texts.items()}
-    assert_valid(any_corpus.run(queries.packed_sequences).to_pylist(), sizes, 2048)
+    pieces = any_corpus.run(queries.packed_sequences).to_pylist()
+    assert_valid(pieces, sizes, 2048)
+    pieces.sort(key=lambda piece: (-piece["n_tokens"], piece["doc_id"], piece["piece"]))
+    sources, texts = any_corpus.column("source"), any_corpus.texts
+    items = [(row["n_tokens"], sources[row["doc_id"]] or object(), texts[row["doc_id"]] or "") for row in pieces]
+    assert [piece["bin_id"] for piece in pieces] == brute_force.best_fit(items, 2048)
 
 
 def test_bins_stay_full_and_repeatable_under_a_hot_source_and_cluster(spark):
@@ -74,3 +79,10 @@ def test_one_source_shares_sequences_only_when_sources_are_ignored(spark):
     docs = documents(spark, ["a", None]).selectExpr("*", "'web' AS source")
     for source, bins in (("source", [0, 1]), (None, [0, 0])):
         assert_rows(pack_documents(docs, tokenizer_file(), source=source).select("bin_id"), zip(bins))
+
+
+def test_the_size_of_a_shard_is_the_callers(spark):
+    docs = documents(spark, map(str, range(40)))
+    for shard_pieces, bins in ((40, 1), (20, 2)):
+        pieces = pack_documents(docs, tokenizer_file(), source=None, shard_pieces=shard_pieces)
+        assert pieces.select("bin_id").distinct().count() == bins
