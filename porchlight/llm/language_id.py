@@ -1,13 +1,15 @@
 """Identifying the languages of a document, and their proportions, as a mixture (after Lui, Lau and Baldwin, 2014).
 
-Each language is a distribution over the character n-grams of its words. A document draws each word from one of its
-languages, in proportions that expectation-maximisation estimates. Languages are then admitted in order of their share,
-and the set with the best likelihood after a penalty for each further language is the answer. A stray name therefore
-adds no language, while a translated paragraph does.
+Each language is a distribution over character n-grams. A document draws its n-grams from its languages, in proportions
+that expectation-maximisation estimates. The language is taken not to change within a *stretch*, which is a word or, in
+a long one or a script without spaces, a few letters; a stretch weighs as much as it has n-grams. Of all sets of
+languages, the one with the best likelihood after a penalty for each further language is the answer. A stray name
+therefore adds no language, while a translated paragraph does.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -37,9 +39,12 @@ GRAM_BITS = 17
 LANGUAGE_PENALTY = 10.0
 # The share of every language's distribution that is spread over all buckets.
 _SMOOTHING = 0.01
-# No word is less likely than this in any language, relative to its likeliest.
-_WORD_FLOOR = 1e-3
-_EM_STEPS = 8
+# A stretch has the n-grams that start at up to so many characters. This many count as one word's worth of evidence.
+STRETCH, _WORD_WORTH = 16, 7
+# No stretch is less likely than this in any language, relative to its likeliest.
+_FLOOR = 1e-3
+# An estimate stops when its log-likelihood is provably this close to the best, plus so much for each word.
+TOLERANCE, _TOLERANCE_PER_WORD = 0.05, 1e-4
 _MIXTURE = "lang string, score double, languages array<struct<lang: string, share: double>>"
 
 
@@ -72,10 +77,10 @@ def fit_languages(docs: DataFrame, max_languages: int = MAX_LANGUAGES) -> Langua
 def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = LANGUAGE_PENALTY) -> DataFrame:
     """The languages of every row's whole text, also where ids are null or repeated.
 
-    Returns ``doc_id``; ``languages``, the selected set with each one's ``share`` of the words, largest first; ``lang``,
-    the first of them; and ``score``, that language's share when all languages are admitted, which is lower for mixed
-    and for ambiguous texts. Ties go to the name that sorts first. A text that is null or has no letter, and any text
-    under a model without languages, is ``und`` with score 0 and an empty set.
+    Returns ``doc_id``; ``languages``, the selected set with each one's ``share`` of the n-grams, largest first;
+    ``lang``, the first of them; and ``score``, that language's share when all languages are admitted, which is lower
+    for mixed and for ambiguous texts. Ties go to the name that sorts first. A text that is null or has no letter, and
+    any text under a model without languages, is ``und`` with score 0 and an empty set.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
     # A chunk holds a likelihood for each word and language, so it shrinks as languages are added.
@@ -122,8 +127,7 @@ def mixtures(texts: pa.Array, model: LanguageModel, penalty: float = LANGUAGE_PE
     if model.languages:
         words = _letter_words(texts)
         lettered = np.diff(words.bounds) > 0
-        likelihoods = _word_likelihoods(words.vocabulary, model).take(words.codes, axis=1)
-        shares[:-1, lettered], open_shares[:-1, lettered] = _select(likelihoods, np.unique(words.bounds), penalty)
+        shares[:-1, lettered], open_shares[:-1, lettered] = select_languages(_stretches(words, model), penalty)
 
     order = np.argsort(-shares, axis=0, kind="stable").T
     ranked = np.take_along_axis(shares.T, order, axis=1)
@@ -138,49 +142,82 @@ def mixtures(texts: pa.Array, model: LanguageModel, penalty: float = LANGUAGE_PE
     return pa.StructArray.from_arrays(columns, ["lang", "score", "languages"])
 
 
-def _word_likelihoods(vocabulary: pa.Array, model: LanguageModel) -> np.ndarray:
-    """Languages by words, scaled so that each word's likeliest language has 1."""
+class Evidence(NamedTuple):
+    """The stretches of some texts, none without any: languages by stretches, their weights, and each text's bounds."""
+
+    likelihoods: np.ndarray
+    weights: np.ndarray
+    bounds: np.ndarray
+
+    def of(self, texts: np.ndarray) -> "Evidence":
+        sizes = np.diff(self.bounds)[texts]
+        places = ranges(self.bounds[texts], sizes)
+        return Evidence(self.likelihoods.take(places, axis=1), self.weights[places], bounds_of(sizes))
+
+
+def _stretches(words: Words, model: LanguageModel) -> Evidence:
+    """The evidence of the texts that have words. Likelihoods are scaled to 1 for a stretch's likeliest language."""
+    sizes = pc.utf8_length(words.vocabulary).to_numpy() + 2
+    counts = -(-sizes // STRETCH)
+    owners, offsets = np.repeat(np.arange(len(sizes)), counts), STRETCH * ranges(np.zeros_like(counts), counts)
+    logs = np.zeros((len(model.languages), len(owners)))
+    for buckets, bounds in _grams(words.vocabulary):
+        starts = np.minimum(bounds[owners] + offsets, bounds[owners + 1])
+        logs += row_sums(model.log_chances.take(buckets, axis=1), np.append(starts, bounds[-1]))
     # The n-grams of all lengths repeat the same evidence, so their log-likelihoods are averaged.
-    logs = sum(row_sums(model.log_chances.take(buckets, axis=1), bounds) for buckets, bounds in _grams(vocabulary))
-    return np.maximum(np.exp((logs - logs.max(axis=0)) / MAX_GRAM), np.float32(_WORD_FLOOR))
+    likelihoods = np.maximum(np.exp((logs - logs.max(axis=0)) / MAX_GRAM), _FLOOR)
+    by_word = Evidence(likelihoods, np.minimum(sizes[owners] - offsets, STRETCH) / _WORD_WORTH, bounds_of(counts))
+    in_order = by_word.of(words.codes)
+    return in_order._replace(bounds=in_order.bounds[np.unique(words.bounds)])
 
 
-def estimate_shares(
-    likelihoods: np.ndarray, bounds: np.ndarray, shares: np.ndarray, steps: int = _EM_STEPS
-) -> tuple[np.ndarray, np.ndarray]:
-    """Expectation-maximisation from ``shares`` (languages by texts): the new shares and each text's log-likelihood.
+def estimate_shares(evidence: Evidence, start: np.ndarray, steps: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Expectation-maximisation from ``start`` (languages by texts): the shares and each text's log-likelihood.
 
-    A language that starts at zero stays there.
+    A language that starts at zero stays there. The log-likelihood is concave, so the largest factor by which a step
+    would raise a share bounds what is left to gain. Each text stops when that is within the tolerance, or after so
+    many ``steps`` if those are given.
     """
-    sizes = np.diff(bounds)
-    shares = (shares / shares.sum(axis=0)).astype(np.float32)
-    joint = likelihoods * np.repeat(shares, sizes, axis=1)
-    for _ in range(steps):
-        joint /= joint.sum(axis=0)
-        shares = row_sums(joint, bounds)
-        shares /= shares.sum(axis=0)
-        joint = likelihoods * np.repeat(shares, sizes, axis=1)
-    return shares, row_sums(np.log(joint.sum(axis=0), dtype=np.float64), bounds)
-
-
-def _select(likelihoods: np.ndarray, bounds: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's shares within its best set of languages, and its shares when all are admitted."""
-    n_languages, sizes = len(likelihoods), np.diff(bounds)
-    open_shares, open_fit = estimate_shares(likelihoods, bounds, np.ones((n_languages, len(sizes))))
-    ranks = np.argsort(np.argsort(-open_shares, axis=0, kind="stable"), axis=0)
-    costs = penalty + np.log(sizes) / 2
-
-    best_shares, best_fit = np.zeros(open_shares.shape), np.full(len(sizes), -np.inf)
-    texts, own = np.arange(len(sizes)), likelihoods
-    for extra in range(n_languages):
-        start = np.where(ranks[:, texts] <= extra, open_shares[:, texts], 0)
-        shares, fit = estimate_shares(own, bounds_of(sizes[texts]), start, _EM_STEPS if extra else 0)
-        fit -= extra * costs[texts]
-        better = fit > best_fit[texts]
-        best_shares[:, texts[better]], best_fit[texts[better]] = shares[:, better], fit[better]
-        # No set fits better than all languages together, so only these texts can still gain from a larger one.
-        texts = np.flatnonzero(open_fit - (extra + 1) * costs > best_fit)
+    shares, fits = start / start.sum(axis=0), np.zeros(start.shape[1])
+    texts, totals = np.arange(len(fits)), row_sums(evidence.weights, evidence.bounds)
+    for step in count():
         if not len(texts):
-            break
-        own = likelihoods.take(ranges(bounds[texts], sizes[texts]), axis=1)
+            return shares, fits
+        likelihoods, weights, bounds = evidence
+        mixed = np.einsum("ij,ij->j", likelihoods, np.repeat(shares[:, texts], np.diff(bounds), axis=1))
+        factors = row_sums(likelihoods * (weights / mixed), bounds) / totals[texts] * (start[:, texts] > 0)
+        is_done = (np.log(factors.max(axis=0)) < TOLERANCE / totals[texts] + _TOLERANCE_PER_WORD) | (step == steps)
+        shares[:, texts] *= np.where(is_done, 1, factors)
+        if is_done.mean() >= 0.5:
+            fits[texts] = row_sums(weights * np.log(mixed), bounds)
+            texts, evidence = texts[~is_done], evidence.of(np.flatnonzero(~is_done))
+
+
+def select_languages(evidence: Evidence, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's shares within the best of all sets of languages, and its shares when all are admitted.
+
+    The sets are searched by branch and bound, all texts together. Languages are kept or barred in order of their share.
+    No set fits better than all that are not barred yet, so most texts are settled by their best single language.
+    """
+    n_languages, everyone = len(evidence.likelihoods), np.arange(len(evidence.bounds) - 1)
+    costs = penalty + np.log1p(row_sums(evidence.weights, evidence.bounds)) / 2
+    alone = row_sums(np.log(evidence.likelihoods) * evidence.weights, evidence.bounds)
+    best_shares, best_fit = np.eye(n_languages)[:, alone.argmax(axis=0)], alone.max(axis=0)
+    open_shares, open_fit = estimate_shares(evidence, np.exp(alone - best_fit) + _FLOOR)
+    order = np.argsort(-open_shares, axis=0, kind="stable")
+
+    waiting = [(0, 0, everyone, np.ones(order.shape, bool), open_shares, open_fit)]
+    while waiting:
+        depth, kept, texts, *state = waiting.pop()
+        bounds = state[-1] - max(kept - 1, 1) * costs[texts]
+        hopeful = bounds > best_fit[texts]
+        texts, (allowed, shares, fit) = texts[hopeful], (values[..., hopeful] for values in state)
+        if depth == n_languages or not len(texts):
+            best_shares[:, texts], best_fit[texts] = shares, bounds[hopeful]
+            continue
+        waiting.append((depth + 1, kept + 1, texts, allowed, shares, fit))
+        if kept + n_languages - depth > 2:
+            rest = allowed & (np.arange(n_languages)[:, None] != order[depth, texts])
+            refitted = estimate_shares(evidence.of(texts), (shares + _FLOOR) * rest)
+            waiting.append((depth + 1, kept, texts, rest, *refitted))
     return best_shares, open_shares
