@@ -2,8 +2,9 @@
 
 Every stage takes the documents that the one before it kept, and all but the last return them with their columns
 unchanged, whatever extra columns there are. Null texts count as empty, and an empty table passes through every stage.
-Toxicity judges rows one by one; from line deduplication on, rows without an id are left out and rows that repeat an id
-are one document. ``sf_dir`` is the folder that holds ``documents``, ``labels`` and ``benchmark``.
+A very long text is read whole by every stage and packed in several pieces. Ties go to the smaller id. Toxicity judges
+rows one by one; from line deduplication on, rows without an id are left out, repeated rows are one document, and one id
+with two texts is an error. ``sf_dir`` is the folder that holds ``documents``, ``labels`` and ``benchmark``.
 """
 
 from functools import partial
@@ -48,8 +49,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token of every document in sequences of 2048 that repeat no source and no text."""
-    return pack_documents(docs, tokenizer_file(), capacity=2048)
+    """Place every token of every document in sequences of 2048 that repeat no text and no ``source``, if any."""
+    return pack_documents(docs, tokenizer_file(), capacity=2048, source="source" if "source" in docs.columns else None)
 
 
 STAGES = [
