@@ -1,7 +1,11 @@
-"""The gap-weighted subsequence kernel between words (Lodhi and others, 2002).
+"""The gap-weighted subsequence kernel (Lodhi and others, 2002) between words and a fixed list of landmarks.
 
 A word is described by its subsequences of :data:`ORDER` characters, each weighted by :data:`DECAY` for every character
-that it skips. Two spellings of a word keep most of their subsequences in common when characters are inserted into one.
+that its tightest occurrence skips. A landmark is the point of that space which has its own unbroken subsequences.
+
+The kernel is scaled by the landmark alone, so it tells how much of the landmark a word contains. An inserted character
+then costs only a little decay, while a missing or changed one loses whole subsequences. A cosine would charge both
+alike, and could not tell a disguised insult from a harmless neighbour.
 """
 
 from collections.abc import Iterator
@@ -10,28 +14,27 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
-from porchlight.llm.arrays import MIXER, ranges, row_numbers, row_sums, run_bounds
-from porchlight.llm.texts import padded_code_points
+from porchlight.llm.arrays import MIXER, ranges, row_numbers, run_bounds
+from porchlight.llm.texts import code_points, padded_code_points
 
-ORDER = 4
-DECAY = 0.75
-# Subsequences that skip more characters than this weigh little and are left out, so the cost is linear in a word.
-MAX_SKIPS = 2
-# The cosine is raised to this power, so that many faint resemblances do not add up to a strong one.
-DEGREE = 3
+ORDER = 3
+DECAY = 0.97
+# Subsequences that skip more characters than this are left out, so the cost is linear in a word.
+MAX_SKIPS = 1
+# The kernel is raised to this power, so that many faint resemblances do not add up to a strong one.
+DEGREE = 8
 _KEY_BITS = 22
 _SKIP_BITS = MAX_SKIPS.bit_length()
 _WORDS_PER_BLOCK = 1024
 
 
-def subsequence_vectors(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The words' unit vectors as sparse entries: word number, hashed subsequence and weight."""
-    points, bounds = padded_code_points(words)
+def subsequence_vectors(points: np.ndarray, bounds: np.ndarray, max_skips: int) -> tuple[np.ndarray, ...]:
+    """The vectors of some strings as sparse entries: string number, hashed subsequence and weight."""
     owners = row_numbers(bounds)
     remaining = bounds[owners + 1] - np.arange(len(points))
-    shifted = [np.roll(points, -offset).astype(np.uint64) for offset in range(ORDER + MAX_SKIPS)]
+    shifted = [np.roll(points, -offset).astype(np.uint64) for offset in range(ORDER + max_skips)]
     entries = []
-    for offsets in combinations(range(1, ORDER + MAX_SKIPS), ORDER - 1):
+    for offsets in combinations(range(1, ORDER + max_skips), ORDER - 1):
         hashes = shifted[0] * MIXER
         for offset in offsets:
             hashes = (hashes + shifted[offset]) * MIXER
@@ -39,41 +42,50 @@ def subsequence_vectors(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.nda
         entries.append((keys << _SKIP_BITS | offsets[-1] + 1 - ORDER)[remaining > offsets[-1]])
     entries = np.sort(np.concatenate(entries))
 
-    runs = run_bounds(entries >> _SKIP_BITS)
-    weights = row_sums((DECAY ** np.arange(MAX_SKIPS + 1))[entries & (1 << _SKIP_BITS) - 1], runs)
-    keys = entries[runs[:-1]] >> _SKIP_BITS
-    owners = keys >> _KEY_BITS
-    return owners, keys & (1 << _KEY_BITS) - 1, weights / np.sqrt(np.bincount(owners, weights**2))[owners]
+    tightest = entries[run_bounds(entries >> _SKIP_BITS)[:-1]]
+    keys, weights = tightest >> _SKIP_BITS, (DECAY ** np.arange(max_skips + 1))[tightest & (1 << _SKIP_BITS) - 1]
+    return keys >> _KEY_BITS, keys & (1 << _KEY_BITS) - 1, weights
 
 
 class Landmarks:
-    """A fixed list of words, indexed by their subsequences, to which the kernel of any word can be taken."""
+    """Strings indexed by their subsequences. Spaces mark their ends: ``" dolt "`` is a word and ``" dolt"`` a stem."""
 
-    def __init__(self, words: list[str]):
-        self.words = words
-        owners, keys, weights = subsequence_vectors(pa.array(words, pa.string()))
+    def __init__(self, spellings: list[str]):
+        self._count = len(spellings)
+        self._vectors = owners, keys, _ = subsequence_vectors(*code_points(pa.array(spellings, pa.string())), 0)
         order = np.argsort(keys)
-        self._owners, self._weights = owners[order], weights[order]
+        self._owners, self._sizes = owners[order], np.bincount(owners, minlength=self._count)
         spans = np.diff(keys[order], prepend=-1, append=1 << _KEY_BITS)
         self._bounds = np.repeat(np.arange(len(spans), dtype=np.int32), spans)
 
+    def _products(self, owners: np.ndarray, keys: np.ndarray, weights: np.ndarray, rows: int) -> np.ndarray:
+        starts = self._bounds[keys]
+        counts = self._bounds[keys + 1] - starts
+        shared = np.flatnonzero(counts)
+        theirs, own = ranges(starts[shared], counts[shared]), np.repeat(shared, counts[shared])
+        cells = owners[own] * self._count + self._owners[theirs]
+        return np.bincount(cells, weights[own], rows * self._count).reshape(rows, self._count)
+
     def kernel_blocks(self, words: pa.Array) -> Iterator[np.ndarray]:
         """The kernel matrix of words by landmarks, a few rows at a time."""
         for first in range(0, len(words), _WORDS_PER_BLOCK):
             block = words[first : first + _WORDS_PER_BLOCK]
-            owners, keys, weights = subsequence_vectors(block)
-            starts = self._bounds[keys]
-            counts = self._bounds[keys + 1] - starts
-            shared = np.flatnonzero(counts)
-            theirs, own = ranges(starts[shared], counts[shared]), np.repeat(shared, counts[shared])
-            cells = owners[own] * len(self.words) + self._owners[theirs]
-            cosines = np.bincount(cells, weights[own] * self._weights[theirs], len(block) * len(self.words))
-            yield cosines.reshape(len(block), len(self.words)) ** DEGREE
+            vectors = subsequence_vectors(*padded_code_points(block), MAX_SKIPS)
+            yield _raised(self._products(*vectors, len(block)) / self._sizes, DEGREE)
 
     def kernel(self, words: list[str]) -> np.ndarray:
-        return np.concatenate([np.zeros((0, len(self.words))), *self.kernel_blocks(pa.array(words, pa.string()))])
+        return np.concatenate([np.zeros((0, self._count)), *self.kernel_blocks(pa.array(words, pa.string()))])
 
     def nystroem_map(self) -> np.ndarray:
-        """The matrix that turns kernel rows into features whose dot products approximate the kernel."""
-        values, vectors = np.linalg.eigh(self.kernel(self.words))
+        """The inverse square root of the landmarks' own kernel matrix, which turns kernel rows into features."""
+        cosines = self._products(*self._vectors, self._count) / np.sqrt(np.outer(self._sizes, self._sizes))
+        values, vectors = np.linalg.eigh(cosines**DEGREE)
         return vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
+
+
+def _raised(values: np.ndarray, power: int) -> np.ndarray:
+    """A whole power by squaring, which is many times faster than NumPy's general one."""
+    if power == 1:
+        return values
+    halved = _raised(values * values, power // 2)
+    return halved * values if power % 2 else halved

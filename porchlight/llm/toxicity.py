@@ -1,9 +1,10 @@
 """Scoring toxicity with a support vector machine on sentences, under a subsequence string kernel.
 
-The kernel of two sentences is the sum of the :mod:`~porchlight.llm.string_kernel` over their pairs of words. It is
-approximated through a few hundred landmark words (Nyström; Williams and Seeger, 2001), which makes a sentence's margin
-a sum of one score per word. Each distinct word is thus scored once, and a document is judged by its worst sentences
-however long it is. The kernel's gaps let ``id1iot``, ``i.d.i.o.t`` and ``i d i o t`` score like the plain word.
+The kernel of two sentences is the sum of the :mod:`~porchlight.llm.string_kernel` over their pairs of
+:mod:`~porchlight.llm.windows`. It is approximated through a few hundred landmark windows (Nyström; Williams and Seeger,
+2001), which makes a sentence's margin a sum of one score per window. Each distinct one is thus scored once, and a
+document is judged by its worst sentences however long it is. The kernel's gaps let ``idxiot`` score like the plain
+word, and windows across words do the same for ``id iot`` and ``i d i o t``.
 
 Labels are given for documents, so sentence labels are inferred as in multiple-instance learning (Andrews and others,
 2002): every sentence of a clean document is clean, and the worst sentences of a toxic document are toxic. Training
@@ -11,18 +12,17 @@ alternates between picking each document's worst sentences, on the executors, an
 sentence each are plain labelled sentences.
 """
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import batched, chain
+from itertools import batched, chain, cycle, pairwise
+from os.path import commonprefix
 from random import Random
 from string import ascii_lowercase
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,44 +30,42 @@ from porchlight.llm.arrays import bounds_of, ranges, row_numbers, row_sums
 from porchlight.llm.corpus import identified, labelled_sample, staged
 from porchlight.llm.linear_models import fit_logistic, fit_svm, sigmoid
 from porchlight.llm.string_kernel import Landmarks
-from porchlight.llm.texts import WHITESPACE, WordCache, Words, as_list, letters_only, map_texts, per_worker, split_words
+from porchlight.llm.texts import WordCache, as_list, map_texts, per_worker
+from porchlight.llm.windows import Reader, sentences_of
 from porchlight.operators.frames import lookup_join, top_per_group
 from porchlight.session import core_count
 from porchlight.sources.scratch import scratch_scope
 
 MAX_DOCUMENTS_PER_CLASS = 4000
-LANDMARKS = 384
-# Text without punctuation is read in sentences of this many words, and text without spaces in words of this length.
-MAX_SENTENCE_WORDS = 32
-MAX_WORD_LENGTH = 64
-# The share of the landmarks that goes to harmless words resembling insults, which lets the machine tell them apart.
-_LOOKALIKE_SHARE = 1 / 3
+LANDMARKS = 448
+SENTENCES_PER_DOCUMENT = 4
+SENTENCES_PER_INSULT = 30
+# This share of the landmarks goes to telling words. The rest go to their stems, and to harmless words resembling them,
+# which lets the machine tell them apart.
+_CUE_SHARE = 1 / 2
 # Forms of one insult share their evidence through their first so many letters.
 _STEM_LENGTHS = range(4, 8)
 _PRIOR_DOCUMENTS = 5
 _VOTES_PER_DOCUMENT = 5
 _CLOSE_LIFT = 0.7
-# A log-likelihood ratio that chance gives to about one word in a hundred thousand.
-_SURE_LOG_ODDS = 10
-_SENTENCES_PER_DOCUMENT = 4
-_SENTENCES_PER_INSULT = 30
+# A log-likelihood ratio that chance gives to about one word in a thousand.
+_SURE_LOG_ODDS = 5
 # A clean document gives its worst sentence, and further ones that score above this.
 _DOUBTFUL_TOTAL = 0.2
 _REFITS = 3
-_COST = 30.0
-_MIN_SPELLED_LETTERS = 4
-_LONG_WORD = re.compile(f"[^{WHITESPACE}]{{{MAX_WORD_LENGTH + 1},}}")
+_COST = 5.0
 
 WordScorer = Callable[[pa.Array], pa.Array]
 
 
 class ToxicityModel(NamedTuple):
-    """A sentence's margin is ``bias`` plus, for each of its words, the kernel to the ``landmarks`` times ``weights``.
+    """A sentence's margin is ``bias`` plus, for each window, the kernel to the ``landmarks`` times ``weights``.
 
-    A document's log-odds are ``intercept`` plus ``slopes`` times the margins of its two worst sentences. A margin
-    counts up to 1, where the machine is sure, so that a plain insult weighs no more than a disguised one.
+    Windows across words are formed where they may spell one of the ``cues``, from which the landmarks were taken.
+    A document's log-odds are ``intercept`` plus ``slopes`` times its :func:`evidence`.
     """
 
+    cues: list[str]
     landmarks: list[str]
     weights: np.ndarray
     bias: float
@@ -76,45 +74,56 @@ class ToxicityModel(NamedTuple):
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_per_class: int = MAX_DOCUMENTS_PER_CLASS, landmarks: int = LANDMARKS
+    docs: DataFrame,
+    labels: DataFrame,
+    max_per_class: int = MAX_DOCUMENTS_PER_CLASS,
+    landmarks: int = LANDMARKS,
+    sentences_per_document: int = SENTENCES_PER_DOCUMENT,
+    sentences_per_insult: int = SENTENCES_PER_INSULT,
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``label``; 1 is toxic), on at most ``max_per_class`` documents of each class.
 
-    A few sentences per document are collected. Null labels and labels of unknown documents are ignored, and a
-    repeated id counts once. Unless both classes occur, the model gives every text the smoothed share of toxic labels,
-    which is under one half when there are none.
+    The machine is fitted on each document's worst ``sentences_per_document``, of which it takes at most
+    ``sentences_per_insult`` for any one insult. These bounds concern the fit alone; scoring reads everything.
+
+    Null labels and labels of unknown documents are ignored, and a repeated row counts once. Unless both classes occur,
+    the model gives every text the smoothed share of toxic labels, which is under one half when there are none.
     """
     with scratch_scope():
         sample = labelled_sample(identified(docs.select("doc_id", "text")), labels, max_per_class, per_class=True)
         sample = staged(sample.repartition(core_count(docs.sparkSession)))
         total, toxic = sample.selectExpr("count(*)", "count_if(label = 1)").first()
-        cues = _cue_words(sample, toxic / total, round(landmarks * (1 - _LOOKALIKE_SHARE))) if 0 < toxic < total else []
+        cues = _cue_words(sample, toxic / total, round(landmarks * _CUE_SHARE)) if 0 < toxic < total else []
         if not cues:
-            return ToxicityModel([], np.zeros(0), 0.0, np.zeros(2), float(np.log((toxic + 0.5) / (total - toxic + 1))))
+            log_odds = float(np.log((toxic + 0.5) / (total - toxic + 1)))
+            return ToxicityModel([], [], np.zeros(0), 0.0, np.zeros(3), log_odds)
 
         lifts = {cue.word: cue.lift for cue in cues}
-        words, examples = list(lifts), _Examples({cue.word for cue in cues if cue.odds >= _SURE_LOG_ODDS})
-        worst = _worst_sentences(sample, lambda: partial(_cue_scores, lifts))
+        words = telling = _telling_forms(cues)[:landmarks]
+        examples = _Examples({cue.word for cue in cues if cue.odds >= _SURE_LOG_ODDS}, sentences_per_insult)
+        worst = _worst_sentences(sample, sentences_per_document, [], lambda: partial(_cue_scores, lifts))
         for refit in range(_REFITS):
             examples.add(worst)
             if refit:
-                words = [*lifts, *_lookalikes(worst, lifts, landmarks - len(lifts))]
+                words = telling + [f" {word} " for word in examples.lookalikes(lifts, landmarks - len(telling))]
             weights, bias = _fit_sentences(Landmarks(words), examples.toxic(), sorted(examples.clean))
-            worst = _worst_sentences(sample, partial(_kernel_scorer, words, weights))
+            worst = _worst_sentences(sample, sentences_per_document, [*lifts], partial(_kernel_scorer, words, weights))
     totals = [row.totals for row in worst]
-    margins = _two_margins(np.concatenate(totals), bounds_of([len(found) for found in totals]), bias)
-    return ToxicityModel(words, weights, bias, *fit_logistic(margins, np.array([row.label for row in worst])))
+    found = evidence(np.concatenate(totals), bounds_of([len(own) for own in totals]), bias)
+    slopes, intercept = fit_logistic(found, np.array([row.label for row in worst]))
+    return ToxicityModel([*lifts], words, weights, bias, slopes, intercept)
 
 
 def toxicity_score(spark: SparkSession, text: Column | str, model: ToxicityModel) -> Column:
     """The probability that a text is toxic, from all its sentences. Null is scored as the empty text."""
     scorer = per_worker(spark, partial(_kernel_scorer, model.landmarks, model.weights))
+    reader = per_worker(spark, partial(Reader, model.cues))
 
     def scores(texts: pa.Array) -> pa.Array:
-        words, sentences = _sentences(texts)
+        words, sentences = reader().windows(texts)
         totals = row_sums(scorer()(words.vocabulary).to_numpy()[words.codes], sentences)
-        margins = _two_margins(totals, np.searchsorted(sentences, words.bounds), model.bias)
-        return pa.array(sigmoid(margins @ model.slopes + model.intercept))
+        found = evidence(totals, np.searchsorted(sentences, words.bounds), model.bias)
+        return pa.array(sigmoid(found @ model.slopes + model.intercept))
 
     return map_texts(scores, "double", text)
 
@@ -129,60 +138,32 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(toxicity_score(docs.sparkSession, "text", model) < threshold)
 
 
-def _sentences(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """The texts' words as lower-case letters, and the bounds of their sentences."""
-    raw = split_words(texts)
-    if pc.max(pc.utf8_length(raw.vocabulary)).as_py() > MAX_WORD_LENGTH:
-        raw = split_words(_with_long_words_cut(texts, raw))
-    closes = pc.match_substring_regex(raw.vocabulary, r"[.!?]\PL*$").to_numpy(zero_copy_only=False)
-    spellings = letters_only(raw.vocabulary)
-    lettered = pc.binary_length(spellings).to_numpy()[raw.codes] > 0
-    words = _with_spelled_words(raw.respelled(spellings))
-    ends = np.union1d(bounds_of(lettered)[1:][closes[raw.codes]], words.bounds)
-    pieces = -(-np.diff(ends) // MAX_SENTENCE_WORDS)
-    starts = np.repeat(ends[:-1], pieces) + MAX_SENTENCE_WORDS * ranges(np.zeros_like(pieces), pieces)
-    return words, np.append(starts, ends[-1])
-
-
-def _with_long_words_cut(texts: pa.Array, words: Words) -> pa.Array:
-    is_long = pc.utf8_length(words.vocabulary).to_numpy() > MAX_WORD_LENGTH
-    concerned = row_sums(is_long[words.codes], words.bounds) > 0
-    cut = [_LONG_WORD.sub(lambda word: " ".join(_pieces(word[0])), text) for text in as_list(texts.filter(concerned))]
-    return pc.replace_with_mask(texts, concerned, pa.array(cut, texts.type))
-
-
-def _pieces(word: str) -> Iterator[str]:
-    return (word[start : start + MAX_WORD_LENGTH] for start in range(0, len(word), MAX_WORD_LENGTH))
-
-
-def _with_spelled_words(words: Words) -> Words:
-    """Read a run of single letters as the word that it spells, which takes the place of its first letter."""
-    singles = np.flatnonzero(pc.utf8_length(words.vocabulary).to_numpy()[words.codes] == 1)
-    begins = (np.diff(singles, prepend=-2) > 1) | np.isin(singles, words.bounds)
-    starts, lengths = singles[begins], np.diff(np.append(np.flatnonzero(begins), len(singles)))
-    is_word = (lengths >= _MIN_SPELLED_LETTERS) & (lengths <= MAX_WORD_LENGTH)
-    starts, lengths = starts[is_word], lengths[is_word]
-    if not len(starts):
-        return words
-    letters = pa.ListArray.from_arrays(bounds_of(lengths), words.vocabulary.take(words.codes[ranges(starts, lengths)]))
-    spelled = pc.binary_join(letters, pa.scalar("", words.vocabulary.type))
-    codes = words.codes.copy()
-    codes[starts] = len(words.vocabulary) + np.arange(len(starts))
-    return words._replace(codes=codes).respelled(pa.concat_arrays([words.vocabulary, spelled]))
-
-
 def _highest(totals: np.ndarray, bounds: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Up to ``count`` sentences of each text, highest total first, and how many each text has."""
     sizes = np.minimum(np.diff(bounds), count)
     return np.lexsort((-totals, row_numbers(bounds)))[ranges(bounds[:-1], sizes)], sizes
 
 
-def _two_margins(totals: np.ndarray, bounds: np.ndarray, bias: float) -> np.ndarray:
-    """Each text's two highest margins, between that of a sentence without words and 1."""
+def evidence(totals: np.ndarray, bounds: np.ndarray, bias: float) -> np.ndarray:
+    """For each text, the margins of its two worst sentences, and the doubt about the worst times its log-length.
+
+    A margin counts from that of a sentence without words up to 1, where the machine is sure, so that a plain insult
+    weighs no more than a disguised one. Doubt is greatest between the two. A long text holds a doubtful sentence by
+    chance, while a sure one counts at any length.
+    """
     chosen, sizes = _highest(totals, bounds, 2)
     table = np.zeros((len(sizes), 2))
     table[np.arange(2) < sizes[:, None]] = np.maximum(totals[chosen], 0)
-    return np.minimum(table + bias, 1)
+    margins = np.minimum(table + bias, 1)
+    return np.column_stack([margins, table[:, 0] * (1 - margins[:, 0]) * np.log1p(np.diff(bounds))])
+
+
+def _telling_forms(cues: list[Row]) -> list[str]:
+    """As landmarks: the cue words, their telling stems, and the beginnings that two of them have in common."""
+    shared = (commonprefix(pair) for pair in pairwise(sorted(cue.word for cue in cues)))
+    stems = Counter(stem for stem in shared if len(stem) >= _STEM_LENGTHS[0])
+    forms = [*(f"{cue.word} " for cue in cues), *(cue.form for cue in cues), *dict(stems.most_common())]
+    return [f" {form}" for form in dict.fromkeys(forms)]
 
 
 def _kernel_scorer(words: list[str], weights: np.ndarray) -> WordScorer:
@@ -200,7 +181,7 @@ def _cue_scores(lifts: dict[str, float], vocabulary: pa.Array) -> pa.Array:
 
 
 def _distinct_words(texts: pa.Array) -> pa.Array:
-    words, _ = _sentences(texts)
+    words, _ = sentences_of(texts)
     pairs = np.unique(row_numbers(words.bounds) << 32 | words.codes)
     bounds = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
     return pa.ListArray.from_arrays(bounds, words.vocabulary.take(pairs & 0xFFFFFFFF))
@@ -209,6 +190,8 @@ def _distinct_words(texts: pa.Array) -> pa.Array:
 def _cue_words(sample: DataFrame, toxic_share: float, count: int) -> list[Row]:
     """The words that best account for toxic documents: their ``lift`` in that share, and its ``odds`` against chance.
 
+    Both are those of the word's most telling ``form``: itself with a closing space, or a stem.
+
     Each toxic document votes for its few most telling words, so that many copies of one cannot fill the list, and
     only for those that come close to its best, so that its merely rare words get no vote.
     """
@@ -224,26 +207,26 @@ def _cue_words(sample: DataFrame, toxic_share: float, count: int) -> list[Row]:
         "toxic * ln(toxic / expected) + nvl((total - toxic) * ln((total - toxic) / (total - expected)), 0) AS odds",
     )
     ballots = lookup_join(forms.where("label = 1"), telling, ["form"])
-    ballots = ballots.groupBy("doc_id", "word").agg(F.max(F.struct("lift", "odds")).alias("best"))
+    ballots = ballots.groupBy("doc_id", "word").agg(F.max(F.struct("lift", "odds", "form")).alias("best"))
     votes = ballots.select("doc_id", "word", "best.*")
     votes = top_per_group(votes, ["doc_id"], [F.desc("lift"), "word"], _VOTES_PER_DOCUMENT)
     votes = votes.selectExpr("*", "max(lift) OVER (PARTITION BY doc_id) AS top").where(f"lift >= {_CLOSE_LIFT} * top")
-    ranked = votes.groupBy("word", "lift", "odds").count().orderBy(F.desc(F.col("count") * F.col("lift")), "word")
-    return ranked.limit(count).collect()
+    counted = votes.groupBy("word", "lift", "odds", "form").count()
+    return counted.orderBy(F.desc(F.col("count") * F.col("lift")), "word").limit(count).collect()
 
 
-def _worst_sentences(sample: DataFrame, make_scorer: Callable[[], WordScorer]) -> list[Row]:
-    """Each document's ``label`` and its few worst ``sentences`` with their ``totals``. Words too come worst first."""
-    scorer = per_worker(sample.sparkSession, make_scorer)
+def _worst_sentences(sample: DataFrame, count: int, cues: list[str], make: Callable[[], WordScorer]) -> list[Row]:
+    """Each document's ``label`` and its few worst ``sentences`` with their ``totals``. Windows too come worst first."""
+    scorer, reader = (per_worker(sample.sparkSession, maker) for maker in (make, partial(Reader, cues)))
 
     def worst(texts: pa.Array) -> pa.Array:
-        words, sentences = _sentences(texts)
+        words, sentences = reader().windows(texts)
         scores = scorer()(words.vocabulary).to_numpy()[words.codes]
         totals = row_sums(scores, sentences)
-        chosen, counts = _highest(totals, np.searchsorted(sentences, words.bounds), _SENTENCES_PER_DOCUMENT)
+        chosen, counts = _highest(totals, np.searchsorted(sentences, words.bounds), count)
         sizes = np.diff(sentences)[chosen]
         places = ranges(sentences[chosen], sizes)
-        places = places[_highest(scores[places], bounds_of(sizes), MAX_SENTENCE_WORDS)[0]]
+        places = places[_highest(scores[places], bounds_of(sizes), len(places))[0]]
         spelled = pa.ListArray.from_arrays(bounds_of(sizes), words.vocabulary.take(words.codes[places]))
         columns = [pa.ListArray.from_arrays(bounds_of(counts), values) for values in (totals[chosen], spelled)]
         return pa.StructArray.from_arrays(columns, ["totals", "sentences"])
@@ -252,15 +235,6 @@ def _worst_sentences(sample: DataFrame, make_scorer: Callable[[], WordScorer]) -
     return sorted(sample.select("doc_id", "label", found.alias("worst")).select("doc_id", "label", "worst.*").collect())
 
 
-def _lookalikes(worst: list[Row], cues: dict[str, float], count: int) -> list[str]:
-    """The words of clean documents that the machine so far takes most for insults."""
-    blame = Counter()
-    for row in worst:
-        if not row.label and row.sentences and row.sentences[0][0] not in cues:
-            blame[row.sentences[0][0]] += row.totals[0] ** 2
-    return [word for word, _ in blame.most_common(count)]
-
-
 class _Examples:
     """The labelled sentences gathered so far.
 
@@ -268,9 +242,10 @@ class _Examples:
     that word, so many for each, so that the commonest insults do not crowd out the rest.
     """
 
-    def __init__(self, sure: set[str]):
-        self._sure = sure
+    def __init__(self, sure: set[str], per_insult: int):
+        self._sure, self._per_insult = sure, per_insult
         self.clean: set[tuple] = set()
+        self._blame = Counter()
         self._by_insult: dict[str, set[tuple]] = defaultdict(set)
 
     def add(self, worst: list[Row]) -> None:
@@ -279,20 +254,21 @@ class _Examples:
                 if not row.label:
                     if not place or total > _DOUBTFUL_TOTAL:
                         self.clean.add((word, *others))
+                        self._blame[word] += total**2
                 elif word in self._sure or (not place and total > 0):
-                    if len(contexts := self._by_insult[word]) < _SENTENCES_PER_INSULT:
+                    if len(contexts := self._by_insult[word]) < self._per_insult:
                         contexts.add(tuple(sorted(others)))
 
-    def toxic(self) -> Iterator[tuple]:
-        """Each toxic sentence, and a copy with a letter slipped into its worst word.
+    def lookalikes(self, cues: dict[str, float], count: int) -> list[str]:
+        """The words of clean documents that the machine has so far taken most for insults."""
+        return [word for word, _ in self._blame.most_common() if word not in cues][:count]
 
-        The letter tends to the middle of the word, where it breaks the most subsequences.
-        """
+    def toxic(self) -> Iterator[tuple]:
+        """Each toxic sentence, and copies with a letter slipped into its worst word at every place."""
         random = Random(0)
         for insult, contexts in self._by_insult.items():
-            for others in sorted(contexts):
-                place = round(random.triangular(0, len(insult)))
-                yield insult, *others
+            yield from ((insult, *others) for others in sorted(contexts))
+            for place, others in zip(range(len(insult) + 1), cycle(sorted(contexts))):
                 yield insult[:place] + random.choice(ascii_lowercase) + insult[place:], *others
 
 

@@ -1,19 +1,22 @@
 """Toxicity, quality and language models: held-out accuracy, their methods' promises, and odd input."""
 
 import zlib
+from itertools import product
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from porchlight.llm import queries, string_kernel
 from porchlight.llm.boosted_trees import fit_forest
-from porchlight.llm.language_id import estimate_shares, fit_languages, identify_languages
+from porchlight.llm.language_id import Evidence, estimate_shares, fit_languages, identify_languages, select_languages
 from porchlight.llm.quality import STATISTICS, fit_quality, score_quality, text_statistics
 from porchlight.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from porchlight.llm.windows import Reader
 from tests.helpers import assert_rows, frame
 from tests.llm import brute_force
-from tests.llm.corpora import INSULTS, SYLLABLES, documents, prose
+from tests.llm.corpora import INSULTS, SYLLABLES, Corpus, documents, prose, write_corpus
 
 LABELS = "doc_id bigint, label int"
 ODD_ROWS = [(1, None), (1, None), (None, ""), (2, " \n"), (3, "?! 12")]
@@ -43,14 +46,40 @@ def test_held_out_recall_of_every_class(corpus, odd_corpus, query, column, table
     assert held_out_pairs(odd_corpus, query, column, odd_corpus.column(truth, table))
 
 
-def test_subsequence_kernel_matches_its_definition():
-    landmarks, words = ["nitwit", "banana", "жалить"], ["nitxwit", "bananana", "a", "", "жаль", "nitwit"]
+@pytest.mark.parametrize("query", [queries.toxicity_scores, queries.quality_scores, queries.language_predictions])
+def test_held_out_labels_change_nothing(spark, odd_corpus, tmp_path, query):
+    def altered(table: str, *values) -> list:
+        rows = odd_corpus.database.sql(f"FROM {table}").fetchall()
+        return [row if zlib.crc32(str(row[0]).encode()) % 5 else (*row[: -len(values)], *values) for row in rows]
+
+    other = write_corpus(tmp_path, documents=altered("documents", "west", "z", 1), labels=altered("labels", 0, 1))
+    assert_rows(Corpus(spark, other).run(query).to_pylist(), odd_corpus.run(query).to_pylist())
+
+
+def kernel_by_definition(words: list[str], landmarks: list[str]) -> np.ndarray:
     parameters = string_kernel.ORDER, string_kernel.MAX_SKIPS, string_kernel.DECAY
-    expected = [[brute_force.subsequence_cosine(a, b, *parameters) for b in landmarks] for a in words]
+    shares = [[brute_force.contained_share(word, landmark, *parameters) for landmark in landmarks] for word in words]
+    return np.array(shares) ** string_kernel.DEGREE
+
+
+def test_subsequence_kernel_matches_its_definition():
+    plain, words = ["nitwit", "banana", "жалить"], ["nitxwit", "bananana", "a", "", "жаль", "nitwit"]
+    landmarks = [" nitwit ", " banana ", " жали"]
     index = string_kernel.Landmarks(landmarks)
-    assert index.kernel(words) == pytest.approx(np.array(expected) ** string_kernel.DEGREE)
-    features = index.kernel(landmarks) @ index.nystroem_map()
-    assert features @ features.T == pytest.approx(index.kernel(landmarks), abs=1e-9)
+    assert index.kernel(words) == pytest.approx(kernel_by_definition(words, landmarks))
+    features = index.kernel(plain) @ index.nystroem_map()
+    assert features @ features.T == pytest.approx(index.kernel(plain), abs=1e-9)
+
+
+def test_windows_are_the_words_and_every_run_that_may_spell_a_known_one():
+    random, known = Random(2), ["abc", "cabba", "bб"]
+    texts = [["".join(random.choices("abcб", k=random.randint(1, 3))) for _ in range(size)] for size in range(50)]
+    found, _ = Reader(known).windows(pa.array(map(" ".join, texts)))
+    for words, codes in zip(texts, np.split(found.codes, found.bounds[1:-1]), strict=True):
+        runs = ["".join(words[start:stop]) for stop in range(len(words) + 1) for start in range(stop - 1)]
+        alike = [(run, word) for run in runs for word in known if (run[0], run[-1]) == (word[0], word[-1])]
+        fitting = [run for run, word in alike if len(run) - len(word) in (0, 1) and set(word) <= set(run)]
+        assert sorted(found.vocabulary.take(codes).to_pylist()) == sorted(words + fitting)
 
 
 @pytest.fixture(scope="module")
@@ -72,6 +101,24 @@ def test_disguised_insults_are_found_anywhere_in_a_long_text(spark, toxicity):
     assert [scores[number] >= 0.5 for number in range(len(texts))] == [True] * len(disguises) + [False, False]
 
 
+def test_a_letter_or_a_space_at_any_place_hides_no_insult(spark, toxicity):
+    # The misspellings are made up for the test.
+    disguises = [word[:place] + mark + word[place:] for word in INSULTS for place in range(len(word)) for mark in "q "]
+    disguises += [" ".join("nitwit" * 40), "sto" * 20 + "nitwit" + "vel" * 30, "ka " * 30 + "nit wit"]
+    docs = documents(spark, [f"Kari {word} stovel." for word in disguises])
+    assert_rows(drop_toxic(docs, toxicity).select("text"), [])
+
+
+def test_scores_follow_from_the_kernel_by_definition(spark, toxicity):
+    sentences = ["kari nitwi stovel", "halfit akmun blockhea", "sko"]
+    kernels = (kernel_by_definition(text.split(), toxicity.landmarks) for text in sentences)
+    totals = sorted((kernel @ toxicity.weights).sum() for kernel in kernels)
+    margins = np.minimum(np.maximum(totals[:0:-1], 0) + toxicity.bias, 1)
+    doubt = max(totals[-1], 0) * (1 - margins[0]) * np.log(len(sentences) + 1)
+    expected = 1 / (1 + np.exp(-np.append(margins, doubt) @ toxicity.slopes - toxicity.intercept))
+    assert score_toxicity(documents(spark, [". ".join(sentences)]), toxicity).first().score == pytest.approx(expected)
+
+
 def test_a_score_does_not_depend_on_the_other_texts(spark, toxicity):
     texts = ["kari n i t", "w i t sto", "dunderpate" * 300_000, "nitwit", ""]
     alone = [score_toxicity(documents(spark, [row]), toxicity).first() for row in enumerate(texts)]
@@ -104,6 +151,23 @@ def test_forest_learns_an_interaction_and_its_arrays_are_trees():
         assert predicted == pytest.approx(1 / (1 + np.exp(-margin)))
 
 
+def test_histograms_find_the_splits_that_trying_every_threshold_finds():
+    draw = np.random.default_rng(1)
+    rows = draw.integers(10, size=(600, 3)).astype(np.float32)
+    labels = (rows @ [1, -2, 1.5] + draw.normal(0, 4, 600) > 2).astype(int)
+    forest = fit_forest(rows, labels, trees=1, depth=2)
+    chance = 1 / (1 + np.exp(-forest.bias))
+
+    def merit(members: np.ndarray, feature: int, threshold: float) -> float:
+        sides = (members & (rows[:, feature] > threshold), members & (rows[:, feature] <= threshold))
+        return sum((chance - labels[side]).sum() ** 2 / (side.sum() * chance * (1 - chance) + 1) for side in sides)
+
+    right = rows[:, forest.features[0, 0]] > forest.thresholds[0, 0]
+    for members, *split in zip([right | ~right, ~right, right], forest.features[0], forest.thresholds[0], strict=True):
+        best = max(merit(members, *tried) for tried in product(range(3), range(9)))
+        assert merit(members, *split) == pytest.approx(best)
+
+
 def test_statistics_of_neighbouring_texts_stay_apart(spark):
     docs = documents(spark, ["Go on 12.\n\nGo on 12.\n$", None, "12. $ go"]).coalesce(1)
     first, null, last = (dict(zip(STATISTICS, row[0])) for row in docs.select(text_statistics("text")).collect())
@@ -146,17 +210,51 @@ def test_mixtures_are_recovered_and_a_stray_word_adds_no_language(spark, spoken)
         {"south": 210, "north": 90},
         {"east": 15_000, "south": 9000, "north": 6000},
     ]
-    texts = [" ".join(word for lang, n in recipe.items() for word in prose(random, n, lang)) for recipe in recipes]
+    parts = [{lang: prose(random, count, lang) for lang, count in recipe.items()} for recipe in recipes]
+    texts = [" ".join(word for words in part.values() for word in words) for part in parts]
     rows = sorted(identify_languages(documents(spark, texts), fit_languages(spoken)).collect())
     assert [row.lang for row in rows] == ["north", "south", "east"]
-    expected = [{"north": 1}, {"south": 0.7, "north": 0.3}, {"east": 0.5, "south": 0.3, "north": 0.2}]
+    grams = [{lang: sum(len(word.strip(".")) + 2 for word in words) for lang, words in part.items()} for part in parts]
+    expected = [{"north": 1}, *({lang: n / sum(sizes.values()) for lang, n in sizes.items()} for sizes in grams[1:])]
     assert [dict(row.languages) for row in rows] == [pytest.approx(shares, abs=0.02) for shares in expected]
 
 
-def test_every_step_of_the_estimate_raises_the_likelihood():
-    likelihoods = np.random.default_rng(0).random((3, 50), np.float32)
-    fits = [estimate_shares(likelihoods, np.array([0, 20, 50]), np.ones((3, 2)), steps)[1] for steps in range(6)]
+def test_every_step_of_the_estimate_raises_the_likelihood_until_it_has_converged():
+    evidence = Evidence(np.random.default_rng(0).random((3, 50)), np.ones(50), np.array([0, 20, 50]))
+    fits = [estimate_shares(evidence, np.ones((3, 2)), steps)[1] for steps in (*range(6), None)]
     assert (np.diff(fits, axis=0) > 0).all()
+    grid = np.array([(a, b, 100 - a - b) for a in range(101) for b in range(101 - a)]) / 100
+    assert fits[-1][0] == pytest.approx(np.log(grid @ evidence.likelihoods[:, :20]).sum(axis=1).max(), abs=0.06)
+
+
+def test_the_chosen_set_is_the_best_of_all_sets():
+    draw, penalty = np.random.default_rng(1), 0.5
+    likelihoods = np.maximum(draw.random((5, 60 * 40)) ** np.repeat(draw.integers(2, 30, (5, 60)), 40, axis=1), 1e-3)
+    chosen, _ = select_languages(Evidence(likelihoods, np.ones(2400), np.arange(61) * 40), penalty)
+    assert len(set((chosen > 0).sum(axis=0))) >= 3
+    for shares, own in zip(chosen.T, np.split(likelihoods, 60, axis=1), strict=True):
+        tried = np.array(list(product([0.0, 1.0], repeat=5))[1:])
+        for _ in range(300):
+            tried *= 1 / (tried @ own) @ own.T / 40
+        tried = np.vstack([tried, shares])
+        fits = np.log(tried @ own).sum(axis=1) - (penalty + np.log(41) / 2) * (tried > 0).sum(axis=1)
+        assert fits[-1] >= fits.max() - 0.06
+
+
+def test_text_without_spaces_weighs_by_its_length(spark):
+    random, signs = Random(7), [chr(0x4E00 + number) for number in range(300)]
+    han, north = "".join(random.choices(signs, k=9000)), prose(random, 2000)
+    model = fit_languages(frame(spark, "lang string, text string", [("zh", han[3000:]), ("north", " ".join(north))]))
+    run_on = "".join(north).replace(".", "")[:1000]
+    docs = documents(spark, [f"{han[:3000]} kari sto", han[:3000] + run_on])
+    footed, mixed = sorted(identify_languages(docs, model).collect())
+    assert (footed.lang, footed.score) == ("zh", pytest.approx(1, abs=0.01))
+    assert dict(mixed.languages) == pytest.approx({"zh": 0.75, "north": 0.25}, abs=0.02)
+
+
+def test_equal_languages_go_by_name(spark):
+    model = fit_languages(frame(spark, "lang string, text string", [("b", "kari sto"), ("a", "kari sto")]))
+    assert_rows(identify_languages(documents(spark, ["kari"]), model), [(0, "a", 0.5, [("a", 1)])])
 
 
 def test_undetermined_languages(spark, spoken):

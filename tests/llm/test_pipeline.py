@@ -2,11 +2,15 @@
 
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from porchlight.llm import queries
 from porchlight.llm.corpus import staged
+from porchlight.llm.tokenizing import tokenizer_file
+from tests.helpers import arrow_table, assert_rows
 from tests.llm.corpora import INSULTS, documents, prose, write_corpus
 
 QUERIES = [
@@ -60,3 +64,16 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     final = kept["decontamination"]
     assert footer in final[0].text and footer not in final[4].text
     assert final[4].n_chars == len(final[4].text)
+
+
+def test_a_whole_run_on_a_very_long_text_and_without_sources(spark, tmp_path):
+    random = Random(9)
+    clean = [" ".join(prose(random, count)) for count in (60_000, *[80] * 40)]
+    item, toxic = " ".join(prose(random, 12)), [" ".join([*prose(random, 80), INSULTS[0]]) for _ in range(15)]
+    texts = [*clean, clean[1].upper(), f"{' '.join(prose(random, 20_000))} {item}", *toxic]
+    labels = [(number, 1, int(text in toxic)) for number, text in enumerate(texts)]
+    write_corpus(tmp_path, labels=labels, benchmark=[(1, item)])
+    pq.write_table(arrow_table("doc_id bigint, text string", enumerate(texts)), tmp_path / "documents.parquet")
+
+    tokenizer, packed = Tokenizer.from_file(tokenizer_file()), corpus_pipeline.run(spark, str(tmp_path))
+    assert_rows(packed.groupBy("doc_id").sum("n_tokens"), enumerate(len(tokenizer.encode(text)) + 1 for text in clean))
