@@ -16,7 +16,7 @@ from porchlight.operators.cells import CellName, current
 from porchlight.operators.factors import Training
 from porchlight.operators.log_files import NAME_PATTERN
 from porchlight.operators.messages import RUN_LENGTH
-from porchlight.operators.nearest import Search
+from porchlight.operators.vector_cells import Search
 from porchlight.session import start_session
 from porchlight.sources.database import ROWS_PER_WRITE, Database
 from porchlight.sources.scratch import scratch_scope

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from porchlight.jobs.neighbours import SIMILAR_LISTINGS, train_model
 from porchlight.operators import history, nearest
 from porchlight.operators.factors import FactorModel, Training
+from porchlight.operators.pruning import best_cosines
+from porchlight.operators.vector_cells import Search, approximate_neighbours
 from porchlight.plans.defaults import new_store
 from porchlight.plans.history import TOP, listing_lines
 from porchlight.sources.tables import folder_tables
@@ -66,10 +68,10 @@ def closest_to_item(spark: SparkSession, folder: str, k: int = TOP, item_id: int
 def nearest_items(spark: SparkSession, folder: str, k: int = SIMILAR_LISTINGS) -> DataFrame:
     """Exactly the nearest items by cosine for every item, itself included."""
     vectors = nearest.usable(_vectors(spark, folder))
-    return nearest.as_rows(nearest.best_matches(vectors, vectors, k)).toDF("item_id", "rank", "other_id", "cosine")
+    return nearest.as_rows(best_cosines(vectors, k).lists).toDF("item_id", "rank", "other_id", "cosine")
 
 
 def approximate_nearest_items(spark: SparkSession, folder: str, k: int = TOP, seed: int = 0) -> DataFrame:
     """About the nearest other items for every item, for catalogues too large to compare all pairs."""
-    neighbours = nearest.approximate_neighbours(nearest.usable(_vectors(spark, folder)), k, nearest.Search(seed=seed))
+    neighbours = approximate_neighbours(nearest.usable(_vectors(spark, folder)), k, Search(seed=seed))
     return neighbours.toDF("item_id", "rank", "other_id", "cosine")
