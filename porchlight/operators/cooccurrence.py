@@ -7,19 +7,21 @@ similarity of users. Inputs are distinct ``(basket, member)`` rows.
 from collections.abc import Sequence
 from math import ceil
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.operators.fanout import LANE_ROWS, spread_join
-from porchlight.operators.frames import lookup_join, top_per_group, union_all
+from porchlight.kernels.overlap import best_overlaps
+from porchlight.operators.fanout import LANE_ROWS, key_sizes, spread_join
+from porchlight.operators.frames import in_tiles, lookup_join
 from porchlight.operators.sparse import Limits, Product, Rule, multiply
-from porchlight.session import side_by_side
+from porchlight.session import core_count, side_by_side
 from porchlight.sources.scratch import materialize
 
-# The search by groups: the largest group that is paired in full, and how many larger ones a member may follow into the
-# next level before the sparse product takes over. They decide how the work is done and never change a score.
-CROWD = 64
-BEAM = 256
+# Sets per side of a tile in which all pairs are counted, and how many such pairs cost as much as one term.
+SETS_PER_TILE = 16_384
+PAIRS_PER_TERM = 30
 
 # A sketch has 2 ** 16 registers, for a standard error of 0.4%.
 SKETCH_BITS = 16
@@ -43,10 +45,11 @@ def neighbours(members: DataFrame, at_least: int = 1, top: int | None = None, li
 
     Only the full matrix forms every pair of a very large basket, because those pairs are then the result.
     """
-    return _compared(members, members, Rule(at_least=at_least, top=top), limits)
+    return compared(members, members, Rule(at_least=at_least, top=top), limits)
 
 
-def _compared(sources: DataFrame, targets: DataFrame, rule: Rule, limits: Limits = Limits()) -> Product:
+def compared(sources: DataFrame, targets: DataFrame, rule: Rule, limits: Limits = Limits()) -> Product:
+    """How many baskets the members of one set of memberships share with the other members of another."""
     left = sources.selectExpr("member AS source", "basket AS via", "1 AS weight", "member AS skip")
     right = targets.selectExpr("basket AS via", "member AS target", "1 AS value")
     return multiply(left, right, rule, limits)
@@ -78,73 +81,40 @@ def mirrored(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("stack(2, member, other, other, member) AS (member, other)", *rest)
 
 
-def approximate_neighbours(
-    members: DataFrame, k: int, crowd: int = CROWD, beam: int = BEAM, seed: int = 0
-) -> DataFrame:
-    """``(source, rank, target, score)``: the ``k`` best among the members that share two baskets or more.
+def nearest_levels(sources: DataFrame, targets: DataFrame, k: int, at_least: int, limits: Limits) -> DataFrame:
+    """``(source, target, score)``: each source's ``k`` best targets, itself included, and all that tie with them.
 
-    Every member gets the scores of an exact search. Only the choice among equally good neighbours may differ from it.
+    Both sides are rows of ``(member, baskets)``. Where most pairs share something, counting all pairs in tiles is
+    cheaper than forming the terms of the sparse product, and the cheaper way is taken.
+    """
+    left, right = (sets.selectExpr("member", "explode(baskets) AS via") for sets in (sources, targets))
+    (terms,) = key_sizes(left, right, ["via"]).selectExpr("coalesce(sum(joined_rows), 0)").first()
+    if terms * PAIRS_PER_TERM > (asking := sources.count()) * (held := targets.count()):
+        pairs = _all_pairs(sources, targets, asking, held, k, at_least)
+    else:
+        left = left.selectExpr("member AS source", "via", "1 AS weight", "if(false, member, NULL) AS skip")
+        right = right.selectExpr("via", "member AS target", "1 AS value")
+        pairs = multiply(left, right, Rule(at_least=at_least), limits).rows()
+    level = F.expr("rank() OVER (PARTITION BY source ORDER BY score DESC)")
+    return pairs.withColumn("rank", level).where(f"rank <= {k}").drop("rank")
+
+
+def _all_pairs(sources: DataFrame, targets: DataFrame, asking: int, held: int, k: int, at_least: int) -> DataFrame:
+    across = ceil(held / SETS_PER_TILE)
+    down = max(ceil(asking / SETS_PER_TILE), min(ceil(core_count(sources.sparkSession) / across), asking))
+    row, column = f"pmod(xxhash64(member), {down}) * {across}", f"pmod(xxhash64(member), {across})"
+    hashed = "member", "transform(baskets, basket -> xxhash64(basket)) AS baskets"
+    rows = sources.selectExpr(*hashed, f"sequence({row}, {row} + {across - 1}) AS tiles", "true AS asks").union(
+        targets.selectExpr(*hashed, f"sequence({column}, {down * across - 1}, {across})", "false")
+    )
 
-    A *group* is all who are in some set of baskets, starting with single ones. A group of up to ``crowd`` is paired in
-    full. A larger one is split by one more basket until none is left, so two members either meet in a small group or
-    share nothing beyond a large one, of which any ``k`` others are as good. That work is linear in the members however
-    popular the baskets.
+    def count_tile(tile: pa.Table) -> pa.Table:
+        ours, theirs = tile.filter(tile["asks"]), tile.filter(pc.invert(tile["asks"]))
+        return best_overlaps(ours, theirs, min(k, len(tile)), at_least, with_ties=True)
 
-    A member in more than ``beam`` large groups of one level, such as a broker or a crawler, is *busy*. Splitting their
-    groups would take exponential work, so they are instead compared with everyone in their baskets, in both directions.
-    """
-    is_crowd = F.col("size") > max(crowd, k)
-    seats = _with_size(members.selectExpr("*", f"xxhash64({seed}, basket) AS group"))
-    crowded = seats.where(is_crowd).select("member", "basket", "group")
-    reach = reach_of(crowded)
-    seekers = lookup_join(crowded, reach.where("reach > 1"), ["member"]).select("member", "reach", "group")
-
-    met = [_paired(seats.where(~is_crowd)).withColumn("score", F.lit(1))]
-    crowds = [seekers.selectExpr("*", "group AS last", "1 AS level")]
-    overflows = [reach.where(f"reach > {beam}")]
-    further = seekers.selectExpr("member", "group AS next")
-    while not crowds[-1].isEmpty():
-        followed = lookup_join(further, _without(crowds[-1], overflows[-1]), ["member"])
-        columns = "member", "reach", "xxhash64(group, next) AS group", "next AS last", "level + 1 AS level"
-        split = _with_size(followed.where("next > last").selectExpr(*columns))
-        met.append(_paired(split.where(~is_crowd)).withColumn("score", F.lit(0)))
-        crowds.append(split.where(is_crowd).drop("size"))
-        overflows.append(reach_of(crowds[-1]).where(f"reach > {beam}"))
-    busy = materialize(union_all(*overflows).select("member"))
-
-    everyone = union_all(*crowds)
-    leaders = top_per_group(everyone, ["group"], [F.desc("reach"), "member"], k + 1)
-    deepest = top_per_group(everyone, ["member"], [F.desc("level"), "group"], 1).select("member", "group")
-    led = lookup_join(deepest, leaders.selectExpr("group", "member AS other"), ["group"]).where("member != other")
-    met.append(led.selectExpr("least(member, other) AS member", "greatest(member, other) AS other", "0 AS score"))
-
-    ordinary = _without(_without(union_all(*met), busy), busy, "other")
-    pairs = materialize(ordinary.groupBy("member", "other").agg(F.expr("sum(score) AS score")))
-    close = mirrored(plus_shared(pairs, crowded, reach).where("score > 1")).toDF("source", "target", "score")
-    if not busy.isEmpty():
-        close = union_all(close, _best_with_busy(members, busy, k))
-    return top_per_group(close, ["source"], Rule().order, k).select("source", "rank", "target", "score")
-
-
-def _best_with_busy(members: DataFrame, busy: DataFrame, k: int) -> DataFrame:
-    """``(source, target, score)``, exactly: a busy member's ``k`` best of all, and any other's ``k`` best busy ones."""
-    theirs = materialize(lookup_join(members, busy, ["member"], "left_semi"))
-    near = lookup_join(_without(members, busy), theirs.select("basket").distinct(), ["basket"], "left_semi")
-    rule = Rule(at_least=2, top=k)
-    return union_all(_compared(theirs, members, rule).rows(), _compared(materialize(near), theirs, rule).rows())
-
-
-def _without(rows: DataFrame, excluded: DataFrame, column: str = "member") -> DataFrame:
-    return lookup_join(rows, excluded.selectExpr(f"member AS {column}"), [column], "left_anti")
-
-
-def _with_size(seats: DataFrame) -> DataFrame:
-    return materialize(lookup_join(seats, seats.groupBy("group").agg(F.expr("count(*) AS size")), ["group"]))
-
-
-def _paired(seats: DataFrame) -> DataFrame:
-    seats = seats.where("size > 1").select("group", "member")
-    return seats.join(seats.toDF("group", "other"), "group").where("member < other").drop("group")
+    placed = rows.selectExpr("explode(CAST(tiles AS array<int>)) AS tile", "member", "baskets", "asks")
+    kind = dict(sources.dtypes)["member"]
+    return in_tiles(placed, down * across).applyInArrow(count_tile, f"source {kind}, target {kind}, score bigint")
 
 
 def reach_of(members: DataFrame) -> DataFrame:

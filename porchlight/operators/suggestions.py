@@ -4,6 +4,8 @@
 the number of items they share, and they are *close* when it is at least 2.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from porchlight.operators.sparse import Limits, Product, Rule, combined, leading
 from porchlight.sources.scratch import materialize
 
 CLOSE = 2
+# Users whom their nearest classes did not settle go on to this many times as many.
+_WIDENING = 16
 
 
 def holdings_of(history: DataFrame) -> DataFrame:
@@ -72,10 +76,8 @@ def _offers_in_crowds(holdings: DataFrame, popular: DataFrame, unseen: int | Non
     """Offers from the pairs who share an ordinary item, merged with those of each user's class.
 
     Users with the same popular items form a class. Whoever shares no ordinary item with them is equally similar to
-    all of them, so a class gets those offers once. A user then needs only as many of the class's best as the list
-    is long, plus one for each item that they have or that a direct neighbour may claim.
+    all of them, so a class gets those offers once.
     """
-    rule = Rule(strongest=True, top=unseen)
     crowded = materialize(viewers(lookup_join(holdings, popular, ["item_id"], "left_semi")))
     ordinary = materialize(viewers(lookup_join(holdings, popular, ["item_id"], "left_anti")))
     met = materialize(cooccurrence.matrix(ordinary).where("member < other").withColumnRenamed("shared", "score"))
@@ -83,40 +85,79 @@ def _offers_in_crowds(holdings: DataFrame, popular: DataFrame, unseen: int | Non
     close = materialize(cooccurrence.mirrored(close).toDF("source", "target", "score"))
     direct = materialize(offers(close, holdings, None, limits).rows())
 
-    members, shared = _class_offers(holdings, crowded, limits)
-    if not unseen:
-        inherited = spread_join(members, shared, ["class"], limits.lane_rows).where("via != source")
-        return combined(union_all(direct, inherited.drop("class")), rule)
-
-    best = shared.withColumnRenamed("class", "source")
-    best = materialize(combined(best, rule).withColumnRenamed("source", "class"))
-    own, claimed = holdings.selectExpr("user_id AS source", "item_id AS target"), direct.select("source", "target")
-    depths = own.union(claimed).groupBy("source").agg(F.expr(f"{unseen} + count(*) AS depth"))
-    wanted = leading_targets(materialize(members.join(depths, "source")), best, rule).union(claimed)
-    inherited = lookup_join(lookup_join(wanted, members, ["source"]), best, ["class", "target"]).drop("class")
-    entries = combined(union_all(direct, inherited), rule).join(own, own.columns, "left_anti")
-    return top_per_group(entries, ["source"], rule.order, unseen)
-
-
-def _class_offers(holdings: DataFrame, crowded: DataFrame, limits: Limits) -> tuple[DataFrame, DataFrame]:
-    """Each user's ``(source, class)``, and a class's offers by popular items: ``(class, target, score, via, value)``.
-
-    An item keeps its two best neighbours, because the best may be the very user who asks.
+    classes = _Classes.of(crowded)
+    if unseen:
+        return _best_by_threshold(holdings, direct, classes, unseen, limits)
+    akin = cooccurrence.nearest_levels(classes.sets, classes.sets, classes.sets.count() + 1, CLOSE, limits)
+    # An item keeps its two best neighbours, because the best may be the very user who asks.
+    stock = classes.stock(holdings, 2)
+    terms = spread_join(materialize(akin.toDF("class", "other", "score")), stock, ["other"], limits.lane_rows)
+    shared = materialize(top_per_group(terms, ["class", "target"], [F.desc("score"), "via"], 2).drop("other", "rank"))
+    inherited = spread_join(classes.members, shared, ["class"], limits.lane_rows).where("via != source")
+    return combined(union_all(direct, inherited.drop("class")), Rule(strongest=True))
+
+
+class _Classes(NamedTuple):
+    """Each user's ``(source, class)`` and each class's ``(member, baskets)``. A class is named after its first user."""
+
+    members: DataFrame
+    sets: DataFrame
+
+    @classmethod
+    def of(cls, crowded: DataFrame) -> "_Classes":
+        tastes = crowded.groupBy("member").agg(F.expr("sort_array(collect_list(basket)) AS baskets"))
+        tastes = materialize(tastes.where(f"size(baskets) >= {CLOSE}"))
+        sets = materialize(tastes.groupBy("baskets").agg(F.expr("min(member) AS member")))
+        members = lookup_join(tastes.toDF("source", "baskets"), sets.toDF("baskets", "class"), ["baskets"])
+        return cls(materialize(members.drop("baskets")), sets)
+
+    def stock(self, holdings: DataFrame, holders: int) -> DataFrame:
+        """``(other, target, via, value)``: the first so many users of each class who have an item, and their counts."""
+        held = lookup_join(holdings, self.members.toDF("user_id", "other"), ["user_id"])
+        firsts = top_per_group(held, ["other", "item_id"], ["user_id"], holders)
+        return materialize(firsts.selectExpr("other", "item_id AS target", "user_id AS via", "cnt AS value"))
+
+
+def _best_by_threshold(holdings: DataFrame, direct: DataFrame, classes: _Classes, k: int, limits: Limits) -> DataFrame:
+    """Each user's ``k`` best unseen offers, taking classes by falling similarity and stopping once those are settled.
+
+    A class first takes offers from its few nearest only, down to a *threshold* of similarity. Whoever has ``k`` unseen
+    offers at or above it is done, as no other class can offer as much. The rest go on with more classes. A user needs
+    only as many of their class's best as the list is long, plus one for each item that they have or that a direct
+    neighbour may claim.
     """
-    tastes = crowded.groupBy("member").agg(F.expr("sort_array(collect_list(basket)) AS items"))
-    tastes = tastes.where(f"size(items) >= {CLOSE}").withColumn("class", F.expr("sha2(to_json(items), 256)"))
-    tastes = materialize(tastes)
-    seats = materialize(tastes.select("class", "items").distinct().selectExpr("class", "explode(items) AS via"))
-    left = seats.selectExpr("class AS source", "via", "1 AS weight", "string(NULL) AS skip")
-    right = seats.selectExpr("via", "class AS target", "1 AS value")
-    akin = materialize(multiply(left, right, Rule(at_least=CLOSE), limits).rows().toDF("class", "other", "score"))
-
-    held = lookup_join(holdings, tastes.selectExpr("member AS user_id", "class AS other"), ["user_id"])
-    stock = top_per_group(held, ["other", "item_id"], ["user_id"], 2)
-    stock = materialize(stock.selectExpr("other", "item_id AS target", "user_id AS via", "cnt AS value"))
-    terms = spread_join(akin, stock, ["other"], limits.lane_rows)
-    shared = top_per_group(terms, ["class", "target"], [F.desc("score"), "via"], 2).drop("other", "rank")
-    return tastes.selectExpr("member AS source", "class"), materialize(shared)
+    rule, stock = Rule(strongest=True, top=k), classes.stock(holdings, 1)
+    holders = materialize(stock.select("other", "via").distinct())
+    own = holdings.selectExpr("user_id AS source", "item_id AS target")
+    depths = own.union(direct.select(*own.columns)).groupBy("source").agg(F.expr(f"{k} + count(*) AS depth"))
+
+    def best_unseen(*offered: DataFrame) -> DataFrame:
+        entries = combined(union_all(*offered), rule).join(own, own.columns, "left_anti")
+        return top_per_group(entries, ["source"], rule.order, k)
+
+    settled = [best_unseen(direct.join(classes.members, "source", "left_anti"))]
+    users, nearest = materialize(classes.members.join(depths, "source")), k // 2 + 1
+    while not users.isEmpty():
+        asking = materialize(classes.sets.join(users.selectExpr("class AS member").distinct(), "member", "left_semi"))
+        akin = cooccurrence.nearest_levels(asking, classes.sets, nearest, CLOSE, limits)
+        akin = materialize(akin.toDF("source", "other", "weight"))
+        links = materialize(spread_join(akin, holders, ["other"], limits.lane_rows).drop("other"))
+        links = links.withColumn("skip", F.lit(None).cast(holdings.schema["item_id"].dataType))
+        best = multiply(links, stock.select("via", "target", "value"), Rule(strongest=True), limits).rows()
+        best = materialize(best.withColumnRenamed("source", "class"))
+
+        theirs = direct.join(users, "source", "left_semi")
+        wanted = leading_targets(users, best, rule).union(theirs.select(*own.columns))
+        inherited = lookup_join(lookup_join(wanted, users.drop("depth"), ["source"]), best, ["class", "target"])
+        ranked = materialize(best_unseen(theirs, inherited.drop("class")))
+
+        cuts = akin.groupBy(F.col("source").alias("class")).agg(F.count("*").alias("met"), F.min("weight").alias("cut"))
+        doubtful = lookup_join(users, cuts.where(f"met >= {nearest} AND cut > {CLOSE}"), ["class"])
+        lasts = doubtful.join(ranked.where(f"rank = {k}").select("source", "score"), "source", "left")
+        users = materialize(lasts.where("score IS NULL OR score < cut").select(*users.columns))
+        settled.append(ranked.join(users, "source", "left_anti"))
+        nearest *= _WIDENING
+    return union_all(*settled)
 
 
 def from_neighbours(history: DataFrame, limits: Limits = Limits()) -> DataFrame:

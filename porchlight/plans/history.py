@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from porchlight.operators import cooccurrence, history, suggestions
+from porchlight.operators import cooccurrence, history, minhash, suggestions
 from porchlight.sources.tables import folder_tables
 
 TOP = 10
@@ -59,7 +59,7 @@ def user_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def approximate_user_neighbours(spark: SparkSession, folder: str, k: int = TOP, seed: int = 0) -> DataFrame:
     """About the most similar users of each user, without pairing up all viewers of a popular listing."""
-    neighbours = cooccurrence.approximate_neighbours(_users_by_listing(spark, folder), k, seed=seed)
+    neighbours = minhash.approximate_neighbours(_users_by_listing(spark, folder), k, minhash.Banding(seed=seed))
     return neighbours.toDF("user_id", "rank", "other_id", "similarity")
 
 

@@ -5,12 +5,15 @@ from collections import Counter, defaultdict
 from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from porchlight.operators import cooccurrence, history, suggestions
+from porchlight.operators.minhash import Banding, approximate_neighbours
 from porchlight.operators.sparse import Limits
 from porchlight.plans import history as plans
+from porchlight.sources.scratch import materialize
 from tests.helpers import assert_rows, frame
 
 HISTORY = "user_id bigint, item_id bigint, cnt int"
@@ -109,7 +112,7 @@ def test_approximate_neighbours_with_several_popular_listings(spark):
     rows = frame(
         spark, "basket bigint, member bigint", [(item, user) for item, users in viewers.items() for user in users]
     )
-    found = cooccurrence.approximate_neighbours(rows, 10, crowd=20, beam=8).collect()
+    found = approximate_neighbours(rows, 10, Banding(tile=100, exact_terms=100, max_baskets=8, trials=40)).collect()
     assert _recall(found, Counter(pair for users in viewers.values() for pair in permutations(users, 2))) >= 0.9
 
 
@@ -119,7 +122,7 @@ def test_approximate_neighbours_when_every_listing_is_popular(spark, users, list
     viewed = np.random.default_rng(0).random((users, listings)).argsort(axis=1) < 4
     viewed[users - crawlers :] = True
     rows = frame(spark, "member bigint, basket bigint", np.argwhere(viewed).tolist())
-    found = cooccurrence.approximate_neighbours(rows, 10).where("source < 300").collect()
+    found = approximate_neighbours(rows, 10).where("source < 300").collect()
     exact = viewed[:300].astype(int) @ viewed.T - listings * np.eye(300, users, dtype=int)
     assert all(row.score == exact[row.source, row.target] for row in found)
     tenth_best = np.sort(exact)[:, -10]
@@ -129,7 +132,7 @@ def test_approximate_neighbours_when_every_listing_is_popular(spark, users, list
 def _assert_best_scores(spark, viewed: np.ndarray, **sizes: int) -> None:
     """Every user of a user-by-listing matrix gets different neighbours that have their ten best scores."""
     rows = frame(spark, "member bigint, basket bigint", np.argwhere(viewed).tolist())
-    found = cooccurrence.approximate_neighbours(rows, 10, **sizes).collect()
+    found = approximate_neighbours(rows, 10, Banding(**sizes)).collect()
     users, ranks, others, scores = np.array(found).T
     exact = viewed.astype(np.float32) @ viewed.T
     np.fill_diagonal(exact, 0)
@@ -144,7 +147,7 @@ def _assert_best_scores(spark, viewed: np.ndarray, **sizes: int) -> None:
 
 @pytest.mark.parametrize(
     ("brokers", "each", "listings", "sizes"),
-    [(60, 50, 200, {"crowd": 20, "beam": 8}), (200, 8, 16, {"crowd": 20, "beam": 12}), (300, 1100, 4000, {})],
+    [(60, 50, 200, {"exact_terms": 20, "max_baskets": 8}), (200, 8, 16, {"exact_terms": 20}), (300, 1100, 4000, {})],
     ids=["many_listings", "many_pairs_of_listings", "hundreds_of_brokers"],
 )
 def test_brokers_find_and_are_found_by_their_best_neighbours(spark, brokers, each, listings, sizes):
@@ -154,12 +157,49 @@ def test_brokers_find_and_are_found_by_their_best_neighbours(spark, brokers, eac
     _assert_best_scores(spark, viewed, **sizes)
 
 
-def test_a_crowd_that_shares_ten_listings_is_split_to_the_end(spark):
+def test_a_crowd_that_shares_ten_listings_finds_itself(spark):
     """30 users have the same ten listings, and 120 more active ones lack one of those each."""
     viewed = np.ones((150, 12), bool)
     viewed[:30, 10:] = False
     viewed[np.arange(30, 150), np.arange(120) % 10] = False
-    _assert_best_scores(spark, viewed, crowd=20, beam=1000)
+    _assert_best_scores(spark, viewed, exact_terms=20)
+
+
+def _dense_history(spark, users: int, each: int = 12, listings: int = 40):
+    """Users who each have their own choice of a few popular listings, as a matrix of counts and as history."""
+    draw = np.random.default_rng(0)
+    counts = (draw.random((users, listings)).argsort(axis=1) < each) * draw.integers(1, 9, (users, listings))
+    columns = [*np.nonzero(counts), counts[counts > 0].astype(np.int32)]
+    return counts, materialize(spark.createDataFrame(pa.table(columns, ["user_id", "item_id", "cnt"])))
+
+
+def test_bands_are_added_until_the_recall_is_reached(spark, caplog):
+    counts, rows = _dense_history(spark, 6000)
+    banding, viewed = Banding(first_bands=2, tile=500), np.sign(counts)
+    with caplog.at_level("INFO", "porchlight"):
+        found = approximate_neighbours(suggestions.viewers(rows), 10, banding).where("source % 50 = 0").collect()
+    assert "4 bands" in caplog.text and "16 bands" not in caplog.text
+    exact = viewed[::50] @ viewed.T - 99 * np.eye(6000, dtype=np.int8)[::50]
+    assert all(row.score == exact[row.source // 50, row.target] for row in found)
+    tenth_best = np.sort(exact)[:, -10]
+    assert 0.9 <= sum(row.score >= tenth_best[row.source // 50] for row in found) / (10 * len(exact)) < 1
+    again = approximate_neighbours(suggestions.viewers(rows.repartition(3)), 10, banding)
+    assert_rows(again.where("source % 50 = 0"), found)
+
+
+@pytest.mark.parametrize(("users", "each", "listings"), [(8000, 12, 40), (3000, 3, 200), (400, 10, 16)])
+def test_the_threshold_search_equals_comparing_all_users(spark, users, each, listings):
+    """The last case leaves only six listings unseen, so no threshold ever settles anyone."""
+    counts, rows = _dense_history(spark, users, each, listings)
+    expected, viewed = [], np.sign(counts)
+    for user in range(0, users, 50):
+        offered = (viewed @ viewed[user])[:, None] * viewed
+        givers = offered.argmax(axis=0)
+        unseen = [(item, givers[item]) for item in np.flatnonzero(1 - viewed[user]) if offered[:, item].max() > 1]
+        best = sorted((-offered[giver, item], -counts[giver, item], item, giver) for item, giver in unseen)[:10]
+        expected += [(user, rank, item, giver, -s, -n) for rank, (s, n, item, giver) in enumerate(best, 1)]
+    found = suggestions.unseen_from_neighbours(rows, 10, Limits(lane_rows=users * each // listings // 2))
+    assert_rows(found.where("user_id % 50 = 0"), expected)
 
 
 def test_approximate_user_neighbours(spark, data):
