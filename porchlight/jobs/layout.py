@@ -27,13 +27,16 @@ CITY_DEMANDS = Table(
     ("user_id", "city_id"),
     "user_id",
 )
-LAST_DEMANDS = Table("last_demands", f"{_texts('user_id', *DEMAND_MEMBERS)}, updated_at timestamp_ntz", ("user_id",))
+LAST_DEMANDS = Table(
+    "last_demands", f"{_texts('user_id', *DEMAND_MEMBERS)}, updated_at timestamp_ntz", ("user_id",), "user_id"
+)
+SCORED_LINES = Table("scored_lines", "first_id bigint, last_id bigint, searches boolean, views boolean")
 GATES = Table("gates", "user_id string, source string, event_day date, line_id bigint", found_by="user_id")
 CHANGED_USERS = Table(
     "changed_users",
     "version bigint, user_id string, city_id string, n_requests bigint, first_line_id bigint, last_line_id bigint",
 )
-DECAYED_USERS = Table("decayed_users", "row_key string, night date", ("row_key",))
+DECAYED_USERS = Table("decayed_users", "row_key string, night date", ("row_key",), "row_key")
 
 # The listing index, one table per kind so that each can be rebuilt alone.
 OWN_INDEX = Table("own_listings", INDEX_SCHEMA, ("inventory_id",), "inventory_id")
@@ -50,9 +53,17 @@ RAW_LOG = Table("raw_log", "line_id bigint, log_day date, line_no bigint, line s
 FILE_LENGTHS = Table("file_lengths", "log_day date, n_lines bigint", ("log_day",))
 QUARANTINE = Table("quarantine", "line_id bigint, log_day date, outcome string, line string", ("line_id",))
 
-# A topic's consumer: the lines that it took, the messages that it has had, and those of incomplete shipments.
-RELAYED_LOG = Table("relayed_log", "log_day date, file_no int, line_no bigint, line string")
-RECEIVED_MESSAGES = Table("received_messages", "first_line_id bigint", found_by="first_line_id")
+# A reader of log files: the ledger of the finished files that it took, and how far it has followed growing ones.
+LOG_FILES = Table(
+    "log_files", "log_day date, file_no bigint, n_lines bigint, digest bigint, lines_before bigint, file_name string"
+)
+FILE_POSITIONS = Table("file_positions", "log_day date, n_bytes bigint, n_lines bigint")
+
+# A topic's consumer: the lines that it took, what it has had, what it could not read, and incomplete shipments.
+RELAYED_LOG = Table("relayed_log", "log_day date, file_no bigint, line_no bigint, line string, line_id bigint")
+RECEIVED_MESSAGES = Table("received_messages", "first_line_id bigint, digest bigint", found_by="first_line_id")
+RECEIVED_OFFSETS = Table("received_offsets", "partition int, first_id bigint, last_id bigint")
+UNREADABLE_MESSAGES = Table("unreadable", "partition int, offset bigint, reason string, key binary, value binary")
 WAITING_MESSAGES = Table("waiting_messages", MESSAGE_SCHEMA)
 
 # Running co-occurrence: who has viewed what, and the half of each matrix with member < other.
@@ -63,5 +74,18 @@ PAIRS = Table("pairs", f"{_texts('feed', 'member', 'other')}, shared bigint", ("
 FACTORS = Table("factors", "side string, id bigint, n_ratings bigint, features array<float>")
 PREDICTIONS = Table("predictions", "user_id bigint, item_id bigint, prediction double")
 SUGGESTIONS = Table("suggestions", "user_id bigint, rank int, item_id bigint, score double")
+TUNING_REPORT = Table(
+    "tuning_report",
+    "candidate int, n_factors int, regularisation double, training_rmse double, rmse double, baseline_rmse double, "
+    "n_unscored bigint, is_best boolean",
+)
+HELD_OUT_PREDICTIONS = Table(
+    "held_out_predictions", "candidate int, user_id bigint, item_id bigint, rating double, prediction double"
+)
+
+# The listings whose tags suit each user best, by city.
+TAG_SUGGESTIONS = Table(
+    "tag_suggestions", "user_id string, city string, rank int, inventory_id bigint, is_marketing int, score bigint"
+)
 
 ALL_TABLES = tuple(value for value in tuple(globals().values()) if isinstance(value, Table))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from porchlight.functions.tokens import TokenCipher
-from porchlight.jobs import cells, index, profiles
-from porchlight.jobs.layout import CELLS, CITY_DEMANDS, GATES, LAST_DEMANDS, SCORES, SEEN
+from porchlight.jobs import cells, content, index, profiles
+from porchlight.jobs.layout import CELLS, CITY_DEMANDS, GATES, LAST_DEMANDS, SCORES, SEEN, TAG_SUGGESTIONS
 from porchlight.operators import decay, listings, profile_cells, ranking, scoring
 from porchlight.operators.activity import tags_of
 from porchlight.plans.behaviour import liked_listings
@@ -171,3 +171,10 @@ def fitting_listings(spark: SparkSession, folder: str, k: int = 30) -> DataFrame
     tables = folder_tables(spark, folder)
     indexed = index.own_rows(tables).union(listings.marketing_index(tables["marketing_inventory"]))
     return ranking.fitting_listings(ranking.strongest_needs(stored_profile(spark, folder)), indexed, k)
+
+
+def matching_listings(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Publish the listings on sale whose tags carry the most of each user's points, by city, and read them back."""
+    target = new_store(spark, "suggestions")
+    content.suggest_by_tags(imported_store(spark, folder, SCORES), folder_tables(spark, folder), target, k)
+    return target.read(TAG_SUGGESTIONS)

@@ -5,10 +5,13 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from porchlight.jobs.layout import FACTORS
+from porchlight.jobs.layout import FACTORS, HELD_OUT_PREDICTIONS
 from porchlight.jobs.neighbours import load_model, train_model
+from porchlight.jobs.tuning import tune_model
 from porchlight.operators import factors, nearest
 from porchlight.operators.factors import Training
+from porchlight.operators.pruning import best_cosines, best_products
+from porchlight.operators.vector_cells import Search, approximate_neighbours
 from porchlight.plans import factors as plans
 from tests.helpers import assert_rows, frame
 
@@ -56,13 +59,43 @@ def _recall(found, vectors: dict) -> float:
     return hits / wanted
 
 
+def _assert_best(found, scores: np.ndarray, k: int) -> None:
+    best = np.argsort(-np.round(scores, 9), axis=1, kind="stable")[:, :k]
+    expected = [(i, rank, int(j)) for i, row in enumerate(best) for rank, j in enumerate(row, 1)]
+    assert_rows(nearest.as_rows(found).drop("score"), expected)
+
+
+@pytest.mark.parametrize(("spread", "least_skipped"), [(1.5, 0.8), (0, 0)], ids=["long_tail", "equal_norms"])
+def test_bands_of_short_items_are_skipped_without_changing_a_row(spark, spread, least_skipped):
+    draw = np.random.default_rng(0)
+    items = draw.choice([-1.0, 1.0], (3000, 6)) * np.ceil(10 * draw.lognormal(0, spread, (3000, 1)))
+    queries = np.vstack([draw.integers(-3, 4, (200, 6)), np.zeros((1, 6))])
+    found = best_products(*(frame(spark, VECTORS, enumerate(side.tolist())) for side in (queries, items)), 5, 50)
+    _assert_best(found.lists, queries @ items.T, 5)
+    assert least_skipped <= found.skipped < 1
+
+
+@pytest.mark.parametrize(("spread", "least_skipped"), [(0.05, 0.7), (20, 0)], ids=["clustered", "diffuse"])
+def test_distant_cells_are_skipped_without_changing_a_row(spark, spread, least_skipped):
+    draw = np.random.default_rng(0)
+    points = draw.normal(size=(30, 12))[draw.integers(30, size=2000)] + spread * draw.normal(size=(2000, 12))
+    points[::4] = points[0]
+    odd_ones = [(-1, [0.0] * 12), (-2, [1.0]), (-3, [-2.0])]
+    found = best_cosines(frame(spark, VECTORS, [*enumerate(points.tolist()), *odd_ones]), 7, block=150)
+    _assert_best(found.lists.where("source >= 0"), _cosines(points), 7)
+    others = [(-1, list(range(-1, 6))), (-2, [-2, -3]), (-3, [-3, -2])]
+    assert_rows(found.lists.where("source < 0").select("source", "entries.target"), others)
+    assert least_skipped <= found.skipped < 1
+
+
+@pytest.mark.parametrize("block", [nearest.BLOCK, 300])
 @pytest.mark.parametrize("spread", [0.2, 20.0], ids=["clustered", "diffuse"])
-def test_the_approximate_search_tunes_itself(spark, spread):
+def test_the_approximate_search_tunes_itself(spark, spread, block):
     draw = np.random.default_rng(0)
     points = draw.normal(size=(30, 24))[draw.integers(30, size=2000)] + spread * draw.normal(size=(2000, 24))
     vectors = dict(enumerate([*points.tolist(), *[points[0].tolist()] * 100, [1.0, 2.0], [2.0, 1.0], [7.0]]))
-    found = nearest.approximate_neighbours(frame(spark, VECTORS, vectors.items()), 10).collect()
-    assert _recall(found, vectors) >= 0.85
+    found = approximate_neighbours(frame(spark, VECTORS, vectors.items()), 10, block=block).collect()
+    assert _recall(found, vectors) >= 0.9
 
 
 def test_a_model_lists_its_similar_items_approximately(spark):
@@ -70,7 +103,7 @@ def test_a_model_lists_its_similar_items_approximately(spark):
     model = factors.FactorModel(frame(spark, FACTORS.schema, [("item", n, 1, point) for n, point in enumerate(points)]))
     exact, rough = (
         set(nearest.as_rows(model.similar_items(5, search)).select("id", "other_id").collect())
-        for search in (None, nearest.Search(recall=0.95))
+        for search in (None, Search(recall=0.95))
     )
     assert len(rough) == len(exact)
     assert len(rough & exact) >= 0.9 * len(exact)
@@ -78,7 +111,7 @@ def test_a_model_lists_its_similar_items_approximately(spark):
 
 def test_approximate_nearest_items(spark, data):
     vectors = {key: vector for key, vector, _ in data.rows("usable_vectors")}
-    assert _recall(plans.approximate_nearest_items(spark, data.folder).collect(), vectors) >= 0.8
+    assert _recall(plans.approximate_nearest_items(spark, data.folder).collect(), vectors) >= 0.9
 
 
 @pytest.fixture(scope="module")
@@ -145,3 +178,29 @@ def test_a_kept_model_predicts_held_out_ratings_of_wide_ids(spark, store):
 def test_no_ratings_give_an_empty_model(spark):
     model = factors.fit(frame(spark, RATINGS), SMALL)
     assert model.factors.isEmpty() and model.suggest(3).isEmpty()
+
+
+def test_tuning_keeps_the_candidate_that_predicts_held_out_ratings_best(spark, store):
+    tastes, traits = np.random.default_rng(0).integers(1, 4, (2, 30, 2))
+    ratings = [(u + 2**62, i + 2**62, int(tastes[u] @ traits[i])) for u in range(30) for i in range(30)] + [(0, 5, 1)]
+    held_out = {(user, item): rating for user, item, rating in ratings[:-1] if (user + item) % 5 == 0}
+    trainings = [Training(2, 3, regularisation) for regularisation in (50.0, 0.01, 5.0)]
+    report = sorted(tune_model(frame(spark, RATINGS, ratings), store, trainings).collect())
+    assert [(row.is_best, row.n_unscored) for row in report] == [(False, 1), (True, 1), (False, 1)]
+
+    predicted = {row[1:3]: row.prediction for row in store.read(HELD_OUT_PREDICTIONS).where("candidate = 2").collect()}
+    mean = np.mean([rating for user, item, rating in ratings if (user + item) % 5])
+    errors = np.array([(predicted[pair] - rating, mean - rating) for pair, rating in held_out.items()])
+    assert [report[1].rmse, report[1].baseline_rmse] == pytest.approx(np.sqrt(np.mean(errors**2, axis=0)))
+    assert report[1].training_rmse < report[0].training_rmse
+    assert sum(row.n_ratings for row in load_model(store).factors.collect()) == 2 * len(ratings)
+
+    altered = [(user, item, rating + 7 * ((user, item) in held_out)) for user, item, rating in ratings]
+    tune_model(frame(spark, RATINGS, altered), store, trainings[1:2])
+    again = {row[1:3]: row.prediction for row in store.read(HELD_OUT_PREDICTIONS).collect()}
+    assert again == pytest.approx(predicted, abs=1e-3)
+
+
+def test_tuning_without_ratings_keeps_an_empty_model(spark, store):
+    assert_rows(tune_model(frame(spark, RATINGS), store, [SMALL]), [(1, 4, 0.01, None, None, None, 0, True)])
+    assert load_model(store).factors.isEmpty()
