@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from porchlight import rules
 from porchlight.functions.tokens import TokenCipher
-from porchlight.jobs import cells, index, logs, neighbours, profiles
+from porchlight.jobs import cells, content, index, logs, neighbours, nights, profiles, tuning
 from porchlight.jobs.layout import ALL_TABLES
 from porchlight.operators.cells import CellName, current
 from porchlight.operators.factors import Training
@@ -22,14 +22,14 @@ from porchlight.sources.database import ROWS_PER_WRITE, Database
 from porchlight.sources.scratch import scratch_scope
 from porchlight.sources.store import Store
 from porchlight.sources.tables import Tables, catalog_tables, folder_tables
+from porchlight.streaming import logs as log_streams
 from porchlight.streaming import sources
 from porchlight.streaming.batches import DEFAULT_INTERVAL, UNTIL_CAUGHT_UP, Interval
 from porchlight.streaming.cooccurrence import start_cooccurrence
 from porchlight.streaming.index import start_index_stream
-from porchlight.streaming.logs import LogPosition, save_position, start_ingest, start_relay, start_shipper
 from porchlight.streaming.profiles import start_profile_stream
 from porchlight.streaming.service import ProfileService
-from porchlight.streaming.topics import LATEST, STARTS, FolderTopic, KafkaTopic, Subscription, Topic
+from porchlight.streaming.topics import LATEST, STARTS, Feed, FolderTopic, KafkaTopic, RecordFolder, Subscription, Topic
 
 Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], None]
@@ -43,12 +43,17 @@ def _cell_name(text: str) -> CellName:
     return family, qualifier
 
 
+def _start(text: str) -> str | dict[int, int]:
+    return text if text in STARTS else dict(map(int, place.split(":")) for place in text.split(","))
+
+
 _OPTIONS = {
     "tables": {"required": True, "help": "a folder of <name>.parquet tables, or catalog:<database>"},
     "history": {"required": True, "help": "history text files: a path or a glob"},
     "logs": {"required": True, "help": "the folder in which finished log files appear"},
     "changes": {"required": True, "help": "the folder in which Parquet files of listing versions appear"},
-    "topic": {"required": True, "help": "a folder, or kafka://<servers>/<topic>"},
+    "topic": {"required": True, "help": "a folder, kafka://<servers>/<topic> or, to read from, records:<folder>"},
+    "files": {"required": True, "help": "the path of the daily files, such as /logs/access.%%Y%%m%%d.log"},
     "store": {"required": True, "help": "the folder of the store that the job works on"},
     "target": {"required": True, "help": "the folder to write to"},
     "checkpoint": {"required": True, "help": "the folder in which the stream saves its position"},
@@ -64,13 +69,18 @@ _OPTIONS = {
     "factors": {"type": int, "default": Training.factors, "help": "the length of a factor vector"},
     "iterations": {"type": int, "default": Training.iterations, "help": "passes of alternating least squares"},
     "regularisation": {"type": float, "default": Training.regularisation, "help": "how strongly factors shrink"},
+    "sizes": {"type": int, "nargs": "+", "default": tuning.SIZES, "help": "the lengths of factor vectors to try"},
+    "regularisations": {"type": float, "nargs": "+", "default": tuning.REGULARISATIONS, "help": "the ones to try"},
     "seed": {"type": int, "default": Training.seed, "help": "the same seed gives the same model"},
     "rows-per-write": {"type": int, "default": ROWS_PER_WRITE, "help": "rows sent to the database at once"},
     "cell": {"type": _cell_name, "metavar": "FAMILY:QUALIFIER", "help": "another name for the neighbours' cell"},
     "suggestions-cell": {"type": _cell_name, "default": rules.USER_SUGGESTIONS_CELL, "metavar": "FAMILY:QUALIFIER"},
     "pattern": {"default": NAME_PATTERN, "help": "log file names, with groups for the day and the file's number"},
     "from-day": {"type": date.fromisoformat, "help": "pass over the files before this day"},
-    "start": {"choices": STARTS, "default": LATEST, "help": "where in the topic a first start begins"},
+    "from-line": {"type": int, "default": 1, "help": "pass over that day's lines before this one"},
+    "pause": {"type": float, "default": log_streams.POLLING_PAUSE, "help": "seconds between looks at the files"},
+    "start": {"type": _start, "default": LATEST, "help": "a first start: earliest, latest or <partition>:<offset>,..."},
+    "parts": {"type": int, "default": 1, "help": "commit in at least this many parts"},
     "batch-size": {"type": int, "help": "the most files, or Kafka messages, in one batch"},
     "publish-cells": {"action": "store_true", "help": "keep the store's JSON cells current too"},
     "marks": {"help": "the store that keeps the mark; by default the index's own"},
@@ -107,6 +117,11 @@ def _topic(options: Options) -> Topic:
     return FolderTopic(options.topic)
 
 
+def _feed(options: Options) -> Feed:
+    kind, _, folder = options.topic.partition(":")
+    return RecordFolder(folder) if kind == "records" else _topic(options)
+
+
 def _subscription(options: Options) -> Subscription:
     return Subscription(options.checkpoint, options.start, options.batch_size)
 
@@ -163,6 +178,14 @@ def train_model(spark: SparkSession, options: Options) -> None:
     neighbours.train_from_history(options.history, Store(spark, options.model), chosen)
 
 
+@_command("history", "model", "sizes", "regularisations", "seed")
+def tune_model(spark: SparkSession, options: Options) -> None:
+    """Keep the factor model whose settings predict held-out ratings best, and print how each candidate did."""
+    trainings = tuning.candidates(options.sizes, options.regularisations, options.seed)
+    report = tuning.tune_from_history(options.history, Store(spark, options.model), trainings)
+    report.orderBy("candidate").show(len(trainings))
+
+
 @_command("model", "pairs", "target")
 def predict_ratings(spark: SparkSession, options: Options) -> None:
     """Predict a rating for each pair of user and listing with a kept model."""
@@ -178,6 +201,13 @@ def suggest_listings(spark: SparkSession, options: Options) -> None:
     print(f"{neighbours.suggest_listings(model, target, options.length, users)} rows written")
 
 
+@_command("store", "tables", "target", "length")
+def suggest_by_tags(spark: SparkSession, options: Options) -> None:
+    """Suggest, in each of a user's cities, the listings on sale whose tags carry the most of their points."""
+    store, target = Store(spark, options.store), Store(spark, options.target)
+    print(f"{content.suggest_by_tags(store, _tables(spark, options), target, options.length)} rows written")
+
+
 @_command("tables", "target")
 def export_history(spark: SparkSession, options: Options) -> None:
     """Write the listing and community history files from the access log."""
@@ -231,10 +261,19 @@ def replay_log(spark: SparkSession, options: Options) -> None:
     profiles.replay_log(_tables(spark, options), _cipher(), Store(spark, options.store), rates=_rates(options))
 
 
-@_command("store", "night", "rate")
+@_command("store", "night", "rate", "parts")
 def decay_profiles(spark: SparkSession, options: Options) -> None:
-    """Decay a profile store for a night and for any that were missed before it."""
-    print(f"{profiles.decay_through(Store(spark, options.store), options.night, _rates(options))} nights applied")
+    """Decay a profile store for a night and for any that were missed before it, or finish a decay that was stopped."""
+    count = nights.decay_through(Store(spark, options.store), options.night, _rates(options), options.parts)
+    print(f"{count} nights applied")
+
+
+@_command("store", "user", "rate")
+def decay_user(spark: SparkSession, options: Options) -> None:
+    """Decay one user of a profile store once, apart from the nights."""
+    if options.user is None:
+        raise SystemExit("name the user with --user")
+    nights.decay_user(Store(spark, options.store), options.user, _rates(options))
 
 
 @_command("store", "night", "rate", "user")
@@ -247,14 +286,23 @@ def decay_cells(spark: SparkSession, options: Options) -> None:
 def ship_log(spark: SparkSession, options: Options) -> None:
     """Follow the log files and publish their lines to a topic."""
     source, topic = _log_files(spark, options), _topic(options)
-    start_shipper(source, topic, options.checkpoint, options.run_length, _interval(options)).awaitTermination()
+    shipper = log_streams.start_shipper(source, topic, options.checkpoint, options.run_length, _interval(options))
+    shipper.awaitTermination()
+
+
+@_command("files", "topic", "store", "from-day", "from-line", "run-length", "pause", "once")
+def tail_log(spark: SparkSession, options: Options) -> None:
+    """Publish each line of the day's log file to a topic as soon as it is complete; the store keeps the position."""
+    start = sources.LogPosition(options.from_day or date.min, options.from_line)
+    inputs = options.files, _topic(options), Store(spark, options.store), start, options.run_length
+    log_streams.start_follower(*inputs, UNTIL_CAUGHT_UP if options.once else options.pause).awaitTermination()
 
 
 @_command("topic", "store", "checkpoint", "start", "batch-size", "interval", "once")
 def relay_log(spark: SparkSession, options: Options) -> None:
     """Append the lines in a topic to a raw table, each once."""
     store = Store(spark, options.store)
-    start_relay(_topic(options), store, _subscription(options), _interval(options)).awaitTermination()
+    log_streams.start_relay(_feed(options), store, _subscription(options), _interval(options)).awaitTermination()
 
 
 @_command("logs", "store", "checkpoint", "pattern", "from-day", "batch-size", "interval", "once")
@@ -262,14 +310,15 @@ def ingest_log(spark: SparkSession, options: Options) -> None:
     """Follow the log files straight into a raw table."""
     store = Store(spark, options.store)
     if options.from_day:
-        save_position(store, LogPosition(options.from_day))
-    start_ingest(_log_files(spark, options), store, options.checkpoint, _interval(options)).awaitTermination()
+        log_streams.save_position(store, sources.LogPosition(options.from_day))
+    source = _log_files(spark, options)
+    log_streams.start_ingest(source, store, options.checkpoint, _interval(options)).awaitTermination()
 
 
 @_command("topic", "tables", "store", "checkpoint", "start", "batch-size", "publish-cells", "interval", "once")
 def stream_profiles(spark: SparkSession, options: Options) -> None:
-    """Keep a profile store current from a topic of log lines."""
-    source = sources.log_topic(spark, _topic(options), _subscription(options))
+    """Keep a profile store current from a topic of log lines, the shipper's or another producer's."""
+    source = sources.log_topic(spark, _feed(options), _subscription(options))
     inputs = source, _tables(spark, options), _cipher(), Store(spark, options.store), options.checkpoint
     start_profile_stream(*inputs, _interval(options), publish_cells=options.publish_cells).awaitTermination()
 

@@ -49,7 +49,7 @@ def decay_profiles(store: Store, night: date, rates: Rates = DECAY_RATES, user_i
     """
     with store.transaction() as work:
         if PUBLISHES_CELLS in work.marks:
-            raise ValueError("the profile stream would undo this decay; decay the store's profiles instead")
+            raise ValueError("the profile stream would undo this decay; use jobs.nights on a live store")
         if work.marks.get(DECAYED_THROUGH, "") >= night.isoformat():
             return
         done = work.read(DECAYED_USERS).where(F.col("night") >= night)

@@ -1,13 +1,14 @@
 """Batch jobs on a profile store.
 
-Each job commits its scores together with the memory of what it scored, so a stop cannot separate the two.
+Each job commits its scores together with the memory of what it scored and, in a store that publishes them, with their
+JSON cells, so a stop cannot separate the three.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, timedelta
 from functools import partial
 from itertools import batched
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,10 @@ from porchlight.functions.tokens import TokenCipher
 from porchlight.jobs import cells
 from porchlight.jobs.cells import DECAYED_THROUGH, PUBLISHES_CELLS
 from porchlight.jobs.layout import CELLS, CITY_DEMANDS, GATES, LAST_DEMANDS, SCORES, SEEN
-from porchlight.operators import access_log, activity, decay, demands, ledger, listings, profile_cells, scoring, seen
+from porchlight.jobs.nights import between_nights
+from porchlight.jobs.publishing import CELL_FORMS, publish
+from porchlight.jobs.scored_lines import SEARCHES, VIEWS, Lines
+from porchlight.operators import access_log, activity, demands, ledger, listings, profile_cells, scoring, seen
 from porchlight.operators.activity import Activity, Memory, tags_of
 from porchlight.operators.frames import lookup_join, union_all
 from porchlight.rules import DECAY_RATES, POINTS, Points, Rates
@@ -28,40 +32,34 @@ from porchlight.sources.store import Snapshot, Store, Table, Transaction
 from porchlight.sources.tables import Tables
 
 DAYS_PER_COMMIT = 31
+ALL_PARTS = tuple(CELL_FORMS)
 
 _REPLAYED_THROUGH = "replayed_through"
 
 
-class _CellForm(NamedTuple):
-    read: Callable[[DataFrame], DataFrame]
-    write: Callable[[DataFrame], DataFrame]
-
-
-_CELL_FORMS = {
-    SCORES: _CellForm(profile_cells.read_scores, profile_cells.write_scores),
-    SEEN: _CellForm(profile_cells.read_seen, profile_cells.write_seen),
-    CITY_DEMANDS: _CellForm(profile_cells.read_city_demands, profile_cells.write_city_demands),
-    LAST_DEMANDS: _CellForm(profile_cells.read_last_demands, profile_cells.write_last_demands),
-    GATES: _CellForm(profile_cells.read_gates, profile_cells.write_gates),
-}
-ALL_PARTS = tuple(_CELL_FORMS)
+@contextmanager
+def _changing(store: Store) -> Iterator[Transaction]:
+    """A transaction on all users, after any open night, whose changes reach the published cells."""
+    with between_nights(store) as work:
+        yield work
+        publish(work)
 
 
 def import_cells(current_cells: DataFrame, store: Store, parts: Sequence[Table] = ALL_PARTS) -> None:
     """Fill a profile store, or some of its tables, from JSON cells."""
-    with store.transaction() as work:
+    with _changing(store) as work:
         _import(work, current_cells, parts)
 
 
 def _import(work: Transaction, current_cells: DataFrame, parts: Sequence[Table]) -> None:
     def fill(table: Table) -> None:
-        work.replace(table, _CELL_FORMS[table].read(current_cells))
+        work.replace(table, CELL_FORMS[table].read(current_cells))
 
     side_by_side(work.spark, *(partial(fill, table) for table in parts))
 
 
 def _exported(stored: Snapshot, parts: Sequence[Table]) -> DataFrame:
-    return union_all(*(_CELL_FORMS[table].write(stored.read(table)) for table in parts))
+    return union_all(*(CELL_FORMS[table].write(stored.read(table)) for table in parts))
 
 
 def export_cells(store: Store, target: Store, parts: Sequence[Table] = ALL_PARTS) -> None:
@@ -72,8 +70,7 @@ def export_cells(store: Store, target: Store, parts: Sequence[Table] = ALL_PARTS
 def start_publishing(store: Store) -> None:
     """Make a store hold both the JSON cells that the app reads and the typed tables behind them.
 
-    Whichever side it lacks is derived from the other. From then on, streamed batches and nightly decays change both
-    in one commit.
+    Whichever side it lacks is derived from the other. From then on, every job changes both in one commit.
     """
     with store.transaction() as work:
         if PUBLISHES_CELLS not in work.marks:
@@ -83,61 +80,27 @@ def start_publishing(store: Store) -> None:
             work.marks[PUBLISHES_CELLS] = 1
 
 
-def publish_changes(work: Transaction, happened: Activity) -> None:
-    """Rewrite the cells that an activity changed, and no others, once its typed rows are written."""
-    owners = {
-        SCORES: activity.firing_requests(happened).select("user_id"),
-        SEEN: happened.seen_changes.select(*seen.SET_KEY),
-        CITY_DEMANDS: happened.demands.select("user_id"),
-        GATES: happened.gates.select(*seen.SET_KEY),
-    }
-    after, changed = work.outcome(), []
-    for table, whose in owners.items():
-        rows = after.read(table, happened.audience).join(whose.distinct(), whose.columns, "left_semi")
-        changed.append(_CELL_FORMS[table].write(rows))
-    work.upsert(CELLS, cells.written_now(union_all(*changed)))
-
-
 def _add(work: Transaction, gains: DataFrame) -> None:
     work.upsert(SCORES, scoring.raised(work.read(SCORES), gains))
 
 
-def _unscored_lines(work: Transaction, tables: Tables, action: str) -> DataFrame:
-    """The lines after the last one that was scored for an action, moving that mark to the log's end."""
-    mark, log = _line_mark(action), tables["access_log"]
-    if mark in work.marks:
-        log = log.where(F.col("line_id") > work.marks[mark])
-    return _up_to_the_end(work, log, action)
-
-
-def _up_to_the_end(work: Transaction, log: DataFrame, *actions: str) -> DataFrame:
-    """The lines that the log has now, which are recorded as scored for the actions."""
-    (last,) = log.selectExpr("max(line_id)").first()
-    if last is not None:
-        work.marks |= dict.fromkeys(map(_line_mark, actions), last)
-    return log.where(F.col("line_id") <= last)
-
-
-def _line_mark(action: str) -> str:
-    return f"last_{action}_line"
-
-
 def score_searches(tables: Tables, cipher: TokenCipher, store: Store, points: Points = POINTS) -> None:
-    """Add each search that was logged since the last run to its user's needs and tag scores."""
-    with store.transaction() as work:
-        lines = _unscored_lines(work, tables, "search")
-        searches = access_log.searches(access_log.valid_requests(lines, cipher, access_log.is_list_search()))
-        _add(work, scoring.gains(scoring.search_actions(searches), points))
+    """Add each search that the store has not scored yet to its user's needs and tag scores."""
+    with _changing(store) as work:
+        lines = Lines.of(tables["access_log"], [SEARCHES]).unscored(work)
+        searches = access_log.searches(lines.requests(cipher, access_log.is_list_search()))
+        gains = scoring.gains(scoring.search_actions(searches), points)
+        side_by_side(store.spark, partial(_add, work, gains), partial(lines.record, work))
 
 
 def score_views(tables: Tables, cipher: TokenCipher, store: Store, points: Points = POINTS) -> None:
-    """Add each detail-page view that was logged since the last run to its user's needs and tag scores."""
+    """Add each detail-page view that the store has not scored yet to its user's needs and tag scores."""
     articles = listings.article_listings(tables["article"])
-    with store.transaction() as work:
-        lines = _unscored_lines(work, tables, "view")
-        views = access_log.views(access_log.valid_requests(lines, cipher, access_log.is_view()), articles)
+    with _changing(store) as work:
+        lines = Lines.of(tables["access_log"], [VIEWS]).unscored(work)
+        views = access_log.views(lines.requests(cipher, access_log.is_view()), articles)
         actions = scoring.listing_actions(views.withColumn("action", F.lit("view")), tags_of(tables))
-        _add(work, scoring.gains(actions, points))
+        side_by_side(store.spark, partial(_add, work, scoring.gains(actions, points)), partial(lines.record, work))
 
 
 def _merge_sets(work: Transaction, current: DataFrame, sources: Sequence[str]) -> DataFrame:
@@ -147,7 +110,7 @@ def _merge_sets(work: Transaction, current: DataFrame, sources: Sequence[str]) -
 
 def update_seen(current: DataFrame, store: Store) -> DataFrame:
     """Replace the stored sets that the current ones add to, without scoring, and return the new members."""
-    with store.transaction() as work:
+    with _changing(store) as work:
         return _merge_sets(work, current, seen.LIKE_SOURCES + seen.SNAPSHOT_SOURCES)
 
 
@@ -159,7 +122,7 @@ def _score_new(work: Transaction, current: DataFrame, sources: Sequence[str], ta
 def score_likes(tables: Tables, store: Store, points: Points = POINTS) -> None:
     """Score the own and marketing listings that were liked since the last run. Withdrawing a like subtracts nothing."""
     current = seen.like_sets(seen.liked_listings(tables["member_likes"], tables["article"]))
-    with store.transaction() as work:
+    with _changing(store) as work:
         _score_new(work, current, seen.LIKE_SOURCES, tables, points)
 
 
@@ -169,7 +132,7 @@ def score_snapshot(tables: Tables, store: Store, source: str, today: date, point
     snapshot = tables["user_daily"].where(F.col("p_dt") == yesterday)
     days = snapshot.where("user_id IS NOT NULL").select(F.expr("string(user_id)"), F.lit(source), F.lit(today))
     days = days.toDF("user_id", "source", "event_day").distinct()
-    with store.transaction() as work:
+    with _changing(store) as work:
         unrecorded = days.join(work.read(GATES), days.columns, "left_anti")
         side_by_side(
             store.spark,
@@ -184,13 +147,13 @@ def _changed_demands(stored: Snapshot, tables: Tables) -> DataFrame:
 
 def record_demands(tables: Tables, store: Store) -> None:
     """Count every new or changed demand as scored, without scoring it."""
-    with store.transaction() as work:
+    with _changing(store) as work:
         work.upsert(CITY_DEMANDS, profile_cells.as_city_demands(_changed_demands(work, tables)))
 
 
 def score_demands(tables: Tables, store: Store, points: Points = POINTS) -> None:
     """For each new or changed demand, a user's in city order: wipe the interest in that city, then score the demand."""
-    with store.transaction() as work:
+    with _changing(store) as work:
         due = _changed_demands(work, tables)
         in_city_order = "row_number() OVER (PARTITION BY user_id ORDER BY city_id)"
         due = materialize(due.selectExpr("*", "0 AS night", f"{in_city_order} AS epoch"))
@@ -206,7 +169,7 @@ def score_demands(tables: Tables, store: Store, points: Points = POINTS) -> None
 
 def score_demand_differences(tables: Tables, store: Store, points: Points = POINTS) -> None:
     """The gentler demand scoring: one demand per user, no reset, and points only for values that are new in it."""
-    with store.transaction() as work:
+    with _changing(store) as work:
         previous = work.read(LAST_DEMANDS)
         due = materialize(demands.differing(demands.per_user(tables["member_demand"]), previous))
         side_by_side(
@@ -219,17 +182,18 @@ def score_demand_differences(tables: Tables, store: Store, points: Points = POIN
 def backfill(tables: Tables, cipher: TokenCipher, store: Store, points: Points = POINTS) -> None:
     """Replace all scores by those that every search, view, like, visit and link on record adds up to.
 
-    The same commit records those lines and listings as scored, so the other jobs add only what comes later.
+    The same commit records those lines and listings as scored, so the other jobs and the stream add only the rest.
     """
-    with store.transaction() as work:
-        lines = _up_to_the_end(work, tables["access_log"], "search", "view")
-        requests = access_log.valid_requests(lines, cipher, access_log.is_list_search() | access_log.is_view())
+    with _changing(store) as work:
+        lines = Lines.of(tables["access_log"])
+        requests = lines.requests(cipher, access_log.is_list_search() | access_log.is_view())
         liked = seen.like_sets(seen.liked_listings(tables["member_likes"], tables["article"]))
         visited = seen.on_any_day(tables["user_daily"]).withColumn("user_id", F.expr("string(user_id)"))
-        requests, sets = side_by_side(
+        requests, sets, _ = side_by_side(
             store.spark,
             partial(materialize, access_log.with_intent(requests).select("user_id", "search", "article_id")),
             partial(work.replace, SEEN, union_all(liked, visited)),
+            partial(lines.record, work, alone=True),
         )
         views = lookup_join(requests, listings.article_listings(tables["article"]), ["article_id"])
         on_listings = union_all(
@@ -242,46 +206,31 @@ def backfill(tables: Tables, cipher: TokenCipher, store: Store, points: Points =
         work.replace(SCORES, scoring.total(scoring.gains(actions, points)))
 
 
-def start_decay_clock(store: Store, night: date) -> None:
-    """Count a store that was never decayed as up to date through ``night``."""
-    with store.transaction() as work:
-        work.marks.setdefault(DECAYED_THROUGH, night.isoformat())
-
-
-def decay_through(store: Store, night: date, rates: Rates = DECAY_RATES) -> int:
-    """Decay all scores once for each night since the last decay, up to ``night``, and return how many that were.
-
-    In a store that publishes its cells, they are rewritten in the same commit.
-    """
-    with store.transaction() as work:
-        last = work.marks.get(DECAYED_THROUGH)
-        nights = max((night - date.fromisoformat(last)).days, 0) if last else 1
-        if nights:
-            faded = work.replace(SCORES, decay.after_nights(work.read(SCORES), nights, rates))
-            if PUBLISHES_CELLS in work.marks:
-                work.upsert(CELLS, cells.written_now(profile_cells.write_scores(faded)))
-            work.marks[DECAYED_THROUGH] = night.isoformat()
-        return nights
-
-
-def activity_in(lines: DataFrame, tables: Tables, cipher: TokenCipher, stored: Snapshot) -> Activity:
+def activity_in(lines: Lines, tables: Tables, cipher: TokenCipher, stored: Snapshot) -> Activity:
     """What log lines set off, given what a profile store remembers having scored."""
 
     def recall(audience: Keys) -> Memory:
         return Memory(*(stored.read(table, audience) for table in (SEEN, CITY_DEMANDS, GATES)))
 
-    return activity.triggered_by(access_log.valid_requests(lines, cipher), tables, recall)
+    return activity.triggered_by(lines.requests(cipher), tables, recall)
 
 
 def remember(work: Transaction, happened: Activity, *other_writes: Callable[[], object]) -> None:
-    """Write an activity's seen sets, demands and gates, side by side with the transaction's other writes."""
-    side_by_side(
-        work.spark,
-        *other_writes,
-        lambda: work.merge(SEEN, happened.seen_changes),
-        lambda: work.upsert(CITY_DEMANDS, profile_cells.as_city_demands(happened.demands)),
-        lambda: work.append(GATES, happened.gates.withColumn("line_id", F.col("step.line_id"))),
-    )
+    """Write an activity's seen sets, demands and gates, if it has any, side by side with other writes."""
+
+    def write_seen() -> None:
+        if not (changes := happened.seen_changes).isEmpty():
+            work.merge(SEEN, changes)
+
+    def write_demands() -> None:
+        if not happened.demands.isEmpty():
+            work.upsert(CITY_DEMANDS, profile_cells.as_city_demands(happened.demands))
+
+    def write_gates() -> None:
+        if not happened.gates.isEmpty():
+            work.append(GATES, happened.gates.withColumn("line_id", F.col("step.line_id")))
+
+    side_by_side(work.spark, *other_writes, write_seen, write_demands, write_gates)
 
 
 def replay_log(
@@ -294,17 +243,19 @@ def replay_log(
 ) -> None:
     """Apply the log's days in order with a decay after each, as the live service would have.
 
-    Many days go through one plan and one commit. A restart goes on after the last day that was committed.
+    Many days go through one plan and one commit. A restart goes on after the last day that was committed, and lines
+    that the store has scored by other means are passed over.
     """
     log = tables["access_log"]
     done = store.snapshot().marks.get(_REPLAYED_THROUGH, "")
     calendar = sorted(day for (day,) in log.select("log_day").distinct().collect() if day.isoformat() > done)
     for days in batched(calendar, days_per_commit):
         nights = lookup("log_day", {day: night for night, day in enumerate(days)})
-        lines = log.where(F.col("log_day").between(days[0], days[-1])).withColumn("night", nights)
-        with store.transaction() as work:
+        dated = log.where(F.col("log_day").between(days[0], days[-1])).withColumn("night", nights)
+        with _changing(store) as work:
+            lines = Lines.of(dated).unscored(work)
             happened = activity_in(lines, tables, cipher, work)
             rescored = partial(activity.applied_to, work.read(SCORES), happened, tables, points, len(days), rates)
-            remember(work, happened, lambda: work.replace(SCORES, rescored()))
+            remember(work, happened, lambda: work.replace(SCORES, rescored()), partial(lines.record, work))
             work.marks[_REPLAYED_THROUGH] = through = days[-1].isoformat()
             work.marks[DECAYED_THROUGH] = max(through, work.marks.get(DECAYED_THROUGH, ""))

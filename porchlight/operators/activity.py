@@ -84,7 +84,8 @@ def triggered_by(requests: DataFrame, tables: Tables, recall: Callable[[Keys], M
     requests = materialize(access_log.with_intent(requests).drop("log_day"))
     firsts = requests.groupBy("user_id", "city_id", "event_day", "night").agg(F.expr("min(line_id) AS line_id"))
     firsts = materialize(firsts.selectExpr("user_id", "city_id", "event_day", _STEP))
-    arrivals, *days = firsts.selectExpr("count(*)", "string(min(event_day))", "string(max(event_day))").first()
+    calendar = "count(DISTINCT event_day)", "string(min(event_day))", "string(max(event_day))"
+    arrivals, day_count, *days = firsts.selectExpr("count(*)", *calendar).first()
     audience = Keys(firsts.select("user_id"), arrivals)
 
     def theirs(rows: DataFrame) -> DataFrame:
@@ -95,17 +96,22 @@ def triggered_by(requests: DataFrame, tables: Tables, recall: Callable[[Keys], M
         return F.col(column).between(*(F.date_add(F.lit(day).cast("date"), offset) for day in days))
 
     memory = recall(audience)
-    likes = theirs(tables["member_likes"])
-    liked = seen.liked_listings(likes, narrowed(tables["article"], likes.selectExpr("a_id AS id")))
-    forms = demands.changed(demands.per_city(theirs(tables["member_demand"])), memory.demands)
-    gates = opened_gates(firsts, memory.gates.where(within_days("event_day", 0)), "step")
-    snapshots = theirs(tables["user_daily"].where(within_days("p_dt", -1)))
-    like_changes, due_demands, replayed = side_by_side(
-        requests.sparkSession,
-        lambda: materialize(_like_changes(firsts, liked, memory.seen)),
-        lambda: materialize(_due_demands(firsts, forms)),
-        lambda: materialize(_replayed(gates, snapshots, memory.seen)),
-    )
+
+    def new_likes() -> DataFrame:
+        likes = theirs(tables["member_likes"])
+        liked = seen.liked_listings(likes, narrowed(tables["article"], likes.selectExpr("a_id AS id")))
+        return materialize(_like_changes(firsts, liked, memory.seen))
+
+    def changed_demands() -> DataFrame:
+        forms = demands.changed(demands.per_city(theirs(tables["member_demand"])), memory.demands)
+        return materialize(_due_demands(firsts, forms))
+
+    def new_days() -> tuple[DataFrame, DataFrame]:
+        opened = materialize(opened_gates(firsts, memory.gates.where(within_days("event_day", 0)), "step"))
+        snapshots = theirs(tables["user_daily"].where(within_days("p_dt", -1)))
+        return opened, materialize(_replayed(opened, snapshots, memory.seen, day_count))
+
+    like_changes, due, (gates, replayed) = side_by_side(firsts.sparkSession, new_likes, changed_demands, new_days)
     articles = narrowed(tables["article"], requests.selectExpr("article_id AS id"))
     views = lookup_join(requests, listings.article_listings(articles), ["article_id"])
     return Activity(
@@ -113,7 +119,7 @@ def triggered_by(requests: DataFrame, tables: Tables, recall: Callable[[Keys], M
         searches=requests.where("search IS NOT NULL").selectExpr("user_id", "search.*", _STEP),
         views=views.selectExpr("user_id", "'view' AS action", *listings.LISTING_KEY, _STEP),
         like_changes=like_changes,
-        demands=due_demands,
+        demands=due,
         gates=gates,
         replayed=replayed,
     )
@@ -130,10 +136,10 @@ def _due_demands(firsts: DataFrame, forms: DataFrame) -> DataFrame:
     return arrivals.join(forms, ["user_id", "city"]).selectExpr("*", "step.night", epoch)
 
 
-def _replayed(gates: DataFrame, snapshots: DataFrame, stored_sets: DataFrame) -> DataFrame:
+def _replayed(gates: DataFrame, snapshots: DataFrame, stored_sets: DataFrame, day_count: int) -> DataFrame:
     due = gates.selectExpr(*seen.SET_KEY, "date_sub(event_day, 1) AS p_dt", "step")
     steps = due.join(seen.daily_lists(snapshots), [*seen.SET_KEY, "p_dt"])
-    return seen.replay(stored_sets.where(f"source IN {seen.SNAPSHOT_SOURCES}"), steps)
+    return seen.replay(stored_sets.where(f"source IN {seen.SNAPSHOT_SOURCES}"), steps, day_count)
 
 
 def firing_requests(activity: Activity) -> DataFrame:

@@ -13,12 +13,16 @@ from porchlight.rules import DECAY_RATES, Rates
 _UNROLLED_STEPS = 14
 
 
-def row_rate(rates: Rates) -> Column:
-    """The decay rate of a profile row. ``rates`` is by tag name or ``need``; what it omits keeps its usual rate."""
+def checked_rates(rates: Rates) -> Rates:
+    """The rate of every tag and of ``need``. What ``rates`` omits keeps its usual rate."""
     if unknown := set(rates) - set(DECAY_RATES):
         raise ValueError(f"no such tag: {', '.join(sorted(unknown))}")
-    checked = {part: checked_rate(rate) for part, rate in {**DECAY_RATES, **rates}.items()}
-    return lookup(f"if(kind = 'need', 'need', {TAG_NAME})", checked)
+    return {part: checked_rate(rate) for part, rate in {**DECAY_RATES, **rates}.items()}
+
+
+def row_rate(rates: Rates) -> Column:
+    """The decay rate of a profile row, by the :func:`checked_rates`."""
+    return lookup(f"if(kind = 'need', 'need', {TAG_NAME})", checked_rates(rates))
 
 
 def after_nights(profile: DataFrame, nights: int = 1, rates: Rates = DECAY_RATES) -> DataFrame:

@@ -1,56 +1,66 @@
-"""Giving the lines of log files ids that rise through a file, from file to file and from day to day.
+"""Numbering the lines of log files, and telling new files from those in a ledger.
 
-An id holds the day, the file's number within the day and the line's number within the file. Spark reads a large file
-in blocks; ``lines`` says of each ``line`` its ``file_name``, its ``block_start`` and its ``reading_order``, which is
-consecutive within a block. Only the blocks are counted and ordered, never the lines themselves.
+A line's id is its day and its place among that day's lines, in the order in which their files entered the ledger. Names
+only give the day and a first ordering, so there is no limit on their numbers and no harm in two that read alike.
+
+Spark reads a large file in blocks. ``lines`` says of each ``line`` its ``file``, its ``block_start`` and its
+``reading_order``, which is consecutive within a block. Only the blocks are counted and ordered, never the lines.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NAME_PATTERN = r"access\.([0-9]{8})(?:\.([0-9]+))?\.log(?:\.gz)?"
 
-_FILE_BITS, _LINE_BITS = 11, 36
-# One value of the file's field stands for a day's only file, which has no number.
-MAX_FILE_NO = (1 << _FILE_BITS) - 2
+# This leaves room for two trillion lines a day, and for every day up to the year 9999.
+_DAY_SHIFT = 41
+_BLOCK = ["file", "block_start"]
+
+
+def line_id(place_in_day: str) -> Column:
+    """The id of the line at a place, from 1, among those of its ``log_day``."""
+    return F.expr(f"shiftleft(bigint(unix_date(log_day)), {_DAY_SHIFT}) + {place_in_day} AS line_id")
+
+
+def blocks_of(lines: DataFrame) -> DataFrame:
+    """Each block with the ``first_read`` of its lines and the number of lines ``before`` it in its file."""
+    blocks = lines.groupBy(*_BLOCK).agg(F.expr("count(*) AS size"), F.expr("min(reading_order) AS first_read"))
+    before = "sum(size) OVER (PARTITION BY file ORDER BY block_start) - size AS before"
+    return blocks.selectExpr(*_BLOCK, "first_read", before)
+
 
-_BLOCK = ["file_name", "block_start"]
+def with_line_numbers(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Add each line's ``line_no`` among the given lines of its file, from 1."""
+    return lines.join(blocks, _BLOCK).selectExpr(*lines.columns, "before + (reading_order - first_read) + 1 AS line_no")
 
 
-def blocks_of(lines: DataFrame, name_pattern: str = NAME_PATTERN) -> DataFrame:
-    """Each block with its ``size`` and the ``first_id`` of its lines, which is null when its file is misnamed.
+def described(numbered: DataFrame, name_pattern: str = NAME_PATTERN) -> DataFrame:
+    """Each file with its ``n_lines``, a ``digest`` of them, and the ``log_day`` and ``file_no`` in its ``file_name``.
 
     The regular expression must match a whole name. Its first group holds the digits of year, month and day, and its
-    second, if any, the file's number up to :data:`MAX_FILE_NO`. No two files may agree in both.
+    second, if any, the file's number. A misnamed file has no day.
     """
     pattern = F.lit(rf"\A(?:{name_pattern})\z()")
     day, number = (F.call_function("regexp_extract", "file_name", pattern, F.lit(group)) for group in (1, 2))
-    blocks = lines.groupBy(*_BLOCK).agg(F.expr("count(*) AS size"), F.expr("min(reading_order) AS first_read"))
-    placed = blocks.withColumns({"day": F.regexp_replace(day, "[^0-9]", ""), "number": number}).selectExpr(
-        *blocks.columns,
+    content = F.expr("count(*) AS n_lines"), F.expr("bit_xor(xxhash64(line_no, line)) AS digest")
+    files = numbered.groupBy("file", "file_name").agg(*content)
+    return files.withColumns({"day": F.regexp_replace(day, "[^0-9]", ""), "number": number}).selectExpr(
+        *files.columns,
         "date(try_to_timestamp(if(length(day) = 8, day, NULL), 'yyyyMMdd')) AS log_day",
-        f"if(number = '', 0, if(try_cast(number AS int) BETWEEN 0 AND {MAX_FILE_NO}, int(number) + 1, NULL)) AS file",
-        "sum(size) OVER (PARTITION BY file_name ORDER BY block_start) - size AS lines_before",
+        "try_cast(number AS bigint) AS file_no",
     )
-    file_id = f"shiftleft(bigint(unix_date(log_day)), {_FILE_BITS}) + file"
-    return placed.withColumn("first_id", F.expr(f"shiftleft({file_id}, {_LINE_BITS}) + lines_before + 1"))
-
-
-def misnamed(blocks: DataFrame) -> DataFrame:
-    """The ``file_name`` and number of lines of each file that gets no ids."""
-    return blocks.where("first_id IS NULL").groupBy("file_name").agg(F.sum("size"))
 
 
-def with_line_ids(lines: DataFrame, blocks: DataFrame) -> DataFrame:
-    """``(line_id, log_day, line)`` for the lines of all files that are not :func:`misnamed`."""
-    placed = lines.join(blocks.where("first_id IS NOT NULL"), _BLOCK)
-    return placed.selectExpr("first_id + (reading_order - first_read) AS line_id", "log_day", "line")
+def entered(files: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Add to :func:`described` files how many of their day's ids are taken before theirs, as ``lines_before``.
 
-
-def with_file_places(lines: DataFrame) -> DataFrame:
-    """Add the ``file_no``, null for a day's only file, and the ``line_no`` from 1 that such a ``line_id`` holds."""
-    return lines.selectExpr(
-        "*",
-        f"int(nullif(pmod(shiftright(line_id, {_LINE_BITS}), {1 << _FILE_BITS}), 0) - 1) AS file_no",
-        f"pmod(line_id, {1 << _LINE_BITS}) AS line_no",
-    )
+    That is null for a misnamed file and for a copy: one whose day, number and content are those of another, in the
+    ledger or before it in the batch, whatever its spelling, folder, compression or time stamp.
+    """
+    known = ledger.join(files, "log_day", "left_semi").drop("lines_before")
+    both = files.unionByName(known, allowMissingColumns=True)
+    copy_no = "row_number() OVER (PARTITION BY log_day, file_no, n_lines, digest ORDER BY file)"
+    counted = both.withColumn("is_first", F.expr(f"log_day IS NOT NULL AND {copy_no} = 1"))
+    order = "PARTITION BY log_day ORDER BY file IS NOT NULL, file_no, file"
+    before = f"if(is_first, sum(if(is_first, n_lines, 0)) OVER ({order}) - n_lines, NULL) AS lines_before"
+    return counted.selectExpr(*files.columns, before).where("file IS NOT NULL")

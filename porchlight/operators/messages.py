@@ -2,40 +2,80 @@
 
 A message has its lines joined by newlines as ``value`` and their ids in ``line_ids``. Its ``key`` is the day and its
 first line id, which spreads a day over all partitions of a topic. The messages that were sent together name their
-``shipment`` and how many lines it has in all.
+``shipment`` and how many lines it has in all. One that comes from a text file has that file's ``file_no`` and its
+``first_line_no`` there. Other producers' messages are *bare*: they have a value and any key, and nothing else.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MESSAGE_SCHEMA = "key string, value string, line_ids array<bigint>, shipment string, shipment_lines bigint"
+from porchlight.functions.times import read_day
+
+HEADER_SCHEMA = "line_ids array<bigint>, shipment string, shipment_lines bigint, file_no bigint, first_line_no bigint"
+MESSAGE_SCHEMA = f"key string, value string, {HEADER_SCHEMA}"
 RUN_LENGTH = 2000
 
+# Why a bare message cannot be split into lines; null when it can.
+FAULT = "CASE WHEN value IS NULL THEN 'no value' WHEN NOT is_valid_utf8(value) THEN 'not UTF-8' END"
+
 # Lines are sorted within ranges of this many ids, so a day's file is spread over tasks however large it is.
 _RANGE_BITS = 17
 
 
 def pack(lines: DataFrame, shipment: str, run_length: int = RUN_LENGTH) -> DataFrame:
-    """Messages of 1 to ``run_length`` consecutive lines of one file. The same lines always pack the same way."""
+    """Messages of 1 to ``run_length`` consecutive lines of one file. The same lines always pack the same way.
+
+    Lines that have no ``file_no`` and ``line_no`` are taken to come from one file a day.
+    """
     if run_length < 1:
         raise ValueError("a message holds at least one line")
-    ranged = lines.withColumn("id_range", F.shiftright("line_id", _RANGE_BITS))
-    run = F.expr(f"(row_number() OVER (PARTITION BY log_day, id_range ORDER BY line_id) - 1) DIV {run_length}")
-    runs = ranged.withColumn("run", run).groupBy("log_day", "id_range", "run")
-    packed = runs.agg(F.expr("sort_array(collect_list(struct(line_id, line))) AS lines")).selectExpr(
+    if "line_no" not in lines.columns:
+        lines = lines.selectExpr("*", "bigint(NULL) AS file_no", "bigint(NULL) AS line_no")
+    ranged = lines.selectExpr("*", "line_id - line_no AS file", f"shiftright(line_id, {_RANGE_BITS}) AS id_range")
+    part = "log_day", "file", "file_no", "id_range"
+    run = F.expr(f"(row_number() OVER (PARTITION BY {', '.join(part)} ORDER BY line_id) - 1) DIV {run_length}")
+    ordered = F.expr("sort_array(collect_list(struct(line_id, line))) AS lines")
+    runs = ranged.withColumn("run", run).groupBy(*part, "run").agg(ordered, F.expr("min(line_no) AS first_line_no"))
+    return runs.withColumn("shipment", F.lit(shipment)).selectExpr(
         "concat(log_day, '/', lines[0].line_id) AS key",
         "array_join(lines.line, chr(10)) AS value",
         "lines.line_id AS line_ids",
+        "shipment",
+        f"{lines.count()}L AS shipment_lines",
+        "file_no",
+        "first_line_no",
     )
-    return packed.withColumns({"shipment": F.lit(shipment), "shipment_lines": F.lit(lines.count()).cast("bigint")})
 
 
-def unpack(messages: DataFrame) -> DataFrame:
-    """One row per line: ``(line_id, log_day, line, message_id, place)``, where ``place`` counts from 1."""
-    lines = messages.selectExpr(
-        "date(substring_index(key, '/', 1)) AS log_day",
+def unpack(messages: DataFrame, *carried: str) -> DataFrame:
+    """One row per line: ``(line_id, log_day, line, message_id, place, file_no, line_no)``; ``place`` counts from 1.
+
+    What a message does not tell, such as the day when its key is none, is null. ``carried`` columns follow.
+    """
+    dated = messages.withColumn("day", F.substring_index("key", "/", 1)).withColumn("log_day", read_day("day"))
+    known = "log_day", "key", "file_no", "first_line_no", *carried
+    lists = dated.selectExpr(*known, "split(value, chr(10)) AS line", "coalesce(line_ids, array()) AS line_id")
+    return lists.selectExpr(*known, "posexplode(arrays_zip(line_id, line))").selectExpr(
+        "col.line_id",
+        "log_day",
+        "col.line",
         "key AS message_id",
-        "split(value, chr(10)) AS line",
-        "coalesce(line_ids, array()) AS line_id",
-    ).selectExpr("log_day", "message_id", "posexplode(arrays_zip(line_id, line))")
-    return lines.selectExpr("col.line_id", "log_day", "col.line", "message_id", "pos + 1 AS place")
+        "pos + 1 AS place",
+        "file_no",
+        "first_line_no + pos AS line_no",
+        *carried,
+    )
+
+
+def id_ranges(bare: DataFrame, first_id: int) -> DataFrame:
+    """The ``first_id`` and ``last_id`` of each message's lines, counted in order of ``partition`` and ``offset``.
+
+    Only the messages' positions and sizes are sorted, one partition of the topic to a task.
+    """
+    sizes = bare.selectExpr("partition", "offset", "size(split(value, chr(10))) AS size")
+    totals = sizes.groupBy("partition").agg(F.expr("sum(size) AS total"))
+    starts = totals.selectExpr("partition", f"{first_id}L + sum(total) OVER (ORDER BY partition) - total AS start")
+    ends = sizes.withColumn("through", F.expr("sum(size) OVER (PARTITION BY partition ORDER BY offset)"))
+    return ends.join(starts, "partition").selectExpr(
+        "partition", "offset", "start + through - size AS first_id", "start + through - 1 AS last_id"
+    )

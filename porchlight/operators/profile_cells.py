@@ -12,7 +12,7 @@ from porchlight.functions.json_text import gathered_object, json_object, nested_
 from porchlight.functions.text import id_set, lookup, unsigned
 from porchlight.functions.times import read_day, read_wall_time, write_wall_time
 from porchlight.operators.cells import CellName, as_cells, is_cell
-from porchlight.operators.frames import computed_once, tasks_for
+from porchlight.operators.frames import computed_once, tasks_for, top_per_group
 from porchlight.operators.scoring import PROFILE_KEY, TAG_NAME, TAG_VALUE, total
 from porchlight.rules import (
     BLANK_VALUES,
@@ -27,6 +27,9 @@ from porchlight.rules import (
     TAGS_FAMILY,
 )
 
+# A cell lists this many of a user's latest scored days, so that it stops growing. The typed table keeps them all.
+GATE_DAYS_IN_CELL = 366
+
 _ENTRY_MEMBERS = {"user_id": "userId", **DEMAND_MEMBERS, "updated_at": "updated_at"}
 _DEMAND_FIELDS = text_fields(_ENTRY_MEMBERS.values())
 
@@ -112,10 +115,11 @@ def read_gates(cells: DataFrame) -> DataFrame:
     return days.where("event_day IS NOT NULL").selectExpr("user_id", "source", "event_day", "bigint(NULL) AS line_id")
 
 
-def write_gates(gates: DataFrame) -> DataFrame:
-    """The cells that :func:`read_gates` reads."""
+def write_gates(gates: DataFrame, days: int = GATE_DAYS_IN_CELL) -> DataFrame:
+    """The cells that :func:`read_gates` reads, with each user's latest ``days``."""
+    latest = top_per_group(gates, ["user_id", "source"], [F.desc("event_day")], days)
     record = gathered_object(F.expr("string(event_day)"), F.expr("named_struct('status', '1')"))
-    records = gates.groupBy("user_id", "source").agg(record.alias("record"))
+    records = latest.groupBy("user_id", "source").agg(record.alias("record"))
     return as_cells(records, "user_id", _cell_of_source(GATE_CELLS), F.col("record"))
 
 

@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.functions.text import id_set
-from porchlight.operators.frames import lookup_join
+from porchlight.operators.frames import lookup_join, union_all
 from porchlight.rules import LIST_SEPARATORS, MARKETING_RESOURCE, OWN_RESOURCE, SNAPSHOT_COLUMNS
+from porchlight.sources.scratch import materialize
 
 SET_KEY = ["user_id", "source"]
 SEEN_KEY = [*SET_KEY, "inventory_id"]
 LIKE_SOURCES = ("like", "marketing_like")
 SNAPSHOT_SOURCES = tuple(SNAPSHOT_COLUMNS)
+# A replay gathers at most this many daily lists of one set in a row.
+STEPS_PER_LEG = 32
 
 _ACTIVE = 1
 
@@ -80,25 +83,41 @@ def set_changes(stored: DataFrame, current: DataFrame) -> DataFrame:
     return lookup_join(differing, grown, SET_KEY, "left_semi")
 
 
-def replay(stored: DataFrame, steps: DataFrame) -> DataFrame:
+def replay(
+    stored: DataFrame, steps: DataFrame, most_steps: int | None = None, steps_per_leg: int = STEPS_PER_LEG
+) -> DataFrame:
     """Take each stored set through its ``(user_id, source, step, ids)`` rows in ``step`` order.
 
-    The result has one row per set: ``finds``, an array of ``(step, ids)`` with what was new at each step, and the
-    ids ``added`` to and ``dropped`` from the stored set by the end. A step is one day's list and a stored set is an
-    earlier one, so a group holds no more than one list per day.
+    A step is one day's list. A set's steps are taken in *legs* of bounded length, each starting from the set that the
+    one before it left. ``most_steps`` may say how many any set has, which spares cutting them if one leg will do.
+
+    The result has one row per set and leg: ``finds``, an array of ``(step, ids)`` with what was new at each step, and,
+    in the last leg, the ids ``added`` to and ``dropped`` from the stored set by the end.
     """
-    held = stored.groupBy(*SET_KEY).agg(F.expr("collect_list(inventory_id) AS start"))
-    ordered = steps.groupBy(*SET_KEY).agg(F.expr("sort_array(collect_list(struct(step, ids))) AS steps"))
+    sets = stored.groupBy(*SET_KEY).agg(F.expr("collect_list(inventory_id) AS start")).selectExpr("*", "start AS held")
+    if most_steps is not None and most_steps <= steps_per_leg:
+        legs = [_after_leg(sets, steps.withColumn("is_last", F.lit(True)))]
+    else:
+        of_set = f"PARTITION BY {', '.join(SET_KEY)}"
+        cut = steps.selectExpr("*", f"(row_number() OVER ({of_set} ORDER BY step) - 1) DIV {steps_per_leg} AS leg")
+        cut, legs = materialize(cut.selectExpr("*", f"leg = max(leg) OVER ({of_set}) AS is_last")), []
+        for leg in range(cut.selectExpr("coalesce(max(leg), 0) + 1").first()[0]):
+            legs.append(materialize(_after_leg(sets, cut.where(f"leg = {leg}"))))
+            sets = legs[-1].where("NOT is_last").select(*sets.columns)
+    change = "CAST(if(is_last, array_except({}, {}), array()) AS array<bigint>)"
+    added, dropped = change.format("held", "start"), change.format("start", "held")
+    return union_all(*legs).selectExpr(*SET_KEY, "finds", f"{added} AS added", f"{dropped} AS dropped")
+
+
+def _after_leg(sets: DataFrame, steps: DataFrame) -> DataFrame:
+    listed = F.expr("sort_array(collect_list(struct(step, ids))) AS steps")
+    ordered = steps.groupBy(*SET_KEY).agg(listed, F.expr("any(is_last) AS is_last"))
     new = "array_except(today.ids, state.held)"
     after_a_find = f"struct(today.ids AS held, state.finds || array(struct(today.step AS step, {new} AS ids)) AS finds)"
     advance = f"(state, today) -> if(size({new}) = 0, state, {after_a_find})"
-    walk = f"aggregate(steps, struct(start AS held, slice(steps, 1, 0) AS finds), {advance})"
-    return (
-        ordered.join(held, SET_KEY, "left")
-        .withColumn("start", F.expr("coalesce(start, array())"))
-        .selectExpr(*SET_KEY, "start", f"inline(array({walk}))")
-        .selectExpr(*SET_KEY, "finds", "array_except(held, start) AS added", "array_except(start, held) AS dropped")
-    )
+    walk = f"aggregate(steps, struct(coalesce(held, array()) AS held, slice(steps, 1, 0) AS finds), {advance})"
+    carried = *SET_KEY, "is_last", "coalesce(start, array()) AS start"
+    return ordered.join(sets, SET_KEY, "left").selectExpr(*carried, f"inline(array({walk}))")
 
 
 def replay_finds(replayed: DataFrame) -> DataFrame:

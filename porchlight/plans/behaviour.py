@@ -41,10 +41,10 @@ def updated_sets(spark: SparkSession, folder: str, day: date = YESTERDAY) -> Dat
 
 def daily_finds(spark: SparkSession, folder: str) -> DataFrame:
     """Replay all snapshots in order: on which days each visit and link is new and earns points."""
-    lists = seen.daily_lists(folder_tables(spark, folder)["user_daily"])
-    steps = lists.selectExpr("string(user_id) AS user_id", "source", "p_dt AS step", "ids")
+    snapshots = folder_tables(spark, folder)["user_daily"]
+    steps = seen.daily_lists(snapshots).selectExpr("string(user_id) AS user_id", "source", "p_dt AS step", "ids")
     stored = stored_sets(spark, folder).where(f"source IN {seen.SNAPSHOT_SOURCES}")
-    finds = seen.replay_finds(seen.replay(stored, steps))
+    finds = seen.replay_finds(seen.replay(stored, steps, snapshots.select("p_dt").distinct().count()))
     return finds.selectExpr("bigint(user_id) AS user_id", "source", "step AS p_dt", "inventory_id")
 
 

@@ -16,8 +16,7 @@ from porchlight.sources.scratch import scratch_path
 from porchlight.sources.tables import folder_tables, table_path
 from porchlight.streaming import logs, profiles
 from porchlight.streaming.batches import UNTIL_CAUGHT_UP
-from porchlight.streaming.logs import LogPosition
-from porchlight.streaming.sources import LogSource, log_table
+from porchlight.streaming.sources import LogPosition, LogSource, log_table
 from porchlight.streaming.topics import FolderTopic
 
 
@@ -33,7 +32,7 @@ def shipped_lines(spark: SparkSession, folder: str, files_per_batch: int | None
     """Publish the log to a topic, and list every line there with its message and its place in it."""
     topic = FolderTopic(scratch_path(spark, "topic"))
     logs.start_shipper(_log(spark, folder, files_per_batch), topic, **_one_run(spark)).awaitTermination()
-    return messages.unpack(topic.read(spark))
+    return messages.unpack(topic.read(spark)).drop("file_no", "line_no")
 
 
 def ingested_lines(

@@ -31,14 +31,17 @@ def start_session(name: str = "porchlight", settings: Mapping[str, str] | None =
 @contextmanager
 def changed_settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in changed}
+    before = {name: spark.conf.get(name, None) for name in changed}
     try:
         for name, value in changed.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def core_count(spark: SparkSession) -> int:

@@ -1,6 +1,7 @@
 """Narrowing large tables to the keys of one batch, so that reading them costs what the batch costs."""
 
 import re
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -27,6 +28,11 @@ class Keys:
         elif count <= MAX_LISTED_KEYS:
             self._listed = dict(self._hashed.collect())
 
+    @property
+    def values(self) -> DataFrame:
+        """The distinct keys."""
+        return self._hashed.select("key").distinct()
+
     def buckets(self, count: int) -> set[int]:
         """Which of so many hash buckets hold any of the keys."""
         return {slot % count for slot in self._slots}
@@ -57,5 +63,20 @@ class Keys:
         return {slot for (slot,) in self._hashed.selectExpr(f"pmod(_key_hash, {MAX_BUCKETS})").distinct().collect()}
 
 
+@dataclass(frozen=True)
+class HashRange:
+    """All keys in the hash buckets from ``first`` up to ``stop``, ``of`` a power of two; used like :class:`Keys`."""
+
+    first: int
+    stop: int
+    of: int
+
+    def buckets(self, count: int) -> set[int]:
+        return {slot % count for slot in range(max(count, self.of)) if self.first <= slot % self.of < self.stop}
+
+    def narrow(self, rows: DataFrame, column: str) -> DataFrame:
+        return rows.where(f"pmod(xxhash64({column}), {self.of}) BETWEEN {self.first} AND {self.stop - 1}")
+
+
 def _is_bigint(text: str) -> bool:
     return bool(re.fullmatch("0|-?[1-9][0-9]{0,18}", text)) and -(1 << 63) <= int(text) < 1 << 63

@@ -12,6 +12,7 @@ from porchlight.sources.files import NO_SUCCESS_FILE, Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+_held_rows: ContextVar[int] = ContextVar("scratch_held_rows", default=0)
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -53,12 +54,25 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return folder / name
 
 
+@contextmanager
+def holding_up_to(rows: int) -> Iterator[None]:
+    """Let :func:`materialize` keep results of at most so many rows in memory, as Spark does with a small broadcast."""
+    before = _held_rows.set(rows)
+    try:
+        yield
+    finally:
+        _held_rows.reset(before)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, for several uses.
 
     Reading them back from Parquet cuts the lineage, prunes columns and tells the optimizer their true size,
     so that it broadcasts them only when they are small.
     """
-    path = scratch_path(rows.sparkSession, "rows")
+    spark = rows.sparkSession
+    if (most := _held_rows.get()) and (held := rows._jdf.takeAsList(most + 1)).size() <= most:
+        return DataFrame(spark._jsparkSession.createDataFrame(held, rows._jdf.schema()), spark)
+    path = scratch_path(spark, "rows")
     rows.write.save(path, "parquet", **NO_SUCCESS_FILE)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -14,17 +14,18 @@ import json
 import threading
 import time
 from collections import deque
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, suppress
 from copy import copy
 from dataclasses import dataclass
+from functools import wraps
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from porchlight.sources.files import NO_SUCCESS_FILE, Folder
-from porchlight.sources.keys import MAX_BUCKETS, Keys
+from porchlight.sources.keys import MAX_BUCKETS, HashRange, Keys
 from porchlight.sources.scratch import scratch_scope
 
 COMMITS = "_commits"
@@ -35,6 +36,7 @@ MAX_MERGE_BYTES = 64 << 20
 # Changed keys are hashed to this many values, which bounds their broadcast.
 CHANGE_SLOTS = 1 << 23
 RETENTION_SECONDS = 6 * 3600
+COMMIT_ATTEMPTS = 10
 
 _VERSION_OF_FILE = "bigint(left(substring_index(_metadata.file_path, '/segment=', -1), 12))"
 
@@ -43,6 +45,19 @@ class ConcurrentCommitError(RuntimeError):
     """Another writer committed first. Nothing of the failed transaction is visible, so it can be run again."""
 
 
+def until_committed(job: Callable) -> Callable:
+    """Make a function of one transaction run again when another process has committed first."""
+
+    @wraps(job)
+    def patient_job(*arguments: object, **options: object) -> object:
+        for _ in range(COMMIT_ATTEMPTS - 1):
+            with suppress(ConcurrentCommitError):
+                return job(*arguments, **options)
+        return job(*arguments, **options)
+
+    return patient_job
+
+
 @dataclass(frozen=True)
 class Table:
     """A stored table. One with a key, whose columns are never null, takes upserts; one without takes appends.
@@ -75,14 +90,14 @@ class Snapshot:
     def __init__(self, spark: SparkSession, folder: Folder, version: int):
         self.spark, self.version, self._folder = spark, version, folder
         commit = json.loads(folder.read_text(f"{_commit_name(version)}/commit.json")) if version else {}
-        self.marks: dict[str, str | int] = commit.get("marks", {})
+        self.marks: dict[str, str | int | Sequence] = commit.get("marks", {})
         self.segments = {name: [Segment(*s) for s in found] for name, found in commit.get("tables", {}).items()}
 
     def holds(self, table: Table) -> bool:
         """Whether the table was ever written."""
         return table.name in self.segments
 
-    def read(self, table: Table, keys: Keys | None = None) -> DataFrame:
+    def read(self, table: Table, keys: Keys | HashRange | None = None) -> DataFrame:
         """The table's current rows; none when it was never written.
 
         With ``keys``, only their buckets are opened, and their rows are picked at the scan, before any shuffle.
@@ -125,8 +140,11 @@ class Transaction(Snapshot):
     Reads keep showing the state before the transaction. Each write returns the rows that it added or replaced.
     """
 
-    def __init__(self, spark: SparkSession, folder: Folder, version: int):
+    def __init__(self, spark: SparkSession, folder: Folder, version: int, compacting: Sequence[Segment] = ()):
         super().__init__(spark, folder, version)
+        self._stamp, self._compacting = version + 1, compacting
+        self.added: dict[Table, DataFrame] = {}
+        self.replaced: set[Table] = set()
         self.changed: dict[str, list[Segment]] = {}
         self.written: list[str] = []
 
@@ -138,6 +156,7 @@ class Transaction(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content."""
+        self.replaced.add(table)
         return self._add(table, rows.withColumn("deleted", F.lit(False)), [])
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -166,18 +185,25 @@ class Transaction(Snapshot):
             raise ValueError(f"{table.name} was already written in this transaction")
         added = self._write(table, rows, 0 if kept else _size(self.segments.get(table.name, [])))
         segments = [*kept, added]
-        recent = _of_like_size(segments)
+        recent = _of_like_size([segment for segment in segments if segment not in self._compacting])
         if len(recent) >= SEGMENTS_PER_MERGE:
             merged = self._latest(table, recent)
             if table.key and recent == segments:
                 merged = merged.where("NOT deleted")
             segments[-len(recent) :] = [self._write(table, merged, _size(recent))]
         self.changed[table.name] = segments
-        return _visible(table, self._scan(table, [added]))
+        self.added[table] = _visible(table, self._scan(table, [added]))
+        return self.added[table]
+
+    def merged(self, table: Table) -> Segment:
+        """Write a table as one segment of the snapshot's version, which the rows of all later commits override."""
+        self._stamp = self.version
+        self.replace(table, self.read(table))
+        return self.changed[table.name][0]
 
     def _write(self, table: Table, rows: DataFrame, expected_size: int) -> Segment:
         """Write a segment. One that was expected to be small but is not is written again, in buckets."""
-        name = self._folder.new_name(f"{table.name}/segment={self.version + 1:012d}-")
+        name = self._folder.new_name(f"{table.name}/segment={self._stamp:012d}-")
         columns = [f"CAST({column} AS {kind}) AS {column}" for column, kind in table.types.items()]
         typed = rows.selectExpr(*columns, *(["deleted"] if table.key else []))
         writer, buckets = typed.write, table.buckets_for(expected_size)
@@ -201,7 +227,8 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._retention_seconds = retention_seconds
-        self._writing = threading.Lock()
+        self._next_in_line, self._writing = threading.Lock(), threading.Lock()
+        self._compacting: list[Segment] = []
         self._own_folders: set[str] = set()
         self._superseded: deque[tuple[float, str]] = deque()
 
@@ -219,19 +246,42 @@ class Store:
 
         ``spark`` is another session to read in, such as a stream's own.
         """
-        with self._writing, scratch_scope():
-            work = Transaction(spark or self.spark, self.folder, self._version())
+        with self._turn(), scratch_scope():
+            work = Transaction(spark or self.spark, self.folder, self._version(), self._compacting)
             marks_before = dict(work.marks)
             yield work
             if work.changed or work.marks != marks_before:
                 self._commit(work)
 
+    @contextmanager
+    def _turn(self) -> Iterator[None]:
+        """The right to write. Whoever is next in line gets it before its last holder can again."""
+        with self._next_in_line:
+            self._writing.acquire()
+        try:
+            yield
+        finally:
+            self._writing.release()
+
     def compact(self, tables: Sequence[Table]) -> None:
-        """Rewrite each of the tables that has several segments as one. Batches wait for it, so run it at night."""
+        """Rewrite each of the tables that has several segments as one. Other writers go on meanwhile."""
+        for table in tables:
+            with self._turn():
+                draft = Transaction(self.spark, self.folder, self._version())
+                self._compacting = old = draft.segments.get(table.name, [])
+            try:
+                if len(old) > 1:
+                    self._swap(table, old, draft.merged(table))
+            finally:
+                self._compacting = []
+
+    def _swap(self, table: Table, old: list[Segment], merged: Segment) -> None:
         with self.transaction() as work:
-            for table in tables:
-                if len(work.segments.get(table.name, [])) > 1:
-                    work.replace(table, work.read(table))
+            if (segments := work.segments[table.name])[: len(old)] == old:
+                work.changed[table.name] = [merged, *segments[len(old) :]]
+                work.written.append(merged.folder)
+            else:
+                self.folder.discard(merged.folder)
 
     def unused_folders(self) -> list[str]:
         """Segments and commits that the latest commit no longer needs.

@@ -1,14 +1,15 @@
 """Running batch code once per micro-batch, with exactly-once effects."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future
-from contextlib import AbstractContextManager
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from porchlight.session import changed_settings
-from porchlight.sources.store import Store, Transaction
+from porchlight.sources.scratch import holding_up_to
+from porchlight.sources.store import Store, Transaction, until_committed
 
 # Seconds between micro-batches. ``UNTIL_CAUGHT_UP`` takes whatever has arrived and then stops the query.
 Interval = float | None
@@ -16,7 +17,22 @@ DEFAULT_INTERVAL: Interval = 5.0
 UNTIL_CAUGHT_UP: Interval = None
 
 SMALL_BATCH_ROWS = 10_000
-_SMALL_BATCH_SETTINGS = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "1"}
+_SMALL_BATCH_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.shuffle.partitions": "1",
+    "spark.sql.leafNodeDefaultParallelism": "1",
+    "spark.sql.limit.initialNumPartitions": str(SMALL_BATCH_ROWS),
+    "spark.sql.constraintPropagation.enabled": "false",
+}
+
+# The mark that names a store's latest batch. Names sort in the order of a stream's batches.
+BATCH_NAME = "batch"
+
+
+def file_reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes every new file. Spark's default passes over those a week older than the newest."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", f"{1000 * 366}d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def writer(stream: DataFrame, checkpoint: str, interval: Interval) -> DataStreamWriter:
@@ -36,12 +52,16 @@ def for_each_batch(
     return query
 
 
-def planned_for(batch: DataFrame) -> AbstractContextManager:
-    """Spare a small batch the planning of each stage, which takes longer than its work.
+@contextmanager
+def planned_for(batch: DataFrame, count: int | None = None) -> Iterator[None]:
+    """Spare a small batch the planning of each stage and its scratch files, which take longer than its work.
 
     Only the stream's own session is changed. The block must narrow every large table to the batch before a shuffle.
     """
-    return changed_settings(batch.sparkSession, _SMALL_BATCH_SETTINGS if batch.count() <= SMALL_BATCH_ROWS else {})
+    is_small = (batch.count() if count is None else count) <= SMALL_BATCH_ROWS
+    settings, held_rows = (_SMALL_BATCH_SETTINGS, SMALL_BATCH_ROWS) if is_small else ({}, 0)
+    with changed_settings(batch.sparkSession, settings), holding_up_to(held_rows):
+        yield
 
 
 def commit_each_batch(
@@ -53,11 +73,12 @@ def commit_each_batch(
 ) -> StreamingQuery:
     """Apply each batch in one transaction that also records its id, so a batch repeated after a stop is skipped."""
 
+    @until_committed
     def handle(batch: DataFrame, query_id: str, batch_id: int) -> None:
         mark = f"last_batch:{query_id}"
         with store.transaction(batch.sparkSession) as work:
             if work.marks.get(mark, -1) < batch_id:
+                work.marks |= {mark: batch_id, BATCH_NAME: f"{batch_id:012d}-{query_id}"}
                 apply(batch, work)
-                work.marks[mark] = batch_id
 
     return for_each_batch(stream, handle, checkpoint, interval)

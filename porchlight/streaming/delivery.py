@@ -1,35 +1,97 @@
 """Turning a topic's loose delivery into exact delivery, with state that is committed along with a batch's effects.
 
-No watermark is involved, so a first delivery counts however late it is and a repeat is known however old.
+No watermark is involved, so a first delivery counts however late it is and a repeat is known however old. The shipper's
+messages are known by their line ids, since it may send them again under new offsets. Bare ones are known by their
+position alone: equal lines at two offsets count twice, and one offset delivered twice counts once.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.jobs.layout import RECEIVED_MESSAGES, WAITING_MESSAGES
+from porchlight.jobs.layout import RECEIVED_MESSAGES, RECEIVED_OFFSETS, UNREADABLE_MESSAGES, WAITING_MESSAGES
+from porchlight.operators import messages
 from porchlight.operators.frames import union_all
+from porchlight.operators.id_runs import runs_of, with_membership
+from porchlight.session import side_by_side
 from porchlight.sources.keys import Keys
 from porchlight.sources.scratch import materialize
 from porchlight.sources.store import Transaction
 
+log = logging.getLogger(__name__)
+
+IS_BARE = "line_ids IS NULL OR value IS NULL"
+
+_POSITION = ["partition", "offset"]
+# The lines of bare messages are numbered on from here, below the ids of any day's files.
+_FIRST_BARE_ID = -(1 << 62)
+_NEXT_BARE_ID = "next_bare_line_id"
+_RELEASED_THROUGH = "released_shipment"
+
+
+def first_deliveries(shipped: DataFrame, work: Transaction) -> DataFrame:
+    """Those of the shipper's messages that have not come before.
+
+    Two different messages under one id mean that two shippers feed the topic, or that one has lost its ledger. Taking
+    either for a repeat would lose its lines, so that raises ``ValueError``.
+    """
+    named = shipped.selectExpr("*", "line_ids[0] AS first_line_id", "xxhash64(value) AS digest")
+    once = materialize(named.dropDuplicates(list(RECEIVED_MESSAGES.types)))
+    marks = once.select(*RECEIVED_MESSAGES.types)
+    known = work.read(RECEIVED_MESSAGES, Keys(marks.select("first_line_id")))
+    new = work.append(RECEIVED_MESSAGES, marks.join(known, marks.columns, "left_anti"))
+    if clash := new.union(known).groupBy("first_line_id").count().where("count > 1").first():
+        raise ValueError(f"different messages start at line id {clash.first_line_id}; a topic takes one shipper")
+    return once.join(new, "first_line_id", "left_semi").select(*WAITING_MESSAGES.types)
+
+
+def numbered_by_position(bare: DataFrame, work: Transaction) -> DataFrame:
+    """The bare messages at positions that have not come before, with ids for their lines.
+
+    Ids rise with partition, offset and place in the message, and from batch to batch. Unreadable messages are written
+    to the store's :data:`~porchlight.jobs.layout.UNREADABLE_MESSAGES` instead, each once and with the reason.
+    """
+    lowest = bare.groupBy("partition").agg(F.expr("min(offset) AS lowest"))
+    known = work.read(RECEIVED_OFFSETS).join(lowest, "partition").where("last_id >= lowest")
+    compared = with_membership(bare.dropDuplicates(_POSITION), "offset", known, {"is_known": "true"}, ["partition"])
+    new = materialize(compared.where("NOT is_known").withColumn("reason", F.expr(messages.FAULT)))
+    readable, first_id = new.where("reason IS NULL"), work.marks.get(_NEXT_BARE_ID, _FIRST_BARE_ID)
 
-def first_deliveries(batch: DataFrame, work: Transaction) -> DataFrame:
-    """The messages that have not come before, each known by its first line id. Those without ids always count."""
-    named = batch.withColumn("first_line_id", F.get("line_ids", 0))
-    once = materialize(named.where("first_line_id IS NOT NULL").dropDuplicates(["first_line_id"]))
-    ids = once.select("first_line_id")
-    new = work.append(RECEIVED_MESSAGES, ids.join(work.read(RECEIVED_MESSAGES, Keys(ids)), ids.columns, "left_anti"))
-    return union_all(once.join(new, ids.columns, "left_semi"), named.where("first_line_id IS NULL")).drop(*ids.columns)
+    def set_aside() -> None:
+        if count := (unreadable := new.where("reason IS NOT NULL")).count():
+            work.append(UNREADABLE_MESSAGES, unreadable)
+            log.warning("set %d unreadable messages aside", count)
 
+    ranges, *_ = side_by_side(
+        work.spark,
+        lambda: materialize(messages.id_ranges(readable, first_id)),
+        lambda: work.append(RECEIVED_OFFSETS, runs_of(new, "offset", ["partition"])),
+        set_aside,
+    )
+    work.marks[_NEXT_BARE_ID] = ranges.selectExpr(f"coalesce(max(last_id) + 1, {first_id}L)").first()[0]
+    numbered = readable.join(ranges, _POSITION).withColumn("line_ids", F.sequence("first_id", "last_id"))
+    return numbered.select(*WAITING_MESSAGES.types)
 
-def whole_shipments(batch: DataFrame, work: Transaction) -> DataFrame:
+
+def whole_shipments(shipped: DataFrame, work: Transaction, joined_late: bool = False) -> DataFrame:
     """The :func:`first_deliveries` of the shipments that are now complete; the others' wait in the store.
 
     A shipment's messages are spread over a topic's partitions and come in any order. Holding them back until all are
     there lets a consumer take their lines in the order of the log.
+
+    No shipment waits for good. One is released as it is, with a warning, once a later one is complete, and so is the
+    first that a consumer meets if it ``joined_late``. Whatever still comes of it then passes at once.
     """
-    held = materialize(union_all(first_deliveries(batch, work), work.read(WAITING_MESSAGES)))
-    sizes = held.groupBy("shipment").agg(F.expr("sum(size(line_ids)) < max(shipment_lines) AS is_short"))
-    short = materialize(sizes.where("is_short"))
-    work.replace(WAITING_MESSAGES, held.join(short, "shipment", "left_semi"))
-    return held.join(short, "shipment", "left_anti").select(*batch.columns)
+    held = materialize(union_all(first_deliveries(shipped, work), work.read(WAITING_MESSAGES)))
+    sizes = materialize(held.groupBy("shipment").agg(F.expr("max(shipment_lines) - sum(size(line_ids)) AS missing")))
+    oldest, newest_whole = sizes.selectExpr("min(shipment)", "max(if(missing > 0, NULL, shipment))").first()
+    released = max(work.marks.get(_RELEASED_THROUGH) or (joined_late and oldest) or "", newest_whole or "")
+    work.marks[_RELEASED_THROUGH] = released
+
+    short = sizes.where("missing > 0")
+    for shipment, missing in short.where(F.col("shipment") <= released).toLocalIterator():
+        log.warning("released a part of shipment %s without %d of its lines", shipment, missing)
+    waiting = short.where(F.col("shipment") > released)
+    work.replace(WAITING_MESSAGES, held.join(waiting, "shipment", "left_semi"))
+    return held.join(waiting, "shipment", "left_anti").select(*WAITING_MESSAGES.types)

@@ -1,29 +1,20 @@
 """Moving the access log: from its files to a topic or a raw table, and from a topic back to lines."""
 
-from datetime import date
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from porchlight.jobs.layout import FILE_LENGTHS, RAW_LOG, RELAYED_LOG
-from porchlight.operators import access_log, log_files, messages
+from porchlight.operators import access_log, messages
 from porchlight.operators.frames import numbered
 from porchlight.session import side_by_side
-from porchlight.sources.scratch import scratch_scope
 from porchlight.sources.store import Store, Transaction
-from porchlight.streaming.batches import DEFAULT_INTERVAL, Interval, commit_each_batch, for_each_batch, writer
-from porchlight.streaming.delivery import first_deliveries
-from porchlight.streaming.sources import LogSource
-from porchlight.streaming.topics import Subscription, Topic
-
-
-class LogPosition(NamedTuple):
-    """The next line to deliver: the day of its file and its place there, from 1."""
+from porchlight.streaming.batches import BATCH_NAME, DEFAULT_INTERVAL, Interval, commit_each_batch, writer
+from porchlight.streaming.sources import LogPosition, LogSource, log_tail, log_topic
+from porchlight.streaming.topics import Feed, Subscription, Topic
 
-    day: date = date.min
-    line_no: int = 1
+# Seconds between two looks at a growing file.
+POLLING_PAUSE = 3.0
 
 
 def start_shipper(
@@ -32,26 +23,48 @@ def start_shipper(
     checkpoint: str,
     run_length: int = messages.RUN_LENGTH,
     interval: Interval = DEFAULT_INTERVAL,
+    ledger: Store | None = None,
 ) -> StreamingQuery:
-    """Publish every line of each file as it appears. The position in ``checkpoint`` moves only after publishing."""
+    """Publish every line as it appears. The position moves only after publishing.
+
+    The ``ledger`` keeps which files, or how much of each, have been published. By default it lies in the
+    ``checkpoint``. Kept elsewhere, it lets a shipper with a new checkpoint go on without sending anything again.
+    """
+
+    def ship(batch: DataFrame, work: Transaction) -> None:
+        shipment = work.marks[BATCH_NAME]
+        topic.publish(messages.pack(source.received(batch, work), shipment, run_length), shipment)
 
-    def ship(batch: DataFrame, query_id: str, batch_id: int) -> None:
-        shipment = f"{batch_id:012d}-{query_id}"
-        with scratch_scope():
-            topic.publish(messages.pack(source.lines(batch), shipment, run_length), shipment)
+    ledger = ledger or Store(source.stream.sparkSession, f"{checkpoint}/ledger")
+    return commit_each_batch(source.stream, ledger, ship, checkpoint, interval)
 
-    return for_each_batch(source.stream, ship, checkpoint, interval)
+
+def start_follower(
+    pattern: str,
+    topic: Topic,
+    positions: Store,
+    start: LogPosition = LogPosition(),
+    run_length: int = messages.RUN_LENGTH,
+    pause: Interval = POLLING_PAUSE,
+) -> StreamingQuery:
+    """Publish each line of daily files, such as ``/logs/access.%Y%m%d.log``, as soon as it is complete."""
+    source = log_tail(positions.spark, pattern, start.unless_saved(positions.snapshot()))
+    return start_shipper(source, topic, positions.folder / "checkpoint", run_length, pause, positions)
 
 
 def start_relay(
-    topic: Topic, store: Store, subscription: Subscription, interval: Interval = DEFAULT_INTERVAL
+    topic: Feed, store: Store, subscription: Subscription, interval: Interval = DEFAULT_INTERVAL
 ) -> StreamingQuery:
-    """Append the lines of shipped log files to a raw table, each once and with its file and its place there."""
+    """Append a topic's lines to a raw table, each once and with its file, its place there and its id.
+
+    A backfill from that table knows the shipper's lines by the same ids as a profile stream on the topic.
+    """
+    source = log_topic(store.spark, topic, subscription, in_order=False)
 
     def append(batch: DataFrame, work: Transaction) -> None:
-        work.append(RELAYED_LOG, log_files.with_file_places(messages.unpack(first_deliveries(batch, work))))
+        work.append(RELAYED_LOG, source.received(batch, work))
 
-    return commit_each_batch(topic.stream(store.spark, subscription), store, append, subscription.checkpoint, interval)
+    return commit_each_batch(source.stream, store, append, subscription.checkpoint, interval)
 
 
 def start_line_splitter(
@@ -68,7 +81,7 @@ def start_line_splitter(
 def save_position(store: Store, position: LogPosition) -> None:
     """Tell :func:`start_ingest` that everything before this position was delivered by other means."""
     with store.transaction() as work:
-        work.marks |= {"start_day": position.day.isoformat(), "start_line": position.line_no}
+        work.marks |= position.marks
 
 
 def start_ingest(
@@ -80,16 +93,15 @@ def start_ingest(
     """
 
     def ingest(batch: DataFrame, work: Transaction) -> None:
-        first_day = F.lit(work.marks.get("start_day", date.min.isoformat())).cast("date")
-        lines = source.received(batch, work).where(F.col("log_day") >= first_day)
+        start = LogPosition().unless_saved(work)
+        lines = source.received(batch, work).where(f"log_day >= DATE '{start.day}'")
         passed = work.read(FILE_LENGTHS)
         placed = numbered(lines, ["log_day"], "line_id", "place").join(passed, "log_day", "left")
         placed = placed.withColumn("line_no", F.expr("coalesce(n_lines, 0) + place + 1"))
-        due = (F.col("log_day") > first_day) | (F.col("line_no") >= work.marks.get("start_line", 1))
         lengths = lines.selectExpr("log_day", "1L AS n_lines").union(passed).groupBy("log_day")
         side_by_side(
             work.spark,
-            lambda: work.append(RAW_LOG, placed.where(due)),
+            lambda: work.append(RAW_LOG, placed.where(start.reached())),
             lambda: work.replace(FILE_LENGTHS, lengths.agg(F.expr("sum(n_lines) AS n_lines"))),
         )
 

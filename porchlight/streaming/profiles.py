@@ -5,14 +5,19 @@ profile store rather than in Spark's streaming state, because the batch jobs and
 because a request counts however late it is, which rules out a watermark.
 """
 
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from porchlight.functions.tokens import TokenCipher
-from porchlight.jobs.cells import PUBLISHES_CELLS
-from porchlight.jobs.layout import CHANGED_USERS, GATES, SCORES
-from porchlight.jobs.profiles import activity_in, publish_changes, remember, start_publishing
+from porchlight.jobs.layout import CHANGED_USERS, GATES
+from porchlight.jobs.nights import rescore
+from porchlight.jobs.profiles import activity_in, remember, start_publishing
+from porchlight.jobs.publishing import publish
+from porchlight.jobs.scored_lines import Lines
 from porchlight.operators import access_log, activity
 from porchlight.rules import POINTS, Points
 from porchlight.sources.keys import Keys
@@ -22,6 +27,8 @@ from porchlight.sources.tables import Tables
 from porchlight.streaming.batches import DEFAULT_INTERVAL, Interval, commit_each_batch, planned_for
 from porchlight.streaming.sources import LogSource
 
+log = logging.getLogger(__name__)
+
 
 def start_profile_stream(
     source: LogSource,
@@ -36,6 +43,8 @@ def start_profile_stream(
 ) -> StreamingQuery:
     """Score each batch's searches, views, likes, demands, visits and links, and commit all of it at once.
 
+    Lines whose ids the store has scored before, in any job, are passed over. A nightly decay may be under way.
+
     With ``report_changes``, each commit also lists the users and cities that it changed; see :func:`changes_since`.
     Without ``points``, no scores are kept, which is enough for that report.
 
@@ -46,26 +55,28 @@ def start_profile_stream(
         start_publishing(store)
 
     def apply(batch: DataFrame, work: Transaction) -> None:
-        lines = source.received(batch, work)
-        with planned_for(lines):
-            score(lines, work)
-
-    def score(lines: DataFrame, work: Transaction) -> None:
+        arrived = Lines.of(source.received(batch, work).selectExpr("line_id", "make_valid_utf8(line) AS line"))
+        with planned_for(arrived.rows, arrived.count):
+            lines = arrived.unscored(work)
+            if lines.count < arrived.count:
+                log.warning("passed over %d lines whose ids were scored before", arrived.count - lines.count)
+            if lines.count:
+                score(lines, work)
+
+    def score(lines: Lines, work: Transaction) -> None:
         happened = activity_in(lines, tables, cipher, work)
 
-        def rescore() -> None:
+        def add_points() -> None:
             if points is not None:
-                profile = work.read(SCORES, happened.audience)
-                work.upsert(SCORES, activity.applied_to(profile, happened, tables, points))
+                rescore(work, happened.audience, lambda profile: activity.applied_to(profile, happened, tables, points))
 
         def report() -> None:
             if report_changes:
                 changed = activity.changed_users(happened)
                 work.append(CHANGED_USERS, changed.withColumn("version", F.lit(work.version + 1)))
 
-        remember(work, happened, rescore, report)
-        if PUBLISHES_CELLS in work.marks:
-            publish_changes(work, happened)
+        remember(work, happened, add_points, report, partial(lines.record, work))
+        publish(work, happened.audience, activity.firing_requests(happened).select("user_id"))
 
     return commit_each_batch(source.stream, store, apply, checkpoint, interval)
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from porchlight.functions.tokens import TokenCipher
 from porchlight.jobs.index import local_now
 from porchlight.jobs.layout import ALL_TABLES
-from porchlight.jobs.profiles import decay_through, start_decay_clock
+from porchlight.jobs.nights import decay_through, start_decay_clock
 from porchlight.rules import DECAY_RATES, POINTS, Points, Rates
 from porchlight.sources.store import Store
 from porchlight.sources.tables import Tables
@@ -26,7 +26,7 @@ from porchlight.streaming.topics import EARLIEST, Subscription, Topic
 class ProfileService:
     """Both streams run while the ``with`` block lasts. Each batch sees ``tables`` as they are at that moment.
 
-    The decay and the batches take turns at the store, so neither can overwrite what the other did. With
+    The decay commits in parts that take turns with the batches, so neither waits long or overwrites the other. With
     ``publish_cells``, both also keep the store's JSON cells current for the app. ``batch_size`` bounds what the profile
     stream takes from the topic at once.
     """

@@ -1,75 +1,106 @@
-"""Streams of input files. A file is read once, so it must be complete when it appears."""
+"""Streams of input files, and the sources of the access log: tables, finished files, growing files and topics."""
 
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
+from porchlight.jobs.layout import FILE_POSITIONS, LOG_FILES
 from porchlight.operators import log_files as files
 from porchlight.operators import messages
+from porchlight.operators.frames import union_all
+from porchlight.sources.growing_files import BLOCK_BYTES, read_growing
 from porchlight.sources.scratch import materialize
-from porchlight.sources.store import Transaction
+from porchlight.sources.store import Snapshot, Transaction
 from porchlight.sources.tables import SCHEMAS
 from porchlight.sources.text import FEED_OF_FILE
-from porchlight.streaming.delivery import whole_shipments
-from porchlight.streaming.topics import Subscription, Topic
+from porchlight.streaming.batches import file_reader
+from porchlight.streaming.delivery import IS_BARE, first_deliveries, numbered_by_position, whole_shipments
+from porchlight.streaming.topics import EARLIEST, Feed, Subscription
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class LogSource:
-    """A stream of the access log, and how one of its batches becomes ``(line_id, log_day, line)`` rows.
+    """A stream of the access log, and how one of its batches becomes new ``(line_id, log_day, line)`` rows.
 
-    Where the stream may repeat or reorder its rows, ``admit`` sets that right with the help of the consumer's store.
+    ``received`` notes what it has let through in the transaction that takes the batch's effects, so the two cannot
+    part. Lines of text files also have their ``file_no`` and ``line_no``.
     """
 
     stream: DataFrame
-    lines: Callable[[DataFrame], DataFrame]
-    admit: Callable[[DataFrame, Transaction], DataFrame] | None = None
+    received: Callable[[DataFrame, Transaction], DataFrame]
 
-    def received(self, batch: DataFrame, work: Transaction) -> DataFrame:
-        """The lines that a batch brings to a store."""
-        return self.lines(self.admit(batch, work) if self.admit else batch)
 
+class LogPosition(NamedTuple):
+    """The next line to deliver: the day of its file and its place there, from 1."""
 
-def _reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream.schema(schema)
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    day: date = date.min
+    line_no: int = 1
+
+    @property
+    def marks(self) -> dict[str, str | int]:
+        return {"start_day": self.day.isoformat(), "start_line": self.line_no}
+
+    def unless_saved(self, stored: Snapshot) -> "LogPosition":
+        """The start that a store holds, or else this one."""
+        marks = self.marks | stored.marks
+        return LogPosition(date.fromisoformat(marks["start_day"]), marks["start_line"])
+
+    def reached(self) -> Column:
+        """Whether a row's ``log_day`` and ``line_no`` are at or after this position."""
+        return F.expr(f"log_day > DATE '{self.day}' OR log_day = DATE '{self.day}' AND line_no >= {self.line_no}")
 
 
 def table_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of one of the input tables, from a Parquet file or a growing folder of them, oldest file first."""
     # The file source takes a folder or a glob, and braces turn any name into a glob.
     parent, slash, name = str(path).rstrip("/").rpartition("/")
-    return _reader(spark, SCHEMAS[table], files_per_batch).parquet(f"{parent}{slash}{{{name}}}")
+    return file_reader(spark, SCHEMAS[table], files_per_batch).parquet(f"{parent}{slash}{{{name}}}")
 
 
 def history_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """``(feed, line)`` rows from text files that arrive in ``<folder>/<feed>/`` or ``<folder>/feed=<feed>/``."""
-    lines = _reader(spark, "value string", files_per_batch).text(str(folder), recursiveFileLookup=True)
+    lines = file_reader(spark, "value string", files_per_batch).text(str(folder), recursiveFileLookup=True)
     return lines.selectExpr(f"{FEED_OF_FILE} AS feed", "value AS line")
 
 
 def log_table(spark: SparkSession, path: str, files_per_batch: int | None = None) -> LogSource:
     """The log from Parquet files whose lines have ids already."""
-    return LogSource(table_stream(spark, path, "access_log", files_per_batch), lambda batch: batch)
+    return LogSource(table_stream(spark, path, "access_log", files_per_batch), lambda batch, _: batch)
+
+
+def log_topic(spark: SparkSession, topic: Feed, subscription: Subscription, in_order: bool = True) -> LogSource:
+    """The log from a topic, each message once; see :mod:`~porchlight.streaming.delivery`.
+
+    The topic may hold the shipper's messages, which ``in_order`` come as whole shipments, and other producers' bare
+    ones under any key or none. Unreadable messages are set aside in the consumer's store.
+    """
+
+    def admitted(shipped: DataFrame, work: Transaction) -> DataFrame:
+        if not in_order:
+            return first_deliveries(shipped, work)
+        if topic.delivers_whole(subscription):
+            return shipped
+        return whole_shipments(shipped, work, joined_late=subscription.start != EARLIEST)
 
+    def received(batch: DataFrame, work: Transaction) -> DataFrame:
+        bare, total = batch.selectExpr(f"count_if({IS_BARE})", "count(*)").first()
+        parts = [numbered_by_position(batch.where(IS_BARE), work)] if bare else []
+        if bare < total:
+            parts.append(admitted(batch.where(f"NOT ({IS_BARE})"), work))
+        return union_all(*map(messages.unpack, parts or [batch])).drop("message_id", "place")
 
-def log_topic(spark: SparkSession, topic: Topic, subscription: Subscription) -> LogSource:
-    """The log from the messages that the shipper publishes, each shipment whole and once."""
-    return LogSource(
-        topic.stream(spark, subscription),
-        lambda batch: messages.unpack(batch).select("line_id", "log_day", "line"),
-        None if topic.delivers_whole(subscription) else whole_shipments,
-    )
+    return LogSource(topic.stream(spark, subscription), received)
 
 
 def warn_of_file(name: str, lines: int) -> None:
-    log.warning("passed over %s (%d lines): its name does not give a day and a file number", name, lines)
+    log.warning("passed over %s (%d lines): its name gives no day, or it copies a file that was taken", name, lines)
 
 
 def log_files(
@@ -79,19 +110,56 @@ def log_files(
     name_pattern: str = files.NAME_PATTERN,
     report: Callable[[str, int], None] = warn_of_file,
 ) -> LogSource:
-    """The log from plain text files, one or several a day, as in ``access.20240301.log`` or ``access.20240301.07.log``.
+    """The log from finished text files in a folder or glob, named like ``access.20240301.log`` or ``….07.log``.
+
+    Each file is entered in a ledger in the reader's store, which gives its lines their ids. So a file arrives once
+    however old it is, however high its number, and even if another has the same day and number. Only a line feed ends
+    a line. A path is read once, so a file must be complete when it appears; :func:`log_tail` follows growing ones.
 
-    ``name_pattern`` is described at :func:`~porchlight.operators.log_files.blocks_of`. A file that does not fit it is
-    given to ``report`` with its number of lines and stays where it is; under a fitting name it is picked up.
+    ``name_pattern`` is described at :func:`~porchlight.operators.log_files.described`. A file that does not fit it, or
+    that copies one in the ledger, is given to ``report`` with its number of lines and stays where it is. ``report``
+    may raise to stop the stream.
     """
-    stream = _reader(spark, "value string", files_per_batch).text(str(folder))
+    stream = file_reader(spark, "value string", files_per_batch).text(str(folder), lineSep="\n")
 
-    def numbered(batch: DataFrame) -> DataFrame:
+    def received(batch: DataFrame, work: Transaction) -> DataFrame:
         lines = materialize(batch.withColumn("reading_order", F.monotonically_increasing_id()))
-        blocks = materialize(files.blocks_of(lines, name_pattern))
-        for name, count in files.misnamed(blocks).toLocalIterator():
-            report(name, count)
-        return files.with_line_ids(lines, blocks)
+        numbered = files.with_line_numbers(lines, materialize(files.blocks_of(lines)))
+        found = materialize(files.described(numbered, name_pattern))
+        entries = materialize(files.entered(found, work.read(LOG_FILES)))
+        for passed in entries.where("lines_before IS NULL").toLocalIterator():
+            report(passed.file_name, passed.n_lines)
+        new = entries.where("lines_before IS NOT NULL")
+        work.append(LOG_FILES, new)
+        placed = numbered.join(new, "file")
+        return placed.select(files.line_id("lines_before + line_no"), "log_day", "line", "file_no", "line_no")
+
+    origin = "_metadata.file_path AS file", "_metadata.file_name", "_metadata.file_block_start AS block_start"
+    return LogSource(stream.selectExpr("value AS line", *origin), received)
+
+
+def log_tail(
+    spark: SparkSession, pattern: str, start: LogPosition = LogPosition(), block_bytes: int = BLOCK_BYTES
+) -> LogSource:
+    """The log from one file a day, such as ``/logs/access.%Y%m%d.log``, line by line while it is being written.
+
+    A line arrives once its line feed is there. The reader's store keeps how many bytes and lines of each file have
+    passed, so no line comes twice even if the stream's checkpoint is lost. ``start`` counts only the first time.
+    """
 
-    columns = "value AS line", "_metadata.file_name", "_metadata.file_block_start AS block_start"
-    return LogSource(stream.selectExpr(*columns), numbered)
+    def received(batch: DataFrame, work: Transaction) -> DataFrame:
+        first = start.unless_saved(work)
+        work.marks |= first.marks
+        # There is one position per day.
+        passed = work.read(FILE_POSITIONS)
+        placed = batch.join(F.broadcast(passed), "log_day", "left").fillna(0, ["n_bytes", "n_lines"])
+        lines = materialize(placed.where("end_byte > n_bytes").withColumn("file", F.col("log_day")))
+        reached = lines.groupBy("log_day").agg(F.max("end_byte"), F.expr("max(n_lines) + count(*)"))
+        work.replace(FILE_POSITIONS, passed.join(reached, "log_day", "left_anti").union(reached))
+
+        numbered = files.with_line_numbers(lines, materialize(files.blocks_of(lines)))
+        due = numbered.withColumn("line_no", F.expr("n_lines + line_no")).where(first.reached())
+        columns = "log_day", "string(line) AS line", "bigint(NULL) AS file_no", "line_no"
+        return due.select(files.line_id("line_no"), *map(F.expr, columns))
+
+    return LogSource(read_growing(spark, pattern, start.day, block_bytes), received)

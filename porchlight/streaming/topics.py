@@ -1,18 +1,24 @@
 """Topics that carry packed log lines: a Kafka topic, or a folder in its place."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from porchlight.operators.messages import MESSAGE_SCHEMA
+from porchlight.operators.messages import HEADER_SCHEMA, MESSAGE_SCHEMA
 from porchlight.sources.files import Folder
+from porchlight.streaming.batches import file_reader
 
 EARLIEST, LATEST = STARTS = ("earliest", "latest")
 
+# The columns in which Spark's Kafka connector delivers a record.
+RECORD_SCHEMA = (
+    "key binary, value binary, partition int, offset bigint, headers array<struct<key: string, value: binary>>"
+)
+
 _HEADER = "lines"
-_HEADER_SCHEMA = "line_ids array<bigint>, shipment string, shipment_lines bigint"
 _START = "topic_start"
 _NUMBER_OF_FILE = "bigint(left(substring_index(_metadata.file_path, '/batch-', -1), 12))"
 
@@ -21,30 +27,44 @@ _NUMBER_OF_FILE = "bigint(left(substring_index(_metadata.file_path, '/batch-', -
 class Subscription:
     """How a consumer reads a topic.
 
-    ``start`` counts only the first time; after that the consumer resumes from its ``checkpoint``. ``batch_size`` is the
-    most that one batch takes: messages from Kafka, files of messages from a folder.
+    ``start`` is one of :data:`STARTS` or, for records, the first offset of each partition. It counts only the first
+    time; after that the consumer resumes from its ``checkpoint``. ``batch_size`` is the most that one batch takes:
+    messages from Kafka, files of messages from a folder.
     """
 
     checkpoint: str
-    start: str = LATEST
+    start: str | Mapping[int, int] = LATEST
     batch_size: int | None = None
 
     def __post_init__(self) -> None:
-        if self.start not in STARTS:
+        if isinstance(self.start, str) and self.start not in STARTS:
             raise ValueError(f"a consumer starts at one of {STARTS}, not {self.start!r}")
 
+    def settled_start(self, spark: SparkSession, find: Callable[[], object]) -> object:
+        """What ``find`` gave at the consumer's first start, which is kept in its checkpoint."""
+        saved = Folder(spark, self.checkpoint)
+        if not saved.exists(_START):
+            draft = saved.new_name("_draft-")
+            saved.write_text(f"{draft}/number", json.dumps(find()))
+            saved.publish(draft, _START)
+        return json.loads(saved.read_text(f"{_START}/number"))
 
-class Topic(Protocol):
-    def publish(self, messages: DataFrame, name: str) -> None:
-        """Send one shipment of messages. After a stop it may be sent again, under the same name."""
+
+class Feed(Protocol):
+    """A topic as its consumers see it."""
 
     def stream(self, spark: SparkSession, subscription: Subscription) -> DataFrame:
-        """The messages as a stream."""
+        """The messages as a stream, each with its ``partition`` and ``offset``."""
 
     def delivers_whole(self, subscription: Subscription) -> bool:
         """Whether every shipment arrives once and within one batch."""
 
 
+class Topic(Feed, Protocol):
+    def publish(self, messages: DataFrame, name: str) -> None:
+        """Send one shipment of messages. After a stop it may be sent again, under the same name."""
+
+
 @dataclass(frozen=True)
 class FolderTopic:
     """A topic as a folder. Shipments are numbered, and each appears at once and only once."""
@@ -55,15 +75,20 @@ class FolderTopic:
         folder = Folder(messages.sparkSession, self.path)
         if not folder.matching(f"batch-{'?' * 12}-{name}"):
             draft = folder.new_name("_draft-")
-            messages.write.parquet(folder / draft)
+            messages.write.option("maxRecordsPerFile", 0).parquet(folder / draft)
             folder.publish(draft, f"batch-{_last_number(folder) + 1:012d}-{name}")
 
     def stream(self, spark: SparkSession, subscription: Subscription) -> DataFrame:
-        reader = spark.readStream.schema(MESSAGE_SCHEMA)
-        if subscription.batch_size:
-            reader = reader.option("maxFilesPerTrigger", subscription.batch_size)
-        messages, passed = reader.parquet(f"{self.path}/batch-*"), self._passed_over(spark, subscription)
-        return messages.where(f"{_NUMBER_OF_FILE} > {passed}") if passed else messages
+        if subscription.start not in STARTS:
+            raise ValueError(f"a folder of shipments is read from one of {STARTS}")
+        folder = Folder(spark, self.path)
+        passed = subscription.settled_start(spark, lambda: _last_number(folder) if subscription.start == LATEST else 0)
+        messages = file_reader(spark, MESSAGE_SCHEMA, subscription.batch_size).parquet(folder / "batch-*")
+        return messages.where(f"{_NUMBER_OF_FILE} > {passed}").selectExpr(
+            "*",
+            "int(split(_metadata.file_name, '-')[1]) AS partition",
+            f"shiftleft({_NUMBER_OF_FILE}, 32) + _metadata.row_index AS offset",
+        )
 
     def delivers_whole(self, subscription: Subscription) -> bool:
         return not subscription.batch_size
@@ -74,22 +99,34 @@ class FolderTopic:
             return spark.createDataFrame([], MESSAGE_SCHEMA)
         return spark.read.schema(MESSAGE_SCHEMA).parquet(str(self.path), recursiveFileLookup=True)
 
-    def _passed_over(self, spark: SparkSession, subscription: Subscription) -> int:
-        """How many shipments lie before the consumer's start. Its first call settles that, in its checkpoint."""
-        saved = Folder(spark, subscription.checkpoint)
-        if not saved.exists(_START):
-            draft = saved.new_name("_draft-")
-            passed = _last_number(Folder(spark, self.path)) if subscription.start == LATEST else 0
-            saved.write_text(f"{draft}/number", str(passed))
-            saved.publish(draft, _START)
-        return int(saved.read_text(f"{_START}/number"))
-
 
 def _last_number(topic: Folder) -> int:
     last = topic.last_matching("batch-*")
     return int(last.split("-")[1]) if last else 0
 
 
+@dataclass(frozen=True)
+class RecordFolder:
+    """A topic that others fill, as a folder in which Parquet files of Kafka records appear; ``headers`` may lack."""
+
+    path: str
+
+    def stream(self, spark: SparkSession, subscription: Subscription) -> DataFrame:
+        firsts = subscription.settled_start(spark, lambda: self._first_offsets(spark, subscription.start))
+        cases = "".join(f" WHEN {partition} THEN offset >= {first}L" for partition, first in firsts.items())
+        records = file_reader(spark, RECORD_SCHEMA, subscription.batch_size).parquet(str(self.path))
+        return from_records(records.where(f"CASE partition{cases} ELSE true END") if cases else records)
+
+    def delivers_whole(self, subscription: Subscription) -> bool:
+        return False
+
+    def _first_offsets(self, spark: SparkSession, start: str | Mapping[int, int]) -> dict[int, int]:
+        if start != LATEST:
+            return {} if start == EARLIEST else dict(start)
+        records = spark.read.schema(RECORD_SCHEMA).parquet(str(self.path))
+        return {partition: last + 1 for partition, last in records.groupBy("partition").max("offset").collect()}
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic; it needs Spark's Kafka connector. ``options`` go to both the reader and the writer."""
@@ -109,7 +146,9 @@ class KafkaTopic:
 
     def reader_options(self, subscription: Subscription) -> dict[str, object]:
         limit = {"maxOffsetsPerTrigger": subscription.batch_size} if subscription.batch_size else {}
-        reading = {"subscribe": self.name, "includeHeaders": True, "startingOffsets": subscription.start}
+        start = subscription.start
+        offsets = start if start in STARTS else json.dumps({self.name: dict(start)})
+        reading = {"subscribe": self.name, "includeHeaders": True, "startingOffsets": offsets}
         return reading | limit | self._connection
 
     @property
@@ -119,11 +158,13 @@ class KafkaTopic:
 
 def as_records(messages: DataFrame) -> DataFrame:
     """Messages in the columns of a Kafka record, with their line ids and shipment in a header."""
-    header = f"named_struct('key', '{_HEADER}', 'value', binary(to_json(struct(line_ids, shipment, shipment_lines))))"
+    fields = ", ".join(column.split()[0] for column in HEADER_SCHEMA.split(", "))
+    header = f"named_struct('key', '{_HEADER}', 'value', binary(to_json(struct({fields}))))"
     return messages.selectExpr("binary(key) AS key", "binary(value) AS value", f"array({header}) AS headers")
 
 
 def from_records(records: DataFrame) -> DataFrame:
     """Kafka records as messages, however late or often they come. Those of other producers have no ids or shipment."""
-    header = f"from_json(string(get(filter(headers, header -> header.key = '{_HEADER}'), 0).value), '{_HEADER_SCHEMA}')"
-    return records.selectExpr("string(key) AS key", "string(value) AS value", f"inline(array({header}))")
+    header = f"from_json(string(get(filter(headers, header -> header.key = '{_HEADER}'), 0).value), '{HEADER_SCHEMA}')"
+    texts = "string(key) AS key", "string(value) AS value"
+    return records.selectExpr(*texts, f"inline(array({header}))", "partition", "offset")

@@ -8,6 +8,7 @@ import pytest
 from porchlight.session import changed_settings, start_session
 from porchlight.sources.store import Store
 from tests.helpers import Sample
+from tests.inbox import Inbox
 from tests.odd_tables import write_odd_tables
 
 
@@ -76,3 +77,13 @@ def all_tables_large(spark):
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, tmp_path / "store")
+
+
+@pytest.fixture
+def inbox(tmp_path):
+    return Inbox(tmp_path)
+
+
+@pytest.fixture(scope="session")
+def log(odd):
+    return odd.database.sql("FROM access_log ORDER BY line_id").fetchall()

@@ -229,8 +229,21 @@ class Profiles:
                 self.fired[user, request.city].append(request.line_id)
         return self
 
-    def night(self) -> "Profiles":
-        for scores in self.scores.values():
+    def rebuild(self, world: World, requests) -> "Profiles":
+        self.scores.clear()
+        self.seen.clear()
+        for request in requests:
+            self.search(request)
+            self.view(world, request)
+        ever = defaultdict(set, world.likes)
+        for (user, source, _), listings in world.daily.items():
+            ever[user, source] = ever[user, source] | listings
+        for (user, source), listings in ever.items():
+            self.compare_set(world, user, source, listings)
+        return self
+
+    def night(self, user: str | None = None) -> "Profiles":
+        for scores in [self.scores[user]] if user else self.scores.values():
             for key, score in scores.items():
                 scores[key] = math.floor(score - score * 0.1)
         return self

@@ -111,7 +111,7 @@ def test_the_log_is_shipped_once(spark, tmp_path):
     consumer = {"store": tmp_path / "raw", "checkpoint": tmp_path / "offsets", "start": "earliest"}
     run("relay-log", topic=tmp_path / "topic", once=True, **consumer)
     expected = [(date(2024, 3, 1), None, place, line) for place, line in enumerate(["a", "", "b"], 1)]
-    assert_rows(Store(spark, tmp_path / "raw").read(RELAYED_LOG), expected)
+    assert_rows(Store(spark, tmp_path / "raw").read(RELAYED_LOG).drop("line_id"), expected)
 
 
 def test_the_token_key_comes_from_the_environment(odd, store, monkeypatch, capsys):

@@ -2,12 +2,15 @@
 
 import math
 from datetime import date, datetime
+from random import Random
 
 import pytest
 
 from porchlight.jobs import profiles
 from porchlight.jobs.layout import GATES, SCORES
+from porchlight.jobs.nights import decay_through
 from porchlight.operators import decay, seen
+from porchlight.operators.tag_match import best_matching
 from porchlight.plans.defaults import SAMPLE_CIPHER, TODAY
 from porchlight.plans.profiles import imported_store
 from porchlight.rules import POINTS, TAGS
@@ -40,7 +43,7 @@ def test_senseless_decays_are_refused(spark, nights, rates):
 def test_missed_nights_are_caught_up_once(spark, store):
     with store.transaction() as work:
         work.replace(SCORES, frame(spark, SCORES.schema, [tag("block", "8", 50)]))
-    assert [profiles.decay_through(store, date(2024, 3, day)) for day in (1, 1, 7, 3)] == [1, 0, 6, 0]
+    assert [decay_through(store, date(2024, 3, day)) for day in (1, 1, 7, 3)] == [1, 0, 6, 0]
     assert_rows(store.read(SCORES), [tag("block", "8", 22)])
 
 
@@ -58,13 +61,24 @@ def test_a_changed_demand_wipes_values_that_other_cities_share(spark, store):
     assert_rows(store.read(SCORES), [*elsewhere, *wiped, tag("bedrooms", "2", 0), *asked])
 
 
-def test_a_listing_is_new_again_only_after_an_addition(spark):
+@pytest.mark.parametrize("steps_per_leg", [2, 5])
+def test_a_listing_is_new_again_only_after_an_addition(spark, steps_per_leg):
     lists = [[1, 2], [1], [1, 2], [1, 3], [1, 2, 3]]
     steps = frame(
         spark, "user_id int, source int, step int, ids array<bigint>", [(1, 1, *day) for day in enumerate(lists)]
     )
-    finds = seen.replay_finds(seen.replay(frame(spark, "user_id int, source int, inventory_id bigint"), steps))
-    assert_rows(finds.select("step", "inventory_id"), [(0, 1), (0, 2), (3, 3), (4, 2)])
+    replayed = seen.replay(frame(spark, "user_id int, source int, inventory_id bigint"), steps, 5, steps_per_leg)
+    assert_rows(seen.replay_finds(replayed).select("step", "inventory_id"), [(0, 1), (0, 2), (3, 3), (4, 2)])
+
+
+def test_a_replay_in_short_legs_carries_each_set_forward(spark, odd):
+    lists = seen.daily_lists(odd.tables["user_daily"])
+    steps = lists.selectExpr("string(user_id) AS user_id", "source", "p_dt AS step", "ids")
+    stored = frame(spark, "user_id string, source string, inventory_id bigint", odd.rows("stored_sets"))
+    in_legs, at_once = seen.replay(stored, steps, steps_per_leg=4), seen.replay(stored, steps, 30)
+    assert in_legs.count() > at_once.count()
+    assert_rows(seen.replay_finds(in_legs), [(str(user), *rest) for user, *rest in odd.rows("daily_finds")])
+    assert_rows(seen.replay_changes(in_legs), seen.replay_changes(at_once))
 
 
 def test_a_second_run_adds_nothing(spark, odd):
@@ -117,3 +131,21 @@ def test_a_stopped_replay_goes_on_where_it_was(spark, odd, monkeypatch):
     for _ in range(2):
         profiles.replay_log(odd.tables, SAMPLE_CIPHER, store, days_per_commit=4)
     assert_rows(store.read(SCORES), odd.world.stored().replay(odd.world).rows())
+
+
+def test_matching_by_groups_equals_scoring_every_listing(spark, all_tables_large):
+    """Places do not nest here, as in dirty listings, and few different points make many ties."""
+    draw = Random(0)
+    listings = [(n // 2, n % 2, *(draw.choice(["", "0", "1", "2", "3"]) for _ in TAGS)) for n in range(1500)]
+    keys = [(str(user), name, value) for user in range(30) for name in TAGS for value in "123"]
+    scores = {key: draw.choice([0, 0, 1, 5]) for key in draw.sample(keys, 250)}
+    expected = []
+    for user, city in ((user, value) for user, name, value in scores if name == "city"):
+        there = [row for row in listings if row[2] == city]
+        points = {row[:2]: sum(scores.get((user, *value), 0) for value in zip(TAGS, row[2:])) for row in there}
+        best = sorted((key for key in points if points[key]), key=lambda key: (-points[key], key[1], key[0]))[:4]
+        expected += [(user, city, rank, *key, points[key]) for rank, key in enumerate(best, 1)]
+    rows = [(*key, score) for key, score in scores.items()]
+    held = frame(spark, "user_id string, tag string, tag_value string, score bigint", rows)
+    tagged = frame(spark, f"inventory_id bigint, is_marketing int, {' string, '.join(TAGS)} string", listings)
+    assert_rows(best_matching(held, tagged, 4), expected)

@@ -1,11 +1,8 @@
 """Streams give the same result however their input is cut into batches, stopped and resumed."""
 
-import os
 from collections import defaultdict
 from datetime import date, datetime
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -18,53 +15,14 @@ from porchlight.plans import streams
 from porchlight.plans.defaults import SAMPLE_CIPHER
 from porchlight.plans.profiles import imported_store
 from porchlight.sources.store import Store
-from porchlight.streaming import logs, profiles, sources, topics
+from porchlight.streaming import logs, profiles, sources
 from porchlight.streaming.batches import UNTIL_CAUGHT_UP, commit_each_batch, planned_for
 from porchlight.streaming.cooccurrence import read_matrices, start_cooccurrence
-from porchlight.streaming.delivery import whole_shipments
 from porchlight.streaming.index import start_index_stream
 from porchlight.streaming.service import ProfileService
-from porchlight.streaming.topics import EARLIEST, LATEST, FolderTopic, KafkaTopic, Subscription
-from tests.helpers import arrow_table, assert_rows, frame
-
-
-class Inbox:
-    """A folder in which finished files appear one after another, and the checkpoint of the stream that reads it."""
-
-    def __init__(self, root: Path):
-        self.path, self.checkpoint = root / "inbox", root / "checkpoint"
-        self.path.mkdir()
-        self._delivered = 0
-
-    def _deliver(self, name: str, write) -> None:
-        self._delivered += 1
-        draft, target = self.path.parent / "draft", self.path / name.format(self._delivered)
-        write(draft)
-        os.utime(draft, (1_700_000_000 + self._delivered,) * 2)
-        target.parent.mkdir(exist_ok=True)
-        draft.rename(target)
-
-    def rows(self, table: str, rows) -> None:
-        self._deliver("{}.parquet", lambda path: pq.write_table(arrow_table(table, rows), path))
-
-    def text(self, name: str, lines) -> None:
-        self._deliver(name, lambda path: path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8"))
-
-    def forget_last_batch(self) -> None:
-        """Leave the checkpoint as a stop just after the batch's effects would, so that Spark runs the batch again."""
-        last = max(int(path.name) for path in (self.checkpoint / "commits").glob("[0-9]*"))
-        for path in (self.checkpoint / "commits").glob(f"*{last}*"):
-            path.unlink()
-
-
-@pytest.fixture
-def inbox(tmp_path):
-    return Inbox(tmp_path)
-
-
-@pytest.fixture(scope="module")
-def log(odd):
-    return odd.database.sql("FROM access_log ORDER BY line_id").fetchall()
+from porchlight.streaming.topics import EARLIEST, LATEST, FolderTopic, Subscription
+from tests.helpers import assert_rows, frame
+from tests.inbox import Inbox
 
 
 def in_two_runs(inbox: Inbox, table: str, rows: list, start) -> None:
@@ -141,7 +99,7 @@ def test_rolled_files_reach_each_consumer_once_and_misnamed_ones_are_reported(sp
             subscription = Subscription(tmp_path / f"{start}-offsets", later_start or start, batch_size=1)
             logs.start_relay(topic, store, subscription, UNTIL_CAUGHT_UP).awaitTermination()
 
-    misnamed = {"api.log": 3, "api.2024-02-30.1.log": 3, "api.2024-03-01.9999.log": 3}
+    misnamed = {"api.log": 3, "api.2024-02-30.1.log": 3, "api.2024-03-01.x.log": 3}
     for name in ("api.2024-03-01.01.log", "api.2024-03-01.00.log", *misnamed):
         inbox.text(name, ["a", "", "a"])
     ship_and_relay()
@@ -153,25 +111,11 @@ def test_rolled_files_reach_each_consumer_once_and_misnamed_ones_are_reported(sp
     ship_and_relay(later_start=EARLIEST)
 
     expected = [(day, file, place, line) for file in range(3) for place, line in enumerate(["a", "", "a"], 1)]
-    assert_rows(stores[EARLIEST].read(RELAYED_LOG), expected)
-    assert_rows(stores[LATEST].read(RELAYED_LOG), expected[6:])
+    assert_rows(stores[EARLIEST].read(RELAYED_LOG).drop("line_id"), expected)
+    assert_rows(stores[LATEST].read(RELAYED_LOG).drop("line_id"), expected[6:])
     assert reported == misnamed
 
 
-def test_kafka_records_count_once_and_a_shipment_only_when_it_is_whole(spark, store):
-    first, second = ((f"2024-03-01/{n}", "a\nb", [n, n + 1], "morning", 4) for n in (1, 3))
-    foreign = ("2024-03-01", "c", None, None, None)
-    for sent, admitted in (([second, second, foreign], [foreign]), ([second, first], [first, second]), ([first], [])):
-        records = topics.as_records(frame(spark, messages.MESSAGE_SCHEMA, sent))
-        with store.transaction() as work:
-            assert_rows(whole_shipments(topics.from_records(records), work), admitted)
-
-
-def test_kafka_is_told_the_start_and_the_batch_size():
-    options = KafkaTopic("broker:9092", "log").reader_options(Subscription("offsets", batch_size=50))
-    assert (options["startingOffsets"], options["maxOffsetsPerTrigger"]) == (LATEST, 50)
-
-
 def test_only_small_batches_go_without_adaptive_planning(spark, inbox, log, store, monkeypatch):
     monkeypatch.setattr("porchlight.streaming.batches.SMALL_BATCH_ROWS", 2)
     adaptive = []
