@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from porchlight.jobs.layout import CELLS, DECAYED_USERS
 from porchlight.operators import cells, decay, profile_cells
-from porchlight.operators.frames import not_outdated
+from porchlight.operators.frames import not_outdated, upserted
 from porchlight.rules import DECAY_RATES, LOCAL_ZONE, Rates
-from porchlight.sources.keys import Keys
 from porchlight.sources.store import Store
 
 DECAYED_THROUGH = "decayed_through"
@@ -24,9 +23,13 @@ def written_now(values: DataFrame) -> DataFrame:
 
 def merge_writes(writes: DataFrame, store: Store) -> None:
     """Merge dated writes, in any order, so that the latest ``written_at`` of each cell wins."""
+
+    def merged(stored: DataFrame) -> DataFrame:
+        newer = not_outdated(cells.current(writes), stored, cells.CELL_KEY, "written_at")
+        return upserted(stored, newer, cells.CELL_KEY)
+
     with store.transaction() as work:
-        stored = work.read(CELLS, Keys(writes.select("row_key")) if work.holds(CELLS) else None)
-        work.upsert(CELLS, not_outdated(cells.current(writes), stored, cells.CELL_KEY, "written_at"))
+        work.rewrite(CELLS, writes.select("row_key"), merged)
 
 
 def put(values: DataFrame, store: Store) -> None:
@@ -39,7 +42,7 @@ def put(values: DataFrame, store: Store) -> None:
 def delete(requests: DataFrame, store: Store) -> None:
     """Remove the cells that requests name; one with an empty ``col_family`` names its whole row."""
     with store.transaction() as work:
-        work.delete(CELLS, cells.named_by(work.read(CELLS), requests))
+        work.rewrite(CELLS, requests.select("row_key"), lambda stored: cells.without(stored, requests))
 
 
 def decay_profiles(store: Store, night: date, rates: Rates = DECAY_RATES, user_id: str | None = None) -> None:

@@ -40,7 +40,7 @@ DECAYED_USERS = Table("decayed_users", "row_key string, night date", ("row_key",
 
 # The listing index, one table per kind so that each can be rebuilt alone.
 OWN_INDEX = Table("own_listings", INDEX_SCHEMA, ("inventory_id",), "inventory_id")
-MARKETING_INDEX = Table("marketing_listings", INDEX_SCHEMA, ("inventory_id",))
+MARKETING_INDEX = Table("marketing_listings", INDEX_SCHEMA, ("inventory_id",), "inventory_id")
 EXTRACTED_LISTINGS = Table(
     "extracted_listings",
     "inventory_id bigint, is_marketing int, city_id bigint, price bigint, created_at timestamp_ntz, "

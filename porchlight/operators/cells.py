@@ -70,12 +70,12 @@ def lookup(cells: DataFrame, keys: DataFrame, family: str, qualifiers: Sequence[
     return named.join(keys.select("row_key").distinct(), "row_key", "left_semi")
 
 
-def named_by(cells: DataFrame, requests: DataFrame) -> DataFrame:
-    """The cells that requests name by row, family and qualifier. An empty or null family names the whole row."""
+def without(cells: DataFrame, requests: DataFrame) -> DataFrame:
+    """The cells that no request names by row, family and qualifier. An empty or null family names the whole row."""
     whole_row = "coalesce(col_family, '') = ''"
-    in_rows = cells.join(requests.where(whole_row).select("row_key").distinct(), "row_key", "left_semi")
-    single = cells.join(requests.where(f"NOT {whole_row}").select(*CELL_KEY).distinct(), list(CELL_KEY), "left_semi")
-    return in_rows.unionByName(single)
+    in_other_rows = cells.join(requests.where(whole_row).select("row_key").distinct(), "row_key", "left_anti")
+    single = requests.where(f"NOT {whole_row}").select(*CELL_KEY).distinct()
+    return in_other_rows.join(single, list(CELL_KEY), "left_anti")
 
 
 def scan(cells: DataFrame) -> DataFrame:

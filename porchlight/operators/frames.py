@@ -115,6 +115,11 @@ def newest(rows: DataFrame, key: Sequence[str], time: str) -> DataFrame:
     return chosen.select(*(name if name in key else f"_newest.{name}" for name in rows.columns))
 
 
+def upserted(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows, with ``rows`` added in place of those that have their keys."""
+    return stored.join(rows, list(key), "left_anti").unionByName(rows)
+
+
 def not_outdated(rows: DataFrame, stored: DataFrame, key: Sequence[str], time: str) -> DataFrame:
     """The rows for whose key ``stored`` holds nothing later."""
     same_key = [F.col(f"incoming.{name}") == F.col(f"held.{name}") for name in key]

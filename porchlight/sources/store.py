@@ -6,8 +6,9 @@ numbered commit file, published last, lists the segments and marks that are curr
     <store>/_commits/000000000007/commit.json
     <store>/<table>/segment=000000000007-<random>/[bucket=<n>/]part-*.parquet
 
-A job that stops midway leaves the last commit readable, and an upsert writes only the rows that changed. Large segments
-are cut into hash buckets, so that a batch opens only those that hold its keys.
+A job that stops midway leaves the last commit readable. Large segments are partitioned into hash buckets. A batch job
+joins its changes to the buckets that they touch and writes those anew; a micro-batch, for which that would be too much,
+reads only its keys and adds only the rows that changed.
 """
 
 import json
@@ -19,6 +20,7 @@ from contextlib import contextmanager, suppress
 from copy import copy
 from dataclasses import dataclass
 from functools import wraps
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,9 +81,16 @@ class Table:
 
 
 class Segment(NamedTuple):
+    """A folder of so many bytes and buckets. If ``held`` is given, only those of its buckets are current."""
+
     folder: str
     size: int
     buckets: int = 1
+    held: list[int] | None = None
+
+    @property
+    def current(self) -> set[int]:
+        return set(self.held or range(self.buckets))
 
 
 class Snapshot:
@@ -104,7 +113,7 @@ class Snapshot:
         """
         segments = self.segments.get(table.name, [])
         changes = segments[1:]
-        if keys or not (table.key and changes) or 2 * _size(changes) > segments[0].size:
+        if keys or not table.key or _are_apart(segments) or 2 * _size(changes) > segments[0].size:
             return _visible(table, self._latest(table, segments, keys))
         # Of the first and largest segment, only the rows that share a slot with a changed key are shuffled.
         slot = f"pmod(xxhash64({', '.join(table.key)}), {CHANGE_SLOTS})"
@@ -124,14 +133,14 @@ class Snapshot:
         return keys.narrow(rows, table.found_by) if keys else rows
 
     def _paths(self, segment: Segment, keys: Keys | None) -> list[str]:
-        if not keys or segment.buckets == 1:
+        if segment.buckets == 1 or not (keys or segment.held):
             return [self._folder / segment.folder]
-        wanted = ",".join(map(str, keys.buckets(segment.buckets)))
-        return self._folder.matching(f"{segment.folder}/bucket={{{wanted}}}")
+        wanted = ",".join(map(str, segment.current & keys.buckets(segment.buckets) if keys else segment.current))
+        return self._folder.matching(f"{segment.folder}/bucket={{{wanted}}}") if wanted else []
 
     def _latest(self, table: Table, segments: Sequence[Segment], keys: Keys | None = None) -> DataFrame:
         rows = self._scan(table, segments, keys)
-        return _newest(table, rows) if table.key and len(segments) > 1 else rows
+        return _newest(table, rows) if table.key and not _are_apart(segments) else rows
 
 
 class Transaction(Snapshot):
@@ -159,6 +168,21 @@ class Transaction(Snapshot):
         self.replaced.add(table)
         return self._add(table, rows.withColumn("deleted", F.lit(False)), [])
 
+    def rewrite(self, table: Table, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the buckets that hold any of the ``keys`` by what ``change`` makes of their rows.
+
+        A table of one bucket, or one that micro-batches have added to since it was compacted, is rewritten whole.
+        """
+        segments = self.segments.get(table.name, [])
+        count = segments[0].buckets if segments and _are_apart(segments) else 1
+        touched = Keys(keys).buckets(count) if count > 1 else {0}
+        if len(touched) == count:
+            self.replace(table, change(self.read(table)))
+        elif touched:
+            rows = change(_visible(table, self._scan(table, _within(segments, touched))))
+            added = self._write(table, rows.withColumn("deleted", F.lit(False)), count)._replace(held=sorted(touched))
+            self.changed[table.name] = [*_within(segments, set(range(count)) - touched), added]
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table without a key."""
         if table.key:
@@ -183,14 +207,14 @@ class Transaction(Snapshot):
     def _add(self, table: Table, rows: DataFrame, kept: list[Segment]) -> DataFrame:
         if table.name in self.changed:
             raise ValueError(f"{table.name} was already written in this transaction")
-        added = self._write(table, rows, 0 if kept else _size(self.segments.get(table.name, [])))
+        added = self._write(table, rows, 1 if kept else table.buckets_for(_size(self.segments.get(table.name, []))))
         segments = [*kept, added]
         recent = _of_like_size([segment for segment in segments if segment not in self._compacting])
         if len(recent) >= SEGMENTS_PER_MERGE:
             merged = self._latest(table, recent)
             if table.key and recent == segments:
                 merged = merged.where("NOT deleted")
-            segments[-len(recent) :] = [self._write(table, merged, _size(recent))]
+            segments[-len(recent) :] = [self._write(table, merged, table.buckets_for(_size(recent)))]
         self.changed[table.name] = segments
         self.added[table] = _visible(table, self._scan(table, [added]))
         return self.added[table]
@@ -201,19 +225,19 @@ class Transaction(Snapshot):
         self.replace(table, self.read(table))
         return self.changed[table.name][0]
 
-    def _write(self, table: Table, rows: DataFrame, expected_size: int) -> Segment:
+    def _write(self, table: Table, rows: DataFrame, buckets: int) -> Segment:
         """Write a segment. One that was expected to be small but is not is written again, in buckets."""
         name = self._folder.new_name(f"{table.name}/segment={self._stamp:012d}-")
         columns = [f"CAST({column} AS {kind}) AS {column}" for column, kind in table.types.items()]
         typed = rows.selectExpr(*columns, *(["deleted"] if table.key else []))
-        writer, buckets = typed.write, table.buckets_for(expected_size)
+        writer = typed.write
         if buckets > 1:
             dealt = typed.withColumn("bucket", F.expr(f"pmod(xxhash64({table.found_by}), {buckets})"))
             writer = dealt.hint("rebalance", "bucket").write.partitionBy("bucket")
         writer.save(self._folder / name, "parquet", **NO_SUCCESS_FILE)
         segment = Segment(name, self._folder.size(name), buckets)
         if buckets == 1 and table.buckets_for(segment.size) > 2:
-            segment = self._write(table, self._scan(table, [segment]), segment.size)
+            segment = self._write(table, self._scan(table, [segment]), table.buckets_for(segment.size))
             self._folder.discard(name)
         else:
             self.written.append(name)
@@ -333,6 +357,16 @@ def _size(segments: Sequence[Segment]) -> int:
     return sum(segment.size for segment in segments)
 
 
+def _are_apart(segments: Sequence[Segment]) -> bool:
+    """Whether no bucket is current in two of the segments, so that reading them is a plain scan."""
+    return len(segments) < 2 or all(segment.held for segment in segments)
+
+
+def _within(segments: Sequence[Segment], buckets: set[int]) -> list[Segment]:
+    shares = ((segment, sorted(segment.current & buckets)) for segment in segments)
+    return [old._replace(held=held, size=ceil(old.size * len(held) / len(old.current))) for old, held in shares if held]
+
+
 def _commit_name(version: int) -> str:
     return f"{COMMITS}/{version:012d}"
 

@@ -1,10 +1,12 @@
 """Stores, text folders and scratch space: atomic commits, merging, and removing only what they made."""
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
 
+from porchlight.operators.frames import upserted
 from porchlight.sources import scratch
 from porchlight.sources import store as store_module
 from porchlight.sources.files import Folder
@@ -33,6 +35,26 @@ def test_upserts_and_deletes(store, monkeypatch, untouched):
     assert_rows(store.read(KEYED), [(1, None), (3, "again"), (4, "d"), *others])
 
 
+def test_a_rewrite_joins_and_writes_only_the_buckets_that_it_touches(spark, store, monkeypatch, capsys):
+    monkeypatch.setattr(store_module, "BUCKET_BYTES", 8000)
+    table, rows = Table("large", KEYED.schema, KEYED.key, "id"), {n: f"{n * 7919:x}" for n in range(20_000)}
+    _write(store, "replace", table, *rows.items())
+    before = set(store.read(table).inputFiles())
+    for changes in ({7: "changed", -1: "new"}, {}, {7: "again"}):
+        given, rows = frame(spark, table.schema, changes.items()), rows | changes
+        with store.transaction() as work:
+            work.rewrite(table, given.select("id"), partial(upserted, rows=given, key=table.key))
+    after = store.read(table)
+    assert_rows(after, rows.items())
+    assert len({path.split("/")[-2] for path in before ^ set(after.inputFiles())}) <= 2 < len(before)
+    after.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+    _write(store, "upsert", table, (7, "streamed"), (8, "streamed"))
+    assert_rows(store.read(table), (rows | {7: "streamed", 8: "streamed"}).items())
+    assert_rows(store.snapshot().read(table, Keys(frame(spark, "id int", [(-1,)]))), [(-1, "new")])
+
+
 def test_keys_match_as_exact_text(spark):
     keys = Keys(frame(spark, "key string", zip(["7", "008", "-9", "9" * 19, "it's\\", "", None])))
     assert_rows(keys.narrow(frame(spark, "id bigint", zip([7, 8, -9, None])), "id"), [(7,), (-9,)])
