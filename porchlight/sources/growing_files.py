@@ -13,6 +13,8 @@ from collections.abc import Iterator
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date, datetime
+from os.path import abspath
+from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +40,7 @@ def read_growing(
     Each row has the file's ``log_day``, the ``line`` as bytes, the ``end_byte`` after its line feed, and its
     ``block_start`` and ``reading_order`` within that block. A file that shrinks stops the stream with an error.
     """
-    folder, _, name = str(pattern).rpartition("/")
+    folder, _, name = (str(pattern) if urlsplit(str(pattern)).scheme else abspath(pattern)).rpartition("/")
     if _day_of(date(2001, 2, 3).strftime(name), name) != date(2001, 2, 3):
         raise ValueError(f"the file name in {pattern} must spell out a day, as with %Y%m%d")
     # Without this, a run that is to catch up would only repeat a batch that was cut off, and then end.
