@@ -141,20 +141,21 @@ def score_snapshot(tables: Tables, store: Store, source: str, today: date, point
         )
 
 
-def _changed_demands(stored: Snapshot, tables: Tables) -> DataFrame:
-    return demands.changed(demands.per_city(tables["member_demand"]), stored.read(CITY_DEMANDS))
+def _changed_demands(scored: DataFrame, tables: Tables) -> DataFrame:
+    return demands.changed(demands.per_city(tables["member_demand"]), scored)
 
 
 def record_demands(tables: Tables, store: Store) -> None:
-    """Count every new or changed demand as scored, without scoring it."""
+    """Count every new or changed demand as scored, without scoring it. A stored entry that is no object is none."""
     with _changing(store) as work:
-        work.upsert(CITY_DEMANDS, profile_cells.as_city_demands(_changed_demands(work, tables)))
+        due = _changed_demands(work.read(CITY_DEMANDS).where("entry IS NOT NULL"), tables)
+        work.upsert(CITY_DEMANDS, profile_cells.as_city_demands(due))
 
 
 def score_demands(tables: Tables, store: Store, points: Points = POINTS) -> None:
     """For each new or changed demand, a user's in city order: wipe the interest in that city, then score the demand."""
     with _changing(store) as work:
-        due = _changed_demands(work, tables)
+        due = _changed_demands(work.read(CITY_DEMANDS), tables)
         in_city_order = "row_number() OVER (PARTITION BY user_id ORDER BY city_id)"
         due = materialize(due.selectExpr("*", "0 AS night", f"{in_city_order} AS epoch"))
         resets = due.selectExpr("string(user_id) AS user_id", "city", *ledger.STAMP)
@@ -215,20 +216,31 @@ def activity_in(lines: Lines, tables: Tables, cipher: TokenCipher, stored: Snaps
     return activity.triggered_by(lines.requests(cipher), tables, recall)
 
 
-def remember(work: Transaction, happened: Activity, *other_writes: Callable[[], object]) -> None:
-    """Write an activity's seen sets, demands and gates, if it has any, side by side with other writes."""
+def remember(
+    work: Transaction,
+    happened: Activity,
+    *other_writes: Callable[[], object],
+    then: Callable[[Table], None] = lambda _: None,
+) -> None:
+    """Write an activity's seen sets, demands and gates, if it has any, side by side with other writes.
+
+    ``then`` is told of each of those three tables as soon as it is written.
+    """
 
     def write_seen() -> None:
         if not (changes := happened.seen_changes).isEmpty():
             work.merge(SEEN, changes)
+            then(SEEN)
 
     def write_demands() -> None:
         if not happened.demands.isEmpty():
             work.upsert(CITY_DEMANDS, profile_cells.as_city_demands(happened.demands))
+            then(CITY_DEMANDS)
 
     def write_gates() -> None:
         if not happened.gates.isEmpty():
             work.append(GATES, happened.gates.withColumn("line_id", F.col("step.line_id")))
+            then(GATES)
 
     side_by_side(work.spark, *other_writes, write_seen, write_demands, write_gates)
 

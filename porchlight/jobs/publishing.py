@@ -5,6 +5,7 @@ what was written. So no job has to know about cells, and none can leave them beh
 """
 
 from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -43,29 +44,44 @@ CELL_FORMS = {
 }
 
 
-def publish(work: Transaction, audience: Keys | HashRange | None = None, stirred: DataFrame | None = None) -> None:
-    """In a store that publishes, rewrite the cells of whatever the transaction has written, and no others.
+@dataclass
+class Publication:
+    """The cells of whatever a transaction writes, and no others. In a store that does not publish it does nothing.
 
     Where a whole table was replaced, its cells that no row stands behind any more are deleted. ``audience`` may say
     among which users all changes lie. The score cells of ``stirred`` users are rewritten even if no score changed.
     """
-    written = [table for table in CELL_FORMS if table in work.added]
-    if PUBLISHES_CELLS in work.marks and written:
-        parts = (_rebuilt(work, t) if t in work.replaced else _changed(work, t, audience, stirred) for t in written)
-        work.merge(CELLS, written_now(union_all(*parts)).withColumn("deleted", F.expr("cell_value IS NULL")))
-
-
-def _changed(work: Transaction, table: Table, among: Keys | HashRange | None, stirred: DataFrame | None) -> DataFrame:
-    form = CELL_FORMS[table]
-    owners = work.added[table].select(*form.owner)
-    if table is SCORES and stirred is not None:
-        owners = owners.union(stirred)
-    rows = work.outcome().read(table, among or Keys(owners.select("user_id")))
-    return form.write(rows.join(owners.distinct(), list(form.owner), "left_semi"))
-
-
-def _rebuilt(work: Transaction, table: Table) -> DataFrame:
-    form = CELL_FORMS[table]
-    fresh = materialize(form.write(work.added[table]))
-    stale = work.read(CELLS).where(reduce(or_, map(is_cell, form.names))).join(fresh, list(CELL_KEY), "left_anti")
-    return fresh.union(stale.selectExpr(*CELL_KEY, "NULL"))
+
+    work: Transaction
+    audience: Keys | HashRange | None = None
+    stirred: DataFrame | None = None
+    _prepared: dict[Table, DataFrame] = field(default_factory=dict, init=False)
+
+    def prepare(self, table: Table) -> None:
+        """Compute the cells of a table that is written already, while others are still under way."""
+        if PUBLISHES_CELLS in self.work.marks:
+            self._prepared[table] = materialize(self._cells(table))
+
+    def finish(self) -> None:
+        """Write the cells of all tables that the transaction has written."""
+        written = [table for table in CELL_FORMS if table in self.work.added]
+        if PUBLISHES_CELLS in self.work.marks and written:
+            cells = union_all(*(self._prepared.get(table) or self._cells(table) for table in written))
+            self.work.merge(CELLS, written_now(cells).withColumn("deleted", F.expr("cell_value IS NULL")))
+
+    def _cells(self, table: Table) -> DataFrame:
+        form, added = CELL_FORMS[table], self.work.added[table]
+        if table in self.work.replaced:
+            fresh = materialize(form.write(added))
+            earlier = self.work.read(CELLS).where(reduce(or_, map(is_cell, form.names)))
+            return fresh.union(earlier.join(fresh, list(CELL_KEY), "left_anti").selectExpr(*CELL_KEY, "NULL"))
+        owners = added.select(*form.owner)
+        if table is SCORES and self.stirred is not None:
+            owners = owners.union(self.stirred)
+        rows = self.work.outcome().read(table, self.audience or Keys(owners.select("user_id")))
+        return form.write(rows.join(owners.distinct(), list(form.owner), "left_semi"))
+
+
+def publish(work: Transaction, audience: Keys | HashRange | None = None) -> None:
+    """Finish a :class:`Publication` in one step."""
+    Publication(work, audience).finish()

@@ -8,6 +8,7 @@ the struct ``(night, line_id, city_id)`` of the request that set them off.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -111,13 +112,17 @@ def triggered_by(requests: DataFrame, tables: Tables, recall: Callable[[Keys], M
         snapshots = theirs(tables["user_daily"].where(within_days("p_dt", -1)))
         return opened, materialize(_replayed(opened, snapshots, memory.seen, day_count))
 
-    like_changes, due, (gates, replayed) = side_by_side(firsts.sparkSession, new_likes, changed_demands, new_days)
-    articles = narrowed(tables["article"], requests.selectExpr("article_id AS id"))
-    views = lookup_join(requests, listings.article_listings(articles), ["article_id"])
+    def viewed() -> DataFrame:
+        articles = narrowed(tables["article"], requests.selectExpr("article_id AS id"))
+        shown = lookup_join(requests, listings.article_listings(articles), ["article_id"])
+        return materialize(shown.selectExpr("user_id", "'view' AS action", *listings.LISTING_KEY, _STEP))
+
+    branches = new_likes, changed_demands, new_days, viewed
+    like_changes, due, (gates, replayed), views = side_by_side(firsts.sparkSession, *branches)
     return Activity(
         audience=audience,
         searches=requests.where("search IS NOT NULL").selectExpr("user_id", "search.*", _STEP),
-        views=views.selectExpr("user_id", "'view' AS action", *listings.LISTING_KEY, _STEP),
+        views=views,
         like_changes=like_changes,
         demands=due,
         gates=gates,
@@ -178,16 +183,19 @@ def applied_to(
         stamp = ("step.night", f"if(resets IS NULL, 0, size({earlier})) AS epoch")
         return lookup_join(events, resets, ["user_id"], "left").selectExpr(*events.columns, *stamp)
 
-    on_listings = activity.views.unionByName(seen.as_events(activity.new_items, "step"))
-    tags = tags_of(tables, on_listings)
-    actions = union_all(
-        scoring.search_actions(stamped(activity.searches, "false"), STAMP),
-        scoring.listing_actions(stamped(on_listings, f"action IN {seen.SNAPSHOT_SOURCES}"), tags, STAMP),
-    )
-    actions, demand_gains = side_by_side(
-        profile.sparkSession,
-        lambda: materialize(actions),
-        lambda: materialize(demands.full_gains(activity.demands, tables["community"], points, STAMP)),
-    )
-    gains = scoring.gains(actions, points, STAMP).unionByName(demand_gains)
+    def action_gains() -> list[DataFrame]:
+        on_listings = activity.views.unionByName(seen.as_events(activity.new_items, "step"))
+        tags = tags_of(tables, on_listings)
+        actions = union_all(
+            scoring.search_actions(stamped(activity.searches, "false"), STAMP),
+            scoring.listing_actions(stamped(on_listings, f"action IN {seen.SNAPSHOT_SOURCES}"), tags, STAMP),
+        )
+        return [scoring.gains(materialize(actions), points, STAMP)]
+
+    def demand_gains() -> list[DataFrame]:
+        if activity.demands.isEmpty():
+            return []
+        return [materialize(demands.full_gains(activity.demands, tables["community"], points, STAMP))]
+
+    gains = union_all(*chain(*side_by_side(profile.sparkSession, action_gains, demand_gains)))
     return ledger.settle(profile, gains, activity.demands.selectExpr("user_id", "city", *STAMP), nights, rates)

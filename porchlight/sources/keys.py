@@ -46,7 +46,7 @@ class Keys:
             is_key = F.expr(f"xxhash64(CAST({column} AS {self._type})) = _key_hash")
             return rows.join(self._hashes, is_key, "left_semi")
         if dict(rows.dtypes)[column] == "string":
-            literals = [f"string(X'{str(key).encode().hex()}')" for key in self._listed]
+            literals = [_text_literal(str(key)) for key in self._listed]
         else:
             literals = [f"{key}L" for key in map(str, self._listed) if _is_bigint(key)]
         return rows.where(f"{column} IN ({', '.join(literals)})" if literals else "false")
@@ -78,5 +78,9 @@ class HashRange:
         return rows.where(f"pmod(xxhash64({column}), {self.of}) BETWEEN {self.first} AND {self.stop - 1}")
 
 
+def _text_literal(text: str) -> str:
+    return f"'{text}'" if text.isascii() and text.isalnum() else f"string(X'{text.encode().hex()}')"
+
+
 def _is_bigint(text: str) -> bool:
     return bool(re.fullmatch("0|-?[1-9][0-9]{0,18}", text)) and -(1 << 63) <= int(text) < 1 << 63

@@ -16,7 +16,7 @@ from porchlight.functions.tokens import TokenCipher
 from porchlight.jobs.layout import CHANGED_USERS, GATES
 from porchlight.jobs.nights import rescore
 from porchlight.jobs.profiles import activity_in, remember, start_publishing
-from porchlight.jobs.publishing import publish
+from porchlight.jobs.publishing import Publication
 from porchlight.jobs.scored_lines import Lines
 from porchlight.operators import access_log, activity
 from porchlight.rules import POINTS, Points
@@ -75,8 +75,9 @@ def start_profile_stream(
                 changed = activity.changed_users(happened)
                 work.append(CHANGED_USERS, changed.withColumn("version", F.lit(work.version + 1)))
 
-        remember(work, happened, add_points, report, partial(lines.record, work))
-        publish(work, happened.audience, activity.firing_requests(happened).select("user_id"))
+        cells = Publication(work, happened.audience, activity.firing_requests(happened).select("user_id"))
+        remember(work, happened, add_points, report, partial(lines.record, work), then=cells.prepare)
+        cells.finish()
 
     return commit_each_batch(source.stream, store, apply, checkpoint, interval)
 
