@@ -17,8 +17,8 @@ from porchlight.operators.sparse import Limits, Product, Rule, combined, leading
 from porchlight.sources.scratch import materialize
 
 CLOSE = 2
-# Users whom their nearest classes did not settle go on to this many times as many.
-_WIDENING = 16
+# Users whom their nearest classes did not settle go on to more, by a factor that grows this much each time.
+_WIDENING = 4
 
 
 def holdings_of(history: DataFrame) -> DataFrame:
@@ -136,7 +136,7 @@ def _best_by_threshold(holdings: DataFrame, direct: DataFrame, classes: _Classes
         return top_per_group(entries, ["source"], rule.order, k)
 
     settled = [best_unseen(direct.join(classes.members, "source", "left_anti"))]
-    users, nearest = materialize(classes.members.join(depths, "source")), k // 2 + 1
+    users, nearest, factor = materialize(classes.members.join(depths, "source")), k // 2 + 1, _WIDENING
     while not users.isEmpty():
         asking = materialize(classes.sets.join(users.selectExpr("class AS member").distinct(), "member", "left_semi"))
         akin = cooccurrence.nearest_levels(asking, classes.sets, nearest, CLOSE, limits)
@@ -156,7 +156,7 @@ def _best_by_threshold(holdings: DataFrame, direct: DataFrame, classes: _Classes
         lasts = doubtful.join(ranked.where(f"rank = {k}").select("source", "score"), "source", "left")
         users = materialize(lasts.where("score IS NULL OR score < cut").select(*users.columns))
         settled.append(ranked.join(users, "source", "left_anti"))
-        nearest *= _WIDENING
+        nearest, factor = nearest * factor, factor * _WIDENING
     return union_all(*settled)
 
 
