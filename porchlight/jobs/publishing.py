@@ -64,18 +64,18 @@ class Publication:
 
     def finish(self) -> None:
         """Write the cells of all tables that the transaction has written."""
-        written = [table for table in CELL_FORMS if table in self.work.added]
+        written = [table for table in CELL_FORMS if table in self.work.touched]
         if PUBLISHES_CELLS in self.work.marks and written:
             cells = union_all(*(self._prepared.get(table) or self._cells(table) for table in written))
             self.work.merge(CELLS, written_now(cells).withColumn("deleted", F.expr("cell_value IS NULL")))
 
     def _cells(self, table: Table) -> DataFrame:
-        form, added = CELL_FORMS[table], self.work.added[table]
+        form, touched = CELL_FORMS[table], self.work.touched[table]
         if table in self.work.replaced:
-            fresh = materialize(form.write(added))
+            fresh = materialize(form.write(touched))
             earlier = self.work.read(CELLS).where(reduce(or_, map(is_cell, form.names)))
             return fresh.union(earlier.join(fresh, list(CELL_KEY), "left_anti").selectExpr(*CELL_KEY, "NULL"))
-        owners = added.select(*form.owner)
+        owners = touched.select(*form.owner)
         if table is SCORES and self.stirred is not None:
             owners = owners.union(self.stirred)
         rows = self.work.outcome().read(table, self.audience or Keys(owners.select("user_id")))

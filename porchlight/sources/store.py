@@ -146,13 +146,14 @@ class Snapshot:
 class Transaction(Snapshot):
     """A snapshot that takes one write per table and changes to ``marks``.
 
-    Reads keep showing the state before the transaction. Each write returns the rows that it added or replaced.
+    Reads keep showing the state before the transaction. Each write returns the rows that it added or replaced,
+    and ``touched`` keeps those together with the keys that it deleted.
     """
 
     def __init__(self, spark: SparkSession, folder: Folder, version: int, compacting: Sequence[Segment] = ()):
         super().__init__(spark, folder, version)
         self._stamp, self._compacting = version + 1, compacting
-        self.added: dict[Table, DataFrame] = {}
+        self.touched: dict[Table, DataFrame] = {}
         self.replaced: set[Table] = set()
         self.changed: dict[str, list[Segment]] = {}
         self.written: list[str] = []
@@ -216,8 +217,9 @@ class Transaction(Snapshot):
                 merged = merged.where("NOT deleted")
             segments[-len(recent) :] = [self._write(table, merged, table.buckets_for(_size(recent)))]
         self.changed[table.name] = segments
-        self.added[table] = _visible(table, self._scan(table, [added]))
-        return self.added[table]
+        written = self._scan(table, [added])
+        self.touched[table] = written.select(*table.types)
+        return _visible(table, written)
 
     def merged(self, table: Table) -> Segment:
         """Write a table as one segment of the snapshot's version, which the rows of all later commits override."""
