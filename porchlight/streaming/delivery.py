@@ -46,14 +46,15 @@ def first_deliveries(shipped: DataFrame, work: Transaction) -> DataFrame:
     return once.join(new, "first_line_id", "left_semi").select(*WAITING_MESSAGES.types)
 
 
-def numbered_by_position(bare: DataFrame, work: Transaction) -> DataFrame:
-    """The bare messages at positions that have not come before, with ids for their lines.
+def numbered_by_position(bare: DataFrame, topic: str, work: Transaction) -> DataFrame:
+    """The bare messages at positions of a topic that have not come before, with ids for their lines.
 
     Ids rise with partition, offset and place in the message, and from batch to batch. Unreadable messages are written
     to the store's :data:`~porchlight.jobs.layout.UNREADABLE_MESSAGES` instead, each once and with the reason.
     """
     lowest = bare.groupBy("partition").agg(F.expr("min(offset) AS lowest"))
-    known = work.read(RECEIVED_OFFSETS).join(lowest, "partition").where("last_id >= lowest")
+    known = work.read(RECEIVED_OFFSETS).where(F.col("topic") == topic)
+    known = known.join(lowest, "partition").where("last_id >= lowest")
     compared = with_membership(bare.dropDuplicates(_POSITION), "offset", known, {"is_known": "true"}, ["partition"])
     new = materialize(compared.where("NOT is_known").withColumn("reason", F.expr(messages.FAULT)))
     readable, first_id = new.where("reason IS NULL"), work.marks.get(_NEXT_BARE_ID, _FIRST_BARE_ID)
@@ -66,7 +67,7 @@ def numbered_by_position(bare: DataFrame, work: Transaction) -> DataFrame:
     ranges, *_ = side_by_side(
         work.spark,
         lambda: materialize(messages.id_ranges(readable, first_id)),
-        lambda: work.append(RECEIVED_OFFSETS, runs_of(new, "offset", ["partition"])),
+        lambda: work.append(RECEIVED_OFFSETS, runs_of(new, "offset", ["partition"]).withColumn("topic", F.lit(topic))),
         set_aside,
     )
     work.marks[_NEXT_BARE_ID] = ranges.selectExpr(f"coalesce(max(last_id) + 1, {first_id}L)").first()[0]

@@ -91,7 +91,7 @@ def log_topic(spark: SparkSession, topic: Feed, subscription: Subscription, in_o
 
     def received(batch: DataFrame, work: Transaction) -> DataFrame:
         bare, total = batch.selectExpr(f"count_if({IS_BARE})", "count(*)").first()
-        parts = [numbered_by_position(batch.where(IS_BARE), work)] if bare else []
+        parts = [numbered_by_position(batch.where(IS_BARE), topic.name, work)] if bare else []
         if bare < total:
             parts.append(admitted(batch.where(f"NOT ({IS_BARE})"), work))
         return union_all(*map(messages.unpack, parts or [batch])).drop("message_id", "place")

@@ -51,7 +51,9 @@ class Subscription:
 
 
 class Feed(Protocol):
-    """A topic as its consumers see it."""
+    """A topic as its consumers see it. They keep their positions under its ``name``."""
+
+    name: str
 
     def stream(self, spark: SparkSession, subscription: Subscription) -> DataFrame:
         """The messages as a stream, each with its ``partition`` and ``offset``."""
@@ -71,6 +73,10 @@ class FolderTopic:
 
     path: str
 
+    @property
+    def name(self) -> str:
+        return str(self.path)
+
     def publish(self, messages: DataFrame, name: str) -> None:
         folder = Folder(messages.sparkSession, self.path)
         if not folder.matching(f"batch-{'?' * 12}-{name}"):
@@ -111,6 +117,10 @@ class RecordFolder:
 
     path: str
 
+    @property
+    def name(self) -> str:
+        return str(self.path)
+
     def stream(self, spark: SparkSession, subscription: Subscription) -> DataFrame:
         firsts = subscription.settled_start(spark, lambda: self._first_offsets(spark, subscription.start))
         cases = "".join(f" WHEN {partition} THEN offset >= {first}L" for partition, first in firsts.items())

@@ -6,7 +6,7 @@ import pytest
 
 from porchlight import cli, rules
 from porchlight.jobs.index import read_index
-from porchlight.jobs.layout import CELLS, PREDICTIONS, RELAYED_LOG, SERVING, SUGGESTIONS
+from porchlight.jobs.layout import CELLS, PREDICTIONS, RELAYED_LOG, SCORES, SERVING, SUGGESTIONS, TAG_SUGGESTIONS
 from porchlight.operators import profile_cells, serving
 from porchlight.sources.store import Store
 from porchlight.streaming.cooccurrence import read_matrices
@@ -98,6 +98,29 @@ def test_profiles_are_imported_exported_and_decayed(spark, odd, tmp_path):
     )
 
 
+def test_a_profile_store_is_matched_to_listings_and_decayed_in_parts(spark, odd, store, tmp_path):
+    run("import-profiles", tables=odd.folder, store=store.folder.path)
+    run("suggest-by-tags", store=store.folder.path, tables=odd.folder, target=tmp_path / "matched")
+    assert_rows(Store(spark, tmp_path / "matched").read(TAG_SUGGESTIONS), odd.rows("matching_listings"))
+    run("decay-user", store=store.folder.path, user="nobody")
+    run("decay-profiles", store=store.folder.path, night="2024-03-10", parts=2)
+    assert_rows(store.read(SCORES), odd.rows("after_nightly_decay"))
+
+
+def test_a_tuned_model_serves_later_runs(store, history, tmp_path, capsys):
+    run("tune-model", history=history, model=tmp_path / "model", sizes=2, regularisations=0.1)
+    assert "baseline_rmse" in capsys.readouterr().out
+    run("suggest-listings", model=tmp_path / "model", target=store.folder.path, length=1)
+    assert_rows(store.read(SUGGESTIONS).select("user_id"), zip([1, 2, 3]))
+
+
+def test_another_producers_records_are_relayed_from_an_offset(spark, inbox, store):
+    inbox.rows("value binary, partition int, offset bigint", [(b"early", 0, 4), (b"late", 0, 5)])
+    consumer = {"store": store.folder.path, "checkpoint": inbox.checkpoint, "start": "0:5"}
+    run("relay-log", topic=f"records:{inbox.path}", once=True, **consumer)
+    assert_rows(store.read(RELAYED_LOG).select("line"), [("late",)])
+
+
 def test_the_first_refresh_builds_the_whole_index(odd, store):
     run("refresh-index", tables=odd.folder, store=store.folder.path)
     assert_rows(read_index(store).where("is_marketing = 0"), odd.rows("own_index"))

@@ -70,9 +70,9 @@ def test_bare_messages_count_by_position_and_unreadable_ones_are_set_aside(spark
     assert_rows(store.read(UNREADABLE_MESSAGES), [(0, 3, "no value", b"0", None), (0, 9, "not UTF-8", b"0", b"\xff")])
 
 
-def test_a_topic_may_mix_shipped_and_bare_messages(spark, store, tmp_path):
-    topic = topics.FolderTopic(tmp_path / "topic")
-    topic.publish(frame(spark, MESSAGE_SCHEMA, [*halves("ours", 1), ("0", "c"), ("0", "c")]), "mixed")
-    reader = Subscription(tmp_path / "offsets", EARLIEST)
-    logs.start_relay(topic, store, reader, UNTIL_CAUGHT_UP).awaitTermination()
-    assert_rows(store.read(RELAYED_LOG).select("line_no", "line"), [*enumerate("abab", 1), (None, "c"), (None, "c")])
+def test_a_topic_may_mix_shipped_and_bare_messages_and_another_reuse_their_positions(spark, store, tmp_path):
+    for name in ("first", "second"):
+        topic, reader = topics.FolderTopic(tmp_path / name), Subscription(tmp_path / f"{name}-offsets", EARLIEST)
+        topic.publish(frame(spark, MESSAGE_SCHEMA, [*halves("ours", 1), ("0", "c"), ("0", "c")]), "mixed")
+        logs.start_relay(topic, store, reader, UNTIL_CAUGHT_UP).awaitTermination()
+    assert_rows(store.read(RELAYED_LOG).select("line_no", "line"), [*enumerate("abab", 1), *[(None, "c")] * 4])
