@@ -19,6 +19,7 @@ from itertools import batched, chain, cycle, pairwise
 from os.path import commonprefix
 from random import Random
 from string import ascii_lowercase
+from sys import intern
 from typing import NamedTuple
 
 import numpy as np
@@ -54,6 +55,7 @@ _SURE_LOG_ODDS = 5
 _DOUBTFUL_TOTAL = 0.2
 _REFITS = 3
 _COST = 5.0
+_ROWS_AT_ONCE = 32
 
 WordScorer = Callable[[pa.Array], pa.Array]
 
@@ -108,9 +110,9 @@ def fit_toxicity(
                 words = telling + [f" {word} " for word in examples.lookalikes(lifts, landmarks - len(telling))]
             weights, bias = _fit_sentences(Landmarks(words), examples.toxic(), sorted(examples.clean))
             worst = _worst_sentences(sample, sentences_per_document, [*lifts], partial(_kernel_scorer, words, weights))
-    totals = [row.totals for row in worst]
-    found = evidence(np.concatenate(totals), bounds_of([len(own) for own in totals]), bias)
-    slopes, intercept = fit_logistic(found, np.array([row.label for row in worst]))
+    totals = worst["totals"].combine_chunks()
+    found = evidence(totals.flatten().to_numpy(), bounds_of(totals.value_lengths().to_numpy()), bias)
+    slopes, intercept = fit_logistic(found, worst["label"].to_numpy())
     return ToxicityModel([*lifts], words, weights, bias, slopes, intercept)
 
 
@@ -215,7 +217,7 @@ def _cue_words(sample: DataFrame, toxic_share: float, count: int) -> list[Row]:
     return counted.orderBy(F.desc(F.col("count") * F.col("lift")), "word").limit(count).collect()
 
 
-def _worst_sentences(sample: DataFrame, count: int, cues: list[str], make: Callable[[], WordScorer]) -> list[Row]:
+def _worst_sentences(sample: DataFrame, count: int, cues: list[str], make: Callable[[], WordScorer]) -> pa.Table:
     """Each document's ``label`` and its few worst ``sentences`` with their ``totals``. Windows too come worst first."""
     scorer, reader = (per_worker(sample.sparkSession, maker) for maker in (make, partial(Reader, cues)))
 
@@ -232,7 +234,8 @@ def _worst_sentences(sample: DataFrame, count: int, cues: list[str], make: Calla
         return pa.StructArray.from_arrays(columns, ["totals", "sentences"])
 
     found = map_texts(worst, "totals array<double>, sentences array<array<string>>", "text")
-    return sorted(sample.select("doc_id", "label", found.alias("worst")).select("doc_id", "label", "worst.*").collect())
+    rows = sample.select("doc_id", "label", found.alias("worst")).select("doc_id", "label", "worst.*")
+    return rows.toArrow().sort_by("doc_id")
 
 
 class _Examples:
@@ -248,10 +251,11 @@ class _Examples:
         self._blame = Counter()
         self._by_insult: dict[str, set[tuple]] = defaultdict(set)
 
-    def add(self, worst: list[Row]) -> None:
-        for row in worst:
-            for place, (total, (word, *others)) in enumerate(zip(row.totals, row.sentences, strict=True)):
-                if not row.label:
+    def add(self, worst: pa.Table) -> None:
+        for row in chain.from_iterable(batch.to_pylist() for batch in worst.to_batches(_ROWS_AT_ONCE)):
+            for place, (total, sentence) in enumerate(zip(row["totals"], row["sentences"], strict=True)):
+                word, *others = map(intern, sentence)
+                if not row["label"]:
                     if not place or total > _DOUBTFUL_TOTAL:
                         self.clean.add((word, *others))
                         self._blame[word] += total**2
@@ -276,7 +280,7 @@ def _fit_sentences(landmarks: Landmarks, toxic: Iterator[tuple], clean: list[tup
     """The machine's weight for each landmark, and its bias."""
     sentences, to_features = [*clean, *toxic], landmarks.nystroem_map()
     features = np.empty((len(sentences), to_features.shape[1]), np.float32)
-    for block in batched(range(len(sentences)), 256):
+    for block in batched(range(len(sentences)), _ROWS_AT_ONCE):
         members = [sentences[i] for i in block]
         kernel = landmarks.kernel(list(chain.from_iterable(members)))
         features[list(block)] = row_sums(kernel.T, bounds_of([len(words) for words in members])).T @ to_features
