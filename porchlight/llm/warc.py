@@ -8,8 +8,11 @@ Archives go through Spark's own file writer and reader. They can thus lie on any
 and a task that is lost leaves no file behind.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from functools import partial
+from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,18 +21,22 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from porchlight.llm.corpus import identified, sparing_resources, staged
-from porchlight.llm.warc_records import RESPONSE, REVISIT, capture_record, captures, info_record
-from porchlight.operators.frames import lookup_join
+from porchlight.llm.warc_records import RESPONSE, REVISIT, capture_record, captures, info_record, rewritten_record
+from porchlight.operators.frames import lookup_join, union_all
 from porchlight.sources.files import NO_SUCCESS_FILE, Folder
 from porchlight.sources.scratch import scratch_scope
 
 # An archive is closed once it has this many bytes. A task holds one archive at a time, a few times over.
 ARCHIVE_BYTES = 16 << 20
 _BATCH_BYTES = 4 << 20
+# About what a record takes without its payload, so that an archive of revisits is read in batches too.
+_HEADER_BYTES = 1 << 10
 _HEADERS = (
     "page_id bigint, url string, date string, record_id string, record_type string, original_id string, "
     "payload_digest string, payload_bytes bigint"
 )
+_CONTENT = "content_type string, profile string, truncated string, http_head binary, payload binary"
+_NAME_OF_RESPONSE = "coalesce(original_id, payload_digest)"
 # A gzip member without content.
 _EMPTY_MEMBER = bytes.fromhex("1f8b08000000000000ff 0300 00000000 00000000")
 
@@ -52,21 +59,55 @@ def write_archives(
     ones in a URL are percent-encoded. Null and repeated ids are treated as :func:`~porchlight.llm.corpus.identified`
     says, other columns are ignored, and an empty table gives an empty folder.
     """
-    spark, date = pages.sparkSession, f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
+    spark, date = pages.sparkSession, _warc_date(captured_at or datetime.now(UTC))
+    columns = "bigint(page_id) AS page_id", "make_valid_utf8(url) AS url", "nvl(binary(html), X'') AS html"
+    with _new_archives(spark, path) as write:
+        pages = identified(pages.selectExpr(*columns), "page_id", ["html"]).withColumnRenamed("html", "payload")
+        revisits = staged(_revisits(pages, min_bytes))
+        records = pages.join(revisits, "page_id", "left_anti").unionByName(revisits, allowMissingColumns=True)
+        write(records, partial(_archives, partial(capture_record, date=date), "page_id", date, archive_bytes))
+
+
+def deduplicate_archives(
+    spark: SparkSession, source: str, path: str, min_bytes: int = 0, archive_bytes: int = ARCHIVE_BYTES
+) -> None:
+    """Merge a folder or glob of any writers' archives, as of several crawls, into a new folder with each payload once.
+
+    Of responses with equal payloads of ``min_bytes`` or more, the earliest stays and the others become its revisits;
+    ties go by archive and place, and a missing date comes last. A revisit is joined to its response and then refers to
+    the one that stays. One whose response is in none of the archives keeps its reference and digest.
+
+    Every response and revisit gives one record with fresh headers and its own date, URL and HTTP head, so a repeated
+    record counts as another capture. Records of other types are not carried over, and no archives give an empty folder.
+    The source is read twice: only headers are shuffled by digest, and payloads meet the outcome by their place.
+    """
+    with _new_archives(spark, path) as write:
+        headers = staged(_read(spark, source, f"{_HEADERS}, place string, sha256 binary"))
+        captured = _read(spark, source, f"{_HEADERS}, {_CONTENT}, place string")
+        records = captured.join(staged(_originals(headers, min_bytes)), "place", "left")
+        write(records, partial(_archives, rewritten_record, "place", _warc_date(datetime.now(UTC)), archive_bytes))
+
+
+def _warc_date(time: datetime) -> str:
+    return f"{time.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
+
+
+@contextmanager
+def _new_archives(spark: SparkSession, path: str) -> Iterator[Callable[[DataFrame, Callable], None]]:
+    """Yield a function that packs records into archives and writes them. They appear at ``path`` after the block."""
     parent, _, name = str(path).rstrip("/").rpartition("/")
     folder = Folder(spark, parent or ".")
     if folder.exists(name):
         raise FileExistsError(path)
-
     draft = folder.new_name("_draft-")
-    columns = "bigint(page_id) AS page_id", "make_valid_utf8(url) AS url", "nvl(binary(html), X'') AS html"
-    with scratch_scope(), sparing_resources(spark):
-        pages = identified(pages.selectExpr(*columns), "page_id", ["html"]).withColumnRenamed("html", "payload")
-        revisits = staged(_revisits(pages, min_bytes))
-        records = pages.join(revisits, "page_id", "left_anti").unionByName(revisits, allowMissingColumns=True)
-        archives = records.mapInArrow(lambda batches: _archives(batches, date, archive_bytes), "archive binary")
-        writer = archives.selectExpr("string(archive)").write.options(maxRecordsPerFile=1, **NO_SUCCESS_FILE)
+
+    def write(records: DataFrame, pack: Callable) -> None:
+        archives = records.mapInArrow(pack, "archive binary").selectExpr("string(archive)")
+        writer = archives.write.options(maxRecordsPerFile=1, **NO_SUCCESS_FILE)
         writer.text(folder / f"{draft}/written", compression="none", lineSep="\0")
+
+    with scratch_scope(), sparing_resources(spark):
+        yield write
     folder.write_text(f"{draft}/named/_SUCCESS", "")
     filled = (file for file in folder.visible(f"{draft}/written") if folder.size(f"{draft}/written/{file}"))
     for number, file in enumerate(filled):
@@ -75,6 +116,27 @@ def write_archives(
     folder.discard(draft)
 
 
+def _originals(headers: DataFrame, min_bytes: int) -> DataFrame:
+    """The ``place`` of each record that is to be a revisit of a known response, with that ``original``."""
+    by_time = "nvl(try_cast(date AS timestamp), TIMESTAMP '9999-12-31') AS time"
+    responses = headers.where(F.col("record_type") == RESPONSE).selectExpr(
+        "place",
+        "record_id",
+        "payload_digest",
+        f"if(payload_bytes < {min_bytes}, binary(place), sha256) AS content",
+        f"struct({by_time}, place, date, url, payload_digest) AS own",
+    )
+    alike = ["payload_digest", "content"]
+    firsts = responses.groupBy(*alike).agg(F.min("own").alias("original"))
+    settled = staged(lookup_join(responses.drop("own"), firsts, alike))
+
+    names = settled.selectExpr("explode(array(record_id, payload_digest)) AS name", "original")
+    asking = headers.where(F.col("record_type") == REVISIT).withColumn("name", F.expr(_NAME_OF_RESPONSE))
+    answered = lookup_join(asking, names.groupBy("name").agg(F.min("original").alias("original")), ["name"])
+    later = settled.where("place != original.place")
+    return union_all(*(rows.select("place", "original") for rows in (later, answered)))
+
+
 def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     """The headers of the pages whose payload a page with a smaller id has too, with that ``original``."""
     digest = ["sha1", "sha256"]
@@ -92,10 +154,13 @@ def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     return later.select("page_id", "url", "original")
 
 
-def _archives(batches: Iterator[pa.RecordBatch], date: str, archive_bytes: int) -> Iterator[pa.RecordBatch]:
+def _archives(
+    compose: Callable[[dict], bytes], key: str, date: str, archive_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Archives of the records that ``compose`` makes from rows, each of which has a unique ``key``."""
     archive = bytearray()
-    for page in (page for batch in batches for page in batch.to_pylist()):
-        archive += (b"" if archive else info_record(page["page_id"], date)) + capture_record(page, date)
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        archive += (b"" if archive else info_record(row[key], date)) + compose(row)
         if len(archive) >= archive_bytes:
             yield _as_line(archive)
             archive.clear()
@@ -119,13 +184,18 @@ def read_records(spark: SparkSession, path: str, payloads: bool = False) -> Data
     the ``original_id`` that a revisit names, ``payload_digest`` in base32, and a response's ``payload_bytes``; with
     ``payloads``, also its ``payload``. A damaged archive fails the job with its name.
     """
-    schema = StructType.fromDDL(_HEADERS + ", payload binary" * payloads)
-    columns = to_arrow_schema(schema)
+    return _read(spark, path, _HEADERS + ", payload binary" * payloads)
+
+
+def _read(spark: SparkSession, path: str, fields: str) -> DataFrame:
+    """Some fields of every capture. Its ``place`` is its archive and its number there."""
+    schema = StructType.fromDDL(fields)
+    columns, is_hashed = to_arrow_schema(schema), "sha256" in schema.names
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in (file for batch in batches for file in batch.to_pylist()):
             try:
-                yield from (pa.RecordBatch.from_pylist(rows, columns) for rows in _in_batches(file["content"]))
+                yield from (pa.RecordBatch.from_pylist(rows, columns) for rows in _in_batches(file, is_hashed))
             except Exception as error:
                 error.add_note(f"in the archive {file['path']}")
                 raise
@@ -134,11 +204,14 @@ def read_records(spark: SparkSession, path: str, payloads: bool = False) -> Data
     return files.select("path", "content").mapInArrow(split, schema)
 
 
-def _in_batches(archive: bytes) -> Iterator[list[dict]]:
+def _in_batches(file: dict, is_hashed: bool) -> Iterator[list[dict]]:
     rows, size = [], 0
-    for capture in captures(archive):
+    for number, capture in enumerate(captures(file["content"])):
+        capture["place"] = f"{file['path']}#{number:010d}"
+        if is_hashed and capture["payload"] is not None:
+            capture["sha256"] = sha256(capture["payload"]).digest()
         rows.append(capture)
-        if (size := size + (capture["payload_bytes"] or 0)) >= _BATCH_BYTES:
+        if (size := size + (capture["payload_bytes"] or 0) + _HEADER_BYTES) >= _BATCH_BYTES:
             yield rows
             rows, size = [], 0
     yield rows
@@ -155,7 +228,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     known_as = "explode(array(record_id, payload_digest)) AS name"
     names = responses.selectExpr(known_as, "struct(date, page_id, record_id, payload_bytes, payload_digest) AS found")
     firsts = names.groupBy("name").agg(F.min("found").alias("found"))
-    asking = revisits.withColumn("name", F.coalesce("original_id", "payload_digest"))
+    asking = revisits.withColumn("name", F.expr(_NAME_OF_RESPONSE))
     taken = {
         "refers_to": F.col("found.page_id"),
         "original_id": F.coalesce("original_id", "found.record_id"),

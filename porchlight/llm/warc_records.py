@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import io
+import re
 from base64 import b32encode
 from collections.abc import Iterator
 from string import punctuation
@@ -16,6 +17,7 @@ IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-d
 NO_URL = "about:blank"
 
 _BLANK_LINE = b"\r\n\r\n"
+_END_OF_HEAD = re.compile(rb"\n\r?\n")
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 
 
@@ -23,11 +25,11 @@ def payload_digest(payload: bytes) -> str:
     return b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def info_record(first_page_id: int, date: str) -> bytes:
+def info_record(first_capture: int | str, date: str) -> bytes:
     """The record that opens an archive."""
     fields = {"WARC-Date": date, "Content-Type": "application/warc-fields"}
     about = b"software: porchlight\r\nformat: WARC File Format 1.1\r\n"
-    return _member("warcinfo", _record_id(first_page_id, "warcinfo", date), fields, about)
+    return _member("warcinfo", _record_id(first_capture, "warcinfo", date), fields, about)
 
 
 def capture_record(page: dict, date: str) -> bytes:
@@ -54,6 +56,36 @@ def capture_record(page: dict, date: str) -> bytes:
     return _member(REVISIT, record_id, fields, _HTTP_HEAD % original["size"])
 
 
+def rewritten_record(capture: dict) -> bytes:
+    """A capture from another archive under fresh headers. With an ``original`` it becomes a revisit of that one.
+
+    Its date, its target and its own HTTP head stay. A revisit whose response was not found goes on naming it.
+    """
+    original, digest = capture["original"], capture["payload_digest"]
+    fields = {
+        "WARC-Date": capture["date"],
+        "WARC-Target-URI": _target(capture["url"]),
+        "WARC-Payload-Digest": digest and f"sha1:{digest}",
+        "WARC-Page-ID": capture["page_id"],
+        "Content-Type": capture["content_type"],
+        "WARC-Profile": capture["profile"],
+        "WARC-Refers-To": capture["original_id"],
+        "WARC-Truncated": capture["truncated"],
+    }
+    if original:
+        fields |= {
+            "WARC-Payload-Digest": f"sha1:{original['payload_digest']}",
+            "WARC-Profile": capture["profile"] or IDENTICAL_PAYLOAD,
+            "WARC-Refers-To": _record_id(original["place"]),
+            "WARC-Refers-To-Target-URI": _target(original["url"]),
+            "WARC-Refers-To-Date": original["date"],
+            "WARC-Truncated": "length",
+        }
+    kind, payload = (REVISIT, b"") if original else (capture["record_type"], capture["payload"] or b"")
+    given = {name: value for name, value in fields.items() if value is not None}
+    return _member(kind, _record_id(capture["place"]), given, capture["http_head"] + payload)
+
+
 def _record_id(*parts: object) -> str:
     """An id that follows from the record, so that tasks agree on it without talking and a retry repeats it."""
     return f"<{uuid5(NAMESPACE_URL, '/'.join(map(str, parts))).urn}>"
@@ -75,11 +107,10 @@ def captures(archive: bytes) -> Iterator[dict]:
     for fields, block in _records(archive):
         if (kind := fields.get("warc-type")) not in (RESPONSE, REVISIT):
             continue
-        algorithm, _, declared = fields.get("warc-payload-digest", "").upper().partition(":")
-        declared, payload = declared if algorithm == "SHA1" else None, None
+        declared, head, payload = _declared_sha1(fields), block, None
         if kind == RESPONSE:
-            is_http = fields.get("content-type", "").startswith("application/http")
-            payload = block.partition(_BLANK_LINE)[2] if is_http else block
+            cut = _head_length(block) if fields.get("content-type", "").startswith("application/http") else 0
+            head, payload = block[:cut], block[cut:]
         digest = declared if payload is None else payload_digest(payload)
         if declared and digest != declared:
             raise ValueError(f"the payload of {fields.get('warc-record-id')} does not match its digest")
@@ -93,9 +124,27 @@ def captures(archive: bytes) -> Iterator[dict]:
             "payload_digest": digest,
             "payload_bytes": None if payload is None else len(payload),
             "payload": payload,
+            "http_head": head,
+            "content_type": fields.get("content-type"),
+            "profile": fields.get("warc-profile"),
+            "truncated": fields.get("warc-truncated"),
         }
 
 
+def _declared_sha1(fields: dict[str, str]) -> str | None:
+    """A record's payload digest in base32, if it is a SHA-1. Some writers give that in hexadecimal."""
+    algorithm, _, digits = fields.get("warc-payload-digest", "").upper().partition(":")
+    if algorithm not in ("SHA1", "SHA-1"):
+        return None
+    return b32encode(bytes.fromhex(digits)).decode() if len(digits) == 40 else digits
+
+
+def _head_length(message: bytes) -> int:
+    """Where an HTTP message's payload begins. Some servers end their lines with a bare line feed."""
+    blank_line = _END_OF_HEAD.search(message)
+    return blank_line.end() if blank_line else len(message)
+
+
 def _records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """Each record's fields, by lower-case name, and its block. Blocks go by length, so they may hold anything."""
     stream = gzip.open(io.BytesIO(archive)) if archive.startswith(b"\x1f\x8b") else io.BytesIO(archive)

@@ -1,15 +1,17 @@
 """Archives are standard WARC files, hold each payload once and give every page back. All pages here are made up."""
 
 import gzip
+import hashlib
 import zlib
 from datetime import UTC, datetime
+from random import Random
 
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from porchlight.llm import queries
-from porchlight.llm.warc import read_records, resolve_revisits, write_archives
+from porchlight.llm.warc import deduplicate_archives, read_records, resolve_revisits, write_archives
 from porchlight.llm.warc_records import payload_digest
 from tests.helpers import assert_rows, frame
 from tests.llm.corpora import CLASHING
@@ -101,6 +103,49 @@ def test_revisits_of_another_writer_are_resolved_by_digest(spark, tmp_path):
     assert_rows(found, [("<a>", None, b"body"), ("<b>", "<a>", b"body"), ("<c>", None, None)])
 
 
+def test_merged_crawls_hold_each_payload_once_and_give_every_capture_back(spark, all_tables_large, tmp_path):
+    random, firsts, expected = Random(0), {}, []
+    for day, name in enumerate(["b", "a"], 1):
+        pages = [(n, f"u{n}", random.choice(["hot page", "ab", f"page {n % 30}"])) for n in range(-100 * day, 0, day)]
+        write_archives(frame(spark, PAGES, pages), tmp_path / "in" / name, 3, datetime(2024, 3, day, tzinfo=UTC))
+        for page_id, url, html in pages:
+            first = firsts.setdefault(html, (day, page_id))
+            refers_to = first[1] if len(html) >= 3 and first != (day, page_id) else None
+            expected.append((page_id, url, f"2024-03-0{day}T00:00:00Z", html, refers_to))
+    deduplicate_archives(spark, tmp_path / "in" / "*", tmp_path / "out", min_bytes=3, archive_bytes=20_000)
+    found = restored(spark, tmp_path / "out").selectExpr("page_id", "url", "date", "string(payload)", "refers_to")
+    assert_rows(found, expected)
+
+
+def test_odd_records_of_another_writer_keep_their_heads_when_merged(spark, tmp_path):
+    http = {"WARC_Type": "response", "Content_Type": "application/http; msgtype=response"}
+    in_hex = f"sha1:{hashlib.sha1(b'body').hexdigest()}"
+    archive = [
+        record(b"HTTP/1.0 404 Gone\n\nbody", WARC_Target_URI="undated", WARC_Record_ID="<a>", **http),
+        record(b"HTTP/1.1 200 OK\r\n\r\nbody", WARC_Target_URI="later", WARC_Date="2024-03-01T00:00:00.5Z", **http),
+        record(b"body", WARC_Type="response", WARC_Target_URI="first", WARC_Date="2024-03-01T00:00:00Z"),
+        record(b"", WARC_Type="revisit", WARC_Target_URI="by-id", WARC_Refers_To="<a>"),
+        record(b"", WARC_Type="revisit", WARC_Target_URI="by-digest", WARC_Payload_Digest=in_hex),
+        record(b"", WARC_Type="revisit", WARC_Target_URI="orphan", WARC_Refers_To="<elsewhere>"),
+    ]
+    (tmp_path / "crawl.warc").write_bytes(b"".join(archive))
+    deduplicate_archives(spark, tmp_path / "crawl.warc", tmp_path / "out")
+
+    found = {row.url: row for row in restored(spark, tmp_path / "out").collect()}
+    first, orphan = found.pop("first"), found.pop("orphan")
+    assert (first.record_type, orphan.original_id, orphan.payload) == ("response", "<elsewhere>", None)
+    revisits = [(row.record_type, row.original_id, row.payload) for row in found.values()]
+    assert revisits == [("revisit", first.record_id, b"body")] * 4
+    written = b"".join(gzip.decompress(file.read_bytes()) for file in (tmp_path / "out").glob("*.gz"))
+    assert written.count(b"body") == 1 and b"HTTP/1.0 404 Gone\n\n" in written and b"<a>" not in written
+
+
+def test_merging_no_archives_gives_an_empty_folder(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    deduplicate_archives(spark, tmp_path / "in", tmp_path / "out")
+    assert read_records(spark, tmp_path / "out").isEmpty()
+
+
 @pytest.mark.parametrize(
     "damaged",
     [
