@@ -53,10 +53,15 @@ RAW_LOG = Table("raw_log", "line_id bigint, log_day date, line_no bigint, line s
 FILE_LENGTHS = Table("file_lengths", "log_day date, n_lines bigint", ("log_day",))
 QUARANTINE = Table("quarantine", "line_id bigint, log_day date, outcome string, line string", ("line_id",))
 
-# A reader of log files: the ledger of the finished files that it took, and how far it has followed growing ones.
+# A reader of log files: the ledger of those it took, what it last read at each path, and how far it has followed.
 LOG_FILES = Table(
     "log_files", "log_day date, file_no bigint, n_lines bigint, digest bigint, lines_before bigint, file_name string"
 )
+FILE_VERSIONS = Table(
+    "file_versions",
+    "file string, n_bytes bigint, modified_ms bigint, n_lines bigint, digest bigint, head_digest bigint",
+    ("file",),
+)
 FILE_POSITIONS = Table("file_positions", "log_day date, n_bytes bigint, n_lines bigint")
 
 # A topic's consumer: the lines that it took, what it has had, what it could not read, and incomplete shipments.

@@ -10,11 +10,16 @@ Spark reads a large file in blocks. ``lines`` says of each ``line`` its ``file``
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from porchlight.operators.frames import lookup_join
+
 NAME_PATTERN = r"access\.([0-9]{8})(?:\.([0-9]+))?\.log(?:\.gz)?"
+# What a folder's listing tells of a file.
+VERSION = ("file", "n_bytes", "modified_ms")
 
 # This leaves room for two trillion lines a day, and for every day up to the year 9999.
 _DAY_SHIFT = 41
 _BLOCK = ["file", "block_start"]
+_LINE_HASH = "xxhash64(line_no, line)"
 
 
 def line_id(place_in_day: str) -> Column:
@@ -38,12 +43,16 @@ def described(numbered: DataFrame, name_pattern: str = NAME_PATTERN) -> DataFram
     """Each file with its ``n_lines``, a ``digest`` of them, and the ``log_day`` and ``file_no`` in its ``file_name``.
 
     The regular expression must match a whole name. Its first group holds the digits of year, month and day, and its
-    second, if any, the file's number. A misnamed file has no day.
+    second, if any, the file's number. A misnamed file has no day. The ``head_digest`` leaves out the last line.
     """
     pattern = F.lit(rf"\A(?:{name_pattern})\z()")
     day, number = (F.call_function("regexp_extract", "file_name", pattern, F.lit(group)) for group in (1, 2))
-    content = F.expr("count(*) AS n_lines"), F.expr("bit_xor(xxhash64(line_no, line)) AS digest")
-    files = numbered.groupBy("file", "file_name").agg(*content)
+    by_file = numbered.withColumn("hash", F.expr(_LINE_HASH)).groupBy(*VERSION, "file_name")
+    files = by_file.agg(
+        F.expr("count(*) AS n_lines"),
+        F.expr("bit_xor(hash) AS digest"),
+        F.expr("bit_xor(hash) ^ max_by(hash, line_no) AS head_digest"),
+    )
     return files.withColumns({"day": F.regexp_replace(day, "[^0-9]", ""), "number": number}).selectExpr(
         *files.columns,
         "date(try_to_timestamp(if(length(day) = 8, day, NULL), 'yyyyMMdd')) AS log_day",
@@ -51,6 +60,23 @@ def described(numbered: DataFrame, name_pattern: str = NAME_PATTERN) -> DataFram
     )
 
 
+def with_known_lines(files: DataFrame, numbered: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add to :func:`described` files how many first lines they share with their ``earlier`` versions, as ``n_known``.
+
+    Those are all lines of a version that was appended to, all but the last of one that ended in the middle of a line,
+    and none of one that was replaced by something else.
+    """
+    if earlier.isEmpty():
+        return files.withColumn("n_known", F.lit(0))
+    hashes = numbered.selectExpr("file", "line_no", f"{_LINE_HASH} AS hash")
+    beginnings = lookup_join(hashes, earlier, ["file"]).groupBy("file", "n_lines", "digest", "head_digest")
+    shared = F.expr(
+        """CASE WHEN bit_xor(hash) FILTER (WHERE line_no <= n_lines) = digest THEN n_lines
+                WHEN bit_xor(hash) FILTER (WHERE line_no < n_lines) = head_digest THEN n_lines - 1 END AS n_known"""
+    )
+    return files.join(beginnings.agg(shared).select("file", "n_known"), "file", "left").fillna(0, ["n_known"])
+
+
 def entered(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add to :func:`described` files how many of their day's ids are taken before theirs, as ``lines_before``.
 

@@ -102,6 +102,10 @@ class Snapshot:
         self.marks: dict[str, str | int | Sequence] = commit.get("marks", {})
         self.segments = {name: [Segment(*s) for s in found] for name, found in commit.get("tables", {}).items()}
 
+    @property
+    def folder(self) -> Folder:
+        return self._folder
+
     def holds(self, table: Table) -> bool:
         """Whether the table was ever written."""
         return table.name in self.segments

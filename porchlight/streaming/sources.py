@@ -9,16 +9,18 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from porchlight.jobs.layout import FILE_POSITIONS, LOG_FILES
+from porchlight.jobs.layout import FILE_POSITIONS, FILE_VERSIONS, LOG_FILES
 from porchlight.operators import log_files as files
 from porchlight.operators import messages
 from porchlight.operators.frames import union_all
+from porchlight.session import side_by_side
 from porchlight.sources.growing_files import BLOCK_BYTES, read_growing
 from porchlight.sources.scratch import materialize
 from porchlight.sources.store import Snapshot, Transaction
 from porchlight.sources.tables import SCHEMAS
 from porchlight.sources.text import FEED_OF_FILE
 from porchlight.streaming.batches import file_reader
+from porchlight.streaming.changed_files import in_reading_order, with_changed_files, with_origin
 from porchlight.streaming.delivery import IS_BARE, first_deliveries, numbered_by_position, whole_shipments
 from porchlight.streaming.topics import EARLIEST, Feed, Subscription
 
@@ -114,7 +116,11 @@ def log_files(
 
     Each file is entered in a ledger in the reader's store, which gives its lines their ids. So a file arrives once
     however old it is, however high its number, and even if another has the same day and number. Only a line feed ends
-    a line. A path is read once, so a file must be complete when it appears; :func:`log_tail` follows growing ones.
+    a line.
+
+    A file that changes after it was read is taken up again when the next file appears. If it has grown, only its new
+    lines arrive, and a line that was cut short comes once more, whole. If it was replaced, all its lines arrive. For
+    files that are meant to grow, :func:`log_tail` waits neither for the next file nor lets half a line through.
 
     ``name_pattern`` is described at :func:`~porchlight.operators.log_files.described`. A file that does not fit it, or
     that copies one in the ledger, is given to ``report`` with its number of lines and stays where it is. ``report``
@@ -123,19 +129,20 @@ def log_files(
     stream = file_reader(spark, "value string", files_per_batch).text(str(folder), lineSep="\n")
 
     def received(batch: DataFrame, work: Transaction) -> DataFrame:
-        lines = materialize(batch.withColumn("reading_order", F.monotonically_increasing_id()))
+        lines = with_changed_files(materialize(in_reading_order(batch)), str(folder), work)
         numbered = files.with_line_numbers(lines, materialize(files.blocks_of(lines)))
         found = materialize(files.described(numbered, name_pattern))
-        entries = materialize(files.entered(found, work.read(LOG_FILES)))
+        earlier = work.read(FILE_VERSIONS).join(found, "file", "left_semi")
+        unread = files.with_known_lines(found, numbered, earlier).where("n_lines > n_known")
+        entries = materialize(files.entered(unread, work.read(LOG_FILES)))
         for passed in entries.where("lines_before IS NULL").toLocalIterator():
             report(passed.file_name, passed.n_lines)
         new = entries.where("lines_before IS NOT NULL")
-        work.append(LOG_FILES, new)
-        placed = numbered.join(new, "file")
+        side_by_side(work.spark, lambda: work.append(LOG_FILES, new), lambda: work.upsert(FILE_VERSIONS, found))
+        placed = numbered.join(new, "file").where("line_no > n_known")
         return placed.select(files.line_id("lines_before + line_no"), "log_day", "line", "file_no", "line_no")
 
-    origin = "_metadata.file_path AS file", "_metadata.file_name", "_metadata.file_block_start AS block_start"
-    return LogSource(stream.selectExpr("value AS line", *origin), received)
+    return LogSource(with_origin(stream), received)
 
 
 def log_tail(

@@ -76,6 +76,54 @@ def test_a_stop_between_publishing_and_the_ledger_changes_no_id(spark, inbox, to
     assert [(row.line_id - lines[0].line_id, row.line) for row in lines] == list(enumerate("abc"))
 
 
+def test_files_that_change_after_they_were_read_give_just_their_new_lines(spark, inbox, topic):
+    reported, folder = {}, inbox.path / "api [eu] 100%"
+    source = sources.log_files(spark, f"{inbox.path}/*", report=reported.__setitem__)
+    # Each file's text at first and in the end, and the lines that the change must add.
+    changes = {
+        1: ("grown\n\n", "grown\n\n\nmore\n", [(3, ""), (4, "more")]),
+        2: ("cut\nin the mi", "cut\nin the middle\nend\n", [(2, "in the middle"), (3, "end")]),
+        3: ("same\nsize\n", "size\nsame\n", [(1, "size"), (2, "same")]),
+        4: ("long\ner\nfile\n", "short\n", [(1, "short")]),
+        5: ("", "was empty\n", [(1, "was empty")]),
+        6: ("only touched\n", "only touched\n", []),
+        7: ("no line feed", "no line feed\nyet\n", [(2, "yet")]),
+    }
+    folder.mkdir()
+    for turn in range(3):
+        for number, texts in changes.items():
+            path = folder / f"access.20240301.{number}.log"
+            path.write_text(texts[min(turn, 1)])
+            os.utime(path, (1000 + turn,) * 2)
+        (folder / f"access.20240303.{turn}.log").write_text("next\n")
+        logs.start_shipper(source, topic, inbox.checkpoint, interval=UNTIL_CAUGHT_UP).awaitTermination()
+
+    early = [(number, *line) for number, texts in changes.items() for line in enumerate(texts[0].splitlines(), 1)]
+    late = [(number, *line) for number, (*_, added) in changes.items() for line in added]
+    lines = messages.unpack(topic.read(spark)).where(f"log_day = DATE '{FIRST}'").orderBy("line_id").collect()
+    assert [(row.file_no, row.line_no, row.line) for row in lines] == early + late
+    assert len({row.line_id for row in lines}) == len(lines)
+    assert not reported
+
+
+def test_a_batch_that_is_run_again_takes_no_later_change(spark, inbox, topic, monkeypatch):
+    def ship():
+        source = sources.log_files(spark, inbox.path)
+        logs.start_shipper(source, topic, inbox.checkpoint, interval=UNTIL_CAUGHT_UP).awaitTermination()
+
+    append(inbox.path, FIRST, b"a\n")
+    ship()
+    append(inbox.path, FIRST, b"b\n")
+    inbox.text("access.20240303.1.log", ["x"])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="division by zero"):
+        patch.setattr(Store, "_commit", lambda *_: 1 / 0)
+        ship()
+    append(inbox.path, FIRST, b"c\n")
+    inbox.text("access.20240303.2.log", [])
+    ship()
+    assert_rows(published(spark, topic), [(FIRST, 1, "a"), (FIRST, 2, "b"), (FIRST, 3, "c"), (THIRD, 1, "x")])
+
+
 def test_a_half_written_line_waits_across_restarts_and_days(spark, inbox, topic, store, tmp_path):
     source = sources.log_tail(spark, f"{inbox.path}/access.%Y%m%d.log", sources.LogPosition(FIRST, 2), block_bytes=7)
 
