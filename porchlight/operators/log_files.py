@@ -53,6 +53,8 @@ def described(numbered: DataFrame, name_pattern: str = NAME_PATTERN) -> DataFram
         F.expr("bit_xor(hash) AS digest"),
         F.expr("bit_xor(hash) ^ max_by(hash, line_no) AS head_digest"),
     )
+    # Spark gives names percent-encoded.
+    files = files.withColumn("file_name", F.expr("url_decode(replace(file_name, '+', '%2B'))"))
     return files.withColumns({"day": F.regexp_replace(day, "[^0-9]", ""), "number": number}).selectExpr(
         *files.columns,
         "date(try_to_timestamp(if(length(day) = 8, day, NULL), 'yyyyMMdd')) AS log_day",

@@ -1,21 +1,25 @@
-"""Reading a finished file again when it turns out not to have been finished.
+"""Reading a folder's text files once each, and again when they turn out not to have been finished.
 
-Spark's file stream knows a file by its path and reads it once. It never sees the rest of a copy that was listed half
+Spark's file stream knows a file by its path and takes it once. It never sees the rest of a copy that was listed half
 done or still empty, nor a file that takes the name of an earlier one. So each batch also compares the folder's listing
 with the sizes and time stamps that were read, and takes along the files that differ.
+
+The stream only announces files. Left to read them, it would scan all files of a batch once more for every one that has
+a glob character in its path, such as a stray ``notes[1].txt``.
 """
 
 from contextlib import suppress
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from porchlight.jobs.layout import FILE_VERSIONS
-from porchlight.operators.log_files import VERSION
 from porchlight.sources.files import Folder
+from porchlight.sources.scratch import materialize
 from porchlight.sources.store import Transaction
-from porchlight.streaming.batches import BATCH_NAME
+from porchlight.streaming.batches import BATCH_NAME, file_reader
 
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _VERSION_OF_FILE = (
     "_metadata.file_path AS file",
     "_metadata.file_size AS n_bytes",
@@ -23,38 +27,40 @@ _VERSION_OF_FILE = (
 )
 
 
-def with_origin(text: DataFrame) -> DataFrame:
-    """Each ``line`` of a scan of text files, with the version, the ``file_name`` and the block that it comes from."""
-    place = "_metadata.file_name", "_metadata.file_block_start AS block_start"
-    return text.selectExpr("value AS line", *_VERSION_OF_FILE, *place)
-
-
-def in_reading_order(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("reading_order", F.monotonically_increasing_id())
+def arrivals(spark: SparkSession, folder: str, files_per_batch: int | None) -> DataFrame:
+    """A stream of the ``(file, n_bytes, modified_ms)`` of new files, oldest first. No file is opened."""
+    return file_reader(spark, _BINARY_FILES, files_per_batch).load(folder, "binaryFile").selectExpr(*_VERSION_OF_FILE)
 
 
-def with_changed_files(lines: DataFrame, folder: str, work: Transaction) -> DataFrame:
-    """A batch's lines, and all lines of the files that have changed since an earlier batch read them.
+def new_and_changed(batch: DataFrame, folder: str, work: Transaction) -> DataFrame:
+    """All lines of a batch of :func:`arrivals`, and of the files that have changed since an earlier batch read them.
 
-    A batch that is run again must hold the same lines, since it may have been published already. What its first attempt
-    found is therefore kept under the batch's name in the store's subfolder ``reread``, even if that was nothing.
+    A batch that is run again must take along the same lines, since it may have been published already. What its first
+    attempt found, if only nothing, is therefore kept under the batch's name in the store's subfolder ``reread``.
     """
+    arrived = dict(batch.select("file", "modified_ms").distinct().collect())
+    lines = materialize(_lines_of(work.spark, folder, list(arrived)))
     if not work.holds(FILE_VERSIONS):
         return lines
     kept, name = work.folder, f"reread/{work.marks[BATCH_NAME]}"
     if not kept.exists(name):
         _clear_own_findings(kept)
         draft = kept.new_name("reread/_draft-")
-        if paths := _changed_paths(lines, folder, work):
-            text = work.spark.read.option("ignoreMissingFiles", True).text(folder, lineSep="\n")
-            # A filter on the path is applied to the listing, so no other file is opened.
-            in_reading_order(with_origin(text).where(F.col("file").isin(paths))).write.parquet(kept / draft)
+        if paths := _changed_paths(arrived, folder, work):
+            _lines_of(work.spark, folder, paths).write.parquet(kept / draft)
         else:
             kept.write_text(f"{draft}/_SUCCESS", "")
         kept.publish(draft, name)
     return lines.union(work.spark.read.schema(lines.schema).parquet(kept / name)) if kept.visible(name) else lines
 
 
+def _lines_of(spark: SparkSession, folder: str, paths: list[str]) -> DataFrame:
+    """The lines of some files of a folder. The filter is applied to the listing, so no other file is opened."""
+    place = "_metadata.file_name", "_metadata.file_block_start AS block_start"
+    text = spark.read.text(folder, lineSep="\n").selectExpr("value AS line", *_VERSION_OF_FILE, *place)
+    return text.where(F.col("file").isin(paths)).withColumn("reading_order", F.monotonically_increasing_id())
+
+
 def _clear_own_findings(kept: Folder) -> None:
     """Remove what this run kept for its earlier batches, which are committed. A folder refuses to remove any others."""
     for batch in kept.visible("reread"):
@@ -62,16 +68,15 @@ def _clear_own_findings(kept: Folder) -> None:
             kept.discard(f"reread/{batch}")
 
 
-def _changed_paths(lines: DataFrame, folder: str, work: Transaction) -> list[str]:
-    """The files outside the batch that differ from what was read of them.
+def _changed_paths(arrived: dict[str, int], folder: str, work: Transaction) -> list[str]:
+    """The files, other than those that have just ``arrived``, that differ from what was read of them.
 
     One that was empty has left no trace. But Spark takes files oldest first, so it has passed any unknown file that is
     older than one of this batch.
     """
     listed = work.spark.read.load(folder, "binaryFile", ignoreMissingFiles=True).selectExpr(*_VERSION_OF_FILE)
-    arrived = lines.select(*VERSION).distinct()
-    newest = arrived.select(F.max("modified_ms")).scalar()
     read = work.read(FILE_VERSIONS).selectExpr("file", "n_bytes AS read_bytes", "modified_ms AS read_ms")
-    compared = listed.where("n_bytes > 0").join(arrived, "file", "left_anti").join(read, "file", "left")
-    differs = F.coalesce(F.expr("n_bytes != read_bytes OR modified_ms != read_ms"), F.col("modified_ms") < newest)
-    return [row.file for row in compared.where(differs).select("file").collect()]
+    was_passed = F.col("modified_ms") < max(arrived.values(), default=0)
+    differs = F.coalesce(F.expr("n_bytes != read_bytes OR modified_ms != read_ms"), was_passed)
+    changed = listed.where("n_bytes > 0").join(read, "file", "left").where(differs)
+    return [file for (file,) in changed.select("file").collect() if file not in arrived]

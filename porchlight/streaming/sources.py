@@ -20,7 +20,7 @@ from porchlight.sources.store import Snapshot, Transaction
 from porchlight.sources.tables import SCHEMAS
 from porchlight.sources.text import FEED_OF_FILE
 from porchlight.streaming.batches import file_reader
-from porchlight.streaming.changed_files import in_reading_order, with_changed_files, with_origin
+from porchlight.streaming.changed_files import arrivals, new_and_changed
 from porchlight.streaming.delivery import IS_BARE, first_deliveries, numbered_by_position, whole_shipments
 from porchlight.streaming.topics import EARLIEST, Feed, Subscription
 
@@ -126,10 +126,9 @@ def log_files(
     that copies one in the ledger, is given to ``report`` with its number of lines and stays where it is. ``report``
     may raise to stop the stream.
     """
-    stream = file_reader(spark, "value string", files_per_batch).text(str(folder), lineSep="\n")
 
     def received(batch: DataFrame, work: Transaction) -> DataFrame:
-        lines = with_changed_files(materialize(in_reading_order(batch)), str(folder), work)
+        lines = new_and_changed(batch, str(folder), work)
         numbered = files.with_line_numbers(lines, materialize(files.blocks_of(lines)))
         found = materialize(files.described(numbered, name_pattern))
         earlier = work.read(FILE_VERSIONS).join(found, "file", "left_semi")
@@ -142,7 +141,7 @@ def log_files(
         placed = numbered.join(new, "file").where("line_no > n_known")
         return placed.select(files.line_id("lines_before + line_no"), "log_day", "line", "file_no", "line_no")
 
-    return LogSource(with_origin(stream), received)
+    return LogSource(arrivals(spark, str(folder), files_per_batch), received)
 
 
 def log_tail(

@@ -49,8 +49,9 @@ def test_old_twin_and_high_numbered_files_each_arrive_once(spark, inbox, topic,
         inbox.text(f"access.20240301.{number}.log", lines)
     os.utime(inbox.path / "access.20240301.007.log", (1, 1))
     (inbox.path / "access.20240301.7.log.gz").write_bytes(gzip.compress(b"twin\n"))
+    inbox.text("notes[1].txt", ["stray"])
     ship(inbox.checkpoint)
-    assert reported == {"access.20240301.7.log.gz": 1}
+    assert reported == {"access.20240301.7.log.gz": 1, "notes[1].txt": 1}
 
     ship(tmp_path / "new-checkpoint")
     logs.start_relay(topic, store, Subscription(tmp_path / "offsets", EARLIEST), UNTIL_CAUGHT_UP).awaitTermination()
