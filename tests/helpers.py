@@ -1,6 +1,8 @@
 """Building small frames and comparing results."""
 
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from functools import cached_property
 from pathlib import Path
 
@@ -54,6 +56,35 @@ def assert_cases(spark, expression, cases: dict, kind: str = "string") -> None:
     assert_rows(frame(spark, f"given {kind}", zip(cases)).select("given", expression).collect(), cases.items())
 
 
+def shuffle_files(spark) -> dict[Path, int]:
+    """The size of each shuffle file that a local session has on disk."""
+    sizes = {}
+    for folder in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString():
+        for path in Path(folder).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+    return sizes
+
+
+@contextmanager
+def traffic(spark) -> Iterator[Counter]:
+    """Afterwards, how many rows and bytes the stages that ran in the block have shuffled and written."""
+    context, moved = spark.sparkContext._jsc.sc(), Counter()
+    first = context.dagScheduler().nextJobId()
+    yield moved
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().nextJobId()))
+    for number in {number for job in jobs if job for number in job.stageIds}:
+        # Spark forgets skipped stages first.
+        if spark.sparkContext.statusTracker().getStageInfo(number):
+            stage = context.statusStore().lastStageAttempt(number)
+            moved.update(
+                shuffled_rows=stage.shuffleWriteRecords(),
+                shuffled_bytes=stage.shuffleWriteBytes(),
+                written_bytes=stage.outputBytes(),
+            )
+
+
 def session_zone(spark, zone: str):
     return changed_settings(spark, {"spark.sql.session.timeZone": zone})
 

@@ -13,7 +13,7 @@ from porchlight.operators.factors import Training
 from porchlight.operators.pruning import best_cosines, best_products
 from porchlight.operators.vector_cells import Search, approximate_neighbours
 from porchlight.plans import factors as plans
-from tests.helpers import assert_rows, frame
+from tests.helpers import assert_rows, frame, shuffle_files, traffic
 
 VECTORS, RATINGS = "id bigint, vector array<double>", "user_id bigint, item_id bigint, rating int"
 SMALL = Training(factors=4, iterations=3)
@@ -204,3 +204,12 @@ def test_tuning_keeps_the_candidate_that_predicts_held_out_ratings_best(spark, s
 def test_tuning_without_ratings_keeps_an_empty_model(spark, store):
     assert_rows(tune_model(frame(spark, RATINGS), store, [SMALL]), [(1, 4, 0.01, None, None, None, 0, True)])
     assert load_model(store).factors.isEmpty()
+
+
+def test_tuning_does_not_pile_up_the_shuffles_of_its_iterations(spark, store):
+    ratings = spark.range(4000).selectExpr("id DIV 4 AS user_id", "id % 997 AS item_id", "int(1 + id % 3) AS rating")
+    before = shuffle_files(spark)
+    with traffic(spark) as moved:
+        tune_model(ratings, store, [Training(iterations=6)])
+    left = sum(size for path, size in shuffle_files(spark).items() if path not in before)
+    assert left < moved["shuffled_bytes"] / 5
