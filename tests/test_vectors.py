@@ -213,3 +213,12 @@ def test_tuning_does_not_pile_up_the_shuffles_of_its_iterations(spark, store):
         tune_model(ratings, store, [Training(iterations=6)])
     left = sum(size for path, size in shuffle_files(spark).items() if path not in before)
     assert left < moved["shuffled_bytes"] / 5
+
+
+def test_an_exact_search_over_many_blocks_stores_no_list_per_block(spark):
+    """Nothing can be skipped here, so lists of 100 from each of 12 blocks would be 2.6 million entries."""
+    points = np.random.default_rng(0).normal(size=(2200, 12))
+    with traffic(spark) as moved:
+        found = best_cosines(frame(spark, VECTORS, enumerate(points.tolist())), 100, block=200)
+        _assert_best(found.lists, _cosines(points), 100)
+    assert moved["shuffled_bytes"] + moved["written_bytes"] < 8_000_000
