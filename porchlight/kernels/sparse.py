@@ -27,15 +27,15 @@ class Options(NamedTuple):
 
 
 def multiply_tile(links: pa.Table, lists: pa.Table, options: Options) -> pa.Table:
-    """``(source, entries)`` from ``links(source, via, weight, skip)`` and ``lists(owner, entries(target, value))``."""
+    """``(source, entries)`` from ``links(source, via, weight, skip)`` and ``lists(owner, targets, amounts)``."""
     lists = lists.sort_by("owner")
-    listed = pc.list_flatten(lists["entries"]).combine_chunks()
+    listed, amounts = (pc.list_flatten(lists[name]) for name in ("targets", "amounts"))
     sources = links["source"].unique()
     vias = lists["owner"].combine_chunks()
-    targets = listed.field("target").unique().sort()
+    targets = listed.unique().sort()
 
     # The appended 0 is the length of the list with code -1, which a link without a known via points at.
-    lengths = np.append(pc.list_value_length(lists["entries"]).to_numpy(), 0)
+    lengths = np.append(pc.list_value_length(lists["targets"]).to_numpy(), 0)
     via = _codes(links["via"], vias)
     left = {
         "row": _codes(links["source"], sources),
@@ -46,7 +46,7 @@ def multiply_tile(links: pa.Table, lists: pa.Table, options: Options) -> pa.Tabl
         "length": lengths[via],
         "is_cut": np.zeros(len(via), bool),
     }
-    right = {"target": _codes(listed.field("target"), targets), "value": np.array(listed.field("value"))}
+    right = {"target": _codes(listed, targets), "value": amounts.to_numpy().copy()}
 
     index = None
     if (options.top or options.at_least > 1) and lengths.max() > options.long_list:

@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from porchlight.session import core_count, task_count
 from porchlight.sources.keys import Keys
+from porchlight.sources.scratch import materialize
 
 # A 64-bit id is cut into three digits; these are the widths of the lower two.
 _DIGIT_BITS = (18, 23)
@@ -15,6 +17,8 @@ _DIGIT_BITS = (18, 23)
 _TILE_WAVES = 16
 _BYTES_PER_TASK = 8 << 20
 _TINY_BYTES = 256 << 10
+# Spark's increasing ids hold the partition above so many bits, and the row's place within it below.
+_PLACE_BITS = 33
 
 
 def union_all(*frames: DataFrame) -> DataFrame:
@@ -112,6 +116,17 @@ def _rows_before(group: Sequence[str], order: str) -> Column:
     return F.sum("_size").over(Window.partitionBy(*group).orderBy(order)) - F.col("_size")
 
 
+def ordinals(rows: DataFrame, column: str) -> DataFrame:
+    """The distinct values of a column, each with its ``ordinal`` from 0: a short stand-in that sorts as it does."""
+    ordered = rows.select(column).distinct().orderBy(column)
+    placed = materialize(ordered.withColumn("_id", F.monotonically_increasing_id()))
+    placed = placed.withColumn("_part", F.shiftright("_id", _PLACE_BITS).cast("int"))
+    sizes = dict(placed.groupBy("_part").count().collect())
+    starts = list(accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0) + 1)), initial=0))
+    ordinal = F.get(F.lit(starts), "_part") + F.col("_id") % (1 << _PLACE_BITS)
+    return placed.select(column, ordinal.cast("int" if starts[-1] < 1 << 31 else "bigint").alias("ordinal"))
+
+
 def newest(rows: DataFrame, key: Sequence[str], time: str) -> DataFrame:
     """One row per key: the latest by ``time``. Ties go by the other columns, so the choice is repeatable."""
     others = [name for name in rows.columns if name not in (*key, time)]

@@ -104,14 +104,21 @@ class Product:
         return replace(self, packed=materialize(self.packed), loose=self.loose and materialize(self.loose))
 
 
-def multiply(left: DataFrame, right: DataFrame, rule: Rule = Rule(), limits: Limits = Limits()) -> Product:
-    """The exact product. Both inputs are read several times, so they should be cheap to read."""
-    sizes = key_sizes(left, right, ["via"])
+def multiply(
+    left: DataFrame, right: DataFrame, rule: Rule = Rule(), limits: Limits = Limits(), listed: DataFrame | None = None
+) -> Product:
+    """The exact product. The inputs are read several times, so they should be cheap to read.
+
+    ``listed`` adds further vias to ``right`` as ``(via, targets, amounts)``: their targets and values, gathered in two
+    arrays already. Those travel whole, and are not sorted and gathered again.
+    """
+    every = right if listed is None else right.union(listed.selectExpr("via", "inline(arrays_zip(targets, amounts))"))
+    sizes = key_sizes(left, every, ["via"])
     totals = sizes.selectExpr("sum(joined_rows + left_rows)", "max(joined_rows)", "sum(left_rows + right_rows)").first()
     work, heaviest, input_rows = (total or 0 for total in totals)
     hub_terms = limits.hub_terms if rule.is_selective else heaviest
     if heaviest <= hub_terms and input_rows <= limits.tile_terms:
-        return Product(rule, _by_tiles(left, right, rule, work, limits), None)
+        return Product(rule, _by_tiles(left, _lists(right, listed), rule, work, limits), None)
 
     sizes = materialize(sizes)
     is_hub = f"joined_rows > {hub_terms}"
@@ -126,24 +133,30 @@ def multiply(left: DataFrame, right: DataFrame, rule: Rule = Rule(), limits: Lim
     loose = None
     if any_wide:
         wide = materialize(loads.where("is_wide").select("source"))
-        loose = _by_joins(materialize(left.join(wide, "source", "left_semi")), right, sizes, rule, limits.lane_rows)
+        loose = _by_joins(materialize(left.join(wide, "source", "left_semi")), every, sizes, rule, limits.lane_rows)
         left = left.join(wide, "source", "left_anti")
     short_enough = right.join(materialize(sizes.where(f"right_rows > {limits.tile_terms}")), "via", "left_anti")
-    return Product(rule, _by_tiles(left, short_enough, rule, work or 0, limits), loose)
+    return Product(rule, _by_tiles(left, _lists(short_enough, listed), rule, work or 0, limits), loose)
+
+
+def _lists(right: DataFrame, listed: DataFrame | None) -> DataFrame:
+    gathered = right.groupBy("via").agg(F.expr("collect_list(struct(target, value)) AS entries"))
+    gathered = gathered.selectExpr("via", "entries.target AS targets", "entries.value AS amounts")
+    return gathered if listed is None else gathered.union(listed)
 
 
-def _by_tiles(left: DataFrame, right: DataFrame, rule: Rule, work: float, limits: Limits) -> DataFrame:
-    """The packed entries of sources that fit in a tile. No list on the right is longer than a tile either."""
+def _by_tiles(left: DataFrame, lists: DataFrame, rule: Rule, work: float, limits: Limits) -> DataFrame:
+    """The packed entries of sources that fit in a tile."""
     cores = core_count(left.sparkSession)
     tiles = cores * max(1, ceil(work / limits.tile_terms / cores))
     links = left.selectExpr(f"int(pmod(xxhash64(source), {tiles})) AS tile", "source", "via", "weight", "skip")
-    requests = links.where("via IS NOT NULL").selectExpr("via", "tile", "NULL AS entry")
-    lists = requests.union(right.selectExpr("via", "NULL", "struct(target, value)")).groupBy("via")
-    lists = lists.agg(F.expr("collect_set(tile) AS tiles"), F.expr("collect_list(entry) AS entries"))
+    requests = links.where("via IS NOT NULL").groupBy("via").agg(F.expr("collect_set(tile) AS tiles"))
+    requested = lists.hint("merge").join(requests, "via")
     # Spark prunes a cogroup's right-hand columns that the left side has too, hence the new name.
-    delivered = lists.selectExpr("explode(tiles) AS tile", "via AS owner", "entries")
+    delivered = requested.selectExpr("explode(tiles) AS tile", "via AS owner", "targets", "amounts")
 
-    types = {**dict(left.dtypes), **dict(right.dtypes), "score": "bigint"}
+    listed_types = lists.selectExpr("via", "targets[0] AS target", "amounts[0] AS value").dtypes
+    types = {**dict(left.dtypes), **dict(listed_types), "score": "bigint"}
     entry = ", ".join(f"{name} {types[name]}" for name in rule.fields)
     options = kernel.Options(rule.strongest, rule.merits, rule.at_least, rule.top, limits.long_list)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from porchlight.operators import cooccurrence
 from porchlight.operators.fanout import spread_join
-from porchlight.operators.frames import lookup_join, top_per_group, union_all
+from porchlight.operators.frames import lookup_join, ordinals, top_per_group, union_all
 from porchlight.operators.history import HAS_IDS
 from porchlight.operators.sparse import Limits, Product, Rule, combined, leading_targets, multiply
 from porchlight.sources.scratch import materialize
@@ -181,22 +181,28 @@ def unseen_from_items(history: DataFrame, k: int, limits: Limits = Limits()) ->
 
     A crawler who viewed much of the catalogue would make the item matrix dense, so crawlers stay out of it. To each
     of its items a crawler adds the number of items it shares with the user, which is one more term of the product.
+
+    An item's row of the matrix goes to the tiles of all its viewers, so it stays one list, of ordinals instead of ids.
     """
     holdings = holdings_of(history)
+    items = ordinals(holdings, "item_id")
+    holdings = materialize(lookup_join(holdings, items, ["item_id"]).selectExpr("user_id", "ordinal AS item_id"))
     crawlers = _more_than(holdings, "user_id", limits.lane_rows)
     any_crawler = not crawlers.isEmpty()
     others = materialize(lookup_join(holdings, crawlers, ["user_id"], "left_anti")) if any_crawler else holdings
     left = holdings.selectExpr("user_id AS source", "item_id AS via", "1L AS weight", "item_id AS skip")
     matrix = cooccurrence.neighbours(_viewed(others), limits=limits).materialized()
-    right = matrix.rows().toDF("via", "target", "value")
+    listed = matrix.packed.selectExpr("source AS via", "entries.target AS targets", "entries.score AS amounts")
+    right = (matrix.loose or matrix.rows().limit(0)).selectExpr("source AS via", "target", "score AS value")
     if any_crawler:
         crawled = lookup_join(holdings, crawlers, ["user_id"], "left_semi")
         crawled = materialize(crawled.selectExpr("concat('user ', user_id) AS via", "item_id", "1L AS value"))
         overlaps = materialize(holdings.join(crawled, "item_id").groupBy("user_id", "via").count())
         as_item = F.expr("concat('item ', via)")
         left = left.withColumn("via", as_item).union(overlaps.selectExpr("*", "NULL"))
-        right = right.withColumn("via", as_item).union(crawled)
-    return multiply(left, right, Rule(top=k), limits).ranked().toDF("user_id", "rank", "item_id", "score")
+        right, listed = right.withColumn("via", as_item).union(crawled), listed.withColumn("via", as_item)
+    best = multiply(left, right, Rule(top=k), limits, listed).ranked().toDF("user_id", "rank", "ordinal", "score")
+    return lookup_join(best, items, ["ordinal"]).select("user_id", "rank", "item_id", "score")
 
 
 def coverage(fields: DataFrame, limits: Limits = Limits()) -> DataFrame:

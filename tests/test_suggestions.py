@@ -14,7 +14,7 @@ from porchlight.operators.minhash import Banding, approximate_neighbours
 from porchlight.operators.sparse import Limits
 from porchlight.plans import history as plans
 from porchlight.sources.scratch import materialize
-from tests.helpers import assert_rows, frame
+from tests.helpers import assert_rows, frame, traffic
 
 HISTORY = "user_id bigint, item_id bigint, cnt int"
 EXAMPLE = [(1, 10, 2), (1, 20, 1), (2, 10, 1), (2, 20, 3), (2, 30, 4), (3, 30, 1), (4, 40, 1)]
@@ -227,3 +227,12 @@ def test_size_estimate_with_two_overlapping_crawlers(spark):
     )
     exact = 2 * 20_000 * 19_999 - 10_000 * 9_999
     assert cooccurrence.estimated_sizes(rows).first().n_item_pairs == pytest.approx(exact, rel=0.05)
+
+
+def test_the_item_matrix_is_not_sorted_entry_by_entry(spark, capsys):
+    """Ties go by the ids' bytes, which is neither their order as numbers nor as UTF-16."""
+    viewed = [("a", "1", 1), *(("b", item, 1) for item in ("1", "9", "10", "𝄞", "～"))]
+    best = suggestions.unseen_from_items(frame(spark, "user_id string, item_id string, cnt int", viewed), 3)
+    best.explain()
+    assert "collect_list" not in capsys.readouterr().out
+    assert_rows(best, [("a", 1, "10", 1), ("a", 2, "9", 1), ("a", 3, "～", 1)])
