@@ -6,10 +6,12 @@
 
 Terms outnumber the input many times over, so they are not shuffled. Sources are dealt into tiles of bounded work,
 each tile receives the lists of targets that its sources need, and it returns every source's entries finished and
-sorted. When only the best entries are wanted, a tile does not multiply out a source's longest list.
+sorted. When only the best entries are wanted, a tile does not multiply out a source's longest list. Sources with the
+same longest list are dealt together, so that it need not be sent to every tile.
 
 *Wide* sources take another way, through joins that spill and split: those whose lists do not fit in a tile, and
-those with several *hubs*, the vias that have more terms than a limit. That way avoids multiplying out hubs too.
+those with several *hubs*, the vias that have more terms than a limit, where they make most of the work. That way avoids
+multiplying out hubs too.
 """
 
 from dataclasses import dataclass, replace
@@ -26,6 +28,9 @@ from porchlight.session import core_count
 from porchlight.sources.scratch import materialize
 
 _PAIR = ["source", "target"]
+# Up to the work of so many full tiles, sending a list to all of them costs less than planning where it goes.
+_FEW_TILES = 4
+_PARCELS_PER_TILE = 64
 
 
 @dataclass(frozen=True)
@@ -117,26 +122,60 @@ def multiply(
     totals = sizes.selectExpr("sum(joined_rows + left_rows)", "max(joined_rows)", "sum(left_rows + right_rows)").first()
     work, heaviest, input_rows = (total or 0 for total in totals)
     hub_terms = limits.hub_terms if rule.is_selective else heaviest
-    if heaviest <= hub_terms and input_rows <= limits.tile_terms:
-        return Product(rule, _by_tiles(left, _lists(right, listed), rule, work, limits), None)
+    if heaviest <= hub_terms and max(input_rows, work / _FEW_TILES) <= limits.tile_terms:
+        dealt = left.withColumn("parcel", F.xxhash64("source"))
+        return Product(rule, _by_tiles(dealt, _lists(right, listed), rule, work, limits), None)
 
     sizes = materialize(sizes)
-    is_hub = f"joined_rows > {hub_terms}"
-    loads = left.join(sizes, "via", "left").fillna(0, ["right_rows", "joined_rows"]).groupBy("source")
-    loads = materialize(
-        loads.agg(
-            F.expr(f"sum(1 + if({is_hub}, 0D, right_rows)) AS work"),
-            F.expr(f"sum(1 + right_rows) > {limits.tile_terms} OR count_if({is_hub}) > 1 AS is_wide"),
-        )
-    )
-    work, any_wide = loads.selectExpr("sum(if(is_wide, 0, work))", "any(is_wide)").first()
+    parcels, work, any_wide = _parcels(_loads(left, sizes, rule, hub_terms, limits), limits)
+    dealt = materialize(lookup_join(left, parcels, ["source"], "left").fillna({"is_wide": False, "parcel": 0}))
     loose = None
     if any_wide:
-        wide = materialize(loads.where("is_wide").select("source"))
-        loose = _by_joins(materialize(left.join(wide, "source", "left_semi")), every, sizes, rule, limits.lane_rows)
-        left = left.join(wide, "source", "left_anti")
+        wide = materialize(dealt.where("is_wide").select(*left.columns))
+        loose = _by_joins(wide, every, sizes, rule, limits.lane_rows)
     short_enough = right.join(materialize(sizes.where(f"right_rows > {limits.tile_terms}")), "via", "left_anti")
-    return Product(rule, _by_tiles(left, _lists(short_enough, listed), rule, work or 0, limits), loose)
+    return Product(rule, _by_tiles(dealt.where("NOT is_wide"), _lists(short_enough, listed), rule, work, limits), loose)
+
+
+def _loads(left: DataFrame, sizes: DataFrame, rule: Rule, hub_terms: float, limits: Limits) -> DataFrame:
+    """Each source's ``work`` in a tile, its ``longest`` list with an ``anchor`` that names it, and if it ``is_wide``.
+
+    Sources with several hubs are wide only if multiplying those out would cost more than all other sources together.
+    """
+    anchor = f"shiftleft(least(right_rows, {(1 << 31) - 1}), 32) + pmod(xxhash64(via), {1 << 32}) AS anchor"
+    links = left.join(sizes, "via").selectExpr("source", "right_rows", f"joined_rows > {hub_terms} AS is_hub", anchor)
+    links = links.union(left.where("via IS NULL").selectExpr("source", "0L", "false", "0L"))
+    spared = f"if(max(right_rows) > {limits.long_list}, max(right_rows), 0)" if rule.is_selective else "0"
+    loads = materialize(
+        links.groupBy("source").agg(
+            F.expr(f"double(sum(1 + right_rows) - {spared}) AS work"),
+            F.expr("max(right_rows) AS longest"),
+            F.expr("max(anchor) AS anchor"),
+            F.expr(f"sum(1 + right_rows) > {limits.tile_terms} AS is_wide"),
+            F.expr("count_if(is_hub) > 1 AS has_hubs"),
+        )
+    )
+    with_hubs, others = loads.selectExpr("sum(if(has_hubs, work, 0))", "sum(if(has_hubs, 0, work))").first()
+    if with_hubs and with_hubs > others:
+        return loads.withColumn("is_wide", F.expr("is_wide OR has_hubs"))
+    return loads
+
+
+def _parcels(loads: DataFrame, limits: Limits) -> tuple[DataFrame, float, bool]:
+    """``(source, is_wide, parcel)``, the terms and listed targets of all parcels, and whether any source is wide.
+
+    A parcel stays together in a tile. Its sources have the same longest list, and about as many terms as that is long,
+    or more. So a long list reaches few tiles, and the tiles receive at most about twice what they multiply.
+    """
+    capacity = f"greatest(max(longest), {ceil(limits.tile_terms / _PARCELS_PER_TILE)})"
+    groups = loads.groupBy("anchor", "is_wide")
+    groups = groups.agg(*map(F.expr, ["sum(work) AS work", "max(longest) AS longest", f"{capacity} AS capacity"]))
+    groups = materialize(groups.withColumn("parcels", F.expr("ceil(work / capacity)")))
+    work, any_wide = groups.selectExpr("sum(if(is_wide, 0, work + parcels * longest))", "any(is_wide)").first()
+    split = groups.where("parcels > 1").select("anchor", "is_wide", "parcels")
+    parcel = "xxhash64(anchor, pmod(xxhash64(source), coalesce(parcels, 1))) AS parcel"
+    parcels = lookup_join(loads, split, ["anchor", "is_wide"], "left").selectExpr("source", "is_wide", parcel)
+    return parcels, work or 0, bool(any_wide)
 
 
 def _lists(right: DataFrame, listed: DataFrame | None) -> DataFrame:
@@ -146,10 +185,10 @@ def _lists(right: DataFrame, listed: DataFrame | None) -> DataFrame:
 
 
 def _by_tiles(left: DataFrame, lists: DataFrame, rule: Rule, work: float, limits: Limits) -> DataFrame:
-    """The packed entries of sources that fit in a tile."""
+    """The packed entries of sources that fit in a tile. Those with the same ``parcel`` share one."""
     cores = core_count(left.sparkSession)
     tiles = cores * max(1, ceil(work / limits.tile_terms / cores))
-    links = left.selectExpr(f"int(pmod(xxhash64(source), {tiles})) AS tile", "source", "via", "weight", "skip")
+    links = left.selectExpr(f"int(pmod(parcel, {tiles})) AS tile", "source", "via", "weight", "skip")
     requests = links.where("via IS NOT NULL").groupBy("via").agg(F.expr("collect_set(tile) AS tiles"))
     requested = lists.hint("merge").join(requests, "via")
     # Spark prunes a cogroup's right-hand columns that the left side has too, hence the new name.

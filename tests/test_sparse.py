@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 
 from porchlight.operators.sparse import Limits, Rule, multiply
-from tests.helpers import assert_rows, frame
+from tests.helpers import assert_rows, frame, traffic
 
 LEFT, RIGHT = "source string, via string, weight int, skip string", "via string, target string, value int"
 RULES = {
@@ -81,3 +81,13 @@ def test_sources_that_skip_most_targets_get_a_long_enough_ranking(spark):
 @pytest.mark.parametrize("left", [[], [("s", "v", 1, "t")]])
 def test_an_empty_side_gives_an_empty_product(spark, left):
     assert multiply(frame(spark, LEFT, left), frame(spark, RIGHT), RULES["top strongest"]).ranked().isEmpty()
+
+
+def test_a_long_list_goes_to_few_tiles(spark):
+    """Each of 2,000 sources wants the best of one of ten lists, whose targets take 1.6 MB in all."""
+    left = spark.range(2000).selectExpr("id AS source", "id % 10 AS via", "1 AS weight", "bigint(NULL) AS skip")
+    right = spark.range(200_000).selectExpr("id % 10 AS via", "xxhash64(id) AS target", "if(id < 10, 2, 1) AS value")
+    expected = left.selectExpr("source", "xxhash64(via)", "2").collect()
+    with traffic(spark) as moved:
+        assert_rows(multiply(left, right, Rule(top=1), Limits(tile_terms=1_000_000)).rows(), expected)
+    assert moved["shuffled_bytes"] < 10_000_000
