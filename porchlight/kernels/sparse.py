@@ -52,9 +52,12 @@ def multiply_tile(links: pa.Table, lists: pa.Table, options: Options) -> pa.Tabl
     if (options.top or options.at_least > 1) and lengths.max() > options.long_list:
         index = _sort_long_lists(right, lengths, options.long_list)
         _cut_longest_links(left, options)
-    parts = [_ranked(_entries(chunk, right, index, options), options) for chunk in _chunks(left)]
-    found = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+    parts = (_ranked(_entries(chunk, right, index, options), options) for chunk in _chunks(left))
+    return pa.concat_tables([_packed(found, sources, vias, targets, options) for found in parts])
 
+
+def _packed(found: Columns, sources: pa.Array, vias: pa.Array, targets: pa.Array, options: Options) -> pa.Table:
+    """One chunk's entries with ids for their codes, so that a tile never holds all its entries in both forms."""
     fields = {"target": targets.take(found["target"]), "score": found["score"]}
     if options.strongest:
         fields |= {"via": vias.take(found["via"]), "value": found["value"]}

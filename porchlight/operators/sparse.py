@@ -31,6 +31,8 @@ _PAIR = ["source", "target"]
 # Up to the work of so many full tiles, sending a list to all of them costs less than planning where it goes.
 _FEW_TILES = 4
 _PARCELS_PER_TILE = 64
+# A worker holds a tile's lists and entries at once. Tiles are planned this full, which leaves room for a large source.
+_TILE_FILL = 1 / 6
 
 
 @dataclass(frozen=True)
@@ -187,7 +189,7 @@ def _lists(right: DataFrame, listed: DataFrame | None) -> DataFrame:
 def _by_tiles(left: DataFrame, lists: DataFrame, rule: Rule, work: float, limits: Limits) -> DataFrame:
     """The packed entries of sources that fit in a tile. Those with the same ``parcel`` share one."""
     cores = core_count(left.sparkSession)
-    tiles = cores * max(1, ceil(work / limits.tile_terms / cores))
+    tiles = cores * max(1, ceil(work / (_TILE_FILL * limits.tile_terms) / cores))
     links = left.selectExpr(f"int(pmod(parcel, {tiles})) AS tile", "source", "via", "weight", "skip")
     requests = links.where("via IS NOT NULL").groupBy("via").agg(F.expr("collect_set(tile) AS tiles"))
     requested = lists.hint("merge").join(requests, "via")

@@ -1,10 +1,14 @@
 """The sparse product equals a brute-force one, whichever way its work is cut."""
 
 import random
+import tracemalloc
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from porchlight.kernels.sparse import Options, multiply_tile
 from porchlight.operators.sparse import Limits, Rule, multiply
 from tests.helpers import assert_rows, frame, traffic
 
@@ -91,3 +95,17 @@ def test_a_long_list_goes_to_few_tiles(spark):
     with traffic(spark) as moved:
         assert_rows(multiply(left, right, Rule(top=1), Limits(tile_terms=1_000_000)).rows(), expected)
     assert moved["shuffled_bytes"] < 10_000_000
+
+
+def test_a_tile_needs_little_more_memory_than_its_entries():
+    ids, ones = np.arange(1500), np.ones(1500, np.int64)
+    links = pa.table({"source": ids, "via": ones, "weight": ones, "skip": ids})
+    lists = pa.table({"owner": [1], "targets": [ids], "amounts": [ones]})
+    tracemalloc.start()
+    try:
+        packed = multiply_tile(links, lists, Options(False, ["score"], 1, None, 2000))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sum(map(len, packed["entries"])) == 1500 * 1499
+    assert peak < 1.5 * packed.nbytes
