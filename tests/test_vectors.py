@@ -1,13 +1,16 @@
 """Factor models and nearest-vector searches, against NumPy."""
 
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from porchlight.jobs.layout import FACTORS, HELD_OUT_PREDICTIONS
 from porchlight.jobs.neighbours import load_model, train_model
 from porchlight.jobs.tuning import tune_model
+from porchlight.kernels.centres import directions, homes, probe_tile
 from porchlight.operators import factors, nearest
 from porchlight.operators.factors import Training
 from porchlight.operators.pruning import best_cosines, best_products
@@ -222,3 +225,19 @@ def test_an_exact_search_over_many_blocks_stores_no_list_per_block(spark):
         found = best_cosines(frame(spark, VECTORS, enumerate(points.tolist())), 100, block=200)
         _assert_best(found.lists, _cosines(points), 100)
     assert moved["shuffled_bytes"] + moved["written_bytes"] < 8_000_000
+
+
+def test_probing_a_tile_does_not_copy_it_over_and_over():
+    points = np.tile(np.random.default_rng(0).normal(size=(30_000, 64)), (2, 1))
+    vectors = pa.ListArray.from_arrays(np.arange(0, points.size + 1, 64), points.ravel())
+    centres, numbers = directions(vectors[:100]), np.arange(len(points))
+    places = {"home": homes(directions(vectors), centres), "reach": np.ones(len(points), np.float32)}
+    tile = pa.table({"is_query": numbers < 30_000, "id": numbers % 30_000, "vector": vectors, **places})
+    tracemalloc.start()
+    try:
+        lists = probe_tile(tile, centres, 11)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert all(row["entries"][0]["target"] == row["source"] for row in lists[::50].to_pylist())
+    assert len(lists) == 30_000 and peak < 2 * points.nbytes
