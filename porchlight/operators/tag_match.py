@@ -3,7 +3,7 @@
 Scoring every listing of a city for every user there would be quadratic. But listings in one *place*, which is a city,
 district, block or community with all that lies above it, and with the same bedrooms and price tier, score at least that
 much alike. So each such *group* keeps only its first few listings, a user scores the groups in the places that they
-have points for, and the best few groups of each level hold all their best listings.
+have points for, and the best few groups of each place hold all their best listings.
 """
 
 from pyspark.sql import DataFrame
@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from porchlight.operators.frames import lookup_join, top_per_group
 from porchlight.rules import BLANK_VALUES, TAGS
-from porchlight.session import side_by_side
+from porchlight.session import core_count, side_by_side
 from porchlight.sources.scratch import materialize
 
 _PLACES, _TRAITS = TAGS[:4], TAGS[4:]
+_GROUPS_PER_SHELF = 256
+_LANES_PER_CORE = 4
 
 
 def best_matching(scores: DataFrame, listings: DataFrame, k: int) -> DataFrame:
@@ -35,16 +37,42 @@ def best_matching(scores: DataFrame, listings: DataFrame, k: int) -> DataFrame:
     traits = scores.where(f"tag IN {_TRAITS}").groupBy("user_id").agg(*(F.expr(entries.format(t)) for t in _TRAITS))
     wanted = lookup_join(_places_of_interest(scores, groups), traits, ["user_id"], "left")
 
-    total = " + ".join(["points", *(f"coalesce(try_element_at(for_{tag}, {tag}), 0)" for tag in _TRAITS)])
-    scored = lookup_join(wanted, groups, ["place"])
-    scored = scored.selectExpr("user_id", "place[0] AS city", "size(place) AS level", f"{total} AS score", "firsts")
-    by_first = [F.desc("score"), F.get("firsts", 0)]
-    leading = top_per_group(scored.where("score > 0"), ["user_id", "city", "level"], by_first, k)
-    # A listing has its true score in the deepest of its groups, and no more than that in the others.
-    offered = leading.selectExpr("user_id", "city", "score", "inline(firsts)")
-    offered = offered.groupBy("user_id", "city", "inventory_id", "is_marketing").agg(F.expr("max(score) AS score"))
-    best = top_per_group(offered, ["user_id", "city"], [F.desc("score"), "is_marketing", "inventory_id"], k)
-    return best.select("user_id", "city", "rank", "inventory_id", "is_marketing", "score")
+    # Offers are chosen within the row of a user and place. Their score is negated, so that the best sort first.
+    total = " + ".join(["points", *(f"coalesce(try_element_at(for_{tag}, one.{tag}), 0)" for tag in _TRAITS)])
+    scored = f"transform(shelf, (one, n) -> struct(-({total}) AS lack, one.firsts[0] AS listing, n AS n))"
+    offers = "one -> transform(shelf[one.n].firsts, listing -> struct(one.lack AS lack, listing AS listing))"
+    leading = f"flatten(transform(filter({_least(scored, k)}, one -> one.lack < 0), {offers}))"
+    # A few cities have most of the users, so those are dealt into lanes that each get the city's groups.
+    lanes = f"if(size(place) = 1, {_LANES_PER_CORE * core_count(scores.sparkSession)}, 1)"
+    shelves = _shelves(groups).withColumn("lane", F.expr(f"explode(sequence(0, {lanes} - 1))"))
+    wanted = wanted.withColumn("lane", F.expr(f"pmod(hash(user_id), {lanes})"))
+    offered = lookup_join(wanted, shelves, ["place", "lane"])
+    offered = offered.selectExpr("user_id", "place[0] AS city", f"{_least(leading, k)} AS offers")
+
+    # A listing has its true score in the deepest of its places, and no more than that in each of the others.
+    gathered = F.expr(f"{_least('flatten(collect_list(offers))', k * len(_PLACES))} AS offers")
+    gathered = offered.repartition("user_id", "city").groupBy("user_id", "city").agg(gathered)
+    first_offer = "listing -> offers[array_position(offers.listing, listing) - 1]"
+    best = f"posexplode(transform(slice(array_distinct(offers.listing), 1, {k}), {first_offer}))"
+    return gathered.selectExpr("user_id", "city", best).selectExpr(
+        "user_id",
+        "city",
+        "pos + 1 AS rank",
+        "col.listing.inventory_id",
+        "col.listing.is_marketing",
+        "-col.lack AS score",
+    )
+
+
+def _least(entries: str, count: int) -> str:
+    return f"slice(sort_array({entries}), 1, {count})"
+
+
+def _shelves(groups: DataFrame) -> DataFrame:
+    """``(place, shelf)``: the groups of a place as one array, or as several where they are very many."""
+    part = F.expr(f"row_number() OVER (PARTITION BY place ORDER BY {', '.join(_TRAITS)}) DIV {_GROUPS_PER_SHELF}")
+    shelf = F.collect_list(F.struct(*_TRAITS, "firsts")).alias("shelf")
+    return materialize(groups.withColumn("part", part).groupBy("place", "part").agg(shelf).drop("part"))
 
 
 def _groups(listings: DataFrame, k: int) -> DataFrame:

@@ -14,7 +14,7 @@ from porchlight.operators.tag_match import best_matching
 from porchlight.plans.defaults import SAMPLE_CIPHER, TODAY
 from porchlight.plans.profiles import imported_store
 from porchlight.rules import POINTS, TAGS
-from tests.helpers import assert_rows, frame, rows_of
+from tests.helpers import assert_rows, frame, rows_of, traffic
 
 
 def tag(name: str, value: str, score: int) -> tuple:
@@ -149,3 +149,17 @@ def test_matching_by_groups_equals_scoring_every_listing(spark, all_tables_large
     held = frame(spark, "user_id string, tag string, tag_value string, score bigint", rows)
     tagged = frame(spark, f"inventory_id bigint, is_marketing int, {' string, '.join(TAGS)} string", listings)
     assert_rows(best_matching(held, tagged, 4), expected)
+
+
+def test_matching_shuffles_no_row_per_user_and_group_or_listing(spark):
+    """500 users have points for all four places of 600 listings, in 300 groups each."""
+    places = [f"'1' AS {name}" for name in TAGS[:4]]
+    traits = "string(1 + id % 20) AS bedrooms", "string(1 + id DIV 20 % 15) AS price"
+    tagged = spark.range(600).selectExpr("id AS inventory_id", "0 AS is_marketing", *places, *traits)
+    tags = f"explode(array{TAGS}) AS tag"
+    held = spark.range(500).selectExpr("string(id) AS user_id", tags, "'1' AS tag_value", "1L AS score")
+    best = [(0, 0, 6), (300, 0, 6), *((listing, 0, 5) for listing in range(1, 9))]
+    expected = [(str(user), "1", rank, *entry) for user in range(500) for rank, entry in enumerate(best, 1)]
+    with traffic(spark) as moved:
+        assert_rows(best_matching(held, tagged, 10), expected)
+    assert moved["shuffled_rows"] < 20_000
