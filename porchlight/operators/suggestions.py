@@ -63,15 +63,28 @@ def _more_than(holdings: DataFrame, column: str, rows: int) -> DataFrame:
 
 
 def _offers_from(holdings: DataFrame, unseen: int | None, limits: Limits) -> DataFrame:
-    """The rows of :func:`offers` for all users, without pairing up those who share nothing but popular items."""
+    """The rows of :func:`offers` for all users, without pairing up crowds who share nothing but popular items."""
     popular = _more_than(holdings, "item_id", limits.lane_rows)
-    if popular.count() >= CLOSE:
+    if popular.count() >= CLOSE and _crowds_dominate(holdings, limits):
         return _offers_in_crowds(holdings, popular, unseen, limits)
     close = cooccurrence.neighbours(viewers(holdings), CLOSE, limits=limits).materialized()
     offered = offers(close.rows(), holdings, unseen, limits)
     return offered.ranked() if unseen else offered.rows()
 
 
+def _crowds_dominate(holdings: DataFrame, limits: Limits) -> bool:
+    """Whether the product would form more pairs from popular items than from the others, which either way must form.
+
+    It does not multiply out each user's most popular item, so a few users with several are no reason to leave it.
+    """
+    sizes = materialize(holdings.groupBy("item_id").agg(F.expr("double(count(*)) AS size")))
+    crowded = lookup_join(holdings, sizes.where(f"size > {limits.lane_rows}"), ["item_id"])
+    beyond_first = crowded.groupBy("user_id").agg(F.expr("sum(size) - max(size) AS terms"))
+    (from_popular,) = beyond_first.selectExpr("sum(terms)").first()
+    (from_others,) = sizes.selectExpr(f"sum(if(size > {limits.lane_rows}, 0, size * size))").first()
+    return from_popular > from_others
+
+
 def _offers_in_crowds(holdings: DataFrame, popular: DataFrame, unseen: int | None, limits: Limits) -> DataFrame:
     """Offers from the pairs who share an ordinary item, merged with those of each user's class.
 

@@ -236,3 +236,13 @@ def test_the_item_matrix_is_not_sorted_entry_by_entry(spark, capsys):
     best.explain()
     assert "collect_list" not in capsys.readouterr().out
     assert_rows(best, [("a", 1, "10", 1), ("a", 2, "9", 1), ("a", 3, "～", 1)])
+
+
+def test_two_popular_listings_do_not_make_all_other_pairs_travel(spark):
+    """Only users 0 and 1 share two listings. The pairs of the ten ordinary ones would be 450,000 rows."""
+    ordinary = [(user, user // 300, 1) for user in range(3000)]
+    popular = [(10_000 + user, 100 + user % 2, 1) for user in range(2400)]
+    rows = frame(spark, HISTORY, [*ordinary, *popular, (0, 100, 1), (1, 100, 1), (1, 101, 4)])
+    with traffic(spark) as moved:
+        assert_rows(suggestions.unseen_from_neighbours(rows, 10), [(0, 1, 101, 1, 2, 4)])
+    assert moved["shuffled_rows"] < 100_000
