@@ -65,7 +65,9 @@ FILE_VERSIONS = Table(
 FILE_POSITIONS = Table("file_positions", "log_day date, n_bytes bigint, n_lines bigint")
 
 # A topic's consumer: the lines that it took, what it has had, what it could not read, and incomplete shipments.
-RELAYED_LOG = Table("relayed_log", "log_day date, file_no bigint, line_no bigint, line string, line_id bigint")
+RELAYED_LOG = Table(
+    "relayed_log", "log_day date, file_no bigint, line_no bigint, line string, line_id bigint", of_log_lines=True
+)
 RECEIVED_MESSAGES = Table("received_messages", "first_line_id bigint, digest bigint", found_by="first_line_id")
 RECEIVED_OFFSETS = Table("received_offsets", "topic string, partition int, first_id bigint, last_id bigint")
 UNREADABLE_MESSAGES = Table("unreadable", "partition int, offset bigint, reason string, key binary, value binary")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.functions.times import read_day
+from porchlight.session import task_count
 
 HEADER_SCHEMA = "line_ids array<bigint>, shipment string, shipment_lines bigint, file_no bigint, first_line_no bigint"
 MESSAGE_SCHEMA = f"key string, value string, {HEADER_SCHEMA}"
@@ -20,6 +21,8 @@ FAULT = "CASE WHEN value IS NULL THEN 'no value' WHEN NOT is_valid_utf8(value) T
 
 # Lines are sorted within ranges of this many ids, so a day's file is spread over tasks however large it is.
 _RANGE_BITS = 17
+# About as many lines as a task sorts without spilling.
+LINES_PER_TASK = 250_000
 
 
 def pack(lines: DataFrame, shipment: str, run_length: int = RUN_LENGTH) -> DataFrame:
@@ -33,6 +36,8 @@ def pack(lines: DataFrame, shipment: str, run_length: int = RUN_LENGTH) -> DataF
         lines = lines.selectExpr("*", "bigint(NULL) AS file_no", "bigint(NULL) AS line_no")
     ranged = lines.selectExpr("*", "line_id - line_no AS file", f"shiftright(line_id, {_RANGE_BITS}) AS id_range")
     part = "log_day", "file", "file_no", "id_range"
+    if (count := lines.count()) > LINES_PER_TASK * task_count(lines.sparkSession):
+        ranged = ranged.repartition(count // LINES_PER_TASK, *part)
     run = F.expr(f"(row_number() OVER (PARTITION BY {', '.join(part)} ORDER BY line_id) - 1) DIV {run_length}")
     ordered = F.expr("sort_array(collect_list(struct(line_id, line))) AS lines")
     runs = ranged.withColumn("run", run).groupBy(*part, "run").agg(ordered, F.expr("min(line_no) AS first_line_no"))
@@ -41,7 +46,7 @@ def pack(lines: DataFrame, shipment: str, run_length: int = RUN_LENGTH) -> DataF
         "array_join(lines.line, chr(10)) AS value",
         "lines.line_id AS line_ids",
         "shipment",
-        f"{lines.count()}L AS shipment_lines",
+        f"{count}L AS shipment_lines",
         "file_no",
         "first_line_no",
     )

@@ -6,6 +6,9 @@ from pyspark.sql import SparkSession
 
 # A writer option for folders whose completion is recorded elsewhere.
 NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+# Writer options for the text of logs, which Zstandard packs far tighter than Spark's default does. Row groups are
+# smaller to match, since a reader may unpack a whole one at once.
+LOG_TEXT = {"compression": "zstd", "parquet.block.size": str(16 << 20)}
 
 
 class Folder:

@@ -64,15 +64,15 @@ def holding_up_to(rows: int) -> Iterator[None]:
         _held_rows.reset(before)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
     """Compute rows once, for several uses.
 
     Reading them back from Parquet cuts the lineage, prunes columns and tells the optimizer their true size,
-    so that it broadcasts them only when they are small.
+    so that it broadcasts them only when they are small. ``options`` go to the writer.
     """
     spark = rows.sparkSession
     if (most := _held_rows.get()) and (held := rows._jdf.takeAsList(most + 1)).size() <= most:
         return DataFrame(spark._jsparkSession.createDataFrame(held, rows._jdf.schema()), spark)
     path = scratch_path(spark, "rows")
-    rows.write.save(path, "parquet", **NO_SUCCESS_FILE)
+    rows.write.save(path, "parquet", **NO_SUCCESS_FILE, **options)
     return spark.read.schema(rows.schema).parquet(path)

@@ -26,7 +26,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from porchlight.sources.files import NO_SUCCESS_FILE, Folder
+from porchlight.sources.files import LOG_TEXT, NO_SUCCESS_FILE, Folder
 from porchlight.sources.keys import MAX_BUCKETS, HashRange, Keys
 from porchlight.sources.scratch import scratch_scope
 
@@ -64,13 +64,14 @@ def until_committed(job: Callable) -> Callable:
 class Table:
     """A stored table. One with a key, whose columns are never null, takes upserts; one without takes appends.
 
-    ``found_by`` names the column by which batches look rows up.
+    ``found_by`` names the column by which batches look rows up. A table ``of_log_lines`` is compressed harder.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     found_by: str | None = None
+    of_log_lines: bool = False
 
     @property
     def types(self) -> dict[str, str]:
@@ -240,7 +241,7 @@ class Transaction(Snapshot):
         if buckets > 1:
             dealt = typed.withColumn("bucket", F.expr(f"pmod(xxhash64({table.found_by}), {buckets})"))
             writer = dealt.hint("rebalance", "bucket").write.partitionBy("bucket")
-        writer.save(self._folder / name, "parquet", **NO_SUCCESS_FILE)
+        writer.save(self._folder / name, "parquet", **NO_SUCCESS_FILE, **(LOG_TEXT if table.of_log_lines else {}))
         segment = Segment(name, self._folder.size(name), buckets)
         if buckets == 1 and table.buckets_for(segment.size) > 2:
             segment = self._write(table, self._scan(table, [segment]), table.buckets_for(segment.size))

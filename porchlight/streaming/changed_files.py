@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from porchlight.jobs.layout import FILE_VERSIONS
-from porchlight.sources.files import Folder
+from porchlight.sources.files import LOG_TEXT, Folder
 from porchlight.sources.scratch import materialize
 from porchlight.sources.store import Transaction
 from porchlight.streaming.batches import BATCH_NAME, file_reader
@@ -39,7 +39,7 @@ def new_and_changed(batch: DataFrame, folder: str, work: Transaction) -> DataFra
     attempt found, if only nothing, is therefore kept under the batch's name in the store's subfolder ``reread``.
     """
     arrived = dict(batch.select("file", "modified_ms").distinct().collect())
-    lines = materialize(_lines_of(work.spark, folder, list(arrived)))
+    lines = materialize(_lines_of(work.spark, folder, list(arrived)), **LOG_TEXT)
     if not work.holds(FILE_VERSIONS):
         return lines
     kept, name = work.folder, f"reread/{work.marks[BATCH_NAME]}"
@@ -47,7 +47,7 @@ def new_and_changed(batch: DataFrame, folder: str, work: Transaction) -> DataFra
         _clear_own_findings(kept)
         draft = kept.new_name("reread/_draft-")
         if paths := _changed_paths(arrived, folder, work):
-            _lines_of(work.spark, folder, paths).write.parquet(kept / draft)
+            _lines_of(work.spark, folder, paths).write.options(**LOG_TEXT).parquet(kept / draft)
         else:
             kept.write_text(f"{draft}/_SUCCESS", "")
         kept.publish(draft, name)

@@ -15,6 +15,7 @@ from porchlight.operators import messages
 from porchlight.operators.frames import union_all
 from porchlight.operators.id_runs import runs_of, with_membership
 from porchlight.session import side_by_side
+from porchlight.sources.files import LOG_TEXT
 from porchlight.sources.keys import Keys
 from porchlight.sources.scratch import materialize
 from porchlight.sources.store import Transaction
@@ -35,15 +36,19 @@ def first_deliveries(shipped: DataFrame, work: Transaction) -> DataFrame:
 
     Two different messages under one id mean that two shippers feed the topic, or that one has lost its ledger. Taking
     either for a repeat would lose its lines, so that raises ``ValueError``.
+
+    Only ids and digests are compared, so the text of a batch without repeats is neither shuffled nor copied.
     """
     named = shipped.selectExpr("*", "line_ids[0] AS first_line_id", "xxhash64(value) AS digest")
-    once = materialize(named.dropDuplicates(list(RECEIVED_MESSAGES.types)))
-    marks = once.select(*RECEIVED_MESSAGES.types)
-    known = work.read(RECEIVED_MESSAGES, Keys(marks.select("first_line_id")))
+    delivered = materialize(named.select(*RECEIVED_MESSAGES.types))
+    marks = delivered.distinct()
+    known = work.read(RECEIVED_MESSAGES, Keys(delivered.select("first_line_id")))
     new = work.append(RECEIVED_MESSAGES, marks.join(known, marks.columns, "left_anti"))
     if clash := new.union(known).groupBy("first_line_id").count().where("count > 1").first():
         raise ValueError(f"different messages start at line id {clash.first_line_id}; a topic takes one shipper")
-    return once.join(new, "first_line_id", "left_semi").select(*WAITING_MESSAGES.types)
+    if new.count() < delivered.count():
+        named = materialize(named.join(new, "first_line_id", "left_semi").dropDuplicates(marks.columns), **LOG_TEXT)
+    return named.select(*WAITING_MESSAGES.types)
 
 
 def numbered_by_position(bare: DataFrame, topic: str, work: Transaction) -> DataFrame:

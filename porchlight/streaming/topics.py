@@ -8,7 +8,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from porchlight.operators.messages import HEADER_SCHEMA, MESSAGE_SCHEMA
-from porchlight.sources.files import Folder
+from porchlight.sources.files import LOG_TEXT, Folder
 from porchlight.streaming.batches import file_reader
 
 EARLIEST, LATEST = STARTS = ("earliest", "latest")
@@ -81,7 +81,7 @@ class FolderTopic:
         folder = Folder(messages.sparkSession, self.path)
         if not folder.matching(f"batch-{'?' * 12}-{name}"):
             draft = folder.new_name("_draft-")
-            messages.write.option("maxRecordsPerFile", 0).parquet(folder / draft)
+            messages.write.options(maxRecordsPerFile=0, **LOG_TEXT).parquet(folder / draft)
             folder.publish(draft, f"batch-{_last_number(folder) + 1:012d}-{name}")
 
     def stream(self, spark: SparkSession, subscription: Subscription) -> DataFrame:
