@@ -60,8 +60,12 @@ def numbered_by_position(bare: DataFrame, topic: str, work: Transaction) -> Data
     lowest = bare.groupBy("partition").agg(F.expr("min(offset) AS lowest"))
     known = work.read(RECEIVED_OFFSETS).where(F.col("topic") == topic)
     known = known.join(lowest, "partition").where("last_id >= lowest")
-    compared = with_membership(bare.dropDuplicates(_POSITION), "offset", known, {"is_known": "true"}, ["partition"])
-    new = materialize(compared.where("NOT is_known").withColumn("reason", F.expr(messages.FAULT)))
+    compared = with_membership(bare.groupBy(_POSITION).count(), "offset", known, {"is_known": "true"}, ["partition"])
+    unknown = materialize(compared.where("NOT is_known"))
+    # Only the text of messages that the batch holds more than once is sorted.
+    single, repeated = (bare.join(unknown.where(f"count {times}"), _POSITION, "left_semi") for times in ("= 1", "> 1"))
+    new = union_all(single, repeated.dropDuplicates(_POSITION)).withColumn("reason", F.expr(messages.FAULT))
+    new = materialize(new, **LOG_TEXT)
     readable, first_id = new.where("reason IS NULL"), work.marks.get(_NEXT_BARE_ID, _FIRST_BARE_ID)
 
     def set_aside() -> None:

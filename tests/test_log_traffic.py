@@ -2,9 +2,10 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from porchlight.operators import messages
-from porchlight.streaming.delivery import first_deliveries
+from porchlight.streaming.delivery import first_deliveries, numbered_by_position
 from porchlight.streaming.topics import FolderTopic
 from tests.helpers import assert_rows, traffic
 
@@ -35,3 +36,12 @@ def test_a_batch_without_repeats_is_not_moved(spark, store, lines, topic):
         assert_rows(messages.unpack(first_deliveries(topic.read(spark), work)).select(lines.columns), lines)
     assert moved["shuffled_bytes"] + moved["written_bytes"] < TEXT_BYTES / 10
     assert _codecs(topic.read(spark)) == {"ZSTD"}
+
+
+def test_only_repeated_bare_messages_are_shuffled(spark, store, lines, topic):
+    position = {"partition": F.lit(0), "offset": F.expr("line_ids[0]")}
+    bare = topic.read(spark).withColumns({**position, "line_ids": F.expr("CAST(NULL AS array<bigint>)")})
+    with traffic(spark) as moved, store.transaction() as work:
+        numbered = numbered_by_position(bare.union(bare.where("offset = 0")), "log", work)
+        assert_rows(messages.unpack(numbered).select("line"), lines.select("line"))
+    assert moved["shuffled_bytes"] < TEXT_BYTES / 2
