@@ -14,6 +14,7 @@ from porchlight.operators import log_files as files
 from porchlight.operators import messages
 from porchlight.operators.frames import union_all
 from porchlight.session import side_by_side
+from porchlight.sources.files import LOG_TEXT
 from porchlight.sources.growing_files import BLOCK_BYTES, read_growing
 from porchlight.sources.scratch import materialize
 from porchlight.sources.store import Snapshot, Transaction
@@ -159,7 +160,7 @@ def log_tail(
         # There is one position per day.
         passed = work.read(FILE_POSITIONS)
         placed = batch.join(F.broadcast(passed), "log_day", "left").fillna(0, ["n_bytes", "n_lines"])
-        lines = materialize(placed.where("end_byte > n_bytes").withColumn("file", F.col("log_day")))
+        lines = materialize(placed.where("end_byte > n_bytes").withColumn("file", F.col("log_day")), **LOG_TEXT)
         reached = lines.groupBy("log_day").agg(F.max("end_byte"), F.expr("max(n_lines) + count(*)"))
         work.replace(FILE_POSITIONS, passed.join(reached, "log_day", "left_anti").union(reached))
 

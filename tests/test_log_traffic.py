@@ -5,7 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from porchlight.operators import messages
+from porchlight.streaming.batches import UNTIL_CAUGHT_UP
 from porchlight.streaming.delivery import first_deliveries, numbered_by_position
+from porchlight.streaming.logs import start_follower
 from porchlight.streaming.topics import FolderTopic
 from tests.helpers import assert_rows, traffic
 
@@ -45,3 +47,12 @@ def test_only_repeated_bare_messages_are_shuffled(spark, store, lines, topic):
         numbered = numbered_by_position(bare.union(bare.where("offset = 0")), "log", work)
         assert_rows(messages.unpack(numbered).select("line"), lines.select("line"))
     assert moved["shuffled_bytes"] < TEXT_BYTES / 2
+
+
+def test_a_follower_writes_little_more_than_one_copy(spark, store, lines, tmp_path):
+    (tmp_path / "access.20240301.log").write_text("".join(f"{row.line}\n" for row in lines.collect()))
+    followed = FolderTopic(str(tmp_path / "followed"))
+    with traffic(spark) as moved:
+        start_follower(f"{tmp_path}/access.%Y%m%d.log", followed, store, pause=UNTIL_CAUGHT_UP).awaitTermination()
+    assert_rows(messages.unpack(followed.read(spark)).select("line"), lines.select("line"))
+    assert moved["written_bytes"] < 1.5 * TEXT_BYTES
