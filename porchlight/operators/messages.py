@@ -6,11 +6,14 @@ first line id, which spreads a day over all partitions of a topic. The messages
 ``first_line_no`` there. Other producers' messages are *bare*: they have a value and any key, and nothing else.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.functions.times import read_day
 from porchlight.session import task_count
+from porchlight.sources.scratch import materialize
 
 HEADER_SCHEMA = "line_ids array<bigint>, shipment string, shipment_lines bigint, file_no bigint, first_line_no bigint"
 MESSAGE_SCHEMA = f"key string, value string, {HEADER_SCHEMA}"
@@ -72,6 +75,20 @@ def unpack(messages: DataFrame, *carried: str) -> DataFrame:
     )
 
 
+def last_deliveries(messages: DataFrame, place: Sequence[str]) -> DataFrame:
+    """For each ``place``, some columns of :func:`unpack`: the ``line`` with the highest id, and ``n_deliveries``.
+
+    The places are counted on their own, so that only the text of lines that came more than once has to be shuffled.
+    """
+    lines = unpack(messages).select(*place, "line", "line_id")
+    repeated = lines.groupBy(*place).count().where("count > 1")
+    repeated = materialize(repeated.selectExpr(*(f"{name} AS _{name}" for name in place)))
+    same_place = [F.expr(f"{name} <=> _{name}") for name in place]
+    again = lines.join(repeated, same_place, "left_semi").groupBy(*place)
+    last = again.agg(F.expr("max_by(line, line_id) AS line"), F.expr("count(*) AS n_deliveries"))
+    return last.union(lines.join(repeated, same_place, "left_anti").selectExpr(*place, "line", "1L"))
+
+
 def id_ranges(bare: DataFrame, first_id: int) -> DataFrame:
     """The ``first_id`` and ``last_id`` of each message's lines, counted in order of ``partition`` and ``offset``.
 

@@ -56,3 +56,15 @@ def test_a_follower_writes_little_more_than_one_copy(spark, store, lines, tmp_pa
         start_follower(f"{tmp_path}/access.%Y%m%d.log", followed, store, pause=UNTIL_CAUGHT_UP).awaitTermination()
     assert_rows(messages.unpack(followed.read(spark)).select("line"), lines.select("line"))
     assert moved["written_bytes"] < 1.5 * TEXT_BYTES
+
+
+def test_only_the_lines_that_came_again_are_shuffled_to_find_the_last(spark, lines, tmp_path):
+    placed = lines.selectExpr("*", "0L AS file_no", "line_id + 1 AS line_no")
+    again = placed.where("line_no = 7").withColumns({"line_id": F.lit(LINES).cast("bigint"), "line": F.lit("whole")})
+    topic = FolderTopic(str(tmp_path / "topic"))
+    for name, shipment in {"first": placed, "second": again}.items():
+        topic.publish(messages.pack(shipment, name), name)
+    expected = placed.selectExpr("log_day", "line_no", "if(line_no = 7, 'whole', line)", "if(line_no = 7, 2, 1)")
+    with traffic(spark) as moved:
+        assert_rows(messages.last_deliveries(topic.read(spark), ["log_day", "line_no"]), expected)
+    assert moved["shuffled_bytes"] + moved["written_bytes"] < TEXT_BYTES / 4
