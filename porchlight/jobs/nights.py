@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from porchlight.jobs.cells import DECAYED_THROUGH
 from porchlight.jobs.layout import DECAYED_USERS, SCORES
-from porchlight.jobs.publishing import publish
+from porchlight.jobs.publishing import Publication, publish
 from porchlight.operators.decay import after_nights, checked_rates
 from porchlight.operators.frames import union_all
 from porchlight.operators.scoring import PROFILE_KEY
@@ -89,7 +89,7 @@ def decay_part(store: Store) -> bool:
         if night := open_night(work):
             part = HashRange(night.done, min(night.done + night.step, night.buckets), night.buckets)
             work.upsert(SCORES, after_nights(night.owed(work.read(SCORES, part), work, part), night.count, night.rates))
-            publish(work, part)
+            Publication(work, whole_users=True).finish()
             work.marks[_OPEN_NIGHT] = night._replace(done=part.stop)
             if part.stop == night.buckets:
                 del work.marks[_OPEN_NIGHT]
@@ -127,9 +127,10 @@ def rescore(work: Transaction, audience: Keys, change: Callable[[DataFrame], Dat
         return
     owed = night.owed(audience.values.toDF("user_id"), work, audience)
     owed = work.upsert(DECAYED_USERS, owed.selectExpr("user_id AS row_key", f"DATE '{night.day}' AS night"))
-    owed = owed.selectExpr("row_key AS user_id")
-    faded = materialize(after_nights(profile.join(owed, "user_id", "left_semi"), night.count, night.rates))
-    changed = materialize(change(union_all(faded, profile.join(owed, "user_id", "left_anti"))))
+    marked = profile.join(owed.selectExpr("row_key AS user_id", "true AS is_owed"), "user_id", "left")
+    both = after_nights(marked.selectExpr("*", "score AS held"), night.count, night.rates)
+    current = materialize(both.selectExpr(*PROFILE_KEY, "if(is_owed, score, held) AS score", "is_owed"))
+    changed, faded = materialize(change(current.drop("is_owed"))), current.where("is_owed").drop("is_owed")
     work.upsert(SCORES, union_all(changed, faded.join(changed, PROFILE_KEY, "left_anti")))
 
 

@@ -16,7 +16,7 @@ from porchlight.sources.store import Store, Transaction
 from porchlight.streaming import sources
 from porchlight.streaming.batches import UNTIL_CAUGHT_UP
 from porchlight.streaming.profiles import start_profile_stream
-from tests.helpers import assert_rows, frame, rows_of
+from tests.helpers import assert_rows, frame, rows_of, traffic
 
 NIGHT = date(2024, 3, 7)
 
@@ -158,3 +158,13 @@ def test_a_writer_does_not_wait_for_a_compaction(store, monkeypatch):
     store.compact([SCORES])
     assert len(store.snapshot().segments[SCORES.name]) == 2
     assert_rows(store.read(SCORES).select("user_id", "score"), [(str(n), 81 if n == 3 else 100) for n in range(5)])
+
+
+def test_a_night_publishes_the_scores_that_it_wrote_without_merging_the_store_again(spark, store):
+    fill(store, 1000)
+    profiles.start_publishing(store)
+    with traffic(spark) as moved:
+        nights.decay_through(store, NIGHT)
+    assert moved["shuffled_rows"] < 1500
+    assert_rows(store.read(SCORES).groupBy("score").count(), [(90, 1000)])
+    assert_cells_follow(store)
