@@ -18,7 +18,7 @@ from porchlight.operators.frames import lookup_join, narrowed, union_all
 from porchlight.operators.ledger import STAMP
 from porchlight.rules import DECAY_RATES, POINTS, Points, Rates
 from porchlight.session import side_by_side
-from porchlight.sources.keys import Keys
+from porchlight.sources.keys import MAX_LISTED_KEYS, Keys
 from porchlight.sources.scratch import materialize
 from porchlight.sources.tables import Tables
 
@@ -87,7 +87,7 @@ def triggered_by(requests: DataFrame, tables: Tables, recall: Callable[[Keys], M
     firsts = materialize(firsts.selectExpr("user_id", "city_id", "event_day", _STEP))
     calendar = "count(DISTINCT event_day)", "string(min(event_day))", "string(max(event_day))"
     arrivals, day_count, *days = firsts.selectExpr("count(*)", *calendar).first()
-    audience = Keys(firsts.select("user_id"), arrivals)
+    audience = _audience(firsts.select("user_id"), arrivals)
 
     def theirs(rows: DataFrame) -> DataFrame:
         return audience.narrow(rows, "user_id").withColumn("user_id", F.expr("string(user_id)"))
@@ -130,6 +130,14 @@ def triggered_by(requests: DataFrame, tables: Tables, recall: Callable[[Keys], M
     )
 
 
+def _audience(users: DataFrame, count: int) -> Keys:
+    """Keys from so many rows of users. Those of a large batch are broadcast for every lookup, so repeats go first."""
+    if count > MAX_LISTED_KEYS:
+        users = materialize(users.distinct())
+        count = users.count()
+    return Keys(users, count)
+
+
 def _like_changes(firsts: DataFrame, liked: DataFrame, stored_sets: DataFrame) -> DataFrame:
     changes = seen.set_changes(stored_sets.where(f"source IN {seen.LIKE_SOURCES}"), seen.like_sets(liked))
     return lookup_join(changes, firsts.groupBy("user_id").agg(F.expr(_FIRST_STEP)), ["user_id"])

@@ -67,11 +67,12 @@ def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
     """At least those rows of a table that match ``keys`` on its one column.
 
     A small batch would otherwise make Spark shuffle every large table that it is left-joined to. A table that is
-    small enough to be broadcast is returned whole.
+    small enough to be broadcast, or smaller than the keys, is returned whole.
     """
-    if _estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold():
+    if (size := _estimated_bytes(table)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold():
         return table
-    return Keys(keys).narrow(table, *keys.columns)
+    wanted = Keys(keys)
+    return table if wanted.outweigh(size) else wanted.narrow(table, *keys.columns)
 
 
 def dealt_by_tile(rows: DataFrame, tiles: int) -> DataFrame:
