@@ -1,5 +1,6 @@
 """Strict reading and canonical writing of JSON objects."""
 
+import json
 from collections.abc import Callable, Iterable
 from uuid import uuid4
 
@@ -7,10 +8,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from porchlight.functions.caching import built_once
+from porchlight.functions.text import regex_literal
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 # Member names that no stored text can know.
 _OPENING, _CLOSING = uuid4().hex, uuid4().hex
+# Values that mean just what they spell: short ASCII strings without escapes, and integers in their shortest form.
+_PLAIN_STRING, _PLAIN_INTEGER = r'"[ !#-\[\]-~]{0,255}+"', "0|-?[1-9][0-9]{0,17}+"
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -44,6 +48,17 @@ def json_object(text: str, schema: str = "map<string,string>") -> Column:
     return F.when(F.expr(text).rlike(r"\A\s*\{"), let(envelope, content))
 
 
+def plain_member(text: str, name: str) -> Column:
+    """The one string or integer member ``name`` of a flat object of plain values, found without a JSON parser.
+
+    Null says nothing about the text, which then needs :func:`json_object`.
+    """
+    key, value = regex_literal(json.dumps(name)), f"{_PLAIN_STRING}|{_PLAIN_INTEGER}"
+    other = f"(?!{key}){_PLAIN_STRING}: ?(?:{value}|true|false|null)"
+    pattern = rf"\A\{{(?:{other}, ?)*+{key}: ?({value})(?:, ?{other})*+\}}\z"
+    return F.btrim(F.get(F.regexp_extract_all(F.expr(text), F.lit(pattern), 1), 0), F.lit('"'))
+
+
 def is_json_string(value: Column) -> Column:
     """Whether a variant holds a string; false for null."""
     return F.schema_of_variant(value).eqNullSafe("STRING")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from porchlight.functions.caching import built_once
-from porchlight.functions.json_text import is_json_string, json_object, let, text_fields
+from porchlight.functions.json_text import is_json_string, json_object, let, plain_member, text_fields
 
 _BLOCK = 16
 
@@ -64,4 +64,4 @@ def claim(payload: str, name: str) -> Column:
 
         return let(json_object(text, text_fields([name])), accepted)
 
-    return F.coalesce(read(payload), read(f"try_url_decode({payload})"), F.lit(""))
+    return F.coalesce(plain_member(payload, name), read(payload), read(f"try_url_decode({payload})"), F.lit(""))

@@ -17,8 +17,11 @@ from porchlight.functions.decay import decayed
 from porchlight.operators.decay import row_rate
 from porchlight.operators.scoring import PROFILE_KEY, touched_rows
 from porchlight.rules import DECAY_RATES, Rates
+from porchlight.sources.keys import Keys
 
 STAMP = ("night", "epoch")
+# While no user has more resets than this, the gains since each of them are summed side by side in one row.
+FEW_RESETS = 16
 
 
 def settle(
@@ -28,11 +31,16 @@ def settle(
 
     ``resets`` is ``(user_id, city, night, epoch)``, where ``epoch`` is the one that the reset opens. It zeroes every
     need that the user has in that city by then, and the tag rows of those needs' values, creating them if missing.
+    The resets should be cheap to read, and ``profile`` has one row per key.
     """
+    reset_count, last_epoch = resets.selectExpr("count(*)", "coalesce(max(epoch), 0)").first()
     opening = profile.selectExpr(*PROFILE_KEY, "0 AS night", "0 AS epoch", "score", "false AS touched")
     entries = opening.union(gains.selectExpr(*PROFILE_KEY, *STAMP, "score", "true"))
     needs = entries.where("kind = 'need'").selectExpr(*PROFILE_KEY, "epoch AS since")
+    needs = Keys(resets.select("user_id"), reset_count).narrow(needs, "user_id")
     zeroed = touched_rows(needs.join(resets, ["user_id", "city"]).where("since < epoch"), *STAMP)
+    if not nights and last_epoch <= FEW_RESETS:
+        return _within_a_day(profile, gains, zeroed, last_epoch)
 
     standing = (
         entries.selectExpr("*", "0 AS reset_in")
@@ -51,3 +59,14 @@ def settle(
     daily = standing.agg(F.expr(f"array({per_day}) AS gained")).withColumn("rate", row_rate(rates))
     closing = F.aggregate("gained", F.expr("0L"), lambda score, gain: decayed(score + gain, F.col("rate")))
     return daily.withColumn("score", closing).drop("gained", "rate")
+
+
+def _within_a_day(profile: DataFrame, gains: DataFrame, zeroed: DataFrame, last_epoch: int) -> DataFrame:
+    """The rows that gains and ``zeroed`` keys touch. Only those are summed, and the profile is merely looked up."""
+    entries = gains.selectExpr(*PROFILE_KEY, "epoch", "score", "0 AS reset_in")
+    entries = entries.union(zeroed.selectExpr(*PROFILE_KEY, "epoch", "0L", "epoch"))
+    since = (f"WHEN {epoch} THEN sum(score) FILTER (WHERE epoch >= {epoch})" for epoch in range(last_epoch + 1))
+    gained = F.expr(f"CASE max(reset_in) {' '.join(since)} END AS gained")
+    changes = entries.groupBy(*PROFILE_KEY).agg(gained, F.expr("max(reset_in) > 0 AS was_reset"))
+    score = "gained + if(was_reset, 0, coalesce(score, 0)) AS score"
+    return changes.join(profile, PROFILE_KEY, "left").selectExpr(*PROFILE_KEY, score)
