@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from porchlight.jobs.cells import DECAYED_THROUGH
 from porchlight.jobs.layout import DECAYED_USERS, SCORES
-from porchlight.jobs.publishing import Publication, publish
+from porchlight.jobs.publishing import publish
 from porchlight.operators.decay import after_nights, checked_rates
 from porchlight.operators.frames import union_all
 from porchlight.operators.scoring import PROFILE_KEY
@@ -89,7 +89,7 @@ def decay_part(store: Store) -> bool:
         if night := open_night(work):
             part = HashRange(night.done, min(night.done + night.step, night.buckets), night.buckets)
             work.upsert(SCORES, after_nights(night.owed(work.read(SCORES, part), work, part), night.count, night.rates))
-            Publication(work, whole_users=True).finish()
+            publish(work, part, [SCORES])
             work.marks[_OPEN_NIGHT] = night._replace(done=part.stop)
             if part.stop == night.buckets:
                 del work.marks[_OPEN_NIGHT]

@@ -50,13 +50,13 @@ class Publication:
 
     Where a whole table was replaced, its cells that no row stands behind any more are deleted. ``audience`` may say
     among which users all changes lie. The score cells of ``stirred`` users are rewritten even if no score changed.
-    With ``whole_users``, whoever had a row written had all their rows written, so the stored ones are not read.
+    In the tables named as ``whole``, whoever had a row written had all their rows written, so no others are read.
     """
 
     work: Transaction
     audience: Keys | HashRange | None = None
     stirred: DataFrame | None = None
-    whole_users: bool = False
+    whole: Collection[Table] = ()
     _prepared: dict[Table, DataFrame] = field(default_factory=dict, init=False)
 
     def prepare(self, table: Table) -> None:
@@ -77,7 +77,7 @@ class Publication:
             fresh = materialize(form.write(touched))
             earlier = self.work.read(CELLS).where(reduce(or_, map(is_cell, form.names)))
             return fresh.union(earlier.join(fresh, list(CELL_KEY), "left_anti").selectExpr(*CELL_KEY, "NULL"))
-        if self.whole_users:
+        if table in self.whole:
             return form.write(touched.repartition(*form.owner))
         owners = touched.select(*form.owner)
         if table is SCORES and self.stirred is not None:
@@ -86,6 +86,6 @@ class Publication:
         return form.write(rows.join(owners.distinct(), list(form.owner), "left_semi"))
 
 
-def publish(work: Transaction, audience: Keys | HashRange | None = None) -> None:
+def publish(work: Transaction, audience: Keys | HashRange | None = None, whole: Collection[Table] = ()) -> None:
     """Finish a :class:`Publication` in one step."""
-    Publication(work, audience).finish()
+    Publication(work, audience, whole=whole).finish()
