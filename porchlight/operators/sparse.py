@@ -9,9 +9,9 @@ each tile receives the lists of targets that its sources need, and it returns ev
 sorted. When only the best entries are wanted, a tile does not multiply out a source's longest list. Sources with the
 same longest list are dealt together, so that it need not be sent to every tile.
 
-*Wide* sources take another way, through joins that spill and split: those whose lists do not fit in a tile, and
-those with several *hubs*, the vias that have more terms than a limit, where they make most of the work. That way avoids
-multiplying out hubs too.
+*Wide* sources take another way, through joins that spill and split: those whose lists or terms do not fit in a tile,
+and those with several *hubs*, the vias that have more terms than a limit, where they make most of the work. That way
+avoids multiplying out hubs too.
 """
 
 from dataclasses import dataclass, replace
@@ -31,7 +31,7 @@ _PAIR = ["source", "target"]
 # Up to the work of so many full tiles, sending a list to all of them costs less than planning where it goes.
 _FEW_TILES = 4
 _PARCELS_PER_TILE = 64
-# A worker holds a tile's lists and entries at once. Tiles are planned this full, which leaves room for a large source.
+# A worker holds a tile's lists and entries at once. Tiles are planned this full, which leaves room for a long list.
 _TILE_FILL = 1 / 6
 
 
@@ -44,6 +44,11 @@ class Limits:
     long_list: int = 2000
     lane_rows: int = LANE_ROWS
 
+    @property
+    def planned_terms(self) -> float:
+        """The work that a tile is planned for, and the most that one source may bring to it."""
+        return _TILE_FILL * self.tile_terms
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -119,12 +124,17 @@ def multiply(
     ``listed`` adds further vias to ``right`` as ``(via, targets, amounts)``: their targets and values, gathered in two
     arrays already. Those travel whole, and are not sorted and gathered again.
     """
-    every = right if listed is None else right.union(listed.selectExpr("via", "inline(arrays_zip(targets, amounts))"))
-    sizes = key_sizes(left, every, ["via"])
-    totals = sizes.selectExpr("sum(joined_rows + left_rows)", "max(joined_rows)", "sum(left_rows + right_rows)").first()
-    work, heaviest, input_rows = (total or 0 for total in totals)
+    sizes = key_sizes(left, _flat(right, listed), ["via"])
+    totals = sizes.selectExpr(
+        "sum(joined_rows + left_rows)",
+        "max(joined_rows)",
+        "sum(left_rows + right_rows)",
+        "sum(1 + right_rows) FILTER (WHERE left_rows > 0)",
+    )
+    work, heaviest, input_rows, reachable = (total or 0 for total in totals.first())
     hub_terms = limits.hub_terms if rule.is_selective else heaviest
-    if heaviest <= hub_terms and max(input_rows, work / _FEW_TILES) <= limits.tile_terms:
+    none_wide = heaviest <= hub_terms and reachable <= limits.planned_terms
+    if none_wide and max(input_rows, work / _FEW_TILES) <= limits.tile_terms:
         dealt = left.withColumn("parcel", F.xxhash64("source"))
         return Product(rule, _by_tiles(dealt, _lists(right, listed), rule, work, limits), None)
 
@@ -134,11 +144,21 @@ def multiply(
     loose = None
     if any_wide:
         wide = materialize(dealt.where("is_wide").select(*left.columns))
-        loose = _by_joins(wide, every, sizes, rule, limits.lane_rows)
+        loose = _by_joins(wide, _reached(wide, right, listed), sizes, rule, limits.lane_rows)
     short_enough = right.join(materialize(sizes.where(f"right_rows > {limits.tile_terms}")), "via", "left_anti")
     return Product(rule, _by_tiles(dealt.where("NOT is_wide"), _lists(short_enough, listed), rule, work, limits), loose)
 
 
+def _flat(right: DataFrame, listed: DataFrame | None) -> DataFrame:
+    return right if listed is None else right.union(listed.selectExpr("via", "inline(arrays_zip(targets, amounts))"))
+
+
+def _reached(left: DataFrame, right: DataFrame, listed: DataFrame | None) -> DataFrame:
+    """``(via, target, value)`` for the vias of ``left``, so that a few wide sources do not shuffle all lists."""
+    vias = materialize(left.select("via").distinct())
+    return materialize(_flat(right.join(vias, "via", "left_semi"), listed and listed.join(vias, "via", "left_semi")))
+
+
 def _loads(left: DataFrame, sizes: DataFrame, rule: Rule, hub_terms: float, limits: Limits) -> DataFrame:
     """Each source's ``work`` in a tile, its ``longest`` list with an ``anchor`` that names it, and if it ``is_wide``.
 
@@ -148,12 +168,13 @@ def _loads(left: DataFrame, sizes: DataFrame, rule: Rule, hub_terms: float, limi
     links = left.join(sizes, "via").selectExpr("source", "right_rows", f"joined_rows > {hub_terms} AS is_hub", anchor)
     links = links.union(left.where("via IS NULL").selectExpr("source", "0L", "false", "0L"))
     spared = f"if(max(right_rows) > {limits.long_list}, max(right_rows), 0)" if rule.is_selective else "0"
+    work = f"double(sum(1 + right_rows) - {spared})"
     loads = materialize(
         links.groupBy("source").agg(
-            F.expr(f"double(sum(1 + right_rows) - {spared}) AS work"),
+            F.expr(f"{work} AS work"),
             F.expr("max(right_rows) AS longest"),
             F.expr("max(anchor) AS anchor"),
-            F.expr(f"sum(1 + right_rows) > {limits.tile_terms} AS is_wide"),
+            F.expr(f"sum(1 + right_rows) > {limits.tile_terms} OR {work} > {limits.planned_terms} AS is_wide"),
             F.expr("count_if(is_hub) > 1 AS has_hubs"),
         )
     )
@@ -189,12 +210,13 @@ def _lists(right: DataFrame, listed: DataFrame | None) -> DataFrame:
 def _by_tiles(left: DataFrame, lists: DataFrame, rule: Rule, work: float, limits: Limits) -> DataFrame:
     """The packed entries of sources that fit in a tile. Those with the same ``parcel`` share one."""
     cores = core_count(left.sparkSession)
-    tiles = cores * max(1, ceil(work / (_TILE_FILL * limits.tile_terms) / cores))
+    tiles = cores * max(1, ceil(work / limits.planned_terms / cores))
     links = left.selectExpr(f"int(pmod(parcel, {tiles})) AS tile", "source", "via", "weight", "skip")
     requests = links.where("via IS NOT NULL").groupBy("via").agg(F.expr("collect_set(tile) AS tiles"))
-    requested = lists.hint("merge").join(requests, "via")
+    # The join streams its left side, so it copies a list for one tile at a time. An explode would hold all copies.
+    requested = requests.selectExpr("via", "explode(tiles) AS tile").join(lists.hint("merge"), "via")
     # Spark prunes a cogroup's right-hand columns that the left side has too, hence the new name.
-    delivered = requested.selectExpr("explode(tiles) AS tile", "via AS owner", "targets", "amounts")
+    delivered = requested.selectExpr("tile", "via AS owner", "targets", "amounts")
 
     listed_types = lists.selectExpr("via", "targets[0] AS target", "amounts[0] AS value").dtypes
     types = {**dict(left.dtypes), **dict(listed_types), "score": "bigint"}

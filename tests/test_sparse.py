@@ -97,6 +97,34 @@ def test_a_long_list_goes_to_few_tiles(spark):
     assert moved["shuffled_bytes"] < 10_000_000
 
 
+@pytest.mark.parametrize("name", RULES)
+def test_a_source_that_outgrows_a_planned_tile_takes_the_joins(spark, name):
+    """The large source has nearly all the terms that a tile may hold, several times what one is planned for."""
+    rule = RULES[name]
+    left = [("large", f"v{via}", 1, "t0") for via in range(50)] + [("small", f"v{via}", 1, "t1") for via in range(2)]
+    right = [(f"v{via}", f"t{via + step}", 1) for via in range(50) for step in range(10)]
+    product = multiply(frame(spark, LEFT, left), frame(spark, RIGHT, right), rule, Limits(tile_terms=600))
+    assert_rows(product.packed.select("source"), [("small",)])
+    assert_rows(product.lists(), brute_force(left, right, rule).items())
+
+
+def test_a_wide_source_shuffles_only_its_own_lists(spark):
+    left = spark.range(20).selectExpr("0L AS source", "id AS via", "1 AS weight", "bigint(NULL) AS skip")
+    right = spark.range(50_000).selectExpr("id DIV 10 AS via", "id AS target", "1 AS value")
+    product = multiply(left, right, Rule(), Limits(tile_terms=100))
+    with traffic(spark) as moved:
+        assert_rows(product.loose, [(0, target, 1) for target in range(200)])
+    assert moved["shuffled_rows"] < 1000
+
+
+def test_the_copies_of_a_list_are_not_made_all_at_once(spark):
+    """Spark holds all rows that a generator makes of one row, so a list must not pass through one."""
+    left, right = matrices(Rule())
+    packed = multiply(frame(spark, LEFT, left), frame(spark, RIGHT, right)).packed
+    steps = packed._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert not [step for step in steps if "Generate" in step and "targets" in step]
+
+
 def test_a_tile_needs_little_more_memory_than_its_entries():
     ids, ones = np.arange(1500), np.ones(1500, np.int64)
     links = pa.table({"source": ids, "via": ones, "weight": ones, "skip": ids})
