@@ -9,10 +9,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from porchlight.operators import cooccurrence, history, suggestions
+from porchlight.operators import cooccurrence, history, serving, suggestions
 from porchlight.operators.minhash import Banding, approximate_neighbours
 from porchlight.operators.sparse import Limits
 from porchlight.plans import history as plans
+from porchlight.rules import USER_NEIGHBOURS_CELL, USER_SUGGESTIONS_CELL
 from porchlight.sources.scratch import materialize
 from tests.helpers import assert_rows, frame, traffic
 
@@ -48,6 +49,25 @@ def test_all_offers_stay_exact_when_listings_count_as_popular(spark, odd):
     assert_rows(suggestions.from_neighbours(rows, TINY), odd.rows("neighbour_suggestions"))
 
 
+def test_a_heavy_user_gets_whole_cells_in_numeric_order_outside_the_tiles(spark):
+    """User 7 shares two listings with each of the others."""
+    items, limits = range(16, 110), Limits(tile_terms=600)
+    lines = [(f"{user}\t{item}\t1",) for item in items for user in ("007", item // 2)]
+    rows = history.clean_numeric(frame(spark, "line string", lines))
+    holdings = suggestions.holdings_of(rows)
+    similar = cooccurrence.neighbours(suggestions.viewers(holdings), limits=limits).materialized()
+    offered = suggestions.offers(similar.rows(), holdings, limits=limits).materialized()
+    for product in (similar, offered):
+        assert_rows(product.packed.select("source"), zip(range(8, 55)))
+
+    own = suggestions.own_rows(rows, similar.lists().select("source"))
+    cells = serving.neighbour_cells(similar.lists(), USER_NEIGHBOURS_CELL)
+    cells = cells.union(serving.suggestion_cells(own, offered.lists(), USER_SUGGESTIONS_CELL))
+    related = [f"7:{user}:2" for user in range(8, 55)]
+    suggested = [f"7:0:0:{item}:1" for item in items] + [f"7:{item // 2}:2:{item}:1" for item in items]
+    assert_rows(cells.where("row_key = '7'").select("cell_value"), [(",".join(related),), (",".join(suggested),)])
+
+
 def test_twenty_crawlers_are_not_multiplied_out(spark):
     """All pairs of 20 crawlers' 12,000 listings would be 2.9 billion rows."""
     rows = spark.range(240_000).selectExpr("id DIV 12000 AS basket", "id % 12000 AS member")
