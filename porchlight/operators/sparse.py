@@ -31,6 +31,7 @@ _PAIR = ["source", "target"]
 # Up to the work of so many full tiles, sending a list to all of them costs less than planning where it goes.
 _FEW_TILES = 4
 _PARCELS_PER_TILE = 64
+_TILES_PER_PILE = 8
 # A worker holds a tile's lists and entries at once. Tiles are planned this full, which leaves room for a long list.
 _TILE_FILL = 1 / 6
 
@@ -134,19 +135,24 @@ def multiply(
     work, heaviest, input_rows, reachable = (total or 0 for total in totals.first())
     hub_terms = limits.hub_terms if rule.is_selective else heaviest
     none_wide = heaviest <= hub_terms and reachable <= limits.planned_terms
+    cores = core_count(left.sparkSession)
     if none_wide and max(input_rows, work / _FEW_TILES) <= limits.tile_terms:
-        dealt = left.withColumn("parcel", F.xxhash64("source"))
-        return Product(rule, _by_tiles(dealt, _lists(right, listed), rule, work, limits), None)
+        tiles = _tile_count(work, cores, limits)
+        dealt = left.withColumn("tile", F.expr(f"int(pmod(xxhash64(source), {tiles}))"))
+        return Product(rule, _by_tiles(dealt, _lists(right, listed), rule, tiles, limits), None)
 
     sizes = materialize(sizes)
     parcels, work, any_wide = _parcels(_loads(left, sizes, rule, hub_terms, limits), limits)
-    dealt = materialize(lookup_join(left, parcels, ["source"], "left").fillna({"is_wide": False, "parcel": 0}))
+    tiles = _tile_count(work, cores, limits)
+    placed = _filled_tiles(parcels, max(cores, tiles // _TILES_PER_PILE), limits)
+    dealt = materialize(lookup_join(left, placed, ["source"], "left").fillna({"is_wide": False, "tile": 0}))
     loose = None
     if any_wide:
         wide = materialize(dealt.where("is_wide").select(*left.columns))
         loose = _by_joins(wide, _reached(wide, right, listed), sizes, rule, limits.lane_rows)
     short_enough = right.join(materialize(sizes.where(f"right_rows > {limits.tile_terms}")), "via", "left_anti")
-    return Product(rule, _by_tiles(dealt.where("NOT is_wide"), _lists(short_enough, listed), rule, work, limits), loose)
+    packed = _by_tiles(dealt.where("NOT is_wide"), _lists(short_enough, listed), rule, tiles, limits)
+    return Product(rule, packed, loose)
 
 
 def _flat(right: DataFrame, listed: DataFrame | None) -> DataFrame:
@@ -185,10 +191,10 @@ def _loads(left: DataFrame, sizes: DataFrame, rule: Rule, hub_terms: float, limi
 
 
 def _parcels(loads: DataFrame, limits: Limits) -> tuple[DataFrame, float, bool]:
-    """``(source, is_wide, parcel)``, the terms and listed targets of all parcels, and whether any source is wide.
+    """The loads with their ``parcel``, the terms and listed targets of all parcels, and whether any source is wide.
 
-    A parcel stays together in a tile. Its sources have the same longest list, and about as many terms as that is long,
-    or more. So a long list reaches few tiles, and the tiles receive at most about twice what they multiply.
+    A parcel stays together unless its tile is full. Its sources have the same longest list, and about as many terms as
+    that is long, or more. So a long list reaches few tiles, and the tiles receive a small multiple of their terms.
     """
     capacity = f"greatest(max(longest), {ceil(limits.tile_terms / _PARCELS_PER_TILE)})"
     groups = loads.groupBy("anchor", "is_wide")
@@ -197,21 +203,38 @@ def _parcels(loads: DataFrame, limits: Limits) -> tuple[DataFrame, float, bool]:
     work, any_wide = groups.selectExpr("sum(if(is_wide, 0, work + parcels * longest))", "any(is_wide)").first()
     split = groups.where("parcels > 1").select("anchor", "is_wide", "parcels")
     parcel = "xxhash64(anchor, pmod(xxhash64(source), coalesce(parcels, 1))) AS parcel"
-    parcels = lookup_join(loads, split, ["anchor", "is_wide"], "left").selectExpr("source", "is_wide", parcel)
+    parcels = lookup_join(loads, split, ["anchor", "is_wide"], "left").selectExpr(*loads.columns, parcel)
     return parcels, work or 0, bool(any_wide)
 
 
+def _tile_count(work: float, cores: int, limits: Limits) -> int:
+    return cores * max(1, ceil(work / limits.planned_terms / cores))
+
+
+def _filled_tiles(parcels: DataFrame, piles: int, limits: Limits) -> DataFrame:
+    """``(source, is_wide, tile)``, such that no tile exceeds its planned work by more than its last source.
+
+    Hashing would fill tiles only on average, and the fullest would grow with their number. So parcels are hashed to
+    piles, and each pile is cut into tiles by a running total. A parcel's longest list counts once, at its end. One
+    that is longer than the planned work gets as much work as it is long, or sending it would not pay.
+    """
+    in_order = "PARTITION BY pile ORDER BY parcel, source"
+    sent = f"if(parcel <=> lead(parcel) OVER ({in_order}), 0, longest)"
+    share = f"if(is_wide, 0, (work + {sent}) / greatest(longest, {ceil(limits.planned_terms)})) AS share"
+    piled = parcels.selectExpr("*", f"pmod(parcel, {piles}) AS pile").selectExpr("*", share)
+    filled = f"bigint(sum(share) OVER ({in_order} ROWS UNBOUNDED PRECEDING) - share)"
+    return piled.selectExpr("source", "is_wide", f"int(pile + {piles} * {filled}) AS tile")
+
+
 def _lists(right: DataFrame, listed: DataFrame | None) -> DataFrame:
     gathered = right.groupBy("via").agg(F.expr("collect_list(struct(target, value)) AS entries"))
     gathered = gathered.selectExpr("via", "entries.target AS targets", "entries.value AS amounts")
     return gathered if listed is None else gathered.union(listed)
 
 
-def _by_tiles(left: DataFrame, lists: DataFrame, rule: Rule, work: float, limits: Limits) -> DataFrame:
-    """The packed entries of sources that fit in a tile. Those with the same ``parcel`` share one."""
-    cores = core_count(left.sparkSession)
-    tiles = cores * max(1, ceil(work / limits.planned_terms / cores))
-    links = left.selectExpr(f"int(pmod(parcel, {tiles})) AS tile", "source", "via", "weight", "skip")
+def _by_tiles(left: DataFrame, lists: DataFrame, rule: Rule, tiles: int, limits: Limits) -> DataFrame:
+    """The packed entries of sources that each have their ``tile``, of which there are about ``tiles``."""
+    links = left.select("tile", "source", "via", "weight", "skip")
     requests = links.where("via IS NOT NULL").groupBy("via").agg(F.expr("collect_set(tile) AS tiles"))
     # The join streams its left side, so it copies a list for one tile at a time. An explode would hold all copies.
     requested = requests.selectExpr("via", "explode(tiles) AS tile").join(lists.hint("merge"), "via")

@@ -3,12 +3,14 @@
 import random
 import tracemalloc
 from collections import defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from porchlight.kernels.sparse import Options, multiply_tile
+from porchlight.operators.frames import in_tiles
 from porchlight.operators.sparse import Limits, Rule, multiply
 from tests.helpers import assert_rows, frame, traffic
 
@@ -108,6 +110,22 @@ def test_a_source_that_outgrows_a_planned_tile_takes_the_joins(spark, name):
     assert_rows(product.lists(), brute_force(left, right, rule).items())
 
 
+@pytest.mark.parametrize("name", ["sum", "strongest"])
+def test_heavy_sources_do_not_pile_up_in_a_tile(spark, name):
+    """Each of 60 sources brings nine tenths of a tile's planned work, so a tile is full with two."""
+    rule = RULES[name]
+    left = spark.range(6000).selectExpr("id DIV 100 AS source", "id % 100 AS via", "1 AS weight", "-1L AS skip")
+    right = spark.range(9000).selectExpr("id DIV 90 AS via", "id % 90 AS target", "1 AS value")
+    with patch("porchlight.operators.sparse.in_tiles", wraps=in_tiles) as dealing:
+        product = multiply(left, right, rule, Limits(tile_terms=60_000))
+    links, _ = dealing.call_args_list[0].args
+    sources = links.select("tile", "source").distinct().groupBy("tile").count()
+    assert product.loose is None
+    assert sources.selectExpr("max(count)").first()[0] <= 2
+    entry = (1, 0, 1) if rule.strongest else (100,)
+    assert_rows(product.rows(), [(source, target, *entry) for source in range(60) for target in range(90)])
+
+
 def test_a_wide_source_shuffles_only_its_own_lists(spark):
     left = spark.range(20).selectExpr("0L AS source", "id AS via", "1 AS weight", "bigint(NULL) AS skip")
     right = spark.range(50_000).selectExpr("id DIV 10 AS via", "id AS target", "1 AS value")
